@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,7 +11,7 @@ from veiljoin.functions.labels import NONCE_BYTES, TAG_BYTES, pad_label
 from veiljoin.operators.buckets import with_digest
 from veiljoin.operators.records import UPSERT, reject_reason, screen
 from veiljoin.storage import paths
-from veiljoin.storage.index import VALUE_COLUMNS, Index, deciding_rows
+from veiljoin.storage.index import VALUE_COLUMNS, Index, deciding_rows, file_name
 from veiljoin.storage.tables import materialize, small_table
 
 # A run is called safe if its chance of any false match is below 2 to this power.
@@ -45,38 +44,36 @@ def index_stats(index: Index) -> DataFrame:
 def verify_shards(index: Index) -> DataFrame:
     """Read every shard in full: ``bucket``, ``recorded_count``, ``stored_count`` and ``status``.
 
-    A shard is ``missing`` if a folder of it has no files, ``unreadable`` if a file cannot be
-    decoded or holds rows of the wrong shape, ``count_mismatch`` if its rows or live keys are not
-    as many as recorded, and otherwise ``ok``. A bad shard does not stop the audit.
+    A shard is ``missing`` if one of its files is gone, ``unreadable`` if a file does not decode
+    into as many well-formed rows as were written, ``count_mismatch`` if its live keys are not as
+    many as recorded, and otherwise ``ok``. A bad shard does not stop the audit.
     """
     spark = index.spark
     segments = {name for shard in index.shards.values() for name in shard.segments}
     folders = [f for f in map(index.segment_folder, sorted(segments)) if paths.exists(spark, f)]
     lenient = {"ignoreCorruptFiles": "true", "parquet.page.verify-checksum.enabled": "true"}
-    rows = index.read_folders(folders, **lenient)
+    rows = index.read_rows(folders, **lenient).select("*", file_name())
 
-    listed = Counter(tuple(file.split("/")[-3:-1]) for file in rows.inputFiles())
+    present = {"/".join(file.split("/")[-2:]) for file in rows.inputFiles()}
     recorded = small_table(
         spark,
         [
-            (bucket, name, shard.key_count, count, listed[f"segment={name}", f"bucket={bucket}"])
+            (bucket, name, shard.key_count, row_count, f"bucket={bucket}/{name}" in present)
             for bucket, shard in index.shards.items()
-            for name, count in shard.segments.items()
+            for files in shard.segments.values()
+            for name, row_count in files.items()
         ],
-        "bucket string, segment string, recorded_count long, recorded_rows long, files int",
+        "bucket string, name string, recorded_count long, recorded_rows long, present boolean",
     )
-    part = ["bucket", "segment"]
     faults = (
-        recorded.join(_decode_files(index, rows), part, "left")
-        .fillna(0)
+        recorded.join(_decode_files(index, rows), ["bucket", "name"], "left")
         .groupBy("bucket", "recorded_count")
         .agg(
-            F.expr("bool_or(files = 0) AS missing"),
-            F.expr("bool_or(sound_files < files) AS unreadable"),
-            F.expr("bool_or(rows != recorded_rows) AS rows_differ"),
+            F.expr("bool_or(NOT present) AS missing"),
+            F.expr("bool_or(sound_rows IS DISTINCT FROM recorded_rows) AS unreadable"),
         )
     )
-    current = rows.join(recorded, part, "left_semi")
+    current = rows.join(recorded, ["bucket", "name"], "left_semi")
     live = deciding_rows(current, index.shards.values()).where("NOT removed").groupBy("bucket")
     return faults.join(live.count(), "bucket", "left").selectExpr(
         "bucket",
@@ -84,29 +81,23 @@ def verify_shards(index: Index) -> DataFrame:
         "if(missing OR unreadable, NULL, coalesce(count, 0)) AS stored_count",
         """CASE WHEN missing THEN 'missing'
                 WHEN unreadable THEN 'unreadable'
-                WHEN rows_differ OR stored_count != recorded_count THEN 'count_mismatch'
+                WHEN stored_count != recorded_count THEN 'count_mismatch'
                 ELSE 'ok' END AS status""",
     )
 
 
 def _decode_files(index: Index, rows: DataFrame) -> DataFrame:
-    """Per bucket and segment: the ``rows`` that decode, and the ``sound_files`` that gave them."""
+    """Per file: the ``sound_rows`` that decode and have the shape that the settings call for."""
     settings = index.settings
     sealed_bytes = settings.label_width + NONCE_BYTES + TAG_BYTES if settings.labeled else "NULL"
-    well_formed = f"""octet_length(token) <=> {settings.token_bits // 8} AND removed IS NOT NULL
+    well_formed = f"""octet_length(token) = {settings.token_bits // 8} AND removed IS NOT NULL
                       AND octet_length(label_ct) <=> if(removed, NULL, {sealed_bytes})"""
-    files = (
-        rows.withColumn("file", F.input_file_name())
-        .groupBy("bucket", "segment", "file")
-        .agg(
-            F.count("*").alias("rows"),
-            F.expr(f"bool_and({well_formed}) AS sound"),
-            # Stored so that no column can be pruned from the scan and go unchecked.
-            F.bit_xor(F.xxhash64("token", *VALUE_COLUMNS)).alias("checksum"),
-        )
+    files = rows.groupBy("bucket", "name").agg(
+        F.expr(f"count_if({well_formed}) AS sound_rows"),
+        # Stored so that no column can be pruned from the scan and go unchecked.
+        F.bit_xor(F.xxhash64("token", *VALUE_COLUMNS)).alias("checksum"),
     )
-    parts = materialize(files, "files").groupBy("bucket", "segment")
-    return parts.agg(F.sum("rows").alias("rows"), F.count_if("sound").alias("sound_files"))
+    return materialize(files, "files")
 
 
 def diff_buckets(

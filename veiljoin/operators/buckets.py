@@ -115,9 +115,8 @@ def sort_by_digest(records: DataFrame, path: str) -> DataFrame:
 def first_by_digest(records: DataFrame, count: int, *, descending: bool = False) -> DataFrame:
     """A repeatable preview: the ``count`` records at one end of digest order, with ``position``."""
     order = [F.desc("hash_item") if descending else F.asc("hash_item"), "seq"]
-    ranked = with_digest(records).withColumn("position", F.row_number().over(Window.orderBy(*order)))
-    # Spark runs a bounded rank as a top-k in every task, so only ``count`` rows are ever ranked.
-    return ranked.where(F.col("position") <= count)
+    first = with_digest(records).orderBy(*order).limit(count)
+    return first.withColumn("position", F.row_number().over(Window.orderBy(*order)))
 
 
 def adaptive_prefixes(records: DataFrame, capacity: int) -> DataFrame:

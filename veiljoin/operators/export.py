@@ -105,7 +105,8 @@ def _unshared_rows(index: Index, other: Index) -> DataFrame:
     unshared = {}
     for bucket, shard in index.shards.items():
         shared = other.shards.get(bucket, Shard()).segments
-        unshared[bucket] = Shard(segments={s: n for s, n in shard.segments.items() if s not in shared})
+        own = {segment: files for segment, files in shard.segments.items() if segment not in shared}
+        unshared[bucket] = Shard(segments=own)
     return index.rows(unshared).select("bucket", "token")
 
 

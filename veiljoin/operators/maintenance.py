@@ -156,9 +156,10 @@ def _overdue(shards: Mapping[str, Shard]) -> dict[str, Shard]:
     overdue = {}
     for bucket, shard in shards.items():
         if len(shard.segments) > MAX_SEGMENTS:
-            (_, base_rows), *patches = sorted(shard.segments.items())
-            small = sum(rows for _, rows in patches) < FULL_REWRITE_SHARE * base_rows
-            overdue[bucket] = Shard(segments=dict(patches)) if small else shard
+            patches = Shard(segments=dict(sorted(shard.segments.items())[1:]))
+            base_rows = shard.row_count - patches.row_count
+            is_small = patches.row_count < FULL_REWRITE_SHARE * base_rows
+            overdue[bucket] = patches if is_small else shard
     return overdue
 
 
@@ -174,7 +175,7 @@ def _merge_segments(
     shards = dict(index.shards)
     for bucket, part in chosen.items():
         old = shards.pop(bucket)
-        segments = {name: n for name, n in old.segments.items() if name not in part.segments}
+        segments = {s: files for s, files in old.segments.items() if s not in part.segments}
         segments |= merged.get(bucket, Shard()).segments
         if segments:
             shards[bucket] = Shard(old.key_count, segments)

@@ -17,6 +17,7 @@ from veiljoin.errors import InvalidRecordsError
 from veiljoin.functions.digests import as_column, fingerprint
 from veiljoin.functions.labels import label_bytes, label_length, label_text, pad_label
 from veiljoin.session import in_parallel
+from veiljoin.settings import MAX_LABEL_WIDTH
 from veiljoin.storage.tables import set_aside, write_table
 
 UPSERT = "upsert"
@@ -29,15 +30,20 @@ def project_records(
     label: Column | str | None = None,
     seq: Column | str | None = None,
 ) -> DataFrame:
-    """Reduce any table to records, so that no other column can leave its owner.
+    """Reduce any table to records, so that no other column can leave its owner."""
+    chosen = {"item": item, "label": label, "seq": seq}
+    named = [as_column(source).alias(name) for name, source in chosen.items() if source is not None]
+    return with_standard_types(table.select(*named))
+
 
-    Bytes stay bytes; items and labels of every other type become their text.
+def with_standard_types(rows: DataFrame) -> DataFrame:
+    """Make order columns numbers, and items and labels text unless they are bytes.
+
+    The number 7 and the text ``7`` are then one item, and a ``seq`` read as text sorts by value.
     """
-    chosen = {"item": item, "label": label, "seq": seq}
-    records = table.select(*[as_column(c).alias(n) for n, c in chosen.items() if c is not None])
-    types = {"item": "string", "label": "string", "seq": "long"}
-    typed = [f for f in records.schema if not isinstance(f.dataType, BinaryType)]
-    return records.withColumns({f.name: F.col(f.name).cast(types[f.name]) for f in typed})
+    types = {"item": "string", "label": "string", "seq": "bigint", "change_id": "bigint"}
+    odd = [name for name, found in rows.dtypes if found not in (types.get(name, found), "binary")]
+    return rows.withColumns({name: F.col(name).cast(types[name]) for name in odd}) if odd else rows
 
 
 def has_item() -> Column:
@@ -48,7 +54,7 @@ def has_item() -> Column:
 def with_items(rows: DataFrame) -> DataFrame:
     """The rows that have an item, as a filter that reaches a Parquet scan."""
     is_binary = isinstance(rows.schema["item"].dataType, BinaryType)
-    return rows.where("item != X''" if is_binary else "item != ''")
+    return with_standard_types(rows).where("item != X''" if is_binary else "item != ''")
 
 
 def distinct_items(rows: DataFrame) -> DataFrame:
@@ -117,8 +123,9 @@ def longest_label(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def infer_label_width(records: DataFrame) -> int:
-    """The narrowest width that holds every label; at least 1, so that the index is labeled."""
-    return max(1, longest_label(records).first().label_width)
+    """The narrowest width for every record that an index can hold at all; at least 1."""
+    holdable = screen(records, reject_reason(MAX_LABEL_WIDTH))
+    return max(1, longest_label(holdable).first().label_width)
 
 
 def pad_labels(records: DataFrame, label_width: int) -> DataFrame:
@@ -148,6 +155,7 @@ def latest_per_item(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     before the shuffle, so an item that holds most of the table arrives once per task, and the
     item's text is shuffled only if the caller goes on to use it.
     """
+    rows = with_standard_types(rows)
     order = [name for name in ("change_id", "seq") if name in rows.columns]
     values = order + [name for name in ("removed", "label") if name in rows.columns]
     if "label" in values:

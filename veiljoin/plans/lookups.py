@@ -16,16 +16,10 @@ from veiljoin.functions.labels import pack_label, unpack_label
 from veiljoin.operators.build import publish_index
 from veiljoin.operators.exchange import REQUEST_ENVELOPE, Receiver, answer_request
 from veiljoin.operators.lookup import answer_probes, look_up, matches
-from veiljoin.operators.records import (
-    has_item,
-    infer_label_width,
-    project_records,
-    reject_reason,
-    screen,
-)
+from veiljoin.operators.records import has_item, infer_label_width, project_records
 from veiljoin.secret import Secret
 from veiljoin.session import in_parallel
-from veiljoin.settings import MAX_LABEL_WIDTH, IndexSettings
+from veiljoin.settings import IndexSettings
 from veiljoin.storage.index import Index
 from veiljoin.storage.scratch import scratch_path
 
@@ -98,7 +92,7 @@ def private_lookup(
     The label width defaults to that of the longest label an index can take.
     """
     if label_width is None:
-        label_width = infer_label_width(screen(records, reject_reason(MAX_LABEL_WIDTH)))
+        label_width = infer_label_width(records)
     settings = IndexSettings(label_width)
     return matches(*publish_and_exchange(records, probes, settings, quarantine=quarantine))
 

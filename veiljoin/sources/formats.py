@@ -23,9 +23,10 @@ _LOSSLESS_OPTIONS = {
     | {
         "header": "true",
         "escape": '"',
+        # Left unset, the parser uses NUL for this and drops it from text that also has a quote.
+        "charToEscapeQuoteEscaping": '"',
         "quoteAll": "true",
         "multiLine": "true",
-        "lineSep": "\n",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     },

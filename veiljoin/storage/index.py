@@ -45,10 +45,14 @@ _KIND = "index"
 
 @dataclass(frozen=True)
 class Shard:
-    """One bucket of an index: its live key count, and its row count in each segment."""
+    """One bucket of an index: its live key count, and the rows in each file of each segment."""
 
     key_count: int = 0
-    segments: Mapping[str, int] = field(default_factory=dict)
+    segments: Mapping[str, Mapping[str, int]] = field(default_factory=dict)
+
+    @property
+    def row_count(self) -> int:
+        return sum(sum(files.values()) for files in self.segments.values())
 
     def __add__(self, newer: Shard) -> Shard:
         return Shard(self.key_count + newer.key_count, {**self.segments, **newer.segments})
@@ -203,23 +207,24 @@ class Index:
     def segment_folder(self, segment: str) -> str:
         return f"{self.path}/data/segment={segment}"
 
-    def folders(self, shards: Mapping[str, Shard]) -> list[str]:
+    def files(self, shards: Mapping[str, Shard]) -> list[str]:
         return [
-            f"{self.segment_folder(segment)}/bucket={bucket}"
+            f"{self.segment_folder(segment)}/bucket={bucket}/{name}"
             for bucket, shard in shards.items()
-            for segment in shard.segments
+            for segment, names in shard.segments.items()
+            for name in names
         ]
 
     def rows(self, shards: Mapping[str, Shard]) -> DataFrame:
-        """Every stored row of the given shards. A lost shard is an error, never a silent miss."""
-        return self.read_folders(self.folders(shards))
+        """Every stored row of the given shards. A lost file is an error, never a silent miss."""
+        return self.read_rows(self.files(shards))
 
-    def read_folders(self, folders: list[str], **options: str) -> DataFrame:
-        if not folders:
+    def read_rows(self, locations: list[str], **options: str) -> DataFrame:
+        if not locations:
             return small_table(self.spark, [], ROW_SCHEMA)
         reader = self.spark.read.schema(ROW_SCHEMA).options(basePath=f"{self.path}/data", **options)
         with tuned(self.spark):
-            return reader.parquet(*folders)
+            return reader.parquet(*locations)
 
     def write_segment(self, rows: DataFrame, expected_rows: int) -> dict[str, Shard]:
         """Store rows, one per token, for the next version; returns what each bucket gained.
@@ -236,8 +241,13 @@ class Index:
             partition_by=["bucket"],
             compression="zstd" if self.settings.compressed else "none",
         )
-        counts = written.groupBy("bucket").agg(F.sum("key_delta"), F.count("*")).collect()
-        return {bucket: Shard(keys, {segment: count}) for bucket, keys, count in sorted(counts)}
+        files = written.groupBy("bucket", file_name()).agg(F.sum("key_delta"), F.count("*"))
+        gained: dict[str, Shard] = {}
+        for bucket, name, keys, row_count in sorted(files.collect()):
+            so_far = gained.get(bucket, Shard())
+            names = {**so_far.segments.get(segment, {}), name: row_count}
+            gained[bucket] = Shard(so_far.key_count + keys, {segment: names})
+        return gained
 
     def _spread(self, rows: DataFrame, expected_rows: int) -> DataFrame:
         if self.settings.routing == "digest":
@@ -278,7 +288,11 @@ class Index:
 
 
 def count_rows(shards: Mapping[str, Shard]) -> int:
-    return sum(sum(shard.segments.values()) for shard in shards.values())
+    return sum(shard.row_count for shard in shards.values())
+
+
+def file_name() -> Column:
+    return F.col("_metadata.file_name").alias("name")
 
 
 def live_count() -> Column:
