@@ -10,8 +10,7 @@ from veiljoin import Secret, build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
-    session = build_session("veiljoin-tests", "local[*]", conf)
+    session = build_session("veiljoin-tests", "local[*]", {"spark.sql.shuffle.partitions": "8"})
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -38,7 +38,9 @@ def verify(name, result, data_dir):
 
 
 def table(data_dir, name):
-    return [SimpleNamespace(**row) for row in pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()]
+    return [
+        SimpleNamespace(**row) for row in pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+    ]
 
 
 def digest(item):
@@ -108,7 +110,9 @@ def assign_buckets(data_dir):
 
 @exact
 def sink_buckets(data_dir):
-    return [(r.seq, r.item, r.label, r.digest, r.bucket, int(r.bucket, 16)) for r in hashed(data_dir)]
+    return [
+        (r.seq, r.item, r.label, r.digest, r.bucket, int(r.bucket, 16)) for r in hashed(data_dir)
+    ]
 
 
 @exact
@@ -339,7 +343,9 @@ def _is_finite(value):
 
 @by_properties
 def bucket_equal_depth_approx(result, data_dir):
-    values = sorted(filter(_is_finite, (row.l_extendedprice for row in table(data_dir, "lineitem"))))
+    values = sorted(
+        filter(_is_finite, (row.l_extendedprice for row in table(data_dir, "lineitem")))
+    )
     bins, counted = sorted(result, key=lambda row: row.bin), 0
     assert [row.bin for row in bins] == (list(range(1, 11)) if values else [])
     for row in bins:
@@ -355,7 +361,9 @@ def bucket_equal_depth_approx(result, data_dir):
 @by_properties
 def bucket_supervised(result, data_dir):
     orders = table(data_dir, "orders")
-    orders = [row for row in orders if _is_finite(row.o_totalprice) and row.o_orderstatus is not None]
+    orders = [
+        row for row in orders if _is_finite(row.o_totalprice) and row.o_orderstatus is not None
+    ]
     bins = sorted(result, key=lambda row: row.bin)
     bounds = [row.upper_bound for row in bins]
     assert len(bins) <= 10 and bounds == sorted(set(bounds))

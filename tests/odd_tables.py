@@ -16,12 +16,12 @@ from tests.model import bucket
 HOT = "0000000000"
 ODD_ITEMS = [
     *(None, "", " ", "  ", "007", "7", "1e5", "NULL", "N/A", "Case", "case", "case "),
-    *("café", "café", "a\0", "a", "#hash", 'say "hi"', "x,y", "back\\", "two\nlines"),
+    *("caf\u00e9", "cafe\u0301", "a\0", "a", "#hash", 'say "hi"', "x,y", "back\\", "two\nlines"),
     *("\U0001f343", "L" * 30_000 + "1", "L" * 30_000 + "2"),
 ]
 ODD_LABELS = [
     *(None, "", " ", "\0", "cut\0here", "cut\0there", "cut", "cut\0", "x" * 64, "x" * 65),
-    *("é" * 32, "é" * 33, "x" + "中" * 22, "y" * 1100, "cr\r\nlf", "cr\ralone"),
+    *("\u00e9" * 32, "\u00e9" * 33, "x" + "\u4e2d" * 22, "y" * 1100, "cr\r\nlf", "cr\ralone"),
     *('"', '\\"', "NULL", "0012"),
 ]
 PLAIN_ITEMS = [f"key{number}" for number in range(60)]
@@ -59,7 +59,9 @@ def _sender_records(rng):
     rows = [(rng.choice([-1, 2, 10]), item, _label(rng)) for item in rng.sample(items, len(items))]
     rows += [(2, "only too long", "z" * 65), (2, "newest too long", "fits")]
     rows += [(2, "newest too long", "z" * 65)]
-    return _table(rng.sample(_ids(rows), len(rows)), seq=_LONG, batch_no=_INT, item=_TEXT, label=_TEXT)
+    return _table(
+        rng.sample(_ids(rows), len(rows)), seq=_LONG, batch_no=_INT, item=_TEXT, label=_TEXT
+    )
 
 
 def _sender_changes(rng):
@@ -69,7 +71,9 @@ def _sender_changes(rng):
         (rng.choice([1, 3, 4]), rng.choice(ops), rng.choice(items), _label(rng), _time(rng))
         for _ in range(160)
     ]
-    types = dict(change_id=_LONG, batch_no=_INT, op=_TEXT, item=_TEXT, label=_TEXT, changed_at=_TIME)
+    types = dict(
+        change_id=_LONG, batch_no=_INT, op=_TEXT, item=_TEXT, label=_TEXT, changed_at=_TIME
+    )
     return _table(_with_copies(rng, _ids(rows)), **types)
 
 
@@ -87,19 +91,22 @@ def _receivers(_):
 
 
 def _numbered(rng, files):
-    rows = [(*key, 7 * at - 10, line) for key, lines in files.items() for at, line in enumerate(lines)]
+    rows = [
+        (*key, 7 * at - 10, line) for key, lines in files.items() for at, line in enumerate(lines)
+    ]
     return rng.sample(rows, len(rows))
 
 
 def _csv_lines(rng):
     good = [
         *("007,NULL,1", "7,,2", ' a , b ,"3"', '"x,y","say ""hi""",4', '"",empty item,5', ",,6"),
-        *("tie,b,7", "tie,a,7", "tie,é,7", "back\\,slash\\,-8", "#not a comment,N/A,009"),
+        *("tie,b,7", "tie,a,7", "tie,\u00e9,7", "back\\,slash\\,-8", "#not a comment,N/A,009"),
         *(f"wide,{'w' * 65},10", "wide,fits,9", "max,,9223372036854775807", "007,NULL,1"),
         '"' + 'q""' * 9000 + '",long and quoted,11',
     ]
     bad = [
-        *("", " ", "a,b", "a,b,1,", "a,b,1,d", "a,b,", "a,b,1.0", "a,b, 1", "a,b,1e3", "a,b,١"),
+        *("", " ", "a,b", "a,b,1,", "a,b,1,d"),
+        *("a,b,", "a,b,1.0", "a,b, 1", "a,b,1e3", "a,b,\u0661"),
         *('a,"open,1', 'a,b"c,1', '"a"b,c,1', ' "a",b,1', "a,b,9223372036854775808"),
     ]
     header = "item,label,seq"
@@ -114,9 +121,10 @@ def _csv_lines(rng):
 
 def _json_lines(rng):
     good = [
-        *("{}", '{"item":"","label":null,"seq":null}', ' {"seq":-3,"item":" a "}\t', '{"Item":"x"}'),
+        *("{}", '{"item":"","label":null,"seq":null}', ' {"seq":-3,"item":" a "}\t'),
+        '{"Item":"x"}',
         '{"item":123456789012345678901234567890,"label":{"a": [1, "b c"], "d": null},"seq":0}',
-        r'{"item":"é🍃\n\u0000","label":true,"origin":{"item":"nested","seq":"x"}}',
+        r'{"item":"\u00e9\ud83c\udf43\n\u0000","label":true,"origin":{"item":"nested","seq":"x"}}',
         *('{"item":"a","item":"b","seq":"x","seq":2}', '{"seq":9223372036854775807}', "{}"),
         '{"item":"a","_end":"a member like any other"}',
     ]
@@ -136,13 +144,13 @@ def _keyed_lines(rng):
     files = {
         (1, "db"): labeled,
         (1, "query"): asked,
-        (2, "db"): ["a,", "b,ignored" + "!" * 2000, " c", "mid\rdle", "b"],
+        (2, "db"): ["a,", "b,ignored" + "!" * 2000, "\u00a0c", "mid\rdle", "b"],
         (2, "query"): asked,
         (3, "db"): ["", *labeled],
         (3, "query"): asked,
         (4, "db"): ["a," + "w" * 1025, "a,overwritten", "b,2"],
         (4, "query"): asked,
-        (5, "db"): ["a," + "é" * 512, "," + "w" * 1025],
+        (5, "db"): ["a," + "\u00e9" * 512, "," + "w" * 1025],
         (5, "query"): asked,
         (6, "db"): labeled,
         (6, "query"): ["a,labeled query", "b"],
@@ -175,8 +183,8 @@ def _array_files(_):
 
 def _binary_records(rng):
     items = [None, b"", b"\0", bytes(16), bytes(17), b"\xff\xfe", b"\xff\xff", b"ab", b"ab\0"]
-    labels = [None, b"", b"\0\xff", b"ok\0\xff", b"\xe4\xb8", b"\xed\xa0\x80", b"\xc0\x80", b"\x10\x01"]
-    labels += [bytes(range(1, 40)), " 中 ".encode()]
+    labels = [None, b"", b"\0\xff", b"ok\0\xff", b"\xe4\xb8", b"\xed\xa0\x80"]
+    labels += [b"\xc0\x80", b"\x10\x01", bytes(range(1, 40)), " \u4e2d ".encode()]
     rows = [("sender", rng.choice(items[:-2] + items[-1:]), label) for label in labels * 3]
     rows += [(side, item, None) for item in items * 2 for side in ("receiver", "Sender")]
     return _table(_ids(rows), record_id=_LONG, side=_TEXT, item=_BYTES, label=_BYTES)
@@ -191,7 +199,10 @@ def _staged_rows(rng):
             filed = bucket(item) if item and rng.random() < 0.85 else wrong
             rows.append((run, filed, item, label if rng.random() < 0.8 else _label(rng)))
     rows += [("run_b", bucket("new"), "new", None)]
-    rows += [("run_a", bucket("nul"), "nul", "cut\0here"), ("run_b", bucket("nul"), "nul", "cut\0x")]
+    rows += [
+        ("run_a", bucket("nul"), "nul", "cut\0here"),
+        ("run_b", bucket("nul"), "nul", "cut\0x"),
+    ]
     return _table(_ids(rows), row_id=_LONG, folder=_TEXT, bucket=_TEXT, item=_TEXT, label=_TEXT)
 
 
@@ -212,7 +223,8 @@ def _exchange_messages(rng):
 
 
 def _result_packages(rng):
-    entries = [None, (None, "x"), (False, "x"), (False, None), (True, None), (True, ""), (True, "hit")]
+    entries = [None, (None, "x"), (False, "x"), (False, None)]
+    entries += [(True, None), (True, ""), (True, "hit")]
     rows = []
     for query in [*range(14), *[3] * 8, *range(10), *range(6)]:
         probe_count = query % 5 + (rng.random() < 0.1)
@@ -251,7 +263,9 @@ def _orders(rng):
 
 def _part(rng):
     prices = [None, math.nan, math.inf, -math.inf, 0.0, 0.1 + 0.2, 5e-324, -1.7976931348623157e308]
-    rows = [(key, rng.choice([None, 0, -(2**31), 7]), price) for key, price in enumerate(prices * 2)]
+    rows = [
+        (key, rng.choice([None, 0, -(2**31), 7]), price) for key, price in enumerate(prices * 2)
+    ]
     return _table([*rows, (-1, None, None)], p_partkey=_LONG, p_size=_INT, p_retailprice=_DOUBLE)
 
 

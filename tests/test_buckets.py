@@ -41,7 +41,7 @@ def test_the_digest_is_blake2b_with_a_sixteen_byte_output(spark):
 def test_strict_validation_fails_on_any_rejected_record(spark):
     assert validate_records(records_of(spark, {" ": None}), 1, strict=True).count() == 1
     with pytest.raises(InvalidRecordsError, match="label_too_long"):
-        validate_records(records_of(spark, {"a": "é"}), 1, strict=True)
+        validate_records(records_of(spark, {"a": "\u00e9"}), 1, strict=True)
 
 
 @pytest.mark.parametrize("pick", ["", "0g", "0' OR '1", 256, -1])

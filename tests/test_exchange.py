@@ -72,7 +72,9 @@ def test_a_retry_repeats_its_request_and_another_session_shares_nothing(spark, f
         ("malformed", lambda rows: [(rows[0].handle, bytes(33)), *rows[1:]]),
     ],
 )
-def test_a_faulty_response_is_refused_and_leaves_no_tokens(spark, folder, secret, receiver, status, spoil):
+def test_a_faulty_response_is_refused_and_leaves_no_tokens(
+    spark, folder, secret, receiver, status, spoil
+):
     rows = evaluate_request(spark.read.parquet(f"{folder}/request"), secret).collect()
     with pytest.raises(ExchangeError, match=status):
         receiver.read_response(small_table(spark, spoil(rows), MESSAGE))
@@ -83,7 +85,8 @@ def test_the_audit_names_each_fault(spark):
     point = bytes(33)
     request = small_table(spark, [(handle, point) for handle in (b"a", b"b", b"c", b"d")], MESSAGE)
     answers = [(b"a", point), (b"c", point), (b"c", point), (b"d", b"short"), (b"e", point)]
-    assert pairs(audit_response(request, small_table(spark, answers, MESSAGE)), "handle", "status") == {
+    audited = audit_response(request, small_table(spark, answers, MESSAGE))
+    assert pairs(audited, "handle", "status") == {
         b"a": "ok",
         b"b": "missing",
         b"c": "repeated",
@@ -99,7 +102,9 @@ def test_a_request_above_the_limit_gets_no_response(spark, folder, secret, recei
     answer_request(spark, f"{folder}/request", f"{folder}/response", secret, max_items=12)
 
 
-def test_an_invalid_point_or_a_refusal_does_not_stop_other_requests(spark, folder, secret, receiver):
+def test_an_invalid_point_or_a_refusal_does_not_stop_other_requests(
+    spark, folder, secret, receiver
+):
     point = receiver.pending().first().point
     rows = [(1, 1, b"a", point), (1, 1, b"b", b"junk"), (2, 1, b"c", point), (2, 1, b"d", point)]
     rows += [(2, 2, b"e", point)]

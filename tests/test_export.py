@@ -42,7 +42,9 @@ def _data_files(index):
 
 
 def test_an_export_is_laid_out_by_token_alone_and_has_no_history(spark, folder, index):
-    export = export_index(apply_changes(index, changes_of(spark, CHANGES)).index, f"{folder}/export")
+    export = export_index(
+        apply_changes(index, changes_of(spark, CHANGES)).index, f"{folder}/export"
+    )
     assert export.key_count == export.row_count == 40
     assert all(row.token.hex().startswith(row.bucket) for row in export.entries().collect())
     for stored in (file.read().to_pydict() for file in _data_files(export)):
@@ -58,7 +60,9 @@ def test_the_old_export_plus_the_delta_equals_the_new_export(spark, folder, inde
     assert sorted(column(delta, "action")) == ["added", "removed", "rewritten"]
 
     patched, new = apply_delta(old, f"{folder}/delta"), export_index(updated, f"{folder}/new")
-    assert pairs(patched.entries(), "token", "label_ct") == pairs(new.entries(), "token", "label_ct")
+    assert pairs(patched.entries(), "token", "label_ct") == pairs(
+        new.entries(), "token", "label_ct"
+    )
     assert patched.key_count == new.key_count
     assert apply_delta(patched, f"{folder}/delta") == patched
 
@@ -91,7 +95,9 @@ def test_copies_keep_to_their_secret_width_and_compression(spark, folder, secret
     index = build_index(records, f"{folder}/index", secret, settings)
     packed = save_copy(index, f"{folder}/packed", compressed=True)
     for state, codec in ((index, "UNCOMPRESSED"), (packed, "ZSTD")):
-        assert {f.metadata.row_group(0).column(0).compression for f in _data_files(state)} == {codec}
+        assert {f.metadata.row_group(0).column(0).compression for f in _data_files(state)} == {
+            codec,
+        }
     for bits in (72, 128):
         with pytest.raises(ValueError):
             export_index(index, f"{folder}/export", token_bits=bits)

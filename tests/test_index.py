@@ -72,21 +72,23 @@ def test_the_stored_index_holds_no_item_label_key_or_secret(spark, index, secret
 
 
 def test_invalid_records_are_quarantined_once_with_their_reason(spark, folder, secret):
-    records = records_of(spark, [(None, "x"), ("", "x"), ("a", "fits"), ("a", "é" * 7)])
+    records = records_of(spark, [(None, "x"), ("", "x"), ("a", "fits"), ("a", "\u00e9" * 7)])
     for name in ("first", "rerun"):
         built = build_index(records, f"{folder}/{name}", secret, LABELED, quarantine=f"{folder}/q")
     reasons = pairs(spark.read.parquet(f"{folder}/q"), "seq", "reject_reason")
     assert reasons == {0: "null_item", 1: "empty_item", 3: "label_too_long"}
     assert labels_in(built, secret, ["a"]) == {"a": "fits"}
     cut = replace_contents(built, records, truncate=True)
-    assert labels_in(cut, secret, ["a"]) == {"a": "é" * 6}
+    assert labels_in(cut, secret, ["a"]) == {"a": "\u00e9" * 6}
 
 
 def test_labels_that_disagree_without_an_order_fail_the_build(spark, folder, secret):
     agreeing = records_of(spark, [("a", ""), ("a", None)]).drop("seq")
     assert build_index(agreeing, f"{folder}/good", secret, LABELED).key_count == 1
     with pytest.raises(SparkRuntimeException, match="no seq"):
-        build_index(records_of(spark, [("a", "1"), ("a", "2")]).drop("seq"), folder, secret, LABELED)
+        build_index(
+            records_of(spark, [("a", "1"), ("a", "2")]).drop("seq"), folder, secret, LABELED
+        )
 
 
 def test_opening_checks_folder_and_secret(spark, folder, secret, index):
@@ -181,7 +183,9 @@ def test_shuffled_and_repeated_changes_end_like_a_dictionary(
     settings = replace(LABELED, routing=routing, prefix_len=1, token_bits=96)
     index = build_index(records_of(spark, expected), folder, secret, settings)
 
-    log = [(n, rng.choice(["upsert", "remove"]), rng.choice(items[:40]), f"v{n}") for n in range(90)]
+    log = [
+        (n, rng.choice(["upsert", "remove"]), rng.choice(items[:40]), f"v{n}") for n in range(90)
+    ]
     for _, op, item, label in log:
         expected.pop(item, None)
         expected |= {item: label} if op == "upsert" else {}

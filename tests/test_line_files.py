@@ -30,7 +30,8 @@ def _write_files(folder, files):
 
 @pytest.fixture
 def prepared(spark, folder, secret):
-    files, catalog = _write_files(f"{folder}/db", SENDERS), SenderCatalog.open(spark, f"{folder}/cat")
+    files = _write_files(f"{folder}/db", SENDERS)
+    catalog = SenderCatalog.open(spark, f"{folder}/cat")
     return prepare_senders(catalog, files, secret, report_path=f"{folder}/report")
 
 
@@ -56,10 +57,14 @@ def test_a_saved_index_is_loaded_and_only_the_other_files_are_read(spark, folder
         prepare_senders(catalog, files, Secret.generate())
 
 
-def test_matches_are_written_in_query_order_and_bad_queries_reported(spark, folder, secret, prepared):
+def test_matches_are_written_in_query_order_and_bad_queries_reported(
+    spark, folder, secret, prepared
+):
     queries = {"a b+c.txt": "k2\nk3\nk1\nk2", "plain.txt": "k1,label", "wide.txt": "k1"}
     files, exchange = _write_files(f"{folder}/queries", queries), exchange_with_senders(secret)
-    match_query_files(prepared[0], files, f"{folder}/out", exchange, report_path=f"{folder}/refused")
+    match_query_files(
+        prepared[0], files, f"{folder}/out", exchange, report_path=f"{folder}/refused"
+    )
     parts = sorted(Path(folder).glob("out/*/part-*"))
     assert {part.parent.name for part in parts} == {"set_id=a b+c"}
     assert "".join(part.read_text() for part in parts) == "k2,two,too\nk1,newest\nk2,two,too\n"

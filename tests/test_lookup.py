@@ -48,8 +48,12 @@ def test_a_planted_intersection_of_binary_items_is_found_exactly(
     wanted = [struct.pack("<qq", n, n if n < hits else ~n) for n in range(asked)]
     records = small_table(spark, list(labels.items()), "item binary, label binary")
     index = publish_index(records, folder, secret, IndexSettings(label_width=10))
-    tokens = exchange_tokens(small_table(spark, [(item,) for item in wanted], "item binary"), secret)
-    assert pairs(matches(tokens, index, binary=True)) == {item: labels[item] for item in wanted[:hits]}
+    tokens = exchange_tokens(
+        small_table(spark, [(item,) for item in wanted], "item binary"), secret
+    )
+    assert pairs(matches(tokens, index, binary=True)) == {
+        item: labels[item] for item in wanted[:hits]
+    }
     assert sorted(column(misses(tokens, index), "item")) == sorted(wanted[hits:])
 
 
@@ -59,7 +63,7 @@ def test_numbers_match_their_decimal_text(spark):
 
 
 def test_typed_values_survive_the_label(spark):
-    schema = "key long, price decimal(12, 3), day date, tags array<string>, note string, zero double"
+    schema = "key long, cost decimal(9, 3), day date, tags array<string>, note string, zero double"
     rows = [(1, Decimal("1.500"), date(2025, 3, 3), ["a", None], "nul\0kept", -0.0)]
     rows += [(2, None, None, None, None, None)]
     table = small_table(spark, rows, schema)
@@ -79,18 +83,28 @@ def test_probes_may_be_any_in_memory_sequence(spark, wrap):
     assert empty.dtypes == [("position", "int"), ("item", "string")] and empty.count() == 0
 
 
-def test_a_few_probes_open_only_their_shards_and_filter_in_the_scan(spark, published):
+def test_a_few_probes_open_only_their_shards(spark, published):
     index, secret = published
     answers = look_up(token_table(items_of(spark, ["item1", "item2"]), secret), index)
     opened = {file.split("/")[-2] for file in answers.inputFiles() if "bucket=" in file}
     assert opened == {f"bucket={bucket(item)}" for item in ("item1", "item2")}
-    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        assert "In(token" in physical_plan(answers)
     assert pairs(answers) == {"item1": "label1", "item2": "label2"}
 
 
+def test_rare_tokens_are_sought_by_filters_inside_the_scans(spark, published, monkeypatch):
+    index, secret = published
+    monkeypatch.setattr(index_module, "ROWS_PER_SOUGHT_TOKEN", 0.1)
+    tokens = token_table(items_of(spark, [f"item{number}" for number in range(200, 500)]), secret)
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        found = matches(tokens, index)
+        assert physical_plan(found).count("Or(EqualTo(token") > 1
+    assert pairs(found) == {f"item{number}": f"label{number}" for number in range(200, 400)}
+
+
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(200, True), (199, False)])
-def test_tokens_are_broadcast_only_up_to_the_limit(spark, published, monkeypatch, limit, is_broadcast):
+def test_tokens_are_broadcast_only_up_to_the_limit(
+    spark, published, monkeypatch, limit, is_broadcast
+):
     index, secret = published
     monkeypatch.setattr(index_module, "BROADCAST_TOKENS", limit)
     tokens = token_table(items_of(spark, [f"item{number}" for number in range(300, 500)]), secret)

@@ -1,4 +1,4 @@
-"""Every ready-made job against its SQL, or against the brute-force model where SQL cannot state it."""
+"""Every ready-made job against its SQL, or against the brute-force model if it has none."""
 
 import importlib
 import inspect

@@ -82,7 +82,9 @@ def test_csv_files_create_shards_and_later_ones_extend_them(spark, tmp_path, sec
     assert build("one.csv") == extended
     assert labels_in(extended, secret, LABELS) == {"a": "new", "c": "007"}
     assert column(spark.read.parquet(f"{tmp_path}/q/lines"), "line") == ["broken"]
-    assert column(spark.read.parquet(f"{tmp_path}/q/records"), "reject_reason") == ["label_too_long"]
+    assert column(spark.read.parquet(f"{tmp_path}/q/records"), "reject_reason") == [
+        "label_too_long",
+    ]
     with pytest.raises(ValueError, match="other settings"):
         build("two.csv", prefix_len=2)
 
@@ -151,7 +153,8 @@ def test_records_that_do_not_come_back_are_written_with_both_labels(spark, folde
     source = records_of(spark, {"a": "A", "b": "other", "z": "Z"})
     shards.verify_roundtrip(source, f"{folder}/shards", secret, f"{folder}/failures")
     failures = spark.read.parquet(f"{folder}/failures")
-    assert set(failures.select("item", "outcome", "expected_label", "returned_label").collect()) == {
+    reported = failures.select("item", "outcome", "expected_label", "returned_label")
+    assert set(reported.collect()) == {
         ("b", "wrong", "other", "B"),
         ("z", "missing", "Z", None),
     }

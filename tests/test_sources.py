@@ -26,8 +26,10 @@ def _texts(alphabet):
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv", "json"])
-def test_awkward_text_reads_back_unchanged_from_the_chosen_number_of_files(spark, folder, file_format):
-    texts = _texts('a ,"\\\n\r\t\0#﻿ ')
+def test_awkward_text_reads_back_unchanged_from_the_chosen_number_of_files(
+    spark, folder, file_format
+):
+    texts = _texts('a ,"\\\n\r\t\0#\ufeff ')
     records = records_of(spark, zip(texts, reversed(texts)))
     formats.write(records, file_format, f"{folder}/out", file_count=3)
     assert len(list(Path(folder).glob("out/part-*"))) == 3
@@ -54,13 +56,20 @@ def test_unknown_formats_and_missing_paths_are_refused(spark, folder):
 def test_the_line_parser_inverts_a_standard_csv_writer(spark, quoting):
     texts = _texts('a ,"\\') + ['"' * 30_000]
     rows = list(zip(texts, reversed(texts), itertools.count(-5)))
-    csv.writer(buffer := io.StringIO(), quoting=quoting).writerows([("item", "label", "seq"), *rows])
+    csv.writer(buffer := io.StringIO(), quoting=quoting).writerows(
+        [("item", "label", "seq"), *rows]
+    )
     lines = small_table(spark, [(line,) for line in buffer.getvalue().splitlines()], "line string")
     assert_same_rows(parse_csv_lines(lines).drop("line").collect(), [(*row, None) for row in rows])
 
 
 def test_conversion_keeps_types_and_quarantines_each_bad_line_on_its_own(spark, tmp_path):
-    bad = {'"open,1': "bad_quoting", 'a"b,1': "bad_quoting", "a": "wrong_field_count", "a,x": "bad_n"}
+    bad = {
+        '"open,1': "bad_quoting",
+        'a"b,1': "bad_quoting",
+        "a": "wrong_field_count",
+        "a,x": "bad_n",
+    }
     (tmp_path / "in.csv").write_text("\n".join(["key,n", *bad, "007,1.5"]))
     table = convert_csv_to_parquet(
         spark, tmp_path / "in.csv", f"{tmp_path}/out", {"n": "double"}, quarantine=f"{tmp_path}/q"
@@ -157,7 +166,9 @@ def test_credentials_reach_neither_the_plan_nor_the_session(spark, folder):
         assert credential not in str(error.value)
 
 
-@pytest.mark.parametrize(("sender", "receiver", "overlap"), [(50, 7, 0), (7, 50, 7), (9000, 9000, 11)])
+@pytest.mark.parametrize(
+    ("sender", "receiver", "overlap"), [(50, 7, 0), (7, 50, 7), (9000, 9000, 11)]
+)
 def test_trial_sets_have_distinct_items_and_the_exact_overlap(spark, sender, receiver, overlap):
     sets = TrialSets(sender, receiver, overlap, item_length=5)
     held, asked = (set(column(side(spark), "item")) for side in (sets.sender, sets.receiver))

@@ -41,7 +41,9 @@ def test_a_late_record_never_replaces_a_newer_label(spark, folder, secret):
     index, rejects = Index.new(spark, f"{folder}/index", secret, LABELED), f"{folder}/q"
 
     def start(stream, checkpoint):
-        return index_updates.stream_upserts(stream, index, checkpoint, quarantine=rejects, once=True)
+        return index_updates.stream_upserts(
+            stream, index, checkpoint, quarantine=rejects, once=True
+        )
 
     inbox = Inbox(spark, folder, runner.RECORDS_SCHEMA, start)
     inbox.deliver((5, 1, "a", "newest"), (1, 1, "b", "old"))

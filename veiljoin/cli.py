@@ -45,7 +45,9 @@ def secret(args: argparse.Namespace) -> None:
 def build(args: argparse.Namespace) -> None:
     """Sender: build an index from a table of item and, optionally, label and seq."""
     table = _read(args, "item")
-    records = project_records(table, **{n: n for n in ("item", "label", "seq") if n in table.columns})
+    records = project_records(
+        table, **{n: n for n in ("item", "label", "seq") if n in table.columns}
+    )
     if args.settings:
         settings = IndexSettings.load(table.sparkSession, args.settings)
     else:

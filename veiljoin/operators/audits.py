@@ -11,7 +11,7 @@ from veiljoin.functions.labels import NONCE_BYTES, TAG_BYTES, pad_label
 from veiljoin.operators.buckets import with_digest
 from veiljoin.operators.records import UPSERT, reject_reason, screen
 from veiljoin.storage import paths
-from veiljoin.storage.index import VALUE_COLUMNS, Index, deciding_rows, file_name
+from veiljoin.storage.index import VALUE_COLUMNS, Index, file_name
 from veiljoin.storage.tables import materialize, small_table
 
 # A run is called safe if its chance of any false match is below 2 to this power.
@@ -71,14 +71,24 @@ def verify_shards(index: Index) -> DataFrame:
         .agg(
             F.expr("bool_or(NOT present) AS missing"),
             F.expr("bool_or(sound_rows IS DISTINCT FROM recorded_rows) AS unreadable"),
+            F.expr("sum(live_rows) AS live_rows"),
         )
     )
-    current = rows.join(recorded, ["bucket", "name"], "left_semi")
-    live = deciding_rows(current, index.shards.values()).where("NOT removed").groupBy("bucket")
-    return faults.join(live.count(), "bucket", "left").selectExpr(
+    # In an edited shard, rows that a newer segment supersedes are not entries. The list of files
+    # that is broadcast to find them is part of the manifest, so it is small.
+    edited = [bucket for bucket, shard in index.shards.items() if len(shard.segments) > 1]
+    current = rows.join(F.broadcast(recorded), ["bucket", "name"], "left_semi")
+    superseded = (
+        current.where(F.col("bucket").isin(edited))
+        .groupBy("bucket", "token")
+        .agg(F.expr("count_if(NOT removed) - CAST(NOT max_by(removed, segment) AS INT) AS old"))
+        .groupBy("bucket")
+        .agg(F.sum("old").alias("old_rows"))
+    )
+    return faults.join(superseded, "bucket", "left").selectExpr(
         "bucket",
         "recorded_count",
-        "if(missing OR unreadable, NULL, coalesce(count, 0)) AS stored_count",
+        "if(missing OR unreadable, NULL, live_rows - coalesce(old_rows, 0)) AS stored_count",
         """CASE WHEN missing THEN 'missing'
                 WHEN unreadable THEN 'unreadable'
                 WHEN stored_count != recorded_count THEN 'count_mismatch'
@@ -87,19 +97,31 @@ def verify_shards(index: Index) -> DataFrame:
 
 
 def _decode_files(index: Index, rows: DataFrame) -> DataFrame:
-    """Per file: the ``sound_rows`` that decode and have the shape that the settings call for."""
+    """Per file: the ``sound_rows`` of the shape that the settings call for, and ``live_rows``."""
     settings = index.settings
     sealed_bytes = settings.label_width + NONCE_BYTES + TAG_BYTES if settings.labeled else "NULL"
     well_formed = f"""octet_length(token) = {settings.token_bits // 8} AND removed IS NOT NULL
                       AND octet_length(label_ct) <=> if(removed, NULL, {sealed_bytes})"""
     files = rows.groupBy("bucket", "name").agg(
         F.expr(f"count_if({well_formed}) AS sound_rows"),
+        F.expr("count_if(NOT removed) AS live_rows"),
         # Stored so that no column can be pruned from the scan and go unchecked.
         F.bit_xor(F.xxhash64("token", *VALUE_COLUMNS)).alias("checksum"),
     )
     return materialize(files, "files")
 
 
+def profile_records(records: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per delivery, file or other group: its rows, and the nulls and bytes in items and labels."""
+    return records.groupBy(*by).agg(
+        F.expr("count(*) AS row_count"),
+        F.expr("count_if(item IS NULL) AS null_items"),
+        F.expr("count_if(label IS NULL) AS null_labels"),
+        F.expr("coalesce(sum(octet_length(item)), 0) AS item_bytes"),
+        F.expr("coalesce(sum(octet_length(label)), 0) AS label_bytes"),
+    )
+
+
 def diff_buckets(
     side_a: DataFrame, side_b: DataFrame, columns: Sequence[str] = ("item", "label")
 ) -> DataFrame:

@@ -121,7 +121,9 @@ def tokenize_writes(index: Index, writes: DataFrame, *, reused: bool = False) ->
     it will be ``reused``, so the curve work is never done twice.
     """
     keyed = attach_tokens(latest_per_item(writes), index.secret).drop("fingerprint")
-    absent = [f"{sql} AS {name}" for name, sql in _WRITE_DEFAULTS.items() if name not in keyed.columns]
+    absent = [
+        f"{sql} AS {name}" for name, sql in _WRITE_DEFAULTS.items() if name not in keyed.columns
+    ]
     keyed = keyed.selectExpr("*", *absent)
     if index.ledger is not None:
         return write_table(keyed, f"{index.ledger}/{index.key_id}/{paths.unique_name()}")

@@ -93,7 +93,9 @@ def _merge_collisions(entries: DataFrame) -> DataFrame:
 
 def needed_buckets(tokens: DataFrame, index: Index) -> list[str]:
     """The shards, at most 65,536, that a receiver must fetch to answer its tokens."""
-    return sorted(row.bucket for row in index.addressed(tokens).select("bucket").distinct().collect())
+    return sorted(
+        row.bucket for row in index.addressed(tokens).select("bucket").distinct().collect()
+    )
 
 
 def _sender_version(index: Index) -> int:

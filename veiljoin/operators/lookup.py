@@ -74,7 +74,7 @@ def changed_answers(tokens: DataFrame, old: Index, new: Index) -> DataFrame:
         "old_label": label_text(decrypt_label("old_ct", "label_key")),
         "new_label": label_text(decrypt_label("label_ct", "label_key")),
     }
-    outcome = "CASE action WHEN 'added' THEN 'gained' WHEN 'removed' THEN 'lost' ELSE 'relabeled' END"
+    outcome = "decode(action, 'added', 'gained', 'removed', 'lost', 'relabeled')"
     kept = [name for name in tokens.columns if name not in ("token", "label_key")]
     return (
         changed.withColumns(labels)

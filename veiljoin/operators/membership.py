@@ -95,7 +95,7 @@ class MembershipFilter:
         return answered.selectExpr("item", "coalesce(members > 0, false) AS maybe")
 
     def confirm(self, items: DataFrame, members: DataFrame) -> DataFrame:
-        """``item``, the filter's ``candidate`` and an exact ``found``, checked for candidates only."""
+        """``item``, the filter's ``candidate``, and ``found``, checked exactly for candidates."""
         tested = materialize(self.test(items).withColumnRenamed("maybe", "candidate"), "tested")
         candidates = tested.where("candidate").withColumn("slot", self._slot())
         nearby = _at_slots(with_items(members).withColumn("slot", self._slot()), candidates)

@@ -65,7 +65,7 @@ def gather_blocks(
 def pack_pages(
     records: DataFrame, capacity: int, prefix_len: int = DEFAULT_PREFIX_LEN
 ) -> DataFrame:
-    """Give each distinct item a ``bucket``, ``page`` and ``slot``, filling pages in digest order."""
+    """Give each distinct item a ``bucket``, ``page`` and ``slot``, in digest order."""
     page = f"place DIV {_capacity(capacity)} AS page"
     items = assign_buckets(distinct_items(records), prefix_len)
     numbered = number_in_buckets(items, ["hash_item"], "place")

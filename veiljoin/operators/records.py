@@ -131,7 +131,10 @@ def infer_label_width(records: DataFrame) -> int:
 def pad_labels(records: DataFrame, label_width: int) -> DataFrame:
     """Add ``padded``, the label at the fixed width, and whether it was ``truncated``."""
     return records.withColumns(
-        {"padded": pad_label("label", label_width), "truncated": label_length("label") > label_width}
+        {
+            "padded": pad_label("label", label_width),
+            "truncated": label_length("label") > label_width,
+        }
     )
 
 

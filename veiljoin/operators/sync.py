@@ -48,7 +48,9 @@ def _edits(index: Index, wanted: DataFrame, binary: bool) -> DataFrame:
         new = pad_label("label", index.settings.label_width)
         differs = old != new if binary else label_text(old) != label_text(new)
     action = (
-        F.when(F.isnull("is_held"), "insert").when(F.isnull("item"), "remove").when(differs, "update")
+        F.when(F.isnull("is_held"), "insert")
+        .when(F.isnull("item"), "remove")
+        .when(differs, "update")
     )
     return (
         wanted.join(held, ["bucket", "token"], "full_outer")

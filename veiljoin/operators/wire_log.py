@@ -73,6 +73,8 @@ def route_requests(messages: DataFrame, point_bytes: int = LOGGED_POINT_BYTES) -
                      THEN 'bad_payload'
                  ELSE op_type END"""
     )
-    points = F.expr(f"if(route = 'oprf', CAST(octet_length(payload) DIV {point_bytes} AS INT), NULL)")
+    points = F.expr(
+        f"if(route = 'oprf', CAST(octet_length(payload) DIV {point_bytes} AS INT), NULL)"
+    )
     requests = messages.where("direction = 'request'")
     return requests.withColumn("route", route).withColumn("point_count", points)

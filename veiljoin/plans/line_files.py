@@ -69,7 +69,9 @@ class SenderCatalog:
             return reader.parquet(*[f"{root}/build={build}" for build in self.builds]).drop("build")
 
 
-def _lines_of(spark: SparkSession, files: DataFrame | str, skip: DataFrame | None = None) -> DataFrame:
+def _lines_of(
+    spark: SparkSession, files: DataFrame | str, skip: DataFrame | None = None
+) -> DataFrame:
     """The files' lines, less the sets in ``skip``. A skipped file in a folder is not even read."""
     if isinstance(files, DataFrame):
         lines = files.selectExpr("CAST(set_id AS STRING) AS set_id", "line_no", "line")
@@ -87,7 +89,11 @@ def _lines_of(spark: SparkSession, files: DataFrame | str, skip: DataFrame | Non
 
 
 def prepare_senders(
-    catalog: SenderCatalog, files: DataFrame | str, secret: Secret, *, report_path: str | None = None
+    catalog: SenderCatalog,
+    files: DataFrame | str,
+    secret: Secret,
+    *,
+    report_path: str | None = None,
 ) -> tuple[SenderCatalog, DataFrame]:
     """Index every file that has no saved index yet; a repeated item keeps its last label.
 
@@ -159,6 +165,8 @@ def match_query_files(
     hits = get_tokens(probes).join(catalog.entries(), [*_SET, "token"]).drop("token")
     label = F.when(F.col("width") > 0, label_text(decrypt_label("label_ct", "label_key")))
     answered = salted_join(probes, hits, [*_SET, "item"], "inner")
-    matched = materialize(answered.select(*_SET, "line_no", "item", label.alias("label")), "matches")
+    matched = materialize(
+        answered.select(*_SET, "line_no", "item", label.alias("label")), "matches"
+    )
     write_matches(matched, output_path, ["line_no"], _SET)
     return matched

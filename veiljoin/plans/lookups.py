@@ -97,7 +97,9 @@ def private_lookup(
     return matches(*publish_and_exchange(records, probes, settings, quarantine=quarantine))
 
 
-def lookup_values(table: DataFrame, key: str, values: Sequence[str], probes: DataFrame) -> DataFrame:
+def lookup_values(
+    table: DataFrame, key: str, values: Sequence[str], probes: DataFrame
+) -> DataFrame:
     """A private lookup that returns several typed columns, carried in one encrypted label."""
     found = private_lookup(project_records(table, key, pack_label(*values)), probes)
     unpacked = unpack_label("label", table.select(*values).schema)

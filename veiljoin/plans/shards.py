@@ -5,6 +5,7 @@ Every job here can be run again after a stop and ends with the same shards.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +14,16 @@ from pyspark.sql import functions as F
 from veiljoin.functions.digests import digest, prefix
 from veiljoin.functions.labels import label_bytes
 from veiljoin.operators.audits import verify_shards
-from veiljoin.operators.buckets import DEFAULT_PREFIX_LEN, assign_buckets, filter_buckets, list_buckets
+from veiljoin.operators.buckets import (
+    DEFAULT_PREFIX_LEN,
+    assign_buckets,
+    filter_buckets,
+    list_buckets,
+)
 from veiljoin.operators.build import accept_records, replace_contents, write_shards
 from veiljoin.operators.lookup import answer_probes, contents, look_up
 from veiljoin.operators.maintenance import upsert
-from veiljoin.operators.records import reject_reason, screen
+from veiljoin.operators.records import project_records, reject_reason, screen
 from veiljoin.plans.lookups import exchange_tokens
 from veiljoin.plans.staging import batch_numbers
 from veiljoin.secret import Secret
@@ -52,6 +58,12 @@ def describe_shards(index: Index) -> DataFrame:
     )
 
 
+def describe_build(index: Index, staged_counts: DataFrame) -> DataFrame:
+    """What a build staged for each bucket, beside the shard that it ``built`` there, if any."""
+    described = staged_counts.join(describe_shards(index), "bucket", "left").fillna(0)
+    return described.withColumn("built", F.col("key_count") > 0)
+
+
 def build_shards_from_csv(
     spark: SparkSession,
     input_path: Paths,
@@ -105,7 +117,7 @@ def build_shards_from_staged(
     misfiled = F.when(prefix(digest("item"), prefix_len) != F.col("bucket"), "misfiled")
     reason = F.coalesce(reject_reason(index.settings.label_width or None), misfiled)
 
-    accepted = screen(staged, reason, quarantine).select("item", "label", F.col(order_by).alias("seq"))
+    accepted = project_records(screen(staged, reason, quarantine), "item", "label", order_by)
     index = replace_contents(index, _for_mode(index, accepted))
 
     counts = (
@@ -118,7 +130,11 @@ def build_shards_from_staged(
 
 
 def build_shards_in_batches(
-    index: Index, records: DataFrame, *, max_batches: int | None = None, quarantine: str | None = None
+    index: Index,
+    records: DataFrame,
+    *,
+    max_batches: int | None = None,
+    quarantine: str | None = None,
 ) -> Index:
     """Fold in each ``batch_no`` that the index has not seen, ascending; later ones overwrite.
 
@@ -151,6 +167,18 @@ def repair_shards(index: Index, records: DataFrame) -> tuple[Index, list[str]]:
     return index.commit(sound | rebuilt), sorted(damaged)
 
 
+def routed_lookup(
+    shard_path: str, probes: DataFrame, get_tokens: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Receiver: ``item``, ``bucket``, ``found`` and any ``label`` for the distinct probe items.
+
+    ``get_tokens`` runs the blinded exchange with the sender. Prefix length and label width come
+    from the stored settings, and only shards that some item falls in are opened.
+    """
+    index = Index.open(probes.sparkSession, shard_path)
+    return look_up(get_tokens(probes), index)
+
+
 def verify_roundtrip(
     records: DataFrame, shard_path: str, secret: Secret, failures_path: str
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The first stage of a two-stage build: filing records by bucket, and keeping those folders right."""
+"""The first stage of a two-stage build: filing records by bucket and checking the folders."""
 
 from __future__ import annotations
 

@@ -18,8 +18,8 @@ def collision_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_rewrite_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items that the records and the change log write with more than one label."""
-    records, changes = load(spark, data_dir, "sender_records"), load(spark, data_dir, "sender_changes")
-    return audits.label_rewrites(records, changes, LABEL_WIDTH)
+    records = load(spark, data_dir, "sender_records")
+    return audits.label_rewrites(records, load(spark, data_dir, "sender_changes"), LABEL_WIDTH)
 
 
 LABEL_REWRITE_AUDIT_SQL = """

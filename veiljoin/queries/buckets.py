@@ -106,7 +106,9 @@ def first_by_hash(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def preview(direction: str) -> DataFrame:
         first = buckets.first_by_digest(records, PREVIEW_ROWS, descending=direction == "desc")
-        return first.selectExpr(f"'{direction}' direction", "position", *records.columns, "hash_item")
+        return first.selectExpr(
+            f"'{direction}' direction", "position", *records.columns, "hash_item"
+        )
 
     return stack(preview("asc"), preview("desc"))
 
@@ -146,7 +148,8 @@ def bucket_equal_depth_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line-item price bins of about equal row count, from a sketch, with their exact counts."""
     column = "l_extendedprice"
     prices = binning.finite_rows(load(spark, data_dir, "lineitem"), column)
-    return binning.count_in_bins(prices, column, binning.approx_depth_bounds(prices, column, BIN_COUNT))
+    bounds = binning.approx_depth_bounds(prices, column, BIN_COUNT)
+    return binning.count_in_bins(prices, column, bounds)
 
 
 def bucket_equal_width(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +174,8 @@ FROM bins
 def bucket_supervised(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranges of order totals, learnt so that neighbours differ in how often orders are finished."""
     column, finished = "o_totalprice", F.col("o_orderstatus") == "F"
-    orders = binning.finite_rows(load(spark, data_dir, "orders"), column).where(finished.isNotNull())
+    with_outcome = load(spark, data_dir, "orders").where(finished.isNotNull())
+    orders = binning.finite_rows(with_outcome, column)
     bounds = binning.supervised_bounds(orders, column, finished, max_bins=BIN_COUNT)
     bins = binning.count_in_bins(orders, column, bounds, finished_count=F.count_if(finished))
     return bins.withColumn("finished_rate", F.try_divide("finished_count", "row_count"))

@@ -264,7 +264,9 @@ def index_export(spark: SparkSession, data_dir: str) -> DataFrame:
         if operation != "lookup" or not allowed:
             result = spark.sql("SELECT BIGINT(NULL) match_count, BIGINT(NULL) match_label_bytes")
         key_count = f"{export.reopen().key_count}L AS key_count"
-        return result.selectExpr(f"'{operation}' AS operation", f"{allowed} allowed", key_count, "*")
+        return result.selectExpr(
+            f"'{operation}' AS operation", f"{allowed} allowed", key_count, "*"
+        )
 
     return stack(*map(report, attempts))
 
@@ -319,7 +321,9 @@ def compact_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def report(stage: str) -> DataFrame:
         return audits.index_stats(stages[stage]).selectExpr(
-            f"'{stage}' AS stage", "stored_count AS key_count", f"{stages[stage].row_count}L row_count"
+            f"'{stage}' AS stage",
+            "stored_count AS key_count",
+            f"{stages[stage].row_count}L row_count",
         )
 
     return stack(*map(report, stages))
@@ -370,7 +374,9 @@ def export_delta(spark: SparkSession, data_dir: str) -> DataFrame:
         return export_index(state, scratch_path(spark, "export"))
 
     before, after = in_parallel(
-        spark, lambda: export(index), lambda: export(maintenance.apply_changes(index, changes).index)
+        spark,
+        lambda: export(index),
+        lambda: export(maintenance.apply_changes(index, changes).index),
     )
     delta = write_delta(before, after, scratch_path(spark, "delta"))
     return trace_items(index, delta).select("item", "action")

@@ -12,10 +12,16 @@ from veiljoin.operators.build import publish_index
 from veiljoin.operators.lookup import answer_probes, look_up, misses
 from veiljoin.operators.records import project_records
 from veiljoin.operators.replies import merge_answers
-from veiljoin.plans import lookups
+from veiljoin.plans import lookups, shards
 from veiljoin.plans.lookups import publish_and_exchange
-from veiljoin.plans.shards import SHARD_SETTINGS
-from veiljoin.queries.tables import LABEL_WIDTH, LABELED, OPEN_TABLES_SQL, UNLABELED, load, quarantine
+from veiljoin.queries.tables import (
+    LABEL_WIDTH,
+    LABELED,
+    OPEN_TABLES_SQL,
+    UNLABELED,
+    load,
+    quarantine,
+)
 from veiljoin.secret import Secret
 from veiljoin.session import in_parallel
 from veiljoin.settings import IndexSettings
@@ -33,7 +39,9 @@ def _sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def private_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels of those probe items that the sender holds, with neither side showing items."""
-    return lookups.private_lookup(*_sides(spark, data_dir), LABEL_WIDTH, quarantine=quarantine(spark))
+    return lookups.private_lookup(
+        *_sides(spark, data_dir), LABEL_WIDTH, quarantine=quarantine(spark)
+    )
 
 
 PRIVATE_LOOKUP_SQL = OPEN_TABLES_SQL + "SELECT item, label FROM asked JOIN entries USING (item)"
@@ -48,7 +56,7 @@ PRIVATE_INTERSECT_SQL = OPEN_TABLES_SQL + "SELECT item FROM asked JOIN held USIN
 
 
 def private_difference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each receiver's items that the sender lacks, as when screening against a private block list."""
+    """Each receiver's items that the sender lacks, as when screening against a block list."""
     records, probes = _sides(spark, data_dir)
     cleared = misses(*publish_and_exchange(records.select("item"), probes, UNLABELED, _RECEIVER))
     return lookups.count_asks(probes, _RECEIVER).join(cleared, [*_RECEIVER, "item"], "left_semi")
@@ -76,8 +84,10 @@ FROM probes LEFT JOIN entries USING (item)
 
 def routed_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers from an index with one shard per digest bucket, opening only the shards asked for."""
-    tokens, index = publish_and_exchange(*_sides(spark, data_dir), SHARD_SETTINGS)
-    return look_up(tokens, index).select("item", "bucket", "found", "label")
+    records, probes = _sides(spark, data_dir)
+    path, secret = scratch_path(spark, "shards"), Secret.generate()
+    publish_index(records, path, secret, shards.SHARD_SETTINGS)
+    return shards.routed_lookup(path, probes, lambda asked: lookups.exchange_tokens(asked, secret))
 
 
 def multi_client_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +124,9 @@ def lookup_from_memory(
 ) -> DataFrame:
     """Answers, by list position, for a handful of items asked of the whole stored index."""
     probes = probes_from_memory(spark, items)
-    answers = look_up(*publish_and_exchange(load(spark, data_dir, "sender_records"), probes, LABELED))
+    answers = look_up(
+        *publish_and_exchange(load(spark, data_dir, "sender_records"), probes, LABELED)
+    )
     return probes.join(answers, "item", "left").selectExpr(
         "position", "item", "coalesce(found, false) AS found", "label"
     )
@@ -139,7 +151,8 @@ def lookup_binary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LOOKUP_BINARY_SQL = """
 WITH entries AS (
-    SELECT item, rpad(arg_max(lower(hex(coalesce(label, ''::BLOB))), record_id), 64, '0') AS label_hex
+    SELECT item,
+           rpad(arg_max(lower(hex(coalesce(label, ''::BLOB))), record_id), 64, '0') AS label_hex
     FROM binary_records WHERE side = 'sender' AND octet_length(item) > 0 GROUP BY item
 )
 SELECT record_id, label_hex IS NOT NULL AS found, label_hex
@@ -166,7 +179,8 @@ WHERE c_mktsegment = 'BUILDING' AND coalesce(strlen(c_name), 0) <= 1024 AND c_cu
 
 def lookup_typed_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """A receiver's line counts per part, enriched with size and price from one encrypted label."""
-    lines = load(spark, data_dir, "lineitem").groupBy("l_partkey").agg(F.count("*").alias("line_count"))
+    line_count = F.count("*").alias("line_count")
+    lines = load(spark, data_dir, "lineitem").groupBy("l_partkey").agg(line_count)
     probes = lines.withColumn("item", F.col("l_partkey").cast("string"))
     values = ["p_size", "p_retailprice"]
     found = lookups.lookup_values(load(spark, data_dir, "part"), "p_partkey", values, probes)

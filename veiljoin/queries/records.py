@@ -70,7 +70,9 @@ FROM sender_records
 
 def decode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The binary sender's labels as text, with those that are not text flagged."""
-    decoded = records.decode_labels(load(spark, data_dir, "binary_records").where("side = 'sender'"))
+    decoded = records.decode_labels(
+        load(spark, data_dir, "binary_records").where("side = 'sender'")
+    )
     return decoded.select("record_id", "content_bytes", "is_text", "label_text")
 
 
@@ -111,7 +113,9 @@ def _label_pieces(batch: pd.DataFrame) -> pd.DataFrame:
 def map_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """A batch function at work: every label cut into pieces that fit the index's width."""
     rows = load(spark, data_dir, "sender_records").select("seq", "label")
-    return user_functions.map_batches(rows, _label_pieces, "seq long, piece_no int, piece_hex string")
+    return user_functions.map_batches(
+        rows, _label_pieces, "seq long, piece_no int, piece_hex string"
+    )
 
 
 MAP_BATCHES_SQL = """
@@ -127,7 +131,9 @@ def _profile_bucket(bucket: str, batches: Iterator[pa.RecordBatch]) -> Iterator[
         profile["row_count"] += pc.sum(items["copies"]).as_py()
         profile["key_count"] += items.num_rows
         profile["conflict_count"] += pc.not_equal(items["least"], items["greatest"]).true_count
-        profile["max_label_bytes"] = max(profile["max_label_bytes"], pc.max(items["longest"]).as_py())
+        profile["max_label_bytes"] = max(
+            profile["max_label_bytes"], pc.max(items["longest"]).as_py()
+        )
     yield {"bucket": bucket, **profile}
 
 

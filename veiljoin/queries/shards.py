@@ -41,7 +41,9 @@ def verify_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per bucket, the source records that do and do not come back from the stored shards."""
     records = load(spark, data_dir, "sender_records")
     index = sender_index(records, SHARD_SETTINGS)
-    return shards.verify_roundtrip(records, index.path, index.secret, scratch_path(spark, "failures"))
+    return shards.verify_roundtrip(
+        records, index.path, index.secret, scratch_path(spark, "failures")
+    )
 
 
 _KEYED_LINES_SQL = r"""

@@ -116,5 +116,7 @@ def read_trial_sets(spark: SparkSession, folder: str) -> DataFrame:
             f"'{side}' AS side", "row_no", "item", "nullif(label, '') AS label"
         )
 
-    sender, receiver = in_parallel(spark, lambda: read_side("sender"), lambda: read_side("receiver"))
+    sender, receiver = in_parallel(
+        spark, lambda: read_side("sender"), lambda: read_side("receiver")
+    )
     return sender.unionByName(receiver)

@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,8 +34,10 @@ ROW_SCHEMA = (
 VALUE_COLUMNS = ("label_ct", "removed", "seq", "change_id")
 PRIVATE_COLUMNS = ("seq", "change_id")
 
-# Up to this many tokens go into the Parquet scan as a filter, so only their pages are read.
-POINT_LOOKUP_TOKENS = 128
+# Tokens that are few, and rare among the rows, become Parquet filters that skip all other pages.
+MAX_SOUGHT_TOKENS = 16_384
+ROWS_PER_SOUGHT_TOKEN = 400_000
+TOKENS_PER_SCAN = 128
 # Up to this many tokens, of at most 16 bytes each, are broadcast so the index is not shuffled.
 BROADCAST_TOKENS = 4_000_000
 MIN_ROWS_PER_TASK = 500
@@ -194,15 +197,33 @@ class Index:
         ``keys`` (``bucket``, ``token``) is a hint that only those tokens will be joined: shards
         without any of them stay closed, and other rows may be left out.
         """
-        shards = self.shards
-        rows = None
-        if keys is not None and (shards or self.coverage is not None):
-            wanted = dict(keys.groupBy("bucket").count().collect())
-            if self.coverage is not None and not set(wanted) <= set(self.coverage):
-                raise LookupError(f"the partial export {self.path} lacks buckets that are asked for")
-            shards = {name: shards[name] for name in wanted if name in shards}
-            rows = _narrowed(self.rows(shards), keys.select("token"), sum(wanted.values()))
-        return deciding_rows(self.rows(shards) if rows is None else rows, shards.values())
+        if keys is None or (not self.shards and self.coverage is None):
+            return deciding_rows(self.rows(self.shards), self.shards.values())
+        wanted = dict(keys.groupBy("bucket").count().collect())
+        if self.coverage is not None and not set(wanted) <= set(self.coverage):
+            raise LookupError(f"the partial export {self.path} lacks buckets that are asked for")
+        shards = {name: self.shards[name] for name in wanted if name in self.shards}
+
+        token_count = sum(wanted.values())
+        if 0 < token_count <= min(MAX_SOUGHT_TOKENS, count_rows(shards) / ROWS_PER_SOUGHT_TOKEN):
+            rows = self._seek(keys)
+        elif token_count <= BROADCAST_TOKENS:
+            rows = self.rows(shards).join(F.broadcast(keys.select("token")), "token", "left_semi")
+        else:
+            rows = self.rows(shards)
+        return deciding_rows(rows, shards.values())
+
+    def _seek(self, keys: DataFrame) -> DataFrame:
+        """Read about one Parquet page per token, since files are sorted by token."""
+        listed = sorted(set(keys.select("bucket", F.hex("token")).collect()))
+        sought = [(bucket, token) for bucket, token in listed if bucket in self.shards]
+        scans = []
+        for start in range(0, len(sought), TOKENS_PER_SCAN):
+            group = sought[start : start + TOKENS_PER_SCAN]
+            # Parquet checks a long IN list only by its ends, but each equality on its own.
+            any_token = " OR ".join(f"token = X'{token}'" for _, token in group)
+            scans.append(self.rows({b: self.shards[b] for b, _ in group}).where(any_token))
+        return reduce(DataFrame.union, scans)
 
     def segment_folder(self, segment: str) -> str:
         return f"{self.path}/data/segment={segment}"
@@ -261,7 +282,9 @@ class Index:
             math.ceil(expected_rows / MAX_ROWS_PER_TASK),
         )
         place = "CAST(conv(hex(substring(token, 1, 4)), 16, 10) AS BIGINT)"
-        return rows.repartitionById(tasks, F.expr(f"CAST(shiftright({place} * {tasks}, 32) AS INT)"))
+        return rows.repartitionById(
+            tasks, F.expr(f"CAST(shiftright({place} * {tasks}, 32) AS INT)")
+        )
 
     def commit(self, shards: Mapping[str, Shard], **changes: Any) -> Index:
         """Make ``shards`` the content of the next version."""
@@ -306,13 +329,3 @@ def deciding_rows(rows: DataFrame, shards: Iterable[Shard]) -> DataFrame:
         return rows.select("bucket", "token", *VALUE_COLUMNS)
     newest = [F.max_by(column, "segment").alias(column) for column in VALUE_COLUMNS]
     return rows.groupBy("token").agg(F.max("bucket").alias("bucket"), *newest)
-
-
-def _narrowed(rows: DataFrame, tokens: DataFrame, token_count: int) -> DataFrame:
-    """Drop unwanted rows during the scan, by the cheapest means that the token count allows."""
-    if 0 < token_count <= POINT_LOOKUP_TOKENS:
-        literals = ", ".join(f"X'{row.token.hex()}'" for row in tokens.collect())
-        return rows.where(f"token IN ({literals})")
-    if token_count <= BROADCAST_TOKENS:
-        return rows.join(F.broadcast(tokens), "token", "left_semi")
-    return rows

@@ -37,7 +37,9 @@ def watch_parquet(
     return reader.parquet(folder)
 
 
-def start(writer: DataStreamWriter, spark: SparkSession, checkpoint: str, once: bool) -> StreamingQuery:
+def start(
+    writer: DataStreamWriter, spark: SparkSession, checkpoint: str, once: bool
+) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     with tuned(spark):
         return (writer.trigger(availableNow=True) if once else writer).start()
