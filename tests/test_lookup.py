@@ -12,6 +12,7 @@ import pytest
 from tests.model import bucket, digest
 from tests.support import column, items_of, pairs, physical_plan, records_of, session_settings
 from veiljoin import IndexSettings, Secret, look_up, matches, misses, publish_index
+from veiljoin.errors import WrongSecretError
 from veiljoin.operators.tokens import token_table, tokenize
 from veiljoin.plans.lookups import exchange_tokens, lookup_values, private_intersect, private_lookup
 from veiljoin.plans.shards import SHARD_SETTINGS
@@ -57,6 +58,15 @@ def test_a_planted_intersection_of_binary_items_is_found_exactly(
     assert sorted(column(misses(tokens, index), "item")) == sorted(wanted[hits:])
 
 
+def test_tokens_from_another_secret_are_refused_and_not_reported_as_misses(spark, published):
+    index, _ = published
+    stale = exchange_tokens(items_of(spark, ["item1"]), Secret.generate())
+    for tokens in (stale, spark.read.parquet(*stale.inputFiles())):
+        with pytest.raises(WrongSecretError):
+            misses(tokens, index)
+    assert column(look_up(stale, index, allow_stale=True), "found") == [False]
+
+
 def test_numbers_match_their_decimal_text(spark):
     held = spark.range(5, 9).withColumnRenamed("id", "item")
     assert column(private_intersect(held, items_of(spark, ["7", "007", "9"])), "item") == ["7"]

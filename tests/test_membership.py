@@ -3,6 +3,7 @@
 import pytest
 
 from tests.support import column, files_under, items_of
+from veiljoin.operators import membership
 from veiljoin.operators.membership import MembershipFilter
 
 
@@ -21,7 +22,9 @@ def test_false_positives_are_as_rare_as_stated_and_the_filter_is_small(spark, fo
     assert len(content) < 4 * 100_000 and b"member-1" not in content
 
 
-def test_members_that_share_a_slot_survive_each_others_removal(spark, folder):
+@pytest.mark.parametrize("max_segments", [1, 32])
+def test_members_that_share_a_slot_outlive_each_other(spark, folder, monkeypatch, max_segments):
+    monkeypatch.setattr(membership, "MAX_SEGMENTS", max_segments)
     members = _numbers(spark, 0, 200)
     crowded = MembershipFilter.build(members, folder, expected_items=8, tag_bits=4)
     crowded.remove(_numbers(spark, 3, 500).unionAll(_numbers(spark, 3, 50)), members)
@@ -30,6 +33,7 @@ def test_members_that_share_a_slot_survive_each_others_removal(spark, folder):
     assert all(column(smaller.test(_numbers(spark, 0, 3)), "maybe"))
     emptied = smaller.remove(members, _numbers(spark, 0, 3))
     assert emptied.member_count == 0 and not any(column(emptied.test(members), "maybe"))
+    assert len(emptied.segments) == min(3, max_segments)
 
 
 def test_adding_leaves_the_stored_files_alone(spark, folder):

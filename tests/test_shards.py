@@ -50,9 +50,18 @@ def test_staging_resumes_after_a_stop_without_losing_or_doubling_rows(
         (bucket("c"), 3, 2, 2),
     }
     assert column(spark.read.parquet(f"{folder}/q"), "seq") == [3]
-    for _ in range(2):
-        index, _ = shards.build_shards_from_staged(spark, path, f"{folder}/shards", secret)
-    assert labels_in(index, secret, LABELS) == {"a": "new", "b": "kept", "c": "twice"}
+    for order, winner in (("seq", "old"), ("batch_no", "new"), ("batch_no", "new")):
+        out = f"{folder}/shards"
+        index, _ = shards.build_shards_from_staged(spark, path, out, secret, order_by=order)
+        assert labels_in(index, secret, LABELS) == {"a": winner, "b": "kept", "c": "twice"}
+
+
+def test_staging_refuses_a_foreign_folder_and_another_prefix_length(folder, deliveries):
+    staging.stage_deliveries(deliveries, f"{folder}/staging", prefix_len=1)
+    with pytest.raises(ValueError, match="1 digits"):
+        staging.stage_deliveries(deliveries, f"{folder}/staging", prefix_len=2)
+    with pytest.raises(FileExistsError):
+        staging.stage_deliveries(deliveries, folder)
 
 
 def test_batches_resume_and_leave_untouched_shards_alone(spark, folder, secret, deliveries):

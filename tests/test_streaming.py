@@ -125,12 +125,14 @@ def test_no_file_is_staged_twice(spark, folder):
     assert reasons == ["empty_item", "wrong_field_count"]
 
 
-def test_requests_are_queued_once_and_bad_ones_do_not_stop_the_intake(spark, folder):
+@pytest.mark.parametrize("remember", [None, "1 day"])
+def test_requests_are_queued_once_and_bad_ones_do_not_stop_the_intake(spark, folder, remember):
     def message(message_id, op_type, payload, version=1, direction="request"):
         return message_id, 0, 7, direction, op_type, version, payload, None
 
     def start(stream, checkpoint):
-        return intake.dispatch_requests(stream, f"{folder}/queues", checkpoint, once=True)
+        queues = f"{folder}/queues"
+        return intake.dispatch_requests(stream, queues, checkpoint, remember=remember, once=True)
 
     inbox = Inbox(spark, folder, runner.MESSAGES_SCHEMA, start)
     inbox.deliver(message(1, "oprf", bytes(64)), message(2, "oprf", b"x"), message(3, None, b"", 2))
@@ -142,12 +144,14 @@ def test_requests_are_queued_once_and_bad_ones_do_not_stop_the_intake(spark, fol
     assert queues == {"route=oprf", "route=query"}
 
 
-def test_the_status_is_current_after_every_batch_and_a_repeat_is_no_conflict(spark, folder):
+@pytest.mark.parametrize("remember", [None, "1 day"])
+def test_the_status_is_always_current_and_a_repeat_is_no_conflict(spark, folder, remember):
     def package(package_id, query_id, *found):
         return package_id, query_id, 7, 2, 2, [(flag, None) for flag in found], None
 
     def start(stream, checkpoint):
-        return replies.collect_packages(stream, f"{folder}/replies", checkpoint, once=True)
+        path = f"{folder}/replies"
+        return replies.collect_packages(stream, path, checkpoint, remember=remember, once=True)
 
     def status():
         return sorted(replies.read_status(spark, f"{folder}/replies").collect())

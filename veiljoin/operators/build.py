@@ -75,7 +75,8 @@ def replace_contents(
 
 def clear(index: Index) -> Index:
     """Empty the index, keeping secret and settings."""
-    return index.under(index.secret).commit({})
+    index.require_secret()
+    return index.commit({})
 
 
 def rotate_secret(
@@ -99,7 +100,8 @@ def sized(index: Index, key_count: int) -> Index:
 
 def check_mode(index: Index, rows: DataFrame) -> None:
     """Refuse a write to an export, and data whose labels the index cannot take or needs."""
-    if index.secret and index.settings.labeled != ("label" in rows.columns):
+    index.require_secret()
+    if index.settings.labeled != ("label" in rows.columns):
         needs = "needs a" if index.settings.labeled else "takes no"
         raise WrongModeError(f"{index.path} {needs} label column")
 
@@ -121,10 +123,9 @@ def tokenize_writes(index: Index, writes: DataFrame, *, reused: bool = False) ->
     it will be ``reused``, so the curve work is never done twice.
     """
     keyed = attach_tokens(latest_per_item(writes), index.secret).drop("fingerprint")
-    absent = [
-        f"{sql} AS {name}" for name, sql in _WRITE_DEFAULTS.items() if name not in keyed.columns
-    ]
-    keyed = keyed.selectExpr("*", *absent)
+    for name, default in _WRITE_DEFAULTS.items():
+        if name not in writes.columns:
+            keyed = keyed.withColumn(name, F.expr(default))
     if index.ledger is not None:
         return write_table(keyed, f"{index.ledger}/{index.key_id}/{paths.unique_name()}")
     return materialize(keyed, "writes") if reused else keyed

@@ -24,8 +24,9 @@ from veiljoin.functions.curve import POINT_BYTES
 from veiljoin.functions.digests import fingerprint
 from veiljoin.operators.records import latest_per_item, with_items
 from veiljoin.operators.skew import salted_join
-from veiljoin.operators.tokens import split_output
+from veiljoin.operators.tokens import mark_secret, marked_secret, split_output
 from veiljoin.secret import Secret
+from veiljoin.sources import formats
 from veiljoin.storage import paths
 from veiljoin.storage.tables import materialize, publish_table
 
@@ -94,7 +95,7 @@ class Receiver:
         for or no valid point.
         """
         if not isinstance(response, DataFrame):
-            response = self.spark.read.schema("handle binary, point binary").parquet(response)
+            response = read_message(self.spark, response)
         paired = audit_response(self.pending(), response)
         output = oprf.unblind(
             fingerprint(F.coalesce(F.col("item").cast("binary"), F.lit(b""))),
@@ -104,6 +105,7 @@ class Receiver:
         )
         checked = F.coalesce("_unblinded", _refuse(F.lit("malformed")))
         tokens = split_output(paired.withColumn("_unblinded", output), checked)
+        tokens = mark_secret(tokens, "token", marked_secret(response, "point"))
         try:
             columns = [*self.by, "item", "token", "label_key"]
             return publish_table(tokens.select(*columns), f"{self.folder}/{name}")
@@ -115,13 +117,21 @@ class Receiver:
 
     def tokens(self, name: str = "tokens") -> DataFrame:
         """Stored tokens. They stay valid for as long as the sender keeps its secret."""
-        return self.spark.read.parquet(f"{self.folder}/{name}")
+        return formats.read(self.spark, "parquet", f"{self.folder}/{name}")
 
 
 def _refuse(status: Column) -> Column:
     return F.raise_error(F.concat(F.lit(_REFUSAL + "an answer is "), status))
 
 
+def read_message(spark: SparkSession, path: str) -> DataFrame:
+    """A stored request or response, with whatever envelope it has."""
+    message = formats.read(spark, "parquet", path)
+    if not {("handle", "binary"), ("point", "binary")} <= set(message.dtypes):
+        raise ExchangeError(f"{path} is no table of handles and points")
+    return message
+
+
 def audit_response(request: DataFrame, response: DataFrame) -> DataFrame:
     """Pair a request with its response by handle.
 
@@ -148,7 +158,8 @@ def evaluate_request(request: DataFrame, secret: Secret, party: oprf.Party = Non
 
     This needs no shuffle and no state, so it serves streams as well as tables.
     """
-    return request.withColumn("point", oprf.evaluate("point", secret, party))
+    response = request.withColumn("point", oprf.evaluate("point", secret, party))
+    return mark_secret(response, "point", secret.key_id)
 
 
 def write_response(response: DataFrame, path: str, folder_per: str | None = None) -> DataFrame:
@@ -173,7 +184,7 @@ def answer_request(
     ``max_items`` refuses a larger request, since unlimited tokens would let a receiver walk
     through a small item space.
     """
-    request = spark.read.parquet(request_path)
+    request = read_message(spark, request_path)
     if max_items is not None and request.count() > max_items:
         raise ExchangeError(f"the request has more than {max_items} points")
     return write_response(evaluate_request(request, secret, party), response_path, folder_per)
@@ -189,7 +200,7 @@ def answer_within_limits(
     ``response_count``, the valid points in the stored response.
     """
     envelope = list(REQUEST_ENVELOPE)
-    requests = spark.read.parquet(request_path)
+    requests = read_message(spark, request_path)
     sizes = requests.groupBy(*envelope).agg(F.count("*").alias("point_count"))
     status = "if(point_count > max_items, 'refused', 'answered') AS status"
     decided = sizes.join(limits.select("receiver_id", "max_items"), "receiver_id", "left")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from veiljoin.errors import StaleVersionError, WrongSecretError
+from veiljoin.operators.maintenance import compact_overdue
 from veiljoin.storage import manifests
 from veiljoin.storage.index import Index, Shard, live_count
 from veiljoin.storage.tables import read_table, write_table
@@ -176,4 +177,4 @@ def apply_delta(export: Index, delta_path: str) -> Index:
     patch = export.write_segment(rows, changes.count())
     if export.coverage is not None:
         patch = {bucket: patch[bucket] for bucket in export.coverage if bucket in patch}
-    return export.commit_patch(patch, source_version=delta["to_version"])
+    return compact_overdue(export.commit_patch(patch, source_version=delta["to_version"]))

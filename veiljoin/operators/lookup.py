@@ -11,12 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from veiljoin.errors import MissingItemsError, WrongModeError
+from veiljoin.errors import MissingItemsError, WrongModeError, WrongSecretError
 from veiljoin.functions.labels import decrypt_label, label_text
 from veiljoin.operators.export import changes_between
 from veiljoin.operators.records import has_item
 from veiljoin.operators.skew import salted_join
-from veiljoin.operators.tokens import token_table
+from veiljoin.operators.tokens import marked_secret, token_table
 from veiljoin.storage.index import Index
 
 
@@ -28,12 +28,24 @@ def _opened(rows: DataFrame, index: Index, binary: bool) -> DataFrame:
     return rows.drop("token", "label_key", "label_ct")
 
 
-def look_up(tokens: DataFrame, index: Index, *, binary: bool = False) -> DataFrame:
+def _refuse_stale(tokens: DataFrame, index: Index) -> None:
+    if marked_secret(tokens, "token") not in (None, index.key_id):
+        raise WrongSecretError(f"the tokens were not made under the secret of {index.path}")
+
+
+def look_up(
+    tokens: DataFrame, index: Index, *, binary: bool = False, allow_stale: bool = False
+) -> DataFrame:
     """Answer every row of ``tokens``: its ``bucket``, ``found``, and any ``label``.
 
     Only shards that some token falls in are opened. The label is null for a miss; it is text cut
     at the first NUL, or all the padded bytes if ``binary``.
+
+    Tokens made under another secret would all miss, which a block list would read as all clear,
+    so they are refused unless ``allow_stale``.
     """
+    if not allow_stale:
+        _refuse_stale(tokens, index)
     keys = index.addressed(tokens)
     entries = index.entries(keys).selectExpr("token", "token AS _hit", "label_ct")
     answers = keys.join(entries, "token", "left").withColumn("found", F.isnotnull("_hit"))
@@ -69,6 +81,7 @@ def changed_answers(tokens: DataFrame, old: Index, new: Index) -> DataFrame:
 
     Adds ``outcome`` (``gained``, ``lost`` or ``relabeled``), ``old_label`` and ``new_label``.
     """
+    _refuse_stale(tokens, new)
     changed = new.addressed(tokens).join(changes_between(old, new), "token")
     labels = {
         "old_label": label_text(decrypt_label("old_ct", "label_key")),
@@ -94,10 +107,10 @@ def get_labels(
     index: Index, items: DataFrame, *, strict: bool = True, binary: bool = False
 ) -> DataFrame:
     """Sender: ``item``, ``found`` and ``label`` of the distinct items; strict fails on a miss."""
-    secret = index.secret
+    index.require_secret()
     if not index.settings.labeled:
         raise WrongModeError(f"{index.path} has no labels")
-    answers = look_up(token_table(items, secret), index, binary=binary).drop("bucket")
+    answers = look_up(token_table(items, index.secret), index, binary=binary).drop("bucket")
     if strict and (absent := answers.where("NOT found").count()):
         raise MissingItemsError(f"{absent} of the items are not in {index.path}")
     return answers

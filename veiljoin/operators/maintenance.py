@@ -102,7 +102,11 @@ def apply_edits(
     strict: bool = False,
     progress: Progress = None,
 ) -> Update:
-    """Commit a stored table of tokenized edits, one per token, as the next version."""
+    """Commit a stored table of tokenized edits, one per token, as the next version.
+
+    If ``ordered``, an edit counts only when it is newer than the stored row. An edit that brings
+    its own ``bucket`` needs no item.
+    """
     edit_count = edits.count()
     index = sized(index, edit_count)
     if "bucket" not in edits.columns:
@@ -126,8 +130,8 @@ def apply_edits(
     if strict and without_effect:
         raise MissingItemsError(f"{without_effect} of the items are not in {index.path}")
     if patch or progress or not index.version:
-        index = index.commit_patch(patch, progress={**index.progress, **(progress or {})})
-        index = _merge_segments(index, _overdue(index.shards))
+        progress = {**index.progress, **(progress or {})}
+        index = compact_overdue(index.commit_patch(patch, progress=progress))
     return Update(index, edits, patch, ordered)
 
 
@@ -151,16 +155,16 @@ def unused_folders(index: Index) -> list[str]:
     return [f"{index.path}/data/{name}" for name in present if name not in used]
 
 
-def _overdue(shards: Mapping[str, Shard]) -> dict[str, Shard]:
-    """For each shard with too many segments, the newest ones that are worth merging."""
+def compact_overdue(index: Index) -> Index:
+    """In each shard with too many segments, merge the newest ones that are worth merging."""
     overdue = {}
-    for bucket, shard in shards.items():
+    for bucket, shard in index.shards.items():
         if len(shard.segments) > MAX_SEGMENTS:
             patches = Shard(segments=dict(sorted(shard.segments.items())[1:]))
             base_rows = shard.row_count - patches.row_count
             is_small = patches.row_count < FULL_REWRITE_SHARE * base_rows
             overdue[bucket] = patches if is_small else shard
-    return overdue
+    return _merge_segments(index, overdue)
 
 
 def _merge_segments(

@@ -2,7 +2,7 @@
 
 An item hashes to a *slot*: one of ``cell_count`` cells and a short tag within it. The filter is a
 table of counts per slot, so items that share a slot survive each other's removal. Additions and
-removals append signed counts and never touch what is stored. Sorted and compressed, slots take
+removals append signed counts and leave stored files alone. Sorted and compressed, slots take
 a few bytes per member and reveal neither items nor their digests.
 """
 
@@ -23,7 +23,9 @@ from veiljoin.storage.tables import materialize, write_table
 TAGS_PER_CELL = 4
 DEFAULT_TAG_BITS = 12
 # Up to this many 8-byte slots are broadcast, so that a large table is filtered where it lies.
-BROADCAST_SLOTS = 8_000_000
+BROADCAST_SLOTS = 4_000_000
+# Beyond this many appended tables, the next change sums them into one.
+MAX_SEGMENTS = 32
 
 _KIND = "membership filter"
 _CELL_BITS_PER_RUN = 10
@@ -87,10 +89,8 @@ class MembershipFilter:
     def test(self, items: DataFrame) -> DataFrame:
         """``item`` and ``maybe`` for the distinct items, from the stored filter alone."""
         asked = materialize(distinct_items(items).withColumn("slot", self._slot()), "slots")
-        with tuned(self.spark):
-            folders = [f"{self.path}/data/{segment}" for segment in self.segments]
-            counts = self.spark.read.schema("slot long, members int").parquet(*folders)
-        totals = _at_slots(counts, asked).groupBy("slot").agg(F.sum("members").alias("members"))
+        counts = _at_slots(self._stored(), asked)
+        totals = counts.groupBy("slot").agg(F.sum("members").alias("members"))
         answered = asked.join(totals, "slot", "left")
         return answered.selectExpr("item", "coalesce(members > 0, false) AS maybe")
 
@@ -106,13 +106,29 @@ class MembershipFilter:
     def _slot(self) -> Column:
         return F.expr(f"pmod(xxhash64(item), {self.slot_count}L)")
 
+    def _stored(self) -> DataFrame:
+        folders = [f"{self.path}/data/{segment}" for segment in self.segments]
+        with tuned(self.spark):
+            return self.spark.read.schema("slot long, members int").parquet(*folders)
+
     def _count(self, items: DataFrame, sign: int) -> MembershipFilter:
+        changes = items.select(self._slot().alias("slot"), F.lit(sign).alias("members"))
+        if len(self.segments) < MAX_SEGMENTS:
+            return self._append(changes)
+        return replace(self, member_count=0, segments=())._append(changes.union(self._stored()))
+
+    def _append(self, changes: DataFrame) -> MembershipFilter:
         segment = manifests.segment_name(self.version + 1)
-        members = F.expr(f"CAST({sign} * count(*) AS INT) AS members")
         # Runs of neighbouring cells stay in one file, which keeps the gaps between slots small.
-        run = F.shiftright("slot", self.tag_bits + _CELL_BITS_PER_RUN)
-        slots = items.select(self._slot().alias("slot")).withColumn("run", run).repartition("run")
-        counts = slots.groupBy("run", "slot").agg(members).drop("run").sortWithinPartitions("slot")
+        counts = (
+            changes.withColumn("run", F.shiftright("slot", self.tag_bits + _CELL_BITS_PER_RUN))
+            .repartition("run")
+            .groupBy("run", "slot")
+            .agg(F.sum("members").cast("int").alias("members"))
+            .where("members != 0")
+            .drop("run")
+            .sortWithinPartitions("slot")
+        )
         # Parquet's version 2 encodings would be smaller, but that setting leaks into other writes
         # running in the same JVM, and Spark then misreads their binary columns.
         written = write_table(counts, f"{self.path}/data/{segment}", compression="zstd")

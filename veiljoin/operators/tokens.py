@@ -12,6 +12,15 @@ from veiljoin.secret import Secret
 from veiljoin.storage.tables import materialize
 
 
+def mark_secret(rows: DataFrame, column: str, key_id: str | None) -> DataFrame:
+    """Note in a column's metadata, which Parquet keeps, which secret its values were made under."""
+    return rows if key_id is None else rows.withMetadata(column, {"key_id": key_id})
+
+
+def marked_secret(rows: DataFrame, column: str) -> str | None:
+    return rows.schema[column].metadata.get("key_id")
+
+
 def split_output(rows: DataFrame, output: Column) -> DataFrame:
     """Add ``token`` and ``label_key``, the two halves of a keyed output."""
     halves = {"token": oprf.token_of("_output"), "label_key": oprf.label_key_of("_output")}
@@ -37,7 +46,8 @@ def tokenize(rows: DataFrame, secret: Secret) -> DataFrame:
 def token_table(rows: DataFrame, secret: Secret) -> DataFrame:
     """``item``, ``token`` and ``label_key`` of the distinct items, computed once and stored."""
     items = latest_per_item(with_items(rows).select("item"))
-    return materialize(attach_tokens(items, secret).drop("fingerprint"), "tokens")
+    tokens = attach_tokens(items, secret).drop("fingerprint")
+    return materialize(mark_secret(tokens, "token", secret.key_id), "tokens")
 
 
 def encrypt_records(records: DataFrame, secret: Secret, label_width: int) -> DataFrame:

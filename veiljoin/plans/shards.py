@@ -102,7 +102,7 @@ def build_shards_from_staged(
     secret: Secret,
     settings: IndexSettings = SHARD_SETTINGS,
     *,
-    order_by: str = "batch_no",
+    order_by: str = "seq",
     quarantine: str | None = None,
     ledger: str | None = None,
 ) -> tuple[Index, DataFrame]:

@@ -24,8 +24,8 @@ def stage_deliveries(
     *,
     quarantine: str | None = None,
 ) -> DataFrame:
-    """Append the item and label of each new delivery to its buckets, then `recount` the folder."""
-    staged = screen(records, reject_reason(), quarantine).select("batch_no", "item", "label")
+    """Append the records of each new ``batch_no`` to their buckets, then `recount` the folder."""
+    staged = screen(records, reject_reason(), quarantine)
     append_buckets(staged, staging_path, batch_numbers(records), prefix_len)
     return recount(records.sparkSession, staging_path)
 

@@ -432,9 +432,9 @@ def rotate_secret(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: exchange_tokens(probes, new_secret),
     )
     found_old = look_up(old_tokens, old).selectExpr("item", "found AS found_old")
-    found_stale = look_up(old_tokens, new).selectExpr("item", "found AS found_stale")
+    stale = look_up(old_tokens, new, allow_stale=True).selectExpr("item", "found AS found_stale")
     found_new = look_up(new_tokens, new).selectExpr("item", "found AS found_new", "label")
-    return found_old.join(found_stale, "item").join(found_new, "item")
+    return found_old.join(stale, "item").join(found_new, "item")
 
 
 ROTATE_SECRET_SQL = f"""{OPEN_TABLES_SQL}

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from veiljoin.operators.buckets import DEFAULT_PREFIX_LEN, assign_buckets, with_digest
 from veiljoin.session import tuned
+from veiljoin.settings import check_prefix_len
 from veiljoin.storage import paths
 from veiljoin.storage.tables import read_table, write_table
 
@@ -48,6 +49,17 @@ def _committed(spark: SparkSession, path: str) -> dict[int, str]:
     return {int(attempt.partition("_")[0]): attempt for attempt in attempts}
 
 
+def _open_for_appends(spark: SparkSession, path: str, prefix_len: int) -> None:
+    """Start a staging folder, or make sure that an existing one files rows the same way."""
+    note = f"{_commit_folder(path)}/_prefix_len"
+    if not paths.exists(spark, note):
+        if paths.list_names(spark, path):
+            raise FileExistsError(f"{path} holds data but is no staging folder")
+        paths.create_text(spark, note, str(check_prefix_len(prefix_len)))
+    if (stored := int(paths.read_text(spark, note))) != prefix_len:
+        raise ValueError(f"the buckets in {path} have {stored} digits, not {prefix_len}")
+
+
 def staged_batches(spark: SparkSession, path: str) -> list[int]:
     return sorted(_committed(spark, path))
 
@@ -62,7 +74,7 @@ def append_buckets(
     so running again after a stop neither loses nor doubles rows. Returns the batches added.
     """
     spark = records.sparkSession
-    paths.make_folder(spark, _commit_folder(path))
+    _open_for_appends(spark, path, prefix_len)
     pending = sorted(set(batches) - set(_committed(spark, path)))
     if not pending:
         return []

@@ -10,6 +10,7 @@ from veiljoin.session import tuned
 from veiljoin.sources.files import Paths, path_list, read_files
 from veiljoin.sources.npy import read_npy, write_npy
 from veiljoin.sources.text import read_lines
+from veiljoin.storage import paths
 
 _TIME_FORMATS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]",
@@ -52,6 +53,8 @@ def read(
     """
     if file_format not in READ_FORMATS:
         raise ValueError(f"cannot read {file_format!r}; the formats are {READ_FORMATS}")
+    if schema is not None and file_format in _OWN_READERS:
+        raise ValueError(f"{file_format} files have a fixed schema")
     try:
         if file_format in _OWN_READERS:
             return _OWN_READERS[file_format](spark, locations, **options)
@@ -73,6 +76,8 @@ def write(
     """
     if file_format not in WRITE_FORMATS:
         raise ValueError(f"cannot write {file_format!r}; the formats are {WRITE_FORMATS}")
+    if paths.exists(rows.sparkSession, path):
+        raise FileExistsError(path)
     if file_format == "npy":
         write_npy(rows, path, file_count=file_count, **options)
         return

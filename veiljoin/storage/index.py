@@ -149,11 +149,14 @@ class Index:
         """This index emptied and keyed to another secret; nothing is stored until a commit."""
         return replace(self, shards={}, key_id=secret.key_id, _secret=secret)
 
-    @property
-    def secret(self) -> Secret:
+    def require_secret(self) -> None:
         if self._secret is None:
             reason = "is an export" if self.read_only else "was opened without its secret"
             raise ReadOnlyIndexError(f"{self.path} {reason}, so it only answers receivers")
+
+    @property
+    def secret(self) -> Secret:
+        self.require_secret()
         return self._secret
 
     @property

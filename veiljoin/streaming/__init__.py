@@ -2,5 +2,6 @@
 
 Each returns its `StreamingQuery`. With ``once=True`` it works through the files that are there
 and stops; started again on the same checkpoint, it resumes where it left off. An output folder
-belongs to one checkpoint.
+belongs to one checkpoint. Jobs that drop repeated rows take ``remember``, an optional period after
+which an id is forgotten.
 """

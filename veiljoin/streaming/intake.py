@@ -8,20 +8,26 @@ from pyspark.sql.streaming import StreamingQuery
 
 from veiljoin.operators.wire_log import REQUEST_TYPES, route_requests
 from veiljoin.storage.tables import read_table
-from veiljoin.streaming.runner import MESSAGES_SCHEMA, start
+from veiljoin.streaming.runner import MESSAGES_SCHEMA, first_arrivals, start
 
 
 def dispatch_requests(
-    messages: DataFrame, queues_path: str, checkpoint: str, *, once: bool = False
+    messages: DataFrame,
+    queues_path: str,
+    checkpoint: str,
+    *,
+    remember: str | None = None,
+    once: bool = False,
 ) -> StreamingQuery:
     """File each request once under ``outcome=queued/route=<type>``.
 
     A bad request goes under ``outcome=quarantined/route=<reason>`` and the stream carries on.
-    Only message ids are kept as state, with no watermark, so a copy is caught however late.
+    Only message ids are kept as state.
     """
     outcome = F.when(F.col("route").isin(*REQUEST_TYPES), "queued").otherwise("quarantined")
-    routed = route_requests(messages).dropDuplicates(["message_id"]).withColumn("outcome", outcome)
-    writer = routed.writeStream.format("parquet").partitionBy("outcome", "route")
+    routed = route_requests(messages).withColumn("outcome", outcome)
+    fresh = first_arrivals(routed, "message_id", remember)
+    writer = fresh.writeStream.format("parquet").partitionBy("outcome", "route")
     return start(writer.option("path", queues_path), messages.sparkSession, checkpoint, once)
 
 

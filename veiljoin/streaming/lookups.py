@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from veiljoin.operators.exchange import Receiver, evaluate_request
+from veiljoin.operators.exchange import Receiver, evaluate_request, read_message
 from veiljoin.operators.lookup import answer_probes, look_up
 from veiljoin.secret import Secret
 from veiljoin.storage import paths
 from veiljoin.storage.index import Index
 from veiljoin.storage.scratch import scratch_path
 from veiljoin.storage.tables import append_batch, read_table
-from veiljoin.streaming.runner import for_each_batch, start, watch_parquet
+from veiljoin.streaming.runner import first_arrivals, for_each_batch, start, watch_parquet
 
 ANSWERS_SCHEMA = (
     "probe_id long, receiver_id long, item string, index_version long, found boolean, label string"
@@ -52,13 +52,12 @@ class Mailbox:
         return receiver.read_response(response).drop("session")
 
     def _await(self, session: str, point_count: int) -> DataFrame:
-        deadline = time.monotonic() + self.timeout_seconds
+        deadline, is_ours = time.monotonic() + self.timeout_seconds, F.col("session") == session
         while time.monotonic() < deadline:
             if paths.exists(self.spark, f"{self.responses}/session={session}"):
                 committed = read_table(self.spark, self.responses, _MESSAGE_SCHEMA)
-                response = committed.where(F.col("session") == session)
-                if response.count() >= point_count:
-                    return response
+                if committed.where(is_ours).count() >= point_count:
+                    return read_message(self.spark, self.responses).where(is_ours)
             time.sleep(_POLL_SECONDS)
         raise TimeoutError(f"the sender left session {session} in {self.folder} unanswered")
 
@@ -79,6 +78,7 @@ def stream_lookups(
     answers_path: str,
     checkpoint: str,
     *,
+    remember: str | None = None,
     once: bool = False,
 ) -> StreamingQuery:
     """Receiver: answer each ``probe_id`` once, however late or often its row comes.
@@ -96,7 +96,7 @@ def stream_lookups(
         version = F.lit(index.version).cast("long")
         append_batch(answers.withColumn("index_version", version), answers_path, batch_id)
 
-    fresh = probes.select("probe_id", "receiver_id", "item").dropDuplicates(["probe_id"])
+    fresh = first_arrivals(probes.select("probe_id", "receiver_id", "item"), "probe_id", remember)
     return for_each_batch(fresh, answer, checkpoint, once)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from veiljoin.operators.replies import condense_packages
 from veiljoin.storage import paths
 from veiljoin.storage.tables import append_batch, read_table
-from veiljoin.streaming.runner import for_each_batch
+from veiljoin.streaming.runner import first_arrivals, for_each_batch
 
 _TALLY_SCHEMA = "query_id long, position int, packages long, usable long, expected int, batch long"
 _STATUS_SCHEMA = (
@@ -24,7 +24,12 @@ _STATUS_SCHEMA = (
 
 
 def collect_packages(
-    packages: DataFrame, path: str, checkpoint: str, *, once: bool = False
+    packages: DataFrame,
+    path: str,
+    checkpoint: str,
+    *,
+    remember: str | None = None,
+    once: bool = False,
 ) -> StreamingQuery:
     """Keep a stored status per query. Repeated packages count once and late ones always count."""
     spark = packages.sparkSession
@@ -42,7 +47,8 @@ def collect_packages(
     condensed = condense_packages(packages).select(
         "package_id", "query_id", "package_count", "usable", "hits.position"
     )
-    return for_each_batch(condensed.dropDuplicates(["package_id"]), update, checkpoint, once)
+    fresh = first_arrivals(condensed, "package_id", remember)
+    return for_each_batch(fresh, update, checkpoint, once)
 
 
 def _tally(packages: DataFrame) -> DataFrame:

@@ -1,10 +1,13 @@
-"""What the streaming jobs share: a file source, a trigger and a micro-batch loop."""
+"""What the streaming jobs share: a file source, deduplication and a micro-batch loop."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -37,6 +40,25 @@ def watch_parquet(
     return reader.parquet(folder)
 
 
+def first_arrivals(stream: DataFrame, id_column: str, remember: str | None = None) -> DataFrame:
+    """Keep one row per id, where rows with equal ids are copies.
+
+    Ids are remembered for ever by default, so a copy is caught however late it comes. A period
+    such as ``"7 days"`` bounds that state. It runs from arrival, so no row is ever too late.
+    """
+
+    def drop_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[id_column], return_index=True)[1])
+
+    # A stream's dropDuplicates has no map side, so a flood of copies would all go to one task.
+    thinned = stream.mapInArrow(drop_local_copies, stream.schema)
+    if remember is None:
+        return thinned.dropDuplicates([id_column])
+    timed = thinned.withColumn("_seen", F.current_timestamp()).withWatermark("_seen", remember)
+    return timed.dropDuplicatesWithinWatermark([id_column]).drop("_seen")
+
+
 def start(
     writer: DataStreamWriter, spark: SparkSession, checkpoint: str, once: bool
 ) -> StreamingQuery:
