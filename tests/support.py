@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -67,6 +68,17 @@ def session_settings(spark, settings):
                 spark.conf.set(key, value)
 
 
+def run_selected_jobs(request, spark, data_dir):
+    """Futures of the result of every ``job`` that a module's selected tests are parametrized with.
+
+    Running them side by side saves time, and shows that they do not disturb each other.
+    """
+    items = [item for item in request.session.items if item.module is request.module]
+    jobs = {item.callspec.params["job"] for item in items if "job" in item.fixturenames}
+    with ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(lambda run: run(spark, data_dir).toArrow(), job) for job in jobs}
+
+
 def _comparable(value):
     if isinstance(value, float):
         return "NaN" if math.isnan(value) else float(f"{value:.12g}")

@@ -7,7 +7,7 @@ import pkgutil
 import pytest
 
 from tests import model
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, run_selected_jobs
 from veiljoin import queries
 
 
@@ -20,9 +20,14 @@ def _jobs():
                 yield pytest.param(function, getattr(module, f"{name.upper()}_SQL", None), id=name)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    return run_selected_jobs(request, spark, data_dir)
+
+
 @pytest.mark.parametrize(("job", "sql"), list(_jobs()))
-def test_job_returns_what_the_open_computation_gives(spark, data_dir, job, sql):
-    result = job(spark, data_dir).toArrow()
+def test_job_returns_what_the_open_computation_gives(results, data_dir, job, sql):
+    result = results[job].result()
     if sql is None:
         model.verify(job.__name__, result, data_dir)
     else:

@@ -1,6 +1,7 @@
 """Staging, building, auditing and repairing digest shards."""
 
 import json
+import shutil
 from pathlib import Path
 
 import pytest
@@ -145,6 +146,14 @@ def test_the_audit_finds_every_kind_of_damage_and_the_repair_mends_only_that(spa
     assert shards.repair_shards(repaired, records) == (repaired, [])
 
 
+def test_an_index_that_lost_all_its_data_is_rebuilt_from_its_manifest(spark, folder, secret):
+    records = records_of(spark, LABELS)
+    index = build_index(records, folder, secret, SHARD_SETTINGS)
+    shutil.rmtree(f"{folder}/data")
+    assert set(column(verify_shards(index), "status")) == {"missing"}
+    assert labels_in(shards.repair_shards(index, records)[0], secret, LABELS) == LABELS
+
+
 @pytest.mark.parametrize("whole_folder", [True, False])
 def test_a_lookup_in_a_lost_shard_is_an_error_and_not_a_miss(spark, folder, secret, whole_folder):
     index = build_index(records_of(spark, LABELS), folder, secret, SHARD_SETTINGS)

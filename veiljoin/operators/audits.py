@@ -52,7 +52,8 @@ def verify_shards(index: Index) -> DataFrame:
     segments = {name for shard in index.shards.values() for name in shard.segments}
     folders = [f for f in map(index.segment_folder, sorted(segments)) if paths.exists(spark, f)]
     lenient = {"ignoreCorruptFiles": "true", "parquet.page.verify-checksum.enabled": "true"}
-    rows = index.read_rows(folders, **lenient).select("*", file_name())
+    rows = index.read_rows(folders, **lenient)
+    rows = rows.withColumn("name", file_name() if folders else F.lit(""))
 
     present = {"/".join(file.split("/")[-2:]) for file in rows.inputFiles()}
     recorded = small_table(

@@ -26,7 +26,6 @@ _LOSSLESS_OPTIONS = {
         "escape": '"',
         # Left unset, the parser uses NUL for this and drops it from text that also has a quote.
         "charToEscapeQuoteEscaping": '"',
-        "quoteAll": "true",
         "multiLine": "true",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",

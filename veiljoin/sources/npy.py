@@ -122,9 +122,9 @@ def write_npy(
 ) -> None:
     """Write an array column as matrices, each with a second file of its rows' integer ids.
 
-    Vectors of one length are hashed by id into ``file_count`` matrices, by default as many as
-    keep each one small. Null, empty and gappy vectors cannot be written and go to
-    ``rejected_path``.
+    Vectors of one length are hashed by id into ``file_count`` matrices, or more if that is what
+    it takes for each to fit in a task's memory. Null, empty and gappy vectors cannot be written
+    and go to ``rejected_path``.
     """
     wanted = _dtype(rows.schema[vector_column].dataType.elementType.simpleString())
     vector = F.col(vector_column)
@@ -137,7 +137,7 @@ def write_npy(
     vectors = screen(rows, reason, rejected_path).select(
         F.col(id_column).cast("long").alias("id"), vector.alias("vector"), F.size(vector).alias("n")
     )
-    files = file_count or f"ceil(sum(n) / {VALUES_PER_FILE})"
+    files = f"greatest(ceil(sum(n) / {VALUES_PER_FILE}), {file_count or 1})"
     plan = vectors.groupBy("n").agg(F.expr(f"{files} AS files"))
     placed = salted_join(vectors, plan, ["n"]).selectExpr(
         "id", "vector", "format_string('len%d-%05d', n, pmod(xxhash64(id), files)) AS stem"
