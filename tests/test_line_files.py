@@ -55,6 +55,8 @@ def test_a_saved_index_is_loaded_and_only_the_other_files_are_read(spark, folder
     assert prepare_senders(catalog, files, secret)[0] == catalog
     with pytest.raises(WrongSecretError):
         prepare_senders(catalog, files, Secret.generate())
+    with pytest.raises(ValueError, match="extension"):
+        prepare_senders(catalog, _write_files(files, {"plain.csv": "k9"}), secret)
 
 
 def test_matches_are_written_in_query_order_and_bad_queries_reported(

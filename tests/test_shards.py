@@ -91,10 +91,8 @@ def test_csv_files_create_shards_and_later_ones_extend_them(spark, tmp_path, sec
     extended = build("two.csv")
     assert build("one.csv") == extended
     assert labels_in(extended, secret, LABELS) == {"a": "new", "c": "007"}
-    assert column(spark.read.parquet(f"{tmp_path}/q/lines"), "line") == ["broken"]
-    assert column(spark.read.parquet(f"{tmp_path}/q/records"), "reject_reason") == [
-        "label_too_long",
-    ]
+    rejected = pairs(spark.read.parquet(f"{tmp_path}/q"), "line", "reject_reason")
+    assert rejected == {"broken": "wrong_field_count", "b,too long,2": "label_too_long"}
     with pytest.raises(ValueError, match="other settings"):
         build("two.csv", prefix_len=2)
 

@@ -97,6 +97,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         numbered = read_numbered_lines(spark, tmp_path)
     assert pairs(numbered, "line_no", "line") == dict(enumerate(lines, 1))
+    assert min(column(read_numbered_lines(spark, tmp_path, header=True), "line_no")) == 2
 
 
 def test_unreadable_npy_files_are_listed_and_no_pickle_is_run(spark, tmp_path):

@@ -1,16 +1,28 @@
 """The streaming jobs under late rows, repeats, restarts and replayed micro-batches."""
 
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
-from tests.model import bucket
+from tests.model import bucket, grouped
 from tests.support import column, labels_in, pairs, records_of
 from veiljoin import Index, IndexSettings, build_index, upsert
 from veiljoin.storage.tables import small_table
 from veiljoin.streaming import index_updates, intake, lookups, replies, runner, staging
 
 LABELED = IndexSettings(label_width=8)
+CHANGES = "change_id long, op string, item string, label string"
+PROBES = "probe_id long, receiver_id long, item string"
+
+
+@contextmanager
+def closing_streams(spark):
+    try:
+        yield
+    finally:
+        for query in spark.streams.active:
+            query.stop()
 
 
 class Inbox:
@@ -62,7 +74,7 @@ def test_a_late_upsert_never_revives_a_removed_item(spark, folder, secret):
     def start(stream, checkpoint):
         return index_updates.stream_changes(stream, index, checkpoint, once=True)
 
-    inbox = Inbox(spark, folder, "change_id long, op string, item string, label string", start)
+    inbox = Inbox(spark, folder, CHANGES, start)
     inbox.deliver((8, "remove", "a", None), (9, "remove", "c", None))
     inbox.deliver((1, "upsert", "a", "late"), (2, "upsert", "c", "late"), (3, "upsert", "d", "4"))
     stored = index.reopen()
@@ -78,16 +90,14 @@ def test_each_probe_is_answered_once_from_one_version(spark, folder, secret):
     def start(stream, checkpoint):
         return lookups.stream_lookups(stream, mailbox, index.path, answers, checkpoint, once=True)
 
-    inbox = Inbox(spark, folder, "probe_id long, receiver_id long, item string", start)
-    sender = lookups.serve_requests(mailbox, secret, f"{folder}/sender")
-    try:
+    inbox = Inbox(spark, folder, PROBES, start)
+    with closing_streams(spark):
+        lookups.serve_requests(mailbox, secret, f"{folder}/sender")
         inbox.deliver((0, 7, None))
         inbox.deliver((1, 7, "a"), (1, 7, "a"), (2, 8, "b"))
         upsert(index, records_of(spark, {"a": "new", "b": "added"}))
         inbox.deliver((1, 7, "a"), (3, 7, "a"), (4, 8, "b"))
         inbox.replay_last_batch()
-    finally:
-        sender.stop()
     assert sorted(lookups.read_answers(spark, answers).collect()) == [
         (0, 7, None, 1, False, None),
         (1, 7, "a", 1, True, "old"),
@@ -100,6 +110,37 @@ def test_each_probe_is_answered_once_from_one_version(spark, folder, secret):
     assert seen.select("point").distinct().count() == seen.count()
 
 
+def test_answers_stay_consistent_while_another_stream_rewrites_every_label(spark, folder, secret):
+    items = [f"item{number}" for number in range(50)]
+    records = records_of(spark, dict.fromkeys(items, "built"))
+    index = build_index(records, f"{folder}/index", secret, LABELED)
+    mailbox, answers = lookups.Mailbox(spark, f"{folder}/mail", 120), f"{folder}/answers"
+
+    def one_file_per_batch(name, schema, make_row):
+        for wave in range(4):
+            rows = [make_row(100 * wave + at, item, wave) for at, item in enumerate(items)]
+            small_table(spark, rows, schema).coalesce(1).write.parquet(f"{folder}/{name}/{wave}")
+        return runner.watch_parquet(spark, f"{folder}/{name}", schema, maxFilesPerTrigger="1")
+
+    changes = one_file_per_batch("changes", CHANGES, lambda n, i, w: (n, "upsert", i, f"wave{w}"))
+    probes = one_file_per_batch("probes", PROBES, lambda n, item, _: (n, 7, item))
+    with closing_streams(spark):
+        lookups.serve_requests(mailbox, secret, f"{folder}/c1")
+        running = [
+            lookups.stream_lookups(probes, mailbox, index.path, answers, f"{folder}/c2", once=True),
+            index_updates.stream_changes(changes, index, f"{folder}/c3", once=True),
+        ]
+        for query in running:
+            query.awaitTermination()
+
+    given = lookups.read_answers(spark, answers).collect()
+    assert len(given) == 4 * len(items)
+    for version, rows in grouped(given, lambda row: row.index_version).items():
+        labels = labels_in(Index.open(spark, index.path, version=version), secret, items)
+        assert len(set(labels.values())) == 1
+        assert all(row.label == labels[row.item] for row in rows)
+
+
 def test_a_silent_sender_is_a_timeout(spark, folder):
     probes = small_table(spark, [(7, "a")], "receiver_id long, item string")
     with pytest.raises(TimeoutError):

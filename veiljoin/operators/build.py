@@ -64,13 +64,23 @@ def publish_index(
 
 
 def replace_contents(
-    index: Index, records: DataFrame, *, quarantine: str | None = None, truncate: bool = False
+    index: Index,
+    records: DataFrame,
+    *,
+    quarantine: str | None = None,
+    truncate: bool = False,
+    expected_rows: int | None = None,
 ) -> Index:
-    """Make ``records`` the whole content of the next version, keeping secret and settings."""
+    """Make ``records`` the whole content of the next version, keeping secret and settings.
+
+    Shards and files are sized by the number of records. Counting them is free for a Parquet
+    table; for costlier input, pass a rough ``expected_rows`` to save that pass.
+    """
     accepted = accept_records(index, records, quarantine=quarantine, truncate=truncate)
-    record_count = records.count()
-    index = sized(index, record_count)
-    return index.commit(write_shards(index, accepted, record_count))
+    if expected_rows is None:
+        expected_rows = records.count()
+    index = sized(index, expected_rows)
+    return index.commit(write_shards(index, accepted, expected_rows))
 
 
 def clear(index: Index) -> Index:
@@ -140,7 +150,7 @@ def seal(index: Index, writes: DataFrame) -> DataFrame:
     return writes.withColumn("label_ct", ciphertext)
 
 
-def write_shards(index: Index, accepted: DataFrame, record_count: int) -> dict[str, Shard]:
+def write_shards(index: Index, accepted: DataFrame, expected_rows: int) -> dict[str, Shard]:
     """Write accepted records as fresh shards, ready to be committed."""
     entries = seal(index, index.addressed(tokenize_writes(index, accepted)))
-    return index.write_segment(entries.withColumn("key_delta", live_count()), record_count)
+    return index.write_segment(entries.withColumn("key_delta", live_count()), expected_rows)

@@ -32,7 +32,7 @@ from veiljoin.storage.tables import materialize, set_aside, small_table, subfold
 _KIND = "sender catalog"
 _SET = ["set_id"]
 _LINES_SCHEMA = "set_id string, line_no long, line string"
-_SET_OF_NAME = r"regexp_replace(name, '(?<=.)\\.[^.]*$', '') AS set_id"
+_SET_OF_NAME = r"regexp_replace(name, '\\.[^.]*$', '') AS set_id"
 
 
 @dataclass(frozen=True)
@@ -77,6 +77,8 @@ def _lines_of(
         lines = files.selectExpr("CAST(set_id AS STRING) AS set_id", "line_no", "line")
         return lines if skip is None else salted_join(lines, skip, _SET, "left_anti")
     names = paths.list_names(spark, files)
+    if len({name.rsplit(".", 1)[0] for name in names}) < len(names):
+        raise ValueError(f"files in {files} differ only in their extension")
     if skip is not None:
         listed = small_table(spark, [(name,) for name in names], "name string")
         fresh = listed.selectExpr("name", _SET_OF_NAME).join(skip, _SET, "left_anti")
@@ -165,8 +167,7 @@ def match_query_files(
     hits = get_tokens(probes).join(catalog.entries(), [*_SET, "token"]).drop("token")
     label = F.when(F.col("width") > 0, label_text(decrypt_label("label_ct", "label_key")))
     answered = salted_join(probes, hits, [*_SET, "item"], "inner")
-    matched = materialize(
-        answered.select(*_SET, "line_no", "item", label.alias("label")), "matches"
-    )
+    labeled = answered.select(*_SET, "line_no", "item", label.alias("label"))
+    matched = materialize(labeled, "matches")
     write_matches(matched, output_path, ["line_no"], _SET)
     return matched

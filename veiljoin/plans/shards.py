@@ -29,8 +29,9 @@ from veiljoin.plans.staging import batch_numbers
 from veiljoin.secret import Secret
 from veiljoin.settings import IndexSettings
 from veiljoin.sources.bucket_folders import file_rows, read_buckets
-from veiljoin.sources.csv_records import read_csv_records
+from veiljoin.sources.csv_records import parse_csv_lines
 from veiljoin.sources.files import Paths
+from veiljoin.sources.text import read_lines
 from veiljoin.storage.index import Index
 from veiljoin.storage.scratch import scratch_path
 from veiljoin.storage.tables import subfolder, write_table
@@ -77,6 +78,7 @@ def build_shards_from_csv(
 ) -> tuple[Index, DataFrame]:
     """Stage ``item,label,seq`` files by bucket, then create or extend one shard per bucket.
 
+    Malformed lines and invalid records go to ``quarantine`` with their file and reason.
     Returns the index, and the ``record_count`` that was staged for each ``bucket``.
     """
     settings = IndexSettings.load(spark, settings_file) if settings_file else SHARD_SETTINGS
@@ -85,9 +87,9 @@ def build_shards_from_csv(
     if index.settings != settings:
         raise ValueError(f"{output_path} was built with other settings: {index.settings}")
 
-    records = read_csv_records(spark, input_path, quarantine=subfolder(quarantine, "lines"))
-    reason = reject_reason(settings.label_width or None)
-    valid = screen(records, reason, subfolder(quarantine, "records")).select("item", "label", "seq")
+    lines = parse_csv_lines(read_lines(spark, input_path))
+    reason = F.coalesce("reject_reason", reject_reason(settings.label_width or None))
+    valid = screen(lines, reason, quarantine).select("item", "label", "seq")
     bucketed = assign_buckets(valid, prefix_len).drop("hash_item")
     staged = file_rows(bucketed, scratch_path(spark, "staged"))
 
@@ -118,7 +120,7 @@ def build_shards_from_staged(
     reason = F.coalesce(reject_reason(index.settings.label_width or None), misfiled)
 
     accepted = project_records(screen(staged, reason, quarantine), "item", "label", order_by)
-    index = replace_contents(index, _for_mode(index, accepted))
+    index = replace_contents(index, _for_mode(index, accepted), expected_rows=staged.count())
 
     counts = (
         staged.withColumn("reject_reason", reason)

@@ -181,7 +181,7 @@ def lookup_typed_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """A receiver's line counts per part, enriched with size and price from one encrypted label."""
     line_count = F.count("*").alias("line_count")
     lines = load(spark, data_dir, "lineitem").groupBy("l_partkey").agg(line_count)
-    probes = lines.withColumn("item", F.col("l_partkey").cast("string"))
+    probes = materialize(lines.withColumn("item", F.col("l_partkey").cast("string")), "parts")
     values = ["p_size", "p_retailprice"]
     found = lookups.lookup_values(load(spark, data_dir, "part"), "p_partkey", values, probes)
     return probes.join(found, "item").select("l_partkey", *values, "line_count")

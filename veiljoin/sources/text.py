@@ -50,17 +50,23 @@ def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     return _lines(reader.text(folder, lineSep="\n", recursiveFileLookup=True))
 
 
-def read_numbered_lines(spark: SparkSession, locations: Paths) -> DataFrame:
-    """``file``, ``line_no`` from 1, and ``line``. A large file is still read by many tasks."""
+def read_numbered_lines(
+    spark: SparkSession, locations: Paths, *, header: bool = False
+) -> DataFrame:
+    """``file``, ``line_no`` from 1, and ``line``, less each file's first if it is a ``header``.
+
+    A large file is still read by many tasks.
+    """
     lines = materialize(read_lines(spark, locations, placed=True), "lines")
     splits = lines.groupBy("file", "split").agg(
         F.max("counter").alias("last_counter"), F.count("*").alias("size")
     )
     last_line_no = F.sum("size").over(Window.partitionBy("file").orderBy("split"))
     shifts = splits.select("file", "split", (last_line_no - F.col("last_counter")).alias("shift"))
-    return lines.join(shifts, ["file", "split"]).selectExpr(
+    numbered = lines.join(shifts, ["file", "split"]).selectExpr(
         "file", "counter + shift AS line_no", "line"
     )
+    return numbered.where("line_no > 1") if header else numbered
 
 
 def write_lines(lines: DataFrame, path: str, by: Sequence[str], order: Sequence[str]) -> None:

@@ -285,9 +285,8 @@ class Index:
             math.ceil(expected_rows / MAX_ROWS_PER_TASK),
         )
         place = "CAST(conv(hex(substring(token, 1, 4)), 16, 10) AS BIGINT)"
-        return rows.repartitionById(
-            tasks, F.expr(f"CAST(shiftright({place} * {tasks}, 32) AS INT)")
-        )
+        task = F.expr(f"CAST(shiftright({place} * {tasks}, 32) AS INT)")
+        return rows.repartitionById(tasks, task)
 
     def commit(self, shards: Mapping[str, Shard], **changes: Any) -> Index:
         """Make ``shards`` the content of the next version."""
