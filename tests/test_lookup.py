@@ -14,6 +14,7 @@ from tests.support import column, items_of, pairs, physical_plan, records_of, se
 from veiljoin import IndexSettings, Secret, look_up, matches, misses, publish_index
 from veiljoin.errors import WrongSecretError
 from veiljoin.operators.tokens import token_table, tokenize
+from veiljoin.plans import lookups
 from veiljoin.plans.lookups import exchange_tokens, lookup_values, private_intersect, private_lookup
 from veiljoin.plans.shards import SHARD_SETTINGS
 from veiljoin.sources.memory import probes_from_memory
@@ -93,6 +94,14 @@ def test_probes_may_be_any_in_memory_sequence(spark, wrap):
     assert empty.dtypes == [("position", "int"), ("item", "string")] and empty.count() == 0
 
 
+def test_listed_items_are_answered_by_position_and_an_empty_list_by_no_rows(published):
+    index, secret = published
+    answers = lookups.lookup_items(["item1", None, "item1"], index, lookups.local_exchange(secret))
+    hit = ("item1", True, "label1")
+    assert sorted(answers.collect()) == [(0, *hit), (1, None, False, None), (2, *hit)]
+    assert lookups.lookup_items([], index, lookups.local_exchange(secret)).collect() == []
+
+
 def test_a_few_probes_open_only_their_shards(spark, published):
     index, secret = published
     answers = look_up(token_table(items_of(spark, ["item1", "item2"]), secret), index)

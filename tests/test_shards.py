@@ -8,8 +8,8 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tests.model import bucket
-from tests.support import column, files_under, labels_in, pairs, records_of
-from veiljoin import Index, build_index, upsert
+from tests.support import changes_of, column, files_under, labels_in, pairs, records_of
+from veiljoin import Index, apply_changes, build_index, upsert
 from veiljoin.operators.audits import verify_shards
 from veiljoin.plans import shards, staging
 from veiljoin.plans.shards import SHARD_SETTINGS
@@ -144,12 +144,13 @@ def test_the_audit_finds_every_kind_of_damage_and_the_repair_mends_only_that(spa
     assert shards.repair_shards(repaired, records) == (repaired, [])
 
 
-def test_an_index_that_lost_all_its_data_is_rebuilt_from_its_manifest(spark, folder, secret):
-    records = records_of(spark, LABELS)
-    index = build_index(records, folder, secret, SHARD_SETTINGS)
+def test_an_index_that_lost_all_its_data_is_rebuilt_from_records_and_log(spark, folder, secret):
+    records, log = records_of(spark, LABELS), changes_of(spark, [(1, "upsert", "z", "Z")])
+    index = apply_changes(build_index(records, folder, secret, SHARD_SETTINGS), log).index
     shutil.rmtree(f"{folder}/data")
     assert set(column(verify_shards(index), "status")) == {"missing"}
-    assert labels_in(shards.repair_shards(index, records)[0], secret, LABELS) == LABELS
+    restored = apply_changes(shards.repair_shards(index, records)[0], log).index
+    assert labels_in(restored, secret, [*LABELS, "z"]) == LABELS | {"z": "Z"}
 
 
 @pytest.mark.parametrize("whole_folder", [True, False])

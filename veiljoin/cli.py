@@ -145,6 +145,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit status: 2 for a mistake in its input."""
     args = _parser().parse_args(argv)
     try:
         return args.run(args) or 0

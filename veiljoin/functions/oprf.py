@@ -45,6 +45,7 @@ def derive_key(secret: Secret, info: bytes = b"veiljoin index") -> int:
 
 
 def finalize(message: bytes, point: bytes) -> bytes:
+    """The function's output, from its input and the unblinded point."""
     framed = len(message).to_bytes(2) + message + len(point).to_bytes(2) + point
     return sha256(framed + b"Finalize").digest()
 

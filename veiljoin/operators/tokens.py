@@ -18,6 +18,7 @@ def mark_secret(rows: DataFrame, column: str, key_id: str | None) -> DataFrame:
 
 
 def marked_secret(rows: DataFrame, column: str) -> str | None:
+    """The key id that `mark_secret` noted, if any."""
     return rows.schema[column].metadata.get("key_id")
 
 

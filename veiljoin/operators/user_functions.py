@@ -44,6 +44,7 @@ def map_rows(
 
 
 def filter_rows(rows: DataFrame, predicate: Callable[[Row], bool]) -> DataFrame:
+    """Keep the rows that pass a Python predicate."""
     return map_rows(rows, lambda row: row, rows.schema, where=predicate)
 
 

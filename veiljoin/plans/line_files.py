@@ -10,7 +10,6 @@ of ``set_id``, ``line_no`` and ``line``.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +20,7 @@ from veiljoin.functions.labels import decrypt_label, encrypt_label, label_text
 from veiljoin.operators.records import latest_per_item, reject_reason, screen, with_items
 from veiljoin.operators.skew import salted_join
 from veiljoin.operators.tokens import attach_tokens
-from veiljoin.plans.lookups import exchange_tokens
+from veiljoin.plans.lookups import GetTokens, exchange_tokens
 from veiljoin.secret import Secret
 from veiljoin.session import tuned
 from veiljoin.sources.keyed_lines import describe_files, parse_keyed_lines, write_matches
@@ -54,10 +53,12 @@ class SenderCatalog:
         return cls(spark, path, stored["version"], stored["key_id"], tuple(stored["builds"]))
 
     def settings(self) -> DataFrame:
+        """What each sender publishes about its index."""
         schema = "set_id string, mode string, label_width int, accepted boolean, key_count long"
         return self._read("settings", schema)
 
     def entries(self) -> DataFrame:
+        """Tokens and encrypted labels. A filter on ``set_id`` opens only that sender's folder."""
         return self._read("entries", "token binary, label_ct binary, set_id string")
 
     def _read(self, table: str, schema: str) -> DataFrame:
@@ -137,7 +138,7 @@ def _seal_records(records: DataFrame, settings: DataFrame, secret: Secret) -> Da
     return entries.repartitionByRange(*_SET, "token").sortWithinPartitions(*_SET, "token")
 
 
-def exchange_with_senders(secret: Secret) -> Callable[[DataFrame], DataFrame]:
+def exchange_with_senders(secret: Secret) -> GetTokens:
     """A blinded exchange, run in this session, in which each item goes to its own set's sender."""
     return lambda probes: exchange_tokens(probes, secret, _SET, sender_party="set_id")
 
@@ -146,7 +147,7 @@ def match_query_files(
     catalog: SenderCatalog,
     files: DataFrame | str,
     output_path: str,
-    get_tokens: Callable[[DataFrame], DataFrame],
+    get_tokens: GetTokens,
     *,
     report_path: str | None = None,
 ) -> DataFrame:

@@ -7,7 +7,7 @@ operator; separate owners call the same steps from their own clusters.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +20,13 @@ from veiljoin.operators.records import has_item, infer_label_width, project_reco
 from veiljoin.secret import Secret
 from veiljoin.session import in_parallel
 from veiljoin.settings import IndexSettings
+from veiljoin.sources.memory import InMemory, probes_from_memory
 from veiljoin.storage.index import Index
 from veiljoin.storage.scratch import scratch_path
 
+# How a receiver's job gets the tokens for a table of items, however it reaches the sender.
+GetTokens = Callable[[DataFrame], DataFrame]
+
 
 def exchange_tokens(
     probes: DataFrame,
@@ -51,6 +55,11 @@ def exchange_tokens(
     return receiver.read_response(response)
 
 
+def local_exchange(sender_secret: Secret) -> GetTokens:
+    """An exchange with a sender that runs in this same session."""
+    return lambda probes: exchange_tokens(probes, sender_secret)
+
+
 def publish_and_exchange(
     records: DataFrame,
     probes: DataFrame,
@@ -106,6 +115,14 @@ def lookup_values(
     return found.select("item", unpacked.alias("values")).select("item", "values.*")
 
 
+def lookup_items(items: InMemory, index: Index, get_tokens: GetTokens) -> DataFrame:
+    """``position``, ``item``, ``found`` and any ``label`` for items in the caller's memory."""
+    probes = probes_from_memory(index.spark, items)
+    answers = look_up(get_tokens(probes), index).drop("bucket")
+    answered = probes.join(answers, "item", "left").fillna({"found": False})
+    return answered.select("position", *answers.columns)
+
+
 def count_asks(probes: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per ``by`` and item: how many distinct probes ask for it, and the first that does."""
     unique = probes.select(*by, "item", "probe_id").distinct()

@@ -5,7 +5,6 @@ Every job here can be run again after a stop and ends with the same shards.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +23,7 @@ from veiljoin.operators.build import accept_records, replace_contents, write_sha
 from veiljoin.operators.lookup import answer_probes, contents, look_up
 from veiljoin.operators.maintenance import upsert
 from veiljoin.operators.records import project_records, reject_reason, screen
-from veiljoin.plans.lookups import exchange_tokens
+from veiljoin.plans.lookups import GetTokens, exchange_tokens
 from veiljoin.plans.staging import batch_numbers
 from veiljoin.secret import Secret
 from veiljoin.settings import IndexSettings
@@ -156,7 +155,8 @@ def repair_shards(index: Index, records: DataFrame) -> tuple[Index, list[str]]:
     """Find the damaged shards by reading them, and rebuild only those from ``records``.
 
     Returns the index and the rebuilt buckets. Sound shards keep their files, and only items of
-    damaged ones are tokenized again.
+    damaged ones are tokenized again. If a change log was merged after ``records``, merge it
+    again: that restores the rebuilt shards' changes and leaves the others alone.
     """
     _digest_prefix_len(index)
     faulty = verify_shards(index).where("status != 'ok'").select("bucket")
@@ -169,9 +169,7 @@ def repair_shards(index: Index, records: DataFrame) -> tuple[Index, list[str]]:
     return index.commit(sound | rebuilt), sorted(damaged)
 
 
-def routed_lookup(
-    shard_path: str, probes: DataFrame, get_tokens: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def routed_lookup(shard_path: str, probes: DataFrame, get_tokens: GetTokens) -> DataFrame:
     """Receiver: ``item``, ``bucket``, ``found`` and any ``label`` for the distinct probe items.
 
     ``get_tokens`` runs the blinded exchange with the sender. Prefix length and label width come

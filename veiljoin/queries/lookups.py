@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,11 +23,10 @@ from veiljoin.queries.tables import (
 from veiljoin.secret import Secret
 from veiljoin.session import in_parallel
 from veiljoin.settings import IndexSettings
-from veiljoin.sources.memory import probes_from_memory
 from veiljoin.storage.scratch import scratch_path
+from veiljoin.storage.tables import materialize
 
 BINARY_LABEL_WIDTH = 32
-SPOT_CHECK_ITEMS = ("0000000000", "007", "7", "N/A", "n/a", "nobody", "007")
 _RECEIVER = ["receiver_id"]
 
 
@@ -87,7 +84,7 @@ def routed_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     records, probes = _sides(spark, data_dir)
     path, secret = scratch_path(spark, "shards"), Secret.generate()
     publish_index(records, path, secret, shards.SHARD_SETTINGS)
-    return shards.routed_lookup(path, probes, lambda asked: lookups.exchange_tokens(asked, secret))
+    return shards.routed_lookup(path, probes, lookups.local_exchange(secret))
 
 
 def multi_client_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,26 +116,6 @@ FROM probes LEFT JOIN held ON probes.item = held.item GROUP BY ALL
 """
 
 
-def lookup_from_memory(
-    spark: SparkSession, data_dir: str, items: Sequence[str] = SPOT_CHECK_ITEMS
-) -> DataFrame:
-    """Answers, by list position, for a handful of items asked of the whole stored index."""
-    probes = probes_from_memory(spark, items)
-    answers = look_up(
-        *publish_and_exchange(load(spark, data_dir, "sender_records"), probes, LABELED)
-    )
-    return probes.join(answers, "item", "left").selectExpr(
-        "position", "item", "coalesce(found, false) AS found", "label"
-    )
-
-
-LOOKUP_FROM_MEMORY_SQL = f"""{OPEN_TABLES_SQL}
-SELECT (place - 1)::INT AS position, item, label IS NOT NULL AS found, label
-FROM unnest({list(SPOT_CHECK_ITEMS)}) WITH ORDINALITY AS listed(item, place)
-LEFT JOIN entries USING (item)
-"""
-
-
 def lookup_binary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A private lookup of raw byte items whose raw byte labels come back at full width."""
     rows = load(spark, data_dir, "binary_records")

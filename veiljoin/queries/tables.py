@@ -22,6 +22,7 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def quarantine(spark: SparkSession) -> str:
+    """A fresh scratch folder for the rows that a job rejects."""
     return scratch_path(spark, "quarantine")
 
 

@@ -61,6 +61,7 @@ def _open_for_appends(spark: SparkSession, path: str, prefix_len: int) -> None:
 
 
 def staged_batches(spark: SparkSession, path: str) -> list[int]:
+    """The deliveries that a staging folder has committed."""
     return sorted(_committed(spark, path))
 
 

@@ -244,6 +244,7 @@ class Index:
         return self.read_rows(self.files(shards))
 
     def read_rows(self, locations: list[str], **options: str) -> DataFrame:
+        """Scan files or folders under this index, whether or not the manifest lists them."""
         if not locations:
             return small_table(self.spark, [], ROW_SCHEMA)
         reader = self.spark.read.schema(ROW_SCHEMA).options(basePath=f"{self.path}/data", **options)

@@ -37,6 +37,7 @@ def read(spark: SparkSession, folder: str, kind: str, version: int | None = None
 
 
 def commit(spark: SparkSession, folder: str, kind: str, version: int, **content: Any) -> None:
+    """Create a version's manifest, unless another write got there first."""
     try:
         text = json.dumps({"kind": kind, **content})
         paths.create_text(spark, _manifest_path(folder, version), text)

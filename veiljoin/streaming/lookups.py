@@ -101,4 +101,5 @@ def stream_lookups(
 
 
 def read_answers(spark: SparkSession, answers_path: str) -> DataFrame:
+    """Every answer given so far, one per ``probe_id``."""
     return read_table(spark, answers_path, f"{ANSWERS_SCHEMA}, batch long").drop("batch")

@@ -62,6 +62,7 @@ def first_arrivals(stream: DataFrame, id_column: str, remember: str | None = Non
 def start(
     writer: DataStreamWriter, spark: SparkSession, checkpoint: str, once: bool
 ) -> StreamingQuery:
+    """Start a stream on its checkpoint. It keeps the library's settings for its whole life."""
     writer = writer.option("checkpointLocation", checkpoint)
     with tuned(spark):
         return (writer.trigger(availableNow=True) if once else writer).start()
