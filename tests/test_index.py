@@ -32,6 +32,7 @@ from veiljoin.errors import (
 )
 from veiljoin.operators import maintenance
 from veiljoin.operators.audits import verify_shards
+from veiljoin.operators.lookup import contents
 from veiljoin.operators.sync import sync_to_snapshot
 from veiljoin.operators.tokens import token_table
 from veiljoin.storage import manifests
@@ -217,3 +218,19 @@ def test_a_sync_makes_the_fewest_edits_and_a_second_one_none(spark, folder, secr
     assert labels_in(synced, secret, KNOWN) == wanted and synced.key_count == 3
     again, edits = sync_to_snapshot(synced, records_of(spark, wanted), f"{folder}/none")
     assert edits.count() == 0 and again == synced
+
+
+@pytest.mark.parametrize("token_bits", [80, 128])
+def test_with_a_ledger_only_new_items_are_tokenized_again(spark, folder, secret, token_bits):
+    settings, ledger = replace(LABELED, token_bits=token_bits), f"{folder}/ledger"
+    index = build_index(records_of(spark, FIRST), f"{folder}/i", secret, settings, ledger=ledger)
+    index, _ = sync_to_snapshot(index, records_of(spark, {"b": "new", "d": "4"}), f"{folder}/edits")
+    wanted = {"c": "back", "d": "4", "e": "5"}
+    index = replace_contents(index, records_of(spark, wanted))
+
+    assert labels_in(index, secret, KNOWN) == pairs(contents(index)) == wanted
+    noted = spark.read.option("recursiveFileLookup", True).parquet(ledger)
+    assert noted.columns == ["item", "token", "label_key"]
+    assert sorted(column(noted, "item")) == sorted(KNOWN)
+    with pytest.raises(ValueError, match="without a ledger"):
+        contents(Index.open(spark, index.path, secret))

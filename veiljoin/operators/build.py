@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from veiljoin.errors import WrongModeError
 from veiljoin.functions.labels import encrypt_label
 from veiljoin.operators.records import latest_per_item, reject_reason, screen
-from veiljoin.operators.tokens import attach_tokens
+from veiljoin.operators.tokens import attach_tokens, recall_tokens
 from veiljoin.secret import Secret
 from veiljoin.settings import IndexSettings
-from veiljoin.storage import paths
 from veiljoin.storage.index import Index, Shard, live_count
-from veiljoin.storage.tables import materialize, write_table
+from veiljoin.storage.ledger import add_keys, has_keys, read_keys
+from veiljoin.storage.tables import materialize
 
-_WRITE_DEFAULTS = {
+_DEFAULTS = {
     "label": "CAST(NULL AS BINARY)",
     "seq": "CAST(NULL AS BIGINT)",
     "change_id": "CAST(NULL AS BIGINT)",
@@ -80,7 +80,7 @@ def replace_contents(
     if expected_rows is None:
         expected_rows = records.count()
     index = sized(index, expected_rows)
-    return index.commit(write_shards(index, accepted, expected_rows))
+    return index.commit(write_shards(index, accepted, expected_rows, recall=True))
 
 
 def clear(index: Index) -> Index:
@@ -126,19 +126,28 @@ def accept_records(
     return accepted.select(*[name for name in ("item", "label", "seq") if name in records.columns])
 
 
-def tokenize_writes(index: Index, writes: DataFrame, *, reused: bool = False) -> DataFrame:
-    """One deciding write per item, with its ``token`` and ``label_key``.
+def tokenize_writes(
+    index: Index, writes: DataFrame, *, store: bool = True, recall: bool = False
+) -> DataFrame:
+    """One deciding write per item, with its ``token`` and ``label_key``, noted in any ledger.
 
-    The result goes into the index's ledger if it has one. Without a ledger it is stored only if
-    it will be ``reused``, so the curve work is never done twice.
+    Args:
+        store: Keep the result in scratch space. Only a caller that reads it once can do without.
+        recall: Take known items' tokens from the ledger. That reads the whole ledger, so it pays
+            for writes about as large as the index and not for small edits.
     """
-    keyed = attach_tokens(latest_per_item(writes), index.secret).drop("fingerprint")
-    for name, default in _WRITE_DEFAULTS.items():
-        if name not in writes.columns:
-            keyed = keyed.withColumn(name, F.expr(default))
+    latest = latest_per_item(writes)
+    if recall and has_keys(index):
+        keyed = recall_tokens(latest, index.secret, read_keys(index))
+    else:
+        keyed = attach_tokens(latest, index.secret).withColumn("is_new", F.lit(True))
+    absent = {name: F.expr(sql) for name, sql in _DEFAULTS.items() if name not in writes.columns}
+    keyed = keyed.drop("fingerprint").withColumns(absent)
+    if store or index.ledger is not None:
+        keyed = materialize(keyed, "writes")
     if index.ledger is not None:
-        return write_table(keyed, f"{index.ledger}/{index.key_id}/{paths.unique_name()}")
-    return materialize(keyed, "writes") if reused else keyed
+        add_keys(index, keyed.where("is_new"))
+    return keyed.drop("is_new")
 
 
 def seal(index: Index, writes: DataFrame) -> DataFrame:
@@ -150,7 +159,10 @@ def seal(index: Index, writes: DataFrame) -> DataFrame:
     return writes.withColumn("label_ct", ciphertext)
 
 
-def write_shards(index: Index, accepted: DataFrame, expected_rows: int) -> dict[str, Shard]:
+def write_shards(
+    index: Index, accepted: DataFrame, expected_rows: int, *, recall: bool = False
+) -> dict[str, Shard]:
     """Write accepted records as fresh shards, ready to be committed."""
-    entries = seal(index, index.addressed(tokenize_writes(index, accepted)))
+    keyed = tokenize_writes(index, accepted, store=False, recall=recall)
+    entries = seal(index, index.addressed(keyed))
     return index.write_segment(entries.withColumn("key_delta", live_count()), expected_rows)

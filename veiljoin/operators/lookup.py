@@ -17,6 +17,7 @@ from veiljoin.operators.export import changes_between
 from veiljoin.operators.records import has_item
 from veiljoin.operators.skew import salted_join
 from veiljoin.operators.tokens import marked_secret, token_table
+from veiljoin.storage import ledger
 from veiljoin.storage.index import Index
 
 
@@ -121,7 +122,8 @@ def trace_items(index: Index, rows: DataFrame) -> DataFrame:
 
     They are null for a token that was written while no ledger was kept.
     """
-    return rows.join(index.ledger_keys(), "token", "left")
+    keys = index.addressed(ledger.read_keys(index)).drop("bucket")
+    return rows.join(keys, "token", "left")
 
 
 def contents(index: Index, *, binary: bool = False, with_removals: bool = False) -> DataFrame:

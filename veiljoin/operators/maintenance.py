@@ -68,14 +68,14 @@ def upsert(
     if keep_newer and "seq" not in records.columns:
         raise ValueError("keep_newer needs a seq column")
     accepted = accept_records(index, records, quarantine=quarantine, truncate=truncate)
-    edits = tokenize_writes(index, accepted, reused=True)
+    edits = tokenize_writes(index, accepted)
     return apply_edits(index, edits, ordered=keep_newer, progress=progress)
 
 
 def remove(index: Index, items: DataFrame, *, strict: bool = True) -> Update:
     """Delete items. In strict mode an item that is not held fails the call and nothing changes."""
     removals = with_items(items).selectExpr("item", "true AS removed")
-    return apply_edits(index, tokenize_writes(index, removals, reused=True), strict=strict)
+    return apply_edits(index, tokenize_writes(index, removals), strict=strict)
 
 
 def apply_changes(
@@ -90,7 +90,7 @@ def apply_changes(
     accepted = screen(changes, change_reject_reason(index.settings.label_width or None), quarantine)
     label = [f"if(op = '{REMOVE}', NULL, label) AS label"] if index.settings.labeled else []
     writes = accepted.selectExpr("item", "change_id", f"op = '{REMOVE}' AS removed", *label)
-    edits = tokenize_writes(index, writes, reused=True)
+    edits = tokenize_writes(index, writes)
     return apply_edits(index, edits, ordered=True, progress=progress)
 
 

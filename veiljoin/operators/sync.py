@@ -22,14 +22,15 @@ def sync_to_snapshot(
 ) -> tuple[Index, DataFrame]:
     """Make the index hold exactly the snapshot's records, and check that it does.
 
-    Entries that are already right keep their bytes, so a delta for receivers stays small. Labels
-    compare as text up to the first NUL, or in full if ``binary``.
+    Entries that are already right keep their bytes, so a delta for receivers stays small, and
+    with a ledger only new items cost any curve work. Labels compare as text up to the first NUL,
+    or in full if ``binary``.
 
     Returns the new index and the edits, as stored at ``edits_path``: ``action`` (``insert``,
     ``update`` or ``remove``) by ``token``. The list holds label keys and is the sender's alone.
     """
     accepted = accept_records(index, snapshot, quarantine=quarantine)
-    writes = tokenize_writes(index, accepted, reused=True)
+    writes = tokenize_writes(index, accepted, recall=True)
     index = sized(index, writes.count())
     wanted = index.addressed(writes)
 

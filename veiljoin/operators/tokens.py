@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from veiljoin.functions import oprf
 from veiljoin.functions.digests import fingerprint
@@ -33,6 +34,16 @@ def attach_tokens(rows: DataFrame, secret: Secret, party: oprf.Party = None) ->
     return split_output(rows, oprf.keyed_output("fingerprint", secret, party))
 
 
+def recall_tokens(rows: DataFrame, secret: Secret, known: DataFrame) -> DataFrame:
+    """Like `attach_tokens`, but computing only what ``known`` lacks, which ``is_new`` marks."""
+    outputs = known.select(
+        fingerprint("item").alias("fingerprint"), F.concat("token", "label_key").alias("_known")
+    )
+    joined = rows.join(outputs, "fingerprint", "left").withColumn("is_new", F.isnull("_known"))
+    computed = oprf.keyed_output(F.when(F.col("is_new"), F.col("fingerprint")), secret)
+    return split_output(joined, F.coalesce("_known", computed)).drop("_known")
+
+
 def tokenize(rows: DataFrame, secret: Secret) -> DataFrame:
     """Add ``fingerprint``, ``token`` and ``label_key`` to every row that has an item.
 

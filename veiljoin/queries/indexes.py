@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from veiljoin.errors import ReadOnlyIndexError
 from veiljoin.functions.digests import lower_hex
 from veiljoin.operators import audits, build, maintenance
+from veiljoin.operators.exchange import Receiver, answer_request
 from veiljoin.operators.export import apply_delta, export_index, save_copy, write_delta
 from veiljoin.operators.lookup import (
     changed_answers,
@@ -37,6 +38,7 @@ from veiljoin.queries.tables import (
 from veiljoin.secret import Secret
 from veiljoin.session import in_parallel
 from veiljoin.settings import IndexSettings
+from veiljoin.storage import ledger
 from veiljoin.storage.index import Index
 from veiljoin.storage.scratch import scratch_path
 
@@ -170,7 +172,7 @@ def index_remove(spark: SparkSession, data_dir: str) -> DataFrame:
     removals = load(spark, data_dir, "sender_changes").where("op = 'remove'")
     update = maintenance.remove(index, removals, strict=False)
     updated = update.index.reopen()
-    answers = look_up(updated.ledger_keys(), updated).join(update.outcomes(), "item", "left")
+    answers = look_up(ledger.read_keys(updated), updated).join(update.outcomes(), "item", "left")
     return answers.selectExpr("item", "coalesce(outcome, 'kept') AS outcome", "found", "label")
 
 
@@ -425,12 +427,18 @@ def rotate_secret(spark: SparkSession, data_dir: str) -> DataFrame:
         index = sender_index(records, LABELED, old_secret)
         return index, build.rotate_secret(index, records, new_secret).reopen()
 
-    (old, new), old_tokens, new_tokens = in_parallel(
-        spark,
-        build_then_rotate,
-        lambda: exchange_tokens(probes, old_secret),
-        lambda: exchange_tokens(probes, new_secret),
-    )
+    def ask_under_both() -> list[DataFrame]:
+        folder = scratch_path(spark, "exchange")
+        receiver = Receiver(spark, f"{folder}/receiver", Secret.generate())
+        receiver.blind(probes)
+        receiver.write_request(f"{folder}/request")
+        tokens = []
+        for name, secret in (("old", old_secret), ("new", new_secret)):
+            response = answer_request(spark, f"{folder}/request", f"{folder}/{name}", secret)
+            tokens.append(receiver.read_response(response, name))
+        return tokens
+
+    (old, new), (old_tokens, new_tokens) = in_parallel(spark, build_then_rotate, ask_under_both)
     found_old = look_up(old_tokens, old).selectExpr("item", "found AS found_old")
     stale = look_up(old_tokens, new, allow_stale=True).selectExpr("item", "found AS found_stale")
     found_new = look_up(new_tokens, new).selectExpr("item", "found AS found_new", "label")

@@ -21,12 +21,21 @@ from veiljoin.storage.tables import write_table
 RECORD_SCHEMA = "item string, label string, seq bigint"
 
 # Possessive quantifiers keep the match linear and off the stack, however long a field is.
-_FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_FIELD = '(?:"([^"]*+(?:""[^"]*+)*+)"|([^",]*+))'
 
 
-def _value(raw: Column, data_type: DataType) -> Column:
-    inner = F.replace(F.substring(raw, 2, F.length(raw) - 2), F.lit('""'), F.lit('"'))
-    text = F.when(raw.startswith('"'), inner).otherwise(raw)
+def _fields(line: Column, count: int) -> Column:
+    """A line's unquoted fields and one empty extra; fewer if it is not exactly ``count`` fields.
+
+    One match both checks the line and ends each field with a line feed, which no line contains.
+    """
+    pattern = rf"\A{','.join([_FIELD] * count)}\z"
+    contents = "".join(f"${2 * place + 1}${2 * place + 2}\n" for place in range(count))
+    unquoted = F.replace(F.regexp_replace(line, pattern, contents), F.lit('""'), F.lit('"'))
+    return F.split(unquoted, "\n")
+
+
+def _typed(text: Column, data_type: DataType) -> Column:
     if isinstance(data_type, IntegralType):
         return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast(data_type))
     return text.try_cast(data_type)
@@ -39,22 +48,17 @@ def parse_csv_lines(lines: DataFrame, schema: str = RECORD_SCHEMA) -> DataFrame:
     """
     columns = StructType.fromDDL(schema)
     line, fields = F.col("line"), F.col("_fields")
-    split = F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"),
-        F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1),
-    )
-    raw = [F.get(fields, place) for place in range(len(columns))]
-    values = {column.name: _value(field, column.dataType) for column, field in zip(columns, raw)}
+    values = {c.name: _typed(F.get(fields, place), c.dataType) for place, c in enumerate(columns)}
 
-    reason = F.when(fields.isNull(), "bad_quoting")
-    reason = reason.when(F.size(fields) != len(columns), "wrong_field_count")
+    is_well_quoted = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    malformed = F.when(is_well_quoted, "wrong_field_count").otherwise("bad_quoting")
+    reason = F.when(F.size(fields) <= len(columns), malformed)
     for column in columns:
         if not isinstance(column.dataType, StringType):
             reason = reason.when(values[column.name].isNull(), f"bad_{column.name}")
-    is_header = F.array(*[F.btrim(field, F.lit('"')) for field in raw]) == F.lit(columns.names)
     return (
-        lines.withColumn("_fields", computed_once(split))
-        .where(fields.isNull() | (F.size(fields) != len(columns)) | ~is_header)
+        lines.withColumn("_fields", computed_once(_fields(line, len(columns))))
+        .where(fields != F.lit([*columns.names, ""]))
         .withColumns(values | {"reject_reason": reason})
         .drop("_fields")
     )

@@ -23,8 +23,8 @@ from veiljoin.errors import ReadOnlyIndexError, WrongSecretError
 from veiljoin.functions.digests import digest, lower_hex, prefix
 from veiljoin.secret import Secret
 from veiljoin.session import tuned
-from veiljoin.settings import IndexSettings
-from veiljoin.storage import manifests, paths
+from veiljoin.settings import MAX_TOKEN_BITS, IndexSettings
+from veiljoin.storage import manifests
 from veiljoin.storage.tables import small_table, write_table
 
 ROW_SCHEMA = (
@@ -72,9 +72,8 @@ class Index:
         progress: The last batch folded in from each feed, which makes replays harmless.
         source_version: For an export, the version of the sender's index that it shows.
         coverage: For a partial export, the only buckets it can answer for.
-        ledger: Optional private folder where the sender's writes are kept with their tokens.
-            It lets the sender trace entries back to items without repeating the curve work, and
-            is as sensitive as the records themselves. It is not recorded in the index.
+        ledger: Optional folder where this handle's writes note their items and tokens; see
+            `veiljoin.storage.ledger`. It is not recorded in the index.
     """
 
     spark: SparkSession = field(repr=False)
@@ -168,27 +167,14 @@ class Index:
         """Stored rows, including those that newer segments have superseded."""
         return count_rows(self.shards)
 
-    def ledger_keys(self) -> DataFrame:
-        """``item``, ``token`` and ``label_key`` of every item that the ledger has seen."""
-        if self.ledger is None:
-            raise ValueError(f"{self.path} was opened without a ledger")
-        folder = f"{self.ledger}/{self.secret.key_id}"
-        if not paths.exists(self.spark, folder):
-            return small_table(self.spark, [], "item string, token binary, label_key binary")
-        with tuned(self.spark):
-            writes = self.spark.read.option("recursiveFileLookup", True).parquet(folder)
-        return self.addressed(writes).select("item", "token", "label_key").dropDuplicates(["token"])
-
     def addressed(self, keys: DataFrame) -> DataFrame:
         """Cut ``token`` to this index's width and add the ``bucket`` that each key belongs in."""
         settings = self.settings
         source = digest("item") if settings.routing == "digest" else lower_hex("token")
-        return keys.withColumns(
-            {
-                "token": F.substring("token", 1, settings.token_bits // 8),
-                "bucket": prefix(source, settings.prefix_len or 1),
-            }
-        )
+        keys = keys.withColumn("bucket", prefix(source, settings.prefix_len or 1))
+        if settings.token_bits == MAX_TOKEN_BITS:
+            return keys
+        return keys.withColumn("token", F.substring("token", 1, settings.token_bits // 8))
 
     def entries(self, keys: DataFrame | None = None) -> DataFrame:
         """The live entries; see `latest` for ``keys``."""
