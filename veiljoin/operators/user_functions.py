@@ -85,7 +85,7 @@ def map_buckets(
         return bucketed.drop("hash_item").groupBy("bucket").applyInArrow(apply, struct)
 
     sizes = bucketed.groupBy("bucket").agg(F.expr(f"ceil(count(*) / {rows_per_slice}) AS _slices"))
-    sliced = bucketed.join(F.broadcast(sizes), "bucket").select(
+    sliced = bucketed.join(F.broadcast(sizes), "bucket", "left").select(
         *columns, "bucket", F.expr("pmod(xxhash64(hash_item), _slices) AS _slice")
     )
     partial = sliced.groupBy("bucket", "_slice").applyInArrow(apply, struct)
