@@ -11,8 +11,18 @@ import pytest
 
 from tests.model import bucket, digest
 from tests.support import column, items_of, pairs, physical_plan, records_of, session_settings
-from veiljoin import IndexSettings, Secret, look_up, matches, misses, publish_index
-from veiljoin.errors import WrongSecretError
+from veiljoin import (
+    IndexSettings,
+    Secret,
+    build_index,
+    look_up,
+    matches,
+    misses,
+    publish_index,
+    remove,
+)
+from veiljoin.errors import StaleVersionError, WrongSecretError
+from veiljoin.operators.bulk_lookup import bulk_look_up, save_bucketed
 from veiljoin.operators.tokens import token_table, tokenize
 from veiljoin.plans import lookups
 from veiljoin.plans.lookups import exchange_tokens, lookup_values, private_intersect, private_lookup
@@ -133,6 +143,23 @@ def test_tokens_are_broadcast_only_up_to_the_limit(
         assert pairs(found) == {f"item{number}": f"label{number}" for number in range(300, 400)}
 
 
+def test_a_bucketed_copy_is_joined_without_being_shuffled(spark, folder, secret):
+    built = build_index(records_of(spark, LABELS), f"{folder}/index", secret, IndexSettings(8, 96))
+    index = remove(built, items_of(spark, ["item300"])).index
+    tokens = token_table(items_of(spark, [f"item{number}" for number in range(300, 500)]), secret)
+    save_bucketed(index, "bucketed_entries", f"{folder}/table")
+    try:
+        with session_settings(spark, NO_AUTOMATIC_BROADCAST):
+            answers = bulk_look_up(tokens, index, "bucketed_entries")
+            plan = physical_plan(answers)
+            assert plan.count("Exchange") == 1 and "Bucketed: true" in plan
+            assert sorted(answers.collect()) == sorted(look_up(tokens, index).collect())
+        with pytest.raises(StaleVersionError):
+            bulk_look_up(tokens, built, "bucketed_entries")
+    finally:
+        spark.sql("DROP TABLE bucketed_entries")
+
+
 def test_the_curve_runs_once_per_plan_and_the_secret_stays_out_of_it(spark, secret):
     keyed = tokenize(records_of(spark, LABELS), secret)
     joined = keyed.join(small_table(spark, [(b"t",)], "token binary"), "token")

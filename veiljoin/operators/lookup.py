@@ -29,7 +29,15 @@ def _opened(rows: DataFrame, index: Index, binary: bool) -> DataFrame:
     return rows.drop("token", "label_key", "label_ct")
 
 
-def _refuse_stale(tokens: DataFrame, index: Index) -> None:
+def join_entries(keys: DataFrame, entries: DataFrame, index: Index, binary: bool) -> DataFrame:
+    """Join addressed keys to an index's entries, and decrypt the labels of the hits only."""
+    held = entries.selectExpr("token", "token AS _hit", "label_ct")
+    answers = keys.join(held, "token", "left").withColumn("found", F.isnotnull("_hit"))
+    return _opened(answers.drop("_hit"), index, binary)
+
+
+def refuse_stale(tokens: DataFrame, index: Index) -> None:
+    """Fail if the tokens are known to come from another secret than the index's."""
     if marked_secret(tokens, "token") not in (None, index.key_id):
         raise WrongSecretError(f"the tokens were not made under the secret of {index.path}")
 
@@ -46,11 +54,9 @@ def look_up(
     so they are refused unless ``allow_stale``.
     """
     if not allow_stale:
-        _refuse_stale(tokens, index)
+        refuse_stale(tokens, index)
     keys = index.addressed(tokens)
-    entries = index.entries(keys).selectExpr("token", "token AS _hit", "label_ct")
-    answers = keys.join(entries, "token", "left").withColumn("found", F.isnotnull("_hit"))
-    return _opened(answers.drop("_hit"), index, binary)
+    return join_entries(keys, index.entries(keys), index, binary)
 
 
 def matches(tokens: DataFrame, index: Index, *, binary: bool = False) -> DataFrame:
@@ -82,7 +88,7 @@ def changed_answers(tokens: DataFrame, old: Index, new: Index) -> DataFrame:
 
     Adds ``outcome`` (``gained``, ``lost`` or ``relabeled``), ``old_label`` and ``new_label``.
     """
-    _refuse_stale(tokens, new)
+    refuse_stale(tokens, new)
     changed = new.addressed(tokens).join(changes_between(old, new), "token")
     labels = {
         "old_label": label_text(decrypt_label("old_ct", "label_key")),
