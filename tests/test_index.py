@@ -69,7 +69,7 @@ def test_the_stored_index_holds_no_item_label_key_or_secret(spark, index, secret
     private = [b"first-item", b"first-label", bytes.fromhex(digest("first-item")), keys.label_key]
     for value in [*private, secret.seed]:
         assert value not in stored and value.hex().encode() not in stored
-    assert {len(sealed) for sealed in column(index.entries(), "label_ct")} == {12 + 12 + 16}
+    assert {len(encrypted) for encrypted in column(index.entries(), "label_ct")} == {12 + 12 + 16}
 
 
 def test_invalid_records_are_quarantined_once_with_their_reason(spark, folder, secret):
@@ -119,13 +119,13 @@ def test_data_of_the_wrong_mode_is_refused(spark, folder, secret, index):
 
 
 def test_an_upsert_writes_only_its_items_and_with_fresh_nonces(spark, secret, index):
-    before, sealed = files_under(index.path), pairs(index.entries(), "token", "label_ct")
+    before, encrypted = files_under(index.path), pairs(index.entries(), "token", "label_ct")
     update = upsert(index, records_of(spark, {"b": "2", "d": "4"}))
     assert pairs(update.outcomes(), value="outcome") == {"b": "overwritten", "d": "inserted"}
     assert (update.index.reopen().key_count, update.index.row_count) == (4, 5)
     assert before.items() <= files_under(index.path).items()
-    resealed = pairs(update.index.entries(), "token", "label_ct")
-    assert sum(resealed[token] != old for token, old in sealed.items()) == 1
+    reencrypted = pairs(update.index.entries(), "token", "label_ct")
+    assert sum(reencrypted[token] != old for token, old in encrypted.items()) == 1
     assert labels_in(index, secret, KNOWN) == FIRST
 
 
@@ -168,6 +168,20 @@ def test_a_stop_before_the_commit_leaves_the_old_version_and_a_rerun_finishes(
     assert replayed.index == merged and set(column(replayed.outcomes(), "outcome")) == {"stale"}
 
 
+def test_rows_that_are_no_change_are_quarantined_with_their_reason(spark, folder, index):
+    rows = [(1, "UPSERT", "d", ""), (2, "remove", "", ""), (3, "upsert", "d", "x" * 13)]
+    log = changes_of(spark, [*rows, (None, "upsert", "d", "")])
+    assert apply_changes(index, log, quarantine=f"{folder}/q").index == index
+    reasons = pairs(spark.read.parquet(f"{folder}/q"), "change_id", "reject_reason")
+    assert reasons == {1: "unknown_op", 2: "empty_item", 3: "label_too_long", None: "no_change_id"}
+
+
+def test_numeric_items_are_asked_for_as_their_text(spark, index):
+    held = upsert(index, records_of(spark, {"7": "", "08": ""})).index
+    numbers = spark.range(7, 9).withColumnRenamed("id", "item")
+    assert pairs(contains(held, numbers), value="present") == {"7": True, "8": False}
+
+
 def test_a_write_from_an_outdated_version_is_refused(spark, index):
     upsert(index, records_of(spark, {"d": "4"}))
     with pytest.raises(StaleVersionError):

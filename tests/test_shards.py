@@ -120,14 +120,14 @@ def test_the_audit_finds_every_kind_of_damage_and_the_repair_mends_only_that(spa
     records = records_of(spark, LABELS)
     index = build_index(records, folder, secret, SHARD_SETTINGS)
     index = upsert(index, records_of(spark, {"e": "E", "f": "F"})).index
-    sealed = index.entries().where(f"bucket = '{bucket('d')}'").first().label_ct
+    encrypted = index.entries().where(f"bucket = '{bucket('d')}'").first().label_ct
 
     # The damage is made up for the test.
     _newest_file(index, "a").unlink()
     _newest_file(index, "b").write_bytes(b"junk" * 100)
     _newest_file(index, "c").write_bytes(b"")
     flipped = _newest_file(index, "d")
-    flipped.write_bytes(flipped.read_bytes().replace(sealed, sealed[::-1], 1))
+    flipped.write_bytes(flipped.read_bytes().replace(encrypted, encrypted[::-1], 1))
     _newest_file(index, "e").unlink()
 
     damaged = files_under(folder)

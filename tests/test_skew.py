@@ -23,6 +23,15 @@ def test_the_rows_are_those_of_the_plain_join(sides, how):
     assert_same_rows(salted.collect(), rows.join(per_key, "key", how).collect())
 
 
+def test_key_types_may_differ_and_rows_may_hold_maps(sides):
+    rows, per_key = sides
+    narrow = rows.selectExpr("id", "CAST(key AS INT) AS key")
+    expected = rows.join(per_key, "key", "left").select("id", "value").collect()
+    for side in (narrow, narrow.withColumn("tags", F.create_map("id", "key"))):
+        salted = salted_join(side, per_key, ["key"], rows_per_slice=100)
+        assert_same_rows(salted.select("id", "value").collect(), expected)
+
+
 def test_a_key_with_half_the_rows_is_shared_between_tasks(spark, sides):
     with session_settings(spark, SHUFFLE_ONLY):
         joined = salted_join(*sides, ["key"], rows_per_slice=100)

@@ -33,7 +33,7 @@ def label_text(label: Column | str) -> Column:
 
 
 def encrypt_label(label: Column | str, label_key: Column | str, width: Column | int) -> Column:
-    """Pad a label and seal it with AES-GCM: a fresh nonce, the masked label, then the tag."""
+    """Pad a label and encrypt it with AES-GCM: a fresh nonce, the masked label, then the tag."""
     return F.aes_encrypt(pad_label(label, width), label_key, F.lit("GCM"))
 
 

@@ -100,9 +100,9 @@ def verify_shards(index: Index) -> DataFrame:
 def _decode_files(index: Index, rows: DataFrame) -> DataFrame:
     """Per file: the ``sound_rows`` of the shape that the settings call for, and ``live_rows``."""
     settings = index.settings
-    sealed_bytes = settings.label_width + NONCE_BYTES + TAG_BYTES if settings.labeled else "NULL"
+    ct_bytes = settings.label_width + NONCE_BYTES + TAG_BYTES if settings.labeled else "NULL"
     well_formed = f"""octet_length(token) = {settings.token_bits // 8} AND removed IS NOT NULL
-                      AND octet_length(label_ct) <=> if(removed, NULL, {sealed_bytes})"""
+                      AND octet_length(label_ct) <=> if(removed, NULL, {ct_bytes})"""
     files = rows.groupBy("bucket", "name").agg(
         F.expr(f"count_if({well_formed}) AS sound_rows"),
         F.expr("count_if(NOT removed) AS live_rows"),
@@ -206,7 +206,7 @@ def collision_report(records: DataFrame, probes: DataFrame, widths: Sequence[int
 def label_rewrites(records: DataFrame, changes: DataFrame, label_width: int) -> DataFrame:
     """Items written with several labels under one secret: ``write_count`` and ``label_count``.
 
-    Every write of an item is sealed under the same key, so these are both the conflicts in the
+    Every write of an item is encrypted under the same key, so these are both the conflicts in the
     source and the only items whose labels a repeated nonce could expose.
     """
     upserts = changes.where(F.col("op") == UPSERT).select("change_id", "item", "label").distinct()

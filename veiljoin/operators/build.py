@@ -1,7 +1,7 @@
 """Building an index from a sender's records.
 
 A build is two shuffles. The first reduces the records to one per item, which also spreads the
-curve work evenly; the second sorts the sealed entries into their shards.
+curve work evenly; the second sorts the encrypted entries into their shards.
 """
 
 from __future__ import annotations
@@ -150,12 +150,12 @@ def tokenize_writes(
     return keyed.drop("is_new")
 
 
-def seal(index: Index, writes: DataFrame) -> DataFrame:
+def encrypt_writes(index: Index, writes: DataFrame) -> DataFrame:
     """Add ``label_ct``: the label under its item's own key, for the rows that carry one."""
     ciphertext = F.lit(None).cast("binary")
     if index.settings.labeled:
-        sealed = encrypt_label("label", "label_key", index.settings.label_width)
-        ciphertext = F.when(F.expr("NOT removed"), sealed)
+        encrypted = encrypt_label("label", "label_key", index.settings.label_width)
+        ciphertext = F.when(F.expr("NOT removed"), encrypted)
     return writes.withColumn("label_ct", ciphertext)
 
 
@@ -164,5 +164,5 @@ def write_shards(
 ) -> dict[str, Shard]:
     """Write accepted records as fresh shards, ready to be committed."""
     keyed = tokenize_writes(index, accepted, store=False, recall=recall)
-    entries = seal(index, index.addressed(keyed))
+    entries = encrypt_writes(index, index.addressed(keyed))
     return index.write_segment(entries.withColumn("key_delta", live_count()), expected_rows)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from veiljoin.errors import MissingItemsError, WrongModeError, WrongSecretError
 from veiljoin.functions.labels import decrypt_label, label_text
 from veiljoin.operators.export import changes_between
-from veiljoin.operators.records import has_item
+from veiljoin.operators.records import has_item, with_standard_types
 from veiljoin.operators.skew import salted_join
 from veiljoin.operators.tokens import marked_secret, token_table
 from veiljoin.storage import ledger
@@ -72,7 +72,7 @@ def misses(tokens: DataFrame, index: Index) -> DataFrame:
 def answer_probes(probes: DataFrame, answers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Give every probe row its item's answer from `look_up`. A probe without an item is a miss."""
     hits = answers.where("found").drop("bucket")
-    return salted_join(probes, hits, [*by, "item"]).fillna({"found": False})
+    return salted_join(with_standard_types(probes), hits, [*by, "item"]).fillna({"found": False})
 
 
 def summarize_matches(tokens: DataFrame, index: Index) -> DataFrame:

@@ -13,7 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from veiljoin.errors import MissingItemsError
-from veiljoin.operators.build import accept_records, check_mode, seal, sized, tokenize_writes
+from veiljoin.operators.build import (
+    accept_records,
+    check_mode,
+    encrypt_writes,
+    sized,
+    tokenize_writes,
+)
 from veiljoin.operators.records import REMOVE, change_reject_reason, screen, with_items
 from veiljoin.storage import paths
 from veiljoin.storage.index import Index, Shard, count_rows, deciding_rows, live_count
@@ -124,7 +130,7 @@ def apply_edits(
         .where(takes_effect)
         .withColumn("key_delta", F.expr("CAST(NOT removed AS INT) - CAST(held AS INT)"))
     )
-    patch = index.write_segment(seal(index, effective), edit_count)
+    patch = index.write_segment(encrypt_writes(index, effective), edit_count)
 
     without_effect = edit_count - count_rows(patch)
     if strict and without_effect:

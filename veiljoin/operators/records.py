@@ -73,7 +73,8 @@ def change_reject_reason(label_width: int | None = None) -> Column:
     """Why a row of a change log is no change, or null. A removal's label does not matter."""
     op = F.col("op")
     return (
-        F.when(op == UPSERT, reject_reason(label_width))
+        F.when(F.isnull("change_id"), "no_change_id")
+        .when(op == UPSERT, reject_reason(label_width))
         .when(op == REMOVE, reject_reason())
         .otherwise("unknown_op")
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veiljoin.session import shuffle_partitions
@@ -30,7 +30,9 @@ def salted_join(
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted from the left")
-    key = F.xxhash64(*on).alias("_key")
+    # Equal keys of different types hash differently, so both sides hash them as the rows' types.
+    key = F.xxhash64(*[F.col(c).try_cast(rows.schema[c].dataType) for c in on]).alias("_key")
+    content = F.xxhash64(*[f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind])
     most_slices = 4 * shuffle_partitions(rows.sparkSession)
     hot_keys = (
         rows.groupBy(key)
@@ -41,10 +43,10 @@ def salted_join(
         .selectExpr("_key", f"least(ceil(count / {rows_per_slice}), {most_slices}) AS _slices")
     )
 
-    def with_slice(side: DataFrame, slice_of_row) -> DataFrame:
+    def with_slice(side: DataFrame, slice_of_row: Column) -> DataFrame:
         counted = side.select("*", key).join(F.broadcast(hot_keys), "_key", "left")
         return counted.withColumn("_slice", slice_of_row).drop("_key", "_slices")
 
-    left = with_slice(rows, F.coalesce(F.pmod(F.xxhash64(*rows.columns), "_slices"), F.lit(0)))
+    left = with_slice(rows, F.coalesce(F.pmod(content, "_slices"), F.lit(0)))
     right = with_slice(per_key, F.expr("explode(sequence(0L, coalesce(_slices, 1) - 1))"))
     return left.join(right, [*on, "_slice"], how).drop("_slice")

@@ -63,7 +63,7 @@ def token_table(rows: DataFrame, secret: Secret) -> DataFrame:
 
 
 def encrypt_records(records: DataFrame, secret: Secret, label_width: int) -> DataFrame:
-    """Swap each record's item and label for its ``token`` and a freshly sealed ``label_ct``."""
-    sealed = encrypt_label("label", "label_key", label_width)
-    keyed = tokenize(records, secret).withColumn("label_ct", sealed)
+    """Swap each record's item and label for its ``token`` and a freshly encrypted ``label_ct``."""
+    encrypted = encrypt_label("label", "label_key", label_width)
+    keyed = tokenize(records, secret).withColumn("label_ct", encrypted)
     return keyed.drop("item", "label", "fingerprint", "label_key")

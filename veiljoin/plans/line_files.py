@@ -116,8 +116,8 @@ def prepare_senders(
     accepted = described.where("accepted")
     if not accepted.isEmpty():
         build = manifests.segment_name(catalog.version + 1)
-        sealed = _seal_records(records, accepted.where("mode != 'empty'"), secret)
-        entries = write_table(sealed, f"{catalog.path}/entries/build={build}", partition_by=_SET)
+        encrypted = _encrypted_entries(records, accepted.where("mode != 'empty'"), secret)
+        entries = write_table(encrypted, f"{catalog.path}/entries/build={build}", partition_by=_SET)
         counts = entries.groupBy(*_SET).agg(F.count("*").alias("key_count"))
         counted = accepted.join(counts, _SET, "left").fillna({"key_count": 0})
         write_table(counted, f"{catalog.path}/settings/build={build}")
@@ -127,7 +127,7 @@ def prepare_senders(
     return catalog, catalog.settings().unionByName(refused)
 
 
-def _seal_records(records: DataFrame, settings: DataFrame, secret: Secret) -> DataFrame:
+def _encrypted_entries(records: DataFrame, settings: DataFrame, secret: Secret) -> DataFrame:
     numbered = records.selectExpr(*_SET, "item", "label", "line_no AS seq")
     sized = salted_join(numbered, settings.select(*_SET, "label_width"), _SET, "inner")
     keyed = attach_tokens(latest_per_item(sized, [*_SET, "label_width"]), secret, party="set_id")

@@ -93,8 +93,8 @@ def unblind_responses(
 def encrypt_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encrypt every record's label, and show per item that neither length nor repetition leaks."""
     records = screen(load(spark, data_dir, "sender_records"), reject_reason(LABEL_WIDTH))
-    sealed = encrypt_records(records, Secret.generate(), LABEL_WIDTH).select("seq", "label_ct")
-    checked = records.join(materialize(sealed, "ciphertexts"), "seq")
+    encrypted = encrypt_records(records, Secret.generate(), LABEL_WIDTH).select("seq", "label_ct")
+    checked = records.join(materialize(encrypted, "ciphertexts"), "seq")
     size = F.octet_length("label_ct")
     padded_hex = F.hex(pad_label("label", LABEL_WIDTH))
     return checked.groupBy("item").agg(
