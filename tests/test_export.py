@@ -80,6 +80,15 @@ def test_a_delta_covers_a_replacement_and_applies_only_in_sequence(spark, folder
     assert current.key_count == 1
 
 
+def test_a_delta_between_separate_builds_is_not_taken_as_already_applied(spark, folder, secret):
+    old, new = (
+        publish_index(records_of(spark, {name: "x"}), f"{folder}/{name}", secret, IndexSettings(8))
+        for name in ("old", "new")
+    )
+    write_delta(old, new, f"{folder}/delta")
+    assert labels_in(apply_delta(old, f"{folder}/delta"), secret, ["old", "new"]) == {"new": "x"}
+
+
 def test_a_partial_export_answers_its_tokens_and_refuses_the_rest(spark, folder, secret):
     whole = publish_index(records_of(spark, LABELS), f"{folder}/whole", secret, IndexSettings(8))
     wanted = needed_buckets(token_table(items_of(spark, ["item3", "absent"]), secret), whole)

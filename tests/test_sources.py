@@ -177,6 +177,12 @@ def test_trial_sets_have_distinct_items_and_the_exact_overlap(spark, sender, rec
     assert all(len(item) == 5 and item.isalpha() for item in held | asked)
 
 
+@pytest.mark.parametrize("length", [6, 8, 9, 200])
+def test_trial_items_and_labels_have_the_chosen_length(spark, length):
+    rows = TrialSets(30, 0, 0, label_length=length, item_length=length).sender(spark).collect()
+    assert {len(text) for row in rows for text in row} == {length}
+
+
 def test_trial_files_follow_the_seed_and_only_the_sender_has_a_header(spark, tmp_path):
     def write(name, **shape):
         write_trial_sets(spark, TrialSets(20, 10, 5, **shape), f"{tmp_path}/{name}")

@@ -26,4 +26,4 @@ class ExchangeError(ValueError):
 
 
 class StaleVersionError(RuntimeError):
-    """A write started from a version that is no longer the newest."""
+    """A write, delta or copy belongs to another version of the index."""

@@ -82,7 +82,8 @@ def count_in_bins(
     schema = f"bin int, upper_bound {rows.schema[column].dataType.simpleString()}"
     bins = small_table(rows.sparkSession, list(enumerate(bounds, start=1)), schema)
     counts = (
-        rows.withColumn("bin", bin_number(F.col(column), bounds))
+        rows.where(F.isnotnull(column))
+        .withColumn("bin", bin_number(F.col(column), bounds))
         .groupBy("bin")
         .agg(_row_count(), *[count.alias(name) for name, count in more_counts.items()])
     )

@@ -15,10 +15,6 @@ from veiljoin.operators.lookup import join_entries, refuse_stale
 from veiljoin.storage.index import MAX_ROWS_PER_TASK, Index
 
 
-def _identity(index: Index) -> dict:
-    return {"index": index.path, "version": index.version, "key_id": index.key_id}
-
-
 def save_bucketed(index: Index, table: str, path: str) -> None:
     """Copy this version's entries to a new catalog table at ``path``, bucketed by token."""
     spark = index.spark
@@ -26,7 +22,8 @@ def save_bucketed(index: Index, table: str, path: str) -> None:
         max(spark.sparkContext.defaultParallelism, math.ceil(index.key_count / MAX_ROWS_PER_TASK)),
         int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")),
     )
-    entries = index.entries().select("token", "label_ct").withMetadata("token", _identity(index))
+    entries = index.entries().select("token", "label_ct")
+    entries = entries.withMetadata("token", {"state": index.state})
     writer = entries.repartition(buckets, "token").write.bucketBy(buckets, "token").sortBy("token")
     writer.saveAsTable(table, format="parquet", path=path, compression="none")
 
@@ -35,6 +32,6 @@ def bulk_look_up(tokens: DataFrame, index: Index, table: str, *, binary: bool =
     """The rows of `look_up`, from the copy of this very version that `save_bucketed` made."""
     refuse_stale(tokens, index)
     entries = index.spark.table(table)
-    if entries.schema["token"].metadata != _identity(index):
+    if entries.schema["token"].metadata.get("state") != index.state:
         raise StaleVersionError(f"{table} is no copy of version {index.version} of {index.path}")
     return join_entries(index.addressed(tokens), entries, index, binary)

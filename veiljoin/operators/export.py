@@ -34,7 +34,7 @@ def save_copy(index: Index, path: str, *, compressed: bool | None = None) -> Ind
         settings = replace(settings, compressed=compressed)
     copy = _empty_copy(index, path, settings=settings)
     rows = index.latest().withColumn("key_delta", live_count())
-    return copy.commit(copy.write_segment(rows, index.key_count)).reopen()
+    return copy.commit(copy.write_segment(rows, index.key_count), state=index.state).reopen()
 
 
 def export_index(
@@ -74,7 +74,6 @@ def export_index(
         settings=settings,
         read_only=True,
         progress={},
-        source_version=_sender_version(index),
         coverage=coverage,
         ledger=None,
     )
@@ -82,7 +81,7 @@ def export_index(
     if settings.token_bits < index.settings.token_bits:
         entries = _merge_collisions(entries)
     rows = entries.withColumns({"removed": F.lit(False), "key_delta": F.lit(1)})
-    return export.commit(export.write_segment(rows, index.key_count)).reopen()
+    return export.commit(export.write_segment(rows, index.key_count), state=index.state).reopen()
 
 
 def _merge_collisions(entries: DataFrame) -> DataFrame:
@@ -99,10 +98,6 @@ def needed_buckets(tokens: DataFrame, index: Index) -> list[str]:
     )
 
 
-def _sender_version(index: Index) -> int:
-    return index.version if index.source_version is None else index.source_version
-
-
 def _unshared_rows(index: Index, other: Index) -> DataFrame:
     """The keys in those segments of ``index`` that ``other`` does not read."""
     unshared = {}
@@ -137,6 +132,8 @@ def changes_between(old: Index, new: Index) -> DataFrame:
 
 def write_delta(old: Index, new: Index, path: str) -> DataFrame:
     """Publish `changes_between` two states, so holders of the old export need not refetch it."""
+    if old.coverage is not None or new.coverage is not None:
+        raise ValueError("a delta is taken between whole indexes, not partial exports")
     segment = manifests.segment_name(1)
     delta = write_table(changes_between(old, new).drop("old_ct"), f"{path}/{segment}")
     manifests.commit(
@@ -147,26 +144,25 @@ def write_delta(old: Index, new: Index, path: str) -> DataFrame:
         segment=segment,
         key_id=new.key_id,
         token_bits=new.settings.token_bits,
-        from_version=_sender_version(old),
-        to_version=_sender_version(new),
+        from_state=old.state,
+        to_state=new.state,
     )
     return delta
 
 
 def apply_delta(export: Index, delta_path: str) -> Index:
     """Receiver: bring an export up to date. A delta that is already applied changes nothing."""
-    if not export.read_only:
-        raise ValueError(f"{export.path} is not an export")
+    if not export.read_only or export.settings.routing != "token":
+        raise ValueError(f"{export.path} is not a token-routed export")
     delta = manifests.read(export.spark, delta_path, _DELTA_KIND)
     if delta["key_id"] != export.key_id:
         raise WrongSecretError("the delta belongs to an index under another secret")
     if delta["token_bits"] < export.settings.token_bits:
         raise ValueError("the delta's tokens are shorter than the export's")
-    held = _sender_version(export)
-    if held == delta["to_version"]:
+    if export.state == delta["to_state"]:
         return export
-    if held != delta["from_version"]:
-        raise StaleVersionError(f"the delta starts at version {delta['from_version']}, not {held}")
+    if export.state != delta["from_state"]:
+        raise StaleVersionError(f"the delta does not start from what {export.path} holds")
 
     changes = read_table(export.spark, f"{delta_path}/{delta['segment']}", DELTA_SCHEMA)
     rows = export.addressed(changes).selectExpr(
@@ -177,4 +173,4 @@ def apply_delta(export: Index, delta_path: str) -> Index:
     patch = export.write_segment(rows, changes.count())
     if export.coverage is not None:
         patch = {bucket: patch[bucket] for bucket in export.coverage if bucket in patch}
-    return compact_overdue(export.commit_patch(patch, source_version=delta["to_version"]))
+    return compact_overdue(export.commit_patch(patch, state=delta["to_state"]))

@@ -189,4 +189,4 @@ def _merge_segments(
         segments |= merged.get(bucket, Shard()).segments
         if segments:
             shards[bucket] = Shard(old.key_count, segments)
-    return index.commit(shards)
+    return index.commit(shards, state=index.state)

@@ -24,7 +24,7 @@ from veiljoin.functions.digests import digest, lower_hex, prefix
 from veiljoin.secret import Secret
 from veiljoin.session import tuned
 from veiljoin.settings import MAX_TOKEN_BITS, IndexSettings
-from veiljoin.storage import manifests
+from veiljoin.storage import manifests, paths
 from veiljoin.storage.tables import small_table, write_table
 
 ROW_SCHEMA = (
@@ -70,7 +70,8 @@ class Index:
         key_id: The public name of the secret that the tokens were made under.
         read_only: An export: it answers receivers and refuses the sender's reads and edits.
         progress: The last batch folded in from each feed, which makes replays harmless.
-        source_version: For an export, the version of the sender's index that it shows.
+        state: A random name for the content. Copies, exports and compactions keep it, which is
+            how a delta knows what it applies to.
         coverage: For a partial export, the only buckets it can answer for.
         ledger: Optional folder where this handle's writes note their items and tokens; see
             `veiljoin.storage.ledger`. It is not recorded in the index.
@@ -84,7 +85,7 @@ class Index:
     shards: Mapping[str, Shard] = field(default_factory=dict, repr=False)
     read_only: bool = False
     progress: Mapping[str, int] = field(default_factory=dict)
-    source_version: int | None = None
+    state: str = "empty"
     coverage: list[str] | None = field(default=None, repr=False)
     ledger: str | None = None
     _secret: Secret | None = field(default=None, repr=False)
@@ -140,9 +141,10 @@ class Index:
 
     def reopen(self) -> Index:
         """The newest stored version, loaded afresh; a new index stays as it is until written."""
-        if not self.version and not manifests.versions(self.spark, self.path):
+        newest = manifests.newest_since(self.spark, self.path, self.version)
+        if not newest:
             return self
-        return Index.open(self.spark, self.path, self._secret, ledger=self.ledger)
+        return Index.open(self.spark, self.path, self._secret, version=newest, ledger=self.ledger)
 
     def under(self, secret: Secret) -> Index:
         """This index emptied and keyed to another secret; nothing is stored until a commit."""
@@ -276,7 +278,8 @@ class Index:
         return rows.repartitionById(tasks, task)
 
     def commit(self, shards: Mapping[str, Shard], **changes: Any) -> Index:
-        """Make ``shards`` the content of the next version."""
+        """Make ``shards`` the content of the next version, in a new ``state`` unless given."""
+        changes.setdefault("state", paths.unique_name())
         new = replace(self, version=self.version + 1, shards=dict(shards), **changes)
         manifests.commit(
             self.spark,
@@ -287,7 +290,7 @@ class Index:
             key_id=new.key_id,
             read_only=new.read_only,
             progress=new.progress,
-            source_version=new.source_version,
+            state=new.state,
             coverage=new.coverage,
             shards={bucket: asdict(shard) for bucket, shard in new.shards.items()},
         )

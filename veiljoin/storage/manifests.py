@@ -24,6 +24,13 @@ def versions(spark: SparkSession, folder: str) -> list[int]:
     return [int(name.removesuffix(".json")) for name in names]
 
 
+def newest_since(spark: SparkSession, folder: str, version: int) -> int:
+    """Step forward from a known version, which spares listing a long history."""
+    while paths.exists(spark, _manifest_path(folder, version + 1)):
+        version += 1
+    return version
+
+
 def read(spark: SparkSession, folder: str, kind: str, version: int | None = None) -> dict[str, Any]:
     """The manifest of one version of a table of the given kind, by default the newest."""
     if version is None:

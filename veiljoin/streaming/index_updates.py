@@ -27,8 +27,9 @@ def stream_upserts(
     """Fold arriving records into the index, which need not be stored yet."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        nonlocal index
         rejects = subfolder(quarantine, f"batch={batch_id}")
-        upsert(index.reopen(), batch, keep_newer=True, quarantine=rejects)
+        index = upsert(index.reopen(), batch, keep_newer=True, quarantine=rejects).index
 
     return for_each_batch(records, merge, checkpoint, once)
 
@@ -44,6 +45,8 @@ def stream_changes(
     """Merge arriving upserts and removals into the index."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        apply_changes(index.reopen(), batch, quarantine=subfolder(quarantine, f"batch={batch_id}"))
+        nonlocal index
+        rejects = subfolder(quarantine, f"batch={batch_id}")
+        index = apply_changes(index.reopen(), batch, quarantine=rejects).index
 
     return for_each_batch(changes, merge, checkpoint, once)

@@ -87,11 +87,13 @@ def stream_lookups(
     records it as ``index_version``. The index may therefore be updated at any time.
     """
     spark = probes.sparkSession
+    index = Index.open(spark, index_path)
     paths.make_folder(spark, answers_path)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
+        nonlocal index
         tokens = mailbox.get_tokens(batch)
-        index = Index.open(spark, index_path)
+        index = index.reopen()
         answers = answer_probes(batch, look_up(tokens, index), ["receiver_id"])
         version = F.lit(index.version).cast("long")
         append_batch(answers.withColumn("index_version", version), answers_path, batch_id)
