@@ -89,6 +89,14 @@ def test_a_delta_between_separate_builds_is_not_taken_as_already_applied(spark,
     assert labels_in(apply_delta(old, f"{folder}/delta"), secret, ["old", "new"]) == {"new": "x"}
 
 
+def test_a_delta_that_arrived_in_part_is_refused(spark, folder, index):
+    export = export_index(index, f"{folder}/export")
+    write_delta(index, apply_changes(index, changes_of(spark, CHANGES)).index, f"{folder}/delta")
+    max(Path(folder).glob("delta/*/*.parquet"), key=lambda file: file.stat().st_size).unlink()
+    with pytest.raises(FileNotFoundError):
+        apply_delta(export, f"{folder}/delta")
+
+
 def test_a_partial_export_answers_its_tokens_and_refuses_the_rest(spark, folder, secret):
     whole = publish_index(records_of(spark, LABELS), f"{folder}/whole", secret, IndexSettings(8))
     wanted = needed_buckets(token_table(items_of(spark, ["item3", "absent"]), secret), whole)

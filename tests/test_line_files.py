@@ -72,3 +72,6 @@ def test_matches_are_written_in_query_order_and_bad_queries_reported(
     assert "".join(part.read_text() for part in parts) == "k2,two,too\nk1,newest\nk2,two,too\n"
     refused = pairs(spark.read.parquet(f"{folder}/refused"), "set_id", "reject_reason")
     assert refused == {"plain": "has_labels", "wide": "no_sender"}
+    stranger = exchange_with_senders(Secret.generate())
+    with pytest.raises(WrongSecretError):
+        match_query_files(prepared[0], files, f"{folder}/none", stranger)

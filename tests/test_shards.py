@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 
 from tests.model import bucket
 from tests.support import changes_of, column, files_under, labels_in, pairs, records_of
-from veiljoin import Index, apply_changes, build_index, upsert
+from veiljoin import Index, apply_changes, build_index, clear, upsert
 from veiljoin.operators.audits import verify_shards
 from veiljoin.plans import shards, staging
 from veiljoin.plans.shards import SHARD_SETTINGS
@@ -73,6 +73,7 @@ def test_batches_resume_and_leave_untouched_shards_alone(spark, folder, secret,
     assert labels_in(done, secret, LABELS) == {"a": "new", "b": "kept", "c": "twice"}
     assert done.shards[bucket("b")] == first.shards[bucket("b")]
     assert shards.build_shards_in_batches(done, deliveries) == done
+    assert shards.build_shards_in_batches(clear(done), deliveries, max_batches=1).key_count == 2
 
 
 def test_csv_files_create_shards_and_later_ones_extend_them(spark, tmp_path, secret):

@@ -164,6 +164,8 @@ def test_no_file_is_staged_twice(spark, folder):
     assert staging.describe_staged_files(spark, staged).collect() == [(bucket("a"), 3, 1, 2)]
     reasons = sorted(column(spark.read.parquet(rejects), "reject_reason"))
     assert reasons == ["empty_item", "wrong_field_count"]
+    with pytest.raises(FileExistsError):
+        start(None, f"{folder}/another checkpoint")
 
 
 @pytest.mark.parametrize("remember", [None, "1 day"])

@@ -80,13 +80,13 @@ def replace_contents(
     if expected_rows is None:
         expected_rows = records.count()
     index = sized(index, expected_rows)
-    return index.commit(write_shards(index, accepted, expected_rows, recall=True))
+    return index.commit(write_shards(index, accepted, expected_rows, recall=True), progress={})
 
 
 def clear(index: Index) -> Index:
     """Empty the index, keeping secret and settings."""
     index.require_secret()
-    return index.commit({})
+    return index.commit({}, progress={})
 
 
 def rotate_secret(

@@ -11,7 +11,8 @@ import math
 from pyspark.sql import DataFrame
 
 from veiljoin.errors import StaleVersionError
-from veiljoin.operators.lookup import join_entries, refuse_stale
+from veiljoin.operators.lookup import join_entries
+from veiljoin.operators.tokens import refuse_stale
 from veiljoin.storage.index import MAX_ROWS_PER_TASK, Index
 
 
@@ -30,7 +31,7 @@ def save_bucketed(index: Index, table: str, path: str) -> None:
 
 def bulk_look_up(tokens: DataFrame, index: Index, table: str, *, binary: bool = False) -> DataFrame:
     """The rows of `look_up`, from the copy of this very version that `save_bucketed` made."""
-    refuse_stale(tokens, index)
+    refuse_stale(tokens, index.key_id)
     entries = index.spark.table(table)
     if entries.schema["token"].metadata.get("state") != index.state:
         raise StaleVersionError(f"{table} is no copy of version {index.version} of {index.path}")

@@ -142,6 +142,7 @@ def write_delta(old: Index, new: Index, path: str) -> DataFrame:
         _DELTA_KIND,
         1,
         segment=segment,
+        row_count=delta.count(),
         key_id=new.key_id,
         token_bits=new.settings.token_bits,
         from_state=old.state,
@@ -165,12 +166,14 @@ def apply_delta(export: Index, delta_path: str) -> Index:
         raise StaleVersionError(f"the delta does not start from what {export.path} holds")
 
     changes = read_table(export.spark, f"{delta_path}/{delta['segment']}", DELTA_SCHEMA)
+    if changes.count() != delta["row_count"]:
+        raise FileNotFoundError(f"part of the delta in {delta_path} is missing")
     rows = export.addressed(changes).selectExpr(
         "*",
         "action = 'removed' AS removed",
         "CASE action WHEN 'added' THEN 1 WHEN 'removed' THEN -1 ELSE 0 END AS key_delta",
     )
-    patch = export.write_segment(rows, changes.count())
+    patch = export.write_segment(rows, delta["row_count"])
     if export.coverage is not None:
         patch = {bucket: patch[bucket] for bucket in export.coverage if bucket in patch}
     return compact_overdue(export.commit_patch(patch, state=delta["to_state"]))

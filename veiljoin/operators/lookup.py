@@ -11,12 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from veiljoin.errors import MissingItemsError, WrongModeError, WrongSecretError
+from veiljoin.errors import MissingItemsError, WrongModeError
 from veiljoin.functions.labels import decrypt_label, label_text
 from veiljoin.operators.export import changes_between
 from veiljoin.operators.records import has_item, with_standard_types
 from veiljoin.operators.skew import salted_join
-from veiljoin.operators.tokens import marked_secret, token_table
+from veiljoin.operators.tokens import refuse_stale, token_table
 from veiljoin.storage import ledger
 from veiljoin.storage.index import Index
 
@@ -36,12 +36,6 @@ def join_entries(keys: DataFrame, entries: DataFrame, index: Index, binary: bool
     return _opened(answers.drop("_hit"), index, binary)
 
 
-def refuse_stale(tokens: DataFrame, index: Index) -> None:
-    """Fail if the tokens are known to come from another secret than the index's."""
-    if marked_secret(tokens, "token") not in (None, index.key_id):
-        raise WrongSecretError(f"the tokens were not made under the secret of {index.path}")
-
-
 def look_up(
     tokens: DataFrame, index: Index, *, binary: bool = False, allow_stale: bool = False
 ) -> DataFrame:
@@ -54,7 +48,7 @@ def look_up(
     so they are refused unless ``allow_stale``.
     """
     if not allow_stale:
-        refuse_stale(tokens, index)
+        refuse_stale(tokens, index.key_id)
     keys = index.addressed(tokens)
     return join_entries(keys, index.entries(keys), index, binary)
 
@@ -88,7 +82,7 @@ def changed_answers(tokens: DataFrame, old: Index, new: Index) -> DataFrame:
 
     Adds ``outcome`` (``gained``, ``lost`` or ``relabeled``), ``old_label`` and ``new_label``.
     """
-    refuse_stale(tokens, new)
+    refuse_stale(tokens, new.key_id)
     changed = new.addressed(tokens).join(changes_between(old, new), "token")
     labels = {
         "old_label": label_text(decrypt_label("old_ct", "label_key")),

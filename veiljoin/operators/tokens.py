@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from veiljoin.errors import WrongSecretError
 from veiljoin.functions import oprf
 from veiljoin.functions.digests import fingerprint
 from veiljoin.functions.labels import encrypt_label
@@ -23,6 +24,12 @@ def marked_secret(rows: DataFrame, column: str) -> str | None:
     return rows.schema[column].metadata.get("key_id")
 
 
+def refuse_stale(tokens: DataFrame, key_id: str) -> None:
+    """Fail if the tokens are known to come from another secret than the one named."""
+    if marked_secret(tokens, "token") not in (None, key_id):
+        raise WrongSecretError("the tokens were made under another secret than the index")
+
+
 def split_output(rows: DataFrame, output: Column) -> DataFrame:
     """Add ``token`` and ``label_key``, the two halves of a keyed output."""
     halves = {"token": oprf.token_of("_output"), "label_key": oprf.label_key_of("_output")}

@@ -19,7 +19,7 @@ from veiljoin.errors import WrongSecretError
 from veiljoin.functions.labels import decrypt_label, encrypt_label, label_text
 from veiljoin.operators.records import latest_per_item, reject_reason, screen, with_items
 from veiljoin.operators.skew import salted_join
-from veiljoin.operators.tokens import attach_tokens
+from veiljoin.operators.tokens import attach_tokens, refuse_stale
 from veiljoin.plans.lookups import GetTokens, exchange_tokens
 from veiljoin.secret import Secret
 from veiljoin.session import tuned
@@ -165,7 +165,10 @@ def match_query_files(
 
     lines = with_items(parsed).select(*_SET, "line_no", "item")
     probes = materialize(salted_join(lines, served.select(*_SET, "width"), _SET, "inner"), "probes")
-    hits = get_tokens(probes).join(catalog.entries(), [*_SET, "token"]).drop("token")
+    tokens = get_tokens(probes)
+    if catalog.builds:
+        refuse_stale(tokens, catalog.key_id)
+    hits = tokens.join(catalog.entries(), [*_SET, "token"]).drop("token")
     label = F.when(F.col("width") > 0, label_text(decrypt_label("label_ct", "label_key")))
     answered = salted_join(probes, hits, [*_SET, "item"], "inner")
     labeled = answered.select(*_SET, "line_no", "item", label.alias("label"))

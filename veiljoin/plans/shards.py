@@ -137,7 +137,7 @@ def build_shards_in_batches(
     max_batches: int | None = None,
     quarantine: str | None = None,
 ) -> Index:
-    """Fold in each ``batch_no`` that the index has not seen, ascending; later ones overwrite.
+    """Fold in each ``batch_no`` above the index's last one, ascending; later ones overwrite.
 
     The batch number is committed with the batch, so another run resumes where this one ended,
     whether it was interrupted or stopped after ``max_batches``.

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from veiljoin.operators.wire_log import REQUEST_TYPES, route_requests
 from veiljoin.storage.tables import read_table
-from veiljoin.streaming.runner import MESSAGES_SCHEMA, first_arrivals, start
+from veiljoin.streaming.runner import MESSAGES_SCHEMA, first_arrivals, open_output, start
 
 
 def dispatch_requests(
@@ -24,6 +24,7 @@ def dispatch_requests(
     A bad request goes under ``outcome=quarantined/route=<reason>`` and the stream carries on.
     Only message ids are kept as state.
     """
+    open_output(messages.sparkSession, queues_path, checkpoint)
     outcome = F.when(F.col("route").isin(*REQUEST_TYPES), "queued").otherwise("quarantined")
     routed = route_requests(messages).withColumn("outcome", outcome)
     fresh = first_arrivals(routed, "message_id", remember)

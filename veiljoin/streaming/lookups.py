@@ -16,7 +16,13 @@ from veiljoin.storage import paths
 from veiljoin.storage.index import Index
 from veiljoin.storage.scratch import scratch_path
 from veiljoin.storage.tables import append_batch, read_table
-from veiljoin.streaming.runner import first_arrivals, for_each_batch, start, watch_parquet
+from veiljoin.streaming.runner import (
+    first_arrivals,
+    for_each_batch,
+    open_output,
+    start,
+    watch_parquet,
+)
 
 ANSWERS_SCHEMA = (
     "probe_id long, receiver_id long, item string, index_version long, found boolean, label string"
@@ -66,6 +72,7 @@ def serve_requests(
     mailbox: Mailbox, secret: Secret, checkpoint: str, *, once: bool = False
 ) -> StreamingQuery:
     """Sender: answer every blinded point that arrives, exactly once and without any state."""
+    open_output(mailbox.spark, mailbox.responses, checkpoint)
     requests = watch_parquet(mailbox.spark, mailbox.requests, _MESSAGE_SCHEMA)
     writer = evaluate_request(requests, secret).writeStream.format("parquet").partitionBy("session")
     return start(writer.option("path", mailbox.responses), mailbox.spark, checkpoint, once)
@@ -88,7 +95,7 @@ def stream_lookups(
     """
     spark = probes.sparkSession
     index = Index.open(spark, index_path)
-    paths.make_folder(spark, answers_path)
+    open_output(spark, answers_path, checkpoint)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         nonlocal index

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from veiljoin.operators.replies import condense_packages
-from veiljoin.storage import paths
 from veiljoin.storage.tables import append_batch, read_table
-from veiljoin.streaming.runner import first_arrivals, for_each_batch
+from veiljoin.streaming.runner import first_arrivals, for_each_batch, open_output
 
 _TALLY_SCHEMA = "query_id long, position int, packages long, usable long, expected int, batch long"
 _STATUS_SCHEMA = (
@@ -33,7 +32,8 @@ def collect_packages(
 ) -> StreamingQuery:
     """Keep a stored status per query. Repeated packages count once and late ones always count."""
     spark = packages.sparkSession
-    paths.make_folder(spark, f"{path}/status")
+    for table in ("tallies", "status"):
+        open_output(spark, f"{path}/{table}", checkpoint)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         append_batch(_tally(batch), f"{path}/tallies", batch_id)

@@ -59,6 +59,17 @@ def first_arrivals(stream: DataFrame, id_column: str, remember: str | None = Non
     return timed.dropDuplicatesWithinWatermark([id_column]).drop("_seen")
 
 
+def open_output(spark: SparkSession, folder: str, checkpoint: str) -> None:
+    """Prepare a folder that is written batch by batch.
+
+    A new checkpoint numbers its batches from 0, so in a used folder they would be passed over as
+    replays. That is refused here.
+    """
+    if paths.list_names(spark, folder) and not paths.exists(spark, f"{checkpoint}/offsets"):
+        raise FileExistsError(f"{folder} was not written with the checkpoint {checkpoint}")
+    paths.make_folder(spark, folder)
+
+
 def start(
     writer: DataStreamWriter, spark: SparkSession, checkpoint: str, once: bool
 ) -> StreamingQuery:

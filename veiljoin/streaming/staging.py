@@ -13,7 +13,7 @@ from veiljoin.sources.csv_records import RECORD_SCHEMA, parse_csv_lines
 from veiljoin.sources.text import stream_lines
 from veiljoin.storage import paths
 from veiljoin.storage.tables import subfolder
-from veiljoin.streaming.runner import for_each_batch
+from veiljoin.streaming.runner import for_each_batch, open_output
 
 
 def stream_stage_csv(
@@ -30,8 +30,8 @@ def stream_stage_csv(
 
     A micro-batch is one delivery of the staging folder, which ignores a delivery it already has.
     """
-    for folder in (inbox, staging_path):
-        paths.make_folder(spark, folder)
+    paths.make_folder(spark, inbox)
+    open_output(spark, staging_path, checkpoint)
 
     def stage(batch: DataFrame, batch_id: int) -> None:
         reason = F.coalesce("reject_reason", reject_reason())
