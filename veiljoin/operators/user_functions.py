@@ -15,9 +15,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from veiljoin.operators.buckets import DEFAULT_PREFIX_LEN, assign_buckets
+from veiljoin.operators.skew import ROWS_PER_SLICE
 
 Row = Mapping[str, Any]
-ROWS_PER_SLICE = 100_000
 
 
 def _schemas(schema: StructType | str) -> tuple[StructType, pa.Schema]:
