@@ -63,29 +63,39 @@ def read_custom(
     return read_files(spark, locations).select("content").mapInArrow(decode, struct)
 
 
-def write_files(files: DataFrame, folder: str) -> int:
-    """Write each row's ``content`` under its unique ``name`` in a new folder; returns how many.
+def file_writer(spark: SparkSession, folder: str) -> Callable[[str, bytes | pa.Buffer], None]:
+    """Make a new folder, and return a function ``write(name, content)`` for tasks to call.
 
     Tasks write through Arrow's file systems, under a hidden name first. A file thus appears
     whole, and a retried task only puts the same bytes in the same place.
     """
-    spark = files.sparkSession
     if paths.exists(spark, folder):
         raise FileExistsError(folder)
     paths.make_folder(spark, folder)
     file_system, located = paths.hadoop_path(spark, folder)
     uri = file_system.makeQualified(located).toUri().toASCIIString().replace("s3a://", "s3://", 1)
 
-    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(name: str, content: bytes | pa.Buffer) -> None:
+        if not name or "/" in name or name.startswith((".", "_")):
+            raise ValueError(f"{name!r} is no plain file name")
         target, root = pyarrow.fs.FileSystem.from_uri(uri)
+        pending = f"{root}/_pending-{uuid.uuid4().hex}"
+        with target.open_output_stream(pending, compression=None) as stream:
+            stream.write(content)
+        target.move(pending, f"{root}/{name}")
+
+    return write
+
+
+def write_files(files: DataFrame, folder: str) -> int:
+    """Write each row's ``content`` under its unique ``name`` in a new folder; returns how many."""
+    spark = files.sparkSession
+    write = file_writer(spark, folder)
+
+    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch.column("name").to_pylist(), batch.column("content")):
-                if not name or "/" in name or name.startswith((".", "_")):
-                    raise ValueError(f"{name!r} is no plain file name")
-                pending = f"{root}/_pending-{uuid.uuid4().hex}"
-                with target.open_output_stream(pending, compression=None) as stream:
-                    stream.write(content.as_buffer())
-                target.move(pending, f"{root}/{name}")
+                write(name, content.as_buffer())
             yield pa.record_batch({"files": [batch.num_rows]})
 
     with tuned(spark):
