@@ -4,8 +4,10 @@ import random
 from bisect import bisect_left
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests import model
@@ -22,6 +24,7 @@ from veiljoin.errors import InvalidRecordsError
 from veiljoin.operators import binning, buckets, pages, user_functions
 from veiljoin.operators.audits import collision_report
 from veiljoin.operators.records import validate_records
+from veiljoin.queries.records import map_buckets
 from veiljoin.sources.bucket_folders import BucketTree, write_buckets
 from veiljoin.storage.tables import small_table
 
@@ -72,8 +75,14 @@ def test_sorted_files_are_in_order_and_none_holds_all_of_a_hot_item(spark, recor
     assert pairs(placed, "seq", "position") == {seq: at for at, (_, seq) in enumerate(keys, 1)}
 
 
-def test_a_preview_is_a_top_k_and_not_a_full_sort(records):
-    assert "TakeOrderedAndProject" in physical_plan(buckets.first_by_digest(records, 2000))
+def test_a_preview_of_both_ends_hashes_the_table_once(spark, records):
+    rows = [(model.digest(row.item), row.seq) for row in records.collect()]
+    ends = {"asc": sorted(rows), "desc": sorted(rows, key=lambda row: (-int(row[0], 16), row[1]))}
+    expected = [(end, at, seq) for end in ends for at, (_, seq) in enumerate(ends[end][:2000], 1)]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        preview = buckets.first_by_digest(records.coalesce(1), 2000)
+        assert physical_plan(preview).count("ArrowEvalPython") == 1
+        assert_same_rows(preview.select("direction", "position", "seq").collect(), expected)
 
 
 def test_pages_fill_up_in_digest_order(records):
@@ -127,7 +136,7 @@ def test_supervised_bins_find_planted_steps_and_predict_held_out_rows(spark):
     rows = [(x, rng.random() < (0.9 if 30 < x <= 70 else 0.1)) for x in points]
     training, held_out = small_table(spark, rows[:8000], "x double, y boolean"), rows[8000:]
 
-    bounds = binning.supervised_bounds(training, "x", F.col("y"), threshold=25)
+    bounds = binning.supervised_bounds(training, "x", F.col("y"))
     assert bounds == pytest.approx([30, 70, 100], abs=1.5)
     bins = binning.count_in_bins(training, "x", bounds, hits=F.count_if("y")).collect()
     verdicts = [row.hits * 2 > row.row_count for row in sorted(bins)]
@@ -135,19 +144,34 @@ def test_supervised_bins_find_planted_steps_and_predict_held_out_rows(spark):
     assert right / len(held_out) > 0.87
 
 
-@pytest.mark.parametrize("merge", [None, {"rows": F.sum, "keys": F.sum, "calls": F.sum}])
-def test_a_bucket_function_sees_every_row_whole_or_in_slices(records, merge):
-    def count(bucket, batches):
-        items = [item for batch in batches for item in batch["item"].to_pylist()]
-        yield {"bucket": bucket, "rows": len(items), "keys": len(set(items)), "calls": 1}
+@pytest.mark.parametrize("seed", range(4))
+def test_an_outcome_that_is_independent_of_the_column_gives_one_bin(spark, seed):
+    rows = spark.range(100_000).selectExpr("double(id) AS x", f"pmod(hash(id, {seed}), 3) = 0 AS y")
+    assert binning.supervised_bounds(rows, "x", F.col("y")) == [99_999]
 
-    schema = "bucket string, rows long, keys long, calls long"
-    result = user_functions.map_buckets(
-        records, count, schema, prefix_len=1, merge=merge, rows_per_slice=500
-    ).collect()
-    expected = model.grouped(ITEMS, lambda item: model.digest(item)[0]).items()
-    assert_same_rows([row[:3] for row in result], [(b, len(v), len(set(v))) for b, v in expected])
-    assert (max(row.calls for row in result) > 1) == (merge is not None)
+
+@pytest.mark.parametrize("in_halves", [False, True])
+def test_a_bucket_function_finishes_each_bucket_once_from_all_its_records(records, in_halves):
+    def note(bucket, batch):
+        assert batch.column_names == ["item", "label", "seq"]
+        return pa.table({"seqs": [batch["seq"].to_pylist()], "task": [TaskContext.get().partitionId()]})
+
+    def finish(bucket, batches):
+        rows = [row for batch in batches for row in batch.to_pylist()]
+        seqs = sorted(seq for row in rows for seq in row.get("seqs") or [row["seq"]])
+        yield {"bucket": bucket, "seqs": seqs, "tasks": len({row.get("task") for row in rows})}
+
+    halves = {"partial": note, "partial_schema": "seqs array<long>, task int"} if in_halves else {}
+    schema = "bucket string, seqs array<long>, tasks int"
+    result = user_functions.map_buckets(records, finish, schema, prefix_len=1, **halves).collect()
+    expected = model.grouped(records.collect(), lambda row: model.digest(row.item)[0]).items()
+    assert_same_rows([r[:2] for r in result], [(b, sorted(r.seq for r in v)) for b, v in expected])
+    assert (max(result, key=lambda row: len(row.seqs)).tasks > 1) == in_halves
+
+
+def test_a_profile_counts_an_item_once_when_its_copies_span_batches(spark, odd_dir):
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        model.verify("map_buckets", map_buckets(spark, odd_dir).toArrow(), odd_dir)
 
 
 def test_a_row_predicate_keeps_rows_unchanged(records):

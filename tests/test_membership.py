@@ -36,10 +36,18 @@ def test_members_that_share_a_slot_outlive_each_other(spark, folder, monkeypatch
     assert len(emptied.segments) == min(3, max_segments)
 
 
+def test_a_member_that_is_added_again_counts_once_and_can_be_forgotten(spark, folder):
+    members, again = items_of(spark, "ab"), items_of(spark, "ac")
+    grown = MembershipFilter.build(members, folder, expected_items=1000).add(again, members)
+    assert grown.member_count == 3
+    smaller = grown.remove(items_of(spark, "a"), members.union(again))
+    assert sorted(smaller.test(again).collect()) == [("a", False), ("c", True)]
+
+
 def test_adding_leaves_the_stored_files_alone(spark, folder):
     MembershipFilter.build(items_of(spark, []), folder, expected_items=10)
     before = files_under(folder)
-    grown = MembershipFilter.open(spark, folder).add(items_of(spark, ["a", "a", "", None]))
+    grown = MembershipFilter.open(spark, folder).add(items_of(spark, ["a", "a", "", None]), None)
     assert before.items() <= files_under(folder).items()
     assert grown.member_count == 1 and grown.test(items_of(spark, ["a"])).collect() == [("a", True)]
     with pytest.raises(FileExistsError):

@@ -13,7 +13,7 @@ SHUFFLE_ONLY = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptiv
 def sides(spark):
     key = "CASE WHEN id < 4000 THEN 0 WHEN id < 5000 THEN 1 WHEN id >= 6000 THEN id END AS key"
     per_key = spark.range(0, 8000, 2).selectExpr("id AS key", "-id AS value")
-    return spark.range(8000).selectExpr("id", key), per_key
+    return spark.range(0, 8000, numPartitions=32).selectExpr("id", key), per_key
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
@@ -32,9 +32,10 @@ def test_key_types_may_differ_and_rows_may_hold_maps(sides):
         assert_same_rows(salted.select("id", "value").collect(), expected)
 
 
-def test_a_key_with_half_the_rows_is_shared_between_tasks(spark, sides):
+@pytest.mark.parametrize("columns", [["id", "key"], ["key"]])
+def test_a_key_with_half_the_rows_is_shared_between_tasks(spark, sides, columns):
     with session_settings(spark, SHUFFLE_ONLY):
-        joined = salted_join(*sides, ["key"], rows_per_slice=100)
+        joined = salted_join(sides[0].select(columns), sides[1], ["key"], rows_per_slice=100)
         loads = joined.select(F.spark_partition_id().alias("task"), "value").groupBy("task")
         assert max(row[1] for row in loads.agg(F.count("*"), F.sum("value")).collect()) < 2400
 

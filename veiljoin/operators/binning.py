@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from statistics import NormalDist
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 from veiljoin.operators.ordering import number_rows
 from veiljoin.storage.tables import small_table
 
-# Chi-square with one degree of freedom at the 5% level.
-SIGNIFICANT_CHI_SQUARE = 3.841
+# The chance that an outcome which is independent of the column still gets more than one bin.
+SIGNIFICANCE = 0.05
 
 
 def finite_rows(rows: DataFrame, column: str) -> DataFrame:
@@ -115,14 +116,16 @@ def supervised_bounds(
     *,
     max_bins: int = 10,
     start_bins: int = 100,
-    threshold: float = SIGNIFICANT_CHI_SQUARE,
+    significance: float = SIGNIFICANCE,
 ) -> list[float]:
     """Learn bounds from a boolean outcome by ChiMerge (Kerber, 1992).
 
     Spark counts the outcomes in ``start_bins`` equal-depth intervals. The most alike neighbours
-    in that fixed-size table are then merged until all differ by at least ``threshold`` and no
-    more than ``max_bins`` are left.
+    in that fixed-size table are then merged until all differ significantly and no more than
+    ``max_bins`` are left. Merging could have singled out any run of intervals, so ``significance``
+    is shared among all such runs.
     """
+    threshold = NormalDist().inv_cdf(significance / (2 * math.comb(start_bins + 1, 2))) ** 2
     fine = approx_depth_bounds(rows, column, start_bins)
     counted = count_in_bins(rows, column, sorted(set(fine)), positives=F.count_if(outcome))
     intervals = sorted(_Interval(*row) for row in counted.drop("bin").collect())

@@ -10,6 +10,8 @@ import re
 from collections.abc import Iterable
 from functools import reduce
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -112,11 +114,27 @@ def sort_by_digest(records: DataFrame, path: str) -> DataFrame:
     )
 
 
-def first_by_digest(records: DataFrame, count: int, *, descending: bool = False) -> DataFrame:
-    """A repeatable preview: the ``count`` records at one end of digest order, with ``position``."""
-    order = [F.desc("hash_item") if descending else F.asc("hash_item"), "seq"]
-    first = with_digest(records).orderBy(*order).limit(count)
-    return first.withColumn("position", F.row_number().over(Window.orderBy(*order)))
+def first_by_digest(records: DataFrame, count: int) -> DataFrame:
+    """A repeatable preview: the ``count`` records at either end of digest order, in one pass.
+
+    Adds ``direction`` (``asc`` or ``desc``) and ``position``; equal digests go by ``seq``.
+    """
+    hashed = with_digest(records)
+
+    def keep_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ends = {"asc": [], "desc": []}
+        for batch in filter(len, batches):
+            for direction, kept in ends.items():
+                rows = pa.concat_batches([*kept, batch])
+                order = [("hash_item", f"{direction}ending"), ("seq", "ascending")]
+                kept[:] = [rows.take(pc.select_k_unstable(rows, count, order))]
+        for direction, kept in ends.items():
+            yield from (rows.append_column("direction", pa.repeat(direction, len(rows))) for rows in kept)
+
+    contenders = hashed.mapInArrow(keep_ends, hashed.withColumn("direction", F.lit("")).schema)
+    rising = F.when(F.col("direction") == "asc", F.col("hash_item"))
+    order = Window.partitionBy("direction").orderBy(rising, F.desc("hash_item"), "seq")
+    return contenders.withColumn("position", F.row_number().over(order)).where(f"position <= {count}")
 
 
 def adaptive_prefixes(records: DataFrame, capacity: int) -> DataFrame:

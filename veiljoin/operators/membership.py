@@ -61,7 +61,7 @@ class MembershipFilter:
         if expected_items is None:
             expected_items = estimate_items(items)
         cell_count = max(1, math.ceil(expected_items / TAGS_PER_CELL))
-        return cls(spark, str(path), cell_count, tag_bits).add(items)
+        return cls(spark, str(path), cell_count, tag_bits)._count(distinct_items(items), +1)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> MembershipFilter:
@@ -75,9 +75,15 @@ class MembershipFilter:
     def false_positive_rate(self) -> float:
         return -math.expm1(-self.member_count / self.slot_count)
 
-    def add(self, items: DataFrame) -> MembershipFilter:
-        """Add the distinct items. The filter cannot tell a member, so it counts one again."""
-        return self._count(distinct_items(items), +1)
+    def add(self, items: DataFrame, members: DataFrame | None) -> MembershipFilter:
+        """Add each named item once, unless it is among ``members`` already.
+
+        The filter alone cannot tell a member from a stranger in its slot, so ``members`` settles
+        that, for just the items that it answers with maybe. Pass ``None`` if all items are known
+        to be new, like the ``inserted`` outcomes of an index update.
+        """
+        new = distinct_items(items) if members is None else self.confirm(items, members).where("NOT found")
+        return self._count(new, +1)
 
     def remove(self, items: DataFrame, members: DataFrame) -> MembershipFilter:
         """Delete each named item once, if it is among ``members``.

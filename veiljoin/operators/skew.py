@@ -25,14 +25,16 @@ def salted_join(
 ) -> DataFrame:
     """``rows.join(per_key, on, how)``, with each hot key's rows cut into slices.
 
-    Only the ``per_key`` rows of hot keys are replicated. A row's slice is a hash of its own
-    values, so a retried task sends it to the same place.
+    Only the ``per_key`` rows of hot keys are replicated. A row's slice is a hash of its values and
+    of the partition it comes from, so identical rows are split too, and a retried task sends each
+    row to the same place.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted from the left")
     # Equal keys of different types hash differently, so both sides hash them as the rows' types.
     key = F.xxhash64(*[F.col(c).try_cast(rows.schema[c].dataType) for c in on]).alias("_key")
-    content = F.xxhash64(*[f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind])
+    hashable = [f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind]
+    content = F.xxhash64(F.spark_partition_id(), *hashable)
     most_slices = 4 * shuffle_partitions(rows.sparkSession)
     hot_keys = (
         rows.groupBy(key)

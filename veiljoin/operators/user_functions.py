@@ -4,18 +4,17 @@ Data reaches the function in Arrow batches. Spark cannot see which columns it re
 just those beforehand.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from typing import Any, Tuple
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from typing import Any
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from veiljoin.functions.batches import groups
 from veiljoin.operators.buckets import DEFAULT_PREFIX_LEN, assign_buckets
-from veiljoin.operators.skew import ROWS_PER_SLICE
 
 Row = Mapping[str, Any]
 
@@ -61,32 +60,44 @@ def map_buckets(
     schema: StructType | str,
     *,
     prefix_len: int = DEFAULT_PREFIX_LEN,
-    merge: Mapping[str, Callable[[str], Column]] | None = None,
-    rows_per_slice: int = ROWS_PER_SLICE,
+    partial: Callable[[str, pa.RecordBatch], pa.Table] | None = None,
+    partial_schema: StructType | str | None = None,
+    order_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Call ``function(bucket, batches)`` for each bucket that has records.
+    """Call ``function(bucket, batches)`` exactly once for each bucket that has records.
 
-    The records stream through in batches, so a bucket never has to fit in memory, but one task
-    does all of its work. Pass ``merge``, an aggregate for each output column besides ``bucket``,
-    to lift that limit too: large buckets are then cut into slices that keep equal items
-    together, the function runs on each slice, and Spark merges the results.
+    The batches stream through in ``order_by`` order, so a bucket never has to fit in memory. They
+    hold the bucket's records, which makes a hot bucket the work of one task. To avoid that, pass
+    ``partial(bucket, records)``: it gets every record where it lies, a batch at a time, and
+    returns rows of ``partial_schema``, which ``function`` then gets in their place.
     """
+    if (partial is None) != (partial_schema is None):
+        raise ValueError("partial and partial_schema go together")
     struct, arrow_schema = _schemas(schema)
-    columns = records.columns
-
-    def apply(
-        key: Tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        results = function(key[0].as_py(), (batch.select(columns) for batch in batches))
-        yield pa.RecordBatch.from_pylist(list(results), arrow_schema)
-
-    bucketed = assign_buckets(records, prefix_len)
-    if merge is None:
-        return bucketed.drop("hash_item").groupBy("bucket").applyInArrow(apply, struct)
-
-    sizes = bucketed.groupBy("bucket").agg(F.expr(f"ceil(count(*) / {rows_per_slice}) AS _slices"))
-    sliced = bucketed.join(F.broadcast(sizes), "bucket", "left").select(
-        *columns, "bucket", F.expr("pmod(xxhash64(hash_item), _slices) AS _slice")
-    )
-    partial = sliced.groupBy("bucket", "_slice").applyInArrow(apply, struct)
-    return partial.groupBy("bucket").agg(*[how(name).alias(name) for name, how in merge.items()])
+    rows = assign_buckets(records, prefix_len).drop("hash_item")
+    if partial is not None:
+        rows = _map_parts(rows, partial, *_schemas(partial_schema))
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket, parts in groups(batches, "bucket"):
+            results = function(bucket, (part.drop_columns("bucket") for part in parts))
+            yield pa.RecordBatch.from_pylist(list(results), arrow_schema)
+
+    gathered = rows.repartition("bucket").sortWithinPartitions("bucket", *order_by)
+    return gathered.mapInArrow(finish, struct)
+
+
+def _map_parts(
+    rows: DataFrame,
+    partial: Callable[[str, pa.RecordBatch], pa.Table],
+    struct: StructType,
+    arrow_schema: pa.Schema,
+) -> DataFrame:
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket, parts in groups(batches, "bucket"):
+            for part in parts:
+                result = partial(bucket, part.drop_columns("bucket")).select(struct.names)
+                named = result.cast(arrow_schema).append_column("bucket", pa.repeat(bucket, len(result)))
+                yield from named.to_batches()
+
+    return rows.sortWithinPartitions("bucket").mapInArrow(apply, StructType([*struct]).add("bucket", "string"))

@@ -103,14 +103,8 @@ def sort_by_hash(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_by_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first records in digest order from either end."""
     records = _records(spark, data_dir)
-
-    def preview(direction: str) -> DataFrame:
-        first = buckets.first_by_digest(records, PREVIEW_ROWS, descending=direction == "desc")
-        return first.selectExpr(
-            f"'{direction}' direction", "position", *records.columns, "hash_item"
-        )
-
-    return stack(preview("asc"), preview("desc"))
+    first = buckets.first_by_digest(records, PREVIEW_ROWS)
+    return first.select("direction", "position", *records.columns, "hash_item")
 
 
 def batch_rows(spark: SparkSession, data_dir: str) -> DataFrame:

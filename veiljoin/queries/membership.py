@@ -21,11 +21,13 @@ def _with_truth(answers: DataFrame, name: str, items: DataFrame) -> DataFrame:
 
 
 def membership_filter_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the filter, add the upserted items later, and test every item that is known of."""
+    """Build the filter, later add the items that upserts bring, and test every known item."""
     members = _items(spark, data_dir, "sender_records")
     added = _items(spark, data_dir, "sender_changes", "op = 'upsert'")
     path, expected = scratch_path(spark, "filter"), estimate_items(stack(members, added))
-    MembershipFilter.build(members, path, expected_items=expected).add(added)
+    MembershipFilter.build(members, path, expected_items=expected)
+    inserted = added.distinct().join(members.distinct(), "item", "left_anti")
+    MembershipFilter.open(spark, path).add(inserted, members=None)
 
     known = stack(members, _items(spark, data_dir, "sender_changes"))
     answers = MembershipFilter.open(spark, path).test(known)

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veiljoin.functions.digests import DIGEST_BYTES, lower_hex
-from veiljoin.functions.labels import label_bytes, label_length
 from veiljoin.operators import records, user_functions
 from veiljoin.operators.user_functions import Row
 from veiljoin.queries.tables import LABEL_WIDTH, load, stack
@@ -125,12 +124,36 @@ FROM (SELECT seq, regexp_extract_all(lower(hex(encode(label))), '.{1,128}') AS p
 """
 
 
+_PER_ITEM = {"copies": "sum", "least": "min", "greatest": "max", "longest": "max"}
+
+
+def _fold_items(rows: pa.Table) -> pa.Table:
+    folded = rows.group_by("item", use_threads=False).aggregate(list(_PER_ITEM.items()))
+    return folded.rename_columns({f"{name}_{how}": name for name, how in _PER_ITEM.items()})
+
+
+def _profile_records(bucket: str, rows: pa.RecordBatch) -> pa.Table:
+    labels = rows["label"].fill_null("").cast(pa.binary())
+    values = pa.repeat(1, len(rows)), labels, labels, pc.binary_length(labels)
+    return _fold_items(pa.table([rows["item"], *values], ["item", *_PER_ITEM]))
+
+
 def _profile_bucket(bucket: str, batches: Iterator[pa.RecordBatch]) -> Iterator[Row]:
+    def whole_items() -> Iterator[pa.Table]:
+        unfinished = []
+        for batch in batches:
+            items = _fold_items(pa.concat_tables([*unfinished, pa.table(batch)]))
+            goes_on = pc.equal(items["item"], batch["item"][-1])
+            unfinished = [items.filter(goes_on)]
+            yield items.filter(pc.invert(goes_on))
+        yield from unfinished
+
     profile = {"row_count": 0, "key_count": 0, "conflict_count": 0, "max_label_bytes": 0}
-    for items in batches:
+    for items in filter(len, whole_items()):
+        conflicts = pc.not_equal(items["least"], items["greatest"])
         profile["row_count"] += pc.sum(items["copies"]).as_py()
         profile["key_count"] += items.num_rows
-        profile["conflict_count"] += pc.not_equal(items["least"], items["greatest"]).true_count
+        profile["conflict_count"] += pc.sum(conflicts).as_py()
         profile["max_label_bytes"] = max(
             profile["max_label_bytes"], pc.max(items["longest"]).as_py()
         )
@@ -140,27 +163,14 @@ def _profile_bucket(bucket: str, batches: Iterator[pa.RecordBatch]) -> Iterator[
 def map_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """A bucket function at work: a profile of each digest bucket before it is encrypted.
 
-    The copies of an item are folded into one weighted row first, so the function accounts for
-    every record while a hot item costs it no more than any other.
+    Its first half gets every record and folds the copies of an item, so a hot item is shared by
+    many tasks. Its second half finishes each bucket once.
     """
-    items = (
-        load(spark, data_dir, "sender_records")
-        .groupBy("item")
-        .agg(
-            F.count("*").alias("copies"),
-            F.min(label_bytes("label")).alias("least"),
-            F.max(label_bytes("label")).alias("greatest"),
-            F.max(label_length("label")).alias("longest"),
-        )
-    )
     return user_functions.map_buckets(
-        items,
+        load(spark, data_dir, "sender_records").select("item", "label"),
         _profile_bucket,
         "bucket string, row_count long, key_count long, conflict_count long, max_label_bytes int",
-        merge={
-            "row_count": F.sum,
-            "key_count": F.sum,
-            "conflict_count": F.sum,
-            "max_label_bytes": F.max,
-        },
+        partial=_profile_records,
+        partial_schema="item string, copies long, least binary, greatest binary, longest int",
+        order_by=["item"],
     )
