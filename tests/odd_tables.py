@@ -123,6 +123,7 @@ def _json_lines(rng):
     good = [
         *("{}", '{"item":"","label":null,"seq":null}', ' {"seq":-3,"item":" a "}\t'),
         '{"Item":"x"}',
+        *('{"item":1e5,"label":[1.50, -0]}', '{"item":1e999,"label":12345678901234567890.5}'),
         '{"item":123456789012345678901234567890,"label":{"a": [1, "b c"], "d": null},"seq":0}',
         r'{"item":"\u00e9\ud83c\udf43\n\u0000","label":true,"origin":{"item":"nested","seq":"x"}}',
         *('{"item":"a","item":"b","seq":"x","seq":2}', '{"seq":9223372036854775807}', "{}"),
@@ -159,6 +160,7 @@ def _keyed_lines(rng):
         (-8, "query"): asked,
         (9, "db"): ["item,label", "two returns\r\r"],
         (9, "other side"): ["item"],
+        (10, "db"): ["\ufeff,marked", "\ufeffa,1"],
     }
     return _table(_numbered(rng, files), set_id=_LONG, side=_TEXT, line_no=_LONG, line=_TEXT)
 

@@ -1,6 +1,7 @@
 """Both parties working through the command line."""
 
-from tests.support import pairs
+from tests.support import column, labels_in, pairs
+from veiljoin import Index, Secret
 from veiljoin.cli import main
 
 
@@ -29,3 +30,24 @@ def test_build_exchange_match_then_update_and_match_again(spark, tmp_path, capsy
 
     assert run("update", input="log.csv", format="csv", index="export2", **sender) == 2
     assert "is an export" in capsys.readouterr().err
+
+
+def test_one_bad_line_costs_one_quarantined_line(spark, tmp_path, secret, capsys):
+    def build(name, *inputs):
+        files = [f"{tmp_path}/{file}" for file in inputs]
+        options = {"index": name, "secret-file": "key", "quarantine": "q"}
+        named = [f"--{option}={tmp_path}/{value}" for option, value in options.items()]
+        return main(["build", f"--format={files[0].rpartition('.')[2]}", *named, "--input", *files])
+
+    # The unclosed quote and the swapped header are made up for the test.
+    (tmp_path / "in.csv").write_text('item,label,seq\nz,w,0\na,"x,1\nb,y,2\nc,z,3\n')
+    (tmp_path / "swapped.csv").write_text("label,item,seq\nv,d,4\n")
+    (tmp_path / "in.json").write_text('{"item":1e5,"label":1.50}\n{"item":\n')
+    secret.save(tmp_path / "key")
+
+    assert build("index", "in.csv") == 0 and "1 malformed" in capsys.readouterr().err
+    assert labels_in(Index.open(spark, f"{tmp_path}/index"), secret, "zabc") == dict(zip("zbc", "wyz"))
+    assert column(spark.read.parquet(f"{tmp_path}/q/lines"), "line") == ['a,"x,1']
+    assert build("refused", "in.csv", "swapped.csv") == 2
+    assert build("numbers", "in.json") == 0
+    assert labels_in(Index.open(spark, f"{tmp_path}/numbers"), secret, ["1e5"]) == {"1e5": "1.50"}

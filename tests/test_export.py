@@ -19,7 +19,7 @@ from veiljoin import (
     write_delta,
 )
 from veiljoin.errors import StaleVersionError, WrongSecretError
-from veiljoin.operators.export import changes_between, needed_buckets, save_copy
+from veiljoin.operators.export import changes_between, needed_buckets, offer_delta, save_copy
 from veiljoin.operators.tokens import token_table
 
 LABELS = {f"item{number}": f"label{number}" for number in range(40)}
@@ -38,7 +38,7 @@ def index(request, spark, folder, secret):
 
 
 def _data_files(index):
-    return [pq.ParquetFile(file) for file in Path(index.path).rglob("*.parquet")]
+    return [pq.ParquetFile(file) for file in Path(index.path).glob("data/*/bucket=*/*.parquet")]
 
 
 def test_an_export_is_laid_out_by_token_alone_and_has_no_history(spark, folder, index):
@@ -78,6 +78,9 @@ def test_a_delta_covers_a_replacement_and_applies_only_in_sequence(spark, folder
     current = apply_delta(apply_delta(export, f"{folder}/1-2"), f"{folder}/2-3")
     assert labels_in(current, secret, [*LABELS, "only", "other"]) == {"other": "one"}
     assert current.key_count == 1
+    refusals = [offer_delta(current, f"{folder}/{name}") for name in ("1-2", "2-3")]
+    assert [copy for copy, _ in refusals] == [current, current]
+    assert "does not start from" in refusals[0][1] and "already applied" in refusals[1][1]
 
 
 def test_a_delta_between_separate_builds_is_not_taken_as_already_applied(spark, folder, secret):

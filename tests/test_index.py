@@ -20,6 +20,7 @@ from veiljoin import (
     get_labels,
     remove,
     replace_contents,
+    reshard,
     rotate_secret,
     upsert,
 )
@@ -35,6 +36,7 @@ from veiljoin.operators.audits import verify_shards
 from veiljoin.operators.lookup import contents
 from veiljoin.operators.sync import sync_to_snapshot
 from veiljoin.operators.tokens import token_table
+from veiljoin.storage import index as index_module
 from veiljoin.storage import manifests
 
 LABELED = IndexSettings(label_width=12)
@@ -57,9 +59,23 @@ def test_settings_out_of_range_are_refused(values):
         IndexSettings(**values)
 
 
-def test_shard_names_grow_with_the_data():
-    counts = (0, 64_000_000, 64_000_001, 10**10, 10**13)
-    assert [LABELED.sized_for(count).prefix_len for count in counts] == [1, 1, 2, 3, 4]
+def test_shard_names_do_not_depend_on_the_size_of_the_first_write(spark, folder, secret, monkeypatch):
+    monkeypatch.setattr(index_module, "ROWS_PER_FILE", 10**10)
+    new = Index.new(spark, folder, secret, LABELED)
+    assert replace_contents(new, records_of(spark, FIRST), expected_rows=10**10).settings == LABELED
+
+
+def test_resharding_keeps_every_byte_and_later_edits_follow_it(spark, folder, secret, index):
+    edited = apply_changes(index, changes_of(spark, [(5, "remove", "b", None)])).index
+    fine = reshard(Index.open(spark, index.path), 3)
+    assert (fine.settings, fine.key_count) == (replace(LABELED, prefix_len=3), 2)
+    assert pairs(fine.latest(), "token", "label_ct") == pairs(edited.latest(), "token", "label_ct")
+    late = changes_of(spark, [(4, "upsert", "b", "late"), (6, "upsert", "d", "4")])
+    grown = apply_changes(edited.reopen(), late).index
+    assert {len(name) for name in grown.shards} == {3}
+    assert labels_in(grown, secret, KNOWN) == {"first-item": "first-label", "c": "", "d": "4"}
+    with pytest.raises(ValueError):
+        reshard(Index.new(spark, f"{folder}/other", secret, replace(LABELED, routing="digest")), 2)
 
 
 def test_the_stored_index_holds_no_item_label_key_or_secret(spark, index, secret):
@@ -216,13 +232,26 @@ def test_shuffled_and_repeated_changes_end_like_a_dictionary(
 
 def test_rotation_keeps_the_settings_and_shares_nothing_with_the_old_version(spark, secret, index):
     new_secret = Secret.generate()
-    rotated = rotate_secret(index, records_of(spark, FIRST), new_secret)
+    rotated = rotate_secret(index, new_secret, items_of(spark, KNOWN))
     assert Index.open(spark, index.path, new_secret).settings == index.settings
     for name in ("token", "label_ct"):
         assert not set(column(index.entries(), name)) & set(column(rotated.entries(), name))
     assert labels_in(Index.open(spark, index.path, version=1), secret, KNOWN) == FIRST
     with pytest.raises(ValueError):
-        rotate_secret(rotated, records_of(spark, FIRST), new_secret)
+        rotate_secret(rotated, new_secret, items_of(spark, KNOWN))
+
+
+def test_rotation_keeps_edits_and_removals_and_refuses_to_lose_an_entry(spark, folder, secret):
+    records, new_secret = records_of(spark, FIRST), Secret.generate()
+    index = build_index(records, f"{folder}/index", secret, LABELED, ledger=f"{folder}/ledger")
+    log = [(5, "remove", "b", None), (6, "upsert", "c", "edited"), (7, "upsert", "d", "added")]
+    edited = apply_changes(index, changes_of(spark, log)).index
+    with pytest.raises(MissingItemsError):
+        rotate_secret(edited, new_secret, records)
+    rotated = rotate_secret(edited, new_secret)
+    expected = {"first-item": "first-label", "c": "edited", "d": "added"}
+    assert labels_in(rotated, new_secret, KNOWN) == pairs(contents(rotated)) == expected
+    assert apply_changes(rotated, changes_of(spark, [(4, "upsert", "b", "late")])).index == rotated
 
 
 def test_a_sync_makes_the_fewest_edits_and_a_second_one_none(spark, folder, secret, index):

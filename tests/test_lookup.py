@@ -1,15 +1,19 @@
 """End-to-end private matching, and the plans that keep it cheap on a large index."""
 
+import re
 import struct
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PythonException
 
-from tests.model import bucket, digest
+from tests.model import digest
 from tests.support import column, items_of, pairs, physical_plan, records_of, session_settings
 from veiljoin import (
     IndexSettings,
@@ -20,9 +24,10 @@ from veiljoin import (
     misses,
     publish_index,
     remove,
+    upsert,
 )
-from veiljoin.errors import StaleVersionError, WrongSecretError
-from veiljoin.operators.bulk_lookup import bulk_look_up, save_bucketed
+from veiljoin.errors import WrongSecretError
+from veiljoin.operators.records import latest_per_item
 from veiljoin.operators.tokens import token_table, tokenize
 from veiljoin.plans import lookups
 from veiljoin.plans.lookups import exchange_tokens, lookup_values, private_intersect, private_lookup
@@ -112,52 +117,53 @@ def test_listed_items_are_answered_by_position_and_an_empty_list_by_no_rows(publ
     assert lookups.lookup_items([], index, lookups.local_exchange(secret)).collect() == []
 
 
-def test_a_few_probes_open_only_their_shards(spark, published):
-    index, secret = published
-    answers = look_up(token_table(items_of(spark, ["item1", "item2"]), secret), index)
-    opened = {file.split("/")[-2] for file in answers.inputFiles() if "bucket=" in file}
-    assert opened == {f"bucket={bucket(item)}" for item in ("item1", "item2")}
-    assert pairs(answers) == {"item1": "label1", "item2": "label2"}
+@pytest.fixture(params=["token", "digest"])
+def in_many_files(request, spark, folder, secret, monkeypatch):
+    """An edited index whose shards are each cut into several token ranges."""
+    monkeypatch.setattr(index_module, "ROWS_PER_FILE", 8)
+    settings = IndexSettings(8, 96, request.param)
+    built = build_index(records_of(spark, LABELS), f"{folder}/index", secret, settings)
+    relabeled = upsert(built, records_of(spark, {"item2": "new"})).index
+    return remove(relabeled, items_of(spark, ["item300"])).index
+
+
+def test_a_small_lookup_reads_only_the_files_of_its_token_ranges(spark, secret, in_many_files):
+    tokens = token_table(items_of(spark, ["item1", "item2"]), secret)
+    files = list(Path(in_many_files.path).glob("data/segment=v0000000001*/bucket=*/*.parquet"))
+    asked = set(column(in_many_files.addressed(tokens), "token"))
+    others = [f for f in files if asked.isdisjoint(pq.ParquetFile(f).read()["token"].to_pylist())]
+    assert len(files) > len(others) >= len(files) - 2 > 50
+    assert not any(f.name in m.read_text() for m in Path(in_many_files.path).glob("manifests/*.json") for f in files)
+    for file in others:
+        file.unlink()
+    assert pairs(look_up(tokens, in_many_files)) == {"item1": "label1", "item2": "new"}
+    with pytest.raises(PythonException, match="FileNotFoundError"):
+        look_up(token_table(items_of(spark, LABELS), secret), in_many_files).collect()
+    with pytest.raises(FileNotFoundError):
+        in_many_files.entries()
+
+
+def test_a_large_lookup_shuffles_only_its_keys_and_no_token_is_in_the_plan(spark, secret, in_many_files):
+    tokens = token_table(items_of(spark, [f"item{number}" for number in range(3, 900)]), secret)
+    with session_settings(spark, NO_AUTOMATIC_BROADCAST):
+        found = matches(tokens, in_many_files)
+        plan = physical_plan(found)
+    assert plan.count("Exchange") == 1 and "Broadcast" not in plan
+    assert not any("label_ct" in scanned for scanned in re.findall(r"ReadSchema: .*", plan))
+    assert not any(token[:8].hex() in plan.lower() for token in column(tokens, "token"))
+    assert pairs(found) == {f"item{n}": f"label{n}" for n in range(3, 400) if n != 300}
 
 
-def test_rare_tokens_are_sought_by_filters_inside_the_scans(spark, published, monkeypatch):
-    index, secret = published
-    monkeypatch.setattr(index_module, "ROWS_PER_SOUGHT_TOKEN", 0.1)
-    tokens = token_table(items_of(spark, [f"item{number}" for number in range(200, 500)]), secret)
-    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        found = matches(tokens, index)
-        assert physical_plan(found).count("Or(EqualTo(token") > 1
-    assert pairs(found) == {f"item{number}": f"label{number}" for number in range(200, 400)}
+def test_a_lost_list_of_files_is_an_error_and_not_a_miss(spark, folder, secret):
+    index = build_index(records_of(spark, LABELS), folder, secret, IndexSettings(8))
+    for file in Path(folder).glob("data/*/_listing/files/*.parquet"):
+        file.unlink()
+    with pytest.raises(PythonException, match="are lost"):
+        look_up(token_table(items_of(spark, ["item1"]), secret), index).collect()
 
 
-@pytest.mark.parametrize(("limit", "is_broadcast"), [(200, True), (199, False)])
-def test_tokens_are_broadcast_only_up_to_the_limit(
-    spark, published, monkeypatch, limit, is_broadcast
-):
-    index, secret = published
-    monkeypatch.setattr(index_module, "BROADCAST_TOKENS", limit)
-    tokens = token_table(items_of(spark, [f"item{number}" for number in range(300, 500)]), secret)
-    with session_settings(spark, NO_AUTOMATIC_BROADCAST):
-        found = matches(tokens, index)
-        assert ("Broadcast" in physical_plan(found)) == is_broadcast
-        assert pairs(found) == {f"item{number}": f"label{number}" for number in range(300, 400)}
-
-
-def test_a_bucketed_copy_is_joined_without_being_shuffled(spark, folder, secret):
-    built = build_index(records_of(spark, LABELS), f"{folder}/index", secret, IndexSettings(8, 96))
-    index = remove(built, items_of(spark, ["item300"])).index
-    tokens = token_table(items_of(spark, [f"item{number}" for number in range(300, 500)]), secret)
-    save_bucketed(index, "bucketed_entries", f"{folder}/table")
-    try:
-        with session_settings(spark, NO_AUTOMATIC_BROADCAST):
-            answers = bulk_look_up(tokens, index, "bucketed_entries")
-            plan = physical_plan(answers)
-            assert plan.count("Exchange") == 1 and "Bucketed: true" in plan
-            assert sorted(answers.collect()) == sorted(look_up(tokens, index).collect())
-        with pytest.raises(StaleVersionError):
-            bulk_look_up(tokens, built, "bucketed_entries")
-    finally:
-        spark.sql("DROP TABLE bucketed_entries")
+def test_items_without_labels_are_made_distinct_without_a_sort(spark):
+    assert "Sort" not in physical_plan(latest_per_item(items_of(spark, LABELS)))
 
 
 def test_the_curve_runs_once_per_plan_and_the_secret_stays_out_of_it(spark, secret):

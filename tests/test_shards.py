@@ -5,7 +5,7 @@ import shutil
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import PythonException
 
 from tests.model import bucket
 from tests.support import changes_of, column, files_under, labels_in, pairs, records_of
@@ -76,6 +76,14 @@ def test_batches_resume_and_leave_untouched_shards_alone(spark, folder, secret,
     assert shards.build_shards_in_batches(clear(done), deliveries, max_batches=1).key_count == 2
 
 
+def test_a_late_delivery_adds_its_items_and_overwrites_no_later_label(spark, folder, secret, deliveries):
+    index = Index.new(spark, folder, secret, SHARD_SETTINGS)
+    for number in (3, 2, 1):
+        index = shards.build_shards_in_batches(index, deliveries.where(f"batch_no = {number}"))
+    assert labels_in(index, secret, LABELS) == {"a": "new", "b": "kept", "c": "twice"}
+    assert shards.build_shards_in_batches(index.reopen(), deliveries) == index
+
+
 def test_csv_files_create_shards_and_later_ones_extend_them(spark, tmp_path, secret):
     (tmp_path / "one.csv").write_text("item,label,seq\r\na,old,1\r\nb,too long,2\r\nbroken\r\n")
     (tmp_path / "two.csv").write_text("item,label,seq\na,new,3\nc,007,4")
@@ -162,7 +170,7 @@ def test_a_lookup_in_a_lost_shard_is_an_error_and_not_a_miss(spark, folder, secr
     if whole_folder:
         file.parent.rmdir()
     assert labels_in(index, secret, ["b"]) == {"b": "B"}
-    with pytest.raises((AnalysisException, FileNotFoundError)):
+    with pytest.raises(PythonException, match="FileNotFoundError"):
         labels_in(index, secret, ["a"])
 
 

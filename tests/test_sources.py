@@ -10,8 +10,9 @@ import pytest
 
 from tests.odd_tables import npy_bytes
 from tests.support import assert_same_rows, column, pairs, records_of, session_settings
-from veiljoin.sources import formats
-from veiljoin.sources.csv_records import convert_csv_to_parquet, parse_csv_lines
+from veiljoin.errors import InvalidRecordsError
+from veiljoin.sources import formats, npy
+from veiljoin.sources.csv_records import convert_csv_to_parquet, parse_csv_lines, read_csv_records
 from veiljoin.sources.files import read_custom, write_files
 from veiljoin.sources.generator import TrialSets, read_trial_sets, write_trial_sets
 from veiljoin.sources.json_records import read_json_records
@@ -33,7 +34,8 @@ def test_awkward_text_reads_back_unchanged_from_the_chosen_number_of_files(
     records = records_of(spark, zip(texts, reversed(texts)))
     formats.write(records, file_format, f"{folder}/out", file_count=3)
     assert len(list(Path(folder).glob("out/part-*"))) == 3
-    stored = formats.read(spark, file_format, [f"{folder}/out"], records.schema)
+    options = {"multiLine": "true"} if file_format == "csv" else {}
+    stored = formats.read(spark, file_format, [f"{folder}/out"], records.schema, **options)
     assert_same_rows(stored.fillna("").collect(), records.collect())
 
 
@@ -42,6 +44,22 @@ def test_csv_without_a_schema_stays_text(spark, tmp_path):
     assert pairs(formats.read(spark, "csv", tmp_path)) == {"007": "1e5"}
 
 
+def test_a_large_csv_file_is_split_and_an_open_quote_swallows_no_line(spark, tmp_path):
+    lines = ["item,label", 'a,"open', *(f"{number},x" for number in range(500))]
+    (tmp_path / "keys.csv").write_text("\n".join(lines))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        rows = formats.read(spark, "csv", tmp_path).selectExpr("*", "spark_partition_id() AS task")
+        assert rows.count() == 501 and len(set(column(rows, "task"))) > 4
+
+
+def test_a_header_in_another_order_is_reported_or_refused(spark, tmp_path):
+    (file := tmp_path / "in.csv").write_text("label,item,seq\nx,a,1\n")
+    assert pairs(read_csv_records(spark, file, quarantine=f"{tmp_path}/q")) == {"x": "a"}
+    assert column(spark.read.parquet(f"{tmp_path}/q"), "reject_reason") == ["reordered_header"]
+    with pytest.raises(InvalidRecordsError, match="label,item,seq"):
+        read_csv_records(spark, file, strict=True)
+
+
 def test_unknown_formats_and_missing_paths_are_refused(spark, folder):
     with pytest.raises(ValueError):
         formats.read(spark, "pickle", folder)
@@ -91,6 +109,28 @@ def test_a_json_record_is_exactly_one_object(spark, tmp_path):
     assert pairs(spark.read.parquet(f"{tmp_path}/q"), "line", "reject_reason") == bad
 
 
+def test_json_numbers_keep_their_source_text(spark, tmp_path):
+    numbers = ["1e5", "1.50", "-0", "-0.0E+00", "12345678901234567890.5", "1e999", "9" * 2000]
+    lines = [f'{{"item": {n} ,"label":[{n}, {{"1": "\\" {n}"}}],"seq":-0}}' for n in numbers]
+    bad = ['{"item":01}', '{"item":1.}', '{"item":-}', '{"item":1 2}', "{1:2}", '{"item":+1}']
+    long = '{"item":"7","label":"' + '\\"1' * 50_000 + '"}'
+    (tmp_path / "in.jsonl").write_text("\n".join([*lines, *bad, long]))
+    expected = [(n, f'[{n},{{"1":"\\" {n}"}}]', 0) for n in numbers] + [("7", '"1' * 50_000, None)]
+    assert_same_rows(read_json_records(spark, tmp_path).drop("file").collect(), expected)
+
+
+def test_a_byte_order_mark_is_text_wherever_it_stands(spark, tmp_path):
+    texts = {"a": "\ufeffone\n\ufefftwo\n" * 99, "b": "\ufeff\ufeff\r\nx", "c": "no\n\ufeff\n"}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    expected = [(name, n, line) for name in texts for n, line in enumerate(texts[name].splitlines(), 1)]
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        plain = formats.read(spark, "text", tmp_path).selectExpr("right(file, 1)", "line")
+        numbered = read_numbered_lines(spark, tmp_path).selectExpr("right(file, 1)", "line_no", "line")
+    assert_same_rows(plain.collect(), [(name, line) for name, _, line in expected])
+    assert_same_rows(numbered.collect(), expected)
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     lines = [f"{number}\ralone" if number % 3 else "" for number in range(1, 500)]
     (tmp_path / "long.txt").write_bytes("\r\n".join(lines).encode())
@@ -137,6 +177,13 @@ def test_written_npy_files_load_in_numpy_and_bad_vectors_are_reported(spark, tmp
     assert reasons == {4: "null_vector", 5: "empty_vector", 6: "null_element"}
 
 
+def test_too_few_npy_files_are_refused_and_not_overruled(spark, folder, monkeypatch):
+    monkeypatch.setattr(npy, "VALUES_PER_FILE", 10)
+    rows = spark.range(15).selectExpr("id", "array(id, id) AS words")
+    with pytest.raises(ValueError, match="at least 3 files"):
+        npy.write_npy(rows, f"{folder}/out", "id", "words", file_count=2)
+
+
 def test_a_callers_reader_gets_each_file_and_its_options(spark, tmp_path):
     def read_pieces(stream, size):
         return enumerate(iter(lambda: stream.read(size), b""))

@@ -8,6 +8,7 @@ import pytest
 from tests.model import bucket, grouped
 from tests.support import column, labels_in, pairs, records_of
 from veiljoin import Index, IndexSettings, build_index, upsert
+from veiljoin.errors import ExchangeError
 from veiljoin.storage.tables import small_table
 from veiljoin.streaming import index_updates, intake, lookups, replies, runner, staging
 
@@ -68,6 +69,20 @@ def test_a_late_record_never_replaces_a_newer_label(spark, folder, secret):
     assert column(spark.read.parquet(rejects), "reject_reason") == ["empty_item"]
 
 
+def test_a_micro_batch_takes_few_jobs_however_long_the_history(spark, folder, secret):
+    index, runs = Index.new(spark, f"{folder}/index", secret, LABELED), []
+
+    def start(stream, checkpoint):
+        runs.append(index_updates.stream_upserts(stream, index, checkpoint, once=True))
+        return runs[-1]
+
+    inbox = Inbox(spark, folder, runner.RECORDS_SCHEMA, start)
+    for number in range(3):
+        inbox.deliver(*[(100 * number + n, number, f"item{n}", "label") for n in range(50)])
+    tracker = spark.sparkContext.statusTracker()
+    assert all(0 < len(tracker.getJobIdsForGroup(str(run.runId))) <= 7 for run in runs)
+
+
 def test_a_late_upsert_never_revives_a_removed_item(spark, folder, secret):
     index = build_index(records_of(spark, {"a": "1", "b": "2"}), f"{folder}/index", secret, LABELED)
 
@@ -147,6 +162,22 @@ def test_a_silent_sender_is_a_timeout(spark, folder):
         lookups.Mailbox(spark, folder, timeout_seconds=0.2).get_tokens(probes)
 
 
+def test_a_sender_with_a_limit_refuses_larger_sessions_and_carries_on(spark, folder, secret):
+    def ask(*rows):
+        return mailbox.get_tokens(small_table(spark, rows, "receiver_id long, item string"))
+
+    mailbox = lookups.Mailbox(spark, f"{folder}/mail", 120)
+    with closing_streams(spark):
+        lookups.serve_requests(mailbox, secret, f"{folder}/sender", max_items=2)
+        with pytest.raises(ExchangeError, match="more than 2"):
+            ask((7, "a"), (7, "b"), (7, "c"))
+        assert ask((7, "a"), (7, "b"), (8, "c")).count() == 3
+        # Earlier responses are made unreadable on purpose: no later session may depend on them.
+        for file in Path(mailbox.responses).rglob("*.parquet"):
+            file.write_bytes(b"junk")
+        assert ask((7, "a")).count() == 1
+
+
 def test_no_file_is_staged_twice(spark, folder):
     staged, rejects = f"{folder}/staged", f"{folder}/q"
 

@@ -14,7 +14,7 @@ from veiljoin.operators.build import (
 from veiljoin.operators.exchange import Receiver, answer_request
 from veiljoin.operators.export import apply_delta, export_index, write_delta
 from veiljoin.operators.lookup import answer_probes, contains, get_labels, look_up, matches, misses
-from veiljoin.operators.maintenance import apply_changes, compact, remove, upsert
+from veiljoin.operators.maintenance import apply_changes, compact, remove, reshard, upsert
 from veiljoin.operators.records import project_records
 from veiljoin.secret import Secret
 from veiljoin.session import build_session
@@ -44,6 +44,7 @@ __all__ = [
     "publish_index",
     "remove",
     "replace_contents",
+    "reshard",
     "rotate_secret",
     "upsert",
     "write_delta",

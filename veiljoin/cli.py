@@ -9,6 +9,7 @@ from __future__ import annotations
 import argparse
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -24,17 +25,38 @@ from veiljoin.secret import Secret
 from veiljoin.session import build_session
 from veiljoin.settings import IndexSettings
 from veiljoin.sources import formats
+from veiljoin.sources.csv_records import read_csv_records
+from veiljoin.sources.json_records import read_json_records
 from veiljoin.storage.index import Index
+from veiljoin.storage.scratch import scratch_path
+from veiljoin.storage.tables import set_aside, subfolder
 
 _TABLE_FORMATS = ("parquet", "csv", "json")
+_LINE_READERS = {"csv": partial(read_csv_records, strict=True), "json": read_json_records}
+_ORDER_COLUMNS = ("seq", "change_id")
 _EXPECTED_ERRORS = (OSError, ValueError, LookupError, StaleVersionError)
 
 
 def _read(args: argparse.Namespace, *required: str) -> DataFrame:
-    table = formats.read(build_session(), args.format, args.input)
+    """The input table. Text formats are read strictly, so a bad line costs only itself."""
+    spark = build_session()
+    table = formats.read(spark, args.format, args.input)
     if absent := [name for name in required if name not in table.columns]:
         raise ValueError(f"the input lacks the columns {absent}; it has {table.columns}")
-    return table
+    if args.format not in _LINE_READERS:
+        return table
+    types = (f"`{n}` {'bigint' if n in _ORDER_COLUMNS else 'string'}" for n in table.columns)
+    malformed = scratch_path(spark, "malformed")
+    records = _LINE_READERS[args.format](spark, args.input, ", ".join(types), quarantine=malformed)
+    lines = spark.read.parquet(malformed).select("file", "line", "reject_reason")
+    if count := lines.count():
+        set_aside(lines, subfolder(args.quarantine, "lines"))
+        print(f"veiljoin: left out {count} malformed lines", file=sys.stderr)
+    return records
+
+
+def _rejects(args: argparse.Namespace) -> str | None:
+    return subfolder(args.quarantine, "records")
 
 
 def secret(args: argparse.Namespace) -> None:
@@ -53,7 +75,7 @@ def build(args: argparse.Namespace) -> None:
     else:
         settings = IndexSettings(infer_label_width(records) if "label" in records.columns else 0)
     own = Secret.load(args.secret_file)
-    index = build_index(records, args.index, own, settings, quarantine=args.quarantine)
+    index = build_index(records, args.index, own, settings, quarantine=_rejects(args))
     print(f"stored {index.key_count} keys with {index.settings}")
 
 
@@ -61,7 +83,7 @@ def update(args: argparse.Namespace) -> None:
     """Sender: merge a table of change_id, op, item and any label into an index."""
     changes = _read(args, "change_id", "op", "item")
     index = Index.open(changes.sparkSession, args.index, Secret.load(args.secret_file))
-    updated = apply_changes(index, changes, quarantine=args.quarantine).index
+    updated = apply_changes(index, changes, quarantine=_rejects(args)).index
     print(f"version {updated.version} has {updated.key_count} keys")
 
 
@@ -111,7 +133,7 @@ _OPTIONS = {
     "index": {"required": True, "help": "folder of the index or export"},
     "output": {"required": True, "help": "new folder to write"},
     "settings": {"help": "JSON file of index settings; by default they are taken from the data"},
-    "quarantine": {"help": "folder for rejected rows and their reasons"},
+    "quarantine": {"help": "folder for malformed lines and rejected records, with reasons"},
     "token-bits": {"type": int, "help": "shorten tokens to this many bits, from 80 to 128"},
     "session": {"required": True, "help": "the receiver's private folder for this exchange"},
     "request": {"required": True, "help": "folder of the blinded request"},
@@ -124,7 +146,7 @@ _COMMANDS: dict[Callable[[argparse.Namespace], int | None], tuple[str, ...]] = {
     update: ("input", "format", "index", "secret-file", "quarantine"),
     export: ("index", "output", "token-bits"),
     verify: ("index",),
-    request: ("input", "format", "session", "secret-file", "request"),
+    request: ("input", "format", "session", "secret-file", "request", "quarantine"),
     answer: ("request", "response", "secret-file", "max-items"),
     match: ("session", "secret-file", "response", "index", "output", "format"),
 }

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,11 +13,12 @@ from veiljoin.functions.labels import NONCE_BYTES, TAG_BYTES, pad_label
 from veiljoin.operators.buckets import with_digest
 from veiljoin.operators.records import UPSERT, reject_reason, screen
 from veiljoin.storage import paths
-from veiljoin.storage.index import VALUE_COLUMNS, Index, file_name
+from veiljoin.storage.index import VALUE_COLUMNS, Index, extents
 from veiljoin.storage.tables import materialize, small_table
 
 # A run is called safe if its chance of any false match is below 2 to this power.
 SAFE_LOG2_RISK = -40
+_EXTENT = ["bucket", "segment"]
 
 
 def stated_settings(index: Index) -> dict:
@@ -44,7 +47,7 @@ def index_stats(index: Index) -> DataFrame:
 def verify_shards(index: Index) -> DataFrame:
     """Read every shard in full: ``bucket``, ``recorded_count``, ``stored_count`` and ``status``.
 
-    A shard is ``missing`` if one of its files is gone, ``unreadable`` if a file does not decode
+    A shard is ``missing`` if one of its files is gone, ``unreadable`` if its files do not decode
     into as many well-formed rows as were written, ``count_mismatch`` if its live keys are not as
     many as recorded, and otherwise ``ok``. A bad shard does not stop the audit.
     """
@@ -53,32 +56,26 @@ def verify_shards(index: Index) -> DataFrame:
     folders = [f for f in map(index.segment_folder, sorted(segments)) if paths.exists(spark, f)]
     lenient = {"ignoreCorruptFiles": "true", "parquet.page.verify-checksum.enabled": "true"}
     rows = index.read_rows(folders, **lenient)
-    rows = rows.withColumn("name", file_name() if folders else F.lit(""))
 
-    present = {"/".join(file.split("/")[-2:]) for file in rows.inputFiles()}
+    # One row per segment of each shard, like the manifest that it comes from.
     recorded = small_table(
         spark,
-        [
-            (bucket, name, shard.key_count, row_count, f"bucket={bucket}/{name}" in present)
-            for bucket, shard in index.shards.items()
-            for files in shard.segments.values()
-            for name, row_count in files.items()
-        ],
-        "bucket string, name string, recorded_count long, recorded_rows long, present boolean",
+        [(b, name, index.shards[b].key_count, *extent[:2]) for b, name, extent in extents(index.shards)],
+        "bucket string, segment string, recorded_count long, recorded_rows long, files long",
     )
     faults = (
-        recorded.join(_decode_files(index, rows), ["bucket", "name"], "left")
+        recorded.join(_count_files(index, segments), _EXTENT, "left")
+        .join(_decode_files(index, rows), _EXTENT, "left")
         .groupBy("bucket", "recorded_count")
         .agg(
-            F.expr("bool_or(NOT present) AS missing"),
+            F.expr("bool_or(present_files IS DISTINCT FROM files) AS missing"),
             F.expr("bool_or(sound_rows IS DISTINCT FROM recorded_rows) AS unreadable"),
             F.expr("sum(live_rows) AS live_rows"),
         )
     )
-    # In an edited shard, rows that a newer segment supersedes are not entries. The list of files
-    # that is broadcast to find them is part of the manifest, so it is small.
+    # In an edited shard, rows that a newer segment supersedes are not entries.
     edited = [bucket for bucket, shard in index.shards.items() if len(shard.segments) > 1]
-    current = rows.join(F.broadcast(recorded), ["bucket", "name"], "left_semi")
+    current = rows.join(recorded, _EXTENT, "left_semi")
     superseded = (
         current.where(F.col("bucket").isin(edited))
         .groupBy("bucket", "token")
@@ -97,13 +94,33 @@ def verify_shards(index: Index) -> DataFrame:
     )
 
 
+def _count_files(index: Index, segments: set[str]) -> DataFrame:
+    """Per extent: how many of the files that its segment lists are there, as tasks find them."""
+    spark = index.spark
+    data_uri = paths.arrow_uri(spark, f"{index.path}/data")
+
+    def exists(names: pa.Array) -> pa.Array:
+        file_system, root = pyarrow.fs.FileSystem.from_uri(data_uri)
+        found = file_system.get_file_info([f"{root}/{name}" for name in names.to_pylist()])
+        return pa.array([info.is_file for info in found], pa.bool_())
+
+    name = F.expr("'segment=' || segment || '/bucket=' || bucket || '/' || name")
+    return (
+        index.listings(s for s in segments if paths.exists(spark, index.listing_folder(s)))
+        .select(*_EXTENT, F.explode("files.name").alias("name"))
+        .where(F.arrow_udf(exists, "boolean")(name))
+        .groupBy(*_EXTENT)
+        .agg(F.count("*").alias("present_files"))
+    )
+
+
 def _decode_files(index: Index, rows: DataFrame) -> DataFrame:
-    """Per file: the ``sound_rows`` of the shape that the settings call for, and ``live_rows``."""
+    """Per extent: the ``sound_rows`` of the shape that the settings call for, and ``live_rows``."""
     settings = index.settings
     ct_bytes = settings.label_width + NONCE_BYTES + TAG_BYTES if settings.labeled else "NULL"
     well_formed = f"""octet_length(token) = {settings.token_bits // 8} AND removed IS NOT NULL
                       AND octet_length(label_ct) <=> if(removed, NULL, {ct_bytes})"""
-    files = rows.groupBy("bucket", "name").agg(
+    files = rows.groupBy(*_EXTENT).agg(
         F.expr(f"count_if({well_formed}) AS sound_rows"),
         F.expr("count_if(NOT removed) AS live_rows"),
         # Stored so that no column can be pruned from the scan and go unchecked.

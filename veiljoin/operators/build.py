@@ -11,15 +11,16 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from veiljoin.errors import WrongModeError
-from veiljoin.functions.labels import encrypt_label
+from veiljoin.errors import MissingItemsError, WrongModeError
+from veiljoin.functions.digests import fingerprint
+from veiljoin.functions.labels import decrypt_label, encrypt_label
 from veiljoin.operators.records import latest_per_item, reject_reason, screen
-from veiljoin.operators.tokens import attach_tokens, recall_tokens
+from veiljoin.operators.tokens import attach_tokens, recall_tokens, token_table
 from veiljoin.secret import Secret
 from veiljoin.settings import IndexSettings
-from veiljoin.storage.index import Index, Shard, live_count
+from veiljoin.storage.index import Index, Shard, count_rows, live_count
 from veiljoin.storage.ledger import add_keys, has_keys, read_keys
-from veiljoin.storage.tables import materialize
+from veiljoin.storage.tables import materialize_counted
 
 _DEFAULTS = {
     "label": "CAST(NULL AS BINARY)",
@@ -79,7 +80,6 @@ def replace_contents(
     accepted = accept_records(index, records, quarantine=quarantine, truncate=truncate)
     if expected_rows is None:
         expected_rows = records.count()
-    index = sized(index, expected_rows)
     return index.commit(write_shards(index, accepted, expected_rows, recall=True), progress={})
 
 
@@ -89,23 +89,27 @@ def clear(index: Index) -> Index:
     return index.commit({}, progress={})
 
 
-def rotate_secret(
-    index: Index, records: DataFrame, new_secret: Secret, *, truncate: bool = False
-) -> Index:
-    """Rebuild the index under a new secret, so that every token handed out so far stops working.
+def rotate_secret(index: Index, new_secret: Secret, items: DataFrame | None = None) -> Index:
+    """Rewrite the index under a new secret, so that every token handed out so far stops working.
 
-    The old version serves until the new one is committed.
+    Labels, their order and the marks of removed items all come from the index, so no edit is lost.
+    A token cannot be turned back into its item, though: ``items``, or else the ledger, must name
+    every stored one, removed ones included, or the call fails. Further items do no harm. The old
+    version serves until the new one is committed.
     """
     if new_secret == index.secret:
         raise ValueError("the new secret must differ from the old one")
-    return replace_contents(index.under(new_secret), records, truncate=truncate)
-
+    known = read_keys(index) if items is None else token_table(items, index.secret)
+    held = index.with_stored(index.addressed(known)).where("stored IS NOT NULL")
+    label = decrypt_label("stored.label_ct", "label_key").alias("label")
+    opened = held.select("item", fingerprint("item").alias("fingerprint"), label, "stored.*")
 
-def sized(index: Index, key_count: int) -> Index:
-    """Settle the length of the shard names if the settings left it open."""
-    if index.settings.prefix_len is not None:
-        return index
-    return replace(index, settings=index.settings.sized_for(key_count))
+    rotated = index.under(new_secret)
+    keyed = attach_tokens(opened, new_secret).withColumn("is_new", F.lit(True))
+    shards = _write_keyed(rotated, keyed, index.row_count)
+    if unnamed := index.latest().count() - count_rows(shards):
+        raise MissingItemsError(f"the items of {unnamed} rows of {index.path} were not given")
+    return rotated.commit(shards)
 
 
 def check_mode(index: Index, rows: DataFrame) -> None:
@@ -126,28 +130,32 @@ def accept_records(
     return accepted.select(*[name for name in ("item", "label", "seq") if name in records.columns])
 
 
-def tokenize_writes(
-    index: Index, writes: DataFrame, *, store: bool = True, recall: bool = False
-) -> DataFrame:
-    """One deciding write per item, with its ``token`` and ``label_key``, noted in any ledger.
-
-    Args:
-        store: Keep the result in scratch space. Only a caller that reads it once can do without.
-        recall: Take known items' tokens from the ledger. That reads the whole ledger, so it pays
-            for writes about as large as the index and not for small edits.
-    """
+def _keyed(index: Index, writes: DataFrame, recall: bool) -> DataFrame:
     latest = latest_per_item(writes)
     if recall and has_keys(index):
         keyed = recall_tokens(latest, index.secret, read_keys(index))
     else:
         keyed = attach_tokens(latest, index.secret).withColumn("is_new", F.lit(True))
     absent = {name: F.expr(sql) for name, sql in _DEFAULTS.items() if name not in writes.columns}
-    keyed = keyed.drop("fingerprint").withColumns(absent)
-    if store or index.ledger is not None:
-        keyed = materialize(keyed, "writes")
+    return keyed.withColumns(absent)
+
+
+def _stored_and_noted(index: Index, keyed: DataFrame) -> tuple[DataFrame, int]:
+    stored, count = materialize_counted(keyed.drop("fingerprint"), "writes")
     if index.ledger is not None:
-        add_keys(index, keyed.where("is_new"))
-    return keyed.drop("is_new")
+        add_keys(index, stored.where("is_new"))
+    return stored.drop("is_new"), count
+
+
+def tokenize_writes(
+    index: Index, writes: DataFrame, *, recall: bool = False
+) -> tuple[DataFrame, int]:
+    """Store one deciding write per item with its ``token`` and ``label_key``, and count them.
+
+    They are noted in any ledger. ``recall`` takes known items' tokens from there, which reads the
+    whole ledger, so it pays for writes about as large as the index and not for small edits.
+    """
+    return _stored_and_noted(index, _keyed(index, writes, recall))
 
 
 def encrypt_writes(index: Index, writes: DataFrame) -> DataFrame:
@@ -163,6 +171,11 @@ def write_shards(
     index: Index, accepted: DataFrame, expected_rows: int, *, recall: bool = False
 ) -> dict[str, Shard]:
     """Write accepted records as fresh shards, ready to be committed."""
-    keyed = tokenize_writes(index, accepted, store=False, recall=recall)
+    return _write_keyed(index, _keyed(index, accepted, recall), expected_rows)
+
+
+def _write_keyed(index: Index, keyed: DataFrame, expected_rows: int) -> dict[str, Shard]:
+    if index.ledger is not None:
+        keyed, _ = _stored_and_noted(index, keyed)
     entries = encrypt_writes(index, index.addressed(keyed))
     return index.write_segment(entries.withColumn("key_delta", live_count()), expected_rows)

@@ -42,6 +42,7 @@ def export_index(
     path: str,
     *,
     token_bits: int | None = None,
+    prefix_len: int | None = None,
     buckets: Iterable[str] | None = None,
 ) -> Index:
     """Publish a read-only copy that a receiver may hold.
@@ -51,10 +52,16 @@ def export_index(
 
     Args:
         token_bits: Shorten the tokens to shrink the copy.
+        prefix_len: Name the copy's shards by another number of digits than the index does.
         buckets: Copy only these shards of a token-routed index. That saves a receiver with few
             items most of the transfer, and tells the sender those tokens' first digits.
     """
+    key_count = index.key_count
     settings = replace(index.settings, routing="token")
+    if prefix_len is not None:
+        if buckets is not None or index.coverage is not None:
+            raise ValueError("a partial export keeps the shard names of its index")
+        settings = replace(settings, prefix_len=prefix_len)
     if token_bits is not None:
         settings = replace(settings, token_bits=token_bits)
         if token_bits > index.settings.token_bits:
@@ -65,8 +72,6 @@ def export_index(
             raise ValueError("only a token-routed index can be exported in part")
         coverage = sorted(name for name in set(buckets) if coverage is None or name in coverage)
         index = replace(index, shards={b: index.shards[b] for b in coverage if b in index.shards})
-    elif coverage is None:
-        settings = settings.sized_for(index.key_count)
 
     export = _empty_copy(
         index,
@@ -81,7 +86,7 @@ def export_index(
     if settings.token_bits < index.settings.token_bits:
         entries = _merge_collisions(entries)
     rows = entries.withColumns({"removed": F.lit(False), "key_delta": F.lit(1)})
-    return export.commit(export.write_segment(rows, index.key_count), state=index.state).reopen()
+    return export.commit(export.write_segment(rows, key_count), state=index.state).reopen()
 
 
 def _merge_collisions(entries: DataFrame) -> DataFrame:
@@ -103,11 +108,24 @@ def _unshared_rows(index: Index, other: Index) -> DataFrame:
     unshared = {}
     for bucket, shard in index.shards.items():
         shared = other.shards.get(bucket, Shard()).segments
-        own = {segment: files for segment, files in shard.segments.items() if segment not in shared}
+        own = {name: extent for name, extent in shard.segments.items() if name not in shared}
         unshared[bucket] = Shard(segments=own)
     return index.rows(unshared).select("bucket", "token")
 
 
+def _side_by_side(old: Index, new: Index) -> DataFrame:
+    """Each ``token`` that may differ, with its row ``before`` and ``after``, or null for none."""
+    if old.path == new.path and old.settings == new.settings:
+        touched = _unshared_rows(new, old).union(_unshared_rows(old, new)).distinct()
+        before = old.with_stored(touched).withColumnRenamed("stored", "before")
+        return new.with_stored(before).withColumnRenamed("stored", "after")
+    before, after = (
+        index.latest().selectExpr("token", f"struct(label_ct, removed) AS {name}")
+        for index, name in ((old, "before"), (new, "after"))
+    )
+    return before.join(after, "token", "full_outer")
+
+
 def changes_between(old: Index, new: Index) -> DataFrame:
     """``action``, ``token``, ``old_ct`` and ``label_ct`` of each entry that differs.
 
@@ -118,16 +136,13 @@ def changes_between(old: Index, new: Index) -> DataFrame:
         raise WrongSecretError("indexes under different secrets share no entries")
     if old.settings.token_bits != new.settings.token_bits:
         raise ValueError("the two indexes keep tokens of different widths")
-    touched = None
-    if old.path == new.path:
-        touched = _unshared_rows(new, old).unionByName(_unshared_rows(old, new))
-    before = old.entries(touched).selectExpr("token", "true AS was_held", "label_ct AS old_ct")
-    after = new.entries(touched).selectExpr("token", "true AS is_held", "label_ct")
-    action = """CASE WHEN was_held IS NULL THEN 'added'
-                     WHEN is_held IS NULL THEN 'removed'
-                     WHEN old_ct != label_ct THEN 'rewritten' END AS action"""
-    compared = before.join(after, "token", "full_outer")
-    return compared.selectExpr(action, "token", "old_ct", "label_ct").where("action IS NOT NULL")
+    was_held, is_held = (f"{side}.removed <=> false" for side in ("before", "after"))
+    action = f"""CASE WHEN {is_held} AND NOT {was_held} THEN 'added'
+                      WHEN {was_held} AND NOT {is_held} THEN 'removed'
+                      WHEN before.label_ct != after.label_ct THEN 'rewritten' END AS action"""
+    compared = _side_by_side(old, new)
+    changes = compared.selectExpr(action, "token", "before.label_ct AS old_ct", "after.label_ct")
+    return changes.where("action IS NOT NULL")
 
 
 def write_delta(old: Index, new: Index, path: str) -> DataFrame:
@@ -151,6 +166,15 @@ def write_delta(old: Index, new: Index, path: str) -> DataFrame:
     return delta
 
 
+def offer_delta(export: Index, delta_path: str) -> tuple[Index, str | None]:
+    """Receiver: apply a delta if it is next in sequence, or else say why it was refused."""
+    try:
+        updated = apply_delta(export, delta_path)
+    except (StaleVersionError, WrongSecretError) as refusal:
+        return export, str(refusal)
+    return updated, "the delta is already applied" if updated is export else None
+
+
 def apply_delta(export: Index, delta_path: str) -> Index:
     """Receiver: bring an export up to date. A delta that is already applied changes nothing."""
     if not export.read_only or export.settings.routing != "token":

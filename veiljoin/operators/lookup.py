@@ -29,19 +29,12 @@ def _opened(rows: DataFrame, index: Index, binary: bool) -> DataFrame:
     return rows.drop("token", "label_key", "label_ct")
 
 
-def join_entries(keys: DataFrame, entries: DataFrame, index: Index, binary: bool) -> DataFrame:
-    """Join addressed keys to an index's entries, and decrypt the labels of the hits only."""
-    held = entries.selectExpr("token", "token AS _hit", "label_ct")
-    answers = keys.join(held, "token", "left").withColumn("found", F.isnotnull("_hit"))
-    return _opened(answers.drop("_hit"), index, binary)
-
-
 def look_up(
     tokens: DataFrame, index: Index, *, binary: bool = False, allow_stale: bool = False
 ) -> DataFrame:
     """Answer every row of ``tokens``: its ``bucket``, ``found``, and any ``label``.
 
-    Only shards that some token falls in are opened. The label is null for a miss; it is text cut
+    Only files that some token falls in are opened. The label is null for a miss; it is text cut
     at the first NUL, or all the padded bytes if ``binary``.
 
     Tokens made under another secret would all miss, which a block list would read as all clear,
@@ -49,8 +42,9 @@ def look_up(
     """
     if not allow_stale:
         refuse_stale(tokens, index.key_id)
-    keys = index.addressed(tokens)
-    return join_entries(keys, index.entries(keys), index, binary)
+    joined = index.with_stored(index.addressed(tokens))
+    answers = joined.selectExpr("*", "stored.label_ct", "stored.removed <=> false AS found")
+    return _opened(answers.drop("stored"), index, binary)
 
 
 def matches(tokens: DataFrame, index: Index, *, binary: bool = False) -> DataFrame:

@@ -7,19 +7,14 @@ something as one new segment. Everything else keeps its bytes.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from veiljoin.errors import MissingItemsError
-from veiljoin.operators.build import (
-    accept_records,
-    check_mode,
-    encrypt_writes,
-    sized,
-    tokenize_writes,
-)
+from veiljoin.operators.build import accept_records, check_mode, encrypt_writes, tokenize_writes
 from veiljoin.operators.records import REMOVE, change_reject_reason, screen, with_items
 from veiljoin.storage import paths
 from veiljoin.storage.index import Index, Shard, count_rows, deciding_rows, live_count
@@ -29,7 +24,7 @@ from veiljoin.storage.index import Index, Shard, count_rows, deciding_rows, live
 MAX_SEGMENTS = 8
 FULL_REWRITE_SHARE = 0.25
 
-Progress = Mapping[str, int] | None
+Progress = Mapping[str, Any] | None
 
 
 @dataclass(frozen=True)
@@ -74,14 +69,14 @@ def upsert(
     if keep_newer and "seq" not in records.columns:
         raise ValueError("keep_newer needs a seq column")
     accepted = accept_records(index, records, quarantine=quarantine, truncate=truncate)
-    edits = tokenize_writes(index, accepted)
-    return apply_edits(index, edits, ordered=keep_newer, progress=progress)
+    edits, edit_count = tokenize_writes(index, accepted)
+    return apply_edits(index, edits, edit_count, ordered=keep_newer, progress=progress)
 
 
 def remove(index: Index, items: DataFrame, *, strict: bool = True) -> Update:
     """Delete items. In strict mode an item that is not held fails the call and nothing changes."""
     removals = with_items(items).selectExpr("item", "true AS removed")
-    return apply_edits(index, tokenize_writes(index, removals), strict=strict)
+    return apply_edits(index, *tokenize_writes(index, removals), strict=strict)
 
 
 def apply_changes(
@@ -96,13 +91,13 @@ def apply_changes(
     accepted = screen(changes, change_reject_reason(index.settings.label_width or None), quarantine)
     label = [f"if(op = '{REMOVE}', NULL, label) AS label"] if index.settings.labeled else []
     writes = accepted.selectExpr("item", "change_id", f"op = '{REMOVE}' AS removed", *label)
-    edits = tokenize_writes(index, writes)
-    return apply_edits(index, edits, ordered=True, progress=progress)
+    return apply_edits(index, *tokenize_writes(index, writes), ordered=True, progress=progress)
 
 
 def apply_edits(
     index: Index,
     edits: DataFrame,
+    edit_count: int,
     *,
     ordered: bool = False,
     strict: bool = False,
@@ -113,20 +108,15 @@ def apply_edits(
     If ``ordered``, an edit counts only when it is newer than the stored row. An edit that brings
     its own ``bucket`` needs no item.
     """
-    edit_count = edits.count()
-    index = sized(index, edit_count)
     if "bucket" not in edits.columns:
         edits = index.addressed(edits)
-    stored = index.latest(edits).selectExpr(
-        "token", "NOT removed AS held", "struct(change_id, seq) AS stored_order"
-    )
     if ordered:
-        takes_effect = "stored_order IS NULL OR struct(change_id, seq) > stored_order"
+        takes_effect = "stored IS NULL OR (change_id, seq) > (stored.change_id, stored.seq)"
     else:
         takes_effect = f"if(removed, held, {index.settings.labeled} OR NOT held)"
     effective = (
-        edits.join(stored, "token", "left")
-        .fillna({"held": False})
+        index.with_stored(edits)
+        .withColumn("held", F.expr("stored.removed <=> false"))
         .where(takes_effect)
         .withColumn("key_delta", F.expr("CAST(NOT removed AS INT) - CAST(held AS INT)"))
     )
@@ -151,6 +141,19 @@ def compact(index: Index, *, forget_removals: bool = False) -> Index:
     return _merge_segments(index, chosen, forget_removals)
 
 
+def reshard(index: Index, prefix_len: int) -> Index:
+    """Cut a token-routed index into shards of another name length, as its next version.
+
+    Neither the records nor the secret are needed: tokens, ciphertexts and the marks of removed
+    items keep their bytes. Later lookups and edits follow the new length, and deltas still apply.
+    """
+    if index.settings.routing != "token" or index.coverage is not None:
+        raise ValueError(f"{index.path} is not a whole, token-routed index")
+    recut = replace(index, settings=replace(index.settings, prefix_len=prefix_len))
+    rows = recut.addressed(index.latest()).withColumn("key_delta", live_count())
+    return recut.commit(recut.write_segment(rows, index.row_count), state=index.state)
+
+
 def unused_folders(index: Index) -> list[str]:
     """Segment folders that this version does not read, left by older versions or failed writes.
 
@@ -181,11 +184,12 @@ def _merge_segments(
     rows = deciding_rows(index.rows(chosen), chosen.values())
     if forget_removals:
         rows = rows.where("NOT removed")
-    merged = index.write_segment(rows.withColumn("key_delta", live_count()), count_rows(chosen))
+    as_if_all = count_rows(chosen) * 16**index.settings.prefix_len // len(chosen)
+    merged = index.write_segment(rows.withColumn("key_delta", live_count()), as_if_all)
     shards = dict(index.shards)
     for bucket, part in chosen.items():
         old = shards.pop(bucket)
-        segments = {s: files for s, files in old.segments.items() if s not in part.segments}
+        segments = {s: extent for s, extent in old.segments.items() if s not in part.segments}
         segments |= merged.get(bucket, Shard()).segments
         if segments:
             shards[bucket] = Shard(old.key_count, segments)

@@ -156,18 +156,17 @@ def latest_per_item(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     The highest ``change_id`` decides, then the highest ``seq``, then the greatest label. Labels
     that disagree when there is no order at all fail the job. Each task reduces its own rows
-    before the shuffle, so an item that holds most of the table arrives once per task, and the
-    item's text is shuffled only if the caller goes on to use it.
+    before the shuffle, so an item that holds most of the table arrives once per task.
     """
     rows = with_standard_types(rows)
     order = [name for name in ("change_id", "seq") if name in rows.columns]
     values = order + [name for name in ("removed", "label") if name in rows.columns]
+    key = fingerprint("item").alias("fingerprint")
+    if not values:
+        return rows.select(*by, "item").distinct().select(*by, key, "item")
     if "label" in values:
         rows = rows.withColumn("label", label_bytes("label"))
-    grouped = rows.groupBy(*by, fingerprint("item").alias("fingerprint"))
-    item = F.any_value("item").alias("item")
-    if not values:
-        return grouped.agg(item)
+    grouped, item = rows.groupBy(*by, key), F.any_value("item").alias("item")
     newest = F.max(F.struct(*values))
     if not order:
         conflict = F.raise_error("an item has different labels and no seq to order them by")

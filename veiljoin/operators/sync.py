@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from veiljoin.functions.labels import decrypt_label, label_text, pad_label
-from veiljoin.operators.build import accept_records, sized, tokenize_writes
+from veiljoin.operators.build import accept_records, tokenize_writes
 from veiljoin.operators.maintenance import apply_edits
 from veiljoin.storage.index import Index
 from veiljoin.storage.tables import write_table
@@ -30,12 +30,11 @@ def sync_to_snapshot(
     ``update`` or ``remove``) by ``token``. The list holds label keys and is the sender's alone.
     """
     accepted = accept_records(index, snapshot, quarantine=quarantine)
-    writes = tokenize_writes(index, accepted, recall=True)
-    index = sized(index, writes.count())
+    writes, _ = tokenize_writes(index, accepted, recall=True)
     wanted = index.addressed(writes)
 
     edits = write_table(_edits(index, wanted, binary), edits_path)
-    synced = apply_edits(index, edits).index
+    synced = apply_edits(index, edits, edits.count()).index
     if not _edits(synced, wanted, binary).isEmpty():
         raise RuntimeError(f"{index.path} differs from the snapshot after its edits")
     return synced, edits

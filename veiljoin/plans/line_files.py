@@ -4,8 +4,9 @@ A ``set_id`` names a sender's file, and the query file that is meant for it. Eac
 own index, mode, label width and derived secret, yet all files go through the same few Spark jobs,
 so neither their number nor their uneven sizes matter.
 
-Files are given as a folder, where the name without its extension is the ``set_id``, or as a table
-of ``set_id``, ``line_no`` and ``line``.
+Files are given as a folder, or as a table of ``set_id``, ``line_no`` and ``line``. In a folder, a
+file's name without its extension is the ``set_id``; or each set has a subfolder ``set_id=<name>``
+with its file in parts.
 """
 
 from __future__ import annotations
@@ -17,21 +18,27 @@ from pyspark.sql import functions as F
 
 from veiljoin.errors import WrongSecretError
 from veiljoin.functions.labels import decrypt_label, encrypt_label, label_text
+from veiljoin.operators.announcements import announce_senders
 from veiljoin.operators.records import latest_per_item, reject_reason, screen, with_items
 from veiljoin.operators.skew import salted_join
 from veiljoin.operators.tokens import attach_tokens, refuse_stale
 from veiljoin.plans.lookups import GetTokens, exchange_tokens
 from veiljoin.secret import Secret
 from veiljoin.session import tuned
+from veiljoin.settings import IndexSettings
+from veiljoin.sources.files import read_files
 from veiljoin.sources.keyed_lines import describe_files, parse_keyed_lines, write_matches
-from veiljoin.sources.text import read_numbered_lines
-from veiljoin.storage import manifests, paths
+from veiljoin.sources.text import number_lines, read_lines
+from veiljoin.storage import manifests
+from veiljoin.storage.index import addressed
 from veiljoin.storage.tables import materialize, set_aside, small_table, subfolder, write_table
 
 _KIND = "sender catalog"
 _SET = ["set_id"]
-_LINES_SCHEMA = "set_id string, line_no long, line string"
-_SET_OF_NAME = r"regexp_replace(name, '\\.[^.]*$', '') AS set_id"
+_FILE_NAME = "url_decode(replace(substring_index(file, '/', -1), '+', '%2B'))"
+_SET_OF_FILE = rf"regexp_replace({_FILE_NAME}, '\\.[^.]*$', '')"
+# What all senders of a catalog have in common. Each has its own label width.
+SHARED_SETTINGS = IndexSettings(prefix_len=2)
 
 
 @dataclass(frozen=True)
@@ -59,7 +66,11 @@ class SenderCatalog:
 
     def entries(self) -> DataFrame:
         """Tokens and encrypted labels. A filter on ``set_id`` opens only that sender's folder."""
-        return self._read("entries", "token binary, label_ct binary, set_id string")
+        return self._read("entries", "bucket string, token binary, label_ct binary, set_id string")
+
+    def announce(self, folder: str) -> None:
+        """Publish each sender's settings as a message of its own in a new folder."""
+        announce_senders(self.settings(), SHARED_SETTINGS, folder)
 
     def _read(self, table: str, schema: str) -> DataFrame:
         if not self.builds:
@@ -73,22 +84,20 @@ class SenderCatalog:
 def _lines_of(
     spark: SparkSession, files: DataFrame | str, skip: DataFrame | None = None
 ) -> DataFrame:
-    """The files' lines, less the sets in ``skip``. A skipped file in a folder is not even read."""
-    if isinstance(files, DataFrame):
-        lines = files.selectExpr("CAST(set_id AS STRING) AS set_id", "line_no", "line")
-        return lines if skip is None else salted_join(lines, skip, _SET, "left_anti")
-    names = paths.list_names(spark, files)
-    if len({name.rsplit(".", 1)[0] for name in names}) < len(names):
-        raise ValueError(f"files in {files} differ only in their extension")
+    """The files' lines, less the sets in ``skip``."""
+    is_table = isinstance(files, DataFrame)
+    lines = files if is_table else read_lines(spark, files, placed=True)
+    if not is_table and "set_id" in lines.columns:
+        lines = read_lines(spark, files, "set_id string", placed=True)
+    elif not is_table:
+        lines = lines.withColumn("set_id", F.expr(_SET_OF_FILE))
+        names = read_files(spark, files).selectExpr("_metadata.file_path AS file")
+        if twins := names.groupBy(F.expr(_SET_OF_FILE)).count().where("count > 1").first():
+            raise ValueError(f"files named {twins[0]} in {files} differ only in their extension")
+    lines = lines.withColumn("set_id", F.col("set_id").cast("string"))
     if skip is not None:
-        listed = small_table(spark, [(name,) for name in names], "name string")
-        fresh = listed.selectExpr("name", _SET_OF_NAME).join(skip, _SET, "left_anti")
-        names = [row.name for row in fresh.collect()]
-    if not names:
-        return small_table(spark, [], _LINES_SCHEMA)
-    lines = read_numbered_lines(spark, [f"{files}/{name}" for name in names])
-    name = F.expr("url_decode(replace(substring_index(file, '/', -1), '+', '%2B'))")
-    return lines.withColumn("name", name).selectExpr(_SET_OF_NAME, "line_no", "line")
+        lines = lines.join(skip, _SET, "left_anti")
+    return (lines if is_table else number_lines(lines, _SET)).select(*_SET, "line_no", "line")
 
 
 def prepare_senders(
@@ -133,7 +142,8 @@ def _encrypted_entries(records: DataFrame, settings: DataFrame, secret: Secret)
     keyed = attach_tokens(latest_per_item(sized, [*_SET, "label_width"]), secret, party="set_id")
     width = F.col("label_width")
     ciphertext = F.when(width > 0, encrypt_label("label", "label_key", width))
-    entries = materialize(keyed.select(*_SET, "token", ciphertext.alias("label_ct")), "entries")
+    sharded = addressed(keyed.select(*_SET, "token", ciphertext.alias("label_ct")), SHARED_SETTINGS)
+    entries = materialize(sharded, "entries")
     # Token ranges split a large sender across tasks and leave no trace of the items in the layout.
     return entries.repartitionByRange(*_SET, "token").sortWithinPartitions(*_SET, "token")
 
@@ -168,7 +178,7 @@ def match_query_files(
     tokens = get_tokens(probes)
     if catalog.builds:
         refuse_stale(tokens, catalog.key_id)
-    hits = tokens.join(catalog.entries(), [*_SET, "token"]).drop("token")
+    hits = tokens.join(catalog.entries(), [*_SET, "token"]).drop("bucket", "token")
     label = F.when(F.col("width") > 0, label_text(decrypt_label("label_ct", "label_key")))
     answered = salted_join(probes, hits, [*_SET, "item"], "inner")
     labeled = answered.select(*_SET, "line_no", "item", label.alias("label"))

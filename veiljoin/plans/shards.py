@@ -6,10 +6,12 @@ Every job here can be run again after a stop and ends with the same shards.
 from __future__ import annotations
 
 from dataclasses import replace
+from itertools import count, islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from veiljoin.errors import InvalidRecordsError
 from veiljoin.functions.digests import digest, prefix
 from veiljoin.functions.labels import label_bytes
 from veiljoin.operators.audits import verify_shards
@@ -22,9 +24,8 @@ from veiljoin.operators.buckets import (
 from veiljoin.operators.build import accept_records, replace_contents, write_shards
 from veiljoin.operators.lookup import answer_probes, contents, look_up
 from veiljoin.operators.maintenance import upsert
-from veiljoin.operators.records import project_records, reject_reason, screen
+from veiljoin.operators.records import latest_per_item, project_records, reject_reason, screen
 from veiljoin.plans.lookups import GetTokens, exchange_tokens
-from veiljoin.plans.staging import batch_numbers
 from veiljoin.secret import Secret
 from veiljoin.settings import IndexSettings
 from veiljoin.sources.bucket_folders import file_rows, read_buckets
@@ -44,8 +45,8 @@ def _for_mode(index: Index, records: DataFrame) -> DataFrame:
 
 
 def _digest_prefix_len(index: Index) -> int:
-    if index.settings.routing != "digest" or index.settings.prefix_len is None:
-        raise ValueError(f"{index.path} needs digest routing and a fixed prefix length")
+    if index.settings.routing != "digest":
+        raise ValueError(f"{index.path} needs digest routing")
     return index.settings.prefix_len
 
 
@@ -130,6 +131,17 @@ def build_shards_from_staged(
     return index, buckets.join(counts, "bucket", "left").fillna(0)
 
 
+def _with_number(spans: list[list[int]], number: int) -> list[list[int]]:
+    """Add a number to sorted, closed spans, which stay few as long as numbers are consecutive."""
+    merged: list[list[int]] = []
+    for first, last in sorted([*spans, [number, number]]):
+        if merged and first == merged[-1][1] + 1:
+            merged[-1][1] = last
+        else:
+            merged.append([first, last])
+    return merged
+
+
 def build_shards_in_batches(
     index: Index,
     records: DataFrame,
@@ -137,17 +149,26 @@ def build_shards_in_batches(
     max_batches: int | None = None,
     quarantine: str | None = None,
 ) -> Index:
-    """Fold in each ``batch_no`` above the index's last one, ascending; later ones overwrite.
+    """Fold in each ``batch_no`` that the index does not have yet, ascending.
 
-    The batch number is committed with the batch, so another run resumes where this one ended,
-    whether it was interrupted or stopped after ``max_batches``.
+    An item's label is that of its highest ``batch_no``, and within a batch of its highest ``seq``.
+    Entries remember their batch, so one that arrives late adds its items and overwrites no later
+    label. The batch number is committed with the batch, so another run resumes where this one
+    ended, whether it was interrupted or stopped after ``max_batches``.
     """
-    done = index.progress.get(_DELIVERIES)
-    pending = [number for number in batch_numbers(records) if done is None or number > done]
-    for number in pending[:max_batches]:
+    for _ in islice(count(), max_batches):
+        done = index.progress.get(_DELIVERIES, [])
+        folded = " OR ".join(f"batch_no BETWEEN {first} AND {last}" for first, last in done)
+        pending = records.where(f"batch_no IS NULL OR NOT ({folded or 'false'})")
+        if not (lowest := pending.select("batch_no").orderBy("batch_no").first()):
+            break
+        if (number := lowest.batch_no) is None:
+            raise InvalidRecordsError("some records have no batch_no")
         batch = records.where(F.col("batch_no") == number)
-        rejects = subfolder(quarantine, f"batch={number}")
-        index = upsert(index, batch, quarantine=rejects, progress={_DELIVERIES: number}).index
+        accepted = accept_records(index, batch, quarantine=subfolder(quarantine, f"batch={number}"))
+        deciding = latest_per_item(accepted).withColumn("seq", F.lit(number))
+        progress = {_DELIVERIES: _with_number(done, number)}
+        index = upsert(index, deciding, keep_newer=True, progress=progress).index
     return index if index.version else index.commit({})
 
 
@@ -164,7 +185,7 @@ def repair_shards(index: Index, records: DataFrame) -> tuple[Index, list[str]]:
     if not damaged:
         return index, []
     lost = filter_buckets(accept_records(index, _for_mode(index, records)), damaged)
-    rebuilt = write_shards(index, lost, sum(index.shards[bucket].key_count for bucket in damaged))
+    rebuilt = write_shards(index, lost, index.key_count)
     sound = {bucket: shard for bucket, shard in index.shards.items() if bucket not in damaged}
     return index.commit(sound | rebuilt), sorted(damaged)
 

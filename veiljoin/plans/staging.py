@@ -11,10 +11,16 @@ from veiljoin.operators.records import reject_reason, screen
 from veiljoin.session import in_parallel
 from veiljoin.sources.bucket_folders import STAGED_SCHEMA, append_buckets, file_rows, read_buckets
 
+# Each delivery is committed on its own.
+MAX_DELIVERIES = 10_000
+
 
 def batch_numbers(records: DataFrame) -> list[int]:
-    """The deliveries that the records came in, ascending."""
-    return sorted(row.batch_no for row in records.select("batch_no").distinct().collect())
+    """The deliveries that the records came in, ascending. Too many for one call are refused."""
+    numbers = records.select("batch_no").distinct().take(MAX_DELIVERIES + 1)
+    if len(numbers) > MAX_DELIVERIES:
+        raise ValueError(f"pass at most {MAX_DELIVERIES} deliveries at a time")
+    return sorted(row.batch_no for row in numbers)
 
 
 def stage_deliveries(

@@ -13,10 +13,12 @@ from veiljoin.storage.scratch import scratch_path
 PARQUET_FILES = 8
 
 
-def _write_and_read(rows: DataFrame, file_format: str, file_count: int | None = None) -> DataFrame:
+def _write_and_read(
+    rows: DataFrame, file_format: str, file_count: int | None = None, **read_options: str
+) -> DataFrame:
     path = scratch_path(rows.sparkSession, file_format)
     formats.write(rows, file_format, path, file_count)
-    return formats.read(rows.sparkSession, file_format, path, rows.schema)
+    return formats.read(rows.sparkSession, file_format, path, rows.schema, **read_options)
 
 
 def sink_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +32,8 @@ SINK_PARQUET_SQL = "SELECT seq, batch_no, item, label FROM sender_records"
 def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sender's records, written as CSV and read back; nulls return as empty text."""
     records = load(spark, data_dir, "sender_records").select("item", "label", "seq")
-    return _write_and_read(records, "csv").fillna("").select("seq", "item", "label")
+    stored = _write_and_read(records, "csv", multiLine="true")
+    return stored.fillna("").select("seq", "item", "label")
 
 
 SINK_CSV_SQL = """

@@ -5,15 +5,24 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veiljoin.errors import ReadOnlyIndexError
 from veiljoin.functions.digests import lower_hex
+from veiljoin.functions.labels import decrypt_label, label_text
 from veiljoin.operators import audits, build, maintenance
 from veiljoin.operators.exchange import Receiver, answer_request
-from veiljoin.operators.export import apply_delta, export_index, save_copy, write_delta
+from veiljoin.operators.export import (
+    apply_delta,
+    changes_between,
+    export_index,
+    offer_delta,
+    save_copy,
+    write_delta,
+)
 from veiljoin.operators.lookup import (
     changed_answers,
     contains,
@@ -26,6 +35,7 @@ from veiljoin.operators.lookup import (
 from veiljoin.operators.records import project_records
 from veiljoin.operators.sync import sync_to_snapshot
 from veiljoin.plans.lookups import exchange_tokens
+from veiljoin.plans.staging import batch_numbers
 from veiljoin.queries.tables import (
     LABELED,
     OPEN_TABLES_SQL,
@@ -41,6 +51,7 @@ from veiljoin.settings import IndexSettings
 from veiljoin.storage import ledger
 from veiljoin.storage.index import Index
 from veiljoin.storage.scratch import scratch_path
+from veiljoin.storage.tables import set_aside, small_table
 
 TOKEN_WIDTHS = (80, 96, 112, 128)
 
@@ -339,6 +350,20 @@ UNION ALL SELECT 'compacted', count(*), count(*) FROM changed_entries
 """
 
 
+def reshard_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut an index of 16 shards into 256, and show where each entry lay before and lies now."""
+    coarse = _index(spark, data_dir, replace(LABELED, prefix_len=1), with_ledger=True)
+    fine = maintenance.reshard(coarse, prefix_len=2).reopen()
+    before = coarse.entries().selectExpr("token", "bucket AS old_shard")
+    return trace_items(fine, fine.entries()).join(before, "token", "left").select(
+        "item",
+        label_text(decrypt_label("label_ct", "label_key")).alias("label"),
+        lower_hex("token").alias("token"),
+        "old_shard",
+        F.col("bucket").alias("new_shard"),
+    )
+
+
 def sync_index_to_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edits that turn an index of one staging run into that of the next, with both labels."""
     staged = load(spark, data_dir, "staged_rows")
@@ -418,6 +443,66 @@ WHERE earlier.label IS DISTINCT FROM later.label
 """
 
 
+def apply_export_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A receiver's copy after each delta it is offered: the second, all in order, the first again.
+
+    The sender makes one delta per delivery of changes. Only the one that is next in sequence is
+    applied, and the copy must end equal to a fresh export.
+    """
+    index, tokens = _index_and_tokens(spark, data_dir)
+    changes, deltas = load(spark, data_dir, "sender_changes"), scratch_path(spark, "deltas")
+    numbers, versions = batch_numbers(changes), [index]
+    for number in numbers:
+        delivery, progress = changes.where(F.col("batch_no") == number), {"changes": number}
+        versions.append(maintenance.apply_changes(versions[-1], delivery, progress=progress).index)
+    copy, fresh, *_ = in_parallel(
+        spark,
+        *(partial(export_index, versions[n], scratch_path(spark, "export")) for n in (0, -1)),
+        *(partial(write_delta, *step, f"{deltas}/{n}") for n, step in zip(numbers, pairwise(versions))),
+    )
+
+    offers, copies = [], {copy.version: copy}
+    for offer_no, number in enumerate([*numbers[1:2], *numbers, *numbers[:1]], start=1):
+        copy, refusal = offer_delta(copy, f"{deltas}/{number}")
+        offers.append((offer_no, number, refusal, copy.version))
+        copies[copy.version] = copy
+    if not changes_between(copy, fresh).isEmpty():
+        raise RuntimeError(f"{copy.path} differs from a fresh export after all deltas")
+
+    log = small_table(spark, offers, "offer_no int, batch_no int, refusal string, version int")
+    set_aside(log.where("refusal IS NOT NULL"), quarantine(spark))
+    found = [_summary(tokens, c, "key_count").withColumn("version", F.lit(v)) for v, c in copies.items()]
+    return log.join(stack(*found), "version").selectExpr(
+        *("offer_no", "batch_no", "refusal IS NULL AS applied"),
+        *("key_count", "match_count", "match_label_bytes"),
+    )
+
+
+APPLY_EXPORT_DELTA_SQL = f"""{OPEN_TABLES_SQL}, deliveries AS (
+    SELECT batch_no, row_number() OVER (ORDER BY batch_no) AS place, count(*) OVER () AS total
+    FROM (SELECT DISTINCT batch_no FROM sender_changes)
+), offers AS (
+    SELECT 0 AS turn, batch_no, false AS applied, 0 AS reached FROM deliveries WHERE place = 2
+    UNION ALL SELECT place, batch_no, true, place FROM deliveries
+    UNION ALL SELECT total + 1, batch_no, false, total FROM deliveries WHERE place = 1
+), writes AS (
+    SELECT 0 AS place, NULL AS change_id, 'upsert' AS op, item, label FROM entries
+    UNION ALL
+    SELECT place, valid_changes.* FROM valid_changes
+    JOIN (SELECT DISTINCT change_id, batch_no FROM sender_changes) USING (change_id)
+    JOIN deliveries USING (batch_no)
+), held_then AS (
+    SELECT turn, item, label, item IN (FROM asked) AS found FROM offers JOIN writes ON place <= reached
+    QUALIFY row_number() OVER (PARTITION BY turn, item ORDER BY change_id DESC NULLS LAST) = 1
+            AND op = 'upsert'
+)
+SELECT row_number() OVER (ORDER BY turn)::INT AS offer_no, batch_no, applied,
+       count(item) AS key_count, count(*) FILTER (found) AS match_count,
+       coalesce(sum(strlen(label)) FILTER (found), 0)::BIGINT AS match_label_bytes
+FROM offers LEFT JOIN held_then USING (turn) GROUP BY turn, batch_no, applied
+"""
+
+
 def rotate_secret(spark: SparkSession, data_dir: str) -> DataFrame:
     """After a rebuild under a new secret, old tokens find nothing and new ones find the same."""
     records, probes = load(spark, data_dir, "sender_records"), load(spark, data_dir, "probes")
@@ -425,7 +510,7 @@ def rotate_secret(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def build_then_rotate() -> tuple[Index, Index]:
         index = sender_index(records, LABELED, old_secret)
-        return index, build.rotate_secret(index, records, new_secret).reopen()
+        return index, build.rotate_secret(index, new_secret, records).reopen()
 
     def ask_under_both() -> list[DataFrame]:
         folder = scratch_path(spark, "exchange")

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veiljoin.functions.digests import lower_hex
+from veiljoin.operators.announcements import announce, fetch_announcement
 from veiljoin.operators.build import publish_index
 from veiljoin.operators.lookup import answer_probes, look_up, misses
 from veiljoin.operators.records import project_records
 from veiljoin.operators.replies import merge_answers
-from veiljoin.plans import lookups, shards
+from veiljoin.plans import lookups, partial_fetch, shards
 from veiljoin.plans.lookups import publish_and_exchange
 from veiljoin.queries.tables import (
     LABEL_WIDTH,
@@ -27,6 +28,7 @@ from veiljoin.storage.scratch import scratch_path
 from veiljoin.storage.tables import materialize
 
 BINARY_LABEL_WIDTH = 32
+FINELY_SHARDED = IndexSettings(LABEL_WIDTH, prefix_len=2)
 _RECEIVER = ["receiver_id"]
 
 
@@ -83,8 +85,30 @@ def routed_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers from an index with one shard per digest bucket, opening only the shards asked for."""
     records, probes = _sides(spark, data_dir)
     path, secret = scratch_path(spark, "shards"), Secret.generate()
-    publish_index(records, path, secret, shards.SHARD_SETTINGS)
-    return shards.routed_lookup(path, probes, lookups.local_exchange(secret))
+    tokens, _ = in_parallel(
+        spark,
+        lambda: lookups.exchange_tokens(probes, secret),
+        lambda: publish_index(records, path, secret, shards.SHARD_SETTINGS),
+    )
+    return shards.routed_lookup(path, probes, lambda _: tokens)
+
+
+def lookup_partial_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request's answers from only the shards it needs, and the share of the index they are."""
+    records, probes = _sides(spark, data_dir)
+    shared, secret = scratch_path(spark, "messages"), Secret.generate()
+    index = publish_index(records, scratch_path(spark, "index"), secret, FINELY_SHARDED)
+    announce(index, f"{shared}/settings.json")
+
+    announced = fetch_announcement(spark, f"{shared}/settings.json")
+    tokens = lookups.exchange_tokens(probes, secret, _RECEIVER)
+    partial_fetch.request_shards(tokens, announced, f"{shared}/wanted")
+    partial_fetch.serve_shards(index, f"{shared}/wanted", f"{shared}/shards")
+    answers = partial_fetch.answer_from_shards(probes, tokens, announced, f"{shared}/shards")
+    return answers.selectExpr(
+        *("receiver_id", "request_id", "item", "found", "label"),
+        *(f"{announced.key_count}L AS key_count", "shard", "shard_entries", "fetched_share"),
+    )
 
 
 def multi_client_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ from veiljoin.plans.line_files import SenderCatalog
 from veiljoin.plans.shards import SHARD_SETTINGS
 from veiljoin.queries.tables import load, quarantine, sender_index
 from veiljoin.secret import Secret
-from veiljoin.sources.keyed_lines import keyed_records
 from veiljoin.sources.text import read_lines
 from veiljoin.storage.index import Index
 from veiljoin.storage.scratch import scratch_path
@@ -46,7 +45,7 @@ def verify_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-_KEYED_LINES_SQL = r"""
+KEYED_LINES_SQL = r"""
 WITH parsed AS (
     SELECT set_id, side, line_no, trim(split_part(line, ',', 1), blanks) AS item,
            trim(regexp_extract(line, '(?s),(.*)', 1), blanks) AS label
@@ -72,14 +71,6 @@ WITH parsed AS (
 """
 
 
-def scan_keyed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of every ``item[,label]`` file, read in the mode that its first line sets."""
-    return keyed_records(load(spark, data_dir, "keyed_lines"), ["set_id", "side"])
-
-
-SCAN_KEYED_LINES_SQL = _KEYED_LINES_SQL + "SELECT set_id, side, line_no, item, label FROM records"
-
-
 def _prepared_senders(lines: DataFrame, secret: Secret) -> tuple[SenderCatalog, DataFrame]:
     spark = lines.sparkSession
     catalog = SenderCatalog.open(spark, scratch_path(spark, "catalog"))
@@ -106,7 +97,7 @@ def build_index_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_numeric_sets(senders)
 
 
-BUILD_INDEX_FROM_LINES_SQL = f"""{_KEYED_LINES_SQL}
+BUILD_INDEX_FROM_LINES_SQL = f"""{KEYED_LINES_SQL}
 SELECT set_id, mode, label_width, label_width <= 1024 AS accepted, count(item) AS key_count
 FROM files LEFT JOIN entries USING (set_id) WHERE side = 'db' GROUP BY ALL
 """
@@ -117,7 +108,7 @@ def match_query_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_numeric_sets(_matched_lines(spark, data_dir, scratch_path(spark, "results")))
 
 
-MATCH_QUERY_FILES_SQL = _KEYED_LINES_SQL + "SELECT set_id, line_no, item, label FROM matched"
+MATCH_QUERY_FILES_SQL = KEYED_LINES_SQL + "SELECT set_id, line_no, item, label FROM matched"
 
 
 def sink_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +120,7 @@ def sink_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered.select("position", "set_id", "line")
 
 
-SINK_MATCHES_SQL = f"""{_KEYED_LINES_SQL}
+SINK_MATCHES_SQL = f"""{KEYED_LINES_SQL}
 SELECT row_number() OVER (ORDER BY set_id, line_no) - 1 AS position, set_id,
        concat_ws(',', item, label) AS line
 FROM matched

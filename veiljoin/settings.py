@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass, fields, replace
+from dataclasses import dataclass, fields
 
 from pyspark.sql import SparkSession
 
@@ -13,7 +13,6 @@ MAX_LABEL_WIDTH = 1024
 MIN_TOKEN_BITS = 80
 MAX_TOKEN_BITS = 128
 MAX_PREFIX_LEN = 4
-KEYS_PER_SHARD = 4_000_000
 ROUTINGS = ("token", "digest")
 
 
@@ -34,14 +33,15 @@ class IndexSettings:
         routing: What names an entry's shard. ``token`` gives nothing away. ``digest`` uses the
             item's public digest, so a shard can be picked or rebuilt without any token, but a
             holder of the index can see which digest buckets are empty.
-        prefix_len: Hex digits in a shard's name. ``None`` sizes it from the first write.
+        prefix_len: Hex digits in a shard's name. It is also how many token digits a receiver
+            reveals when it fetches a shard. A large shard is many files, and `reshard` changes it.
         compressed: Whether the Parquet files are compressed.
     """
 
     label_width: int = 0
     token_bits: int = MAX_TOKEN_BITS
     routing: str = "token"
-    prefix_len: int | None = None
+    prefix_len: int = 1
     compressed: bool = False
 
     def __post_init__(self) -> None:
@@ -53,20 +53,12 @@ class IndexSettings:
             )
         if self.routing not in ROUTINGS:
             raise ValueError(f"routing must be one of {ROUTINGS}")
-        if self.prefix_len is not None:
-            check_prefix_len(self.prefix_len)
+        check_prefix_len(self.prefix_len)
 
     @property
     def labeled(self) -> bool:
         return self.label_width > 0
 
-    def sized_for(self, key_count: int) -> IndexSettings:
-        """Pick the shortest shard names that keep shards of that many keys manageable."""
-        prefix_len = 1
-        while prefix_len < MAX_PREFIX_LEN and key_count > KEYS_PER_SHARD * 16**prefix_len:
-            prefix_len += 1
-        return replace(self, prefix_len=prefix_len)
-
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> IndexSettings:
         """Read settings from a JSON file whose members are named like the attributes."""

@@ -8,11 +8,14 @@ Files stay splittable, and a broken line never swallows the next.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StringType, StructType
 
+from veiljoin.errors import InvalidRecordsError
 from veiljoin.operators.records import screen
 from veiljoin.sources.files import Paths, path_list
 from veiljoin.sources.text import computed_once, read_lines
@@ -22,6 +25,7 @@ RECORD_SCHEMA = "item string, label string, seq bigint"
 
 # Possessive quantifiers keep the match linear and off the stack, however long a field is.
 _FIELD = '(?:"([^"]*+(?:""[^"]*+)*+)"|([^",]*+))'
+_REORDERED = "reordered_header"
 
 
 def _fields(line: Column, count: int) -> Column:
@@ -45,6 +49,7 @@ def parse_csv_lines(lines: DataFrame, schema: str = RECORD_SCHEMA) -> DataFrame:
     """Add the schema's columns and a ``reject_reason`` to each ``line``; headers are dropped.
 
     Text is never trimmed or reinterpreted. A field of any other type must hold a value of it.
+    Fields are read by position, so a header in another order is kept as ``reordered_header``.
     """
     columns = StructType.fromDDL(schema)
     line, fields = F.col("line"), F.col("_fields")
@@ -53,6 +58,8 @@ def parse_csv_lines(lines: DataFrame, schema: str = RECORD_SCHEMA) -> DataFrame:
     is_well_quoted = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
     malformed = F.when(is_well_quoted, "wrong_field_count").otherwise("bad_quoting")
     reason = F.when(F.size(fields) <= len(columns), malformed)
+    has_all_names = reduce(and_, (F.array_contains(fields, name) for name in columns.names))
+    reason = reason.when(has_all_names, _REORDERED)
     for column in columns:
         if not isinstance(column.dataType, StringType):
             reason = reason.when(values[column.name].isNull(), f"bad_{column.name}")
@@ -71,9 +78,15 @@ def read_csv_records(
     *,
     quarantine: str | None = None,
     folder_columns: str = "",
+    strict: bool = False,
 ) -> DataFrame:
-    """The well-formed records of CSV files with a header, each with its ``file``."""
+    """The well-formed records of CSV files with a header, each with its ``file``.
+
+    ``strict`` refuses the files if one has the header's columns in another order.
+    """
     parsed = parse_csv_lines(read_lines(spark, locations, folder_columns), schema)
+    if strict and (odd := parsed.where(F.col("reject_reason") == _REORDERED).first()):
+        raise InvalidRecordsError(f"{odd.file} has the header {odd.line!r}")
     return screen(parsed, F.col("reject_reason"), quarantine).drop("line")
 
 

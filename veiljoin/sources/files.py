@@ -72,8 +72,7 @@ def file_writer(spark: SparkSession, folder: str) -> Callable[[str, bytes | pa.B
     if paths.exists(spark, folder):
         raise FileExistsError(folder)
     paths.make_folder(spark, folder)
-    file_system, located = paths.hadoop_path(spark, folder)
-    uri = file_system.makeQualified(located).toUri().toASCIIString().replace("s3a://", "s3://", 1)
+    uri = paths.arrow_uri(spark, folder)
 
     def write(name: str, content: bytes | pa.Buffer) -> None:
         if not name or "/" in name or name.startswith((".", "_")):

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from veiljoin.session import tuned
 from veiljoin.sources.files import Paths, path_list, read_files
 from veiljoin.sources.npy import read_npy, write_npy
-from veiljoin.sources.text import read_lines
+from veiljoin.sources.text import read_text
 from veiljoin.storage import paths
 
 _TIME_FORMATS = {
@@ -26,13 +26,12 @@ _LOSSLESS_OPTIONS = {
         "escape": '"',
         # Left unset, the parser uses NUL for this and drops it from text that also has a quote.
         "charToEscapeQuoteEscaping": '"',
-        "multiLine": "true",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     },
     "json": _TIME_FORMATS | {"ignoreNullFields": "false"},
 }
-_OWN_READERS = {"npy": read_npy, "text": read_lines, "binary": read_files}
+_OWN_READERS = {"npy": read_npy, "text": read_text, "binary": read_files}
 
 READ_FORMATS = (*_LOSSLESS_OPTIONS, *_OWN_READERS)
 WRITE_FORMATS = (*_LOSSLESS_OPTIONS, "npy")
@@ -48,6 +47,8 @@ def read(
     """Read one or many paths as one table.
 
     Without a schema every CSV column is text, so keys that look like numbers are left alone.
+    A CSV record is one line, so that large files are split and an unclosed quote cannot swallow
+    the lines after it; pass ``multiLine="true"`` only for files known to be well formed.
     Raises `ValueError` for an unknown format and `FileNotFoundError` for a missing path.
     """
     if file_format not in READ_FORMATS:
@@ -71,7 +72,8 @@ def write(
 ) -> None:
     """Write rows once to a new folder, as ``file_count`` evenly filled files if that is given.
 
-    CSV cannot tell null from empty text. NPY needs ``id_column`` and ``vector_column``.
+    CSV cannot tell null from empty text, and text with line breaks reads back only with
+    ``multiLine``. NPY needs ``id_column`` and ``vector_column``.
     """
     if file_format not in WRITE_FORMATS:
         raise ValueError(f"cannot write {file_format!r}; the formats are {WRITE_FORMATS}")

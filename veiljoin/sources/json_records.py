@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegralType, LongType, StringType, StructType, VariantType
 
@@ -12,13 +12,18 @@ from veiljoin.sources.files import Paths
 from veiljoin.sources.text import computed_once, read_lines
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Everything up to the next number that is outside a string, and then that number.
+_NEXT_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)'
+    r"(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)(?!\s*+:)"
+)
 
 
 def parse_json_lines(lines: DataFrame, schema: str = RECORD_SCHEMA) -> DataFrame:
     """Add the schema's columns and a ``reject_reason`` to each ``line``; blank lines are dropped.
 
-    Absent and null members give null. A text column takes any other value as its JSON text, and
-    an integer column takes only integers that are written without fraction or exponent.
+    Absent and null members give null. A text column takes any other value as its JSON text, with
+    numbers exactly as written. An integer column takes only integers without fraction or exponent.
     """
     columns = StructType.fromDDL(schema)
     members = StructType().add("_end", LongType())
@@ -29,19 +34,28 @@ def parse_json_lines(lines: DataFrame, schema: str = RECORD_SCHEMA) -> DataFrame
     # Spark's parser stops after a line's first value. Parsing the line as the first element of
     # an array, before an end marker that it cannot forge, proves that nothing else is on it.
     marker = F.xxhash64("line")
-    wrapped = F.concat(F.lit("["), "line", F.lit(',{"_end":'), marker.cast("string"), F.lit("}]"))
+    # It would also rewrite numbers, so they pass through it as strings between two such markers.
+    tag = F.concat(F.lit("<"), F.hex(marker), F.lit(">"))
+    quoted = F.regexp_replace("line", _NEXT_NUMBER, F.concat(F.lit('$1"'), tag, F.lit("$2"), tag, F.lit('"')))
+    wrapped = F.concat(F.lit("["), quoted, F.lit(',{"_end":'), marker.cast("string"), F.lit("}]"))
     parsed = F.from_json(wrapped, ArrayType(members), _STRICT)
     record, end = F.get("_parsed", 0), F.get("_parsed", 1)
     reason = F.when(record.isNull() | ~end["_end"].eqNullSafe(marker), "not_one_object")
 
+    def unquoted(text: Column) -> Column:
+        quote = F.lit('"')
+        return F.replace(F.replace(F.replace(text, F.concat(quote, tag)), F.concat(tag, quote)), tag)
+
     values = {}
     for column in columns:
-        value = member = record[column.name]
-        if not isinstance(column.dataType, StringType):
+        if isinstance(column.dataType, StringType):
+            value = unquoted(record[column.name])
+        else:
+            member = F.try_parse_json(unquoted(F.to_json(record[column.name])))
             value = F.try_variant_get(member, "$", column.dataType.simpleString())
             if isinstance(column.dataType, IntegralType):
                 value = F.when(F.schema_of_variant(member) == "BIGINT", value)
-            is_given = member.isNotNull() & ~F.is_variant_null(member)
+            is_given = record[column.name].isNotNull() & ~F.is_variant_null(record[column.name])
             reason = reason.when(is_given & value.isNull(), f"bad_{column.name}")
         values[column.name] = value
 

@@ -6,17 +6,21 @@ Only the header and the raw numbers are read, so nothing embedded in a file is e
 import io
 import math
 from collections.abc import Iterator
+from fnmatch import fnmatchcase
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.fs
 from numpy.lib import format as npy_format
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from veiljoin.operators.records import screen
 from veiljoin.operators.skew import salted_join
-from veiljoin.sources.files import Paths, read_files, write_files
-from veiljoin.storage.tables import set_aside, small_table
+from veiljoin.sources.files import Paths, path_list, read_files, write_files
+from veiljoin.storage import paths
+from veiljoin.storage.tables import materialize, set_aside, small_table
 
 ELEMENT_TYPES = {"int": np.int32, "bigint": np.int64, "float": np.float32, "double": np.float64}
 VALUES_PER_FILE = 4_000_000
@@ -67,48 +71,58 @@ def read_npy(
     files give no rows, and are listed at ``unreadable_path`` with the reason.
     """
     wanted = _dtype(element)
-    files = read_files(spark, locations, **options).select("file", "content")
-    if unreadable_path is not None:
-        set_aside(_unreadable(files, wanted), unreadable_path)
+    columns = pa.schema(
+        {
+            "file": pa.string(),
+            "row_no": pa.int64(),
+            "values": pa.list_(pa.from_numpy_dtype(wanted)),
+            "reject_reason": pa.string(),
+        }
+    )
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file, content in zip(batch.column("file"), batch.column("content")):
                 try:
                     matrix = _matrix(content.as_py(), wanted)
-                except ValueError:
+                except ValueError as error:
+                    yield pa.record_batch([[file.as_py()], [None], [None], [str(error)]], columns)
                     continue
-                rows, columns = matrix.shape
-                offsets = pa.array(np.arange(rows + 1) * columns, pa.int32())
+                rows, width = matrix.shape
+                offsets = pa.array(np.arange(rows + 1) * width, pa.int32())
                 values = pa.ListArray.from_arrays(offsets, matrix.astype(wanted).ravel())
-                yield pa.record_batch(
-                    {"file": pa.repeat(file, rows), "row_no": np.arange(rows), "values": values}
-                )
-
-    return files.mapInArrow(decode, f"file string, row_no long, values array<{element}>")
-
+                no_reason = pa.nulls(rows, pa.string())
+                yield pa.record_batch([pa.repeat(file, rows), np.arange(rows), values, no_reason], columns)
 
-def _unreadable(files: DataFrame, wanted: np.dtype) -> DataFrame:
-    def reason(content: bytes) -> str | None:
-        try:
-            _matrix(content, wanted)
-        except ValueError as error:
-            return str(error)
-        return None
-
-    def check_npy(contents: pa.Array) -> pa.Array:
-        return pa.array([reason(content.as_py()) for content in contents], pa.string())
-
-    checked = files.select(
-        F.expr("replace(_metadata.file_path, ':///', ':/') AS file"),
-        F.arrow_udf(check_npy, "string")("content").alias("reject_reason"),
-        F.lit(True).alias("scanned"),
-    )
-    # A scan passes over empty files, so only the listing knows of them.
-    names = [(file.replace(":///", ":/"),) for file in files.inputFiles()]
-    listed = small_table(files.sparkSession, names, "file string").join(checked, "file", "left")
-    reasons = listed.selectExpr("file", "if(scanned, reject_reason, 'empty') AS reject_reason")
-    return reasons.where("reject_reason IS NOT NULL")
+    files = read_files(spark, locations, **options).select("file", "content")
+    decoded = files.mapInArrow(decode, from_arrow_schema(columns))
+    if unreadable_path is not None:
+        decoded = materialize(decoded, "arrays")
+        unreadable = decoded.where("reject_reason IS NOT NULL").select("file", "reject_reason")
+        empty = _empty_files(spark, locations, options.get("pathGlobFilter", "*"))
+        set_aside(unreadable.union(empty), unreadable_path)
+    return decoded.where("reject_reason IS NULL").drop("reject_reason")
+
+
+def _empty_files(spark: SparkSession, locations: Paths, pattern: str) -> DataFrame:
+    """A scan passes over empty files, so tasks look for them in the listing of each location."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for location in (row for batch in batches for row in batch.to_pylist()):
+            file_system, root = pyarrow.fs.FileSystem.from_uri(location["uri"])
+            found = [file_system.get_file_info(root)]
+            if not found[0].is_file:
+                found = file_system.get_file_info(pyarrow.fs.FileSelector(root, True, True))
+            empty = [
+                location["path"] + info.path.removeprefix(root)
+                for info in found
+                if info.size == 0 and info.base_name[0] not in "._" and fnmatchcase(info.base_name, pattern)
+            ]
+            yield pa.record_batch({"file": pa.array(empty, pa.string())})
+
+    roots = [(path.rstrip("/"), paths.arrow_uri(spark, path)) for path in path_list(locations)]
+    listed = small_table(spark, roots, "path string, uri string").mapInArrow(find, "file string")
+    return listed.withColumn("reject_reason", F.lit("empty"))
 
 
 def write_npy(
@@ -122,9 +136,9 @@ def write_npy(
 ) -> None:
     """Write an array column as matrices, each with a second file of its rows' integer ids.
 
-    Vectors of one length are hashed by id into ``file_count`` matrices, or more if that is what
-    it takes for each to fit in a task's memory. Null, empty and gappy vectors cannot be written
-    and go to ``rejected_path``.
+    Vectors of one length are hashed by id into ``file_count`` matrices, by default as many as it
+    takes for each to fit in a task's memory; fewer than that are refused. Null, empty and gappy
+    vectors cannot be written and go to ``rejected_path``.
     """
     wanted = _dtype(rows.schema[vector_column].dataType.elementType.simpleString())
     vector = F.col(vector_column)
@@ -137,8 +151,11 @@ def write_npy(
     vectors = screen(rows, reason, rejected_path).select(
         F.col(id_column).cast("long").alias("id"), vector.alias("vector"), F.size(vector).alias("n")
     )
-    files = f"greatest(ceil(sum(n) / {VALUES_PER_FILE}), {file_count or 1})"
-    plan = vectors.groupBy("n").agg(F.expr(f"{files} AS files"))
+    plan = vectors.groupBy("n").agg(F.expr(f"ceil(sum(n) / {VALUES_PER_FILE}) AS files"))
+    if file_count is not None:
+        if (needed := plan.agg(F.max("files")).first()[0] or 1) > file_count:
+            raise ValueError(f"the vectors need at least {needed} files to fit in memory")
+        plan = plan.withColumn("files", F.lit(file_count))
     placed = salted_join(vectors, plan, ["n"]).selectExpr(
         "id", "vector", "format_string('len%d-%05d', n, pmod(xxhash64(id), files)) AS stem"
     )

@@ -12,6 +12,15 @@ from veiljoin.session import tuned
 from veiljoin.sources.files import Paths, path_list
 from veiljoin.storage.tables import materialize
 
+_PLACES = {
+    "split": "_metadata.file_block_start",
+    "counter": "monotonically_increasing_id()",
+    "bytes": "octet_length(value) + 1",
+    "file_bytes": "_metadata.file_size",
+}
+_RESTORED = "IF(lost_mark AND counter = first, '\ufeff' || line, line)"
+_COMPRESSED = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
+
 
 def computed_once(parsed: Column) -> Column:
     """The value itself, behind a generator that stops filters from re-running its parser."""
@@ -28,9 +37,12 @@ def read_lines(
 ) -> DataFrame:
     """``file`` and ``line``. Only a line feed ends a line; one carriage return before it goes too.
 
+    A byte-order mark at the start of a file is dropped, as CSV and JSON need; `read_text` keeps it.
+
     Args:
         folder_columns: Names and types of any ``name=value`` folders above the files.
-        placed: Add ``split`` and ``counter``, by which a file's lines sort into their order.
+        placed: Add ``split`` and ``counter``, by which a file's lines sort into their order, and
+            the ``bytes`` that the line takes up of its ``file_bytes``.
     """
     with tuned(spark):
         text = spark.read.text(path_list(locations), lineSep="\n")
@@ -40,8 +52,32 @@ def read_lines(
         elif folder_columns:
             reader = spark.read.schema(f"value string, {folder_columns}")
             text = reader.text(path_list(locations), lineSep="\n")
-    places = ["_metadata.file_block_start AS split", "monotonically_increasing_id() AS counter"]
-    return _lines(text, *(places if placed else []))
+    return _lines(text, *(f"{sql} AS {name}" for name, sql in _PLACES.items() if placed))
+
+
+def _splits(placed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per ``file`` and ``split``: its ``first`` counter, its ``size``, and whether it ``lost_mark``.
+
+    Spark's reader drops a leading byte-order mark without a word, but the file's lines then come
+    up three bytes short, or two if the last one has no line feed.
+    """
+    missing = F.col("file_bytes") - F.sum("bytes").over(Window.partitionBy("file"))
+    lost_mark = (F.col("split") == 0) & missing.isin(2, 3) & ~F.col("file").rlike(_COMPRESSED)
+    return (
+        placed.groupBy("file", "split", "file_bytes", *by)
+        .agg(F.min("counter").alias("first"), F.count("*").alias("size"), F.sum("bytes").alias("bytes"))
+        .select("file", "split", *by, "first", "size", lost_mark.alias("lost_mark"))
+    )
+
+
+def read_text(spark: SparkSession, locations: Paths, folder_columns: str = "") -> DataFrame:
+    """Like `read_lines`, but a U+FEFF at the start of a file is text like any other."""
+    placed = read_lines(spark, locations, folder_columns, placed=True)
+    if _splits(placed).where("lost_mark").isEmpty():
+        return placed.drop(*_PLACES)
+    lines = materialize(placed, "lines")
+    marked = lines.join(_splits(lines).where("lost_mark"), ["file", "split"], "left")
+    return marked.withColumn("line", F.expr(_RESTORED)).select(*lines.columns).drop(*_PLACES)
 
 
 def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
@@ -50,22 +86,30 @@ def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     return _lines(reader.text(folder, lineSep="\n", recursiveFileLookup=True))
 
 
+def number_lines(placed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Give placed lines a ``line_no`` from 1, and their leading U+FEFF if they had one.
+
+    Lines are numbered per file, or with ``by`` through all the parts, in name order, that share
+    those columns. A large file is still handled by many tasks.
+    """
+    lines = materialize(placed, "lines")
+    so_far = F.sum("size").over(Window.partitionBy(*by or ["file"]).orderBy("file", "split"))
+    splits = _splits(lines, by).withColumn("before", so_far - F.col("size")).drop(*by)
+    numbered = lines.join(splits, ["file", "split"]).withColumns(
+        {"line": F.expr(_RESTORED), "line_no": F.expr("before + counter - first + 1")}
+    )
+    return numbered.select("line_no", *lines.columns).drop(*_PLACES)
+
+
 def read_numbered_lines(
-    spark: SparkSession, locations: Paths, *, header: bool = False
+    spark: SparkSession, locations: Paths, folder_columns: str = "", *, header: bool = False
 ) -> DataFrame:
-    """``file``, ``line_no`` from 1, and ``line``, less each file's first if it is a ``header``.
+    """``line_no`` from 1, ``file`` and ``line``, less each first line if it is a ``header``.
 
-    A large file is still read by many tasks.
+    With ``folder_columns``, the files in one folder are the parts of one text.
     """
-    lines = materialize(read_lines(spark, locations, placed=True), "lines")
-    splits = lines.groupBy("file", "split").agg(
-        F.max("counter").alias("last_counter"), F.count("*").alias("size")
-    )
-    last_line_no = F.sum("size").over(Window.partitionBy("file").orderBy("split"))
-    shifts = splits.select("file", "split", (last_line_no - F.col("last_counter")).alias("shift"))
-    numbered = lines.join(shifts, ["file", "split"]).selectExpr(
-        "file", "counter + shift AS line_no", "line"
-    )
+    by = StructType.fromDDL(folder_columns).names if folder_columns else []
+    numbered = number_lines(read_lines(spark, locations, folder_columns, placed=True), by)
     return numbered.where("line_no > 1") if header else numbered
 
 

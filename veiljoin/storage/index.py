@@ -2,60 +2,73 @@
 
     <index>/manifests/0000000003.json
     <index>/data/segment=v0000000001-<id>/bucket=7f/part-....parquet
+    <index>/data/segment=v0000000001-<id>/_listing/files/part-....parquet
 
 Each write adds one *segment* holding only the rows it changes, so an update costs what the
 change costs and not what the index weighs. A token's row in the newest segment decides, and a
 removal is a row marked ``removed``. The index holds no item, no clear label and no secret.
+
+The manifest has only counts per segment and shard. Each file holds one fixed range of tokens (see
+`veiljoin.storage.ranges`), and a segment lists its files in a table that only tasks read.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Mapping
+import json
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
-from typing import Any
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from veiljoin.errors import ReadOnlyIndexError, WrongSecretError
 from veiljoin.functions.digests import digest, lower_hex, prefix
 from veiljoin.secret import Secret
-from veiljoin.session import tuned
+from veiljoin.session import shuffle_partitions, tuned
 from veiljoin.settings import MAX_TOKEN_BITS, IndexSettings
-from veiljoin.storage import manifests, paths
+from veiljoin.storage import manifests, paths, ranges
 from veiljoin.storage.tables import small_table, write_table
 
-ROW_SCHEMA = (
-    "token binary, label_ct binary, removed boolean, seq long, change_id long, key_delta int, "
-    "segment string, bucket string"
+VALUE_SCHEMA = "label_ct binary, removed boolean, seq long, change_id long"
+ROW_SCHEMA = f"token binary, {VALUE_SCHEMA}, key_delta int, segment string, bucket string"
+LISTING_SCHEMA = (
+    "segment string, bucket string, range_bits int, files array<struct<name: string, range: long>>"
 )
 VALUE_COLUMNS = ("label_ct", "removed", "seq", "change_id")
 PRIVATE_COLUMNS = ("seq", "change_id")
 
-# Tokens that are few, and rare among the rows, become Parquet filters that skip all other pages.
-MAX_SOUGHT_TOKENS = 16_384
-ROWS_PER_SOUGHT_TOKEN = 400_000
-TOKENS_PER_SCAN = 128
-# Up to this many tokens, of at most 16 bytes each, are broadcast so the index is not shuffled.
-BROADCAST_TOKENS = 4_000_000
 MIN_ROWS_PER_TASK = 500
-MAX_ROWS_PER_TASK = 2_000_000
+ROWS_PER_FILE = 1_000_000
+# Files are sorted by token, so a lookup of a few tokens reads one such row group for each.
+ROW_GROUP_BYTES = 16 << 20
 
 _KIND = "index"
 
 
+class Extent(NamedTuple):
+    """What one segment holds of one shard, and into how many token ranges that is cut."""
+
+    rows: int
+    files: int
+    range_bits: int
+
+
 @dataclass(frozen=True)
 class Shard:
-    """One bucket of an index: its live key count, and the rows in each file of each segment."""
+    """One bucket of an index: its live key count, and its extent in each segment."""
 
     key_count: int = 0
-    segments: Mapping[str, Mapping[str, int]] = field(default_factory=dict)
+    segments: Mapping[str, Extent] = field(default_factory=dict)
+
+    @classmethod
+    def from_manifest(cls, key_count: int, segments: Mapping[str, list[int]]) -> Shard:
+        return cls(key_count, {name: Extent(*extent) for name, extent in segments.items()})
 
     @property
     def row_count(self) -> int:
-        return sum(sum(files.values()) for files in self.segments.values())
+        return sum(extent.rows for extent in self.segments.values())
 
     def __add__(self, newer: Shard) -> Shard:
         return Shard(self.key_count + newer.key_count, {**self.segments, **newer.segments})
@@ -69,7 +82,7 @@ class Index:
         version: 0 until the first write is committed.
         key_id: The public name of the secret that the tokens were made under.
         read_only: An export: it answers receivers and refuses the sender's reads and edits.
-        progress: The last batch folded in from each feed, which makes replays harmless.
+        progress: What has been folded in from each feed, which makes replays harmless.
         state: A random name for the content. Copies, exports and compactions keep it, which is
             how a delta knows what it applies to.
         coverage: For a partial export, the only buckets it can answer for.
@@ -84,7 +97,7 @@ class Index:
     version: int = 0
     shards: Mapping[str, Shard] = field(default_factory=dict, repr=False)
     read_only: bool = False
-    progress: Mapping[str, int] = field(default_factory=dict)
+    progress: Mapping[str, Any] = field(default_factory=dict)
     state: str = "empty"
     coverage: list[str] | None = field(default=None, repr=False)
     ledger: str | None = None
@@ -120,7 +133,7 @@ class Index:
         if secret is not None and secret.key_id != stored["key_id"]:
             raise WrongSecretError(f"{path} was built under another secret")
         stored["settings"] = IndexSettings(**stored["settings"])
-        stored["shards"] = {name: Shard(**shard) for name, shard in stored["shards"].items()}
+        stored["shards"] = {b: Shard.from_manifest(**shard) for b, shard in stored["shards"].items()}
         own_secret = None if stored["read_only"] else secret
         return cls(spark, str(path), **stored, ledger=ledger, _secret=own_secret)
 
@@ -171,68 +184,62 @@ class Index:
 
     def addressed(self, keys: DataFrame) -> DataFrame:
         """Cut ``token`` to this index's width and add the ``bucket`` that each key belongs in."""
-        settings = self.settings
-        source = digest("item") if settings.routing == "digest" else lower_hex("token")
-        keys = keys.withColumn("bucket", prefix(source, settings.prefix_len or 1))
-        if settings.token_bits == MAX_TOKEN_BITS:
-            return keys
-        return keys.withColumn("token", F.substring("token", 1, settings.token_bits // 8))
-
-    def entries(self, keys: DataFrame | None = None) -> DataFrame:
-        """The live entries; see `latest` for ``keys``."""
-        return self.latest(keys).where("NOT removed").drop("removed")
-
-    def latest(self, keys: DataFrame | None = None) -> DataFrame:
-        """The deciding row of each token, removals included.
-
-        ``keys`` (``bucket``, ``token``) is a hint that only those tokens will be joined: shards
-        without any of them stay closed, and other rows may be left out.
+        return addressed(keys, self.settings)
+
+    def entries(self) -> DataFrame:
+        """The live entries."""
+        return self.latest().where("NOT removed").drop("removed")
+
+    def latest(self) -> DataFrame:
+        """The deciding row of each token, removals included."""
+        return deciding_rows(self.rows(self.shards), self.shards.values())
+
+    def with_stored(self, keys: DataFrame) -> DataFrame:
+        """Add ``stored`` to `addressed` keys: the values of the token's deciding row, or null.
+
+        The plan is the same for one key as for billions. Only the keys are shuffled, and only
+        files whose token range holds one are read. A lost file is an error, never a silent miss.
         """
-        if keys is None or (not self.shards and self.coverage is None):
-            return deciding_rows(self.rows(self.shards), self.shards.values())
-        wanted = dict(keys.groupBy("bucket").count().collect())
-        if self.coverage is not None and not set(wanted) <= set(self.coverage):
-            raise LookupError(f"the partial export {self.path} lacks buckets that are asked for")
-        shards = {name: self.shards[name] for name in wanted if name in self.shards}
-
-        token_count = sum(wanted.values())
-        if 0 < token_count <= min(MAX_SOUGHT_TOKENS, count_rows(shards) / ROWS_PER_SOUGHT_TOKEN):
-            rows = self._seek(keys)
-        elif token_count <= BROADCAST_TOKENS:
-            rows = self.rows(shards).join(F.broadcast(keys.select("token")), "token", "left_semi")
-        else:
-            rows = self.rows(shards)
-        return deciding_rows(rows, shards.values())
-
-    def _seek(self, keys: DataFrame) -> DataFrame:
-        """Read about one Parquet page per token, since files are sorted by token."""
-        listed = sorted(set(keys.select("bucket", F.hex("token")).collect()))
-        sought = [(bucket, token) for bucket, token in listed if bucket in self.shards]
-        scans = []
-        for start in range(0, len(sought), TOKENS_PER_SCAN):
-            group = sought[start : start + TOKENS_PER_SCAN]
-            # Parquet checks a long IN list only by its ends, but each equality on its own.
-            any_token = " OR ".join(f"token = X'{token}'" for _, token in group)
-            scans.append(self.rows({b: self.shards[b] for b, _ in group}).where(any_token))
-        return reduce(DataFrame.union, scans)
+        if self.coverage is not None:
+            asked = {bucket for (bucket,) in keys.select("bucket").distinct().collect()}
+            if not asked <= set(self.coverage):
+                raise LookupError(f"the partial export {self.path} lacks buckets that are asked for")
+        values = StructType.fromDDL(VALUE_SCHEMA)
+        if not self.shards:
+            return keys.withColumn("stored", F.lit(None).cast(values))
+        enough = ranges.bits_for(2 * shuffle_partitions(self.spark) / 16**self.settings.prefix_len)
+        bits = max(enough, *(extent.range_bits for _, _, extent in extents(self.shards)))
+        segments = {bucket: tuple(shard.segments) for bucket, shard in self.shards.items()}
+        listings = self.listings({name for names in segments.values() for name in names})
+        data_uri = paths.arrow_uri(self.spark, f"{self.path}/data")
+        return ranges.join_ranges(keys, listings, segments, data_uri, values, self.settings, bits)
 
     def segment_folder(self, segment: str) -> str:
         return f"{self.path}/data/segment={segment}"
 
-    def files(self, shards: Mapping[str, Shard]) -> list[str]:
-        return [
-            f"{self.segment_folder(segment)}/bucket={bucket}/{name}"
-            for bucket, shard in shards.items()
-            for segment, names in shard.segments.items()
-            for name in names
-        ]
+    def listing_folder(self, segment: str) -> str:
+        return f"{self.segment_folder(segment)}/_listing/files"
+
+    def folders(self, shards: Mapping[str, Shard]) -> list[str]:
+        return [f"{self.segment_folder(name)}/bucket={b}" for b, name, _ in extents(shards)]
+
+    def listings(self, segments: Iterable[str]) -> DataFrame:
+        """Per ``segment`` and ``bucket``: its ``files``, each with the token range it holds."""
+        if not (folders := [self.listing_folder(segment) for segment in sorted(segments)]):
+            return small_table(self.spark, [], LISTING_SCHEMA)
+        with tuned(self.spark):
+            return self.spark.read.schema(LISTING_SCHEMA).parquet(*folders)
 
     def rows(self, shards: Mapping[str, Shard]) -> DataFrame:
         """Every stored row of the given shards. A lost file is an error, never a silent miss."""
-        return self.read_rows(self.files(shards))
+        rows = self.read_rows(self.folders(shards))
+        # Only the length of Spark's own list of files is fetched.
+        if len(rows._jdf.inputFiles()) != sum(extent.files for _, _, extent in extents(shards)):
+            raise FileNotFoundError(f"{self.path} no longer has the files that were written")
+        return rows
 
     def read_rows(self, locations: list[str], **options: str) -> DataFrame:
-        """Scan files or folders under this index, whether or not the manifest lists them."""
+        """Scan folders under this index, whether or not the manifest lists them."""
         if not locations:
             return small_table(self.spark, [], ROW_SCHEMA)
         reader = self.spark.read.schema(ROW_SCHEMA).options(basePath=f"{self.path}/data", **options)
@@ -242,40 +249,40 @@ class Index:
     def write_segment(self, rows: DataFrame, expected_rows: int) -> dict[str, Shard]:
         """Store rows, one per token, for the next version; returns what each bucket gained.
 
-        ``key_delta`` says how a row changes its shard's key count. The counts are taken from the
-        written files, and readers see none of them before `commit`.
+        ``expected_rows`` sizes the files, as if every shard got its share. ``key_delta`` says how
+        a row changes its shard's key count. The counts are taken from the written files, and
+        readers see none of them before `commit`.
         """
-        segment = manifests.segment_name(self.version + 1)
+        segment, settings = manifests.segment_name(self.version + 1), self.settings
+        busy = min(self.spark.sparkContext.defaultParallelism, expected_rows // MIN_ROWS_PER_TASK)
+        task_bits = ranges.bits_for(max(busy, expected_rows / ROWS_PER_FILE))
+        range_bits = max(task_bits - 4 * settings.prefix_len, 0)
+
         values = [c for c in VALUE_COLUMNS if not (self.read_only and c in PRIVATE_COLUMNS)]
         rows = rows.select("bucket", "token", *values, "key_delta")
         written = write_table(
-            self._spread(rows, expected_rows).sortWithinPartitions("bucket", "token"),
+            ranges.spread_by_range(rows, settings, task_bits).sortWithinPartitions("bucket", "token"),
             self.segment_folder(segment),
             partition_by=["bucket"],
-            compression="zstd" if self.settings.compressed else "none",
+            compression="zstd" if settings.compressed else "none",
+            **{"parquet.block.size": str(ROW_GROUP_BYTES)},
         )
-        files = written.groupBy("bucket", file_name()).agg(F.sum("key_delta"), F.count("*"))
-        gained: dict[str, Shard] = {}
-        for bucket, name, keys, row_count in sorted(files.collect()):
-            so_far = gained.get(bucket, Shard())
-            names = {**so_far.segments.get(segment, {}), name: row_count}
-            gained[bucket] = Shard(so_far.key_count + keys, {segment: names})
-        return gained
-
-    def _spread(self, rows: DataFrame, expected_rows: int) -> DataFrame:
-        if self.settings.routing == "digest":
-            return rows.hint("rebalance", "bucket")
-        # Tokens are uniform, so equal token ranges are equal loads and need no sampling pass.
-        # Which file holds an entry then depends on nothing but its token.
-        cores = self.spark.sparkContext.defaultParallelism
-        tasks = max(
-            1,
-            min(cores, expected_rows // MIN_ROWS_PER_TASK),
-            math.ceil(expected_rows / MAX_ROWS_PER_TASK),
+
+        file = F.struct(file_name(), ranges.token_range(settings, range_bits).alias("range"))
+        listing = written.groupBy("bucket").agg(
+            F.lit(segment).alias("segment"),
+            F.lit(range_bits).alias("range_bits"),
+            F.collect_set(file).alias("files"),
+            F.count("*").alias("rows"),
+            F.sum("key_delta").alias("keys"),
         )
-        place = "CAST(conv(hex(substring(token, 1, 4)), 16, 10) AS BIGINT)"
-        task = F.expr(f"CAST(shiftright({place} * {tasks}, 32) AS INT)")
-        return rows.repartitionById(tasks, task)
+        totals = Observation()
+        per_bucket = F.expr("to_json(collect_list(struct(bucket, keys, rows, size(files) AS files)))")
+        write_table(listing.observe(totals, per_bucket.alias("all")), self.listing_folder(segment))
+        return {
+            got["bucket"]: Shard(got["keys"], {segment: Extent(got["rows"], got["files"], range_bits)})
+            for got in json.loads(totals.get["all"])
+        }
 
     def commit(self, shards: Mapping[str, Shard], **changes: Any) -> Index:
         """Make ``shards`` the content of the next version, in a new ``state`` unless given."""
@@ -302,6 +309,20 @@ class Index:
         return self.commit({**self.shards, **patched}, **changes)
 
 
+def addressed(keys: DataFrame, settings: IndexSettings) -> DataFrame:
+    """Cut ``token`` to the settings' width and add the ``bucket`` that each key belongs in."""
+    source = digest("item") if settings.routing == "digest" else lower_hex("token")
+    keys = keys.withColumn("bucket", prefix(source, settings.prefix_len))
+    if settings.token_bits == MAX_TOKEN_BITS:
+        return keys
+    return keys.withColumn("token", F.substring("token", 1, settings.token_bits // 8))
+
+
+def extents(shards: Mapping[str, Shard]) -> Iterator[tuple[str, str, Extent]]:
+    """Bucket, segment and extent of everything that the shards consist of."""
+    return ((b, name, extent) for b, shard in shards.items() for name, extent in shard.segments.items())
+
+
 def count_rows(shards: Mapping[str, Shard]) -> int:
     return sum(shard.row_count for shard in shards.values())
 

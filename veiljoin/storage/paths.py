@@ -13,6 +13,12 @@ def hadoop_path(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The full URI under which Arrow's file systems, as used inside tasks, know a path."""
+    file_system, located = hadoop_path(spark, path)
+    return file_system.makeQualified(located).toUri().toASCIIString().replace("s3a://", "s3://", 1)
+
+
 def unique_name() -> str:
     return uuid.uuid4().hex[:16]
 
@@ -62,6 +68,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a working folder that this run made itself under a `unique_name`."""
+    file_system, located = hadoop_path(spark, folder)
+    file_system.delete(located, True)
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file so that readers see all of it or none; fails if it exists."""
     pending = pending_sibling(path)

@@ -18,15 +18,17 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster names for checkpoints. Only a local session may lack one."""
+    """The folder that the cluster names for checkpoints.
+
+    Only a local session may lack one. Its tasks run on this machine, so the temp folder is shared.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="veiljoin-"))
-    return context.getCheckpointDir()
+    return f"file://{tempfile.gettempdir()}"
 
 
 def _run_folder(spark: SparkSession) -> str:
@@ -59,5 +61,4 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scope.reset(previous)
-        file_system, located = paths.hadoop_path(spark, folder)
-        file_system.delete(located, True)
+        paths.remove_own(spark, folder)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -45,6 +46,12 @@ def materialize(rows: DataFrame, name: str = "table") -> DataFrame:
     return write_table(rows, scratch_path(rows.sparkSession, name))
 
 
+def materialize_counted(rows: DataFrame, name: str = "table") -> tuple[DataFrame, int]:
+    """Like `materialize`, but also gives the number of rows, which takes no second job."""
+    written = Observation()
+    return materialize(rows.observe(written, F.count("*").alias("rows")), name), written.get["rows"]
+
+
 def publish_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new table that appears whole or not at all, so a failed run can be repeated."""
     spark = rows.sparkSession

@@ -31,7 +31,7 @@ def stream_upserts(
         rejects = subfolder(quarantine, f"batch={batch_id}")
         index = upsert(index.reopen(), batch, keep_newer=True, quarantine=rejects).index
 
-    return for_each_batch(records, merge, checkpoint, once)
+    return for_each_batch(records, merge, checkpoint, once, store=False)
 
 
 def stream_changes(
@@ -49,4 +49,4 @@ def stream_changes(
         rejects = subfolder(quarantine, f"batch={batch_id}")
         index = apply_changes(index.reopen(), batch, quarantine=rejects).index
 
-    return for_each_batch(changes, merge, checkpoint, once)
+    return for_each_batch(changes, merge, checkpoint, once, store=False)

@@ -9,26 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from veiljoin.errors import ExchangeError
 from veiljoin.operators.exchange import Receiver, evaluate_request, read_message
 from veiljoin.operators.lookup import answer_probes, look_up
+from veiljoin.operators.skew import salted_join
 from veiljoin.secret import Secret
 from veiljoin.storage import paths
 from veiljoin.storage.index import Index
 from veiljoin.storage.scratch import scratch_path
-from veiljoin.storage.tables import append_batch, read_table
-from veiljoin.streaming.runner import (
-    first_arrivals,
-    for_each_batch,
-    open_output,
-    start,
-    watch_parquet,
-)
+from veiljoin.storage.tables import append_batch, materialize, read_table, write_table
+from veiljoin.streaming.runner import first_arrivals, for_each_batch, open_output, watch_parquet
 
 ANSWERS_SCHEMA = (
     "probe_id long, receiver_id long, item string, index_version long, found boolean, label string"
 )
 _MESSAGE_SCHEMA = "receiver_id long, handle binary, point binary, session string"
-_POLL_SECONDS = 0.05
+_SHORTEST_WAIT, _LONGEST_WAIT = 0.05, 5.0
 
 
 @dataclass(frozen=True)
@@ -52,30 +48,59 @@ class Mailbox:
         session = f"s{paths.unique_name()}"
         private = scratch_path(self.spark, "receiver")
         receiver = Receiver(self.spark, private, Secret.generate(), ["session", "receiver_id"])
-        point_count = receiver.blind(probes.withColumn("session", F.lit(session))).count()
+        is_empty = receiver.blind(probes.withColumn("session", F.lit(session))).isEmpty()
         request = receiver.write_request(f"{self.requests}/{session}")
-        response = self._await(session, point_count) if point_count else request
+        response = request if is_empty else self._await(session)
         return receiver.read_response(response).drop("session")
 
-    def _await(self, session: str, point_count: int) -> DataFrame:
-        deadline, is_ours = time.monotonic() + self.timeout_seconds, F.col("session") == session
-        while time.monotonic() < deadline:
-            if paths.exists(self.spark, f"{self.responses}/session={session}"):
-                committed = read_table(self.spark, self.responses, _MESSAGE_SCHEMA)
-                if committed.where(is_ours).count() >= point_count:
-                    return read_message(self.spark, self.responses).where(is_ours)
-            time.sleep(_POLL_SECONDS)
+    def _await(self, session: str) -> DataFrame:
+        """Watch the session's own folder, which appears whole, at ever longer intervals."""
+        began, folder = time.monotonic(), f"{self.responses}/{session}"
+        while (waited := time.monotonic() - began) < self.timeout_seconds:
+            if paths.exists(self.spark, f"{folder}.refused"):
+                raise ExchangeError(paths.read_text(self.spark, f"{folder}.refused"))
+            if paths.exists(self.spark, folder):
+                return read_message(self.spark, folder)
+            time.sleep(min(max(waited / 20, _SHORTEST_WAIT), _LONGEST_WAIT))
         raise TimeoutError(f"the sender left session {session} in {self.folder} unanswered")
 
 
 def serve_requests(
-    mailbox: Mailbox, secret: Secret, checkpoint: str, *, once: bool = False
+    mailbox: Mailbox,
+    secret: Secret,
+    checkpoint: str,
+    *,
+    max_items: int | None = None,
+    once: bool = False,
 ) -> StreamingQuery:
-    """Sender: answer every blinded point that arrives, exactly once and without any state."""
-    open_output(mailbox.spark, mailbox.responses, checkpoint)
-    requests = watch_parquet(mailbox.spark, mailbox.requests, _MESSAGE_SCHEMA)
-    writer = evaluate_request(requests, secret).writeStream.format("parquet").partitionBy("session")
-    return start(writer.option("path", mailbox.responses), mailbox.spark, checkpoint, once)
+    """Sender: answer every session that arrives in a folder of its own, without any state.
+
+    With ``max_items``, a session in which a receiver asks for more is refused as a whole.
+    """
+    spark = mailbox.spark
+    paths.make_folder(spark, mailbox.responses)
+
+    def admitted(requests: DataFrame) -> DataFrame:
+        sizes = requests.groupBy("session", "receiver_id").count()
+        refused = materialize(sizes.where(f"count > {max_items}").select("session").distinct())
+        for (session,) in refused.toLocalIterator():
+            if not paths.exists(spark, note := f"{mailbox.responses}/{session}.refused"):
+                paths.create_text(spark, note, f"a receiver asked for more than {max_items} items")
+        return salted_join(requests, refused, ["session"], "left_anti")
+
+    def answer(batch: DataFrame, _: int) -> None:
+        # A session names a folder, so a receiver must not be able to make it a path.
+        requests = batch.where(F.col("session").rlike(r"\As[0-9a-f]+\z"))
+        response = evaluate_request(requests if max_items is None else admitted(requests), secret)
+        pending = paths.pending_sibling(f"{mailbox.responses}/batch")
+        write_table(response, pending, partition_by=["session"])
+        for name in paths.list_names(spark, pending):
+            if not paths.exists(spark, folder := f"{mailbox.responses}/{name.partition('=')[2]}"):
+                paths.move(spark, f"{pending}/{name}", folder)
+        paths.remove_own(spark, pending)
+
+    requests = watch_parquet(spark, mailbox.requests, _MESSAGE_SCHEMA)
+    return for_each_batch(requests, answer, checkpoint, once, store=False)
 
 
 def stream_lookups(

@@ -1,27 +1,84 @@
 """Tracking replies whose packages trickle in.
 
-Each micro-batch appends *tallies*: per query its package counts, and per hit position its hits.
-The status of the queries it touched is then summed from their tallies. All of that is ordinary
-partial aggregation, so a query with very many packages is not one task's burden.
+Spark's state store keeps one *tally* per query: its package counts, and its hits per position. A
+micro-batch therefore touches only the queries that it brings packages for, however long the history.
+Each task sums its own packages first, so a query with very many is not one task's burden.
 """
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from veiljoin.operators.replies import condense_packages
 from veiljoin.storage.tables import append_batch, read_table
 from veiljoin.streaming.runner import first_arrivals, for_each_batch, open_output
 
-_TALLY_SCHEMA = "query_id long, position int, packages long, usable long, expected int, batch long"
+_TALLY_SCHEMA = "expected int, received long, usable long, positions array<int>, hits array<long>"
 _STATUS_SCHEMA = (
     "query_id long, expected_count int, received_count long, usable_count long, complete boolean, "
-    "match_count long, conflict_count long, batch long"
+    "match_count long, conflict_count long"
 )
 
 
+@dataclass
+class _Tally:
+    expected: int | None = None
+    received: int = 0
+    usable: int = 0
+    hits: Counter[int] = field(default_factory=Counter)
+
+    def add(
+        self, expected: int, received: int, usable: int, positions: Sequence[int], hits: Sequence[int]
+    ) -> None:
+        self.expected = int(expected if self.expected is None else max(expected, self.expected))
+        self.received += int(received)
+        self.usable += int(usable)
+        self.hits.update(dict(zip(map(int, positions), map(int, hits))))
+
+    def values(self) -> tuple:
+        return self.expected, self.received, self.usable, [*self.hits], [*self.hits.values()]
+
+    def status(self) -> dict:
+        matches = sum(count == 1 for count in self.hits.values())
+        return {
+            "expected_count": self.expected,
+            "received_count": self.received,
+            "usable_count": self.usable,
+            "complete": self.usable >= self.expected,
+            "match_count": matches,
+            "conflict_count": len(self.hits) - matches,
+        }
+
+
+def _sum_nearby(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        tallies = defaultdict(_Tally)
+        for query_id, *values in zip(*(column.to_pylist() for column in batch.columns)):
+            tallies[query_id].add(*values)
+        rows = [(query_id, *tally.values()) for query_id, tally in tallies.items()]
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(batch.schema)))
+
+
+def _update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    tally = _Tally()
+    if state.exists:
+        tally.add(*state.get)
+    for frame in frames:
+        for _, *values in frame.to_numpy(object):
+            tally.add(*values)
+    state.update(tally.values())
+    yield pd.DataFrame([{"query_id": key[0], **tally.status()}])
+
+
 def collect_packages(
     packages: DataFrame,
     path: str,
@@ -31,59 +88,32 @@ def collect_packages(
     once: bool = False,
 ) -> StreamingQuery:
     """Keep a stored status per query. Repeated packages count once and late ones always count."""
-    spark = packages.sparkSession
-    for table in ("tallies", "status"):
-        open_output(spark, f"{path}/{table}", checkpoint)
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        append_batch(_tally(batch), f"{path}/tallies", batch_id)
-        low, high = batch.agg(F.min("query_id"), F.max("query_id")).first()
-        tallies = read_table(spark, f"{path}/tallies", _TALLY_SCHEMA)
-        # Ids rise with time, so the range lets Parquet skip the tallies of long-finished queries.
-        nearby = tallies.where(F.col("query_id").between(low, high))
-        touched = nearby.join(batch.select("query_id").distinct(), "query_id", "left_semi")
-        append_batch(_status(touched), f"{path}/status", batch_id)
-
-    condensed = condense_packages(packages).select(
-        "package_id", "query_id", "package_count", "usable", "hits.position"
+    open_output(packages.sparkSession, f"{path}/status", checkpoint)
+    condensed = condense_packages(packages).selectExpr(
+        "package_id",
+        "query_id",
+        "package_count AS expected",
+        "1L AS received",
+        "bigint(usable) AS usable",
+        "coalesce(hits.position, array()) AS positions",
+        "array_repeat(1L, coalesce(array_size(hits), 0)) AS hits",
     )
-    fresh = first_arrivals(condensed, "package_id", remember)
-    return for_each_batch(fresh, update, checkpoint, once)
-
-
-def _tally(packages: DataFrame) -> DataFrame:
-    """Packages per hit position. The null position, which every package has, counts them all."""
-    positions = "explode(array_append(coalesce(position, array()), CAST(NULL AS INT)))"
-    return (
-        packages.withColumn("position", F.expr(positions))
-        .groupBy("query_id", "position")
-        .agg(
-            F.count("*").alias("packages"),
-            F.count_if("usable").alias("usable"),
-            F.max("package_count").alias("expected"),
+    statuses = (
+        first_arrivals(condensed, "package_id", remember)
+        .drop("package_id")
+        .mapInArrow(_sum_nearby, f"query_id long, {_TALLY_SCHEMA}")
+        .groupBy("query_id")
+        .applyInPandasWithState(
+            _update, _STATUS_SCHEMA, _TALLY_SCHEMA, "append", GroupStateTimeout.NoTimeout
         )
     )
-
-
-def _status(tallies: DataFrame) -> DataFrame:
-    totals = tallies.groupBy("query_id", "position").agg(
-        F.sum("packages").alias("packages"),
-        F.sum("usable").alias("usable"),
-        F.max("expected").alias("expected"),
-    )
-    usable = "sum(if(position IS NULL, usable, 0))"
-    return totals.groupBy("query_id").agg(
-        F.expr("max(expected) AS expected_count"),
-        F.expr("sum(if(position IS NULL, packages, 0)) AS received_count"),
-        F.expr(f"{usable} AS usable_count"),
-        F.expr(f"{usable} >= max(expected) AS complete"),
-        F.expr("count_if(position IS NOT NULL AND packages = 1) AS match_count"),
-        F.expr("count_if(position IS NOT NULL AND packages > 1) AS conflict_count"),
+    return for_each_batch(
+        statuses, lambda batch, number: append_batch(batch, f"{path}/status", number), checkpoint, once
     )
 
 
 def read_status(spark: SparkSession, path: str) -> DataFrame:
     """The newest status of every query seen so far, complete or not."""
-    history = read_table(spark, f"{path}/status", _STATUS_SCHEMA)
+    history = read_table(spark, f"{path}/status", f"{_STATUS_SCHEMA}, batch long")
     newest = [F.max_by(name, "batch").alias(name) for name in history.columns[1:-1]]
     return history.groupBy("query_id").agg(*newest)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -47,12 +47,13 @@ def first_arrivals(stream: DataFrame, id_column: str, remember: str | None = Non
     such as ``"7 days"`` bounds that state. It runs from arrival, so no row is ever too late.
     """
 
-    def drop_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[id_column], return_index=True)[1])
+    def is_first_nearby(ids: pa.Array) -> pa.Array:
+        first = np.zeros(len(ids), bool)
+        first[np.unique(ids, return_index=True)[1]] = True
+        return pa.array(first)
 
     # A stream's dropDuplicates has no map side, so a flood of copies would all go to one task.
-    thinned = stream.mapInArrow(drop_local_copies, stream.schema)
+    thinned = stream.where(F.arrow_udf(is_first_nearby, "boolean").asNondeterministic()(id_column))
     if remember is None:
         return thinned.dropDuplicates([id_column])
     timed = thinned.withColumn("_seen", F.current_timestamp()).withWatermark("_seen", remember)
@@ -80,19 +81,27 @@ def start(
 
 
 def for_each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, once: bool
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    once: bool,
+    *,
+    store: bool = True,
 ) -> StreamingQuery:
     """Call ``handle(batch, batch_id)``, which must tolerate a replay, on every micro-batch.
 
     The batch is stored first, so the handler may read it many times while the stream's own
-    operators run exactly once. Its scratch tables are removed when the handler returns.
+    operators run exactly once; a handler that reads it only once or twice turns ``store`` off.
+    Scratch tables are removed when the handler returns.
     """
     spark = stream.sparkSession
 
     def run(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(spark):
-            path = scratch_path(spark, "batch")
-            batch.write.parquet(path)
-            handle(read_table(spark, path, batch.schema), batch_id)
+            if store:
+                path = scratch_path(spark, "batch")
+                batch.write.parquet(path)
+                batch = read_table(spark, path, batch.schema)
+            handle(batch, batch_id)
 
     return start(stream.writeStream.foreachBatch(run), spark, checkpoint, once)
