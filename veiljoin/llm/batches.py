@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import groupby, pairwise, repeat
-from operator import itemgetter
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+from veiljoin.functions.batches import run_bounds
+
 # Text handled at once. Working arrays are some ten times as large.
 PORTION_BYTES = 8 << 20
 
@@ -32,23 +33,6 @@ def portions(
         yield from (batch[rows] for rows in portion_bounds(batch["text"], max_bytes))
 
 
-def run_bounds(values: np.ndarray) -> np.ndarray:
-    """Where each run of equal values starts, followed by the number of values."""
-    return np.concatenate([[0], np.flatnonzero(values[1:] != values[:-1]) + 1, [len(values)]])
-
-
-def groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[Iterator[pa.RecordBatch]]:
-    """Stream batches that are sorted by the integer column ``key``, one key at a time."""
-
-    def cut() -> Iterator[tuple[int, pa.RecordBatch]]:
-        for batch in filter(len, batches):
-            keys = batch[key].to_numpy()
-            yield from ((keys[a], batch[a:b]) for a, b in pairwise(run_bounds(keys).tolist()))
-
-    for _, parts in groupby(cut(), itemgetter(0)):
-        yield map(itemgetter(1), parts)
-
-
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of several consecutive stretches starts, followed by their total length."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

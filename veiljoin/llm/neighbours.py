@@ -12,14 +12,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from veiljoin.llm.batches import groups, run_bounds
+from veiljoin.functions.batches import groups, run_bounds
 from veiljoin.llm.hilbert import Curves
 from veiljoin.llm.tables import store, store_result
 from veiljoin.storage.tables import small_table
@@ -129,15 +129,14 @@ def _search(
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = None
-        for side in groups(batches, "side"):
-            first = next(side)
-            number, are_probes = divmod(first["side"][0].as_py(), 2)
+        for side, parts in groups(batches, "side"):
+            number, are_probes = divmod(side, 2)
             if not are_probes:
-                held, block = pa.concat_batches([first, *side]), number
+                held, block = pa.concat_batches(list(parts)), number
                 vectors = _matrix(held["embedding"], width)
                 ids, places = held["vec_id"].to_numpy(), held["cell"].to_numpy()
             elif number == block:
-                for batch in chain([first], side):
+                for batch in parts:
                     yield from _scan_windows(batch, vectors, ids, places, k, reach)
 
     def placed(vectors: DataFrame, part: str, piece: str, are_probes: int) -> DataFrame:

@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from veiljoin.functions.batches import run_bounds
 from veiljoin.llm import golay
-from veiljoin.llm.batches import hash_spans, run_bounds
+from veiljoin.llm.batches import hash_spans
 from veiljoin.llm.components import connected_components
 from veiljoin.llm.tables import (
     boxed,

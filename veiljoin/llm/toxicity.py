@@ -23,9 +23,11 @@ from veiljoin.storage.scratch import scratch_scope
 THRESHOLD = 0.7
 MAX_TRAINING_ROWS = 20_000
 MAX_CUES = 2_000
-_STEM_LENGTHS = (4, 5, 6)
-# The log-likelihood ratio that a cue needs against the idea that it has nothing to do with labels.
-_MIN_EVIDENCE = 7.0
+_STEM_LENGTHS = (4, 5, 6, 7, 8)
+# The log-likelihood ratio that a cue needs against the idea that it has nothing to do with labels,
+# and how many of its occurrences in one document count towards that.
+_MIN_EVIDENCE = 9.0
+_TIMES_COUNTED = 3
 _PENALTY = 0.1
 _FITTING_SWEEPS = 200
 _SKETCH_SIZE = 4
@@ -44,7 +46,7 @@ def _shared_restorer(spark: SparkSession, ngrams: dict[str, int]) -> Callable[[]
 
 
 def _cues_in(words: pa.ListArray, only: pa.Array | None = None) -> pa.RecordBatch:
-    """``row``, dictionary-encoded ``cue`` and ``strength`` for each cue of each restored text."""
+    """``row``, dictionary-encoded ``cue`` and its number of ``times``, for restored texts."""
     distinct = words.values.dictionary
     runs = letter_runs(distinct)
     closed = pc.binary_join_element_wise(runs.values, "", " ")
@@ -65,7 +67,12 @@ def _cues_in(words: pa.ListArray, only: pa.Array | None = None) -> pa.RecordBatc
     pairs = rows[found.value_parent_indices().to_numpy()] << 32 | found.values.to_numpy()
     pairs, times = np.unique(pairs, return_counts=True)
     cue = pa.DictionaryArray.from_arrays((pairs & 0xFFFFFFFF).astype(np.int32), cues)
-    return pa.record_batch({"row": pairs >> 32, "cue": cue, "strength": 2 - 1 / times})
+    return pa.record_batch({"row": pairs >> 32, "cue": cue, "times": times})
+
+
+def _strength(times: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A repeated cue weighs more, but never twice as much."""
+    return 2 - 1 / times.to_numpy()
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -114,7 +121,7 @@ class ToxicityModel:
             margins = np.full(len(originals), self.bias)
             for rows in portion_bounds(originals):
                 found = _cues_in(self.restorer().restore(originals[rows]), self.cues)
-                terms = self.weights[found["cue"].indices.to_numpy()] * found["strength"].to_numpy()
+                terms = self.weights[found["cue"].indices.to_numpy()] * _strength(found["times"])
                 np.add.at(margins[rows], found["row"].to_numpy(), terms)
             return pa.array(_sigmoid(margins))
 
@@ -155,6 +162,28 @@ def _training_rows(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFra
     return examples.where(F.col("example") <= F.lit(last.first()[0]))
 
 
+def _telling_cues(found: DataFrame, toxic_rate: float, max_cues: int) -> pa.Array:
+    """The cues that lean furthest towards toxic examples, of which each must be in two at least."""
+    counted = f"least(times, {_TIMES_COUNTED})"
+    evidence = " + ".join(
+        f"IF({n} > 0, {n} * ln({n} / ((hits + misses) * {share!r}D)), 0)"
+        for n, share in (("hits", toxic_rate), ("misses", 1 - toxic_rate))
+    )
+    doubles_the_odds = F.col("hits") * (1 - toxic_rate) > 2 * F.col("misses") * toxic_rate
+    telling = (
+        found.groupBy("cue")
+        .agg(
+            F.expr(f"sum(IF(toxic, {counted}, 0)) AS hits"),
+            F.expr(f"sum(IF(toxic, 0, {counted})) AS misses"),
+            F.count_if("toxic").alias("examples"),
+        )
+        .withColumn("evidence", F.expr(evidence))
+        .where(doubles_the_odds & F.expr(f"examples > 1 AND evidence >= {_MIN_EVIDENCE}"))
+        .orderBy(F.desc("evidence"), "cue")
+    )
+    return pa.array([row.cue for row in telling.take(max_cues)], pa.string())
+
+
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -175,10 +204,10 @@ def fit_toxicity(
             found = _cues_in(restorer().restore(batch["text"]), only)
             labelled = batch.select(["example", "toxic"]).take(found["row"])
             cues = labelled.append_column("cue", found["cue"].dictionary_decode())
-            yield cues.append_column("strength", found["strength"])
+            yield cues.append_column("times", found["times"])
 
     def cues_of(examples: DataFrame, only: pa.Array | None = None) -> DataFrame:
-        schema = "example long, toxic boolean, cue string, strength double"
+        schema = "example long, toxic boolean, cue string, times long"
         return examples.mapInArrow(lambda batches: extract(batches, only), schema)
 
     with scratch_scope(docs.sparkSession):
@@ -186,24 +215,11 @@ def fit_toxicity(
         labelled = examples.select("example", "toxic").toArrow().sort_by("example")
         toxic = labelled["toxic"].to_numpy()
         rate = (int(toxic.sum()) + 1) / (len(toxic) + 2)
-        evidence = " + ".join(
-            f"IF({n} > 0, {n} * ln({n} / ((hits + misses) * {share!r}D)), 0)"
-            for n, share in (("hits", rate), ("misses", 1 - rate))
-        )
-        telling = (
-            cues_of(examples)
-            .groupBy("cue")
-            .agg(F.count_if("toxic").alias("hits"), F.count_if(~F.col("toxic")).alias("misses"))
-            .withColumn("evidence", F.expr(evidence))
-            .where(f"hits > (hits + misses) * {(1 + rate) / 2!r}D AND evidence >= {_MIN_EVIDENCE}")
-            .orderBy(F.desc("evidence"), "cue")
-            .limit(max_cues)
-        )
-        cues = pa.array([row.cue for row in telling.collect()], pa.string())
+        cues = _telling_cues(cues_of(examples), rate, max_cues)
         seen = cues_of(examples, cues).toArrow().sort_by("example")
 
     rows = np.searchsorted(labelled["example"].to_numpy(), seen["example"].to_numpy())
-    codes, strengths = pc.index_in(seen["cue"], cues).to_numpy(), seen["strength"].to_numpy()
+    codes, strengths = pc.index_in(seen["cue"], cues).to_numpy(), _strength(seen["times"])
     columns = [(rows[codes == code], strengths[codes == code]) for code in range(len(cues))]
     return ToxicityModel(restorer, cues, *_fit_weights(toxic, columns))
 
