@@ -375,7 +375,8 @@ def bucket_supervised(result, data_dir):
 
 @by_properties
 def reshard_index(result, data_dir):
-    assert_same_rows([(r.item, r.label) for r in result], entries(table(data_dir, "sender_records")).items())
+    labels = entries(table(data_dir, "sender_records"))
+    assert_same_rows([(row.item, row.label) for row in result], labels.items())
     assert len({row.token for row in result}) == len(result)
     for row in result:
         assert re.fullmatch("[0-9a-f]{32}", row.token)
@@ -385,7 +386,7 @@ def reshard_index(result, data_dir):
 @by_properties
 def lookup_partial_export(result, data_dir):
     labels = entries(table(data_dir, "sender_records"))
-    asks = {(row.receiver_id, row.request_id, row.item) for row in table(data_dir, "probes") if row.item}
+    asks = {(r.receiver_id, r.request_id, r.item) for r in table(data_dir, "probes") if r.item}
     assert_same_rows(
         [(r.receiver_id, r.request_id, r.item, r.found, r.label, r.key_count) for r in result],
         [(*ask, ask[2] in labels, labels.get(ask[2]), len(labels)) for ask in asks],
@@ -394,7 +395,8 @@ def lookup_partial_export(result, data_dir):
     assert len({(row.item, row.shard) for row in result}) == len(items(result))
     assert sum(sizes.values()) <= len(labels)
     for shard, rows in grouped(result, lambda row: row.shard).items():
-        assert re.fullmatch("[0-9a-f]{2}", shard) and {r.shard_entries for r in rows} == {sizes[shard]}
+        assert re.fullmatch("[0-9a-f]{2}", shard)
+        assert {row.shard_entries for row in rows} == {sizes[shard]}
         assert len(items(rows) & set(labels)) <= sizes[shard] <= len(labels) / 128 + 32
     for rows in grouped(result, lambda row: (row.receiver_id, row.request_id)).values():
         fetched = sum(sizes[shard] for shard in {row.shard for row in rows})

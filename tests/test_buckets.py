@@ -154,7 +154,8 @@ def test_an_outcome_that_is_independent_of_the_column_gives_one_bin(spark, seed)
 def test_a_bucket_function_finishes_each_bucket_once_from_all_its_records(records, in_halves):
     def note(bucket, batch):
         assert batch.column_names == ["item", "label", "seq"]
-        return pa.table({"seqs": [batch["seq"].to_pylist()], "task": [TaskContext.get().partitionId()]})
+        task = TaskContext.get().partitionId()
+        return pa.table({"seqs": [batch["seq"].to_pylist()], "task": [task]})
 
     def finish(bucket, batches):
         rows = [row for batch in batches for row in batch.to_pylist()]

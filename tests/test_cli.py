@@ -1,7 +1,7 @@
 """Both parties working through the command line."""
 
 from tests.support import column, labels_in, pairs
-from veiljoin import Index, Secret
+from veiljoin import Index
 from veiljoin.cli import main
 
 
@@ -46,7 +46,8 @@ def test_one_bad_line_costs_one_quarantined_line(spark, tmp_path, secret, capsys
     secret.save(tmp_path / "key")
 
     assert build("index", "in.csv") == 0 and "1 malformed" in capsys.readouterr().err
-    assert labels_in(Index.open(spark, f"{tmp_path}/index"), secret, "zabc") == dict(zip("zbc", "wyz"))
+    index = Index.open(spark, f"{tmp_path}/index")
+    assert labels_in(index, secret, "zabc") == {"z": "w", "b": "y", "c": "z"}
     assert column(spark.read.parquet(f"{tmp_path}/q/lines"), "line") == ['a,"x,1']
     assert build("refused", "in.csv", "swapped.csv") == 2
     assert build("numbers", "in.json") == 0

@@ -59,7 +59,7 @@ def test_settings_out_of_range_are_refused(values):
         IndexSettings(**values)
 
 
-def test_shard_names_do_not_depend_on_the_size_of_the_first_write(spark, folder, secret, monkeypatch):
+def test_shard_names_do_not_depend_on_the_first_write(spark, folder, secret, monkeypatch):
     monkeypatch.setattr(index_module, "ROWS_PER_FILE", 10**10)
     new = Index.new(spark, folder, secret, LABELED)
     assert replace_contents(new, records_of(spark, FIRST), expected_rows=10**10).settings == LABELED

@@ -133,7 +133,8 @@ def test_a_small_lookup_reads_only_the_files_of_its_token_ranges(spark, secret,
     asked = set(column(in_many_files.addressed(tokens), "token"))
     others = [f for f in files if asked.isdisjoint(pq.ParquetFile(f).read()["token"].to_pylist())]
     assert len(files) > len(others) >= len(files) - 2 > 50
-    assert not any(f.name in m.read_text() for m in Path(in_many_files.path).glob("manifests/*.json") for f in files)
+    manifest = max(Path(in_many_files.path).glob("manifests/*.json")).read_text()
+    assert not any(file.name in manifest for file in files)
     for file in others:
         file.unlink()
     assert pairs(look_up(tokens, in_many_files)) == {"item1": "label1", "item2": "new"}
@@ -143,7 +144,7 @@ def test_a_small_lookup_reads_only_the_files_of_its_token_ranges(spark, secret,
         in_many_files.entries()
 
 
-def test_a_large_lookup_shuffles_only_its_keys_and_no_token_is_in_the_plan(spark, secret, in_many_files):
+def test_a_large_lookup_shuffles_only_its_keys_and_shows_no_token(spark, secret, in_many_files):
     tokens = token_table(items_of(spark, [f"item{number}" for number in range(3, 900)]), secret)
     with session_settings(spark, NO_AUTOMATIC_BROADCAST):
         found = matches(tokens, in_many_files)

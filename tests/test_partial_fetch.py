@@ -33,7 +33,7 @@ MESSAGE = {
 
 @pytest.mark.parametrize(
     "change",
-    [{"label_width": 1025}, {"label_width": "8"}, {"prefix_len": True}, {"key_count": -1}, {"x": 1}],
+    [{"label_width": 1025}, {"label_width": "8"}, {"prefix_len": True}, {"key_count": -1}, {"": 1}],
 )
 def test_malformed_and_invalid_messages_are_refused(change):
     for message in (json.dumps(MESSAGE | change), json.dumps(change), "[]", "{", b"\xff"):
@@ -42,7 +42,8 @@ def test_malformed_and_invalid_messages_are_refused(change):
 
 
 def test_a_bad_or_absent_message_stops_no_other_sender(spark, folder):
-    senders = small_table(spark, [("a/b", 5, 1), ("_c", 0, 2)], "set_id string, label_width int, key_count long")
+    schema = "set_id string, label_width int, key_count long"
+    senders = small_table(spark, [("a/b", 5, 1), ("_c", 0, 2)], schema)
     announce_senders(senders, SETTINGS, f"{folder}/messages")
     # The broken message is made up for the test.
     Path(folder, "messages", "sender-d.json").write_text('{"label_width": ')

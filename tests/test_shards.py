@@ -76,7 +76,7 @@ def test_batches_resume_and_leave_untouched_shards_alone(spark, folder, secret,
     assert shards.build_shards_in_batches(clear(done), deliveries, max_batches=1).key_count == 2
 
 
-def test_a_late_delivery_adds_its_items_and_overwrites_no_later_label(spark, folder, secret, deliveries):
+def test_a_late_delivery_adds_items_but_overwrites_no_label(spark, folder, secret, deliveries):
     index = Index.new(spark, folder, secret, SHARD_SETTINGS)
     for number in (3, 2, 1):
         index = shards.build_shards_in_batches(index, deliveries.where(f"batch_no = {number}"))

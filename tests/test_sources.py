@@ -123,12 +123,12 @@ def test_a_byte_order_mark_is_text_wherever_it_stands(spark, tmp_path):
     texts = {"a": "\ufeffone\n\ufefftwo\n" * 99, "b": "\ufeff\ufeff\r\nx", "c": "no\n\ufeff\n"}
     for name, text in texts.items():
         (tmp_path / name).write_bytes(text.encode())
-    expected = [(name, n, line) for name in texts for n, line in enumerate(texts[name].splitlines(), 1)]
+    expected = [(name, *line) for name in texts for line in enumerate(texts[name].splitlines(), 1)]
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
         plain = formats.read(spark, "text", tmp_path).selectExpr("right(file, 1)", "line")
-        numbered = read_numbered_lines(spark, tmp_path).selectExpr("right(file, 1)", "line_no", "line")
+        numbered = read_numbered_lines(spark, tmp_path)
     assert_same_rows(plain.collect(), [(name, line) for name, _, line in expected])
-    assert_same_rows(numbered.collect(), expected)
+    assert_same_rows(numbered.selectExpr("right(file, 1)", "line_no", "line").collect(), expected)
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):

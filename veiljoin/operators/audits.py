@@ -60,7 +60,10 @@ def verify_shards(index: Index) -> DataFrame:
     # One row per segment of each shard, like the manifest that it comes from.
     recorded = small_table(
         spark,
-        [(b, name, index.shards[b].key_count, *extent[:2]) for b, name, extent in extents(index.shards)],
+        [
+            (bucket, segment, index.shards[bucket].key_count, extent.rows, extent.files)
+            for bucket, segment, extent in extents(index.shards)
+        ],
         "bucket string, segment string, recorded_count long, recorded_rows long, files long",
     )
     faults = (

@@ -7,7 +7,7 @@ cut a table that is too large for one job into pieces that can be staged, built
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
 import pyarrow as pa
@@ -129,12 +129,14 @@ def first_by_digest(records: DataFrame, count: int) -> DataFrame:
                 order = [("hash_item", f"{direction}ending"), ("seq", "ascending")]
                 kept[:] = [rows.take(pc.select_k_unstable(rows, count, order))]
         for direction, kept in ends.items():
-            yield from (rows.append_column("direction", pa.repeat(direction, len(rows))) for rows in kept)
+            for rows in kept:
+                yield rows.append_column("direction", pa.repeat(direction, len(rows)))
 
     contenders = hashed.mapInArrow(keep_ends, hashed.withColumn("direction", F.lit("")).schema)
     rising = F.when(F.col("direction") == "asc", F.col("hash_item"))
     order = Window.partitionBy("direction").orderBy(rising, F.desc("hash_item"), "seq")
-    return contenders.withColumn("position", F.row_number().over(order)).where(f"position <= {count}")
+    placed = contenders.withColumn("position", F.row_number().over(order))
+    return placed.where(f"position <= {count}")
 
 
 def adaptive_prefixes(records: DataFrame, capacity: int) -> DataFrame:

@@ -61,7 +61,7 @@ class MembershipFilter:
         if expected_items is None:
             expected_items = estimate_items(items)
         cell_count = max(1, math.ceil(expected_items / TAGS_PER_CELL))
-        return cls(spark, str(path), cell_count, tag_bits)._count(distinct_items(items), +1)
+        return cls(spark, str(path), cell_count, tag_bits).add(items, members=None)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> MembershipFilter:
@@ -82,8 +82,9 @@ class MembershipFilter:
         that, for just the items that it answers with maybe. Pass ``None`` if all items are known
         to be new, like the ``inserted`` outcomes of an index update.
         """
-        new = distinct_items(items) if members is None else self.confirm(items, members).where("NOT found")
-        return self._count(new, +1)
+        if members is None:
+            return self._count(distinct_items(items), +1)
+        return self._count(self.confirm(items, members).where("NOT found"), +1)
 
     def remove(self, items: DataFrame, members: DataFrame) -> MembershipFilter:
         """Delete each named item once, if it is among ``members``.

@@ -97,7 +97,8 @@ def _map_parts(
         for bucket, parts in groups(batches, "bucket"):
             for part in parts:
                 result = partial(bucket, part.drop_columns("bucket")).select(struct.names)
-                named = result.cast(arrow_schema).append_column("bucket", pa.repeat(bucket, len(result)))
-                yield from named.to_batches()
+                names = pa.repeat(bucket, len(result))
+                yield from result.cast(arrow_schema).append_column("bucket", names).to_batches()
 
-    return rows.sortWithinPartitions("bucket").mapInArrow(apply, StructType([*struct]).add("bucket", "string"))
+    schema = StructType(list(struct)).add("bucket", "string")
+    return rows.sortWithinPartitions("bucket").mapInArrow(apply, schema)

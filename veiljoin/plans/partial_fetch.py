@@ -31,7 +31,8 @@ def serve_shards(index: Index, request_path: str, export_path: str) -> Index:
     """Sender: export the shards that a stored request names."""
     valid = F.col("bucket").rlike(rf"\A[0-9a-f]{{{index.settings.prefix_len}}}\z")
     request = read_table(index.spark, request_path, "bucket string")
-    names = [name for (name,) in request.select(F.when(valid, F.col("bucket"))).distinct().collect()]
+    checked = request.select(F.when(valid, F.col("bucket"))).distinct()
+    names = [name for (name,) in checked.collect()]
     if None in names:
         raise ExchangeError(f"{request_path} asks for something that is no shard")
     return export_index(index, export_path, buckets=names)

@@ -455,10 +455,11 @@ def apply_export_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     for number in numbers:
         delivery, progress = changes.where(F.col("batch_no") == number), {"changes": number}
         versions.append(maintenance.apply_changes(versions[-1], delivery, progress=progress).index)
+    steps = zip(numbers, pairwise(versions))
     copy, fresh, *_ = in_parallel(
         spark,
         *(partial(export_index, versions[n], scratch_path(spark, "export")) for n in (0, -1)),
-        *(partial(write_delta, *step, f"{deltas}/{n}") for n, step in zip(numbers, pairwise(versions))),
+        *(partial(write_delta, *step, f"{deltas}/{number}") for number, step in steps),
     )
 
     offers, copies = [], {copy.version: copy}
@@ -471,7 +472,10 @@ def apply_export_delta(spark: SparkSession, data_dir: str) -> DataFrame:
 
     log = small_table(spark, offers, "offer_no int, batch_no int, refusal string, version int")
     set_aside(log.where("refusal IS NOT NULL"), quarantine(spark))
-    found = [_summary(tokens, c, "key_count").withColumn("version", F.lit(v)) for v, c in copies.items()]
+    found = [
+        _summary(tokens, state, "key_count").withColumn("version", F.lit(version))
+        for version, state in copies.items()
+    ]
     return log.join(stack(*found), "version").selectExpr(
         *("offer_no", "batch_no", "refusal IS NULL AS applied"),
         *("key_count", "match_count", "match_label_bytes"),
@@ -492,7 +496,8 @@ APPLY_EXPORT_DELTA_SQL = f"""{OPEN_TABLES_SQL}, deliveries AS (
     JOIN (SELECT DISTINCT change_id, batch_no FROM sender_changes) USING (change_id)
     JOIN deliveries USING (batch_no)
 ), held_then AS (
-    SELECT turn, item, label, item IN (FROM asked) AS found FROM offers JOIN writes ON place <= reached
+    SELECT turn, item, label, item IN (FROM asked) AS found
+    FROM offers JOIN writes ON place <= reached
     QUALIFY row_number() OVER (PARTITION BY turn, item ORDER BY change_id DESC NULLS LAST) = 1
             AND op = 'upsert'
 )

@@ -94,7 +94,7 @@ def routed_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_partial_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every request's answers from only the shards it needs, and the share of the index they are."""
+    """Every request's answers from only the shards it needs, and their share of the index."""
     records, probes = _sides(spark, data_dir)
     shared, secret = scratch_path(spark, "messages"), Secret.generate()
     index = publish_index(records, scratch_path(spark, "index"), secret, FINELY_SHARDED)

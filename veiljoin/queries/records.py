@@ -10,7 +10,6 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from veiljoin.functions.digests import DIGEST_BYTES, lower_hex
 from veiljoin.operators import records, user_functions

@@ -43,7 +43,7 @@ def _tuning(spark: SparkSession) -> dict[str, str]:
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
             spark.sparkContext.defaultParallelism
         ),
-        # Free a query's shuffle files once its table is written, not at the next garbage collection.
+        # Free a query's shuffle files once its table is written, not at a later garbage collection.
         "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
         # The streams remember every id they have seen, which does not belong on the heap.
         "spark.sql.streaming.stateStore.providerClass": (

@@ -43,10 +43,9 @@ def _commit_folder(path: str) -> str:
     return f"{path}/_committed"
 
 
-def _committed(spark: SparkSession, path: str) -> dict[int, str]:
-    """The attempt that counts for each ``batch_no`` in a staging folder."""
-    attempts = paths.list_names(spark, _commit_folder(path))
-    return {int(attempt.partition("_")[0]): attempt for attempt in attempts}
+def _markers(path: str) -> str:
+    """A folder with one file per committed ``batch_no``, which holds the attempt that counts."""
+    return f"{_commit_folder(path)}/batches"
 
 
 def _open_for_appends(spark: SparkSession, path: str, prefix_len: int) -> None:
@@ -55,6 +54,7 @@ def _open_for_appends(spark: SparkSession, path: str, prefix_len: int) -> None:
     if not paths.exists(spark, note):
         if paths.list_names(spark, path):
             raise FileExistsError(f"{path} holds data but is no staging folder")
+        paths.make_folder(spark, _markers(path))
         paths.create_text(spark, note, str(check_prefix_len(prefix_len)))
     if (stored := int(paths.read_text(spark, note))) != prefix_len:
         raise ValueError(f"the buckets in {path} have {stored} digits, not {prefix_len}")
@@ -62,7 +62,7 @@ def _open_for_appends(spark: SparkSession, path: str, prefix_len: int) -> None:
 
 def staged_batches(spark: SparkSession, path: str) -> list[int]:
     """The deliveries that a staging folder has committed."""
-    return sorted(_committed(spark, path))
+    return sorted(map(int, paths.list_names(spark, _markers(path))))
 
 
 def append_buckets(
@@ -76,7 +76,7 @@ def append_buckets(
     """
     spark = records.sparkSession
     _open_for_appends(spark, path, prefix_len)
-    pending = sorted(set(batches) - set(_committed(spark, path)))
+    pending = sorted({n for n in batches if not paths.exists(spark, f"{_markers(path)}/{n}")})
     if not pending:
         return []
     attempt = paths.unique_name()
@@ -89,7 +89,7 @@ def append_buckets(
     with tuned(spark):
         rows.write.mode("append").partitionBy("bucket", "delivery").parquet(path)
     for batch_no in pending:
-        paths.create_text(spark, f"{_commit_folder(path)}/{batch_no}_{attempt}", "")
+        paths.create_text(spark, f"{_markers(path)}/{batch_no}", f"{batch_no}_{attempt}")
     return pending
 
 
@@ -101,7 +101,7 @@ def read_buckets(spark: SparkSession, path: str, schema: str = STAGED_SCHEMA) ->
     if not paths.exists(spark, _commit_folder(path)):
         return read_table(spark, path, f"{schema}, bucket string").fillna({"bucket": ""})
     rows = read_table(spark, path, f"{schema}, bucket string, delivery string")
-    committed = rows.where(F.col("delivery").isin(list(_committed(spark, path).values())))
+    committed = rows.join(spark.read.text(_markers(path)).toDF("delivery"), "delivery", "left_semi")
     batch_no = F.substring_index("delivery", "_", 1).cast("long")
     return committed.withColumn("batch_no", batch_no).drop("delivery")
 

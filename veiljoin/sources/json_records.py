@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegralType, LongType, StringType, StructType, VariantType
@@ -36,7 +38,8 @@ def parse_json_lines(lines: DataFrame, schema: str = RECORD_SCHEMA) -> DataFrame
     marker = F.xxhash64("line")
     # It would also rewrite numbers, so they pass through it as strings between two such markers.
     tag = F.concat(F.lit("<"), F.hex(marker), F.lit(">"))
-    quoted = F.regexp_replace("line", _NEXT_NUMBER, F.concat(F.lit('$1"'), tag, F.lit("$2"), tag, F.lit('"')))
+    as_string = F.concat(F.lit('$1"'), tag, F.lit("$2"), tag, F.lit('"'))
+    quoted = F.regexp_replace("line", _NEXT_NUMBER, as_string)
     wrapped = F.concat(F.lit("["), quoted, F.lit(',{"_end":'), marker.cast("string"), F.lit("}]"))
     parsed = F.from_json(wrapped, ArrayType(members), _STRICT)
     record, end = F.get("_parsed", 0), F.get("_parsed", 1)
@@ -44,7 +47,7 @@ def parse_json_lines(lines: DataFrame, schema: str = RECORD_SCHEMA) -> DataFrame
 
     def unquoted(text: Column) -> Column:
         quote = F.lit('"')
-        return F.replace(F.replace(F.replace(text, F.concat(quote, tag)), F.concat(tag, quote)), tag)
+        return reduce(F.replace, [F.concat(quote, tag), F.concat(tag, quote), tag], text)
 
     values = {}
     for column in columns:

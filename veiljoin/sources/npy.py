@@ -91,8 +91,8 @@ def read_npy(
                 rows, width = matrix.shape
                 offsets = pa.array(np.arange(rows + 1) * width, pa.int32())
                 values = pa.ListArray.from_arrays(offsets, matrix.astype(wanted).ravel())
-                no_reason = pa.nulls(rows, pa.string())
-                yield pa.record_batch([pa.repeat(file, rows), np.arange(rows), values, no_reason], columns)
+                names, no_reason = pa.repeat(file, rows), pa.nulls(rows, pa.string())
+                yield pa.record_batch([names, np.arange(rows), values, no_reason], columns)
 
     files = read_files(spark, locations, **options).select("file", "content")
     decoded = files.mapInArrow(decode, from_arrow_schema(columns))
@@ -107,6 +107,9 @@ def read_npy(
 def _empty_files(spark: SparkSession, locations: Paths, pattern: str) -> DataFrame:
     """A scan passes over empty files, so tasks look for them in the listing of each location."""
 
+    def is_wanted(name: str) -> bool:
+        return fnmatchcase(name, pattern) and not name.startswith((".", "_"))
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for location in (row for batch in batches for row in batch.to_pylist()):
             file_system, root = pyarrow.fs.FileSystem.from_uri(location["uri"])
@@ -116,7 +119,7 @@ def _empty_files(spark: SparkSession, locations: Paths, pattern: str) -> DataFra
             empty = [
                 location["path"] + info.path.removeprefix(root)
                 for info in found
-                if info.size == 0 and info.base_name[0] not in "._" and fnmatchcase(info.base_name, pattern)
+                if info.size == 0 and is_wanted(info.base_name)
             ]
             yield pa.record_batch({"file": pa.array(empty, pa.string())})
 

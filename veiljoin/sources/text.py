@@ -56,7 +56,7 @@ def read_lines(
 
 
 def _splits(placed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per ``file`` and ``split``: its ``first`` counter, its ``size``, and whether it ``lost_mark``.
+    """Per ``file`` and ``split``: its ``first`` counter, its ``size``, and if it ``lost_mark``.
 
     Spark's reader drops a leading byte-order mark without a word, but the file's lines then come
     up three bytes short, or two if the last one has no line feed.
@@ -65,7 +65,7 @@ def _splits(placed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     lost_mark = (F.col("split") == 0) & missing.isin(2, 3) & ~F.col("file").rlike(_COMPRESSED)
     return (
         placed.groupBy("file", "split", "file_bytes", *by)
-        .agg(F.min("counter").alias("first"), F.count("*").alias("size"), F.sum("bytes").alias("bytes"))
+        .agg(F.expr("min(counter) first"), F.expr("count(*) size"), F.expr("sum(bytes) bytes"))
         .select("file", "split", *by, "first", "size", lost_mark.alias("lost_mark"))
     )
 

@@ -133,7 +133,7 @@ class Index:
         if secret is not None and secret.key_id != stored["key_id"]:
             raise WrongSecretError(f"{path} was built under another secret")
         stored["settings"] = IndexSettings(**stored["settings"])
-        stored["shards"] = {b: Shard.from_manifest(**shard) for b, shard in stored["shards"].items()}
+        stored["shards"] = {b: Shard.from_manifest(**s) for b, s in stored["shards"].items()}
         own_secret = None if stored["read_only"] else secret
         return cls(spark, str(path), **stored, ledger=ledger, _secret=own_secret)
 
@@ -203,7 +203,7 @@ class Index:
         if self.coverage is not None:
             asked = {bucket for (bucket,) in keys.select("bucket").distinct().collect()}
             if not asked <= set(self.coverage):
-                raise LookupError(f"the partial export {self.path} lacks buckets that are asked for")
+                raise LookupError(f"the partial export {self.path} lacks shards that are asked for")
         values = StructType.fromDDL(VALUE_SCHEMA)
         if not self.shards:
             return keys.withColumn("stored", F.lit(None).cast(values))
@@ -260,15 +260,19 @@ class Index:
 
         values = [c for c in VALUE_COLUMNS if not (self.read_only and c in PRIVATE_COLUMNS)]
         rows = rows.select("bucket", "token", *values, "key_delta")
+        spread = ranges.spread_by_range(rows, settings, task_bits)
         written = write_table(
-            ranges.spread_by_range(rows, settings, task_bits).sortWithinPartitions("bucket", "token"),
+            spread.sortWithinPartitions("bucket", "token"),
             self.segment_folder(segment),
             partition_by=["bucket"],
             compression="zstd" if settings.compressed else "none",
             **{"parquet.block.size": str(ROW_GROUP_BYTES)},
         )
+        return self._list_files(written, segment, range_bits)
 
-        file = F.struct(file_name(), ranges.token_range(settings, range_bits).alias("range"))
+    def _list_files(self, written: DataFrame, segment: str, range_bits: int) -> dict[str, Shard]:
+        """Store a new segment's list of files, and learn its counts per bucket in the same job."""
+        file = F.struct(file_name(), ranges.token_range(self.settings, range_bits).alias("range"))
         listing = written.groupBy("bucket").agg(
             F.lit(segment).alias("segment"),
             F.lit(range_bits).alias("range_bits"),
@@ -276,12 +280,14 @@ class Index:
             F.count("*").alias("rows"),
             F.sum("key_delta").alias("keys"),
         )
-        totals = Observation()
-        per_bucket = F.expr("to_json(collect_list(struct(bucket, keys, rows, size(files) AS files)))")
-        write_table(listing.observe(totals, per_bucket.alias("all")), self.listing_folder(segment))
+        counts = Observation()
+        entry = F.struct("bucket", F.array("keys", "rows", F.size("files")))
+        per_bucket = F.to_json(F.map_from_entries(F.collect_list(entry)))
+        write_table(listing.observe(counts, per_bucket), self.listing_folder(segment))
+        (observed,) = counts.get.values()
         return {
-            got["bucket"]: Shard(got["keys"], {segment: Extent(got["rows"], got["files"], range_bits)})
-            for got in json.loads(totals.get["all"])
+            bucket: Shard(keys, {segment: Extent(rows, files, range_bits)})
+            for bucket, (keys, rows, files) in json.loads(observed).items()
         }
 
     def commit(self, shards: Mapping[str, Shard], **changes: Any) -> Index:
@@ -320,7 +326,8 @@ def addressed(keys: DataFrame, settings: IndexSettings) -> DataFrame:
 
 def extents(shards: Mapping[str, Shard]) -> Iterator[tuple[str, str, Extent]]:
     """Bucket, segment and extent of everything that the shards consist of."""
-    return ((b, name, extent) for b, shard in shards.items() for name, extent in shard.segments.items())
+    for bucket, shard in shards.items():
+        yield from ((bucket, *part) for part in shard.segments.items())
 
 
 def count_rows(shards: Mapping[str, Shard]) -> int:

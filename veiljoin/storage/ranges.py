@@ -8,20 +8,24 @@ to that range's files. The index is never shuffled, and a range without keys is
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
+from itertools import islice
 
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.dataset
 import pyarrow.fs
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from veiljoin.functions.batches import groups
 from veiljoin.settings import IndexSettings
 
 _PLACE_DIGITS = 8
+# Arrow batches of keys that are joined at once. With more in a range, its files are read again.
+_BATCHES_PER_READ = 50
 
 
 def bits_for(parts: float) -> int:
@@ -36,17 +40,56 @@ def token_range(settings: IndexSettings, bits: int) -> Column:
     return F.expr(f"shiftright({place}, {4 * _PLACE_DIGITS - bits})" if bits else "0L")
 
 
+def _shard_number() -> Column:
+    return F.conv("bucket", 16, 10).cast("long")
+
+
 def spread_by_range(rows: DataFrame, settings: IndexSettings, task_bits: int) -> DataFrame:
     """Deal rows to ``2 ** task_bits`` tasks, each with whole neighbouring shards or one range."""
     finer = task_bits - 4 * settings.prefix_len
-    shard = F.conv("bucket", 16, 10).cast("long")
     if finer <= 0:
-        task = F.shiftright(shard, -finer)
+        task = F.shiftright(_shard_number(), -finer)
     else:
-        task = F.shiftleft(shard, finer) + token_range(settings, finer)
+        task = F.shiftleft(_shard_number(), finer) + token_range(settings, finer)
     return rows.repartitionById(1 << task_bits, task.cast("int"))
 
 
+def _files_by_range(listings: DataFrame, bits: int) -> DataFrame:
+    """``bucket``, ``range`` and ``file`` for every range of ``bits`` bits that a file overlaps.
+
+    An entry without a name goes to all ranges, to show that its segment's listing is there.
+    """
+    finer = f"{bits} - IF(file IS NULL, 0, range_bits)"
+    first, after = (f"shiftleft(coalesce(file.range, 0) + {step}, {finer})" for step in (0, 1))
+    return listings.withColumn("file", F.expr("explode(array_append(files, NULL))")).selectExpr(
+        "bucket",
+        f"explode(sequence({first}, {after} - 1)) AS range",
+        "struct(segment, file.name) AS file",
+    )
+
+
+def _stored_values(
+    tokens: pa.Array, data_uri: str, bucket: str, files: list[dict], values: pa.Schema
+) -> pa.Array:
+    """Each token's row in the newest of the files that has one."""
+    file_system, root = pyarrow.fs.FileSystem.from_uri(data_uri)
+    named = sorted(((f["segment"], f["name"]) for f in files if f["name"]), reverse=True)
+    if not named:
+        return pa.nulls(len(tokens), pa.struct(values))
+    held = pq.read_table(
+        [f"{root}/segment={segment}/bucket={bucket}/{name}" for segment, name in named],
+        schema=values.append(pa.field("token", pa.binary())),
+        filters=pc.field("token").isin(tokens),
+        filesystem=file_system,
+        partitioning=None,
+        page_checksum_verification=True,
+        use_threads=False,
+    )
+    columns = [held[name].combine_chunks() for name in values.names]
+    newest = pc.index_in(tokens, held["token"])
+    return pa.StructArray.from_arrays(columns, values.names).take(newest)
+
+
 def join_ranges(
     keys: DataFrame,
     listings: DataFrame,
@@ -64,32 +107,30 @@ def join_ranges(
         segments: The segments that count in each bucket. One that is not listed is an error.
         bits: Shards are joined in ``2 ** bits`` ranges; no segment may have finer ones.
     """
-    file_schema = to_arrow_schema(stored).insert(0, pa.field("token", pa.binary()))
-
-    def join(group: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        bucket, asked = group[0].as_py(), rows["key"].drop_null().combine_chunks()
-        current = segments.get(bucket, ()) if len(asked) else ()
-        files = [file for file in rows["file"].drop_null().to_pylist() if file["segment"] in current]
-        if unlisted := set(current) - {file["segment"] for file in files}:
-            raise FileNotFoundError(f"the file lists of shard {bucket} in {unlisted} are lost")
-        file_system, root = pyarrow.fs.FileSystem.from_uri(data_uri)
-        names = [f"{root}/segment={f['segment']}/bucket={bucket}/{f['name']}" for f in files if f["name"]]
-        newest_first = pyarrow.dataset.dataset(sorted(names)[::-1], file_schema, filesystem=file_system)
-        tokens = asked.field("token")
-        held = newest_first.to_table(filter=pc.field("token").isin(tokens), use_threads=False)
-        values = pa.chunked_array(
-            [batch.to_struct_array() for batch in held.drop_columns("token").to_batches()],
-            pa.struct(file_schema.remove(0)),
-        )
-        return pa.table({"key": asked, "stored": values.take(pc.index_in(tokens, held["token"]))})
-
-    # The entry without a name goes to every range, to show that the segment's listing is there.
-    finer = f"{bits} - IF(file IS NULL, 0, range_bits)"
-    first, after = (f"shiftleft(coalesce(file.range, 0) + {n}, {finer})" for n in (0, 1))
-    files = listings.withColumn("file", F.expr("explode(array_append(files, NULL))")).selectExpr(
-        "bucket", f"explode(sequence({first}, {after} - 1)) AS range", "struct(segment, file.name) AS file"
+    values = to_arrow_schema(stored)
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell, parts in groups(batches, "cell"):
+            bucket, files = f"{cell >> bits:0{settings.prefix_len}x}", []
+            current = set(segments.get(bucket, ()))
+            while some := list(islice(parts, _BATCHES_PER_READ)):
+                rows = pa.concat_batches(some)
+                files += (f for f in rows["file"].drop_null().tolist() if f["segment"] in current)
+                if not len(asked := rows["key"].drop_null()):
+                    continue
+                if unlisted := current - {file["segment"] for file in files}:
+                    raise FileNotFoundError(f"the file lists of {bucket} in {unlisted} are lost")
+                found = _stored_values(asked.field("token"), data_uri, bucket, files, values)
+                yield pa.record_batch({"key": asked, "stored": found})
+
+    in_range = token_range(settings, bits).alias("range")
+    cell = F.shiftleft(_shard_number(), bits) + F.col("range")
+    return (
+        keys.select("bucket", in_range, F.struct("*").alias("key"))
+        .unionByName(_files_by_range(listings, bits), allowMissingColumns=True)
+        .select(cell.alias("cell"), "key", "file")
+        .repartition("cell")
+        .sortWithinPartitions("cell", F.isnull("file"))
+        .mapInArrow(join, StructType().add("key", keys.schema.toNullable()).add("stored", stored))
+        .select("key.*", "stored")
     )
-    asked = keys.select("bucket", token_range(settings, bits).alias("range"), F.struct("*").alias("key"))
-    schema = StructType().add("key", keys.schema.toNullable()).add("stored", stored)
-    both = asked.unionByName(files, allowMissingColumns=True)
-    return both.groupBy("bucket", "range").applyInArrow(join, schema).select("key.*", "stored")

@@ -1,7 +1,7 @@
 """Tracking replies whose packages trickle in.
 
 Spark's state store keeps one *tally* per query: its package counts, and its hits per position. A
-micro-batch therefore touches only the queries that it brings packages for, however long the history.
+micro-batch therefore touches only the queries that it has packages for, however long the history.
 Each task sums its own packages first, so a query with very many is not one task's burden.
 """
 
@@ -37,7 +37,7 @@ class _Tally:
     hits: Counter[int] = field(default_factory=Counter)
 
     def add(
-        self, expected: int, received: int, usable: int, positions: Sequence[int], hits: Sequence[int]
+        self, expected: int, received: int, usable: int, positions: Sequence, hits: Sequence
     ) -> None:
         self.expected = int(expected if self.expected is None else max(expected, self.expected))
         self.received += int(received)
@@ -68,7 +68,9 @@ def _sum_nearby(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(batch.schema)))
 
 
-def _update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _update(
+    key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
     tally = _Tally()
     if state.exists:
         tally.add(*state.get)
@@ -107,9 +109,11 @@ def collect_packages(
             _update, _STATUS_SCHEMA, _TALLY_SCHEMA, "append", GroupStateTimeout.NoTimeout
         )
     )
-    return for_each_batch(
-        statuses, lambda batch, number: append_batch(batch, f"{path}/status", number), checkpoint, once
-    )
+
+    def record(batch: DataFrame, batch_id: int) -> None:
+        append_batch(batch, f"{path}/status", batch_id)
+
+    return for_each_batch(statuses, record, checkpoint, once)
 
 
 def read_status(spark: SparkSession, path: str) -> DataFrame:
