@@ -82,11 +82,12 @@ def test_edited_copies_agree_with_trying_every_stretch(spark, monkeypatch):
 
 def test_a_fingerprint_is_the_majority_vote_of_long_words_and_of_pairs_for_short_ones(spark):
     words = [Prose(n).random.getrandbits(64) - 2**63 for n in range(50)] + [-(2**62) - 1] * 41
-    windows = [(words, size, start) for size in decontamination.WINDOW_STEPS for start in (0, 7, 50)]
+    windows = [(words, size, at) for size in decontamination.WINDOW_STEPS for at in (0, 7, 50)]
     table = small_table(spark, windows, "words array<long>, size int, start int")
-    for size, start, actual in table.select("size", "start", decontamination._simhash(41)).collect():
+    fingerprints = table.select("size", "start", decontamination._simhash(41))
+    for size, start, actual in fingerprints.collect():
         window = words[start : start + size]
-        voters = [word ^ before << 1 if word < 0 else word for before, word in pairwise([0, *window])]
+        voters = [word ^ last << 1 if word < 0 else word for last, word in pairwise([0, *window])]
         votes = [sum(voter >> bit & 1 for voter in voters) for bit in range(64)]
         assert actual % 2**64 == sum((2 * n > size) << bit for bit, n in enumerate(votes))
 

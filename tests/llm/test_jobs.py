@@ -81,7 +81,8 @@ def on_empty_tables(request, spark, tmp_path_factory):
 def ids_of(name):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     for doc_id, text in ROWS:
-        yield doc_id, np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
+        ids = tokenizer.encode(text or "", add_special_tokens=False).ids
+        yield doc_id, np.array([*ids, 0], "<u4")
 
 
 @pytest.mark.parametrize("job", COLUMNS)

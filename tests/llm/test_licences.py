@@ -7,19 +7,23 @@ from veiljoin.llm.licences import scan_licences
 from veiljoin.storage.tables import small_table
 
 # The copyright holders are made up.
-REWORDED_MIT = "The MIT Licence\r\n\r\nCopyright (c) 2031 Nobody In Particular\r\n\r\n" + textwrap.indent(
-    textwrap.fill(TEXTS["MIT"].replace("sublicense", "sub-licence").replace('"', "”").upper(), 43),
-    " * ",
-)
-BULLETED_BSD = TEXTS["BSD-3-Clause"].replace("1.", "*").replace("2.", "(b)").replace("HOLDER", "OWNER")
+RESPELT_MIT = TEXTS["MIT"].replace("sublicense", "sub-licence").replace('"', "”").upper()
+REWORDED_MIT = "The MIT Licence\r\n\r\nCopyright (c) 2031 Nobody In Particular\r\n\r\n"
+REWORDED_MIT += textwrap.indent(textwrap.fill(RESPELT_MIT, 43), " * ")
+BULLETED = TEXTS["BSD-3-Clause"].replace("1.", "*").replace("2.", "(b)").replace("HOLDER", "OWNER")
 CASES = [
     (REWORDED_MIT, ["MIT"], "permissive", True),
-    (f"© 1999 Some Firm. All rights reserved.\n{BULLETED_BSD}", ["BSD-3-Clause"], "permissive", True),
+    (f"© 1999 Some Firm. All rights reserved.\n{BULLETED}", ["BSD-3-Clause"], "permissive", True),
     (f"{TEXTS['GPL-3.0']}\n\nint main() {{}}", ["GPL-3.0"], "copyleft", False),
     (f"Intro.\n\n{textwrap.indent(TEXTS['ISC'], '# ')}\n#\n\ncode", ["ISC"], "permissive", False),
-    ("Some text.\nreleased under the apache licence v2\nMore.", ["Apache-2.0"], "permissive", False),
+    ("Text.\nreleased under the apache licence v2\nMore.", ["Apache-2.0"], "permissive", False),
     ("Text\nCopyright 2020 A. Person. Licensed under the GPLv3.", ["GPL-3.0"], "copyleft", False),
-    ("x\n// SPDX-License-Identifier: MIT\nLicensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0", "MIT"], "restricted", False),
+    (
+        "x\n// SPDX-License-Identifier: MIT\nLicensed under CC BY-NC 4.0.",
+        ["CC-BY-NC-4.0", "MIT"],
+        "restricted",
+        False,
+    ),
     ("Text.\nAll rights reserved.", ["LicenseRef-All-Rights-Reserved"], "restricted", False),
     (TEXTS["MIT"].replace("free of charge", "for a fee"), [], None, False),
     ("This is not released under the MIT License.", [], None, False),

@@ -60,7 +60,8 @@ def test_recall_is_reached_with_windows_as_wide_as_the_data_needs(
     matrix = (matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).astype(np.float32)
     vectors = vectors_of(spark, enumerate(matrix.tolist()))
     queries = vectors.where("vec_id % 10 = 0")
-    found = by_query(nearest_neighbours(vectors, queries, 10, trial_queries=60, block_rows=500).collect())
+    result = nearest_neighbours(vectors, queries, 10, trial_queries=60, block_rows=500)
+    found = by_query(result.collect())
     assert len(found) == 400 and recall_of(found, matrix, 10) >= 0.9
     assert shares[0] <= most_searched
 
@@ -75,7 +76,8 @@ def test_uneven_lengths_and_a_crowd_of_equal_vectors(spark):
 
 
 def test_odd_rows_ties_and_fewer_candidates_than_wanted(spark):
-    usable = [(1, [1.0, 0.0]), (2, [1.0, 1.0]), (2, [1.0, 1.0]), (3, [1.0]), (4, [-2.0, 0.0]), (4, [-3.0, 0.0])]
+    usable = [(1, [1.0, 0.0]), (2, [1.0, 1.0]), (2, [1.0, 1.0]), (3, [1.0])]
+    usable += [(4, [-2.0, 0.0]), (4, [-3.0, 0.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
     rows = [*usable, *enumerate(unusable, 10), (None, [5.0, 5.0])]
     vectors = with_clashing_columns(vectors_of(spark, rows)).selectExpr("*", "1 cells", "2 score")

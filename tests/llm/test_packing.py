@@ -6,7 +6,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tests.llm.corpus import Prose, assert_extra_columns_kept, docs_of, odd_rows, with_clashing_columns
+from tests.llm.corpus import (
+    Prose,
+    assert_extra_columns_kept,
+    docs_of,
+    odd_rows,
+    with_clashing_columns,
+)
 from veiljoin.llm.packing import assemble_sequences, best_fit_runs, cut_pieces, pack
 from veiljoin.llm.tokenizing import tokenizer_file
 from veiljoin.storage.tables import small_table
@@ -34,7 +40,10 @@ def gapless_fills(places):
     return sorted(fills.values())
 
 
-@given(st.integers(1, 70).flatmap(lambda n: st.tuples(st.just(n), st.lists(st.integers(1, n)))), st.integers(1, 9))
+@given(
+    st.integers(1, 70).flatmap(lambda n: st.tuples(st.just(n), st.lists(st.integers(1, n)))),
+    st.integers(1, 9),
+)
 def test_runs_pack_exactly_like_placing_pieces_one_by_one(case, repeats):
     capacity, lengths = case[0], case[1] * repeats + case[1][::2]
     runs = list(best_fit_runs(Counter(lengths), capacity))
@@ -65,7 +74,8 @@ def test_documents_come_back_from_their_sequences(spark):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
         starts = enumerate(range(0, len(ids), 128))
         expected += [(doc_id, piece, at, tuple(ids[at : at + 128])) for piece, at in starts]
-    stored = {s.sequence_id: np.frombuffer(s.ids, "<u4") for s in assemble_sequences(packed).collect()}
+    sequences = assemble_sequences(packed).collect()
+    stored = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in sequences}
     actual = [
         (p.doc_id, p.piece, p.start, tuple(stored[p.sequence_id][p.offset : p.offset + p.length]))
         for p in pieces

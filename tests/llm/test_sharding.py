@@ -23,7 +23,8 @@ def test_the_order_is_random_and_depends_on_the_seed_but_not_on_partitioning(spa
     docs = spark.range(2003).selectExpr("id AS doc_id", "repeat('x', id % 50) AS text")
 
     def order(name, partitions, seed):
-        table = write_shuffled_shards(docs.repartition(partitions), f"{folder}/{name}", 16, seed, 9000)
+        spread = docs.repartition(partitions)
+        table = write_shuffled_shards(spread, f"{folder}/{name}", 16, seed, bucket_bytes=9000)
         rows = table.orderBy("shard", "slot").collect()
         assert_even_and_gapless(rows, 16)
         return [row.doc_id for row in rows]
@@ -39,7 +40,7 @@ def test_odd_rows_survive_and_a_crowd_of_equal_rows_is_scattered(spark, folder,
     monkeypatch.setattr(tables, "MAX_BROADCAST_BYTES", -1)
     monkeypatch.setattr(sharding, "_BUCKETS_PER_BLOCK", 4)
     rows = odd_rows() + [(n, "text") for n in range(600)] + [(5, "the same row")] * 600
-    docs = with_clashing_columns(docs_of(spark, rows)).selectExpr("*", "'x' shard", "map(1, 2) tags")
+    docs = with_clashing_columns(docs_of(spark, rows)).selectExpr("*", "'x' shard", "map(1, 2) m")
     stored = write_shuffled_shards(docs, f"{folder}/shards", 8, bucket_bytes=8000).collect()
     assert Counter(row[:2] for row in stored) == Counter(rows)
     assert_even_and_gapless(stored, 8)

@@ -7,7 +7,13 @@ import numpy as np
 import pytest
 import xxhash
 
-from tests.llm.corpus import Prose, assert_extra_columns_kept, docs_of, odd_rows, with_clashing_columns
+from tests.llm.corpus import (
+    Prose,
+    assert_extra_columns_kept,
+    docs_of,
+    odd_rows,
+    with_clashing_columns,
+)
 from tests.support import session_settings
 from veiljoin.llm.components import connected_components
 from veiljoin.llm.golay import fuzzy_keys, nearby_codewords
@@ -70,7 +76,8 @@ def test_links_in_crowds_and_chains_are_those_of_comparing_all_pairs(spark, dist
     values = [chance.getrandbits(64) for _ in range(30)]
     for n in range(600):
         base = values[0] if n % 2 else chance.choice(values)
-        values.append(base ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(1, 5))))
+        flips = chance.sample(range(64), chance.randint(1, 5))
+        values.append(base ^ sum(1 << bit for bit in flips))
     values = [signed(value) for value in values]
     table = small_table(spark, [(value,) for value in values], "fingerprint long")
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "500"}):
@@ -91,7 +98,7 @@ def test_components_of_a_long_path_a_hub_and_a_tangle(spark):
 def test_groups_match_brute_force_and_one_row_of_each_stays(spark):
     prose = Prose(4)
     originals = [prose.text(n) for n in (2, 3, 4, 5, 300, 900)]
-    texts = [*originals, *(prose.edited(text) for text in originals * 8), "KA\x0bLo", "ka  lo", "É", "é"]
+    texts = [*originals, *map(prose.edited, originals * 8), "KA\x0bLo", "ka  lo", "É", "é"]
     rows = [*enumerate(texts), (None, originals[5]), *odd_rows()]
     docs, expected = with_clashing_columns(docs_of(spark, rows)), brute_force(rows)
     assert Counter(map(tuple, near_duplicate_groups(docs).collect())) == Counter(expected)

@@ -5,9 +5,21 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.corpus import Prose, assert_extra_columns_kept, docs_of, odd_rows, with_clashing_columns
+from tests.llm.corpus import (
+    Prose,
+    assert_extra_columns_kept,
+    docs_of,
+    odd_rows,
+    with_clashing_columns,
+)
 from veiljoin.llm import tables
-from veiljoin.llm.substring_dedup import GEAR, MIN_BYTES, chunk_bounds, dedup_substrings, gear_hashes
+from veiljoin.llm.substring_dedup import (
+    GEAR,
+    MIN_BYTES,
+    chunk_bounds,
+    dedup_substrings,
+    gear_hashes,
+)
 
 
 def chunks(text):
@@ -51,7 +63,7 @@ def test_later_copies_of_passages_go_and_other_text_stays(spark, monkeypatch):
     monkeypatch.setattr(tables, "MAX_BROADCAST_BYTES", -1)
     prose = Prose(2)
     passages, phrase = [prose.text(51) for _ in range(100)], prose.text(12)
-    clean = [f"{prose.text(n)} {passage} {prose.text(9)} {phrase}" for n, passage in enumerate(passages)]
+    clean = [f"{prose.text(n)} {passages[n]} {prose.text(9)} {phrase}" for n in range(100)]
     copies = [f"{prose.text(n % 7)} {passages[n % 100]} {prose.text(n % 5)}" for n in range(300)]
     texts = clean + copies
     rows = dedup_substrings(docs_of(spark, texts)).orderBy("doc_id").collect()

@@ -31,7 +31,7 @@ def assert_same_ids(encoder, tokenizer, texts):
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.lists(st.none() | st.text() | st.lists(st.sampled_from(TRICKY), max_size=30).map("".join)))
+@given(st.lists(st.none() | st.text() | st.lists(st.sampled_from(TRICKY)).map("".join)))
 def test_encoding_by_words_gives_the_ids_of_the_whole_text(encoders, texts):
     assert encoders[0]._by_word
     assert_same_ids(*encoders, texts)
@@ -50,7 +50,10 @@ def test_a_tokenizer_that_merges_across_spaces_gets_whole_texts(encoders):
 
 
 @settings(deadline=None)
-@given(st.sampled_from([1, 5, 255, 2**32 - 1]).flatmap(lambda n: st.lists(st.integers(0, n))), st.integers(1, 64))
+@given(
+    st.sampled_from([1, 5, 255, 2**32 - 1]).flatmap(lambda n: st.lists(st.integers(0, n))),
+    st.integers(1, 64),
+)
 def test_a_wavelet_matrix_answers_like_its_sequence(values, repeats):
     values = np.array(values * repeats, np.uint32)
     matrix = WaveletMatrix.build(values)
@@ -73,16 +76,17 @@ def test_the_files_give_back_every_document_in_order_and_can_be_searched(spark,
     actual = [(row.doc_id, tuple(np.frombuffer(row.ids, "<u4").tolist())) for row in stored]
     assert Counter(actual) == Counter(expected) and shards.manifest.count() > 8
     assert [n for n, _ in actual] == [*sorted(n for n, _ in rows if n is not None), None, None]
-    assert [row.start for row in stored] == np.cumsum([0, *(r.n_tokens for r in stored)])[:-1].tolist()
+    assert [row.start for row in stored] == [0, *np.cumsum([row.n_tokens for row in stored[:-1]])]
 
     corpus = [(n, offset, token) for n, ids in actual for offset, token in enumerate(ids)]
     counts = Counter(token for *_, token in corpus)
     common = counts.most_common(20)[-1][0]
-    assert dict(shards.count([0, common, 10**6]).collect()) == {t: counts[t] for t in (0, common, 10**6)}
+    counted = [0, common, 10**6]
+    assert dict(shards.count(counted).collect()) == {token: counts[token] for token in counted}
     places = [(at, n, offset) for at, (n, offset, token) in enumerate(corpus) if token == common]
     assert [tuple(row) for row in shards.find(common).orderBy("position").collect()] == places
     asked = spark.range(-97, len(corpus) + 200, 97).toDF("position")
-    assert dict(shards.at(asked).collect()) == {at: corpus[at][2] for at in range(0, len(corpus), 97)}
+    assert dict(shards.at(asked).collect()) == {n: corpus[n][2] for n in range(0, len(corpus), 97)}
 
 
 def test_damaged_lost_and_existing_files_are_errors(spark, folder):

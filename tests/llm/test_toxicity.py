@@ -4,7 +4,13 @@ from itertools import product
 
 import pytest
 
-from tests.llm.corpus import Prose, assert_extra_columns_kept, docs_of, odd_rows, with_clashing_columns
+from tests.llm.corpus import (
+    Prose,
+    assert_extra_columns_kept,
+    docs_of,
+    odd_rows,
+    with_clashing_columns,
+)
 from veiljoin.llm.deobfuscation import ORDER, Restorer, count_ngrams, lattice
 from veiljoin.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from veiljoin.storage.tables import small_table
@@ -39,7 +45,8 @@ def labelled_texts():
 
 @pytest.fixture(scope="module")
 def docs(spark):
-    return with_clashing_columns(docs_of(spark, [text for text, _ in labelled_texts()] + odd_rows()))
+    texts = [text for text, _ in labelled_texts()]
+    return with_clashing_columns(docs_of(spark, texts + odd_rows()))
 
 
 @pytest.fixture(scope="module")

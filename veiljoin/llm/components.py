@@ -31,7 +31,8 @@ def connected_components(links: DataFrame) -> DataFrame:
                 "coalesce(above, root) AS other",
                 "root <> parent OR above IS NOT NULL AS moved",
             )
-            .groupBy(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("root"))
+            .selectExpr("greatest(one, other) AS node", "least(one, other) AS root", "moved")
+            .groupBy("node", "root")
             .agg(F.bool_or("moved").alias("moved"))
         )
         progress = Observation()

@@ -45,7 +45,8 @@ def _words(text: str) -> Column:
 
     def signed_hash(word: Column) -> Column:
         positive = F.shiftrightunsigned(F.xxhash64(word), 1)
-        return F.when(F.octet_length(word) > _SHORT_WORD, positive).otherwise(F.bitwise_not(positive))
+        is_long = F.octet_length(word) > _SHORT_WORD
+        return F.when(is_long, positive).otherwise(F.bitwise_not(positive))
 
     return F.transform(words, signed_hash).alias("words")
 
@@ -54,8 +55,8 @@ def _simhash(largest: int) -> Column:
     """The SimHash of the ``size`` entries of ``words`` from ``start`` on, as one plain expression.
 
     Short words are everywhere and would make all windows alike, so each votes as a pair with the
-    word before it. The 64 vote counts are kept side by side in the bytes of eight longs, so that the whole
-    fingerprint compiles to straight-line integer code.
+    word before it. The 64 vote counts are kept side by side in the bytes of eight longs, so that
+    the whole fingerprint compiles to straight-line integer code.
     """
     nibbles, low_nibbles, ones = (f"{int(digits * 8, 16)}L" for digits in ("11", "0f", "01"))
     words = [f"IF({i} < size, coalesce(get(words, start + {i}), 0L), 0L)" for i in range(largest)]
@@ -107,9 +108,11 @@ def _block_index(items: DataFrame, largest: int, radius: int) -> DataFrame:
 
 
 def _candidates(docs: DataFrame, items: DataFrame, radius: int) -> DataFrame:
-    """Per ``doc``, the ``hits`` at which an item would ``start`` if a close window is part of it."""
+    """Per ``doc``, the ``hits``: where an item would ``start`` if a close window is part of it."""
     sizes = sorted(size for (size,) in items.select("size").distinct().collect()) or [1]
-    index = broadcast_if_small(store(_block_index(items, sizes[-1], radius), "block-index"))
+    # The other side is every window of the corpus, so a larger broadcast than usual pays.
+    index = store(_block_index(items, sizes[-1], radius), "block-index")
+    index = broadcast_if_small(index, allowance=16)
     kinds = ", ".join(f"struct({size}, {WINDOW_STEPS[size]})" for size in sizes)
     starts = "IF(array_size(words) >= size, sequence(0, array_size(words) - size, step), NULL)"
     return (
@@ -185,7 +188,7 @@ def find_contamination(
     ``benchmark`` has ``item_id`` and ``text``. Case, punctuation and spacing are ignored. The
     similarity is the share of an item's shingle weight that lies in a stretch of its length plus
     two margins; shingles that many items have, such as a prompt template, weigh less. A verbatim
-    copy is always found, and an edited one whenever one of its windows stays within ``radius`` bits.
+    copy is always found, and an edited one if any of its windows stays within ``radius`` bits.
 
     Of equally good places the first is given. Texts and items without words match nothing. Null
     ids are reported as they are, and rows that repeat both id and text count once, on either side.
@@ -201,6 +204,6 @@ def drop_contaminated(
     threshold: float = THRESHOLD,
     radius: int = RADIUS,
 ) -> DataFrame:
-    """The rows in which ``find_contamination`` finds nothing, with all their columns and repeats."""
+    """The rows in which `find_contamination` finds nothing, with all their columns and repeats."""
     found = _matches(docs, benchmark, shingle_words, threshold, radius).select("doc")
     return unboxed(boxed(docs).join(broadcast_if_small(found), "doc", "left_anti"))

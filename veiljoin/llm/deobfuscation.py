@@ -12,6 +12,7 @@ import re
 from collections.abc import Iterator, Mapping
 from functools import lru_cache
 from itertools import groupby
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -57,14 +58,18 @@ _TIE = "‿"
 _SYMBOLS = re.escape("".join(LEET))
 _SINGLE = rf"(?:[^\W_]|[{_SYMBOLS}])"
 _SPELT_OUT = re.compile(rf"(?<!\w){_SINGLE}(?:[ \t]+{_SINGLE}){{2,}}(?!\w)")
+# Punctuation around a word disguises nothing, unless it could be the word's first letter.
+_PUNCTUATION = r"(?:[^\w@$€]|_|\${3,})"
+_LEADING = re.compile(rf"(?:(?![!|+][^\W\d_]){_PUNCTUATION})*+")
+_TRAILING = re.compile(rf"{_PUNCTUATION}*+")
+# Only letters, none of them three times in a row; or no letters at all.
+_PLAIN = re.compile(r"(?:([^\W\d_])(?!\1\1))*+|[\W\d_]*+")
+# Coarser forms of these tests, which Arrow runs over whole batches. It has no back references.
 _MAY_SPELL_OUT = r"(?:^|[^\pL\pN])\S[ \t]+\S[ \t]+\S(?:[^\pL\pN]|$)"
-# Punctuation around a word, which disguises nothing.
-_EDGE = r"(?:[^\w@$€]|_|\${3,})*+"
-_LEADING, _TRAILING = re.compile(rf"(?:(?![!|+][^\W\d_]){_EDGE[:-2]})*+"), re.compile(_EDGE)
 _MAY_BE_DISGUISED = "|".join(
-    [r"[0-9@$€]", r"\pL\PL+\pL", r"[!|+]\pL", *(letter * 3 for letter in "abcdefghijklmnopqrstuvwxyzäöüéèáíóú")]
+    [r"[0-9@$€]", r"\pL\PL+\pL", r"[!|+]\pL", "[[:^ascii:]]{3}"]
+    + [letter * 3 for letter in ascii_lowercase]
 )
-_PLAIN = re.compile(r"(?:([^\W\d_])(?!\1\1))*+|[\W\d_]*+")
 
 Lattice = list[list[tuple[str, float]]]
 
@@ -185,7 +190,8 @@ class Restorer:
 
         distinct = words.values.dictionary
         suspect = pc.match_substring_regex(distinct, _MAY_BE_DISGUISED)
-        decoded = pa.array(map(self.restore_word, distinct.filter(suspect).to_pylist()), distinct.type)
+        suspects = distinct.filter(suspect).to_pylist()
+        decoded = pa.array(map(self.restore_word, suspects), distinct.type)
         restored = pc.replace_with_mask(distinct, suspect, decoded)
         coded = pa.DictionaryArray.from_arrays(words.values.indices, restored)
         return pa.ListArray.from_arrays(words.offsets, coded)

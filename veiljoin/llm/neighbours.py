@@ -110,7 +110,8 @@ def _reach(rows: DataFrame, trial: pa.RecordBatch, width: int, k: int, recall: f
             ids, cells = batch["vec_id"].to_numpy(), _cells_of(batch)
             for query, row, score in _best(asked, _matrix(batch["embedding"], width), ids, k):
                 gap = np.abs(homes[query] - cells[row]).min(axis=1)
-                yield pa.record_batch({"query": query, "vec_id": ids[row], "score": score, "gap": gap})
+                found = {"query": query, "vec_id": ids[row], "score": score, "gap": gap}
+                yield pa.record_batch(found)
 
     found = rows.mapInArrow(brute_force, "query long, vec_id long, score double, gap int")
     gaps = _ranked(found, "query", k).select("gap").toArrow()["gap"].to_numpy()
@@ -148,7 +149,8 @@ def _search(
             .selectExpr(side, "cell", "vec_id", "embedding")
         )
 
-    touched = f"greatest(cell - {reach}, 0) div {span}, least(cell + {reach}, {cells - 1}) div {span}"
+    lowest, highest = f"greatest(cell - {reach}, 0)", f"least(cell + {reach}, {cells - 1})"
+    touched = f"{lowest} div {span}, {highest} div {span}"
     both = placed(rows, f"cell div {span}", f"pmod(xxhash64(vec_id), {slices})", 0).union(
         placed(probes, f"explode(sequence({touched}))", f"explode(sequence(0, {slices - 1}))", 1)
     )
@@ -157,7 +159,12 @@ def _search(
 
 
 def _scan_windows(
-    probes: pa.RecordBatch, vectors: np.ndarray, ids: np.ndarray, cells: np.ndarray, k: int, reach: int
+    probes: pa.RecordBatch,
+    vectors: np.ndarray,
+    ids: np.ndarray,
+    cells: np.ndarray,
+    k: int,
+    reach: int,
 ) -> Iterator[pa.RecordBatch]:
     """Score probes, which come sorted by cell, against the rows of their windows."""
     asked = _matrix(probes["embedding"], vectors.shape[1])
@@ -166,8 +173,8 @@ def _scan_windows(
     for first, last in pairwise(run_bounds(homes)):
         window = slice(*np.searchsorted(cells, [homes[first] - reach, homes[first] + reach + 1]))
         if window.start < window.stop:
-            best = _best(asked[first:last], vectors[window], ids[window], k)
-            found += ((probe_ids[first + query], ids[window][row], score) for query, row, score in best)
+            for query, row, score in _best(asked[first:last], vectors[window], ids[window], k):
+                found.append((probe_ids[first + query], ids[window][row], score))
     if found:
         yield pa.record_batch([*map(np.concatenate, zip(*found))], ["probe", "vec_id", "score"])
 
@@ -188,8 +195,8 @@ def nearest_neighbours(
 
     Both tables have ``vec_id`` and ``embedding``. The score is the exact inner product in double
     precision, ties go to the smaller id, and a query never finds its own id. The curves are fitted
-    on ``sample_rows`` vectors and the window on ``trial_queries`` queries; all vectors are searched.
-    A task holds about ``block_rows`` vectors at most.
+    on ``sample_rows`` vectors and the window on ``trial_queries`` queries, but all vectors are
+    searched. A task holds about ``block_rows`` vectors at most.
 
     Rows with a null id, and vectors that are null, empty, zero or not wholly finite, take no part.
     A repeated id counts once, with its greatest vector. Shorter vectors are padded with zeros.
@@ -204,7 +211,8 @@ def nearest_neighbours(
         rows = _usable(vectors).withColumn("copy", copy).where(f"copy <= {wanted}").drop("copy")
         rows, asked = store(rows, "vectors"), store(_usable(queries), "queries")
         norm = F.expr("aggregate(embedding, 0D, (norm, x) -> hypot(norm, x))")
-        count, radius, width = rows.agg(F.count("*"), F.max(norm), F.max(F.size("embedding"))).first()
+        summary = rows.agg(F.count("*"), F.max(norm), F.max(F.size("embedding")))
+        count, radius, width = summary.first()
         asked_width = asked.agg(F.max(F.size("embedding"))).first()[0]
         if not count or not asked_width:
             return small_table(spark, [], "query_id long, rank int, vec_id long, score double")

@@ -140,8 +140,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     that is null or outside 1 to ``capacity`` is a ``ValueError``.
     """
     spark = pieces.sparkSession
-    with_ids = pieces.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("id"))
-    stored = store(with_ids, "pieces")
+    unique_id = F.monotonically_increasing_id().alias("id")
+    stored = store(pieces.select(F.struct("*").alias("row"), unique_id), "pieces")
     sizes = stored.select("row.length", "row.doc_id", "row.piece", "id")
 
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))

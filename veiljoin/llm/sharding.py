@@ -86,7 +86,8 @@ def write_shuffled_shards(
     def shuffle(key: tuple[pa.Scalar, ...], bucket: pa.Table) -> pa.Table:
         order = fisher_yates(len(bucket), np.random.default_rng([seed, key[0].as_py()]))
         shuffled = bucket["row"].take(np.argsort(bucket["draw"].to_numpy())[order])
-        return pa.table({"row": shuffled, "place": bucket["start"][0].as_py() + np.arange(len(order))})
+        places = bucket["start"][0].as_py() + np.arange(len(bucket))
+        return pa.table({"row": shuffled, "place": places})
 
     with scratch_scope(docs.sparkSession):
         per_key = rows.groupBy("key").agg(F.count("*").alias("copies"), F.sum(size).alias("bytes"))

@@ -26,6 +26,7 @@ from veiljoin.llm.tables import (
     store_result,
     unboxed,
 )
+from veiljoin.session import shuffle_partitions
 
 SHINGLE_WORDS = 4
 HASH_SEED = 42
@@ -109,7 +110,9 @@ def _keyed(distinct: DataFrame) -> DataFrame:
                 keys, rows = golay.fuzzy_keys(some)
                 yield pa.record_batch({"key": keys, "fingerprint": some[rows]})
 
-    return distinct.mapInArrow(expand, "key long, fingerprint long")
+    # A fingerprint has some 180 keys, so tasks sized by the bytes they read would be far too few.
+    spread = distinct.repartition(shuffle_partitions(distinct.sparkSession), "fingerprint")
+    return spread.mapInArrow(expand, "key long, fingerprint long")
 
 
 def _bucketed(distinct: DataFrame, bucket_rows: int) -> DataFrame:
@@ -133,7 +136,8 @@ def _bucketed(distinct: DataFrame, bucket_rows: int) -> DataFrame:
         .join(broadcast_if_small(crowded), "key", "left")
         .withColumn("own", F.expr("pmod(hash(fingerprint), slices)"))
         .withColumn("other", F.expr("explode_outer(array_remove(sequence(0, slices - 1), own))"))
-        .selectExpr("xxhash64(key, least(own, other), greatest(own, other)) AS bucket", "fingerprint")
+        .withColumn("bucket", F.expr("xxhash64(key, least(own, other), greatest(own, other))"))
+        .select("bucket", "fingerprint")
     )
 
 

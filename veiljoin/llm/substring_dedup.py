@@ -9,6 +9,7 @@ digest across the corpus.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +30,10 @@ from veiljoin.llm.tables import (
 MIN_BYTES = 150
 WINDOW = 48
 MIN_CHUNK = 8
-# A 16-bit gear hash has shifted a byte out again after 16 more.
-HASH_CONTEXT = 16
+# The hash has 16 bits, so it depends on the last 16 bytes alone.
 GEAR = np.array([xxhash.xxh64_intdigest(bytes([byte])) & 0xFFFF for byte in range(256)], np.uint16)
 
-_SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32())])
+_SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -109,7 +109,7 @@ def _repeated_spans(docs: DataFrame, min_bytes: int, window: int) -> DataFrame:
                 apart = starts[1:] != ends[:-1]
                 runs = zip(starts[np.r_[True, apart]].tolist(), ends[np.r_[apart, True]].tolist())
                 spans.append([(start, end) for start, end in runs if end - start >= min_bytes])
-            found = pa.record_batch({"doc": batch["doc"], "spans": pa.array(spans, pa.list_(_SPAN))})
+            found = pa.record_batch({"doc": batch["doc"], "spans": pa.array(spans, _SPANS)})
             yield found.filter(pa.array(map(bool, spans), pa.bool_()))
 
     chunked = store(_chunks(docs, window), "chunks")
@@ -123,7 +123,8 @@ def _repeated_spans(docs: DataFrame, min_bytes: int, window: int) -> DataFrame:
     )
     repeats = (
         chunked.selectExpr("doc.*", "bounds", "posexplode(digests) AS (i, chunk)")
-        .selectExpr("doc_id", "digest", "chunk", "shiftleft(bigint(bounds[i]), 32) + bounds[i + 1] AS at")
+        .withColumn("at", F.expr("shiftleft(bigint(bounds[i]), 32) + bounds[i + 1]"))
+        .drop("bounds", "i")
         .join(broadcast_if_small(shared), "chunk")
         .where("doc_id > owner")
         .groupBy("doc_id", "digest")
@@ -134,7 +135,9 @@ def _repeated_spans(docs: DataFrame, min_bytes: int, window: int) -> DataFrame:
     return repeats.mapInArrow(join_runs, schema)
 
 
-def dedup_substrings(docs: DataFrame, min_bytes: int = MIN_BYTES, window: int = WINDOW) -> DataFrame:
+def dedup_substrings(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, window: int = WINDOW
+) -> DataFrame:
     """Cut from each text the passages that a document with a smaller ``doc_id`` holds too.
 
     A passage is a run of such chunks of ``min_bytes`` or more. A chunk is about half a ``window``
@@ -147,7 +150,8 @@ def dedup_substrings(docs: DataFrame, min_bytes: int = MIN_BYTES, window: int =
     """
     if window < 2:
         raise ValueError("window must be at least 2")
-    spans = store_result(docs.sparkSession, "spans", lambda: _repeated_spans(docs, min_bytes, window))
+    find = partial(_repeated_spans, docs, min_bytes, window)
+    spans = store_result(docs.sparkSession, "spans", find)
     between = """transform(
         sequence(0, size(spans)),
         i -> string(substring(

@@ -56,15 +56,16 @@ def store_result(spark: SparkSession, name: str, compute: Callable[[], DataFrame
         return write_table(compute(), path, **_SCRATCH_FORMAT)
 
 
-def broadcast_if_small(stored: DataFrame, **entry_bytes: int) -> DataFrame:
+def broadcast_if_small(stored: DataFrame, allowance: int = 1, **entry_bytes: int) -> DataFrame:
     """Mark a stored table of narrow rows for broadcast if it is small enough.
 
-    ``entry_bytes`` gives the size of one entry of each array column. A larger table is left to a
-    shuffle join, where adaptive execution splits hot keys.
+    The limit is ``allowance`` times ``MAX_BROADCAST_BYTES``, and ``entry_bytes`` gives the size of one
+    entry of each array column. A larger table is left to a shuffle join, where adaptive execution
+    splits hot keys.
     """
     arrays = (F.size(name).cast("long") * size for name, size in entry_bytes.items())
     total = stored.agg(F.sum(sum(arrays, F.lit(_ROW_BYTES)))).first()[0] or 0
-    return F.broadcast(stored) if total <= MAX_BROADCAST_BYTES else stored
+    return F.broadcast(stored) if total <= allowance * MAX_BROADCAST_BYTES else stored
 
 
 def with_start(parts: DataFrame, block: str, order: str, size: str) -> DataFrame:

@@ -50,7 +50,8 @@ def _cues_in(words: pa.ListArray, only: pa.Array | None = None) -> pa.RecordBatc
     distinct = words.values.dictionary
     runs = letter_runs(distinct)
     closed = pc.binary_join_element_wise(runs.values, "", " ")
-    forms = pa.concat_arrays([closed, *(pc.utf8_slice_codeunits(closed, 0, n) for n in _STEM_LENGTHS)])
+    stems = [pc.utf8_slice_codeunits(closed, 0, length) for length in _STEM_LENGTHS]
+    forms = pa.concat_arrays([closed, *stems])
     # A stem that is the whole word is no second cue, and an empty run is none at all.
     length = pc.utf8_length(runs.values).to_numpy()
     counts_as_cue = np.concatenate([length > 0, *(length >= n for n in _STEM_LENGTHS)])
@@ -79,7 +80,9 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
-def _fit_weights(toxic: np.ndarray, columns: list[tuple[np.ndarray, np.ndarray]]):
+def _fit_weights(
+    toxic: np.ndarray, columns: list[tuple[np.ndarray, np.ndarray]]
+) -> tuple[np.ndarray, float]:
     """Ridge logistic regression with weights of 0 or more, by coordinate-wise Newton steps.
 
     Each column lists the rows that have a cue, and its strength there.
@@ -162,6 +165,19 @@ def _training_rows(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFra
     return examples.where(F.col("example") <= F.lit(last.first()[0]))
 
 
+def _example_cues(
+    examples: DataFrame, restorer: Callable[[], Restorer], only: pa.Array | None = None
+) -> DataFrame:
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches):
+            found = _cues_in(restorer().restore(batch["text"]), only)
+            labelled = batch.select(["example", "toxic"]).take(found["row"])
+            cues = labelled.append_column("cue", found["cue"].dictionary_decode())
+            yield cues.append_column("times", found["times"])
+
+    return examples.mapInArrow(extract, "example long, toxic boolean, cue string, times long")
+
+
 def _telling_cues(found: DataFrame, toxic_rate: float, max_cues: int) -> pa.Array:
     """The cues that lean furthest towards toxic examples, of which each must be in two at least."""
     counted = f"least(times, {_TIMES_COUNTED})"
@@ -198,25 +214,13 @@ def fit_toxicity(
     labelled document, every score is one half.
     """
     restorer = _shared_restorer(docs.sparkSession, count_ngrams(docs))
-
-    def extract(batches: Iterator[pa.RecordBatch], only: pa.Array | None) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches):
-            found = _cues_in(restorer().restore(batch["text"]), only)
-            labelled = batch.select(["example", "toxic"]).take(found["row"])
-            cues = labelled.append_column("cue", found["cue"].dictionary_decode())
-            yield cues.append_column("times", found["times"])
-
-    def cues_of(examples: DataFrame, only: pa.Array | None = None) -> DataFrame:
-        schema = "example long, toxic boolean, cue string, times long"
-        return examples.mapInArrow(lambda batches: extract(batches, only), schema)
-
     with scratch_scope(docs.sparkSession):
         examples = _training_rows(docs, labels, max_training_rows)
         labelled = examples.select("example", "toxic").toArrow().sort_by("example")
         toxic = labelled["toxic"].to_numpy()
         rate = (int(toxic.sum()) + 1) / (len(toxic) + 2)
-        cues = _telling_cues(cues_of(examples), rate, max_cues)
-        seen = cues_of(examples, cues).toArrow().sort_by("example")
+        cues = _telling_cues(_example_cues(examples, restorer), rate, max_cues)
+        seen = _example_cues(examples, restorer, cues).toArrow().sort_by("example")
 
     rows = np.searchsorted(labelled["example"].to_numpy(), seen["example"].to_numpy())
     codes, strengths = pc.index_in(seen["cue"], cues).to_numpy(), _strength(seen["times"])
@@ -224,7 +228,9 @@ def fit_toxicity(
     return ToxicityModel(restorer, cues, *_fit_weights(toxic, columns))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """Every row with its ``score``, and ``predicted``: 1 from ``threshold`` on, else 0.
 
     A null or empty text gets the score of a text without cues. Equal texts score alike, whatever
