@@ -20,7 +20,7 @@ _HAS_WORD = r"[^ \t\r]"
 
 
 def _distinct_lines(docs: DataFrame) -> DataFrame:
-    """Each distinct line with words as a set of ``tokens``, with the ``place`` of its first copy."""
+    """Each distinct line with words as a set of ``tokens``, at the ``place`` of its first copy."""
     lines = docs.where("doc_id IS NOT NULL").select(
         document_key(), F.posexplode(F.split("text", "\n")).alias("number", "line")
     )
@@ -39,9 +39,9 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
 def dedup_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Remove each line whose words have Jaccard similarity ``threshold`` with an earlier line's.
 
-    Lines end at line feeds, and words at spaces, tabs and carriage returns. Earlier means
-    a smaller ``doc_id``, or further up in the same text; the earlier line need not itself stay.
-    No match is missed.
+    Lines end at line feeds, and words at spaces, tabs and carriage returns. Earlier means a smaller
+    ``doc_id``, or further up in the same text; the earlier line need not itself stay. No match is
+    missed.
 
     Returns every row, even one left without lines, with its ``text`` cut and ``removed_lines``.
     Blank lines stay. Rows with a null id or text take no part and are unchanged. Different texts
@@ -51,9 +51,12 @@ def dedup_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     def kept_lines() -> DataFrame:
         lines = store(_distinct_lines(docs), "lines")
         return (
-            lines.join(later_matches(lines, threshold), "id", "left_anti")
-            .groupBy("place.doc")
-            .agg(F.collect_list("place.number").alias("kept"))
+            lines.join(broadcast_if_small(later_matches(lines, threshold)), "id", "left_anti")
+            .select("place.doc.*", "place.number")
+            .repartition("doc_id", "digest")
+            .groupBy("doc_id", "digest")
+            .agg(F.collect_list("number").alias("kept"))
+            .select(F.struct("doc_id", "digest").alias("doc"), "kept")
         )
 
     kept = broadcast_if_small(store_result(docs.sparkSession, "kept", kept_lines), kept=4)

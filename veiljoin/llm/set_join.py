@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from veiljoin.llm.tables import broadcast_if_small, store
 
 # All tokens are counted in hashed counters, which every task then gets at 8 bytes each.
-TOKENS_PER_COUNTER = 2048
+TOKENS_PER_COUNTER = 256
 MIN_COUNTERS, MAX_COUNTERS = 1 << 14, 1 << 22
 # The most sets with one prefix token that meet in a single task while they are screened.
 MAX_SCREENED = 1 << 16
@@ -28,7 +28,9 @@ MAX_SCREENED = 1 << 16
 PARTNERS_TRIED = (8, 512, 1 << 21)
 _TOKEN_BITS = 56
 _LEVELS_PER_DOUBLING = 3
-_FILTERED_ON = ("size", "rest", "parity_even", "parity_odd")
+_FILTERED_ON = ("size", "rest", "rare_parity", "common_parity")
+# The filters work in floating point, and lean this far towards letting a pair pass.
+_LEEWAY = 1e-9
 
 
 def token_id(word: Column) -> Column:
@@ -40,13 +42,15 @@ def _level(count: str) -> str:
     return f"least(bigint({_LEVELS_PER_DOUBLING} * log2({count} + 1)), 127)"
 
 
-def _frequencies(sets: DataFrame, counters: int) -> Column:
+def _frequencies(sets: DataFrame, tokens: int, counters: int) -> Column:
     """An array of each counter's number and, in the low byte, the logarithm of its count."""
-    seen = sets.selectExpr("explode(tokens) AS token").selectExpr(f"token & {counters - 1}", "1")
+    # Every task sends all its counters, so each should see many tokens per counter.
+    tasks = max(sets.sparkSession.sparkContext.defaultParallelism, tokens // (64 * counters))
+    seen = sets.coalesce(tasks).selectExpr("explode(tokens) AS token")
     table = (
         sets.sparkSession.range(counters)
         .selectExpr("id AS counter", "0 AS seen")
-        .union(seen)
+        .union(seen.selectExpr(f"token & {counters - 1}", "1"))
         .groupBy("counter")
         .agg(F.expr(f"shiftleft(counter, 8) | {_level('sum(seen)')} AS entry"))
         .agg(F.sort_array(F.collect_list("entry")))
@@ -54,25 +58,29 @@ def _frequencies(sets: DataFrame, counters: int) -> Column:
     return table.scalar()
 
 
-def _prefixes(sets: DataFrame, threshold: Fraction, counters: int) -> DataFrame:
+def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """A row per set and prefix ``token``; ``rest`` counts the set's tokens from that one on."""
     p, q = threshold.as_integer_ratio()
-    with_rarity = f"shiftleft(frequencies[int(t & {counters - 1}L)], {_TOKEN_BITS}) | t"
-    parity = "coalesce(aggregate(tokens, 0L, (bits, t) -> bits ^ shiftleft({}, int(t >> 32))), 0)"
+    tokens = sets.agg(F.sum("size")).first()[0] or 0
+    counters = 1 << (tokens // TOKENS_PER_COUNTER).bit_length()
+    counters = min(max(counters, MIN_COUNTERS), MAX_COUNTERS)
+    ranked = f"coalesce(shiftleft(frequencies[int(t & {counters - 1}L)], {_TOKEN_BITS}) | t, 0)"
+    # Sorted in among the tokens, this marks where the rare ones end and the common ones begin.
+    divide = f"shiftleft({_level(str(32 * tokens // counters))}, {_TOKEN_BITS})"
+    parity = "coalesce(aggregate({}, 0L, (bits, t) -> bits ^ shiftleft(1L, int(t >> 32))), 0)"
+    length = f"int(bigint(size) * {q - p} div {q}) + 1"
+    prefix = f"slice(array_remove(slice(ordered, 1, {length} + 1), {divide}), 1, {length})"
     return (
-        sets.select("id", "tokens", _frequencies(sets, counters).alias("frequencies"))
+        sets.withColumn("frequencies", _frequencies(sets, tokens, counters))
         .selectExpr(
             "id",
-            "coalesce(size(tokens), 0L) AS size",
-            f"{parity.format('1L')} AS parity",
-            f"{parity.format('t & 1L')} AS parity_odd",
-            f"sort_array(transform(tokens, t -> coalesce({with_rarity}, 0))) AS ordered",
-        )
-        .withColumn("parity_even", F.expr("parity ^ parity_odd"))
-        .selectExpr(
-            "*",
-            f"posexplode(slice(ordered, 1, int(size * {q - p} div {q}) + 1)) AS (position, token)",
+            "coalesce(double(size), 0) AS size",
+            f"sort_array(concat(transform(tokens, t -> {ranked}), array({divide}))) AS ordered",
+            f"int(array_position(ordered, {divide})) AS rare",
         )
+        .withColumn("rare_parity", F.expr(parity.format("slice(ordered, 1, rare)")))
+        .withColumn("common_parity", F.expr(parity.format("slice(ordered, rare + 1, int(size))")))
+        .selectExpr("*", f"posexplode({prefix}) AS (position, token)")
         .withColumn("rest", F.expr("size - position"))
         .select("id", "token", *_FILTERED_ON)
     )
@@ -80,25 +88,26 @@ def _prefixes(sets: DataFrame, threshold: Fraction, counters: int) -> DataFrame:
 
 def _may_match(threshold: Fraction) -> Column:
     """What holds for similar sets ``a`` and ``b`` at the first token that they share."""
-    p, q = threshold.as_integer_ratio()
-    length = f"least(a.size, b.size) * {q} >= greatest(a.size, b.size) * {p}"
-    position = f"least(a.rest, b.rest) * {p + q} >= (a.size + b.size) * {p}"
+    t = float(threshold) - _LEEWAY
+    length = f"least(a.size, b.size) >= greatest(a.size, b.size) * {t}D"
+    position = f"least(a.rest, b.rest) >= (a.size + b.size) * {t / (1 + t)}D"
     # Each token flips one parity bit, so sets differ in at least as many tokens as bits.
-    flipped = "bit_count(a.parity_even ^ b.parity_even) + bit_count(a.parity_odd ^ b.parity_odd)"
-    parity = f"({flipped}) * {p + q}L <= (a.size + b.size) * {q - p}"
+    flipped = " + ".join(f"double(bit_count(a.{name} ^ b.{name}))" for name in _FILTERED_ON[2:])
+    parity = f"{flipped} <= (a.size + b.size) * {(1 - t) / (1 + t)}D"
     return F.expr(f"{parity} AND {length} AND {position}")
 
 
 def _screened(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
     """The prefix rows that pass the filters with some other set, found without making pairs.
 
-    Rows of a very frequent token all pass, each in a bucket of its own.
+    The rows of a very frequent token are scattered for the join, and all pass.
     """
-    crowded = f"shiftright(token, {_TOKEN_BITS}) >= {_level(str(MAX_SCREENED))}"
-    rows = prefixes.withColumn("bucket", F.expr(f"IF({crowded}, xxhash64(token, id), token)"))
-    together = F.expr("a.bucket = b.bucket AND (a.id <> b.id OR a.bucket <> b.token)")
+    crowded = f"shiftright({{}}token, {_TOKEN_BITS}) >= {_level(str(MAX_SCREENED))}"
+    toggled = F.expr(f"IF({crowded.format('')}, token ^ id, token)")
+    rows = prefixes.withColumn("token", toggled)
+    together = F.expr(f"a.token = b.token AND (a.id <> b.id OR {crowded.format('a.')})")
     passed = rows.alias("a").join(rows.alias("b"), _may_match(threshold) & together, "left_semi")
-    return passed.drop("bucket")
+    return passed.withColumn("token", toggled)
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -119,29 +128,28 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
 def later_matches(sets: DataFrame, threshold: float) -> DataFrame:
     """The ``id`` of each set with Jaccard similarity ``threshold`` or more to an earlier one.
 
-    ``sets`` is a stored table with a unique integer ``id``, a unique ``place`` that orders them,
-    ``tokens`` (a non-empty array of distinct ``token_id`` values) and their number as ``size``.
+    ``sets`` is a stored table with a unique ``id`` below ``2 ** 56``, a unique ``place`` that
+    orders them, ``tokens`` (a non-empty array of distinct `token_id` values) and their ``size``.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    tokens = sets.agg(F.sum("size")).first()[0] or 0
-    counters = min(max(1 << (tokens // TOKENS_PER_COUNTER).bit_length(), MIN_COUNTERS), MAX_COUNTERS)
     exact = Fraction(threshold).limit_denominator(1_000_000)
-    screened = store(_screened(_prefixes(sets, exact, counters), exact), "screened")
+    screened = store(_screened(_prefixes(sets, exact), exact), "screened")
     involved = broadcast_if_small(store(screened.select("id").distinct(), "involved"))
     sets = store(sets.join(involved, "id", "left_semi"), "sets")
 
     # A set's turn among those with a token is the same share of each crowd that it is in.
-    crowds = store(screened.groupBy("token").agg(F.count("*").alias("crowd")), "crowds")
-    turn = F.expr("(xxhash64(place) / pow(2, 64) + 0.5) * (crowd - 1)").alias("turn")
-    placed = screened.join(crowds, "token").join(sets.select("id", "place"), "id")
-    entries = store(placed.select("id", "place", "token", *_FILTERED_ON, turn), "entries")
+    crowds = screened.groupBy("token").agg(F.count("*").alias("crowd"))
+    turn = F.expr("(xxhash64(place) / pow(2, 64) + 0.5) * (crowd - 1)")
+    placed = screened.join(broadcast_if_small(sets.select("id", "place")), "id")
+    entries = store(placed.join(crowds, "token").withColumn("turn", turn), "entries")
 
-    largest = crowds.agg(F.max("crowd")).first()[0] or 0
+    largest = entries.agg(F.max("crowd")).first()[0] or 0
     matched = sets.select("id").limit(0)
     for first, last in pairwise([0, *(n for n in PARTNERS_TRIED if n < largest), largest]):
-        unmatched = entries.join(matched, "id", "left_anti").alias("a")
-        partners = entries.where(f"turn >= {first} AND turn < {last}").alias("b")
+        untried = entries.where(f"crowd > {first}")
+        unmatched = untried.join(broadcast_if_small(matched), "id", "left_anti").alias("a")
+        partners = untried.where(f"turn >= {first} AND turn < {last}").alias("b")
         earlier = F.expr("a.token = b.token AND b.place < a.place")
         pairs = unmatched.join(partners, _may_match(exact) & earlier)
         found = _verified(pairs.selectExpr("a.id", "b.id AS partner").distinct(), sets, exact)
