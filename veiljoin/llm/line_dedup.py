@@ -1,11 +1,12 @@
-"""Removing lines that nearly repeat an earlier line, in DataFrame operations alone."""
+"""Removing lines that nearly repeat an earlier line, by an exact set-similarity join."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from veiljoin.llm.set_join import later_matches, token_id
+from veiljoin.llm.set_filters import token_id
+from veiljoin.llm.set_join import later_matches
 from veiljoin.llm.tables import (
     boxed,
     broadcast_if_small,
@@ -36,12 +37,13 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
     return sets.selectExpr("monotonically_increasing_id() AS id", "*", "size(tokens) AS size")
 
 
-def dedup_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def dedup_lines(docs: DataFrame, threshold: float = THRESHOLD, *, native: bool = True) -> DataFrame:
     """Remove each line whose words have Jaccard similarity ``threshold`` with an earlier line's.
 
     Lines end at line feeds, and words at spaces, tabs and carriage returns. Earlier means a smaller
     ``doc_id``, or further up in the same text; the earlier line need not itself stay. No match is
-    missed.
+    missed. If ``native``, no Python runs in tasks; otherwise NumPy does the filtering, which gives
+    the same result for less processor time.
 
     Returns every row, even one left without lines, with its ``text`` cut and ``removed_lines``.
     Blank lines stay. Rows with a null id or text take no part and are unchanged. Different texts
@@ -50,8 +52,9 @@ def dedup_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
     def kept_lines() -> DataFrame:
         lines = store(_distinct_lines(docs), "lines")
+        matched = later_matches(lines, threshold, native=native)
         return (
-            lines.join(broadcast_if_small(later_matches(lines, threshold)), "id", "left_anti")
+            lines.join(broadcast_if_small(matched), "id", "left_anti")
             .select("place.doc.*", "place.number")
             .repartition("doc_id", "digest")
             .groupBy("doc_id", "digest")

@@ -89,7 +89,7 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that nearly repeat an earlier line."""
-    return dedup_lines(_documents(spark, data_dir))
+    return dedup_lines(_documents(spark, data_dir), native=False)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

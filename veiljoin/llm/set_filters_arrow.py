@@ -1,0 +1,110 @@
+"""The screening of `veiljoin.llm.set_filters` with NumPy inside tasks.
+
+Spark interprets functions over array elements, and shuffles prefix rows one by one. Working on whole
+batches and shuffling them as blocks lets the same pairs through for much less processor time.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from fractions import Fraction
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from veiljoin.functions.batches import run_bounds
+from veiljoin.llm import set_filters
+from veiljoin.llm.batches import cut_buffer, offsets_of
+from veiljoin.llm.set_filters import LEVELS_PER_DOUBLING, TOKEN_BITS, TOP_LEVEL, Bounds
+
+ROWS_PER_PART = 200_000
+# The rows of a token with more than this all pass, as they do for a very frequent token.
+MAX_COMPARED = 4096
+_COLUMNS = ("id", "token", "size", "rest", "parity_0", "parity_1")
+_SETS_PER_STEP = 1 << 14
+# A sort key is the set's number in its step, then the token's level, then this much of its hash.
+_HASH_BITS = 42
+_RANK_BITS = _HASH_BITS + TOP_LEVEL.bit_length()
+
+
+def _levels(sets: DataFrame, counters: int) -> np.ndarray:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(counters, np.int64)
+        for batch in batches:
+            np.add.at(seen, batch["tokens"].flatten().to_numpy() & counters - 1, 1)
+        yield pa.record_batch({"counter": np.flatnonzero(seen), "seen": seen[seen > 0]})
+
+    totals = sets.mapInArrow(count, "counter long, seen long").groupBy("counter").sum("seen")
+    used, seen = (column.to_numpy() for column in totals.toArrow().columns)
+    levels = np.zeros(counters, np.uint8)
+    levels[used] = np.minimum(LEVELS_PER_DOUBLING * np.log2(seen + 1), TOP_LEVEL)
+    return levels
+
+
+def _prefix_rows(sets: pa.RecordBatch, levels: np.ndarray, threshold: Fraction) -> np.ndarray:
+    p, q = threshold.as_integer_ratio()
+    tokens = sets["tokens"].flatten().to_numpy()
+    sizes = sets["tokens"].value_lengths().to_numpy().astype(np.int64)
+    numbers, starts = np.arange(len(sets)), offsets_of(sizes)[:-1]
+    ranks = levels[tokens & len(levels) - 1].astype(np.int64) << _HASH_BITS
+    ranks |= tokens >> TOKEN_BITS - _HASH_BITS
+    ordered = np.sort(np.repeat(numbers << _RANK_BITS, sizes) | ranks)
+
+    flips = 1 << (tokens >> 32 & 63)
+    odd, both = (np.bitwise_xor.reduceat(bits, starts) for bits in (flips * (tokens & 1), flips))
+    lengths = sizes * (q - p) // q + 1
+    owner = np.repeat(numbers, lengths)
+    position = np.arange(len(owner)) - offsets_of(lengths)[owner]
+    token = ordered[starts[owner] + position] & (1 << _RANK_BITS) - 1
+    ids, size = sets["id"].to_numpy()[owner], sizes[owner]
+    return np.column_stack([ids, token, size, size - position, (both ^ odd)[owner], odd[owner]])
+
+
+def _passing(rows: np.ndarray, bounds: Bounds, crowded_from: int) -> np.ndarray:
+    """The columns of the rows that pass with a neighbour, among those of one token by size."""
+    columns = np.ascontiguousarray(rows[np.lexsort((rows[:, 2], rows[:, 1]))].T)
+    (token, size, rest), parities = columns[1:4], columns[4:].view(np.uint64)
+    crowds = np.diff(run_bounds(token))
+    passed = np.repeat(crowds > MAX_COMPARED, crowds) | (token >= crowded_from)
+    one = np.flatnonzero(~passed)
+    other = one + 1
+    while len(one := one[other < len(token)]):
+        other = other[: len(one)]
+        near = (token[one] == token[other]) & (size[one] >= size[other] * bounds.length)
+        one, other = one[near], other[near]
+        sizes = size[one] + size[other]
+        flipped = sum(np.bitwise_count(bits[one] ^ bits[other]) for bits in parities)
+        fits = np.minimum(rest[one], rest[other]) >= sizes * bounds.overlap
+        fits &= flipped <= sizes * bounds.difference
+        passed[one[fits]] = passed[other[fits]] = True
+        other += 1
+    return columns[:, passed]
+
+
+def screen(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Like `set_filters.screen`."""
+    tokens, counters, to_count = set_filters.counting_plan(sets)
+    levels = sets.sparkSession.sparkContext.broadcast(_levels(to_count, counters))
+    parts = int(tokens * (1 - threshold) + sets.count()) // ROWS_PER_PART | 1
+    crowded_from = set_filters.level(set_filters.MAX_SCREENED) << _HASH_BITS
+    bounds = Bounds.of(threshold)
+
+    def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), _SETS_PER_STEP):
+                rows = _prefix_rows(batch.slice(first, _SETS_PER_STEP), levels.value, threshold)
+                ids, token = rows.T[:2]
+                part = (token + ids * (token >= crowded_from)) % parts
+                order = np.argsort(part)
+                cuts = run_bounds(part[order])
+                blocks = cut_buffer(rows[order].ravel(), cuts * len(_COLUMNS), pa.binary())
+                yield pa.record_batch({"part": part[order[cuts[:-1]]], "block": blocks})
+
+    def compare(part: pa.Table) -> pa.Table:
+        rows = np.frombuffer(b"".join(part["block"].to_pylist()), np.int64)
+        columns = _passing(rows.reshape(-1, len(_COLUMNS)), bounds, crowded_from)
+        return pa.table(dict(zip(_COLUMNS, columns)))
+
+    blocks = sets.select("id", "tokens").mapInArrow(scatter, "part long, block binary")
+    return blocks.groupBy("part").applyInArrow(compare, ", ".join(f"{c} long" for c in _COLUMNS))

@@ -1,12 +1,8 @@
-"""An exact Jaccard self-join that tells which sets match an earlier one, in DataFrame operations.
+"""An exact Jaccard self-join that tells which sets match an earlier one.
 
-With tokens ordered rarest first, two similar sets must share a token among their first few: the
-prefix filter. Sets that do are compared by length, by how many tokens are left after that
-position, and by parity bits, and only then verified. Any fixed order of tokens gives the same
-result; rarity only makes it cheap.
-
-A set needs just one earlier match, so a crowd of similar sets is never paired out. Its members
-first try a few partners drawn from the crowd, and only those still unmatched go on to the others.
+Filters leave few sets that could match at all, and only their pairs are verified. A set needs just
+one earlier match, so a crowd of similar sets is never paired out. Its members first try a few
+partners drawn from the crowd, and only those still unmatched go on to the others.
 """
 
 from __future__ import annotations
@@ -14,100 +10,14 @@ from __future__ import annotations
 from fractions import Fraction
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from veiljoin.llm import set_filters, set_filters_arrow
 from veiljoin.llm.tables import broadcast_if_small, store
 
-# All tokens are counted in hashed counters, which every task then gets at 8 bytes each.
-TOKENS_PER_COUNTER = 256
-MIN_COUNTERS, MAX_COUNTERS = 1 << 14, 1 << 22
-# The most sets with one prefix token that meet in a single task while they are screened.
-MAX_SCREENED = 1 << 16
 # How many of a token's sets have been tried as partners after each pass, the last pass aside.
 PARTNERS_TRIED = (8, 512, 1 << 21)
-_TOKEN_BITS = 56
-_LEVELS_PER_DOUBLING = 3
-_FILTERED_ON = ("size", "rest", "rare_parity", "common_parity")
-# The filters work in floating point, and lean this far towards letting a pair pass.
-_LEEWAY = 1e-9
-
-
-def token_id(word: Column) -> Column:
-    """A token's 56-bit hash, which leaves the top byte for its frequency."""
-    return F.shiftrightunsigned(F.xxhash64(word), 64 - _TOKEN_BITS)
-
-
-def _level(count: str) -> str:
-    return f"least(bigint({_LEVELS_PER_DOUBLING} * log2({count} + 1)), 127)"
-
-
-def _frequencies(sets: DataFrame, tokens: int, counters: int) -> Column:
-    """An array of each counter's number and, in the low byte, the logarithm of its count."""
-    # Every task sends all its counters, so each should see many tokens per counter.
-    tasks = max(sets.sparkSession.sparkContext.defaultParallelism, tokens // (64 * counters))
-    seen = sets.coalesce(tasks).selectExpr("explode(tokens) AS token")
-    table = (
-        sets.sparkSession.range(counters)
-        .selectExpr("id AS counter", "0 AS seen")
-        .union(seen.selectExpr(f"token & {counters - 1}", "1"))
-        .groupBy("counter")
-        .agg(F.expr(f"shiftleft(counter, 8) | {_level('sum(seen)')} AS entry"))
-        .agg(F.sort_array(F.collect_list("entry")))
-    )
-    return table.scalar()
-
-
-def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """A row per set and prefix ``token``; ``rest`` counts the set's tokens from that one on."""
-    p, q = threshold.as_integer_ratio()
-    tokens = sets.agg(F.sum("size")).first()[0] or 0
-    counters = 1 << (tokens // TOKENS_PER_COUNTER).bit_length()
-    counters = min(max(counters, MIN_COUNTERS), MAX_COUNTERS)
-    ranked = f"coalesce(shiftleft(frequencies[int(t & {counters - 1}L)], {_TOKEN_BITS}) | t, 0)"
-    # Sorted in among the tokens, this marks where the rare ones end and the common ones begin.
-    divide = f"shiftleft({_level(str(32 * tokens // counters))}, {_TOKEN_BITS})"
-    parity = "coalesce(aggregate({}, 0L, (bits, t) -> bits ^ shiftleft(1L, int(t >> 32))), 0)"
-    length = f"int(bigint(size) * {q - p} div {q}) + 1"
-    prefix = f"slice(array_remove(slice(ordered, 1, {length} + 1), {divide}), 1, {length})"
-    return (
-        sets.withColumn("frequencies", _frequencies(sets, tokens, counters))
-        .selectExpr(
-            "id",
-            "coalesce(double(size), 0) AS size",
-            f"sort_array(concat(transform(tokens, t -> {ranked}), array({divide}))) AS ordered",
-            f"int(array_position(ordered, {divide})) AS rare",
-        )
-        .withColumn("rare_parity", F.expr(parity.format("slice(ordered, 1, rare)")))
-        .withColumn("common_parity", F.expr(parity.format("slice(ordered, rare + 1, int(size))")))
-        .selectExpr("*", f"posexplode({prefix}) AS (position, token)")
-        .withColumn("rest", F.expr("size - position"))
-        .select("id", "token", *_FILTERED_ON)
-    )
-
-
-def _may_match(threshold: Fraction) -> Column:
-    """What holds for similar sets ``a`` and ``b`` at the first token that they share."""
-    t = float(threshold) - _LEEWAY
-    length = f"least(a.size, b.size) >= greatest(a.size, b.size) * {t}D"
-    position = f"least(a.rest, b.rest) >= (a.size + b.size) * {t / (1 + t)}D"
-    # Each token flips one parity bit, so sets differ in at least as many tokens as bits.
-    flipped = " + ".join(f"double(bit_count(a.{name} ^ b.{name}))" for name in _FILTERED_ON[2:])
-    parity = f"{flipped} <= (a.size + b.size) * {(1 - t) / (1 + t)}D"
-    return F.expr(f"{parity} AND {length} AND {position}")
-
-
-def _screened(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
-    """The prefix rows that pass the filters with some other set, found without making pairs.
-
-    The rows of a very frequent token are scattered for the join, and all pass.
-    """
-    crowded = f"shiftright({{}}token, {_TOKEN_BITS}) >= {_level(str(MAX_SCREENED))}"
-    toggled = F.expr(f"IF({crowded.format('')}, token ^ id, token)")
-    rows = prefixes.withColumn("token", toggled)
-    together = F.expr(f"a.token = b.token AND (a.id <> b.id OR {crowded.format('a.')})")
-    passed = rows.alias("a").join(rows.alias("b"), _may_match(threshold) & together, "left_semi")
-    return passed.withColumn("token", toggled)
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -125,24 +35,27 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
     )
 
 
-def later_matches(sets: DataFrame, threshold: float) -> DataFrame:
+def later_matches(sets: DataFrame, threshold: float, *, native: bool = True) -> DataFrame:
     """The ``id`` of each set with Jaccard similarity ``threshold`` or more to an earlier one.
 
     ``sets`` is a stored table with a unique ``id`` below ``2 ** 56``, a unique ``place`` that
     orders them, ``tokens`` (a non-empty array of distinct `token_id` values) and their ``size``.
+    The result is the same whether the filters are ``native`` or run in NumPy.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     exact = Fraction(threshold).limit_denominator(1_000_000)
-    screened = store(_screened(_prefixes(sets, exact), exact), "screened")
+    filters = set_filters if native else set_filters_arrow
+    screened = store(filters.screen(sets, exact), "screened")
     involved = broadcast_if_small(store(screened.select("id").distinct(), "involved"))
     sets = store(sets.join(involved, "id", "left_semi"), "sets")
 
     # A set's turn among those with a token is the same share of each crowd that it is in.
-    crowds = screened.groupBy("token").agg(F.count("*").alias("crowd"))
+    crowds = store(screened.groupBy("token").agg(F.count("*").alias("crowd")), "crowds")
     turn = F.expr("(xxhash64(place) / pow(2, 64) + 0.5) * (crowd - 1)")
     placed = screened.join(broadcast_if_small(sets.select("id", "place")), "id")
-    entries = store(placed.join(crowds, "token").withColumn("turn", turn), "entries")
+    counted = placed.join(broadcast_if_small(crowds), "token")
+    entries = store(counted.withColumn("turn", turn), "entries")
 
     largest = entries.agg(F.max("crowd")).first()[0] or 0
     matched = sets.select("id").limit(0)
@@ -151,7 +64,7 @@ def later_matches(sets: DataFrame, threshold: float) -> DataFrame:
         unmatched = untried.join(broadcast_if_small(matched), "id", "left_anti").alias("a")
         partners = untried.where(f"turn >= {first} AND turn < {last}").alias("b")
         earlier = F.expr("a.token = b.token AND b.place < a.place")
-        pairs = unmatched.join(partners, _may_match(exact) & earlier)
+        pairs = unmatched.join(partners, set_filters.may_match(exact) & earlier)
         found = _verified(pairs.selectExpr("a.id", "b.id AS partner").distinct(), sets, exact)
         matched = matched.union(store(found, "matched"))
     return matched
