@@ -57,7 +57,7 @@ def verify_shards(index: Index) -> DataFrame:
     lenient = {"ignoreCorruptFiles": "true", "parquet.page.verify-checksum.enabled": "true"}
     rows = index.read_rows(folders, **lenient)
 
-    # One row per segment of each shard, like the manifest that it comes from.
+    # At most 65,536 shards, each of a few segments, however many files they have.
     recorded = small_table(
         spark,
         [
@@ -78,7 +78,7 @@ def verify_shards(index: Index) -> DataFrame:
     )
     # In an edited shard, rows that a newer segment supersedes are not entries.
     edited = [bucket for bucket, shard in index.shards.items() if len(shard.segments) > 1]
-    current = rows.join(recorded, _EXTENT, "left_semi")
+    current = rows.join(F.broadcast(recorded), _EXTENT, "left_semi")
     superseded = (
         current.where(F.col("bucket").isin(edited))
         .groupBy("bucket", "token")
