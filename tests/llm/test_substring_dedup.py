@@ -59,6 +59,10 @@ def test_an_insertion_changes_only_the_chunks_around_it():
         assert len(set(chunks(text)) - set(chunks(text[:place] + b" new " + text[place:]))) <= 4
 
 
+def test_runs_of_one_word_share_their_chunks_whatever_their_length():
+    assert len(brute_force(["so " * 100, "and " + "so " * 777])[1]) < 100
+
+
 def test_later_copies_of_passages_go_and_other_text_stays(spark, monkeypatch):
     monkeypatch.setattr(tables, "MAX_BROADCAST_BYTES", -1)
     prose = Prose(2)

@@ -56,8 +56,8 @@ def _slide(combine: np.ufunc, values: np.ndarray, window: int) -> np.ndarray:
 def chunk_bounds(text: bytes, window: int = WINDOW) -> np.ndarray:
     """Where each chunk of UTF-8 text starts, followed by the text's length.
 
-    The start of a word beats any other place in its window, and a character is never cut. A cut
-    right after another is left out, so that a periodic text does not crumble into single bytes.
+    The start of a word beats any other place in its window, and a character is never cut. Cuts
+    that follow each other closely are thinned out, so a periodic text falls into equal chunks.
     """
     data = np.frombuffer(text, np.uint8)
     if len(data) <= window:
@@ -69,7 +69,9 @@ def chunk_bounds(text: bytes, window: int = WINDOW) -> np.ndarray:
     least = np.concatenate([margin, _slide(np.minimum, ranks, window), margin])
     cuts = np.flatnonzero((ranks == _slide(np.maximum, least, window)) & ~inside_character) + 1
     gaps = cuts - np.concatenate([[0], cuts[:-1]])
-    return np.concatenate([[0], cuts[gaps >= MIN_CHUNK], [len(data)]])
+    numbers = np.arange(1, len(cuts) + 1)
+    since_gap = numbers - np.maximum.accumulate(numbers * (gaps >= MIN_CHUNK))
+    return np.concatenate([[0], cuts[since_gap % MIN_CHUNK == 0], [len(data)]])
 
 
 def _chunks(docs: DataFrame, window: int) -> DataFrame:
