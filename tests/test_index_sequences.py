@@ -29,11 +29,6 @@ from veiljoin.storage import index as index_module
 from veiljoin.storage.scratch import scratch_path
 
 ITEMS = [f"item{number}" for number in range(24)]
-LOOKUP_LIMITS = {
-    "seek": {"ROWS_PER_SOUGHT_TOKEN": 1e-9},
-    "broadcast": {},
-    "shuffle": {"BROADCAST_TOKENS": 0},
-}
 
 
 @dataclass
@@ -113,14 +108,16 @@ def run_sequence(spark, folder, settings, seed):
 
 
 @pytest.mark.parametrize(
-    ("lookup", "settings"),
+    ("rows_per_file", "settings"),
     [
-        ("seek", IndexSettings(label_width=2, token_bits=80)),
-        ("shuffle", IndexSettings(routing="digest", compressed=True)),
+        (0.5, IndexSettings(label_width=2, token_bits=80)),
+        (1000, IndexSettings(routing="digest", compressed=True)),
     ],
 )
-def test_index_and_export_always_equal_the_dictionary(spark, folder, monkeypatch, lookup, settings):
+def test_index_and_export_always_equal_the_dictionary(
+    spark, folder, monkeypatch, rows_per_file, settings
+):
+    """With under a row per file, segments of different sizes are cut into different ranges."""
     monkeypatch.setattr(maintenance, "MAX_SEGMENTS", 2)
-    for name, value in LOOKUP_LIMITS[lookup].items():
-        monkeypatch.setattr(index_module, name, value)
-    run_sequence(spark, folder, settings, seed=lookup)
+    monkeypatch.setattr(index_module, "ROWS_PER_FILE", rows_per_file)
+    run_sequence(spark, folder, settings, seed=settings.routing)
