@@ -45,6 +45,8 @@ def _tuning(spark: SparkSession) -> dict[str, str]:
         ),
         # Free a query's shuffle files once its table is written, not at a later garbage collection.
         "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+        # Both the JVM and a Python worker hold a batch or two, outside the executor's heap.
+        "spark.sql.execution.arrow.maxBytesPerBatch": "15m",
         # The streams remember every id they have seen, which does not belong on the heap.
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
