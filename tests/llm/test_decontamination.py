@@ -84,7 +84,7 @@ def test_a_fingerprint_is_the_majority_vote_of_long_words_and_of_pairs_for_short
     words = [Prose(n).random.getrandbits(64) - 2**63 for n in range(50)] + [-(2**62) - 1] * 41
     windows = [(words, size, at) for size in decontamination.WINDOW_STEPS for at in (0, 7, 50)]
     table = small_table(spark, windows, "words array<long>, size int, start int")
-    fingerprints = table.select("size", "start", decontamination._simhash(41))
+    fingerprints = decontamination._fingerprinted(table, 41)
     for size, start, actual in fingerprints.collect():
         window = words[start : start + size]
         voters = [word ^ last << 1 if word < 0 else word for last, word in pairwise([0, *window])]

@@ -13,7 +13,7 @@ import xxhash
 from veiljoin.functions.batches import run_bounds
 
 # Text handled at once. Working arrays are some ten times as large.
-PORTION_BYTES = 8 << 20
+PORTION_BYTES = 4 << 20
 
 
 def portion_bounds(texts: pa.Array, max_bytes: int = PORTION_BYTES) -> Iterator[slice]:
@@ -23,6 +23,8 @@ def portion_bounds(texts: pa.Array, max_bytes: int = PORTION_BYTES) -> Iterator[
         total = int(sizes.sum())
         portion = (np.cumsum(sizes) - sizes) * -(-total // max_bytes) // total
         yield from (slice(*bounds) for bounds in pairwise(run_bounds(portion).tolist()))
+        # Arrow would keep the freed working memory, even while the worker waits for its next task.
+        pa.default_memory_pool().release_unused()
 
 
 def portions(

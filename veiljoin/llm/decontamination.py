@@ -52,14 +52,14 @@ def _words(text: str) -> Column:
 
 
 def _simhash(largest: int) -> Column:
-    """The SimHash of the ``size`` entries of ``words`` from ``start`` on, as one plain expression.
+    """The SimHash of a ``window`` of ``size`` words, as one plain expression.
 
     Short words are everywhere and would make all windows alike, so each votes as a pair with the
     word before it. The 64 vote counts are kept side by side in the bytes of eight longs, so that
     the whole fingerprint compiles to straight-line integer code.
     """
     nibbles, low_nibbles, ones = (f"{int(digits * 8, 16)}L" for digits in ("11", "0f", "01"))
-    words = [f"IF({i} < size, coalesce(get(words, start + {i}), 0L), 0L)" for i in range(largest)]
+    words = [f"coalesce(get(window, {i}), 0L)" for i in range(largest)]
     words[1:] = [f"({word} ^ ({word} >> 63 & {before} << 1))" for before, word in pairwise(words)]
     groups = [words[i : i + _WORDS_PER_SUM] for i in range(0, largest, _WORDS_PER_SUM)]
     lanes = []
@@ -69,7 +69,16 @@ def _simhash(largest: int) -> Column:
         votes = " + ".join(f"(({part}) >> {4 * half} & {low_nibbles})" for part in sums)
         # The bias lifts a count to 64 just when it is more than half.
         lanes.append(f"((({votes} + (63 - (size >> 1)) * {ones}) >> 6 & {ones}) << {lane})")
-    return F.expr(" | ".join(lanes)).alias("fingerprint")
+    return F.expr(" | ".join(lanes))
+
+
+def _fingerprinted(rows: DataFrame, largest: int) -> DataFrame:
+    """Swap ``words`` for the ``fingerprint`` of the ``size`` of them from ``start`` on."""
+    windows = rows.withColumn("window", F.expr("slice(words, start + 1, size)")).drop("words")
+    # A lambda keeps this step out of whole-stage code generation, which would make it one method so
+    # long that compiling it takes hundreds of megabytes. On its own it is split into small ones.
+    same_size = F.expr("coalesce(transform(array(size), n -> n)[0], 0)")
+    return windows.withColumns({"size": same_size, "fingerprint": _simhash(largest)}).drop("window")
 
 
 def _blocks() -> Column:
@@ -98,9 +107,10 @@ def _block_index(items: DataFrame, largest: int, radius: int) -> DataFrame:
     """Every window of every item, under each block value that a match could have."""
     chosen = (c for n in range(radius // _BLOCKS + 1) for c in combinations(range(_BLOCK_BITS), n))
     flips = ", ".join(str(sum(1 << bit for bit in bits)) for bits in chosen)
+    windows = items.withColumn("start", F.expr("explode(sequence(0, length - size))"))
     return (
-        items.withColumn("start", F.expr("explode(sequence(0, length - size))"))
-        .select("item", "length", "size", F.col("start").alias("offset"), _simhash(largest))
+        _fingerprinted(windows, largest)
+        .withColumnRenamed("start", "offset")
         .select("*", _blocks())
         .selectExpr("*", f"explode(array({flips})) AS flip")
         .selectExpr("item", "length", "offset", "fingerprint AS wanted", "block ^ flip AS block")
@@ -115,11 +125,13 @@ def _candidates(docs: DataFrame, items: DataFrame, radius: int) -> DataFrame:
     index = broadcast_if_small(index, allowance=16)
     kinds = ", ".join(f"struct({size}, {WINDOW_STEPS[size]})" for size in sizes)
     starts = "IF(array_size(words) >= size, sequence(0, array_size(words) - size, step), NULL)"
-    return (
+    windows = (
         docs.select(document_key(), _words("text"))
         .selectExpr("*", f"inline(array({kinds})) AS (size, step)")
         .selectExpr("*", f"explode({starts}) AS start")
-        .select("doc", "size", "start", _simhash(sizes[-1]))
+    )
+    return (
+        _fingerprinted(windows, sizes[-1])
         .select("*", _blocks())
         .join(index, "block")
         .where(f"bit_count(fingerprint ^ wanted) <= {radius}")

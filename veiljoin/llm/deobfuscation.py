@@ -128,14 +128,12 @@ def lattice(word: str) -> Lattice:
     return slots
 
 
-class Restorer:
-    """Decodes words under an interpolated character n-gram model."""
+class CharacterModel:
+    """An interpolated character n-gram model of words."""
 
     def __init__(self, ngrams: Mapping[str, int]):
         self._counts = ngrams
         self._characters = sum(count for ngram, count in ngrams.items() if len(ngram) == 1)
-        self.advance = lru_cache(_CACHED)(self._advance)
-        self.restore_word = lru_cache(_CACHED)(self._restore_word)
 
     def _probability(self, context: str, character: str) -> float:
         probability = (self._counts.get(character, 0) + 1) / (self._characters + 256)
@@ -145,7 +143,7 @@ class Restorer:
             probability = (followed + _SMOOTHING * probability) / (seen + _SMOOTHING)
         return probability
 
-    def _advance(self, context: str, reading: str) -> tuple[str, float]:
+    def advance(self, context: str, reading: str) -> tuple[str, float]:
         """The context after some characters, and what they cost under the language model."""
         cost = 0.0
         for character in reading:
@@ -154,6 +152,13 @@ class Restorer:
             context = " " if character == " " else (context + character)[1 - ORDER :]
         return context, cost
 
+
+class Restorer:
+    """Decodes words under the `CharacterModel` of some n-gram counts."""
+
+    def __init__(self, ngrams: Mapping[str, int]):
+        self.advance = lru_cache(_CACHED)(CharacterModel(ngrams).advance)
+
     def decode(self, slots: Lattice) -> str:
         """The cheapest path through a lattice, by Viterbi over language-model contexts."""
         best = {" ": (0.0, None)}
@@ -172,7 +177,7 @@ class Restorer:
             parts.append(reading)
         return " ".join("".join(reversed(parts)).split())
 
-    def _restore_word(self, word: str) -> str:
+    def restore_word(self, word: str) -> str:
         start, end = _LEADING.match(word).end(), len(word) - _TRAILING.match(word[::-1]).end()
         if not _PLAIN.fullmatch(word[start:end]):
             word = word[:start] + self.decode(lattice(word[start:end])) + word[end:]

@@ -19,13 +19,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veiljoin.llm.batches import PORTION_BYTES, cut_buffer, offsets_of, portions
+from veiljoin.llm.batches import cut_buffer, offsets_of, portions
 from veiljoin.llm.tables import broadcast_if_small, store, texts, with_start
 from veiljoin.llm.tokenizing import shared_encoder
 from veiljoin.llm.wavelet import WaveletMatrix
 from veiljoin.sources.files import file_writer, read_files
 from veiljoin.storage.tables import publish_table
 
+SHARD_BYTES = 8 << 20
 _MAGIC = b"WAVELET1"
 _HEADER = "<8sQQQI"
 _POSITIONS_PER_CELL = 1 << 20
@@ -60,7 +61,7 @@ class Shard(NamedTuple):
 
 
 def write_token_shards(
-    docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0, shard_bytes: int = PORTION_BYTES
+    docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0, shard_bytes: int = SHARD_BYTES
 ) -> TokenShards:
     """Tokenize documents into a new folder, in ascending ``doc_id`` order.
 

@@ -31,6 +31,8 @@ _TIMES_COUNTED = 3
 _PENALTY = 0.1
 _FITTING_SWEEPS = 200
 _SKETCH_SIZE = 4
+# All the cues of a text take up some forty times its size.
+_PORTION_BYTES = 1 << 20
 
 
 def _shared_restorer(spark: SparkSession, ngrams: dict[str, int]) -> Callable[[], Restorer]:
@@ -122,7 +124,7 @@ class ToxicityModel:
 
         def score_texts(originals: pa.Array) -> pa.Array:
             margins = np.full(len(originals), self.bias)
-            for rows in portion_bounds(originals):
+            for rows in portion_bounds(originals, _PORTION_BYTES):
                 found = _cues_in(self.restorer().restore(originals[rows]), self.cues)
                 terms = self.weights[found["cue"].indices.to_numpy()] * _strength(found["times"])
                 np.add.at(margins[rows], found["row"].to_numpy(), terms)
@@ -169,7 +171,7 @@ def _example_cues(
     examples: DataFrame, restorer: Callable[[], Restorer], only: pa.Array | None = None
 ) -> DataFrame:
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches):
+        for batch in portions(batches, _PORTION_BYTES):
             found = _cues_in(restorer().restore(batch["text"]), only)
             labelled = batch.select(["example", "toxic"]).take(found["row"])
             cues = labelled.append_column("cue", found["cue"].dictionary_decode())
