@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import string
+from array import array
 from collections.abc import Callable
 from pathlib import Path
 
@@ -18,7 +19,8 @@ from veiljoin.llm.batches import cut_buffer, utf8_bytes
 # Words that a worker keeps the ids of, and their bytes. Any others are simply encoded again.
 REMEMBERED_WORDS = 2_000_000
 REMEMBERED_BYTES = 32 << 20
-_WORDS_PER_CALL = 2_000
+# So few that their encodings are still in the processor's cache when they are read.
+_WORDS_PER_CALL = 8
 _IDS = pa.list_(pa.uint32())
 # First bytes of the UTF-8 forms of white space.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -72,12 +74,13 @@ class Encoder:
         return pieces[0] == pieces[1] and same_ids
 
     def _encode(self, words: pa.Array) -> pa.Array:
-        parts = [pa.array([], _IDS)]
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL].to_pylist()
-            encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([word.ids for word in encoded], _IDS))
-        return pa.concat_arrays(parts)
+        texts, ids, ends = words.to_pylist(), array("I"), array("i", [0])
+        for first in range(0, len(texts), _WORDS_PER_CALL):
+            some = texts[first : first + _WORDS_PER_CALL]
+            for word in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids.fromlist(word.ids)
+                ends.append(len(ids))
+        return pa.ListArray.from_arrays(np.asarray(ends), np.asarray(ids))
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
         wanted = pc.index_in(self._known, distinct).fill_null(-1).to_numpy()
