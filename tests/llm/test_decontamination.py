@@ -77,12 +77,26 @@ def test_edited_copies_agree_with_trying_every_stretch(spark, monkeypatch):
     texts += [f"{template} {prose.text(60)}", items[9][: len(items[9]) // 2]]
     expected, found = brute_force(texts, items), found_in(spark, texts, items)
     assert all(row.similarity == pytest.approx(expected[pair]) for pair, row in found.items())
-    assert len(expected) > 80 and len(found) >= 0.9 * len(expected)
+    assert len(expected) > 80 and found.keys() == expected.keys()
+
+
+def test_no_copy_at_the_threshold_is_missed_wherever_it_was_edited(spark):
+    # Made-up items, and copies with a word replaced, words inserted, halves swapped or an end cut.
+    prose, texts = Prose(4), []
+    items = [prose.words(n) for n in (9, 14, 29, 31, 33, 37, 59)] + [prose.words(6) * 5]
+    for words in items:
+        for at in range(len(words)):
+            head, tail = words[:at], words[at:]
+            copies = [*head, "x", *tail[1:]], head + prose.words(at % 13) + tail, tail + head, head
+            texts += (" ".join(prose.words(at % 19) + copy) for copy in copies)
+    items = [" ".join(words) for words in items]
+    found = {pair: row.similarity for pair, row in found_in(spark, texts, items).items()}
+    assert found == pytest.approx(brute_force(texts, items))
 
 
 def test_a_fingerprint_is_the_majority_vote_of_long_words_and_of_pairs_for_short_ones(spark):
     words = [Prose(n).random.getrandbits(64) - 2**63 for n in range(50)] + [-(2**62) - 1] * 41
-    windows = [(words, size, at) for size in decontamination.WINDOW_STEPS for at in (0, 7, 50)]
+    windows = [(words, size, at) for size in decontamination.WINDOW_SIZES for at in (0, 7, 50)]
     table = small_table(spark, windows, "words array<long>, size int, start int")
     fingerprints = decontamination._fingerprinted(table, 41)
     for size, start, actual in fingerprints.collect():

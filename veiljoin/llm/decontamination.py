@@ -1,17 +1,18 @@
 """Finding benchmark items inside documents, in DataFrame operations alone.
 
-Windows sized to the items slide over every text, and each gets a SimHash of its words. A
-fingerprint is cut into four blocks. By the pigeonhole principle, two fingerprints within the radius
-differ in at most a quarter of it in some block, so an index of the items' blocks and their near
-variants finds every such pair with an equi-join. Each hit is then verified on the stretch of the
-document that lines up with the whole item.
+Windows no longer than a shingle slide over every text word by word, and each gets a SimHash of its
+words, so every shingle that a text shares with an item gives a matching window. A fingerprint is
+cut into four blocks. By the pigeonhole principle, two fingerprints within the radius differ in at
+most a quarter of it in some block, so an index of the items' blocks and their near variants finds
+every such pair with an equi-join. A document with enough hits to reach the threshold is then
+verified on all its stretches.
 """
 
 from __future__ import annotations
 
 from itertools import combinations, pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from veiljoin.llm.tables import (
@@ -26,12 +27,11 @@ from veiljoin.llm.tables import (
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 RADIUS = 7
-# Words verified on either side of a hit, to allow for insertions and for a hit that is a bit off.
+# Words by which a stretch exceeds its item on either side, to allow for insertions.
 MARGIN = 5
-# Window sizes in words, each with the step at which it slides over documents. An item takes the
-# largest one that it can hold at every phase of the step, and is indexed at all its offsets.
-# The sizes are odd, so that no vote is tied.
-WINDOW_STEPS = {1: 1, 3: 1, 5: 3, 11: 4, 21: 9, 41: 19}
+# Window sizes in words. An item takes the largest one that fits in a shingle, since an edited copy
+# need not keep any longer run. The sizes are odd, so that no vote is tied.
+WINDOW_SIZES = (1, 3, 5, 11, 21, 41)
 _BLOCKS, _BLOCK_BITS = 4, 16
 _SHORT_WORD = 3
 # Votes are summed in the nibbles of a long for this many words, which cannot overflow its sign.
@@ -93,14 +93,11 @@ def _blocks() -> Column:
     return F.explode(F.array(keys)).alias("block")
 
 
-def _shingles(first: str, last: str, shingle_words: int) -> Column:
-    """Each ``shingle`` of ``words`` between two places, with the place that it is ``at``.
-
-    An item whose ``length`` is too short for a shingle is a single one.
-    """
-    width = f"least(length, {shingle_words})"
-    shingle = f"struct(at, xxhash64(slice(words, at + 1, {width})) AS shingle)"
-    return F.inline(F.expr(f"transform(sequence({first}, {last} - {width}), at -> {shingle})"))
+def _shingles() -> Column:
+    """Each ``shingle`` of ``width`` of the ``words``, with the place that it is ``at``."""
+    places = "IF(size(words) >= width, sequence(0, size(words) - width), NULL)"
+    shingle = "struct(at, xxhash64(slice(words, at + 1, width)) AS shingle)"
+    return F.inline(F.expr(f"transform({places}, at -> {shingle})"))
 
 
 def _block_index(items: DataFrame, largest: int, radius: int) -> DataFrame:
@@ -110,45 +107,73 @@ def _block_index(items: DataFrame, largest: int, radius: int) -> DataFrame:
     windows = items.withColumn("start", F.expr("explode(sequence(0, length - size))"))
     return (
         _fingerprinted(windows, largest)
-        .withColumnRenamed("start", "offset")
+        .select("item", "size", "fingerprint")
+        .distinct()
         .select("*", _blocks())
         .selectExpr("*", f"explode(array({flips})) AS flip")
-        .selectExpr("item", "length", "offset", "fingerprint AS wanted", "block ^ flip AS block")
+        .selectExpr("item", "fingerprint AS wanted", "block ^ flip AS block")
     )
 
 
-def _candidates(docs: DataFrame, items: DataFrame, radius: int) -> DataFrame:
-    """Per ``doc``, the ``hits``: where an item would ``start`` if a close window is part of it."""
+def _candidates(
+    docs: DataFrame, items: DataFrame, weights: DataFrame, threshold: float, radius: int
+) -> DataFrame:
+    """Per ``doc``, the ``items`` that could reach the threshold, and their shingles' ``widths``."""
     sizes = sorted(size for (size,) in items.select("size").distinct().collect()) or [1]
     # The other side is every window of the corpus, so a larger broadcast than usual pays.
     index = store(_block_index(items, sizes[-1], radius), "block-index")
     index = broadcast_if_small(index, allowance=16)
-    kinds = ", ".join(f"struct({size}, {WINDOW_STEPS[size]})" for size in sizes)
-    starts = "IF(array_size(words) >= size, sequence(0, array_size(words) - size, step), NULL)"
+    heaviest = weights.groupBy("item", "width", "total").agg(F.max("weight").alias("heaviest"))
+    starts = "IF(array_size(words) >= size, sequence(0, array_size(words) - size), NULL)"
     windows = (
         docs.select(document_key(), _words("text"))
-        .selectExpr("*", f"inline(array({kinds})) AS (size, step)")
+        .withColumn("size", F.explode(F.lit(sizes)))
         .selectExpr("*", f"explode({starts}) AS start")
     )
+    # A shared shingle hits in every block, so no stretch is more similar than this.
+    at_most = F.expr(f"hits * heaviest / ({_BLOCKS} * total)")
     return (
         _fingerprinted(windows, sizes[-1])
         .select("*", _blocks())
         .join(index, "block")
         .where(f"bit_count(fingerprint ^ wanted) <= {radius}")
+        .groupBy("doc", "item")
+        .agg(F.count("*").alias("hits"))
+        .join(broadcast_if_small(store(heaviest, "heaviest")), "item")
+        .where(at_most >= threshold)
         .groupBy("doc")
-        .agg(F.expr("collect_set(struct(item, length, start - offset AS start)) AS hits"))
+        .agg(F.collect_set("item").alias("items"), F.collect_set("width").alias("widths"))
     )
 
 
-def _weights(items: DataFrame, shingle_words: int) -> DataFrame:
+def _weights(items: DataFrame) -> DataFrame:
     """Each ``item``'s shingles with an integer ``weight`` that falls as more items share them."""
-    placed = items.select("item", _shingles("0", "length", shingle_words))
+    placed = items.select("item", "length", "width", _shingles())
     shingles = store(placed.drop("at").distinct(), "shingles")
     rarity = F.ceil(1000 * F.log1p(items.count() / F.count("*"))).alias("weight")
     weighted = shingles.join(shingles.groupBy("shingle").agg(rarity), "shingle")
     return weighted.join(weighted.groupBy("item").agg(F.sum("weight").alias("total")), "item")
 
 
+def _stretches(shared: DataFrame) -> DataFrame:
+    """The ``similarity`` of the stretch whose ``first_word`` is that of each shared shingle.
+
+    A shingle counts for the stretches that reach it and start after its previous occurrence. Its
+    weight is added where those begin and taken off where they end, so one running sum scores all.
+    """
+    previous = F.lag("at").over(Window.partitionBy("doc", "item", "shingle").orderBy("at"))
+    reach = F.col("length") + 2 * MARGIN - F.col("width")
+    changes = "stack(2, since, weight, at, -weight) AS (first_word, change)"
+    in_order = Window.partitionBy("doc", "item").orderBy("first_word", F.desc("change"))
+    held = F.sum("change").over(in_order) - F.col("change")
+    return (
+        shared.withColumn("since", F.greatest(previous + 1, F.col("at") - reach))
+        .selectExpr("doc", "item", "total", changes)
+        .withColumn("similarity", held / F.col("total"))
+        .where("change < 0")
+    )
+
+
 def _matches(
     docs: DataFrame, benchmark: DataFrame, shingle_words: int, threshold: float, radius: int
 ) -> DataFrame:
@@ -158,26 +183,25 @@ def _matches(
     def compute() -> DataFrame:
         named = benchmark.select("item_id", _words("text")).where("array_size(words) > 0")
         named = store(named.withColumn("item", F.xxhash64("words")), "benchmark")
-        fitting = (f"IF(length >= {n + step - 1}, {n}, 0)" for n, step in WINDOW_STEPS.items())
+        fitting = (f"IF(width >= {n}, {n}, 0)" for n in WINDOW_SIZES)
         distinct = named.selectExpr("item", "words", "size(words) AS length").distinct()
+        distinct = distinct.selectExpr("*", f"least(length, {shingle_words}) AS width")
         items = store(distinct.selectExpr("*", f"greatest({', '.join(fitting)}) AS size"), "items")
 
-        candidates = store(_candidates(docs, items, radius), "candidates")
-        weights = store(_weights(items, shingle_words), "weights")
-        stretch = f"greatest(start - {MARGIN}, 0)", f"least(start + length + {MARGIN}, size(words))"
-        similarity = (F.sum("weight") / F.max("total")).alias("similarity")
-        return (
+        weights = store(_weights(items), "weights")
+        candidates = store(_candidates(docs, items, weights, threshold, radius), "candidates")
+        shared = (
             docs.select(document_key(), "text")
-            .join(broadcast_if_small(candidates, hits=40), "doc")
+            .join(broadcast_if_small(candidates, items=8, widths=4), "doc")
             .dropDuplicates(["doc"])
-            .select("doc", "hits", _words("text"))
-            .selectExpr("doc", "words", "inline(hits)")
-            .select("doc", "item", "start", _shingles(*stretch, shingle_words))
-            .join(broadcast_if_small(weights), ["item", "shingle"])
-            .groupBy("doc", "item", "start", "shingle", "weight", "total")
-            .agg(F.min("at").alias("at"))
-            .groupBy("doc", "item", "start")
-            .agg(similarity, F.min("at").alias("first_word"))
+            .select("doc", "items", "widths", _words("text"))
+            .selectExpr("doc", "items", "words", "explode(widths) AS width")
+            .select("doc", "items", _shingles())
+            .join(broadcast_if_small(weights), "shingle")
+            .where("array_contains(items, item)")
+        )
+        return (
+            _stretches(shared)
             .where(F.col("similarity") >= threshold)
             .groupBy("doc", "item")
             .agg(F.expr("min(struct(-similarity, first_word, similarity)) AS best"))
@@ -199,8 +223,9 @@ def find_contamination(
 
     ``benchmark`` has ``item_id`` and ``text``. Case, punctuation and spacing are ignored. The
     similarity is the share of an item's shingle weight that lies in a stretch of its length plus
-    two margins; shingles that many items have, such as a prompt template, weigh less. A verbatim
-    copy is always found, and an edited one if any of its windows stays within ``radius`` bits.
+    two margins; shingles that many items have, such as a prompt template, weigh less. Every copy
+    that reaches ``threshold`` is found, however it was edited. ``radius`` only affects which
+    documents are verified, and never the result.
 
     Of equally good places the first is given. Texts and items without words match nothing. Null
     ids are reported as they are, and rows that repeat both id and text count once, on either side.
