@@ -68,6 +68,14 @@ def test_the_language_model_counts_every_word(spark):
     assert count_ngrams(docs_of(spark, texts)) == expected
 
 
+def test_a_rare_word_is_restored_among_very_many_frequent_ngrams(spark):
+    # Made-up words: every triple of 50 letters twice, and one rare word that is then disguised.
+    frequent = " ".join(map("".join, product(map(chr, range(0x4E00, 0x4E32)), repeat=3)))
+    ngrams = count_ngrams(docs_of(spark, [frequent, frequent, "quolm"]))
+    assert Restorer(ngrams).restore_word("qu*1m") == "quolm"
+    assert len(ngrams) > 4 * 50**3
+
+
 @pytest.mark.parametrize("word", ["l1ll1", "b.a.n", "b4nnn@n*", "1-1"])
 def test_viterbi_finds_the_cheapest_of_all_paths(word):
     padded = " lily  ill  banana  ban  a "

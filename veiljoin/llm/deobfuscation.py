@@ -23,7 +23,6 @@ from veiljoin.llm.batches import portions
 from veiljoin.llm.tables import texts
 
 ORDER = 5
-MAX_NGRAMS = 300_000
 # The letters that digits and symbols stand for in leetspeak.
 LEET = {
     "0": "o",
@@ -85,10 +84,10 @@ def letter_runs(words: pa.Array) -> pa.ListArray:
     return pc.split_pattern_regex(words, r"\PL+")
 
 
-def count_ngrams(docs: DataFrame, max_ngrams: int = MAX_NGRAMS) -> dict[str, int]:
+def count_ngrams(docs: DataFrame) -> dict[str, int]:
     """Counts of character n-grams up to ``ORDER`` in the words of all documents, padded by spaces.
 
-    The ``max_ngrams`` most frequent are returned; the model backs off to shorter ones for the rest.
+    Even the rarest are returned, since they decide how a disguised rare word is read.
     """
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,8 +106,7 @@ def count_ngrams(docs: DataFrame, max_ngrams: int = MAX_NGRAMS) -> dict[str, int
     longest = f"regexp_extract_all(concat(' ', word, ' '), '(?=(.{{2,{ORDER}}}))')"
     prefixes = "transform(sequence(1, length(longest)), k -> left(longest, k))"
     ngrams = summed(summed(words, longest, "longest"), prefixes, "ngram")
-    frequent = ngrams.orderBy(F.desc("n"), "ngram").limit(max_ngrams).toArrow()
-    return dict(zip(*(column.to_pylist() for column in frequent.columns)))
+    return dict(zip(*(column.to_pylist() for column in ngrams.toArrow().columns)))
 
 
 def lattice(word: str) -> Lattice:
