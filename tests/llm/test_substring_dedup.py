@@ -35,7 +35,7 @@ def brute_force(texts):
                 run += chunk
             else:
                 kept, run = kept + (run if len(run) < MIN_BYTES else b"") + chunk, b""
-        seen.update(chunks(text.encode()))
+                seen.update([chunk] if chunk else [])
         results.append(kept.decode())
     return results
 
@@ -79,12 +79,24 @@ def test_later_copies_of_passages_go_and_other_text_stays(spark, monkeypatch):
         assert row.removed_bytes == end - start
 
 
+def test_a_passage_repeated_within_a_document_stays_only_the_first_time(spark):
+    prose = Prose(3)
+    passage = prose.text(80)
+    first = f"{prose.text(20)} {passage} {prose.text(30)}"
+    texts = [f"{first} {passage} {prose.text(30)} {passage}", f"{passage} {passage}"]
+    rows = dedup_substrings(docs_of(spark, texts)).orderBy("doc_id").collect()
+    assert [row.text.count(passage[60:-60]) for row in rows] == [1, 0]
+    assert rows[0].text.startswith(first) and len(rows[0].removed_spans) == 2
+    assert [row.text for row in rows] == brute_force(texts)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = odd_rows()
     copies = [(None, rows[7][1]), (5000, rows[7][1]), (5000, rows[7][1]), (5001, rows[5][1])]
     result = dedup_substrings(with_clashing_columns(docs_of(spark, rows + copies))).collect()
     assert_extra_columns_kept(result)
-    expected = [*rows, copies[0], (5000, ""), (5000, ""), (5001, "")]
+    periodic = [(doc_id, *brute_force([text])) for doc_id, text in rows[4:6]]
+    expected = [*rows[:4], *periodic, *rows[6:], copies[0], (5000, ""), (5000, ""), (5001, "")]
     assert Counter(row[:2] for row in result) == Counter(expected)
 
 

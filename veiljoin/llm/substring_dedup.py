@@ -1,9 +1,9 @@
-"""Removing passages that an earlier document already holds, by content-defined chunking.
+"""Removing passages that stand earlier in the corpus too, by content-defined chunking.
 
 A gear hash rolls over each text, and the text is cut wherever the hash is the smallest of some
 window. Cuts depend only on the bytes nearby, so an insertion moves none but its neighbours, and
 two copies of a passage fall into the same chunks wherever they stand. Chunks are then matched by
-digest across the corpus.
+digest, within each text and across the corpus.
 """
 
 from __future__ import annotations
@@ -75,7 +75,7 @@ def chunk_bounds(text: bytes, window: int = WINDOW) -> np.ndarray:
 
 
 def _chunks(docs: DataFrame, window: int) -> DataFrame:
-    """Per ``doc``, the ``digests`` of its chunks and their ``bounds``."""
+    """Per ``doc``, the ``digests`` of its chunks, their ``bounds`` and its own ``echoes``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
@@ -87,21 +87,30 @@ def _chunks(docs: DataFrame, window: int) -> DataFrame:
                     "doc": batch["doc"],
                     "digests": _lists(digests, np.int64),
                     "bounds": _lists(bounds, np.int32),
+                    "echoes": _lists(list(map(_echoes, digests, bounds)), np.int64),
                 }
             )
 
-    schema = "doc struct<doc_id: long, digest: long>, digests array<long>, bounds array<int>"
+    schema = (
+        "doc struct<doc_id: long, digest: long>, digests array<long>, bounds array<int>,"
+        " echoes array<long>"
+    )
     rows = docs.where("doc_id IS NOT NULL AND text <> ''").select(document_key(), "text")
     return rows.mapInArrow(cut, schema)
 
 
+def _echoes(digests: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Start and end, packed in one number, of each chunk that stands earlier in the same text."""
+    return np.delete((bounds[:-1] << 32) + bounds[1:], np.unique(digests, return_index=True)[1])
+
+
 def _lists(parts: list[np.ndarray], kind: type) -> pa.Array:
     offsets = pa.array(offsets_of([len(part) for part in parts]), pa.int32())
     return pa.ListArray.from_arrays(offsets, np.concatenate(parts).astype(kind))
 
 
 def _repeated_spans(docs: DataFrame, min_bytes: int, window: int) -> DataFrame:
-    """Per ``doc`` that has any, the long ``spans`` of chunks that an earlier document holds."""
+    """Per ``doc`` that has any, the long ``spans`` of chunks that have occurred before."""
 
     def join_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,6 +138,8 @@ def _repeated_spans(docs: DataFrame, min_bytes: int, window: int) -> DataFrame:
         .drop("bounds", "i")
         .join(broadcast_if_small(shared), "chunk")
         .where("doc_id > owner")
+        .select("doc_id", "digest", "at")
+        .unionByName(chunked.selectExpr("doc.*", "explode(echoes) AS at"))
         .groupBy("doc_id", "digest")
         .agg(F.collect_set("at").alias("chunks"))
         .select(F.struct("doc_id", "digest").alias("doc"), "chunks")
@@ -140,7 +151,7 @@ def _repeated_spans(docs: DataFrame, min_bytes: int, window: int) -> DataFrame:
 def dedup_substrings(
     docs: DataFrame, min_bytes: int = MIN_BYTES, window: int = WINDOW
 ) -> DataFrame:
-    """Cut from each text the passages that a document with a smaller ``doc_id`` holds too.
+    """Cut from each text the passages that stand earlier in it, or under a smaller ``doc_id``.
 
     A passage is a run of such chunks of ``min_bytes`` or more. A chunk is about half a ``window``
     long, and up to a window at either end of a copy may stay. With the defaults, copies of some
