@@ -1,5 +1,6 @@
 import textwrap
 from collections import Counter
+from importlib.resources import files
 
 from tests.llm.corpus import Prose, docs_of, odd_rows, python_steps, with_clashing_columns
 from veiljoin.llm.licence_catalogue import TEXTS
@@ -42,6 +43,24 @@ def test_every_standard_text_is_its_own_licence(spark):
     assert [(row.licences, row.is_licence_text) for row in rows] == [([n], True) for n in TEXTS]
 
 
+def test_gnu_notices_and_entire_licences_are_recognised_alone_and_inside_other_text(spark):
+    notice = TEXTS["GPL-3.0"]
+    lesser = notice.replace("General", "Lesser General").replace("program", "library")
+    known = [
+        ("GPL-2.0", notice.replace("version 3", "version 2")),
+        ("LGPL-2.1", lesser.replace("version 3", "version 2.1")),
+        ("LGPL-3.0", lesser),
+        ("AGPL-3.0", notice.replace("General", "Affero General")),
+    ]
+    entire = (files("veiljoin.llm") / "licence_texts").glob("*.txt")
+    known += [(file.stem, file.read_text(encoding="utf-8")) for file in entire]
+    texts = [form for _, text in known for form in (text, f"Intro.\n\n{text}\n\ncode")]
+    rows = sorted(scan_licences(docs_of(spark, texts)).collect())
+    expected = [([licence], alone) for licence, _ in known for alone in (True, False)]
+    assert [(row.licences, row.is_licence_text) for row in rows] == expected
+    assert len(known) == 14
+
+
 def test_odd_rows_with_a_catalogue_of_ones_own(spark):
     terms = f"{Prose(1).text(3000)}\n\n{Prose(2).text(20)}"
     known = [("A", "copyleft", terms), ("B", "odd", terms), (None, "odd", "one"), ("C", None, None)]

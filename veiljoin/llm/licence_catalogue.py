@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from importlib.resources import files
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -123,6 +125,39 @@ the MPL was not distributed with this file, You can obtain one at https://mozill
     "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
 
+# The GNU licences prescribe one notice, which differs in name and version.
+_GNU_LICENCES = {
+    "GPL-2.0": ("General", "2"),
+    "GPL-3.0": ("General", "3"),
+    "LGPL-2.1": ("Lesser General", "2.1"),
+    "LGPL-3.0": ("Lesser General", "3"),
+    "AGPL-3.0": ("Affero General", "3"),
+}
+_GNU_NOTICE = """\
+This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU
+{name} Public License as published by the Free Software Foundation, either version {version} of the
+License, or (at your option) any later version.
+
+This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
+even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU
+{name} Public License for more details."""
+_GNU_COPY = """
+
+You should have received a copy of the GNU {name} Public License along with this {work}; if not, """
+_GNU_ADDRESSES = (
+    "51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA",
+    "51 Franklin St, Fifth Floor, Boston, MA 02110-1301 USA",
+    "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA",
+    "675 Mass Ave, Cambridge, MA 02139, USA",
+)
+_GNU_ENDINGS = (
+    "",
+    f"{_GNU_COPY}see <https://www.gnu.org/licenses/>.",
+    *(f"{_GNU_COPY}write to the Free Software Foundation, Inc., {at}." for at in _GNU_ADDRESSES),
+)
+# Where the advice that follows a licence's terms begins. Copies often leave it out.
+_APPENDIX = re.compile(r"(?<=END OF TERMS AND CONDITIONS)|For more information, please refer to")
+
 # The parts of a one-line statement, in order; "{}" is where the licence's name goes.
 _STATEMENT_PARTS = (
     ["", *(f"This {noun} is" for noun in ("work", "file", "project", "software", "content"))],
@@ -132,14 +167,26 @@ _STATEMENT_PARTS = (
 )
 
 
+def _standard_texts(licence: str) -> Iterator[str]:
+    """A licence's notices and its entire text, as far as they are known."""
+    if licence in TEXTS:
+        yield TEXTS[licence]
+    if licence in _GNU_LICENCES:
+        name, version = _GNU_LICENCES[licence]
+        for work, ending in product(("program", "library"), _GNU_ENDINGS):
+            yield (_GNU_NOTICE + ending).format(work=work, name=name, version=version)
+    if (file := files(__package__) / "licence_texts" / f"{licence}.txt").is_file():
+        entire = file.read_text(encoding="utf-8")
+        yield from dict.fromkeys([entire, _APPENDIX.split(entire)[0]])
+
+
 def _wordings(licence: str, names: list[str]) -> Iterator[str]:
     yield f"SPDX-License-Identifier: {licence}"
     for name, parts in product(names, product(*_STATEMENT_PARTS)):
         yield " ".join(parts).format(name)
-    if licence in TEXTS:
-        titles = ["", *(f"{article}{name} License" for name in names for article in ("", "The "))]
-        for title, reserved in product(titles, ["", RESERVED]):
-            yield "\n\n".join(filter(None, [title, reserved, TEXTS[licence]]))
+    titles = ["", *(f"{article}{name} License" for name in names for article in ("", "The "))]
+    for parts in product(titles, ["", RESERVED], _standard_texts(licence)):
+        yield "\n\n".join(filter(None, parts))
 
 
 def known_licences(spark: SparkSession) -> DataFrame:

@@ -35,6 +35,7 @@ EQUIVALENT_SPELLINGS = {
 # From most to least restrictive. Other categories come first, so that they get looked at.
 CATEGORIES = ("restricted", "copyleft", "permissive", "public domain")
 
+_OPENING_LETTERS = 12
 _MARGIN = r"[^\p{L}\p{N}\n]{0,16}?"
 _COPYRIGHT = r"(?:copyright[ :]*(?:\(c\)|©|\d{4}|[\[<{])|©|\(c\) *\d{4})"
 # A copyright line is dropped up to its end, or up to a statement that follows on the same line.
@@ -84,15 +85,29 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
             "sha2(nullif(whole, ''), 256) AS digest",
             "octet_length(whole) AS bytes",
             "size(paragraphs) AS paragraphs",
+            f"left(whole, {_OPENING_LETTERS}) AS opening",
         )
         .distinct(),
         "licences",
     )
-    most_bytes, most_paragraphs = known.agg(F.max("bytes"), F.max("paragraphs")).first()
+    most_bytes, most_paragraphs, sizes, openings = known.agg(
+        F.max("bytes"), F.max("paragraphs"), F.collect_set("bytes"), F.collect_set("opening")
+    ).first()
 
-    runs = f"""flatten(transform(paragraphs, (p, i) -> transform(
-        sequence(1, least({most_paragraphs or 1}, size(paragraphs) - i)),
-        n -> array_join(slice(paragraphs, i + 1, n), ''))))"""
+    # Entire licences have over a hundred paragraphs, so a run is kept only if it could be one: it
+    # must begin like a known wording and be as long as one.
+    prefixes = {opening[:n] for opening in openings for n in range(1, _OPENING_LETTERS + 1)}
+    beginnings = ", ".join(f"'{prefix}'" for prefix in ["", *sorted(prefixes)])
+    lengths = ", ".join(map(str, [0, *sorted(sizes)]))
+    run = "array_join(slice(paragraphs, i + 1, n), '')"
+    runs = f"""flatten(transform(paragraphs, (p, i) -> IF(
+        left(p, {_OPENING_LETTERS}) IN ({beginnings}),
+        transform(
+            filter(
+                sequence(1, least({most_paragraphs or 1}, size(paragraphs) - i)),
+                n -> octet_length({run}) IN ({lengths})),
+            n -> {run}),
+        array())))"""
     units = f"posexplode(concat(array(array_join(lines, '')), lines, {runs})) AS (number, unit)"
     strictness = F.array_position(F.lit(list(CATEGORIES)), F.col("category"))
     hit = F.when(F.isnotnull("licence"), F.struct(strictness, "category", "licence"))
