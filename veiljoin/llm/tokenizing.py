@@ -21,7 +21,7 @@ REMEMBERED_WORDS = 2_000_000
 REMEMBERED_BYTES = 32 << 20
 # So few that their encodings are still in the processor's cache when they are read.
 _WORDS_PER_CALL = 8
-_IDS = pa.list_(pa.uint32())
+ID_LISTS = pa.list_(pa.uint32())
 # First bytes of the UTF-8 forms of white space.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _MARKS = '!"#$%&)*,.'
@@ -46,18 +46,43 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return cut_buffer(data, cuts, pa.string()), np.searchsorted(cuts, bounds)
 
 
+class WordMemory:
+    """Gives each word's list of ids, and calls ``encode`` only for words that it has not kept."""
+
+    def __init__(self, encode: Callable[[pa.Array], pa.Array]):
+        self._encode = encode
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], ID_LISTS)
+
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        wanted = pc.index_in(self._known, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        ids = pa.concat_arrays([self._known_ids, self._encode(new)])
+        if len(ids) <= REMEMBERED_WORDS and self._known.nbytes + new.nbytes <= REMEMBERED_BYTES:
+            self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
+        return ids.take(places)
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        coded = words.dictionary_encode()
+        return self._look_up(coded.dictionary).take(coded.indices)
+
+
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)`` for many texts.
 
     Most tokenizers split texts into words before merging, so a text's ids are those of its words in
-    turn. One that splits a trial text in other places is given whole texts instead.
+    turn. One that splits a trial text in other places is given whole texts instead. With
+    ``plain_specials``, the strings of special tokens are encoded like any other text.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, *, plain_specials: bool = False):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], _IDS)
+        self._tokenizer.encode_special_tokens = plain_specials
+        self._word_ids = WordMemory(self._encode)
         self._by_word = self._splits_at_words()
 
     def _splits_at_words(self) -> bool:
@@ -82,27 +107,22 @@ class Encoder:
                 ends.append(len(ids))
         return pa.ListArray.from_arrays(np.asarray(ends), np.asarray(ids))
 
-    def _look_up(self, distinct: pa.Array) -> pa.Array:
-        wanted = pc.index_in(self._known, distinct).fill_null(-1).to_numpy()
-        places = np.full(len(distinct), -1)
-        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
-        new = distinct.filter(places < 0)
-        places[places < 0] = len(self._known) + np.arange(len(new))
-        ids = pa.concat_arrays([self._known_ids, self._encode(new)])
-        if len(ids) <= REMEMBERED_WORDS and self._known.nbytes + new.nbytes <= REMEMBERED_BYTES:
-            self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
-        return ids.take(places)
+    def vocabulary(self) -> dict[str, int]:
+        return self._tokenizer.get_vocab()
 
-    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """All texts' ids end to end, each text followed by ``end_id``, and their offsets."""
+    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All texts' ids end to end, and their offsets."""
         if self._by_word:
             words, firsts = _words(texts)
-            coded = words.dictionary_encode()
-            ids = self._look_up(coded.dictionary).take(coded.indices)
+            ids = self._word_ids(words)
         else:
             ids, firsts = self._encode(texts.fill_null("")), np.arange(len(texts) + 1)
-        bounds = ids.offsets.to_numpy()[firsts]
-        closed = np.insert(ids.flatten().to_numpy(), bounds[1:], end_id)
+        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[firsts]
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """Like `ids`, with each text followed by ``end_id``."""
+        ids, bounds = self.ids(texts)
+        closed = np.insert(ids, bounds[1:], end_id)
         return closed.astype("<u4", copy=False), bounds + np.arange(len(bounds))
 
 
