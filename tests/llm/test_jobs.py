@@ -2,6 +2,7 @@
 
 import zlib
 from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +11,9 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from tests.llm import test_alignment
 from tests.llm.corpus import Prose, assert_extra_columns_kept, odd_rows, with_clashing_columns
-from tests.support import run_selected_jobs
+from tests.support import assert_same_rows, run_selected_jobs
 from veiljoin.llm import queries
 from veiljoin.llm.tables import store
 from veiljoin.llm.tokenizing import tokenizer_file
@@ -27,6 +29,10 @@ COLUMNS = {
     queries.line_dedup: "doc_id text removed_lines",
     queries.toxicity_scores: "doc_id held_out score predicted",
     queries.wavelet_token_shards: "doc_id start n_tokens ids_crc32",
+    queries.tokenizer_alignment: "doc_id n_a n_b n_groups n_links n_best count_sum groups_sha256",
+    queries.quality_rules: (
+        "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept"
+    ),
     corpus_pipeline.run: "doc_id piece start length ids ids_crc32 sequence_id offset",
 }
 SCHEMAS = {
@@ -109,6 +115,14 @@ def test_the_digests_are_those_of_the_texts_and_their_ids(spark, planted_dir):
     )
 
 
+def test_groups_are_digested_unless_there_are_none(spark, planted_dir):
+    expected = [
+        (*counts, groups and sha256(groups.encode()).hexdigest())
+        for *counts, groups in test_alignment.brute_force(ROWS)[0]
+    ]
+    assert_same_rows(queries.tokenizer_alignment(spark, planted_dir).collect(), expected)
+
+
 def test_held_out_labels_are_never_learnt_from(spark, planted_dir):
     scored = queries.toxicity_scores(spark, planted_dir).drop("score").collect()
     expected = [(n, n is not None and is_held_out(n), int(n in TOXIC)) for n, _ in ROWS]

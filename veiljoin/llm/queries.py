@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from veiljoin.llm.alignment import align_tokenizers
 from veiljoin.llm.decontamination import find_contamination
 from veiljoin.llm.licences import scan_licences
 from veiljoin.llm.line_dedup import dedup_lines
 from veiljoin.llm.neighbours import nearest_neighbours
 from veiljoin.llm.packing import cut_pieces, pack
+from veiljoin.llm.quality import assess_quality
 from veiljoin.llm.sharding import write_shuffled_shards
 from veiljoin.llm.simhash import near_duplicate_groups
 from veiljoin.llm.substring_dedup import dedup_substrings
@@ -21,6 +23,7 @@ from veiljoin.storage.scratch import scratch_path
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 SHARD_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 SHARDS = 16
 QUERY_ID_STEP = 20
 NEIGHBOURS = 20
@@ -104,3 +107,16 @@ def wavelet_token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, tokenizer = scratch_path(spark, "tokens"), tokenizer_file(SHARD_TOKENIZER)
     stored = write_token_shards(_documents(spark, data_dir), folder, tokenizer).documents()
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual that is."""
+    files = tokenizer_file(SHARD_TOKENIZER), tokenizer_file(PIECE_TOKENIZER)
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    kept = [digest.alias("groups_sha256")]
+    return align_tokenizers(_documents(spark, data_dir), *files, keep=kept).documents()
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's word, symbol and repetition counts, and whether it passes all rules."""
+    return assess_quality(_documents(spark, data_dir)).drop("text", "rejected_by")
