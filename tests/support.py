@@ -4,7 +4,9 @@ import math
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import takewhile
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -106,3 +108,61 @@ def assert_matches_sql(result: pa.Table, sql, data_dir):
         expected = database.sql(sql).to_arrow_table()
     assert result.column_names == expected.column_names
     assert_same_rows(tuples(result), tuples(expected))
+
+
+def plan_steps(table):
+    """Run a query, and give each step of its final plan with the steps that its rows go on to."""
+
+    def walk(step, later):
+        kind = step.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            yield from walk(step.executedPlan(), later)
+        elif kind.endswith("QueryStageExec"):
+            yield from walk(step.plan(), later)
+        else:
+            yield step, later
+            for child in map(step.children().apply, range(step.children().size())):
+                yield from walk(child, [step.nodeName(), *later])
+
+    table.collect()
+    return list(walk(table._jdf.queryExecution().executedPlan(), []))
+
+
+def scans_of(table, column):
+    """Run a query, and describe its file scans that read a column, with the scans' own metrics."""
+    return [
+        SimpleNamespace(
+            name=step.nodeName(),
+            columns=list(step.requiredSchema().fieldNames()),
+            files=step.metrics().apply("numFiles").value(),
+            rows=step.metrics().apply("numOutputRows").value(),
+            is_bucketed=step.bucketedScan(),
+            partition_filters=step.partitionFilters().toString(),
+            before_join=list(takewhile(lambda name: "Join" not in name, later)),
+            later=later,
+        )
+        for step, later in plan_steps(table)
+        if step.getClass().getSimpleName() == "FileSourceScanExec"
+        and column in step.requiredSchema().fieldNames()
+    ]
+
+
+def mounted(folder, name):
+    """A URI for a local folder, and the options without which Hadoop cannot resolve it."""
+    Path(folder).mkdir(exist_ok=True)
+    return f"viewfs://{name}/data", {f"fs.viewfs.mounttable.{name}.link./data": f"file://{folder}"}
+
+
+def recorded_plans(spark, run):
+    """The plans and settings that Spark logs for the queries that ``run`` starts."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def recent():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        queries = history.executionsList(max(history.executionsCount() - 100, 0), 100)
+        return {query.executionId(): query for query in map(queries.apply, range(queries.size()))}
+
+    before = recent()
+    run()
+    new = [query for number, query in recent().items() if number not in before]
+    return [query.physicalPlanDescription() + query.modifiedConfigs().toString() for query in new]

@@ -38,7 +38,7 @@ def index(request, spark, folder, secret):
 
 
 def _data_files(index):
-    return [pq.ParquetFile(file) for file in Path(index.path).glob("data/*/bucket=*/*.parquet")]
+    return [pq.ParquetFile(file) for file in Path(index.path).glob("data/*/*/*/*.parquet")]
 
 
 def test_an_export_is_laid_out_by_token_alone_and_has_no_history(spark, folder, index):

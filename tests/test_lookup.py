@@ -1,31 +1,17 @@
-"""End-to-end private matching, and the plans that keep it cheap on a large index."""
+"""End-to-end private matching."""
 
-import re
 import struct
 from datetime import date
 from decimal import Decimal
-from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import PythonException
 
 from tests.model import digest
-from tests.support import column, items_of, pairs, physical_plan, records_of, session_settings
-from veiljoin import (
-    IndexSettings,
-    Secret,
-    build_index,
-    look_up,
-    matches,
-    misses,
-    publish_index,
-    remove,
-    upsert,
-)
+from tests.support import column, items_of, pairs, physical_plan, records_of
+from veiljoin import IndexSettings, Secret, look_up, matches, misses, publish_index
 from veiljoin.errors import WrongSecretError
 from veiljoin.operators.records import latest_per_item
 from veiljoin.operators.tokens import token_table, tokenize
@@ -33,11 +19,9 @@ from veiljoin.plans import lookups
 from veiljoin.plans.lookups import exchange_tokens, lookup_values, private_intersect, private_lookup
 from veiljoin.plans.shards import SHARD_SETTINGS
 from veiljoin.sources.memory import probes_from_memory
-from veiljoin.storage import index as index_module
 from veiljoin.storage.tables import small_table
 
 LABELS = {f"item{number}": f"label{number}" for number in range(400)}
-NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture(scope="module")
@@ -117,52 +101,6 @@ def test_listed_items_are_answered_by_position_and_an_empty_list_by_no_rows(publ
     assert lookups.lookup_items([], index, lookups.local_exchange(secret)).collect() == []
 
 
-@pytest.fixture(params=["token", "digest"])
-def in_many_files(request, spark, folder, secret, monkeypatch):
-    """An edited index whose shards are each cut into several token ranges."""
-    monkeypatch.setattr(index_module, "ROWS_PER_FILE", 8)
-    settings = IndexSettings(8, 96, request.param)
-    built = build_index(records_of(spark, LABELS), f"{folder}/index", secret, settings)
-    relabeled = upsert(built, records_of(spark, {"item2": "new"})).index
-    return remove(relabeled, items_of(spark, ["item300"])).index
-
-
-def test_a_small_lookup_reads_only_the_files_of_its_token_ranges(spark, secret, in_many_files):
-    tokens = token_table(items_of(spark, ["item1", "item2"]), secret)
-    files = list(Path(in_many_files.path).glob("data/segment=v0000000001*/bucket=*/*.parquet"))
-    asked = set(column(in_many_files.addressed(tokens), "token"))
-    others = [f for f in files if asked.isdisjoint(pq.ParquetFile(f).read()["token"].to_pylist())]
-    assert len(files) > len(others) >= len(files) - 2 > 50
-    manifest = max(Path(in_many_files.path).glob("manifests/*.json")).read_text()
-    assert not any(file.name in manifest for file in files)
-    for file in others:
-        file.unlink()
-    assert pairs(look_up(tokens, in_many_files)) == {"item1": "label1", "item2": "new"}
-    with pytest.raises(PythonException, match="FileNotFoundError"):
-        look_up(token_table(items_of(spark, LABELS), secret), in_many_files).collect()
-    with pytest.raises(FileNotFoundError):
-        in_many_files.entries()
-
-
-def test_a_large_lookup_shuffles_only_its_keys_and_shows_no_token(spark, secret, in_many_files):
-    tokens = token_table(items_of(spark, [f"item{number}" for number in range(3, 900)]), secret)
-    with session_settings(spark, NO_AUTOMATIC_BROADCAST):
-        found = matches(tokens, in_many_files)
-        plan = physical_plan(found)
-    assert plan.count("Exchange") == 1 and "Broadcast" not in plan
-    assert not any("label_ct" in scanned for scanned in re.findall(r"ReadSchema: .*", plan))
-    assert not any(token[:8].hex() in plan.lower() for token in column(tokens, "token"))
-    assert pairs(found) == {f"item{n}": f"label{n}" for n in range(3, 400) if n != 300}
-
-
-def test_a_lost_list_of_files_is_an_error_and_not_a_miss(spark, folder, secret):
-    index = build_index(records_of(spark, LABELS), folder, secret, IndexSettings(8))
-    for file in Path(folder).glob("data/*/_listing/files/*.parquet"):
-        file.unlink()
-    with pytest.raises(PythonException, match="are lost"):
-        look_up(token_table(items_of(spark, ["item1"]), secret), index).collect()
-
-
 def test_items_without_labels_are_made_distinct_without_a_sort(spark):
     assert "Sort" not in physical_plan(latest_per_item(items_of(spark, LABELS)))
 

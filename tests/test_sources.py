@@ -11,13 +11,15 @@ import pytest
 from tests.odd_tables import npy_bytes
 from tests.support import assert_same_rows, column, pairs, records_of, session_settings
 from veiljoin.errors import InvalidRecordsError
-from veiljoin.sources import formats, npy
+from veiljoin.sources import formats, npy_vectors
 from veiljoin.sources.csv_records import convert_csv_to_parquet, parse_csv_lines, read_csv_records
-from veiljoin.sources.files import read_custom, write_files
+from veiljoin.sources.custom import read_custom
+from veiljoin.sources.files import write_files
 from veiljoin.sources.generator import TrialSets, read_trial_sets, write_trial_sets
 from veiljoin.sources.json_records import read_json_records
-from veiljoin.sources.remote import connection_settings, read_remote
+from veiljoin.sources.remote import read_remote
 from veiljoin.sources.text import read_numbered_lines
+from veiljoin.storage.stores import connection_settings
 from veiljoin.storage.tables import small_table
 
 
@@ -178,10 +180,10 @@ def test_written_npy_files_load_in_numpy_and_bad_vectors_are_reported(spark, tmp
 
 
 def test_too_few_npy_files_are_refused_and_not_overruled(spark, folder, monkeypatch):
-    monkeypatch.setattr(npy, "VALUES_PER_FILE", 10)
+    monkeypatch.setattr(npy_vectors, "VALUES_PER_FILE", 10)
     rows = spark.range(15).selectExpr("id", "array(id, id) AS words")
     with pytest.raises(ValueError, match="at least 3 files"):
-        npy.write_npy(rows, f"{folder}/out", "id", "words", file_count=2)
+        npy_vectors.write_npy(rows, f"{folder}/out", "id", "words", file_count=2)
 
 
 def test_a_callers_reader_gets_each_file_and_its_options(spark, tmp_path):

@@ -12,7 +12,7 @@ from veiljoin.operators.build import (
     rotate_secret,
 )
 from veiljoin.operators.exchange import Receiver, answer_request
-from veiljoin.operators.export import apply_delta, export_index, write_delta
+from veiljoin.operators.export import apply_delta, export_index, relocate_index, write_delta
 from veiljoin.operators.lookup import answer_probes, contains, get_labels, look_up, matches, misses
 from veiljoin.operators.maintenance import apply_changes, compact, remove, reshard, upsert
 from veiljoin.operators.records import project_records
@@ -42,6 +42,7 @@ __all__ = [
     "misses",
     "project_records",
     "publish_index",
+    "relocate_index",
     "remove",
     "replace_contents",
     "reshard",

@@ -1,15 +1,17 @@
 """Private matching between two parties that share nothing but folders.
 
-The sender runs: secret, build, export, answer, and later update and verify.
+The sender runs: secret, build, export, answer, and later update, verify and relocate.
 A receiver runs: secret, request, match.
 """
 
 from __future__ import annotations
 
 import argparse
+import json
 import sys
 from collections.abc import Callable, Sequence
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -17,7 +19,7 @@ from veiljoin.errors import StaleVersionError
 from veiljoin.operators.audits import verify_shards
 from veiljoin.operators.build import build_index
 from veiljoin.operators.exchange import Receiver, answer_request
-from veiljoin.operators.export import export_index
+from veiljoin.operators.export import export_index, relocate_index
 from veiljoin.operators.lookup import matches
 from veiljoin.operators.maintenance import apply_changes
 from veiljoin.operators.records import infer_label_width, project_records
@@ -29,6 +31,7 @@ from veiljoin.sources.csv_records import read_csv_records
 from veiljoin.sources.json_records import read_json_records
 from veiljoin.storage.index import Index
 from veiljoin.storage.scratch import scratch_path
+from veiljoin.storage.stores import Options
 from veiljoin.storage.tables import set_aside, subfolder
 
 _TABLE_FORMATS = ("parquet", "csv", "json")
@@ -59,6 +62,15 @@ def _rejects(args: argparse.Namespace) -> str | None:
     return subfolder(args.quarantine, "records")
 
 
+def _options(file: str | None) -> Options:
+    """Connection options come from a file, since a command line is seen by other users."""
+    return json.loads(Path(file).read_text()) if file else None
+
+
+def _open(args: argparse.Namespace, own: Secret | None = None) -> Index:
+    return Index.open(build_session(), args.index, own, options=_options(args.index_options))
+
+
 def secret(args: argparse.Namespace) -> None:
     """Write a new random secret to a local file."""
     Secret.generate().save(args.secret_file)
@@ -82,20 +94,27 @@ def build(args: argparse.Namespace) -> None:
 def update(args: argparse.Namespace) -> None:
     """Sender: merge a table of change_id, op, item and any label into an index."""
     changes = _read(args, "change_id", "op", "item")
-    index = Index.open(changes.sparkSession, args.index, Secret.load(args.secret_file))
+    index = _open(args, Secret.load(args.secret_file))
     updated = apply_changes(index, changes, quarantine=_rejects(args)).index
     print(f"version {updated.version} has {updated.key_count} keys")
 
 
 def export(args: argparse.Namespace) -> None:
     """Sender: publish the read-only copy of an index that receivers may hold."""
-    index = Index.open(build_session(), args.index)
-    print(f"exported {export_index(index, args.output, token_bits=args.token_bits).key_count} keys")
+    options = _options(args.output_options)
+    copy = export_index(_open(args), args.output, token_bits=args.token_bits, options=options)
+    print(f"exported {copy.key_count} keys")
+
+
+def relocate(args: argparse.Namespace) -> None:
+    """Sender: carry an index over to a storage URI, and check the copy."""
+    copy = relocate_index(_open(args), args.output, _options(args.output_options))
+    print(f"version {copy.version} with {copy.key_count} keys is now also in {copy.path}")
 
 
 def verify(args: argparse.Namespace) -> int:
     """Read every shard of an index, list the damaged ones, and exit with 1 if there are any."""
-    index = Index.open(build_session(), args.index)
+    index = _open(args)
     damaged = sorted(verify_shards(index).where("status != 'ok'").collect())
     for shard in damaged:
         print(f"shard {shard.bucket}: {shard.status}")
@@ -119,9 +138,8 @@ def answer(args: argparse.Namespace) -> None:
 
 def match(args: argparse.Namespace) -> None:
     """Receiver: write the items that an export holds. Without --response, reuse stored tokens."""
-    spark = build_session()
-    index = Index.open(spark, args.index)
-    receiver = Receiver(spark, args.session, Secret.load(args.secret_file))
+    index = _open(args)
+    receiver = Receiver(index.spark, args.session, Secret.load(args.secret_file))
     tokens = receiver.read_response(args.response) if args.response else receiver.tokens()
     formats.write(matches(tokens, index), args.format, args.output)
 
@@ -132,6 +150,8 @@ _OPTIONS = {
     "secret-file": {"required": True, "help": "local file of this party's secret"},
     "index": {"required": True, "help": "folder of the index or export"},
     "output": {"required": True, "help": "new folder to write"},
+    "index-options": {"help": "local JSON file of connection options, if --index is a URI"},
+    "output-options": {"help": "local JSON file of connection options, if --output is a URI"},
     "settings": {"help": "JSON file of index settings; by default they are taken from the data"},
     "quarantine": {"help": "folder for malformed lines and rejected records, with reasons"},
     "token-bits": {"type": int, "help": "shorten tokens to this many bits, from 80 to 128"},
@@ -143,12 +163,13 @@ _OPTIONS = {
 _COMMANDS: dict[Callable[[argparse.Namespace], int | None], tuple[str, ...]] = {
     secret: ("secret-file",),
     build: ("input", "format", "index", "secret-file", "settings", "quarantine"),
-    update: ("input", "format", "index", "secret-file", "quarantine"),
-    export: ("index", "output", "token-bits"),
-    verify: ("index",),
+    update: ("input", "format", "index", "index-options", "secret-file", "quarantine"),
+    export: ("index", "index-options", "output", "output-options", "token-bits"),
+    relocate: ("index", "index-options", "output", "output-options"),
+    verify: ("index", "index-options"),
     request: ("input", "format", "session", "secret-file", "request", "quarantine"),
     answer: ("request", "response", "secret-file", "max-items"),
-    match: ("session", "secret-file", "response", "index", "output", "format"),
+    match: ("session", "secret-file", "response", "index", "index-options", "output", "format"),
 }
 
 

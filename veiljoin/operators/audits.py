@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,9 +51,8 @@ def verify_shards(index: Index) -> DataFrame:
     """
     spark = index.spark
     segments = {name for shard in index.shards.values() for name in shard.segments}
-    folders = [f for f in map(index.segment_folder, sorted(segments)) if paths.exists(spark, f)]
-    lenient = {"ignoreCorruptFiles": "true", "parquet.page.verify-checksum.enabled": "true"}
-    rows = index.read_rows(folders, **lenient)
+    folders = [f for f in map(index.segment_folder, segments) if paths.exists(index.store, f)]
+    rows = index.read_rows(folders, ignoreCorruptFiles="true")
 
     # At most 65,536 shards, each of a few segments, however many files they have.
     recorded = small_table(
@@ -66,15 +63,15 @@ def verify_shards(index: Index) -> DataFrame:
         ],
         "bucket string, segment string, recorded_count long, recorded_rows long, files long",
     )
+    incomplete = _shards_with_lost_files(index, folders, recorded)
     faults = (
-        recorded.join(_count_files(index, segments), _EXTENT, "left")
-        .join(_decode_files(index, rows), _EXTENT, "left")
+        recorded.join(_decode_files(index, rows), _EXTENT, "left")
         .groupBy("bucket", "recorded_count")
         .agg(
-            F.expr("bool_or(present_files IS DISTINCT FROM files) AS missing"),
             F.expr("bool_or(sound_rows IS DISTINCT FROM recorded_rows) AS unreadable"),
             F.expr("sum(live_rows) AS live_rows"),
         )
+        .withColumn("missing", F.col("bucket").isin(incomplete))
     )
     # In an edited shard, rows that a newer segment supersedes are not entries.
     edited = [bucket for bucket, shard in index.shards.items() if len(shard.segments) > 1]
@@ -97,24 +94,15 @@ def verify_shards(index: Index) -> DataFrame:
     )
 
 
-def _count_files(index: Index, segments: set[str]) -> DataFrame:
-    """Per extent: how many of the files that its segment lists are there, as tasks find them."""
-    spark = index.spark
-    data_uri = paths.arrow_uri(spark, f"{index.path}/data")
-
-    def exists(names: pa.Array) -> pa.Array:
-        file_system, root = pyarrow.fs.FileSystem.from_uri(data_uri)
-        found = file_system.get_file_info([f"{root}/{name}" for name in names.to_pylist()])
-        return pa.array([info.is_file for info in found], pa.bool_())
-
-    name = F.expr("'segment=' || segment || '/bucket=' || bucket || '/' || name")
-    return (
-        index.listings(s for s in segments if paths.exists(spark, index.listing_folder(s)))
-        .select(*_EXTENT, F.explode("files.name").alias("name"))
-        .where(F.arrow_udf(exists, "boolean")(name))
-        .groupBy(*_EXTENT)
-        .agg(F.count("*").alias("present_files"))
-    )
+def _shards_with_lost_files(index: Index, folders: list[str], recorded: DataFrame) -> list[str]:
+    """Spark counts the files, but not empty ones, so an extent that is short is looked at again."""
+    counted = index.list_files(folders).groupBy(*_EXTENT).count()
+    short = recorded.join(counted, _EXTENT, "left").where("count IS DISTINCT FROM files")
+    return [
+        bucket
+        for bucket, segment, files in short.select(*_EXTENT, "files").collect()
+        if paths.count_files(index.store, index.extent_folder(bucket, segment), 0) != files
+    ]
 
 
 def _decode_files(index: Index, rows: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from veiljoin.operators.records import latest_per_item, reject_reason, screen
 from veiljoin.operators.tokens import attach_tokens, recall_tokens, token_table
 from veiljoin.secret import Secret
 from veiljoin.settings import IndexSettings
-from veiljoin.storage.index import Index, Shard, count_rows, live_count
+from veiljoin.storage.index import VALUE_COLUMNS, Index, Shard, count_rows, live_count
 from veiljoin.storage.ledger import add_keys, has_keys, read_keys
 from veiljoin.storage.tables import materialize_counted
 
@@ -100,9 +100,10 @@ def rotate_secret(index: Index, new_secret: Secret, items: DataFrame | None = No
     if new_secret == index.secret:
         raise ValueError("the new secret must differ from the old one")
     known = read_keys(index) if items is None else token_table(items, index.secret)
-    held = index.with_stored(index.addressed(known)).where("stored IS NOT NULL")
-    label = decrypt_label("stored.label_ct", "label_key").alias("label")
-    opened = held.select("item", fingerprint("item").alias("fingerprint"), label, "stored.*")
+    # The merge join also spreads the curve work that follows over all cores.
+    held = index.latest().join(index.addressed(known).drop("bucket").hint("merge"), "token")
+    label = decrypt_label("label_ct", "label_key").alias("label")
+    opened = held.select("item", fingerprint("item").alias("fingerprint"), label, *VALUE_COLUMNS)
 
     rotated = index.under(new_secret)
     keyed = attach_tokens(opened, new_secret).withColumn("is_new", F.lit(True))

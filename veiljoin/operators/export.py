@@ -1,4 +1,4 @@
-"""Copies of an index: exports for receivers, deltas between them, and the sender's own backups.
+"""Copies of an index: exports for receivers, deltas between them, backups and relocations.
 
 None of these needs the secret or any curve work, since entries are copied as they are.
 """
@@ -7,24 +7,33 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import replace
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veiljoin.errors import StaleVersionError, WrongSecretError
+from veiljoin.operators.joins import with_stored
 from veiljoin.operators.maintenance import compact_overdue
+from veiljoin.session import in_parallel
 from veiljoin.storage import manifests
-from veiljoin.storage.index import Index, Shard, live_count
-from veiljoin.storage.tables import read_table, write_table
+from veiljoin.storage.index import VALUE_COLUMNS, Index, Shard, live_count
+from veiljoin.storage.stores import Options, Store
+from veiljoin.storage.tables import materialize, read_table, write_table
 
 DELTA_SCHEMA = "action string, token binary, label_ct binary"
 _DELTA_KIND = "delta"
 
 
-def _empty_copy(index: Index, path: str, **changes) -> Index:
-    if manifests.versions(index.spark, path):
+def _empty_copy(index: Index, path: str, options: Options = None, **changes) -> Index:
+    store = Store.connect(index.spark, path, options)
+    if manifests.versions(store, path):
         raise FileExistsError(f"{path} already holds an index")
-    return replace(index, path=str(path), version=0, shards={}, **changes)
+    return replace(index, store=store, path=str(path), version=0, shards={}, **changes)
+
+
+def _copy_rows(index: Index, copy: Index) -> dict[str, Shard]:
+    return copy.write_segment(index.latest().withColumn("key_delta", live_count()), index.row_count)
 
 
 def save_copy(index: Index, path: str, *, compressed: bool | None = None) -> Index:
@@ -33,8 +42,39 @@ def save_copy(index: Index, path: str, *, compressed: bool | None = None) -> Ind
     if compressed is not None:
         settings = replace(settings, compressed=compressed)
     copy = _empty_copy(index, path, settings=settings)
-    rows = index.latest().withColumn("key_delta", live_count())
-    return copy.commit(copy.write_segment(rows, index.key_count), state=index.state).reopen()
+    return copy.commit(_copy_rows(index, copy), state=index.state).reopen()
+
+
+def relocate_index(index: Index, uri: str, options: Options = None) -> Index:
+    """Carry an index over to a storage URI, where it goes on serving and taking edits.
+
+    The copy keeps every token, ciphertext and mark of a removal, the settings, the version number
+    and the progress of any feed. It is read back in full and compared with the original before its
+    manifest is written, so an interrupted copy never opens, and running again completes it.
+
+    The original is left as it is. Later sessions open the copy with the same connection
+    ``options``, which are stored nowhere.
+    """
+    options = options or {}
+    try:
+        copy = replace(_empty_copy(index, uri, options), version=max(index.version - 1, 0))
+    except FileExistsError:
+        there = replace(index, store=Store.connect(index.spark, uri, options), path=uri).at(None)
+        if any(getattr(there, n) != getattr(index, n) for n in ("state", "settings", "read_only")):
+            raise
+        return there
+    written = replace(copy, shards=_copy_rows(index, copy))
+    found, wanted = in_parallel(index.spark, lambda: _checksums(written), lambda: _checksums(index))
+    if found != wanted or written.key_count != index.key_count:
+        raise OSError(f"the copy in {uri} differs from {index.path}")
+    return copy.commit(written.shards, state=index.state).reopen()
+
+
+def _checksums(index: Index) -> set[tuple]:
+    """For each shard, of 65,536 at most: its deciding rows, and the sum of their hashes."""
+    row_hash = F.xxhash64("token", *VALUE_COLUMNS, *map(F.isnull, VALUE_COLUMNS))
+    sums = index.latest().groupBy("bucket").agg(F.count("*"), F.sum(row_hash.cast("decimal(20)")))
+    return set(sums.collect())
 
 
 def export_index(
@@ -44,6 +84,7 @@ def export_index(
     token_bits: int | None = None,
     prefix_len: int | None = None,
     buckets: Iterable[str] | None = None,
+    options: Options = None,
 ) -> Index:
     """Publish a read-only copy that a receiver may hold.
 
@@ -55,6 +96,7 @@ def export_index(
         prefix_len: Name the copy's shards by another number of digits than the index does.
         buckets: Copy only these shards of a token-routed index. That saves a receiver with few
             items most of the transfer, and tells the sender those tokens' first digits.
+        options: Connection options, if ``path`` is a URI that needs any.
     """
     key_count = index.key_count
     settings = replace(index.settings, routing="token")
@@ -76,6 +118,7 @@ def export_index(
     export = _empty_copy(
         index,
         path,
+        options,
         settings=settings,
         read_only=True,
         progress={},
@@ -115,13 +158,18 @@ def _unshared_rows(index: Index, other: Index) -> DataFrame:
 
 def _side_by_side(old: Index, new: Index) -> DataFrame:
     """Each ``token`` that may differ, with its row ``before`` and ``after``, or null for none."""
+    sides = (old, "before"), (new, "after")
     if old.path == new.path and old.settings == new.settings:
         touched = _unshared_rows(new, old).union(_unshared_rows(old, new)).distinct()
-        before = old.with_stored(touched).withColumnRenamed("stored", "before")
-        return new.with_stored(before).withColumnRenamed("stored", "after")
+        touched = materialize(touched, "touched")
+        before, after = (
+            with_stored(touched, index, ["label_ct", "removed"]).withColumnRenamed("stored", name)
+            for index, name in sides
+        )
+        return before.join(after, "token")
     before, after = (
         index.latest().selectExpr("token", f"struct(label_ct, removed) AS {name}")
-        for index, name in ((old, "before"), (new, "after"))
+        for index, name in sides
     )
     return before.join(after, "token", "full_outer")
 
@@ -145,27 +193,36 @@ def changes_between(old: Index, new: Index) -> DataFrame:
     return changes.where("action IS NOT NULL")
 
 
-def write_delta(old: Index, new: Index, path: str) -> DataFrame:
-    """Publish `changes_between` two states, so holders of the old export need not refetch it."""
+def write_delta(old: Index, new: Index, path: str, number: int = 1) -> DataFrame:
+    """Publish `changes_between` two states, so holders of the old export need not refetch it.
+
+    One folder can hold a whole feed of deltas, each under its own ``number``.
+    """
     if old.coverage is not None or new.coverage is not None:
         raise ValueError("a delta is taken between whole indexes, not partial exports")
-    segment = manifests.segment_name(1)
+    segment = manifests.segment_name(number)
     delta = write_table(changes_between(old, new).drop("old_ct"), f"{path}/{segment}")
     manifests.commit(
         old.spark,
         path,
         _DELTA_KIND,
-        1,
+        number,
         segment=segment,
         row_count=delta.count(),
         key_id=new.key_id,
         token_bits=new.settings.token_bits,
         from_state=old.state,
         to_state=new.state,
+        to_version=new.version,
     )
     return delta
 
 
+def describe_delta(spark: SparkSession, path: str, number: int | None = None) -> dict[str, Any]:
+    """The manifest of a published delta, by default of the folder's newest."""
+    return manifests.read(spark, path, _DELTA_KIND, number)
+
+
 def offer_delta(export: Index, delta_path: str) -> tuple[Index, str | None]:
     """Receiver: apply a delta if it is next in sequence, or else say why it was refused."""
     try:
@@ -175,11 +232,11 @@ def offer_delta(export: Index, delta_path: str) -> tuple[Index, str | None]:
     return updated, "the delta is already applied" if updated is export else None
 
 
-def apply_delta(export: Index, delta_path: str) -> Index:
+def apply_delta(export: Index, delta_path: str, number: int | None = None) -> Index:
     """Receiver: bring an export up to date. A delta that is already applied changes nothing."""
     if not export.read_only or export.settings.routing != "token":
         raise ValueError(f"{export.path} is not a token-routed export")
-    delta = manifests.read(export.spark, delta_path, _DELTA_KIND)
+    delta = describe_delta(export.spark, delta_path, number)
     if delta["key_id"] != export.key_id:
         raise WrongSecretError("the delta belongs to an index under another secret")
     if delta["token_bits"] < export.settings.token_bits:
@@ -200,4 +257,5 @@ def apply_delta(export: Index, delta_path: str) -> Index:
     patch = export.write_segment(rows, delta["row_count"])
     if export.coverage is not None:
         patch = {bucket: patch[bucket] for bucket in export.coverage if bucket in patch}
-    return compact_overdue(export.commit_patch(patch, state=delta["to_state"]))
+    progress = {str(delta_path): delta["version"]}
+    return compact_overdue(export.commit_patch(patch, state=delta["to_state"], progress=progress))

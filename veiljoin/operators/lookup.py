@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from veiljoin.errors import MissingItemsError, WrongModeError
 from veiljoin.functions.labels import decrypt_label, label_text
 from veiljoin.operators.export import changes_between
+from veiljoin.operators.joins import with_stored
 from veiljoin.operators.records import has_item, with_standard_types
 from veiljoin.operators.skew import salted_join
 from veiljoin.operators.tokens import refuse_stale, token_table
@@ -42,7 +43,7 @@ def look_up(
     """
     if not allow_stale:
         refuse_stale(tokens, index.key_id)
-    joined = index.with_stored(index.addressed(tokens))
+    joined = with_stored(index.addressed(tokens), index, ["label_ct", "removed"])
     answers = joined.selectExpr("*", "stored.label_ct", "stored.removed <=> false AS found")
     return _opened(answers.drop("stored"), index, binary)
 
@@ -127,3 +128,14 @@ def contents(index: Index, *, binary: bool = False, with_removals: bool = False)
     """
     entries = index.latest() if with_removals else index.entries()
     return _opened(trace_items(index, entries), index, binary)
+
+
+def trace_states(index: Index, old: Index, new: Index) -> DataFrame:
+    """Sender: ``item``, ``state`` and any new ``label`` of each entry in either of two copies.
+
+    The state is ``added``, ``removed``, ``rewritten`` or ``kept``. Items come from the ledger.
+    """
+    states = changes_between(old, new).selectExpr("token", "action AS state")
+    entries = states.join(new.entries().select("token", "label_ct"), "token", "full_outer")
+    opened = _opened(trace_items(index, entries.fillna({"state": "kept"})), index, binary=False)
+    return opened.select("item", *opened.drop("item").columns)

@@ -1,7 +1,7 @@
 """Editing a stored index without its source records.
 
 An edit tokenizes only the items it names, looks those tokens up, and writes the rows that change
-something as one new segment. Everything else keeps its bytes.
+something as one new segment. Everything else keeps its bytes, and no stored label is even read.
 """
 
 from __future__ import annotations
@@ -15,9 +15,17 @@ from pyspark.sql import functions as F
 
 from veiljoin.errors import MissingItemsError
 from veiljoin.operators.build import accept_records, check_mode, encrypt_writes, tokenize_writes
+from veiljoin.operators.joins import with_stored
 from veiljoin.operators.records import REMOVE, change_reject_reason, screen, with_items
 from veiljoin.storage import paths
-from veiljoin.storage.index import Index, Shard, count_rows, deciding_rows, live_count
+from veiljoin.storage.index import (
+    PRIVATE_COLUMNS,
+    Index,
+    Shard,
+    count_rows,
+    deciding_rows,
+    live_count,
+)
 
 # A shard with more segments than this is compacted. Its oldest, largest segment is rewritten
 # only once the newer ones have grown to this share of it.
@@ -115,7 +123,7 @@ def apply_edits(
     else:
         takes_effect = f"if(removed, held, {index.settings.labeled} OR NOT held)"
     effective = (
-        index.with_stored(edits)
+        with_stored(edits, index, ["removed", *PRIVATE_COLUMNS] if ordered else ["removed"])
         .withColumn("held", F.expr("stored.removed <=> false"))
         .where(takes_effect)
         .withColumn("key_delta", F.expr("CAST(NOT removed AS INT) - CAST(held AS INT)"))
@@ -160,7 +168,7 @@ def unused_folders(index: Index) -> list[str]:
     The library never deletes them, because only the owner knows when their last reader is gone.
     """
     used = {f"segment={name}" for shard in index.shards.values() for name in shard.segments}
-    present = paths.list_names(index.spark, f"{index.path}/data")
+    present = paths.list_names(index.store, f"{index.path}/data")
     return [f"{index.path}/data/{name}" for name in present if name not in used]
 
 

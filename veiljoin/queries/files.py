@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from veiljoin.queries.tables import load, quarantine
 from veiljoin.sources import formats
 from veiljoin.sources.generator import TrialSets, read_trial_sets, write_trial_sets
-from veiljoin.sources.npy import read_npy_vectors, write_npy
+from veiljoin.sources.npy_vectors import read_npy_vectors, write_npy
 from veiljoin.storage.scratch import scratch_path
 
 PARQUET_FILES = 8

@@ -1,26 +1,20 @@
-"""Whole files as rows, and formats that a caller decodes with a reader of their own."""
+"""Whole files as rows, and rows as whole files."""
 
 from __future__ import annotations
 
-import io
 import os
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import islice
-from typing import Any
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from veiljoin.session import tuned
+from veiljoin.sources.file_access import FileAccess
 from veiljoin.storage import paths
 
 Paths = str | os.PathLike | Sequence[str | os.PathLike]
-_ROWS_PER_BATCH = 10_000
 
 
 def path_list(locations: Paths) -> list[str]:
@@ -39,30 +33,6 @@ def read_files(spark: SparkSession, locations: Paths, **options: str) -> DataFra
     )
 
 
-def read_custom(
-    spark: SparkSession,
-    locations: Paths,
-    reader: Callable[..., Iterable[Sequence[Any]]],
-    schema: StructType | str,
-    **options: Any,
-) -> DataFrame:
-    """Decode files in parallel with ``reader(stream, **options)``, which yields tuples."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    row_type = pa.struct(to_arrow_schema(struct))
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (
-            tuple(row)
-            for batch in batches
-            for content in batch.column("content")
-            for row in reader(io.BytesIO(content.as_py()), **options)
-        )
-        while chunk := list(islice(rows, _ROWS_PER_BATCH)):
-            yield pa.RecordBatch.from_struct_array(pa.array(chunk, row_type))
-
-    return read_files(spark, locations).select("content").mapInArrow(decode, struct)
-
-
 def file_writer(spark: SparkSession, folder: str) -> Callable[[str, bytes | pa.Buffer], None]:
     """Make a new folder, and return a function ``write(name, content)`` for tasks to call.
 
@@ -72,12 +42,12 @@ def file_writer(spark: SparkSession, folder: str) -> Callable[[str, bytes | pa.B
     if paths.exists(spark, folder):
         raise FileExistsError(folder)
     paths.make_folder(spark, folder)
-    uri = paths.arrow_uri(spark, folder)
+    access, folder = FileAccess(), paths.qualified(spark, folder)
 
     def write(name: str, content: bytes | pa.Buffer) -> None:
         if not name or "/" in name or name.startswith((".", "_")):
             raise ValueError(f"{name!r} is no plain file name")
-        target, root = pyarrow.fs.FileSystem.from_uri(uri)
+        target, root = access.locate(folder)
         pending = f"{root}/_pending-{uuid.uuid4().hex}"
         with target.open_output_stream(pending, compression=None) as stream:
             stream.write(content)
@@ -87,9 +57,14 @@ def file_writer(spark: SparkSession, folder: str) -> Callable[[str, bytes | pa.B
 
 
 def write_files(files: DataFrame, folder: str) -> int:
-    """Write each row's ``content`` under its unique ``name`` in a new folder; returns how many."""
-    spark = files.sparkSession
-    write = file_writer(spark, folder)
+    """Write each row's ``content`` under its unique ``name`` in a new folder; returns how many.
+
+    The folder appears only once all files are in it, so a failed job can be run again.
+    """
+    spark, pending = files.sparkSession, paths.pending_sibling(folder)
+    if paths.exists(spark, folder):
+        raise FileExistsError(folder)
+    write = file_writer(spark, pending)
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,5 +75,6 @@ def write_files(files: DataFrame, folder: str) -> int:
     with tuned(spark):
         stored = files.select("name", "content").mapInArrow(store, "files long")
         file_count = stored.agg(F.sum("files")).first()[0] or 0
-    paths.create_text(spark, f"{folder}/_SUCCESS", "")
+    paths.create_text(spark, f"{pending}/_SUCCESS", "")
+    paths.move(spark, pending, folder)
     return file_count

@@ -8,7 +8,8 @@ from pyspark.sql.types import StructType
 
 from veiljoin.session import tuned
 from veiljoin.sources.files import Paths, path_list, read_files
-from veiljoin.sources.npy import read_npy, write_npy
+from veiljoin.sources.npy import read_npy
+from veiljoin.sources.npy_vectors import write_npy
 from veiljoin.sources.text import read_text
 from veiljoin.storage import paths
 

@@ -1,60 +1,96 @@
 """NumPy's NPY files as tables, one row per index of an array's first dimension.
 
-Only the header and the raw numbers are read, so nothing embedded in a file is ever run.
+Only the header and the raw numbers are read, so nothing embedded in a file is ever run. The header
+says where each row lies, so several tasks can share one large array.
 """
 
+from __future__ import annotations
+
 import io
-import math
 from collections.abc import Iterator
-from fnmatch import fnmatchcase
+from dataclasses import dataclass
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
 from numpy.lib import format as npy_format
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
-from veiljoin.operators.records import screen
-from veiljoin.operators.skew import salted_join
-from veiljoin.sources.files import Paths, path_list, read_files, write_files
-from veiljoin.storage import paths
-from veiljoin.storage.tables import materialize, set_aside, small_table
+from veiljoin.sources.files import Paths
+from veiljoin.sources.spans import FileFormat, Span, read_exactly, read_format
+from veiljoin.storage.tables import set_aside
 
 ELEMENT_TYPES = {"int": np.int32, "bigint": np.int64, "float": np.float32, "double": np.float64}
-VALUES_PER_FILE = 4_000_000
-_VALUES_SUFFIX = ".values.npy"
-_IDS_SUFFIX = ".ids.npy"
-
-
-def _dtype(element: str) -> np.dtype:
+VALUES_PER_BATCH = 500_000
+_ROWS_PER_BATCH = 50_000
+# NumPy itself refuses a header of more than 10,000 bytes.
+_MAX_HEADER_BYTES = 1 << 14
+_HEADER_READERS = {
+    (1, 0): npy_format.read_array_header_1_0,
+    (2, 0): npy_format.read_array_header_2_0,
+    (3, 0): npy_format.read_array_header_2_0,
+}
+
+
+def element_type(element: str) -> np.dtype:
     if element not in ELEMENT_TYPES:
         raise ValueError(f"NPY elements must be one of {sorted(ELEMENT_TYPES)}, not {element}")
     return np.dtype(ELEMENT_TYPES[element])
 
 
-def _matrix(content: bytes, wanted: np.dtype) -> np.ndarray:
-    """A file's array as rows and columns. The `ValueError` for any other file names the reason."""
-    stream = io.BytesIO(content)
-    try:
-        readers = {
-            (1, 0): npy_format.read_array_header_1_0,
-            (2, 0): npy_format.read_array_header_2_0,
-            (3, 0): npy_format.read_array_header_2_0,
-        }
-        shape, column_major, dtype = readers[npy_format.read_magic(stream)](stream)
-    except Exception:
-        raise ValueError("bad_header") from None
-    if dtype.kind != wanted.kind or dtype.itemsize > wanted.itemsize:
-        raise ValueError("wrong_element_type")
-    if len(shape) not in (1, 2) or min(shape) < 0:
-        raise ValueError("wrong_shape")
-    count = math.prod(shape)
-    if len(content) - stream.tell() < count * dtype.itemsize:
-        raise ValueError("truncated")
-    values = np.frombuffer(content, dtype, count, stream.tell())
-    return values.reshape((*shape, 1)[:2], order="F" if column_major else "C")
+@dataclass(frozen=True)
+class StoredMatrix:
+    """An open file's array as ``rows`` of ``width`` values, which are read when asked for."""
+
+    stream: BinaryIO
+    offset: int
+    rows: int
+    width: int
+    column_major: bool
+    stored: np.dtype
+    wanted: np.dtype
+
+    @classmethod
+    def open(cls, stream: BinaryIO, wanted: np.dtype) -> StoredMatrix:
+        """Check a file's header and length. The `ValueError` for a bad one names the reason."""
+        if not (head := io.BytesIO(stream.read(_MAX_HEADER_BYTES))).getvalue():
+            raise ValueError("empty")
+        try:
+            shape, column_major, stored = _HEADER_READERS[npy_format.read_magic(head)](head)
+        except Exception:
+            raise ValueError("bad_header") from None
+        if stored.kind != wanted.kind or stored.itemsize > wanted.itemsize:
+            raise ValueError("wrong_element_type")
+        if len(shape) not in (1, 2) or min(shape) < 0:
+            raise ValueError("wrong_shape")
+        rows, width = (*shape, 1)[:2]
+        if stream.seek(0, io.SEEK_END) < head.tell() + rows * width * stored.itemsize:
+            raise ValueError("truncated")
+        return cls(stream, head.tell(), rows, width, column_major, stored, wanted)
+
+    def batches_of(self, span: Span) -> Iterator[range]:
+        """The same share of the rows as the span has of the bytes, in runs of bounded size."""
+        first, after = (self.rows * at // span.size for at in (span.start, span.end))
+        step = min(VALUES_PER_BATCH // max(self.width, 1) + 1, _ROWS_PER_BATCH)
+        return (range(at, min(at + step, after)) for at in range(first, after, step))
+
+    def read(self, rows: range) -> pa.ListArray:
+        if not self.column_major:
+            flat = self._values(rows.start * self.width, len(rows) * self.width)
+        elif len(rows) == self.rows:
+            flat = self._values(0, self.rows * self.width).reshape(self.width, self.rows).T.ravel()
+        else:
+            starts = range(rows.start, self.rows * self.width, self.rows)
+            flat = np.array([self._values(start, len(rows)) for start in starts]).T.ravel()
+        offsets = pa.array(np.arange(len(rows) + 1) * self.width, pa.int32())
+        return pa.ListArray.from_arrays(offsets, flat.astype(self.wanted))
+
+    def _values(self, first: int, count: int) -> np.ndarray:
+        size = self.stored.itemsize
+        content = read_exactly(self.stream, self.offset + first * size, count * size)
+        return np.frombuffer(content, self.stored)
 
 
 def read_npy(
@@ -63,127 +99,37 @@ def read_npy(
     element: str = "bigint",
     *,
     unreadable_path: str | None = None,
-    **options: str,
+    file_system: FileSystem | None = None,
+    pattern: str = "*",
+    via_hadoop: bool = False,
 ) -> DataFrame:
-    """``file``, ``row_no`` and ``values`` from one- and two-dimensional arrays.
+    """``file``, ``row_no`` and ``values`` from one- and two-dimensional arrays of any size.
 
     Any byte order, memory order and width is read if it fits ``element`` without loss. Other
-    files give no rows, and are listed at ``unreadable_path`` with the reason.
+    files, cut ones included, give no rows in any task, and are listed at ``unreadable_path`` with
+    the reason. For the last three arguments, see `FileFormat` and `read_format`.
     """
-    wanted = _dtype(element)
-    columns = pa.schema(
-        {
-            "file": pa.string(),
-            "row_no": pa.int64(),
-            "values": pa.list_(pa.from_numpy_dtype(wanted)),
-            "reject_reason": pa.string(),
-        }
-    )
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for file, content in zip(batch.column("file"), batch.column("content")):
-                try:
-                    matrix = _matrix(content.as_py(), wanted)
-                except ValueError as error:
-                    yield pa.record_batch([[file.as_py()], [None], [None], [str(error)]], columns)
-                    continue
-                rows, width = matrix.shape
-                offsets = pa.array(np.arange(rows + 1) * width, pa.int32())
-                values = pa.ListArray.from_arrays(offsets, matrix.astype(wanted).ravel())
-                names, no_reason = pa.repeat(file, rows), pa.nulls(rows, pa.string())
-                yield pa.record_batch([names, np.arange(rows), values, no_reason], columns)
-
-    files = read_files(spark, locations, **options).select("file", "content")
-    decoded = files.mapInArrow(decode, from_arrow_schema(columns))
+    wanted = element_type(element)
+
+    def decode(stream: BinaryIO, span: Span) -> Iterator[pa.RecordBatch]:
+        try:
+            matrix = StoredMatrix.open(stream, wanted)
+        except ValueError:
+            return
+        for rows in matrix.batches_of(span):
+            file, row_no = pa.repeat(span.file, len(rows)), np.arange(rows.start, rows.stop)
+            yield pa.record_batch({"file": file, "row_no": row_no, "values": matrix.read(rows)})
+
+    def inspect(stream: BinaryIO, span: Span) -> Iterator[pa.RecordBatch]:
+        try:
+            StoredMatrix.open(stream, wanted)
+        except ValueError as error:
+            yield pa.record_batch({"file": [span.file], "reject_reason": [str(error)]})
+
     if unreadable_path is not None:
-        decoded = materialize(decoded, "arrays")
-        unreadable = decoded.where("reject_reason IS NOT NULL").select("file", "reject_reason")
-        empty = _empty_files(spark, locations, options.get("pathGlobFilter", "*"))
-        set_aside(unreadable.union(empty), unreadable_path)
-    return decoded.where("reject_reason IS NULL").drop("reject_reason")
-
-
-def _empty_files(spark: SparkSession, locations: Paths, pattern: str) -> DataFrame:
-    """A scan passes over empty files, so tasks look for them in the listing of each location."""
-
-    def is_wanted(name: str) -> bool:
-        return fnmatchcase(name, pattern) and not name.startswith((".", "_"))
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for location in (row for batch in batches for row in batch.to_pylist()):
-            file_system, root = pyarrow.fs.FileSystem.from_uri(location["uri"])
-            found = [file_system.get_file_info(root)]
-            if not found[0].is_file:
-                found = file_system.get_file_info(pyarrow.fs.FileSelector(root, True, True))
-            empty = [
-                location["path"] + info.path.removeprefix(root)
-                for info in found
-                if info.size == 0 and is_wanted(info.base_name)
-            ]
-            yield pa.record_batch({"file": pa.array(empty, pa.string())})
-
-    roots = [(path.rstrip("/"), paths.arrow_uri(spark, path)) for path in path_list(locations)]
-    listed = small_table(spark, roots, "path string, uri string").mapInArrow(find, "file string")
-    return listed.withColumn("reject_reason", F.lit("empty"))
-
-
-def write_npy(
-    rows: DataFrame,
-    path: str,
-    id_column: str,
-    vector_column: str,
-    *,
-    file_count: int | None = None,
-    rejected_path: str | None = None,
-) -> None:
-    """Write an array column as matrices, each with a second file of its rows' integer ids.
-
-    Vectors of one length are hashed by id into ``file_count`` matrices, by default as many as it
-    takes for each to fit in a task's memory; fewer than that are refused. Null, empty and gappy
-    vectors cannot be written and go to ``rejected_path``.
-    """
-    wanted = _dtype(rows.schema[vector_column].dataType.elementType.simpleString())
-    vector = F.col(vector_column)
-    reason = (
-        F.when(F.isnull(id_column), "null_id")
-        .when(vector.isNull(), "null_vector")
-        .when(F.size(vector) == 0, "empty_vector")
-        .when(F.exists(vector, F.isnull), "null_element")
-    )
-    vectors = screen(rows, reason, rejected_path).select(
-        F.col(id_column).cast("long").alias("id"), vector.alias("vector"), F.size(vector).alias("n")
-    )
-    plan = vectors.groupBy("n").agg(F.expr(f"ceil(sum(n) / {VALUES_PER_FILE}) AS files"))
-    if file_count is not None:
-        if (needed := plan.agg(F.max("files")).first()[0] or 1) > file_count:
-            raise ValueError(f"the vectors need at least {needed} files to fit in memory")
-        plan = plan.withColumn("files", F.lit(file_count))
-    placed = salted_join(vectors, plan, ["n"]).selectExpr(
-        "id", "vector", "format_string('len%d-%05d', n, pmod(xxhash64(id), files)) AS stem"
-    )
-
-    def encode(group: pa.Table) -> pa.Table:
-        group = group.sort_by("id")
-        flat = group["vector"].combine_chunks().flatten().to_numpy().astype(wanted)
-        arrays = {_VALUES_SUFFIX: flat.reshape(len(group), -1), _IDS_SUFFIX: group["id"].to_numpy()}
-        contents = []
-        for array in arrays.values():
-            buffer = io.BytesIO()
-            np.save(buffer, array, allow_pickle=False)
-            contents.append(buffer.getvalue())
-        stem = group["stem"][0].as_py()
-        return pa.table({"name": [stem + suffix for suffix in arrays], "content": contents})
-
-    write_files(placed.groupBy("stem").applyInArrow(encode, "name string, content binary"), path)
-
-
-def read_npy_vectors(spark: SparkSession, path: str, element: str = "float") -> DataFrame:
-    """``id`` and ``values`` of the vectors that `write_npy` stored."""
-
-    def side(suffix: str, of: str) -> DataFrame:
-        rows = read_npy(spark, path, of, pathGlobFilter=f"*{suffix}")
-        return rows.withColumn("file", F.expr(f"left(file, length(file) - {len(suffix)})"))
-
-    ids = side(_IDS_SUFFIX, "bigint").selectExpr("file", "row_no", "values[0] AS id")
-    return ids.join(side(_VALUES_SUFFIX, element), ["file", "row_no"]).select("id", "values")
+        schema = StructType.fromDDL("file string, reject_reason string")
+        headers = FileFormat(inspect, schema, False, file_system)
+        set_aside(read_format(spark, headers, locations, pattern, via_hadoop), unreadable_path)
+    schema = StructType.fromDDL(f"file string, row_no long, values array<{element}>")
+    arrays = FileFormat(decode, schema, True, file_system)
+    return read_format(spark, arrays, locations, pattern, via_hadoop)

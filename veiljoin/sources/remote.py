@@ -2,51 +2,14 @@
 
 from __future__ import annotations
 
-from urllib.parse import urlsplit
-
 from pyspark.sql import DataFrame, SparkSession
 
 from veiljoin.sources import formats
-
-# Plain option names, and the Hadoop connector settings that they stand for, by URI scheme.
-_AZURE = {"account_key": "fs.azure.account.key.{host}"}
-STORE_OPTIONS = {
-    "s3a": {
-        "region": "fs.s3a.endpoint.region",
-        "endpoint": "fs.s3a.endpoint",
-        "access_key": "fs.s3a.access.key",
-        "secret_key": "fs.s3a.secret.key",
-    },
-    "gs": {"project": "fs.gs.project.id", "key_file": "fs.gs.auth.service.account.json.keyfile"},
-    "abfs": _AZURE,
-    "abfss": _AZURE,
-}
-
-
-def connection_settings(uri: str, options: dict[str, str]) -> dict[str, str]:
-    """Translate options into Hadoop settings. Names with a dot are passed on as they are."""
-    location = urlsplit(uri)
-    if not location.scheme:
-        raise ValueError("a storage URI starts with a scheme, such as s3a:// or hdfs://")
-    if location.password:
-        raise ValueError("a URI shows up in plans and logs; pass credentials as options instead")
-    known = STORE_OPTIONS.get(location.scheme, {})
-    settings = {}
-    for name, value in options.items():
-        if "." not in name and name not in known:
-            raise ValueError(f"{location.scheme} has no option {name!r}; it has {sorted(known)}")
-        settings[known[name].format(host=location.hostname) if name in known else name] = value
-    if settings:
-        # Hadoop caches one client per store, which would keep the first caller's credentials.
-        settings[f"fs.{location.scheme}.impl.disable.cache"] = "true"
-    return settings
+from veiljoin.storage.stores import Options, connection_settings
 
 
 def read_remote(
-    spark: SparkSession,
-    uri: str,
-    options: dict[str, str] | None = None,
-    file_format: str = "parquet",
+    spark: SparkSession, uri: str, options: Options = None, file_format: str = "parquet"
 ) -> DataFrame:
     """Read a table from HDFS or an object store whose connector is on Spark's class path.
 

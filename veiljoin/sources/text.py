@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from urllib.parse import unquote
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from veiljoin.session import tuned
-from veiljoin.sources.files import Paths, path_list
-from veiljoin.storage.tables import materialize
+from veiljoin.sources.file_access import FileAccess, arrow_can_open
+from veiljoin.sources.files import Paths, path_list, read_files
+from veiljoin.storage import paths
+from veiljoin.storage.tables import materialize, materialize_counted
 
 _PLACES = {
     "split": "_metadata.file_block_start",
@@ -18,7 +23,10 @@ _PLACES = {
     "bytes": "octet_length(value) + 1",
     "file_bytes": "_metadata.file_size",
 }
-_RESTORED = "IF(lost_mark AND counter = first, '\ufeff' || line, line)"
+_MARK = "\ufeff"
+_RESTORED = f"IF(lost_mark AND counter = first, '{_MARK}' || line, line)"
+# The file endings that Spark and Arrow both unpack, and Arrow's names for their codecs.
+_CODECS = {"gz": "gzip", "gzip": "gzip", "bz2": "bz2", "zst": "zstd", "zstd": "zstd"}
 _COMPRESSED = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
 
 
@@ -70,14 +78,52 @@ def _splits(placed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def read_text(spark: SparkSession, locations: Paths, folder_columns: str = "") -> DataFrame:
-    """Like `read_lines`, but a U+FEFF at the start of a file is text like any other."""
+def read_text(
+    spark: SparkSession, locations: Paths, folder_columns: str = "", *, via_hadoop: bool = False
+) -> DataFrame:
+    """Like `read_lines`, but a U+FEFF at the start of a file is text like any other.
+
+    Tasks find the marked files by their first three bytes, and the text is then scanned once. With
+    ``via_hadoop``, and on a store that only Hadoop knows, finding them takes a scan of its own.
+    """
     placed = read_lines(spark, locations, folder_columns, placed=True)
-    if _splits(placed).where("lost_mark").isEmpty():
+    names = (paths.qualified(spark, location) for location in path_list(locations))
+    if via_hadoop or not all(map(arrow_can_open, names)):
+        marked = _splits(placed).where("lost_mark").select("file")
+    else:
+        files = read_files(spark, locations).select(F.col("_metadata.file_path").alias("file"))
+        marked = files.where(F.arrow_udf(_starts_with_mark, "boolean").asNondeterministic()("file"))
+    marked, marked_count = materialize_counted(marked.withColumn("marked", F.lit(True)), "marked")
+    if not marked_count:
         return placed.drop(*_PLACES)
-    lines = materialize(placed, "lines")
-    marked = lines.join(_splits(lines).where("lost_mark"), ["file", "split"], "left")
-    return marked.withColumn("line", F.expr(_RESTORED)).select(*lines.columns).drop(*_PLACES)
+
+    begins_split = F.arrow_udf(_differs_from_previous, "boolean").asNondeterministic()
+    restored = F.expr(f"IF(marked AND split = 0 AND is_first, '{_MARK}' || line, line)")
+    return (
+        placed.withColumn("is_first", begins_split(F.xxhash64("file", "split")))
+        .join(marked, "file", "left")
+        .withColumn("line", restored)
+        .select(*placed.drop(*_PLACES).columns)
+    )
+
+
+def _starts_with_mark(files: pa.Array) -> pa.Array:
+    access, mark = FileAccess(), _MARK.encode()
+
+    def head(file: str) -> bytes:
+        file_system, path = access.locate(unquote(file))
+        with file_system.open_input_stream(path, _CODECS.get(path.rpartition(".")[2])) as stream:
+            return stream.read(len(mark))
+
+    return pa.array([head(file) == mark for file in files.to_pylist()], pa.bool_())
+
+
+def _differs_from_previous(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Whether each number is its task's first or follows another; SQL would need a shuffle."""
+    previous = None
+    for numbers in (batch.to_numpy() for batch in batches if len(batch)):
+        yield pa.array(np.append(int(numbers[0]) != previous, numbers[1:] != numbers[:-1]))
+        previous = int(numbers[-1])
 
 
 def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:

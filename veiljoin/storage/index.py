@@ -1,58 +1,87 @@
 """The stored index: Parquet shards of tokens and encrypted labels, listed by a manifest.
 
     <index>/manifests/0000000003.json
-    <index>/data/segment=v0000000001-<id>/bucket=7f/part-....parquet
-    <index>/data/segment=v0000000001-<id>/_listing/files/part-....parquet
+    <index>/data/segment=v0000000001-<id>/bucket=7f/range=509/part-....parquet
 
 Each write adds one *segment* holding only the rows it changes, so an update costs what the
 change costs and not what the index weighs. A token's row in the newest segment decides, and a
 removal is a row marked ``removed``. The index holds no item, no clear label and no secret.
 
-The manifest has only counts per segment and shard. Each file holds one fixed range of tokens (see
-`veiljoin.storage.ranges`), and a segment lists its files in a table that only tasks read.
+The manifest has only counts per segment and shard. Each ``range`` folder has one file with one
+fixed range of tokens (see `veiljoin.storage.ranges`), so a token alone says where to look for it.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from veiljoin.errors import ReadOnlyIndexError, WrongSecretError
 from veiljoin.functions.digests import digest, lower_hex, prefix
 from veiljoin.secret import Secret
-from veiljoin.session import shuffle_partitions, tuned
+from veiljoin.session import tuned
 from veiljoin.settings import MAX_TOKEN_BITS, IndexSettings
 from veiljoin.storage import manifests, paths, ranges
-from veiljoin.storage.tables import small_table, write_table
+from veiljoin.storage.bucketed import MAX_BUCKETS, BucketedFolder
+from veiljoin.storage.stores import Options, Store
+from veiljoin.storage.tables import save_table, small_table
 
-VALUE_SCHEMA = "label_ct binary, removed boolean, seq long, change_id long"
-ROW_SCHEMA = f"token binary, {VALUE_SCHEMA}, key_delta int, segment string, bucket string"
-LISTING_SCHEMA = (
-    "segment string, bucket string, range_bits int, files array<struct<name: string, range: long>>"
-)
 VALUE_COLUMNS = ("label_ct", "removed", "seq", "change_id")
 PRIVATE_COLUMNS = ("seq", "change_id")
+# A copy of ``range`` inside the files of a large segment, since Spark buckets by no folder name.
+RANGE_KEY = "range_key"
+_FILE_SCHEMA = (
+    "token binary, label_ct binary, removed boolean, seq long, change_id long, key_delta int"
+)
+_FOLDER_SCHEMA = "bucket string, range long"
+_FOLDER_COLUMNS = ("bucket", "range")
 
 MIN_ROWS_PER_TASK = 500
 ROWS_PER_FILE = 1_000_000
-# Files are sorted by token, so a lookup of a few tokens reads one such row group for each.
+# Files are sorted by token, so a lookup of a few tokens reads about one page for each.
+ROWS_PER_PAGE = 4096
 ROW_GROUP_BYTES = 16 << 20
+# Up to this many files are looked for one by one, and more by a Spark job.
+MAX_FILES_CHECKED_SINGLY = 64
 
 _KIND = "index"
+_LAYOUT = 2
+# Whatever the session tolerates elsewhere, damage to an index must not read as absent items.
+_STRICT = {
+    "ignoreCorruptFiles": "false",
+    "ignoreMissingFiles": "false",
+    "parquet.page.verify-checksum.enabled": "true",
+}
 
 
 class Extent(NamedTuple):
-    """What one segment holds of one shard, and into how many token ranges that is cut."""
+    """What one segment holds of one shard.
+
+    Attributes:
+        range_bits: The shard is cut into ``2 ** range_bits`` token ranges.
+        empty: The ranges without a row, and so without a file. A large segment has none.
+        table_buckets: Into how many Spark buckets the segment's ranges are hashed, or 0.
+    """
 
     rows: int
-    files: int
     range_bits: int
+    empty: list[int]
+    table_buckets: int
+
+    @property
+    def files(self) -> int:
+        return (1 << self.range_bits) - len(self.empty)
+
+    @property
+    def page_bits(self) -> int:
+        """Like ``range_bits`` for ranges of about a page, or 0 if a file is no more than that."""
+        bits = min(ranges.bits_for(self.rows / ROWS_PER_PAGE), ranges.PLACE_BITS)
+        return bits if bits > self.range_bits else 0
 
 
 @dataclass(frozen=True)
@@ -79,6 +108,8 @@ class Index:
     """One version of a stored index. Writes return a new `Index` and leave this one readable.
 
     Attributes:
+        store: How ``path`` is reached. Any connection ``options`` that the index was opened with
+            serve all its reads and writes; see `veiljoin.storage.stores`.
         version: 0 until the first write is committed.
         key_id: The public name of the secret that the tokens were made under.
         read_only: An export: it answers receivers and refuses the sender's reads and edits.
@@ -90,7 +121,7 @@ class Index:
             `veiljoin.storage.ledger`. It is not recorded in the index.
     """
 
-    spark: SparkSession = field(repr=False)
+    store: Store = field(repr=False)
     path: str
     settings: IndexSettings
     key_id: str
@@ -112,11 +143,13 @@ class Index:
         settings: IndexSettings,
         *,
         ledger: str | None = None,
+        options: Options = None,
     ) -> Index:
         """An empty index that appears in ``path`` with its first write."""
-        if manifests.versions(spark, path):
+        store = Store.connect(spark, path, options)
+        if manifests.versions(store, path):
             raise FileExistsError(f"{path} already holds an index")
-        return cls(spark, str(path), settings, secret.key_id, ledger=ledger, _secret=secret)
+        return cls(store, str(path), settings, secret.key_id, ledger=ledger, _secret=secret)
 
     @classmethod
     def open(
@@ -127,15 +160,24 @@ class Index:
         *,
         version: int | None = None,
         ledger: str | None = None,
+        options: Options = None,
     ) -> Index:
         """Load a stored index. Without the secret it serves lookups by token and nothing else."""
-        stored = manifests.read(spark, path, _KIND, version)
+        return cls._load(Store.connect(spark, path, options), path, secret, version, ledger)
+
+    @classmethod
+    def _load(
+        cls, store: Store, path: str, secret: Secret | None, version: int | None, ledger: str | None
+    ) -> Index:
+        stored = manifests.read(store, path, _KIND, version)
+        if stored.pop("layout", None) != _LAYOUT:
+            raise ValueError(f"{path} was written in another layout and must be built again")
         if secret is not None and secret.key_id != stored["key_id"]:
             raise WrongSecretError(f"{path} was built under another secret")
         stored["settings"] = IndexSettings(**stored["settings"])
         stored["shards"] = {b: Shard.from_manifest(**s) for b, s in stored["shards"].items()}
         own_secret = None if stored["read_only"] else secret
-        return cls(spark, str(path), **stored, ledger=ledger, _secret=own_secret)
+        return cls(store, str(path), **stored, ledger=ledger, _secret=own_secret)
 
     @classmethod
     def open_or_new(
@@ -146,18 +188,27 @@ class Index:
         settings: IndexSettings,
         *,
         ledger: str | None = None,
+        options: Options = None,
     ) -> Index:
         """Load the index in ``path`` with its own settings, or start one with ``settings``."""
-        if manifests.versions(spark, path):
-            return cls.open(spark, path, secret, ledger=ledger)
-        return cls.new(spark, path, secret, settings, ledger=ledger)
+        if manifests.versions(Store.connect(spark, path, options), path):
+            return cls.open(spark, path, secret, ledger=ledger, options=options)
+        return cls.new(spark, path, secret, settings, ledger=ledger, options=options)
+
+    def at(self, version: int | None) -> Index:
+        """Another version of this index, or with None its newest. Version 0 is the empty start."""
+        if version == 0:
+            return replace(self, version=0, shards={}, progress={}, state=Index.state)
+        return self._load(self.store, self.path, self._secret, version, self.ledger)
 
     def reopen(self) -> Index:
         """The newest stored version, loaded afresh; a new index stays as it is until written."""
-        newest = manifests.newest_since(self.spark, self.path, self.version)
-        if not newest:
-            return self
-        return Index.open(self.spark, self.path, self._secret, version=newest, ledger=self.ledger)
+        newest = manifests.newest_since(self.store, self.path, self.version)
+        return self.at(newest) if newest else self
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.store.spark
 
     def under(self, secret: Secret) -> Index:
         """This index emptied and keyed to another secret; nothing is stored until a commit."""
@@ -194,100 +245,102 @@ class Index:
         """The deciding row of each token, removals included."""
         return deciding_rows(self.rows(self.shards), self.shards.values())
 
-    def with_stored(self, keys: DataFrame) -> DataFrame:
-        """Add ``stored`` to `addressed` keys: the values of the token's deciding row, or null.
-
-        The plan is the same for one key as for billions. Only the keys are shuffled, and only
-        files whose token range holds one are read. A lost file is an error, never a silent miss.
-        """
-        if self.coverage is not None:
-            asked = {bucket for (bucket,) in keys.select("bucket").distinct().collect()}
-            if not asked <= set(self.coverage):
-                raise LookupError(f"the partial export {self.path} lacks shards that are asked for")
-        values = StructType.fromDDL(VALUE_SCHEMA)
-        if not self.shards:
-            return keys.withColumn("stored", F.lit(None).cast(values))
-        enough = ranges.bits_for(2 * shuffle_partitions(self.spark) / 16**self.settings.prefix_len)
-        bits = max(enough, *(extent.range_bits for _, _, extent in extents(self.shards)))
-        segments = {bucket: tuple(shard.segments) for bucket, shard in self.shards.items()}
-        listings = self.listings({name for names in segments.values() for name in names})
-        data_uri = paths.arrow_uri(self.spark, f"{self.path}/data")
-        return ranges.join_ranges(keys, listings, segments, data_uri, values, self.settings, bits)
-
     def segment_folder(self, segment: str) -> str:
         return f"{self.path}/data/segment={segment}"
 
-    def listing_folder(self, segment: str) -> str:
-        return f"{self.segment_folder(segment)}/_listing/files"
+    def extent_folder(self, bucket: str, segment: str) -> str:
+        return f"{self.segment_folder(segment)}/bucket={bucket}"
 
     def folders(self, shards: Mapping[str, Shard]) -> list[str]:
-        return [f"{self.segment_folder(name)}/bucket={b}" for b, name, _ in extents(shards)]
-
-    def listings(self, segments: Iterable[str]) -> DataFrame:
-        """Per ``segment`` and ``bucket``: its ``files``, each with the token range it holds."""
-        if not (folders := [self.listing_folder(segment) for segment in sorted(segments)]):
-            return small_table(self.spark, [], LISTING_SCHEMA)
-        with tuned(self.spark):
-            return self.spark.read.schema(LISTING_SCHEMA).parquet(*folders)
+        return [self.extent_folder(bucket, segment) for bucket, segment, _ in extents(shards)]
 
     def rows(self, shards: Mapping[str, Shard]) -> DataFrame:
         """Every stored row of the given shards. A lost file is an error, never a silent miss."""
-        rows = self.read_rows(self.folders(shards))
-        # Only the length of Spark's own list of files is fetched.
-        if len(rows._jdf.inputFiles()) != sum(extent.files for _, _, extent in extents(shards)):
+        return self.read_complete(self.folders(shards), count_files(shards))
+
+    def bucketed_rows(self, segment: str, shards: Mapping[str, Shard]) -> DataFrame:
+        """Like `rows` for shards of one large segment, as a scan that is bucketed by range."""
+        self._require_files(self.folders(shards), count_files(shards))
+        _, _, extent = next(extents(shards))
+        schema = f"{_FILE_SCHEMA}, {RANGE_KEY} long, {_FOLDER_SCHEMA}"
+        rows = self._bucketed(segment, extent.table_buckets).read(self.store, schema, **_STRICT)
+        return rows.where(F.col("bucket").isin(*shards))
+
+    def read_complete(self, folders: list[str], file_count: int) -> DataFrame:
+        """Scan folders under this index, which must still have that many files."""
+        self._require_files(folders, file_count)
+        return self.read_rows(folders)
+
+    def read_rows(self, folders: list[str], **options: str) -> DataFrame:
+        """Scan folders under this index, whether or not the manifest lists them."""
+        return self._scan("parquet", _FILE_SCHEMA, folders, _STRICT | options)
+
+    def list_files(self, folders: list[str]) -> DataFrame:
+        """``segment``, ``bucket`` and ``range`` of each non-empty file, none of which is opened."""
+        schema = "path string, modificationTime timestamp, length long, content binary"
+        return self._scan("binaryFile", schema, folders, {}).select("segment", *_FOLDER_COLUMNS)
+
+    def _scan(self, kind: str, schema: str, folders: list[str], options: dict) -> DataFrame:
+        schema = f"{schema}, segment string, {_FOLDER_SCHEMA}"
+        if not folders:
+            return small_table(self.spark, [], schema)
+        options = {**self.store.settings, **options, "basePath": f"{self.path}/data"}
+        try:
+            with tuned(self.spark):
+                return self.spark.read.load(folders, kind, schema, **options)
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                raise FileNotFoundError(error.getMessageParameters()["path"]) from None
+            raise
+
+    def _require_files(self, folders: list[str], file_count: int) -> None:
+        """Spark's scans pass over a folder without a file and a file without a byte."""
+        if file_count <= MAX_FILES_CHECKED_SINGLY:
+            present = sum(paths.count_files(self.store, folder) for folder in folders)
+        else:
+            present = self.list_files(folders).count()
+        if present != file_count:
             raise FileNotFoundError(f"{self.path} no longer has the files that were written")
-        return rows
 
-    def read_rows(self, locations: list[str], **options: str) -> DataFrame:
-        """Scan folders under this index, whether or not the manifest lists them."""
-        if not locations:
-            return small_table(self.spark, [], ROW_SCHEMA)
-        reader = self.spark.read.schema(ROW_SCHEMA).options(basePath=f"{self.path}/data", **options)
-        with tuned(self.spark):
-            return reader.parquet(*locations)
+    def _bucketed(self, segment: str, buckets: int) -> BucketedFolder:
+        return BucketedFolder(self.segment_folder(segment), _FOLDER_COLUMNS, RANGE_KEY, buckets)
 
     def write_segment(self, rows: DataFrame, expected_rows: int) -> dict[str, Shard]:
         """Store rows, one per token, for the next version; returns what each bucket gained.
 
-        ``expected_rows`` sizes the files, as if every shard got its share. ``key_delta`` says how
-        a row changes its shard's key count. The counts are taken from the written files, and
-        readers see none of them before `commit`.
+        ``expected_rows`` sizes the files, as if every shard got its share. A segment of more than
+        one full file is also bucketed. ``key_delta`` says how a row changes its shard's key count.
+        The counts are taken from the written files, and readers see none of them before `commit`.
         """
         segment, settings = manifests.segment_name(self.version + 1), self.settings
         busy = min(self.spark.sparkContext.defaultParallelism, expected_rows // MIN_ROWS_PER_TASK)
         task_bits = ranges.bits_for(max(busy, expected_rows / ROWS_PER_FILE))
         range_bits = max(task_bits - 4 * settings.prefix_len, 0)
+        buckets = min(1 << task_bits, MAX_BUCKETS) if expected_rows > ROWS_PER_FILE else 0
 
         values = [c for c in VALUE_COLUMNS if not (self.read_only and c in PRIVATE_COLUMNS)]
         rows = rows.select("bucket", "token", *values, "key_delta")
         spread = ranges.spread_by_range(rows, settings, task_bits)
-        written = write_table(
-            spread.sortWithinPartitions("bucket", "token"),
-            self.segment_folder(segment),
-            partition_by=["bucket"],
-            compression="zstd" if settings.compressed else "none",
-            **{"parquet.block.size": str(ROW_GROUP_BYTES)},
-        )
-        return self._list_files(written, segment, range_bits)
-
-    def _list_files(self, written: DataFrame, segment: str, range_bits: int) -> dict[str, Shard]:
-        """Store a new segment's list of files, and learn its counts per bucket in the same job."""
-        file = F.struct(file_name(), ranges.token_range(self.settings, range_bits).alias("range"))
-        listing = written.groupBy("bucket").agg(
-            F.lit(segment).alias("segment"),
-            F.lit(range_bits).alias("range_bits"),
-            F.collect_set(file).alias("files"),
-            F.count("*").alias("rows"),
-            F.sum("key_delta").alias("keys"),
-        )
-        counts = Observation()
-        entry = F.struct("bucket", F.array("keys", "rows", F.size("files")))
-        per_bucket = F.to_json(F.map_from_entries(F.collect_list(entry)))
-        write_table(listing.observe(counts, per_bucket), self.listing_folder(segment))
-        (observed,) = counts.get.values()
+        spread = spread.withColumn("range", ranges.token_range(settings, range_bits))
+        options = {
+            "compression": "zstd" if settings.compressed else "none",
+            "maxRecordsPerFile": "0",
+            "parquet.block.size": str(ROW_GROUP_BYTES),
+            "parquet.page.row.count.limit": str(ROWS_PER_PAGE),
+        }
+        if buckets:
+            keyed = spread.withColumn(RANGE_KEY, F.col("range"))
+            self._bucketed(segment, buckets).write(keyed, self.store, "token", **options)
+        else:
+            ordered = spread.sortWithinPartitions(*_FOLDER_COLUMNS, "token")
+            options |= self.store.settings
+            save_table(ordered, self.segment_folder(segment), _FOLDER_COLUMNS, **options)
+
+        written = self.read_rows([self.segment_folder(segment)])
+        counts = _count_per_shard(written if task_bits else written.coalesce(1), range_bits)
         return {
-            bucket: Shard(keys, {segment: Extent(rows, files, range_bits)})
-            for bucket, (keys, rows, files) in json.loads(observed).items()
+            bucket: Shard(keys, {segment: Extent(row_count, range_bits, empty, buckets)})
+            for bucket, keys, row_count, empty in counts.collect()
         }
 
     def commit(self, shards: Mapping[str, Shard], **changes: Any) -> Index:
@@ -295,10 +348,11 @@ class Index:
         changes.setdefault("state", paths.unique_name())
         new = replace(self, version=self.version + 1, shards=dict(shards), **changes)
         manifests.commit(
-            self.spark,
+            self.store,
             self.path,
             _KIND,
             new.version,
+            layout=_LAYOUT,
             settings=asdict(new.settings),
             key_id=new.key_id,
             read_only=new.read_only,
@@ -334,8 +388,22 @@ def count_rows(shards: Mapping[str, Shard]) -> int:
     return sum(shard.row_count for shard in shards.values())
 
 
-def file_name() -> Column:
-    return F.col("_metadata.file_name").alias("name")
+def count_files(shards: Mapping[str, Shard]) -> int:
+    return sum(extent.files for _, _, extent in extents(shards))
+
+
+def only_segments(shards: Mapping[str, Shard], names: Collection[str]) -> dict[str, Shard]:
+    """What the shards have in the named segments; those with nothing there are left out."""
+    parts = {b: {n: e for n, e in s.segments.items() if n in names} for b, s in shards.items()}
+    return {bucket: Shard(segments=segments) for bucket, segments in parts.items() if segments}
+
+
+def _count_per_shard(written: DataFrame, range_bits: int) -> DataFrame:
+    """Per ``bucket`` of a segment: the change in its key count, its rows and its empty ranges."""
+    first = f"shiftleft(bigint(conv(bucket, 16, 10)), {range_bits})"
+    every_range = F.expr(f"sequence({first}, {first} + {(1 << range_bits) - 1})")
+    empty = F.array_except(every_range, F.collect_set("range"))
+    return written.groupBy("bucket").agg(F.sum("key_delta"), F.count("*"), empty)
 
 
 def live_count() -> Column:
@@ -345,7 +413,7 @@ def live_count() -> Column:
 
 def deciding_rows(rows: DataFrame, shards: Iterable[Shard]) -> DataFrame:
     """Keep each token's newest row. Shards of a single segment need no shuffle for that."""
-    if all(len(shard.segments) <= 1 for shard in shards):
-        return rows.select("bucket", "token", *VALUE_COLUMNS)
-    newest = [F.max_by(column, "segment").alias(column) for column in VALUE_COLUMNS]
-    return rows.groupBy("token").agg(F.max("bucket").alias("bucket"), *newest)
+    if any(len(shard.segments) > 1 for shard in shards):
+        newest = [F.max_by(column, "segment").alias(column) for column in VALUE_COLUMNS]
+        rows = rows.groupBy("token").agg(F.max("bucket").alias("bucket"), *newest)
+    return rows.select("bucket", "token", *VALUE_COLUMNS)

@@ -9,45 +9,52 @@ from __future__ import annotations
 import json
 from typing import Any
 
-from pyspark.sql import SparkSession
-
 from veiljoin.errors import StaleVersionError
 from veiljoin.storage import paths
+from veiljoin.storage.paths import Access
+
+
+def folder_of(table: str) -> str:
+    return f"{table}/manifests"
 
 
 def _manifest_path(folder: str, version: int) -> str:
-    return f"{folder}/manifests/{version:010d}.json"
+    return f"{folder_of(folder)}/{version:010d}.json"
 
 
-def versions(spark: SparkSession, folder: str) -> list[int]:
-    names = paths.list_names(spark, f"{folder}/manifests")
+def versions(access: Access, folder: str) -> list[int]:
+    names = paths.list_names(access, folder_of(folder))
     return [int(name.removesuffix(".json")) for name in names]
 
 
-def newest_since(spark: SparkSession, folder: str, version: int) -> int:
+def exists(access: Access, folder: str, version: int) -> bool:
+    return paths.exists(access, _manifest_path(folder, version))
+
+
+def newest_since(access: Access, folder: str, version: int) -> int:
     """Step forward from a known version, which spares listing a long history."""
-    while paths.exists(spark, _manifest_path(folder, version + 1)):
+    while exists(access, folder, version + 1):
         version += 1
     return version
 
 
-def read(spark: SparkSession, folder: str, kind: str, version: int | None = None) -> dict[str, Any]:
+def read(access: Access, folder: str, kind: str, version: int | None = None) -> dict[str, Any]:
     """The manifest of one version of a table of the given kind, by default the newest."""
     if version is None:
-        version = max(versions(spark, folder), default=None)
+        version = max(versions(access, folder), default=None)
     if version is None:
         raise FileNotFoundError(f"no {kind} is stored in {folder}")
-    manifest = json.loads(paths.read_text(spark, _manifest_path(folder, version)))
+    manifest = json.loads(paths.read_text(access, _manifest_path(folder, version)))
     if manifest.pop("kind") != kind:
         raise ValueError(f"{folder} holds no {kind}")
     return manifest | {"version": version}
 
 
-def commit(spark: SparkSession, folder: str, kind: str, version: int, **content: Any) -> None:
+def commit(access: Access, folder: str, kind: str, version: int, **content: Any) -> None:
     """Create a version's manifest, unless another write got there first."""
     try:
         text = json.dumps({"kind": kind, **content})
-        paths.create_text(spark, _manifest_path(folder, version), text)
+        paths.create_text(access, _manifest_path(folder, version), text)
     except FileExistsError:
         raise StaleVersionError(f"{folder} already has a version {version}; reopen it") from None
 

@@ -6,44 +6,75 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from veiljoin.storage.stores import Store
 
-def hadoop_path(spark: SparkSession, path: str):
+# A session reaches the stores that its own Hadoop settings open.
+Access = SparkSession | Store
+
+
+def hadoop_path(access: Access, path: str):
     """Return the Hadoop file system that holds ``path``, and the path as a Hadoop object."""
-    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
-    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+    return (access if isinstance(access, Store) else Store(access)).locate(path)
+
+
+def qualified(access: Access, path: str) -> str:
+    """A path with its scheme and authority, as Spark names it."""
+    file_system, located = hadoop_path(access, path)
+    return file_system.makeQualified(located).toString()
+
 
+def matching(access: Access, pattern: str) -> list[str]:
+    """The `qualified` paths that a path, which may be a glob, stands for; at least one."""
+    file_system, located = hadoop_path(access, pattern)
+    if not (found := file_system.globStatus(located)):
+        raise FileNotFoundError(pattern)
+    return [status.getPath().toString() for status in found]
 
-def arrow_uri(spark: SparkSession, path: str) -> str:
-    """The full URI under which Arrow's file systems, as used inside tasks, know a path."""
-    file_system, located = hadoop_path(spark, path)
-    return file_system.makeQualified(located).toUri().toASCIIString().replace("s3a://", "s3://", 1)
+
+def count_matching(access: Access, pattern: str) -> int:
+    file_system, located = hadoop_path(access, pattern)
+    return len(file_system.globStatus(located) or ())
 
 
 def unique_name() -> str:
     return uuid.uuid4().hex[:16]
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    file_system, located = hadoop_path(spark, path)
+def exists(access: Access, path: str) -> bool:
+    file_system, located = hadoop_path(access, path)
     return file_system.exists(located)
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    file_system, located = hadoop_path(spark, path)
+def make_folder(access: Access, path: str) -> None:
+    file_system, located = hadoop_path(access, path)
     file_system.mkdirs(located)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
+def list_names(access: Access, folder: str) -> list[str]:
     """Sorted names in a folder, without the hidden ones; none if the folder is absent."""
-    file_system, located = hadoop_path(spark, folder)
+    file_system, located = hadoop_path(access, folder)
     if not file_system.exists(located):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(located))
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    file_system, located = hadoop_path(spark, path)
+def count_files(access: Access, folder: str, min_bytes: int = 1) -> int:
+    """The files under a folder that are not hidden and, by default, not empty."""
+    file_system, located = hadoop_path(access, folder)
+
+    def count_under(parent) -> int:
+        return sum(
+            count_under(status.getPath()) if status.isDirectory() else status.getLen() >= min_bytes
+            for status in file_system.listStatus(parent)
+            if not status.getPath().getName().startswith(("_", "."))
+        )
+
+    return count_under(located) if file_system.exists(located) else 0
+
+
+def read_text(access: Access, path: str) -> str:
+    file_system, located = hadoop_path(access, path)
     if not file_system.exists(located):
         raise FileNotFoundError(path)
     stream = file_system.open(located)
@@ -59,28 +90,28 @@ def pending_sibling(path: str) -> str:
     return f"{parent}{slash}_pending-{unique_name()}"
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
+def move(access: Access, source: str, target: str) -> None:
     """Rename a file or folder, refusing to replace anything."""
-    file_system, located = hadoop_path(spark, target)
+    file_system, located = hadoop_path(access, target)
     if file_system.exists(located):
         raise FileExistsError(target)
-    if not file_system.rename(hadoop_path(spark, source)[1], located):
+    if not file_system.rename(hadoop_path(access, source)[1], located):
         raise OSError(f"could not move {source} to {target}")
 
 
-def remove_own(spark: SparkSession, folder: str) -> None:
+def remove_own(access: Access, folder: str) -> None:
     """Remove a working folder that this run made itself under a `unique_name`."""
-    file_system, located = hadoop_path(spark, folder)
+    file_system, located = hadoop_path(access, folder)
     file_system.delete(located, True)
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
+def create_text(access: Access, path: str, text: str) -> None:
     """Create a small file so that readers see all of it or none; fails if it exists."""
     pending = pending_sibling(path)
-    file_system, located = hadoop_path(spark, pending)
+    file_system, located = hadoop_path(access, pending)
     stream = file_system.create(located, False)
     try:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
-    move(spark, pending, path)
+    move(access, pending, path)

@@ -1,31 +1,21 @@
-"""Fixed token ranges, by which an index's files are laid out and joined to the keys of a lookup.
+"""Fixed token ranges, by which an index's files are laid out and its scans are pruned.
 
 Tokens are uniform, so cutting a shard by the next few token bits gives equal files without any
-sampling. Keys and file names are then partitioned alike by range, and a task joins one range's keys
-to that range's files. The index is never shuffled, and a range without keys is never opened.
+sampling. A token's *position* is its shard's number followed by the next 32 bits of the token. Its
+range at any fineness, and the page that it would lie on, are leading bits of that.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Iterator, Mapping
-from itertools import islice
 
-import pyarrow as pa
-import pyarrow.compute as pc
-import pyarrow.fs
-import pyarrow.parquet as pq
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from veiljoin.functions.batches import groups
-from veiljoin.settings import IndexSettings
+from veiljoin.settings import MAX_TOKEN_BITS, IndexSettings
 
-_PLACE_DIGITS = 8
-# Arrow batches of keys that are joined at once. With more in a range, its files are read again.
-_BATCHES_PER_READ = 50
+PLACE_BITS = 32
 
 
 def bits_for(parts: float) -> int:
@@ -33,104 +23,52 @@ def bits_for(parts: float) -> int:
     return max(math.ceil(parts) - 1, 0).bit_length()
 
 
-def token_range(settings: IndexSettings, bits: int) -> Column:
-    """Which of its shard's ``2 ** bits`` ranges a token lies in."""
-    named = settings.prefix_len if settings.routing == "token" else 0
-    place = f"bigint(conv(substring(hex(token), {named + 1}, {_PLACE_DIGITS}), 16, 10))"
-    return F.expr(f"shiftright({place}, {4 * _PLACE_DIGITS - bits})" if bits else "0L")
+def _naming_digits(settings: IndexSettings) -> int:
+    """How many of a token's first hex digits only repeat the name of its shard."""
+    return settings.prefix_len if settings.routing == "token" else 0
+
+
+def position(settings: IndexSettings) -> Column:
+    place = f"substring(hex(token), {_naming_digits(settings) + 1}, {PLACE_BITS // 4})"
+    return F.expr(f"bigint(conv(bucket || {place}, 16, 10))")
 
 
-def _shard_number() -> Column:
-    return F.conv("bucket", 16, 10).cast("long")
+def token_range(settings: IndexSettings, bits: int) -> Column:
+    """The number, across all shards, of a token's range if each shard has ``2 ** bits`` ranges.
+
+    With negative ``bits``, a range is several neighbouring shards.
+    """
+    return F.shiftright(position(settings), PLACE_BITS - bits)
 
 
 def spread_by_range(rows: DataFrame, settings: IndexSettings, task_bits: int) -> DataFrame:
     """Deal rows to ``2 ** task_bits`` tasks, each with whole neighbouring shards or one range."""
-    finer = task_bits - 4 * settings.prefix_len
-    if finer <= 0:
-        task = F.shiftright(_shard_number(), -finer)
-    else:
-        task = F.shiftleft(_shard_number(), finer) + token_range(settings, finer)
+    if not task_bits:
+        return rows.coalesce(1)
+    task = token_range(settings, task_bits - 4 * settings.prefix_len)
     return rows.repartitionById(1 << task_bits, task.cast("int"))
 
 
-def _files_by_range(listings: DataFrame, bits: int) -> DataFrame:
-    """``bucket``, ``range`` and ``file`` for every range of ``bits`` bits that a file overlaps.
+def shards_at(positions: np.ndarray, settings: IndexSettings) -> set[str]:
+    """The names of the shards that the positions lie in."""
+    return {f"{number:0{settings.prefix_len}x}" for number in np.unique(positions >> PLACE_BITS)}
 
-    An entry without a name goes to all ranges, to show that its segment's listing is there.
-    """
-    finer = f"{bits} - IF(file IS NULL, 0, range_bits)"
-    first, after = (f"shiftleft(coalesce(file.range, 0) + {step}, {finer})" for step in (0, 1))
-    return listings.withColumn("file", F.expr("explode(array_append(files, NULL))")).selectExpr(
-        "bucket",
-        f"explode(sequence({first}, {after} - 1)) AS range",
-        "struct(segment, file.name) AS file",
-    )
-
-
-def _stored_values(
-    tokens: pa.Array, data_uri: str, bucket: str, files: list[dict], values: pa.Schema
-) -> pa.Array:
-    """Each token's row in the newest of the files that has one."""
-    file_system, root = pyarrow.fs.FileSystem.from_uri(data_uri)
-    named = sorted(((f["segment"], f["name"]) for f in files if f["name"]), reverse=True)
-    if not named:
-        return pa.nulls(len(tokens), pa.struct(values))
-    held = pq.read_table(
-        [f"{root}/segment={segment}/bucket={bucket}/{name}" for segment, name in named],
-        schema=values.append(pa.field("token", pa.binary())),
-        filters=pc.field("token").isin(tokens),
-        filesystem=file_system,
-        partitioning=None,
-        page_checksum_verification=True,
-        use_threads=False,
-    )
-    columns = [held[name].combine_chunks() for name in values.names]
-    newest = pc.index_in(tokens, held["token"])
-    return pa.StructArray.from_arrays(columns, values.names).take(newest)
-
-
-def join_ranges(
-    keys: DataFrame,
-    listings: DataFrame,
-    segments: Mapping[str, Collection[str]],
-    data_uri: str,
-    stored: StructType,
-    settings: IndexSettings,
-    bits: int,
-) -> DataFrame:
-    """Add ``stored`` to each key: its token's row in the newest segment that has one, or null.
-
-    Args:
-        keys: Rows with ``bucket`` and ``token``.
-        listings: Per ``segment`` and ``bucket``, the ``files`` and their ``range_bits``.
-        segments: The segments that count in each bucket. One that is not listed is an error.
-        bits: Shards are joined in ``2 ** bits`` ranges; no segment may have finer ones.
+
+def ranges_at(positions: np.ndarray, bucket: str, bits: int) -> set[int]:
+    """The `token_range` numbers of those sorted positions that lie in one shard."""
+    shard = int(bucket, 16)
+    first, after = np.searchsorted(positions, [shard << PLACE_BITS, shard + 1 << PLACE_BITS])
+    return set((positions[first:after] >> PLACE_BITS - bits).tolist())
+
+
+def token_spans(positions: np.ndarray, settings: IndexSettings, bits: int) -> list[str]:
+    """SQL conditions on ``token``, one for each range of ``bits`` bits that has a position.
+
+    Parquet checks them against the least and greatest token of every page. They show no more of a
+    token than the choice of pages does.
     """
-    values = to_arrow_schema(stored)
-
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for cell, parts in groups(batches, "cell"):
-            bucket, files = f"{cell >> bits:0{settings.prefix_len}x}", []
-            current = set(segments.get(bucket, ()))
-            while some := list(islice(parts, _BATCHES_PER_READ)):
-                rows = pa.concat_batches(some)
-                files += (f for f in rows["file"].drop_null().tolist() if f["segment"] in current)
-                if not len(asked := rows["key"].drop_null()):
-                    continue
-                if unlisted := current - {file["segment"] for file in files}:
-                    raise FileNotFoundError(f"the file lists of {bucket} in {unlisted} are lost")
-                found = _stored_values(asked.field("token"), data_uri, bucket, files, values)
-                yield pa.record_batch({"key": asked, "stored": found})
-
-    in_range = token_range(settings, bits).alias("range")
-    cell = F.shiftleft(_shard_number(), bits) + F.col("range")
-    return (
-        keys.select("bucket", in_range, F.struct("*").alias("key"))
-        .unionByName(_files_by_range(listings, bits), allowMissingColumns=True)
-        .select(cell.alias("cell"), "key", "file")
-        .repartition("cell")
-        .sortWithinPartitions("cell", F.isnull("file"))
-        .mapInArrow(join, StructType().add("key", keys.schema.toNullable()).add("stored", stored))
-        .select("key.*", "stored")
-    )
+    known_bits = 4 * _naming_digits(settings) + bits
+    rest, digits = MAX_TOKEN_BITS - known_bits, settings.token_bits // 4
+    heads = np.unique(positions >> PLACE_BITS - bits & (1 << known_bits) - 1).tolist()
+    bounds = ((f"{head << rest:032x}", f"{(head + 1 << rest) - 1:032x}") for head in heads)
+    return [f"token >= X'{low[:digits]}' AND token <= X'{high[:digits]}'" for low, high in bounds]

@@ -28,7 +28,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str) -> Data
         return spark.read.schema(schema).parquet(path)
 
 
-def _save(rows: DataFrame, path: str, partition_by: Sequence[str], **options: str) -> None:
+def save_table(rows: DataFrame, path: str, partition_by: Sequence[str], **options: str) -> None:
     with tuned(rows.sparkSession):
         rows.write.options(**options).partitionBy(*partition_by).parquet(path)
 
@@ -37,7 +37,7 @@ def write_table(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str
 ) -> DataFrame:
     """Write a new table and return it as read back."""
-    _save(rows, path, partition_by, **options)
+    save_table(rows, path, partition_by, **options)
     return read_table(rows.sparkSession, path, rows.schema)
 
 
@@ -58,16 +58,19 @@ def publish_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     if paths.exists(spark, path):
         raise FileExistsError(path)
     pending = paths.pending_sibling(path)
-    _save(rows, pending, partition_by)
+    save_table(rows, pending, partition_by)
     paths.move(spark, pending, path)
     return read_table(spark, path, rows.schema)
 
 
+def has_batch(spark: SparkSession, path: str, batch: int) -> bool:
+    return paths.exists(spark, f"{path}/batch={batch}")
+
+
 def append_batch(rows: DataFrame, path: str, batch: int) -> None:
     """Add one numbered batch to a table partitioned by ``batch``; a replay adds nothing."""
-    folder = f"{path}/batch={batch}"
-    if not paths.exists(rows.sparkSession, folder):
-        publish_table(rows, folder)
+    if not has_batch(rows.sparkSession, path, batch):
+        publish_table(rows, f"{path}/batch={batch}")
 
 
 def set_aside(rows: DataFrame, path: str | None) -> None:
