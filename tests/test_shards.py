@@ -2,10 +2,10 @@
 
 import json
 import shutil
+from functools import partial
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PythonException
 
 from tests.model import bucket
 from tests.support import changes_of, column, files_under, labels_in, pairs, records_of
@@ -13,6 +13,7 @@ from veiljoin import Index, apply_changes, build_index, clear, upsert
 from veiljoin.operators.audits import verify_shards
 from veiljoin.plans import shards, staging
 from veiljoin.plans.shards import SHARD_SETTINGS
+from veiljoin.queries import tables
 from veiljoin.sources.bucket_folders import file_rows, read_buckets, staged_batches
 from veiljoin.storage import paths
 from veiljoin.storage.tables import small_table
@@ -57,6 +58,19 @@ def test_staging_resumes_after_a_stop_without_losing_or_doubling_rows(
         assert labels_in(index, secret, LABELS) == {"a": winner, "b": "kept", "c": "twice"}
 
 
+def test_any_number_of_deliveries_is_staged_in_portions(folder, deliveries, monkeypatch):
+    at_once = sorted(staging.stage_deliveries(deliveries, f"{folder}/whole").collect())
+    monkeypatch.setattr(staging, "DELIVERIES_PER_PASS", 2)
+    assert list(staging.batch_numbers(deliveries)) == [[1, 2], [3]]
+    assert sorted(staging.stage_deliveries(deliveries, f"{folder}/parts").collect()) == at_once
+
+
+def test_any_number_of_results_is_stacked_in_portions(spark, monkeypatch):
+    monkeypatch.setattr(tables, "JOBS_PER_PORTION", 2)
+    stacked = tables.stack_results(spark, (partial(spark.range, n, n + 1) for n in range(5)))
+    assert sorted(column(stacked, "id")) == list(range(5))
+
+
 def test_staging_refuses_a_foreign_folder_and_another_prefix_length(folder, deliveries):
     staging.stage_deliveries(deliveries, f"{folder}/staging", prefix_len=1)
     with pytest.raises(ValueError, match="1 digits"):
@@ -120,7 +134,7 @@ def test_refiling_moves_misfiled_rows_and_a_second_check_finds_nothing(spark, fo
 
 def _newest_file(index, item):
     """A shard's newest data file, without the side file by which Hadoop would notice damage."""
-    file = max(Path(index.path).glob(f"data/*/bucket={bucket(item)}/*.parquet"))
+    file = max(Path(index.path).glob(f"data/*/bucket={bucket(item)}/*/*.parquet"))
     file.with_name(f".{file.name}.crc").unlink()
     return file
 
@@ -170,7 +184,7 @@ def test_a_lookup_in_a_lost_shard_is_an_error_and_not_a_miss(spark, folder, secr
     if whole_folder:
         file.parent.rmdir()
     assert labels_in(index, secret, ["b"]) == {"b": "B"}
-    with pytest.raises(PythonException, match="FileNotFoundError"):
+    with pytest.raises(FileNotFoundError):
         labels_in(index, secret, ["a"])
 
 

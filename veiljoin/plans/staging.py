@@ -2,25 +2,38 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from veiljoin.errors import InvalidRecordsError
 from veiljoin.operators.audits import diff_buckets
 from veiljoin.operators.buckets import DEFAULT_PREFIX_LEN, assign_buckets
 from veiljoin.operators.records import reject_reason, screen
 from veiljoin.session import in_parallel
-from veiljoin.sources.bucket_folders import STAGED_SCHEMA, append_buckets, file_rows, read_buckets
+from veiljoin.sources.bucket_folders import (
+    STAGED_SCHEMA,
+    append_buckets,
+    file_rows,
+    open_for_appends,
+    read_buckets,
+)
 
-# Each delivery is committed on its own.
-MAX_DELIVERIES = 10_000
+# Deliveries that one pass over the records writes. Each is committed on its own.
+DELIVERIES_PER_PASS = 10_000
 
 
-def batch_numbers(records: DataFrame) -> list[int]:
-    """The deliveries that the records came in, ascending. Too many for one call are refused."""
-    numbers = records.select("batch_no").distinct().take(MAX_DELIVERIES + 1)
-    if len(numbers) > MAX_DELIVERIES:
-        raise ValueError(f"pass at most {MAX_DELIVERIES} deliveries at a time")
-    return sorted(row.batch_no for row in numbers)
+def batch_numbers(records: DataFrame) -> Iterator[list[int]]:
+    """The deliveries that the records came in, ascending, in portions of bounded size."""
+    numbers = records.select("batch_no").distinct()
+    while portion := [n for (n,) in numbers.orderBy("batch_no").take(DELIVERIES_PER_PASS)]:
+        if None in portion:
+            raise InvalidRecordsError("some records have no batch_no")
+        yield portion
+        if len(portion) < DELIVERIES_PER_PASS:
+            return
+        numbers = records.where(F.col("batch_no") > portion[-1]).select("batch_no").distinct()
 
 
 def stage_deliveries(
@@ -32,7 +45,9 @@ def stage_deliveries(
 ) -> DataFrame:
     """Append the records of each new ``batch_no`` to their buckets, then `recount` the folder."""
     staged = screen(records, reject_reason(), quarantine)
-    append_buckets(staged, staging_path, batch_numbers(records), prefix_len)
+    open_for_appends(records.sparkSession, staging_path, prefix_len)
+    for portion in batch_numbers(records):
+        append_buckets(staged, staging_path, portion, prefix_len)
     return recount(records.sparkSession, staging_path)
 
 

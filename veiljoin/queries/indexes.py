@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
-from itertools import pairwise
+from itertools import chain, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from veiljoin.errors import ReadOnlyIndexError
 from veiljoin.functions.digests import lower_hex
 from veiljoin.functions.labels import decrypt_label, label_text
 from veiljoin.operators import audits, build, maintenance
+from veiljoin.operators import export as copying
 from veiljoin.operators.exchange import Receiver, answer_request
 from veiljoin.operators.export import (
     apply_delta,
@@ -44,16 +45,18 @@ from veiljoin.queries.tables import (
     quarantine,
     sender_index,
     stack,
+    stack_results,
 )
 from veiljoin.secret import Secret
 from veiljoin.session import in_parallel
 from veiljoin.settings import IndexSettings
-from veiljoin.storage import ledger
+from veiljoin.storage import ledger, paths
 from veiljoin.storage.index import Index
 from veiljoin.storage.scratch import scratch_path
 from veiljoin.storage.tables import set_aside, small_table
 
 TOKEN_WIDTHS = (80, 96, 112, 128)
+STORE_OPTIONS = {"io.file.buffer.size": "131072"}
 
 
 def _index(
@@ -451,7 +454,7 @@ def apply_export_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     index, tokens = _index_and_tokens(spark, data_dir)
     changes, deltas = load(spark, data_dir, "sender_changes"), scratch_path(spark, "deltas")
-    numbers, versions = batch_numbers(changes), [index]
+    numbers, versions = list(chain.from_iterable(batch_numbers(changes))), [index]
     for number in numbers:
         delivery, progress = changes.where(F.col("batch_no") == number), {"changes": number}
         versions.append(maintenance.apply_changes(versions[-1], delivery, progress=progress).index)
@@ -472,11 +475,12 @@ def apply_export_delta(spark: SparkSession, data_dir: str) -> DataFrame:
 
     log = small_table(spark, offers, "offer_no int, batch_no int, refusal string, version int")
     set_aside(log.where("refusal IS NOT NULL"), quarantine(spark))
-    found = [
-        _summary(tokens, state, "key_count").withColumn("version", F.lit(version))
-        for version, state in copies.items()
-    ]
-    return log.join(stack(*found), "version").selectExpr(
+
+    def report(state: Index) -> DataFrame:
+        return _summary(tokens, state, "key_count").withColumn("version", F.lit(state.version))
+
+    found = stack_results(spark, (partial(report, state) for state in copies.values()))
+    return log.join(found, "version").selectExpr(
         *("offer_no", "batch_no", "refusal IS NULL AS applied"),
         *("key_count", "match_count", "match_label_bytes"),
     )
@@ -539,3 +543,30 @@ ROTATE_SECRET_SQL = f"""{OPEN_TABLES_SQL}
 SELECT item, label IS NOT NULL AS found_old, false AS found_stale, found_old AS found_new, label
 FROM asked LEFT JOIN entries USING (item)
 """
+
+
+def relocate_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What old tokens find in an index once it is copied to a URI, and once it is edited there."""
+    index, tokens = _index_and_tokens(spark, data_dir)
+    uri = paths.qualified(spark, scratch_path(spark, "relocated"))
+    copying.relocate_index(index, uri, STORE_OPTIONS)
+    copied = Index.open(spark, uri, index.secret, options=STORE_OPTIONS)
+    changes = load(spark, data_dir, "sender_changes")
+    changed = maintenance.apply_changes(copied, changes, quarantine=quarantine(spark)).index
+
+    def answers(stage: str, state: Index) -> DataFrame:
+        return look_up(tokens, state).selectExpr(
+            f"'{stage}' AS stage", "item", "found", "label", f"{state.key_count}L AS key_count"
+        )
+
+    return stack(answers("copied", copied), answers("changed", changed.reopen()))
+
+
+RELOCATE_INDEX_SQL = f"""{OPEN_TABLES_SQL}
+SELECT 'copied' AS stage, item, label IS NOT NULL AS found, label,
+       (SELECT count(*) FROM entries) AS key_count
+FROM asked LEFT JOIN entries USING (item)
+UNION ALL
+SELECT 'changed', item, label IS NOT NULL, label, (SELECT count(*) FROM changed_entries)
+FROM asked LEFT JOIN changed_entries USING (item)
+"""

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from functools import reduce
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
 from veiljoin.operators.build import build_index
 from veiljoin.secret import Secret
+from veiljoin.session import in_parallel
 from veiljoin.settings import IndexSettings
+from veiljoin.storage import paths
 from veiljoin.storage.index import Index
 from veiljoin.storage.scratch import scratch_path
 
 LABEL_WIDTH = 64
 LABELED = IndexSettings(label_width=LABEL_WIDTH)
 UNLABELED = IndexSettings()
+JOBS_PER_PORTION = 32
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -30,6 +35,16 @@ def stack(*tables: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
+def stack_results(spark: SparkSession, jobs: Iterable[Callable[[], DataFrame]]) -> DataFrame:
+    """Run one or more jobs and `stack` their rows, in portions so that no plan grows with them."""
+    jobs, earlier = iter(jobs), scratch_path(spark, "results")
+    rows = stack(*in_parallel(spark, *islice(jobs, JOBS_PER_PORTION)))
+    while portion := list(islice(jobs, JOBS_PER_PORTION)):
+        rows.write.mode("append").parquet(earlier)
+        rows = stack(*in_parallel(spark, *portion))
+    return stack(rows, spark.read.parquet(earlier)) if paths.exists(spark, earlier) else rows
+
+
 def sender_index(
     records: DataFrame,
     settings: IndexSettings = LABELED,

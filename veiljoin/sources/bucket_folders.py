@@ -48,7 +48,7 @@ def _markers(path: str) -> str:
     return f"{_commit_folder(path)}/batches"
 
 
-def _open_for_appends(spark: SparkSession, path: str, prefix_len: int) -> None:
+def open_for_appends(spark: SparkSession, path: str, prefix_len: int) -> None:
     """Start a staging folder, or make sure that an existing one files rows the same way."""
     note = f"{_commit_folder(path)}/_prefix_len"
     if not paths.exists(spark, note):
@@ -75,7 +75,7 @@ def append_buckets(
     so running again after a stop neither loses nor doubles rows. Returns the batches added.
     """
     spark = records.sparkSession
-    _open_for_appends(spark, path, prefix_len)
+    open_for_appends(spark, path, prefix_len)
     pending = sorted({n for n in batches if not paths.exists(spark, f"{_markers(path)}/{n}")})
     if not pending:
         return []
