@@ -1,16 +1,20 @@
 """The streaming jobs under late rows, repeats, restarts and replayed micro-batches."""
 
 from contextlib import contextmanager
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.model import bucket, grouped
-from tests.support import column, labels_in, pairs, records_of
-from veiljoin import Index, IndexSettings, build_index, upsert
-from veiljoin.errors import ExchangeError
+from tests.support import column, files_under, labels_in, pairs, records_of
+from veiljoin import Index, IndexSettings, Receiver, Secret, build_index, export_index, upsert
+from veiljoin.errors import ExchangeError, StaleVersionError
+from veiljoin.operators.export import describe_delta
+from veiljoin.storage import tallies
 from veiljoin.storage.tables import small_table
-from veiljoin.streaming import index_updates, intake, lookups, replies, runner, staging
+from veiljoin.streaming import deltas, index_updates, intake, lookups, replies, runner, staging
 
 LABELED = IndexSettings(label_width=8)
 CHANGES = "change_id long, op string, item string, label string"
@@ -120,9 +124,9 @@ def test_each_probe_is_answered_once_from_one_version(spark, folder, secret):
         (3, 7, "a", 2, True, "new"),
         (4, 8, "b", 2, True, "added"),
     ]
-    seen = spark.read.parquet(f"{mailbox.requests}/s*")
-    assert seen.columns == ["session", "receiver_id", "handle", "point"]
-    assert seen.select("point").distinct().count() == seen.count()
+    seen = spark.read.parquet(f"{mailbox.requests}/s*", f"{mailbox.folder}/archive/*/requests/s*")
+    assert seen.columns == ["receiver_id", "handle", "point"]
+    assert seen.select("point").distinct().count() == seen.count() == 4
 
 
 def test_answers_stay_consistent_while_another_stream_rewrites_every_label(spark, folder, secret):
@@ -156,6 +160,35 @@ def test_answers_stay_consistent_while_another_stream_rewrites_every_label(spark
         assert all(row.label == labels[row.item] for row in rows)
 
 
+def test_the_sender_lists_no_old_request_and_a_restart_answers_once(spark, folder, secret):
+    def start(_, checkpoint):
+        return lookups.serve_requests(mailbox, secret, checkpoint, once=True)
+
+    def post(session):
+        receiver.write_request(f"{mailbox.requests}/{session}")
+        sender.run()
+
+    def names(pattern):
+        return sorted(found.name[:2] for found in Path(mailbox.folder).glob(pattern))
+
+    mailbox, sender = lookups.Mailbox(spark, f"{folder}/mail"), Inbox(spark, folder, PROBES, start)
+    receiver = Receiver(spark, f"{folder}/own", Secret.generate(), ["receiver_id"])
+    receiver.blind(small_table(spark, [(1, 7, "a")], PROBES))
+    for session in ("s1", "s2", "s3"):
+        post(session)
+        assert names("requests/*") == [session]
+
+    mailbox.archive("responses/s3")
+    answered = files_under(mailbox.responses)
+    sender.replay_last_batch()
+    sender.checkpoint = f"{folder}/new checkpoint"
+    sender.run()
+    assert files_under(mailbox.responses) == answered
+    post("s4")
+    assert names("responses/*") == ["s1", "s2", "s4"] and names("requests/*") == ["s4"]
+    assert names("archive/*/requests/*") == ["s1", "s2", "s3"]
+
+
 def test_a_silent_sender_is_a_timeout(spark, folder):
     probes = small_table(spark, [(7, "a")], "receiver_id long, item string")
     with pytest.raises(TimeoutError):
@@ -173,7 +206,7 @@ def test_a_sender_with_a_limit_refuses_larger_sessions_and_carries_on(spark, fol
             ask((7, "a"), (7, "b"), (7, "c"))
         assert ask((7, "a"), (7, "b"), (8, "c")).count() == 3
         # Earlier responses are made unreadable on purpose: no later session may depend on them.
-        for file in Path(mailbox.responses).rglob("*.parquet"):
+        for file in Path(mailbox.folder).glob("**/responses/*/*.parquet"):
             file.write_bytes(b"junk")
         assert ask((7, "a")).count() == 1
 
@@ -237,3 +270,63 @@ def test_the_status_is_always_current_and_a_repeat_is_no_conflict(spark, folder,
     inbox.deliver(package(3, 10, None, True))
     inbox.replay_last_batch()
     assert status() == [(10, 2, 2, 2, True, 1, 1), (20, 2, 1, 0, False, 0, 0)]
+
+
+def test_tallies_are_read_from_few_folders_however_many_batches_there_were(
+    spark, folder, monkeypatch
+):
+    monkeypatch.setattr(tallies, "SPANS", (1, 2, 4))
+    sums = tallies.Tallies(spark, folder, "id long", lambda rows: rows.selectExpr("sum(id) AS id"))
+    assert sums.read().first().id is None
+    for batch, folders in enumerate([1, 1, 2, 1, 2, 2, 3, 2, 3]):
+        for _ in ("first", "replay"):
+            sums.add(spark.range(10**batch, 10**batch + 1), batch)
+        total = sums.read()
+        assert (str(total.first().id), len(total.inputFiles())) == ("1" * (batch + 1), folders)
+
+
+def test_each_batch_gives_one_delta_wherever_the_sender_stops(spark, folder, secret, monkeypatch):
+    index = build_index(records_of(spark, {"a": "1", "b": "2"}), f"{folder}/index", secret, LABELED)
+    copy, feed = export_index(index, f"{folder}/copy"), f"{folder}/feed"
+
+    def lose_power(*_):
+        raise OSError("simulated stop")
+
+    def start(stream, checkpoint):
+        return deltas.publish_deltas(stream, index.reopen(), feed, checkpoint, once=True)
+
+    sender = Inbox(spark, folder, CHANGES, start)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(deltas, "write_delta", lose_power)
+        sender.deliver((5, "remove", "a", None), (6, "upsert", "hidden item", "hidden"))
+    assert index.reopen().version == 2 and deltas.catch_up(copy, feed) == copy
+    sender.run()
+    sender.replay_last_batch()
+    sender.deliver((1, "upsert", "a", "late"))
+    latecomer = export_index(index.reopen(), f"{folder}/latecomer")
+    sender.deliver((7, "upsert", "b", "new"))
+
+    first, _, _ = sorted(Path(feed).glob("manifests/*.json"))
+    assert [describe_delta(spark, feed, n)["row_count"] for n in (1, 2, 3)] == [2, 0, 1]
+    assert b"hidden" not in b"".join(files_under(feed).values())
+
+    def follow(_, checkpoint):
+        return deltas.follow_deltas(Index.open(spark, copy.path), feed, checkpoint, once=True)
+
+    # The first delta reaches the receiver last.
+    receiver, held_back = Inbox(spark, f"{folder}/own", CHANGES, follow), Path(folder, "held")
+    first.rename(held_back)
+    receiver.run()
+    assert copy.reopen() == copy
+    held_back.rename(first)
+    receiver.run()
+    current = copy.reopen()
+    receiver.replay_last_batch()
+    assert copy.reopen() == current and (current.version, current.key_count) == (3, 2)
+    assert labels_in(current, secret, ["a", "b", "hidden item"]) == {
+        "b": "new",
+        "hidden item": "hidden",
+    }
+    assert deltas.catch_up(latecomer, feed).state == current.state == index.reopen().state
+    with pytest.raises(StaleVersionError):
+        deltas.catch_up(replace(copy, state="of another index"), feed)

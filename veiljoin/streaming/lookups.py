@@ -17,19 +17,24 @@ from veiljoin.secret import Secret
 from veiljoin.storage import paths
 from veiljoin.storage.index import Index
 from veiljoin.storage.scratch import scratch_path
-from veiljoin.storage.tables import append_batch, materialize, read_table, write_table
+from veiljoin.storage.tables import append_batch, has_batch, materialize, read_table, save_table
 from veiljoin.streaming.runner import first_arrivals, for_each_batch, open_output, watch_parquet
 
 ANSWERS_SCHEMA = (
     "probe_id long, receiver_id long, item string, index_version long, found boolean, label string"
 )
-_MESSAGE_SCHEMA = "receiver_id long, handle binary, point binary, session string"
+_MESSAGE_SCHEMA = "receiver_id long, handle binary, point binary"
+_SESSION_OF_FILE = r"/requests/(s[0-9a-f]+)/[^/]+\z"
 _SHORTEST_WAIT, _LONGEST_WAIT = 0.05, 5.0
 
 
 @dataclass(frozen=True)
 class Mailbox:
-    """The folder that both sides can reach. Only blinded points ever lie in it."""
+    """The folder that both sides can reach. Only blinded points ever lie in it.
+
+    Each exchange is a *session*, with a folder under ``requests`` and one under ``responses``. Once
+    read, they move to ``archive/<day>``, which no job looks at and its owner may empty at will.
+    """
 
     spark: SparkSession
     folder: str
@@ -47,18 +52,28 @@ class Mailbox:
         """Receiver: post a request for the probes' items, wait for the answer, and unblind it."""
         session = f"s{paths.unique_name()}"
         private = scratch_path(self.spark, "receiver")
-        receiver = Receiver(self.spark, private, Secret.generate(), ["session", "receiver_id"])
-        is_empty = receiver.blind(probes.withColumn("session", F.lit(session))).isEmpty()
-        request = receiver.write_request(f"{self.requests}/{session}")
-        response = request if is_empty else self._await(session)
-        return receiver.read_response(response).drop("session")
+        receiver = Receiver(self.spark, private, Secret.generate(), ["receiver_id"])
+        if (pending := receiver.blind(probes)).isEmpty():
+            return receiver.read_response(pending)
+        receiver.write_request(f"{self.requests}/{session}")
+        tokens = receiver.read_response(self._await(session))
+        self.archive(f"responses/{session}")
+        return tokens
+
+    def archive(self, message: str) -> None:
+        """Move a message, named by its path in the mailbox, into today's part of the archive."""
+        target = f"{self.folder}/archive/{time.strftime('%Y-%m-%d', time.gmtime())}/{message}"
+        paths.make_folder(self.spark, target.rpartition("/")[0])
+        paths.move(self.spark, f"{self.folder}/{message}", f"{target}-{paths.unique_name()}")
 
     def _await(self, session: str) -> DataFrame:
         """Watch the session's own folder, which appears whole, at ever longer intervals."""
         began, folder = time.monotonic(), f"{self.responses}/{session}"
         while (waited := time.monotonic() - began) < self.timeout_seconds:
             if paths.exists(self.spark, f"{folder}.refused"):
-                raise ExchangeError(paths.read_text(self.spark, f"{folder}.refused"))
+                reason = paths.read_text(self.spark, f"{folder}.refused")
+                self.archive(f"responses/{session}.refused")
+                raise ExchangeError(reason)
             if paths.exists(self.spark, folder):
                 return read_message(self.spark, folder)
             time.sleep(min(max(waited / 20, _SHORTEST_WAIT), _LONGEST_WAIT))
@@ -73,34 +88,52 @@ def serve_requests(
     max_items: int | None = None,
     once: bool = False,
 ) -> StreamingQuery:
-    """Sender: answer every session that arrives in a folder of its own, without any state.
+    """Sender: answer every session that arrives, once, and then archive its request.
+
+    A request is marked when its answer is out, and archived by the next micro-batch, when Spark can
+    no longer replay it. A micro-batch thus lists the sessions of two batches, however many came
+    before. The marks are the only state, so the stream may also be restarted on a new checkpoint.
 
     With ``max_items``, a session in which a receiver asks for more is refused as a whole.
     """
     spark = mailbox.spark
     paths.make_folder(spark, mailbox.responses)
 
-    def admitted(requests: DataFrame) -> DataFrame:
-        sizes = requests.groupBy("session", "receiver_id").count()
-        refused = materialize(sizes.where(f"count > {max_items}").select("session").distinct())
-        for (session,) in refused.toLocalIterator():
-            if not paths.exists(spark, note := f"{mailbox.responses}/{session}.refused"):
+    def mark_of(session: str) -> str:
+        return f"{mailbox.requests}/{session}/_answered"
+
+    def deliver(message: str, name: str) -> None:
+        if paths.exists(spark, mark := mark_of(name.removesuffix(".refused"))):
+            return
+        if not paths.exists(spark, target := f"{mailbox.responses}/{name}"):
+            paths.move(spark, message, target)
+        paths.create_text(spark, mark, "")
+
+    def answer(requests: DataFrame, _: int) -> None:
+        pending, messages = paths.pending_sibling(f"{mailbox.responses}/batch"), {}
+        if max_items is not None:
+            sizes = requests.groupBy("session", "receiver_id").count()
+            refused = materialize(sizes.where(f"count > {max_items}").select("session").distinct())
+            for (session,) in refused.toLocalIterator():
+                note = messages[f"{session}.refused"] = f"{pending}/{session}"
                 paths.create_text(spark, note, f"a receiver asked for more than {max_items} items")
-        return salted_join(requests, refused, ["session"], "left_anti")
-
-    def answer(batch: DataFrame, _: int) -> None:
-        # A session names a folder, so a receiver must not be able to make it a path.
-        requests = batch.where(F.col("session").rlike(r"\As[0-9a-f]+\z"))
-        response = evaluate_request(requests if max_items is None else admitted(requests), secret)
-        pending = paths.pending_sibling(f"{mailbox.responses}/batch")
-        write_table(response, pending, partition_by=["session"])
-        for name in paths.list_names(spark, pending):
-            if not paths.exists(spark, folder := f"{mailbox.responses}/{name.partition('=')[2]}"):
-                paths.move(spark, f"{pending}/{name}", folder)
+            requests = salted_join(requests, refused, ["session"], "left_anti")
+        save_table(evaluate_request(requests, secret), f"{pending}/answers", ["session"])
+        for name in paths.list_names(spark, f"{pending}/answers"):
+            messages[name.removeprefix("session=")] = f"{pending}/answers/{name}"
+        for name, message in messages.items():
+            deliver(message, name)
         paths.remove_own(spark, pending)
 
-    requests = watch_parquet(spark, mailbox.requests, _MESSAGE_SCHEMA)
-    return for_each_batch(requests, answer, checkpoint, once, store=False)
+        in_batch = {name.removesuffix(".refused") for name in messages}
+        for session in set(paths.list_names(spark, mailbox.requests)) - in_batch:
+            if paths.exists(spark, mark_of(session)):
+                mailbox.archive(f"requests/{session}")
+
+    # The folder names the session, so that no receiver can write into another's answer.
+    session = F.regexp_extract("_metadata.file_path", _SESSION_OF_FILE, 1)
+    posted = watch_parquet(spark, mailbox.requests, _MESSAGE_SCHEMA).withColumn("session", session)
+    return for_each_batch(posted.where("session != ''"), answer, checkpoint, once, store=False)
 
 
 def stream_lookups(
@@ -124,6 +157,8 @@ def stream_lookups(
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         nonlocal index
+        if has_batch(spark, answers_path, batch_id):
+            return
         tokens = mailbox.get_tokens(batch)
         index = index.reopen()
         answers = answer_probes(batch, look_up(tokens, index), ["receiver_id"])

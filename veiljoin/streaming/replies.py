@@ -1,84 +1,34 @@
 """Tracking replies whose packages trickle in.
 
-Spark's state store keeps one *tally* per query: its package counts, and its hits per position. A
-micro-batch therefore touches only the queries that it has packages for, however long the history.
-Each task sums its own packages first, so a query with very many is not one task's burden.
+The stored status of a query is a *tally*: its package counts, and its hits at each position. Tallies
+only ever add up, so a micro-batch sums its own packages with built-in aggregates and needs nothing
+of the past. Each task sums first, so a query with very many packages is not one task's burden.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
-
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from veiljoin.operators.replies import condense_packages
-from veiljoin.storage.tables import append_batch, read_table
+from veiljoin.storage.tallies import Tallies
 from veiljoin.streaming.runner import first_arrivals, for_each_batch, open_output
 
-_TALLY_SCHEMA = "expected int, received long, usable long, positions array<int>, hits array<long>"
-_STATUS_SCHEMA = (
-    "query_id long, expected_count int, received_count long, usable_count long, complete boolean, "
-    "match_count long, conflict_count long"
-)
-
-
-@dataclass
-class _Tally:
-    expected: int | None = None
-    received: int = 0
-    usable: int = 0
-    hits: Counter[int] = field(default_factory=Counter)
-
-    def add(
-        self, expected: int, received: int, usable: int, positions: Sequence, hits: Sequence
-    ) -> None:
-        self.expected = int(expected if self.expected is None else max(expected, self.expected))
-        self.received += int(received)
-        self.usable += int(usable)
-        self.hits.update(dict(zip(map(int, positions), map(int, hits))))
+# Without a position, a row counts all of a query's packages; with one, those with a hit there.
+_TALLY_SCHEMA = "query_id long, position int, expected int, packages long, usable long"
 
-    def values(self) -> tuple:
-        return self.expected, self.received, self.usable, [*self.hits], [*self.hits.values()]
 
-    def status(self) -> dict:
-        matches = sum(count == 1 for count in self.hits.values())
-        return {
-            "expected_count": self.expected,
-            "received_count": self.received,
-            "usable_count": self.usable,
-            "complete": self.usable >= self.expected,
-            "match_count": matches,
-            "conflict_count": len(self.hits) - matches,
-        }
-
-
-def _sum_nearby(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        tallies = defaultdict(_Tally)
-        for query_id, *values in zip(*(column.to_pylist() for column in batch.columns)):
-            tallies[query_id].add(*values)
-        rows = [(query_id, *tally.values()) for query_id, tally in tallies.items()]
-        yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(batch.schema)))
+def _summed(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy("query_id", "position").agg(
+        F.max("expected").alias("expected"),
+        F.sum("packages").alias("packages"),
+        F.sum("usable").alias("usable"),
+    )
 
 
-def _update(
-    key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    tally = _Tally()
-    if state.exists:
-        tally.add(*state.get)
-    for frame in frames:
-        for _, *values in frame.to_numpy(object):
-            tally.add(*values)
-    state.update(tally.values())
-    yield pd.DataFrame([{"query_id": key[0], **tally.status()}])
+def _tallies(spark: SparkSession, path: str) -> Tallies:
+    return Tallies(spark, f"{path}/status", _TALLY_SCHEMA, _summed)
 
 
 def collect_packages(
@@ -90,34 +40,34 @@ def collect_packages(
     once: bool = False,
 ) -> StreamingQuery:
     """Keep a stored status per query. Repeated packages count once and late ones always count."""
-    open_output(packages.sparkSession, f"{path}/status", checkpoint)
+    tallies = _tallies(packages.sparkSession, path)
+    open_output(tallies.spark, tallies.path, checkpoint)
     condensed = condense_packages(packages).selectExpr(
-        "package_id",
+        "package_id", "query_id", "package_count", "usable", "hits.position AS positions"
+    )
+    counted = first_arrivals(condensed, "package_id", remember).selectExpr(
         "query_id",
+        "explode(array_append(coalesce(positions, array()), NULL)) AS position",
         "package_count AS expected",
-        "1L AS received",
+        "1L AS packages",
         "bigint(usable) AS usable",
-        "coalesce(hits.position, array()) AS positions",
-        "array_repeat(1L, coalesce(array_size(hits), 0)) AS hits",
     )
-    statuses = (
-        first_arrivals(condensed, "package_id", remember)
-        .drop("package_id")
-        .mapInArrow(_sum_nearby, f"query_id long, {_TALLY_SCHEMA}")
-        .groupBy("query_id")
-        .applyInPandasWithState(
-            _update, _STATUS_SCHEMA, _TALLY_SCHEMA, "append", GroupStateTimeout.NoTimeout
-        )
-    )
-
-    def record(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, f"{path}/status", batch_id)
-
-    return for_each_batch(statuses, record, checkpoint, once)
+    return for_each_batch(counted, tallies.add, checkpoint, once)
 
 
 def read_status(spark: SparkSession, path: str) -> DataFrame:
-    """The newest status of every query seen so far, complete or not."""
-    history = read_table(spark, f"{path}/status", f"{_STATUS_SCHEMA}, batch long")
-    newest = [F.max_by(name, "batch").alias(name) for name in history.columns[1:-1]]
-    return history.groupBy("query_id").agg(*newest)
+    """The status of every query seen so far, complete or not, as of the last whole micro-batch."""
+    of_query = "FILTER (WHERE position IS NULL)"
+    return (
+        _tallies(spark, path)
+        .read()
+        .groupBy("query_id")
+        .agg(
+            F.expr("max(expected) AS expected_count"),
+            F.expr(f"sum(packages) {of_query} AS received_count"),
+            F.expr(f"sum(usable) {of_query} AS usable_count"),
+            F.expr(f"sum(usable) {of_query} >= max(expected) AS complete"),
+            F.expr("count_if(position IS NOT NULL AND packages = 1) AS match_count"),
+            F.expr("count_if(position IS NOT NULL AND packages > 1) AS conflict_count"),
+        )
+    )
