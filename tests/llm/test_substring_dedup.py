@@ -12,10 +12,12 @@ from tests.llm.corpus import (
     odd_rows,
     with_clashing_columns,
 )
-from veiljoin.llm import tables
+from tests.support import physical_plan
+from veiljoin.llm import substring_dedup, tables
 from veiljoin.llm.substring_dedup import (
     GEAR,
     MIN_BYTES,
+    WINDOW,
     chunk_bounds,
     dedup_substrings,
     gear_hashes,
@@ -90,6 +92,33 @@ def test_a_passage_repeated_within_a_document_stays_only_the_first_time(spark):
     assert [row.text for row in rows] == brute_force(texts)
 
 
+def test_what_goes_is_what_a_search_without_chunks_finds_repeated(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "BLOCK_CHUNKS", 300)
+    prose, texts = Prose(4), []
+    sources = [prose.words(150) for _ in range(40)]
+    for words in sources * 2:
+        first = prose.random.randrange(100) if len(texts) >= len(sources) else 0
+        texts.append(" ".join([*prose.words(20), *words[first:], *prose.words(20)]).encode())
+    docs = docs_of(spark, [text.decode() for text in texts]).repartition(3)
+    earlier = b""
+    for row, text in zip(dedup_substrings(docs).orderBy("doc_id").collect(), texts, strict=True):
+        removed = {at for span in row.removed_spans for at in range(*span)}
+        repeats = [at for at in range(len(text) - 279) if text[at : at + 280] in earlier]
+        assert all(text[start:end] in earlier for start, end in row.removed_spans)
+        assert all({at + 2 * WINDOW, at + 280 - 2 * WINDOW} <= removed for at in repeats)
+        assert bool(removed) == bool(repeats) == (row.doc_id >= len(sources))
+        earlier += text + b"\0"
+
+
+def test_chunks_are_shuffled_once_and_a_common_one_once_per_task(spark):
+    passage = Prose(5).text(100)
+    docs = docs_of(spark, [passage] * 300).coalesce(3)
+    sent = substring_dedup._chunks(docs, WINDOW).where("chunk IS NOT NULL").count()
+    assert sent == docs.rdd.getNumPartitions() * len(set(chunks(passage.encode())))
+    plan = physical_plan(substring_dedup._repeated_spans(docs, MIN_BYTES, WINDOW))
+    assert plan.count("Exchange") == 2 and "Join" not in plan
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = odd_rows()
     copies = [(None, rows[7][1]), (5000, rows[7][1]), (5000, rows[7][1]), (5001, rows[5][1])]

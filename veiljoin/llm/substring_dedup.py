@@ -14,10 +14,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from veiljoin.llm.batches import hash_spans, offsets_of, portions
+from veiljoin.functions.batches import run_bounds
+from veiljoin.llm.batches import hash_spans, portions
 from veiljoin.llm.tables import (
     boxed,
     broadcast_if_small,
@@ -30,6 +31,10 @@ from veiljoin.llm.tables import (
 MIN_BYTES = 150
 WINDOW = 48
 MIN_CHUNK = 8
+# Chunks that a task matches among themselves before the shuffle; a document counts for some too.
+BLOCK_CHUNKS = 500_000
+_DOCUMENT_OVERHEAD = 8
+_ROWS_PER_BATCH = 50_000
 # The hash has 16 bits, so it depends on the last 16 bytes alone.
 GEAR = np.array([xxhash.xxh64_intdigest(bytes([byte])) & 0xFFFF for byte in range(256)], np.uint16)
 
@@ -74,39 +79,67 @@ def chunk_bounds(text: bytes, window: int = WINDOW) -> np.ndarray:
     return np.concatenate([[0], cuts[since_gap % MIN_CHUNK == 0], [len(data)]])
 
 
-def _chunks(docs: DataFrame, window: int) -> DataFrame:
-    """Per ``doc``, the ``digests`` of its chunks, their ``bounds`` and its own ``echoes``."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches):
-            contents = batch["text"].cast(pa.large_binary()).to_pylist()
-            bounds = [chunk_bounds(text, window) for text in contents]
-            digests = [hash_spans(text, at[:-1], at[1:], 0) for text, at in zip(contents, bounds)]
-            yield pa.record_batch(
-                {
-                    "doc": batch["doc"],
-                    "digests": _lists(digests, np.int64),
-                    "bounds": _lists(bounds, np.int32),
-                    "echoes": _lists(list(map(_echoes, digests, bounds)), np.int64),
-                }
-            )
-
-    schema = (
-        "doc struct<doc_id: long, digest: long>, digests array<long>, bounds array<int>,"
-        " echoes array<long>"
+def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Stretches, sorted by their starts, with those that touch or overlap made one."""
+    reached = np.maximum.accumulate(ends)
+    opens = starts > np.append(-1, reached[:-1])
+    return starts[opens], reached[np.roll(opens, -1)]
+
+
+def _sift(block: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """The rows of `_chunks` for some documents, each given with its chunks' digests and bounds."""
+    keys = np.array(order := sorted(block), np.int64)
+    digests, bounds = zip(*map(block.get, order))
+    owners = np.repeat(np.arange(len(keys)), list(map(len, digests)))
+    # With its document's number in front, no offset touches those of another document.
+    starts = owners << 32 | np.concatenate([at[:-1] for at in bounds])
+    ends = owners << 32 | np.concatenate([at[1:] for at in bounds])
+    digests = np.concatenate(digests)
+
+    by_digest = np.argsort(digests, kind="stable")
+    equals, holders = run_bounds(digests[by_digest]), owners[by_digest]
+    is_earliest = np.diff(holders, prepend=-1) != 0
+    is_earliest[equals[:-1]] = True
+    is_earliest &= keys[holders, 0] == np.repeat(keys[holders[equals[:-1]], 0], np.diff(equals))
+    is_open = np.zeros(len(digests), bool)
+    is_open[by_digest[is_earliest]] = True
+
+    settled = _merged(starts[~is_open], ends[~is_open])
+    starts, ends = np.append(starts[is_open], settled[0]), np.append(ends[is_open], settled[1])
+    chunks = [pa.array(digests[is_open].view(np.int64)), pa.nulls(len(settled[0]), pa.int64())]
+    return pa.record_batch(
+        {
+            "doc_id": keys[starts >> 32, 0],
+            "digest": keys[starts >> 32, 1],
+            "at": starts << 32 | ends & 0xFFFFFFFF,
+            "chunk": pa.concat_arrays(chunks),
+        }
     )
-    rows = docs.where("doc_id IS NOT NULL AND text <> ''").select(document_key(), "text")
-    return rows.mapInArrow(cut, schema)
 
 
-def _echoes(digests: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Start and end, packed in one number, of each chunk that stands earlier in the same text."""
-    return np.delete((bounds[:-1] << 32) + bounds[1:], np.unique(digests, return_index=True)[1])
+def _chunks(docs: DataFrame, window: int) -> DataFrame:
+    """Stretches of the documents, each ``at`` its start and end packed in one number.
+
+    One that has a ``chunk`` digest may be the first of its kind. The others are runs of chunks that
+    their task has met earlier, so however common a chunk is, each block passes it on only once.
+    """
 
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, size = {}, 0
+        for batch in portions(batches):
+            keys = zip(batch["doc_id"].to_pylist(), batch["digest"].to_pylist())
+            for key, text in zip(keys, batch["text"].cast(pa.large_binary()).to_pylist()):
+                bounds = chunk_bounds(text, window)
+                block[key] = hash_spans(text, bounds[:-1], bounds[1:], 0), bounds
+                if (size := size + len(bounds) + _DOCUMENT_OVERHEAD) >= BLOCK_CHUNKS:
+                    yield from pa.table(_sift(block)).to_batches(_ROWS_PER_BATCH)
+                    block, size = {}, 0
+        if block:
+            yield from pa.table(_sift(block)).to_batches(_ROWS_PER_BATCH)
 
-def _lists(parts: list[np.ndarray], kind: type) -> pa.Array:
-    offsets = pa.array(offsets_of([len(part) for part in parts]), pa.int32())
-    return pa.ListArray.from_arrays(offsets, np.concatenate(parts).astype(kind))
+    rows = docs.where("doc_id IS NOT NULL AND text <> ''").select(document_key(), "text")
+    schema = "doc_id long, digest long, at long, chunk long"
+    return rows.select("doc.*", "text").mapInArrow(cut, schema)
 
 
 def _repeated_spans(docs: DataFrame, min_bytes: int, window: int) -> DataFrame:
@@ -115,37 +148,26 @@ def _repeated_spans(docs: DataFrame, min_bytes: int, window: int) -> DataFrame:
     def join_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             spans = []
-            for chunks in batch["chunks"]:
-                starts, ends = np.divmod(np.sort(chunks.values.to_numpy()), 1 << 32)
-                apart = starts[1:] != ends[:-1]
-                runs = zip(starts[np.r_[True, apart]].tolist(), ends[np.r_[apart, True]].tolist())
-                spans.append([(start, end) for start, end in runs if end - start >= min_bytes])
+            for repeats in batch["repeats"]:
+                starts, ends = _merged(*np.divmod(np.sort(repeats.values.to_numpy()), 1 << 32))
+                is_long = ends - starts >= min_bytes
+                spans.append(list(zip(starts[is_long].tolist(), ends[is_long].tolist())))
             found = pa.record_batch({"doc": batch["doc"], "spans": pa.array(spans, _SPANS)})
             yield found.filter(pa.array(map(bool, spans), pa.bool_()))
 
-    chunked = store(_chunks(docs, window), "chunks")
-    shared = store(
-        chunked.select("doc.doc_id", F.explode("digests").alias("chunk"))
-        .groupBy("chunk")
-        .agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
-        .where("owner < last")
-        .drop("last"),
-        "shared-chunks",
-    )
-    repeats = (
-        chunked.selectExpr("doc.*", "bounds", "posexplode(digests) AS (i, chunk)")
-        .withColumn("at", F.expr("shiftleft(bigint(bounds[i]), 32) + bounds[i + 1]"))
-        .drop("bounds", "i")
-        .join(broadcast_if_small(shared), "chunk")
-        .where("doc_id > owner")
-        .select("doc_id", "digest", "at")
-        .unionByName(chunked.selectExpr("doc.*", "explode(echoes) AS at"))
+    # The one shuffle of the chunks. Settled stretches just pass through it, evenly spread.
+    same_chunk = Window.partitionBy(F.coalesce("chunk", F.xxhash64("doc_id", "digest", "at")))
+    owner = F.min(F.when(F.isnotnull("chunk"), F.col("doc_id"))).over(same_chunk)
+    schema = "doc struct<doc_id: long, digest: long>, spans array<struct<start: int, end: int>>"
+    return (
+        _chunks(docs, window)
+        .withColumn("owner", owner)
+        .where("chunk IS NULL OR doc_id > owner")
         .groupBy("doc_id", "digest")
-        .agg(F.collect_set("at").alias("chunks"))
-        .select(F.struct("doc_id", "digest").alias("doc"), "chunks")
+        .agg(F.collect_set("at").alias("repeats"))
+        .select(F.struct("doc_id", "digest").alias("doc"), "repeats")
+        .mapInArrow(join_runs, schema)
     )
-    schema = "doc struct<doc_id: long, digest: long>, spans array<struct<start: int, end: int>>"
-    return repeats.mapInArrow(join_runs, schema)
 
 
 def dedup_substrings(
@@ -160,6 +182,8 @@ def dedup_substrings(
     Returns every row with its ``text`` cut, ``removed_spans`` (UTF-8 byte offsets in the original,
     end excluded) and ``removed_bytes``. Rows with one id count as one document: they take nothing
     from each other, and repeated rows are cut alike. Rows with a null id or text are unchanged.
+    Texts of any length are cut whole, and an empty table gives no rows. Other columns are kept,
+    except that the two added ones replace any of the same name.
     """
     if window < 2:
         raise ValueError("window must be at least 2")
