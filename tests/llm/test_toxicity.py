@@ -1,8 +1,12 @@
+import math
 import re
 from collections import Counter
 from itertools import product
 
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tests.llm.corpus import (
     Prose,
@@ -11,7 +15,10 @@ from tests.llm.corpus import (
     odd_rows,
     with_clashing_columns,
 )
-from veiljoin.llm.deobfuscation import ORDER, Restorer, count_ngrams, lattice
+from tests.support import pairs
+from veiljoin.llm import deobfuscation, tables
+from veiljoin.llm.cue_sieve import CueSieve
+from veiljoin.llm.deobfuscation import ORDER, Language, Restorer, count_ngrams, lattice
 from veiljoin.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from veiljoin.storage.tables import small_table
 
@@ -25,6 +32,10 @@ DISGUISES = {
     "wooooolsnaaaark": "woolsnark",
     "w 0 0 l $ n 4 r k": "woolsnark",
     "(f*zzw@st3)": "(fizzwaste)",
+    "groobnitt": "grobnitt",
+    "fizzwaaste.": "fizzwaste.",
+    "gro bnitt": "grobnitt",
+    "wools nark": "woolsnark",
 }
 
 
@@ -65,21 +76,22 @@ def test_the_language_model_counts_every_word(spark):
         for start in range(len(word) - 1)
         for end in range(start + 1, min(start + ORDER, len(word)) + 1)
     )
-    assert count_ngrams(docs_of(spark, texts)) == expected
+    assert pairs(count_ngrams(docs_of(spark, texts)), "ngram", "n") == expected
 
 
 def test_a_rare_word_is_restored_among_very_many_frequent_ngrams(spark):
     # Made-up words: every triple of 50 letters twice, and one rare word that is then disguised.
     frequent = " ".join(map("".join, product(map(chr, range(0x4E00, 0x4E32)), repeat=3)))
-    ngrams = count_ngrams(docs_of(spark, [frequent, frequent, "quolm"]))
-    assert Restorer(ngrams).restore_word("qu*1m") == "quolm"
-    assert len(ngrams) > 4 * 50**3
+    language = Language.of(docs_of(spark, [frequent, frequent, "quolm"]))
+    assert language.restore(small_table(spark, [("qu*1m",)], "word string")).first()[1] == "quolm"
+    assert language.ngrams.count() > 4 * 50**3
 
 
-@pytest.mark.parametrize("word", ["l1ll1", "b.a.n", "b4nnn@n*", "1-1"])
+@pytest.mark.parametrize("word", ["l1ll1", "b.a.n", "b4nnn@n*", "1-1", "baan ana"])
 def test_viterbi_finds_the_cheapest_of_all_paths(word):
     padded = " lily  ill  banana  ban  a "
-    restorer = Restorer(Counter(padded[i : i + n] for i in range(len(padded)) for n in range(1, 6)))
+    ngrams = Counter(padded[i : i + n] for i in range(len(padded)) for n in range(1, 6))
+    restorer = Restorer(ngrams, len(padded))
     costs = {}
     for path in product(*lattice(word)):
         text = " ".join("".join(reading for reading, _ in path).split())
@@ -96,10 +108,42 @@ def test_held_out_documents_are_told_apart(docs, model):
 def test_disguised_words_are_restored_and_caught_and_others_left_alone(spark, model):
     harmless = ["kalo, miren!", "(2024) 3.14 *** tusa$$$"]
     texts = [f"kalo {word} miren {word}" for word in DISGUISES] + harmless
-    docs = docs_of(spark, texts).withColumn("restored", model.restored("text"))
+    docs = docs_of(spark, texts)
+    assert pairs(model.explain(docs), "doc_id", "restored") == dict(enumerate(DISGUISES.values()))
     rows = score_toxicity(docs, model).orderBy("doc_id").collect()
-    expected = [(f"kalo {word} miren {word}", 1) for word in DISGUISES.values()]
-    assert [(r.restored, r.predicted) for r in rows] == expected + [(text, 0) for text in harmless]
+    assert [row.predicted for row in rows] == [1] * len(DISGUISES) + [0, 0]
+    words = small_table(spark, [(word,) for word in " ".join(harmless).split()], "word string")
+    assert all(word == restored for word, restored in model.language.restore(words).collect())
+
+
+@given(st.text("il1é*.x", max_size=6))
+def test_the_sieve_holds_back_no_word_that_could_read_as_a_cue(word):
+    cues = ["ill", "lé", "ex "]
+    readings = (f" {''.join(text for text, _ in path)} " for path in product(*lattice(word)))
+    if any(f" {cue}" in reading for reading in readings for cue in cues):
+        assert CueSieve(cues).passes(pa.array([word])).all()
+
+
+def test_scores_are_those_of_restoring_every_word_under_the_whole_model(spark, model, monkeypatch):
+    monkeypatch.setattr(deobfuscation, "BLOCK_CHARACTERS", 100)
+    monkeypatch.setattr(tables, "MAX_BROADCAST_BYTES", -1)
+    restorer = Restorer(pairs(model.language.ngrams, "ngram", "n"), model.language.characters)
+    weights, prose = dict(zip(model.cues.to_pylist(), model.weights)), Prose(7)
+
+    def garbled(word):
+        at = prose.random.randrange(len(word))
+        return word[:at] + prose.random.choice([*"01*-", "", word[at] * 2]) + word[at + 1 :]
+
+    def brute_force(text):
+        runs = re.findall(r"[^\W\d_]+", " ".join(map(restorer.restore_word, text.split())))
+        seen = Counter(cue for run in runs for cue in weights if f"{run} ".startswith(cue))
+        margin = model.bias + sum(weights[cue] * (2 - 1 / times) for cue, times in seen.items())
+        return 1 / (1 + math.exp(-margin))
+
+    words = ([*prose.words(9), *prose.random.choices(INSULTS, k=n % 4)] for n in range(60))
+    texts = [" ".join(map(garbled, some)) for some in words]
+    rows = score_toxicity(docs_of(spark, [*enumerate(texts)] * 2), model).collect()
+    assert [row.score for row in rows] == pytest.approx([brute_force(row.text) for row in rows])
 
 
 def test_odd_rows_are_kept_and_insults_at_the_end_of_a_long_text_are_not(spark, model):

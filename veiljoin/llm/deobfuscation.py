@@ -1,18 +1,21 @@
-"""Restoring disguised words such as ``1d10t``, ``i d i o t`` or ``idiooot`` with a noisy channel.
+"""Restoring disguised words such as ``1d10t``, ``i d i o t``, ``id iot`` or ``idioot``.
 
-Each suspicious word becomes a lattice of the letters that its characters may stand for, with a cost
-for each way of disguising them. Viterbi decoding finds the reading that is most likely under a
-character language model of the corpus itself. Other words have a single reading and are left be.
+Each suspicious word becomes a lattice of the letters that its characters may stand for, with the
+cost that a noisy channel has for each way of disguising them. Viterbi decoding finds the reading that
+is most likely under a character language model of the corpus itself. Other words are left be.
+
+The model's counts stay in a table. Each distinct word is decoded once, by a task to which only the
+n-grams that its lattices can reach are joined.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass
 from functools import lru_cache
 from itertools import groupby
-from string import ascii_lowercase
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from veiljoin.llm.batches import portions
-from veiljoin.llm.tables import texts
+from veiljoin.llm.tables import store, texts
 
 ORDER = 5
 # The letters that digits and symbols stand for in leetspeak.
@@ -47,9 +50,14 @@ LEET = {
 LEET_COST = 1.0
 REPEAT_COST = 1.5
 SPACING_COST = 0.5
+# Two whole words are taken for the halves of one only if that is some thousand times likelier.
+REJOINING_COST = 7.0
 # The cost of taking a digit or symbol in the middle of a word for what it is.
 LITERAL_COST = 9.0
 
+# Characters in the words that one task decodes together.
+BLOCK_CHARACTERS = 50_000
+
 _SMOOTHING = 8.0
 _CACHED = 1 << 16
 # Takes the place of the spaces between spelt-out letters, so that they are decoded as one word.
@@ -61,14 +69,10 @@ _SPELT_OUT = re.compile(rf"(?<!\w){_SINGLE}(?:[ \t]+{_SINGLE}){{2,}}(?!\w)")
 _PUNCTUATION = r"(?:[^\w@$€]|_|\${3,})"
 _LEADING = re.compile(rf"(?:(?![!|+][^\W\d_]){_PUNCTUATION})*+")
 _TRAILING = re.compile(rf"{_PUNCTUATION}*+")
-# Only letters, none of them three times in a row; or no letters at all.
-_PLAIN = re.compile(r"(?:([^\W\d_])(?!\1\1))*+|[\W\d_]*+")
-# Coarser forms of these tests, which Arrow runs over whole batches. It has no back references.
+# Only letters, none of them twice in a row; or no letters at all.
+_PLAIN = re.compile(r"(?:([^\W\d_])(?!\1))*+|[\W\d_]*+")
+# A coarser form of the test for spelling out, which Arrow runs over whole batches.
 _MAY_SPELL_OUT = r"(?:^|[^\pL\pN])\S[ \t]+\S[ \t]+\S(?:[^\pL\pN]|$)"
-_MAY_BE_DISGUISED = "|".join(
-    [r"[0-9@$€]", r"\pL\PL+\pL", r"[!|+]\pL", "[[:^ascii:]]{3}"]
-    + [letter * 3 for letter in ascii_lowercase]
-)
 
 Lattice = list[list[tuple[str, float]]]
 
@@ -79,13 +83,24 @@ def split_words(lowered: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pieces.offsets, pieces.values.dictionary_encode())
 
 
+def tied_words(originals: pa.Array) -> pa.ListArray:
+    """`split_words` in lower case, where three or more letters that are spelt out are one word."""
+    lowered = pc.utf8_lower(originals.fill_null(""))
+    spaced = pc.match_substring_regex(lowered, _MAY_SPELL_OUT)
+    tied = [
+        _SPELT_OUT.sub(lambda letters: _TIE.join(letters[0].split()), text)
+        for text in lowered.filter(spaced).to_pylist()
+    ]
+    return split_words(pc.replace_with_mask(lowered, spaced, pa.array(tied, lowered.type)))
+
+
 def letter_runs(words: pa.Array) -> pa.ListArray:
     """The runs of letters in each word, with empty strings at punctuated ends."""
     return pc.split_pattern_regex(words, r"\PL+")
 
 
-def count_ngrams(docs: DataFrame) -> dict[str, int]:
-    """Counts of character n-grams up to ``ORDER`` in the words of all documents, padded by spaces.
+def count_ngrams(docs: DataFrame) -> DataFrame:
+    """Each ``ngram`` up to ``ORDER`` in the space-padded words of all documents, and its ``n``.
 
     Even the rarest are returned, since they decide how a disguised rare word is read.
     """
@@ -105,8 +120,7 @@ def count_ngrams(docs: DataFrame) -> dict[str, int]:
     # Every n-gram is a prefix of the longest one that starts where it does.
     longest = f"regexp_extract_all(concat(' ', word, ' '), '(?=(.{{2,{ORDER}}}))')"
     prefixes = "transform(sequence(1, length(longest)), k -> left(longest, k))"
-    ngrams = summed(summed(words, longest, "longest"), prefixes, "ngram")
-    return dict(zip(*(column.to_pylist() for column in ngrams.toArrow().columns)))
+    return summed(summed(words, longest, "longest"), prefixes, "ngram")
 
 
 def lattice(word: str) -> Lattice:
@@ -118,7 +132,8 @@ def lattice(word: str) -> Lattice:
             readings, letters, cost = [], character, 0.0
         else:
             literal = LITERAL_COST if character in LEET else 0.0
-            readings = [(" ", literal), ("", literal + SPACING_COST)]
+            inserted = REJOINING_COST if character == " " else SPACING_COST
+            readings = [(" ", literal), ("", literal + inserted)]
             letters, cost = LEET.get(character, ""), LEET_COST
         for times in range(1, min(length, 3) + 1):
             readings += [(c * times, cost + REPEAT_COST * (times < length)) for c in letters]
@@ -126,12 +141,30 @@ def lattice(word: str) -> Lattice:
     return slots
 
 
+def _disguise(word: str) -> slice | None:
+    """The part of a word that has more than one reading, if there is any."""
+    core = slice(_LEADING.match(word).end(), len(word) - _TRAILING.match(word[::-1]).end())
+    return None if _PLAIN.fullmatch(word[core]) else core
+
+
+def needed_ngrams(words: Iterable[str]) -> set[str]:
+    """Every n-gram whose count the decoding of some words can ask for."""
+    steps = set()
+    for word in words:
+        contexts = {" "}
+        for readings in [*lattice(word[core]), [(" ", 0.0)]] if (core := _disguise(word)) else []:
+            taken = {context + reading for context in contexts for reading, _ in readings}
+            contexts = {" " if step.endswith(" ") else step[1 - ORDER :] for step in taken}
+            steps |= taken
+    longest = {step[start : start + ORDER] for step in steps for start in range(len(step))}
+    return {ngram[:length] for ngram in longest for length in range(1, ORDER + 1)}
+
+
 class CharacterModel:
-    """An interpolated character n-gram model of words."""
+    """An interpolated n-gram model of words, from a corpus of that many ``characters``."""
 
-    def __init__(self, ngrams: Mapping[str, int]):
-        self._counts = ngrams
-        self._characters = sum(count for ngram, count in ngrams.items() if len(ngram) == 1)
+    def __init__(self, ngrams: Mapping[str, int], characters: int):
+        self._counts, self._characters = ngrams, characters
 
     def _probability(self, context: str, character: str) -> float:
         probability = (self._counts.get(character, 0) + 1) / (self._characters + 256)
@@ -154,8 +187,8 @@ class CharacterModel:
 class Restorer:
     """Decodes words under the `CharacterModel` of some n-gram counts."""
 
-    def __init__(self, ngrams: Mapping[str, int]):
-        self.advance = lru_cache(_CACHED)(CharacterModel(ngrams).advance)
+    def __init__(self, ngrams: Mapping[str, int], characters: int):
+        self.advance = lru_cache(_CACHED)(CharacterModel(ngrams, characters).advance)
 
     def decode(self, slots: Lattice) -> str:
         """The cheapest path through a lattice, by Viterbi over language-model contexts."""
@@ -176,25 +209,40 @@ class Restorer:
         return " ".join("".join(reversed(parts)).split())
 
     def restore_word(self, word: str) -> str:
-        start, end = _LEADING.match(word).end(), len(word) - _TRAILING.match(word[::-1]).end()
-        if not _PLAIN.fullmatch(word[start:end]):
-            word = word[:start] + self.decode(lattice(word[start:end])) + word[end:]
+        if core := _disguise(word):
+            word = word[: core.start] + self.decode(lattice(word[core])) + word[core.stop :]
         return word.replace(_TIE, " ")
 
-    def restore(self, originals: pa.Array) -> pa.ListArray:
-        """Each text's words, lower-cased and restored, as lists over one dictionary."""
-        lowered = pc.utf8_lower(originals.fill_null(""))
-        spaced = pc.match_substring_regex(lowered, _MAY_SPELL_OUT)
-        tied = [
-            _SPELT_OUT.sub(lambda letters: _TIE.join(letters[0].split()), text)
-            for text in lowered.filter(spaced).to_pylist()
-        ]
-        words = split_words(pc.replace_with_mask(lowered, spaced, pa.array(tied, lowered.type)))
-
-        distinct = words.values.dictionary
-        suspect = pc.match_substring_regex(distinct, _MAY_BE_DISGUISED)
-        suspects = distinct.filter(suspect).to_pylist()
-        decoded = pa.array(map(self.restore_word, suspects), distinct.type)
-        restored = pc.replace_with_mask(distinct, suspect, decoded)
-        coded = pa.DictionaryArray.from_arrays(words.values.indices, restored)
-        return pa.ListArray.from_arrays(words.offsets, coded)
+
+@dataclass(frozen=True)
+class Language:
+    """The stored `count_ngrams` of a corpus, and the number of its characters."""
+
+    ngrams: DataFrame
+    characters: int
+
+    @classmethod
+    def of(cls, docs: DataFrame) -> Language:
+        ngrams = store(count_ngrams(docs), "ngrams")
+        return cls(ngrams, ngrams.where("length(ngram) = 1").agg(F.sum("n")).first()[0] or 0)
+
+    def restore(self, words: DataFrame) -> DataFrame:
+        """Each distinct lower-case ``word`` with its likeliest reading, as ``restored``."""
+        characters = self.characters
+
+        def ask(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
+            needed = pa.array(needed_ngrams(block["word"].to_pylist()), pa.string())
+            return pa.table({"block": pa.repeat(key[0], len(needed)), "ngram": needed})
+
+        def decode(block: pa.Table, known: pa.Table) -> pa.Table:
+            counts = dict(zip(known["ngram"].to_pylist(), known["n"].to_pylist()))
+            restored = map(Restorer(counts, characters).restore_word, block["word"].to_pylist())
+            return pa.table({"word": block["word"], "restored": pa.array(restored, pa.string())})
+
+        distinct = store(words.select("word").distinct(), "words")
+        count = (distinct.agg(F.sum(F.length("word"))).first()[0] or 0) // BLOCK_CHARACTERS + 1
+        blocks = distinct.withColumn("block", F.pmod(F.xxhash64("word"), F.lit(count)))
+        asked = blocks.groupBy("block").applyInArrow(ask, "block long, ngram string")
+        known = asked.join(self.ngrams, "ngram").groupBy("block")
+        both = blocks.groupBy("block").cogroup(known)
+        return both.applyInArrow(decode, "word string, restored string")

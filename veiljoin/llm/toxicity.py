@@ -6,23 +6,34 @@ to go with toxicity. Weights are never negative, so no amount of harmless text h
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from veiljoin.llm.batches import offsets_of, portion_bounds, portions
-from veiljoin.llm.deobfuscation import Restorer, count_ngrams, letter_runs
-from veiljoin.llm.tables import broadcast_if_small, store, texts
+from veiljoin.llm.batches import offsets_of, portions
+from veiljoin.llm.cue_sieve import CueSieve
+from veiljoin.llm.deobfuscation import Language, letter_runs, split_words
+from veiljoin.llm.tables import (
+    boxed,
+    broadcast_if_small,
+    document_key,
+    store,
+    store_result,
+    texts,
+    unboxed,
+)
+from veiljoin.operators.skew import salted_join
 from veiljoin.storage.scratch import scratch_scope
+from veiljoin.storage.tables import small_table
 
 THRESHOLD = 0.7
 MAX_TRAINING_ROWS = 20_000
-MAX_CUES = 2_000
 _STEM_LENGTHS = (4, 5, 6, 7, 8)
 # The log-likelihood ratio that a cue needs against the idea that it has nothing to do with labels,
 # and how many of its occurrences in one document count towards that.
@@ -30,25 +41,12 @@ _MIN_EVIDENCE = 9.0
 _TIMES_COUNTED = 3
 _PENALTY = 0.1
 _FITTING_SWEEPS = 200
-_SKETCH_SIZE = 4
 # All the cues of a text take up some forty times its size.
 _PORTION_BYTES = 1 << 20
 
 
-def _shared_restorer(spark: SparkSession, ngrams: dict[str, int]) -> Callable[[], Restorer]:
-    shared = spark.sparkContext.broadcast({"ngrams": ngrams})
-
-    def restorer() -> Restorer:
-        state = shared.value
-        if "restorer" not in state:
-            state["restorer"] = Restorer(state["ngrams"])
-        return state["restorer"]
-
-    return restorer
-
-
 def _cues_in(words: pa.ListArray, only: pa.Array | None = None) -> pa.RecordBatch:
-    """``row``, dictionary-encoded ``cue`` and its number of ``times``, for restored texts."""
+    """``row``, dictionary-encoded ``cue`` and its number of ``times``, for texts as words."""
     distinct = words.values.dictionary
     runs = letter_runs(distinct)
     closed = pc.binary_join_element_wise(runs.values, "", " ")
@@ -73,9 +71,41 @@ def _cues_in(words: pa.ListArray, only: pa.Array | None = None) -> pa.RecordBatc
     return pa.record_batch({"row": pairs >> 32, "cue": cue, "times": times})
 
 
-def _strength(times: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A repeated cue weighs more, but never twice as much."""
-    return 2 - 1 / times.to_numpy()
+def _with_cues(rows: DataFrame, only: pa.Array | None = None) -> DataFrame:
+    """Swap each row's ``text`` for every ``cue`` in it, with its number of ``times``."""
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches, _PORTION_BYTES):
+            found = _cues_in(split_words(pc.utf8_lower(batch["text"])), only)
+            owners = batch.drop_columns("text").take(found["row"])
+            cues = owners.append_column("cue", found["cue"].dictionary_decode())
+            yield cues.append_column("times", found["times"])
+
+    return rows.mapInArrow(extract, f"{rows.drop('text').schema.toDDL()}, cue string, times long")
+
+
+def _restored_cues(rows: DataFrame, language: Language, cues: pa.Array) -> DataFrame:
+    """For rows of ``doc`` and ``text``: each ``word`` whose ``restored`` form has a ``cue``."""
+    sieve = CueSieve(cues.to_pylist())
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches, _PORTION_BYTES):
+            numbers, words = sieve.sift(batch["text"])
+            coded = words.dictionary_encode()
+            pairs, counts = np.unique(numbers << 32 | coded.indices.to_numpy(), return_counts=True)
+            columns = batch["doc"].take(pairs >> 32), coded.dictionary.take(pairs & 0xFFFFFFFF)
+            yield pa.record_batch([*columns, counts], ["doc", "word", "n"])
+
+    schema = f"{rows.select('doc').schema.toDDL()}, word string, n long"
+    sifted = store(rows.mapInArrow(sift, schema).distinct(), "sifted")
+    readings = language.restore(sifted).withColumn("text", F.col("restored"))
+    found = salted_join(sifted, store(_with_cues(readings, cues), "readings"), ["word"], "inner")
+    return found.selectExpr("doc", "word", "restored", "cue", "n * times AS times")
+
+
+def _strengths(found: DataFrame) -> DataFrame:
+    """Each ``cue`` of a ``doc`` with a ``strength`` that repeats raise, but never double."""
+    return found.groupBy("doc", "cue").agg((2 - 1 / F.sum("times")).alias("strength"))
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -112,38 +142,39 @@ def _fit_weights(
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted model. Its columns are functions of a text alone and need no shuffle."""
+    """A fitted model. Its cues all come from the bounded sample that it was fitted on."""
 
-    restorer: Callable[[], Restorer]
+    language: Language
     cues: pa.Array
     weights: np.ndarray
     bias: float
 
-    def score(self, text: Column | str) -> Column:
-        """The probability that a text is toxic."""
+    def explain(self, docs: DataFrame) -> DataFrame:
+        """``doc_id``, and each ``word`` that counts towards its score with its ``restored`` form."""
+        return self._found(docs).select("doc.doc_id", "word", "restored").distinct()
 
-        def score_texts(originals: pa.Array) -> pa.Array:
-            margins = np.full(len(originals), self.bias)
-            for rows in portion_bounds(originals, _PORTION_BYTES):
-                found = _cues_in(self.restorer().restore(originals[rows]), self.cues)
-                terms = self.weights[found["cue"].indices.to_numpy()] * _strength(found["times"])
-                np.add.at(margins[rows], found["row"].to_numpy(), terms)
-            return pa.array(_sigmoid(margins))
+    def evidence(self, docs: DataFrame) -> DataFrame:
+        """A stored table of each ``doc`` with cues, and the ``evidence`` that they add up to."""
+        spark, known = docs.sparkSession, [*zip(self.cues.to_pylist(), self.weights.tolist())]
+        weights = F.broadcast(small_table(spark, known, "cue string, weight double"))
+        # Decimals add up alike in any order, so equal texts get equal scores.
+        total = F.expr("double(sum(CAST(weight * strength AS DECIMAL(18, 12)))) AS evidence")
 
-        return F.arrow_udf(score_texts, "double")(text)
+        def compute() -> DataFrame:
+            return _strengths(self._found(docs)).join(weights, "cue").groupBy("doc").agg(total)
 
-    def restored(self, text: Column | str) -> Column:
-        """The text as it is scored: lower-cased, with single spaces and disguises undone."""
+        return store_result(spark, "evidence", compute)
 
-        def restore_texts(originals: pa.Array) -> pa.Array:
-            words = self.restorer().restore(originals).cast(pa.list_(pa.string()))
-            return pc.utf8_trim(pc.binary_join(words, " "), " ")
+    def score(self) -> Column:
+        """The probability of being toxic that goes with a row's ``evidence``, or with none."""
+        return 0.5 + 0.5 * F.tanh((F.coalesce("evidence", F.lit(0.0)) + float(self.bias)) / 2)
 
-        return F.arrow_udf(restore_texts, "string")(text)
+    def _found(self, docs: DataFrame) -> DataFrame:
+        return _restored_cues(docs.select(document_key(), "text"), self.language, self.cues)
 
 
 def _training_rows(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    """``example``, ``text`` and ``toxic`` of a bounded sample, with near copies counted once."""
+    """``example``, ``text`` and ``toxic`` of a bounded sample, with equal texts counted once."""
     sample = (
         labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
         .groupBy("doc_id")
@@ -152,8 +183,7 @@ def _training_rows(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFra
         .orderBy(F.xxhash64("doc_id"))
         .limit(max_rows)
     )
-    hashes = r"array_distinct(transform(split(lower(text), '\\s+'), word -> xxhash64(word)))"
-    example = F.expr(f"xxhash64(toxic, slice(sort_array({hashes}), 1, {_SKETCH_SIZE})) AS example")
+    example = F.xxhash64("toxic", "text").alias("example")
     examples = store(
         texts(docs)
         .join(broadcast_if_small(store(sample, "labelled")), "doc_id")
@@ -167,21 +197,8 @@ def _training_rows(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFra
     return examples.where(F.col("example") <= F.lit(last.first()[0]))
 
 
-def _example_cues(
-    examples: DataFrame, restorer: Callable[[], Restorer], only: pa.Array | None = None
-) -> DataFrame:
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches, _PORTION_BYTES):
-            found = _cues_in(restorer().restore(batch["text"]), only)
-            labelled = batch.select(["example", "toxic"]).take(found["row"])
-            cues = labelled.append_column("cue", found["cue"].dictionary_decode())
-            yield cues.append_column("times", found["times"])
-
-    return examples.mapInArrow(extract, "example long, toxic boolean, cue string, times long")
-
-
-def _telling_cues(found: DataFrame, toxic_rate: float, max_cues: int) -> pa.Array:
-    """The cues that lean furthest towards toxic examples, of which each must be in two at least."""
+def _telling_cues(found: DataFrame, toxic_rate: float) -> pa.Array:
+    """All cues that lean clearly towards toxic examples, of which each must be in two at least."""
     counted = f"least(times, {_TIMES_COUNTED})"
     evidence = " + ".join(
         f"IF({n} > 0, {n} * ln({n} / ((hits + misses) * {share!r}D)), 0)"
@@ -199,35 +216,36 @@ def _telling_cues(found: DataFrame, toxic_rate: float, max_cues: int) -> pa.Arra
         .where(doubles_the_odds & F.expr(f"examples > 1 AND evidence >= {_MIN_EVIDENCE}"))
         .orderBy(F.desc("evidence"), "cue")
     )
-    return pa.array([row.cue for row in telling.take(max_cues)], pa.string())
+    return pa.array([row.cue for row in telling.collect()], pa.string())
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_training_rows: int = MAX_TRAINING_ROWS,
-    max_cues: int = MAX_CUES,
+    docs: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS
 ) -> ToxicityModel:
     """Count the language model over all ``docs``, and learn cues from those that have labels.
 
     ``labels`` has ``doc_id`` and ``toxic``. Rows with a null in either are ignored, and of
-    conflicting labels toxic wins. The weights are fitted on ``max_training_rows`` documents at
-    most, chosen by a hash of their ids, and on the ``max_cues`` most telling cues. Without any
-    labelled document, every score is one half.
+    conflicting labels toxic wins. At most ``max_training_rows`` documents are learnt from, chosen
+    by a hash of their ids. Every cue that their words as written show to be telling is kept, and
+    the weights are fitted on their restored texts. Without any, every score is one half.
     """
-    restorer = _shared_restorer(docs.sparkSession, count_ngrams(docs))
+    language = Language.of(docs)
     with scratch_scope(docs.sparkSession):
         examples = _training_rows(docs, labels, max_training_rows)
         labelled = examples.select("example", "toxic").toArrow().sort_by("example")
         toxic = labelled["toxic"].to_numpy()
         rate = (int(toxic.sum()) + 1) / (len(toxic) + 2)
-        cues = _telling_cues(_example_cues(examples, restorer), rate, max_cues)
-        seen = _example_cues(examples, restorer, cues).toArrow().sort_by("example")
+        cues = _telling_cues(_with_cues(examples.select("toxic", "text")), rate)
+        found = _restored_cues(examples.selectExpr("example AS doc", "text"), language, cues)
+        seen = _strengths(found).toArrow()
 
-    rows = np.searchsorted(labelled["example"].to_numpy(), seen["example"].to_numpy())
-    codes, strengths = pc.index_in(seen["cue"], cues).to_numpy(), _strength(seen["times"])
-    columns = [(rows[codes == code], strengths[codes == code]) for code in range(len(cues))]
-    return ToxicityModel(restorer, cues, *_fit_weights(toxic, columns))
+    seen = seen.append_column("code", pc.index_in(seen["cue"], cues))
+    seen = seen.sort_by([("code", "ascending"), ("doc", "ascending")])
+    rows = np.searchsorted(labelled["example"].to_numpy(), seen["doc"].to_numpy())
+    bounds = np.searchsorted(seen["code"].to_numpy(), np.arange(len(cues) + 1))
+    strengths = seen["strength"].to_numpy()
+    columns = [(rows[first:after], strengths[first:after]) for first, after in pairwise(bounds)]
+    return ToxicityModel(language, cues, *_fit_weights(toxic, columns))
 
 
 def score_toxicity(
@@ -235,13 +253,15 @@ def score_toxicity(
 ) -> DataFrame:
     """Every row with its ``score``, and ``predicted``: 1 from ``threshold`` on, else 0.
 
-    A null or empty text gets the score of a text without cues. Equal texts score alike, whatever
-    their ids.
+    A null or empty text gets the score of a text without cues, and one of any length is scored
+    whole. Equal texts score alike, whatever their ids. An empty table gives no rows. Other columns
+    are kept, except that the two added ones replace any of the same name.
     """
-    scored = docs.withColumn("score", model.score("text"))
-    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+    rows = boxed(docs).join(broadcast_if_small(model.evidence(docs)), "doc", "left")
+    return unboxed(rows, score=model.score(), predicted=(model.score() >= threshold).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows that score below ``threshold``, with all their columns."""
-    return docs.where(model.score("text") < threshold)
+    """The rows that `score_toxicity` puts below ``threshold``, with all columns and repeats."""
+    rows = boxed(docs).join(broadcast_if_small(model.evidence(docs)), "doc", "left")
+    return unboxed(rows.where(model.score() < threshold))
