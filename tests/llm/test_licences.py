@@ -1,6 +1,7 @@
 import textwrap
 from collections import Counter
 from importlib.resources import files
+from itertools import combinations
 
 from tests.llm.corpus import Prose, docs_of, odd_rows, python_steps, with_clashing_columns
 from veiljoin.llm.licence_catalogue import TEXTS
@@ -26,6 +27,11 @@ CASES = [
         False,
     ),
     ("Text.\nAll rights reserved.", ["LicenseRef-All-Rights-Reserved"], "restricted", False),
+    (f"Copyright Jane Doe\n{TEXTS['MIT']}", ["MIT"], "permissive", True),
+    ("# SPDX-License-Identifier: GPL-2.0-only\ncode", ["GPL-2.0"], "copyleft", False),
+    ("/* SPDX-License-Identifier: GPL-3.0-or-later */\ncode", ["GPL-3.0"], "copyleft", False),
+    (f"#!/bin/sh\n{textwrap.indent(TEXTS['GPL-3.0'], '# ')}\nls", ["GPL-3.0"], "copyleft", False),
+    (f"Home\n{textwrap.fill(TEXTS['MIT'], 9)}\nContact", ["MIT"], "permissive", False),
     (TEXTS["MIT"].replace("free of charge", "for a fee"), [], None, False),
     ("This is not released under the MIT License.", [], None, False),
     ("Licensed under the GPL 30.", [], None, False),
@@ -61,6 +67,31 @@ def test_gnu_notices_and_entire_licences_are_recognised_alone_and_inside_other_t
     assert len(known) == 14
 
 
+def test_generated_documents_agree_with_trying_every_run_of_lines(spark):
+    prose = Prose(6)
+    terms = {f"L{n}": prose.text(length) for n, length in enumerate([2, 4, 12, 12, 40])}
+    terms["both"] = f"{terms['L1']} {terms['L2']}"
+
+    def plain(text):
+        return "".join(filter(str.isalnum, text.lower()))
+
+    def document():
+        parts = prose.random.choices([*terms.values(), prose.text(3), prose.text(9)], k=4)
+        words = " ".join(prose.edited(part, prose.random.random() < 0.2) for part in parts).split()
+        gaps = prose.random.choices([" ", ", ", "\n", "\n# ", ".\r\n\n"], k=len(words))
+        return "intro\n" + "".join(word + gap for word, gap in zip(words, gaps))
+
+    def brute_force(text):
+        lines = text.split("\n")
+        runs = {plain("".join(lines[a:b])) for a, b in combinations(range(len(lines) + 1), 2)}
+        return sorted(name for name, wording in terms.items() if plain(wording) in runs)
+
+    texts, known = [document() for _ in range(150)], [(n, "odd", t) for n, t in terms.items()]
+    catalogue = small_table(spark, known, "licence string, category string, text string")
+    found = [row.licences for row in sorted(scan_licences(docs_of(spark, texts), catalogue).collect())]
+    assert found == list(map(brute_force, texts)) and set().union(*found) == set(terms)
+
+
 def test_odd_rows_with_a_catalogue_of_ones_own(spark):
     terms = f"{Prose(1).text(3000)}\n\n{Prose(2).text(20)}"
     known = [("A", "copyleft", terms), ("B", "odd", terms), (None, "odd", "one"), ("C", None, None)]

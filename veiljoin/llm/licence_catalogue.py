@@ -181,7 +181,8 @@ def _standard_texts(licence: str) -> Iterator[str]:
 
 
 def _wordings(licence: str, names: list[str]) -> Iterator[str]:
-    yield f"SPDX-License-Identifier: {licence}"
+    for suffix in ("", "-only", "-or-later") if licence in _GNU_LICENCES else [""]:
+        yield f"SPDX-License-Identifier: {licence}{suffix}"
     for name, parts in product(names, product(*_STATEMENT_PARTS)):
         yield " ".join(parts).format(name)
     titles = ["", *(f"{article}{name} License" for name in names for article in ("", "The "))]

@@ -2,11 +2,13 @@
 
 Two texts have one canonical form if they differ only in case, punctuation, layout, list markers,
 copyright lines and equivalent spellings. The entire text of a document is looked up, and so is
-each whole line and each run of whole paragraphs, since licences often stand inside other text.
+each run of whole lines, since licences often stand inside other text.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,27 +43,48 @@ _COPYRIGHT = r"(?:copyright[ :]*(?:\(c\)|©|\d{4}|[\[<{])|©|\(c\) *\d{4})"
 # A copyright line is dropped up to its end, or up to a statement that follows on the same line.
 _STATEMENT = r"all rights reserved|(?:this \w+ is )?(?:licen[sc]ed|released|distributed) under"
 _LIST_MARKER = r"(?:\d{1,2}|[a-h]|i{1,3})[.)](?= )"
-_NOISE = rf"\n{_MARGIN}(?:{_COPYRIGHT}[^\n]*?(?={_STATEMENT}|\n|\z)|{_LIST_MARKER})"
+_TO_STATEMENT = rf"[^\n]*?(?={_STATEMENT}|\n|\z)"
+_NOISE = rf"\n{_MARGIN}(?:{_COPYRIGHT}{_TO_STATEMENT}|{_LIST_MARKER})"
+# Without a year or a sign, a copyright line must open a paragraph, and not go on like a sentence.
+_PROSE = r"(?:and|holders?|in|is|laws?|licen[sc]es?|notices?|on|or|owners?|statements?)\b"
+_BARE_COPYRIGHT = rf"\n{_MARGIN}\n{_MARGIN}copyright[ :]++(?!{_PROSE}){_TO_STATEMENT}"
 _VERSION_WORD = r"v(?:ersion|\.)?(?=\s*\d)|\.0(?!\d)"
 
 
 def canonical_lines(text: Column | str) -> Column:
     """A text's canonical form: only letters and digits, with the line feeds still in place."""
-    form = F.concat(F.lit("\n"), F.lower(F.coalesce(text, F.lit(""))))
+    form = F.concat(F.lit("\n\n"), F.lower(F.coalesce(text, F.lit(""))))
+    form = F.regexp_replace(form, _BARE_COPYRIGHT, "\n")
     form = F.regexp_replace(F.regexp_replace(form, _NOISE, "\n"), _VERSION_WORD, "")
     for spelling, standard in EQUIVALENT_SPELLINGS.items():
         form = F.replace(form, F.lit(spelling), F.lit(standard))
     return F.regexp_replace(form, r"[^\p{L}\p{N}\n]+", "")
 
 
-def _with_parts(rows: DataFrame) -> DataFrame:
-    """Replace ``text`` with its canonical ``lines`` and ``paragraphs``."""
-    paragraphs = r"transform(array_remove(split(form, '\n\n+'), ''), p -> replace(p, '\n'))"
-    return (
-        rows.withColumn("form", canonical_lines("text"))
-        .withColumns({"lines": F.split("form", "\n"), "paragraphs": F.expr(paragraphs)})
-        .drop("text", "form")
-    )
+def _with_lines(rows: DataFrame) -> DataFrame:
+    """Replace ``text`` with those of its canonical ``lines`` that are not empty."""
+    lines = F.array_remove(F.split(canonical_lines("text"), "\n"), "")
+    return rows.withColumn("lines", lines).drop("text")
+
+
+def _runs(openings: Collection[str], sizes: Collection[int]) -> str:
+    """SQL for the runs of ``lines`` that begin like a known wording and are as long as one."""
+    shortest = min(map(len, filter(None, openings)), default=1)
+    prefixes = {opening[:n] for opening in openings for n in range(1, shortest + 1)}
+    beginnings = ", ".join(f"'{prefix}'" for prefix in ["", *sorted(prefixes)])
+    lengths = ", ".join(map(str, [0, *sorted(sizes)]))
+    from_here = f"""aggregate(
+        transform(slice(lines, i + 1, {max(sizes, default=0)}), next -> octet_length(next)),
+        struct(0 AS count, 0 AS bytes, CAST(array() AS ARRAY<INT>) AS fitting),
+        (run, more) -> struct(
+            run.count + 1 AS count,
+            run.bytes + more AS bytes,
+            IF(run.bytes + more IN ({lengths}),
+               array_append(run.fitting, run.count + 1), run.fitting) AS fitting),
+        run -> transform(run.fitting, count -> array_join(slice(lines, i + 1, count), '')))"""
+    opening = f"left(array_join(slice(lines, i + 1, {shortest}), ''), {shortest})"
+    may_open = f"left(line, {shortest}) IN ({beginnings}) AND {opening} IN ({beginnings})"
+    return f"flatten(transform(lines, (line, i) -> IF({may_open}, {from_here}, array())))"
 
 
 def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
@@ -73,51 +96,35 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     text are ignored, and a wording that is listed under two licences gives both.
 
     A null or empty text has no licence. Null ids are reported as they are, and rows that repeat
-    both id and text give one result.
+    both id and text give one result. Texts of any length are scanned whole, other columns are
+    ignored, and an empty table gives no rows.
     """
     catalogue = known_licences(docs.sparkSession) if catalogue is None else catalogue
     known = store(
-        _with_parts(catalogue.where("licence IS NOT NULL").select("licence", "category", "text"))
+        _with_lines(catalogue.where("licence IS NOT NULL").select("licence", "category", "text"))
         .selectExpr("*", "array_join(lines, '') AS whole")
         .selectExpr(
             "licence",
             "category",
             "sha2(nullif(whole, ''), 256) AS digest",
             "octet_length(whole) AS bytes",
-            "size(paragraphs) AS paragraphs",
             f"left(whole, {_OPENING_LETTERS}) AS opening",
         )
         .distinct(),
         "licences",
     )
-    most_bytes, most_paragraphs, sizes, openings = known.agg(
-        F.max("bytes"), F.max("paragraphs"), F.collect_set("bytes"), F.collect_set("opening")
-    ).first()
-
-    # Entire licences have over a hundred paragraphs, so a run is kept only if it could be one: it
-    # must begin like a known wording and be as long as one.
-    prefixes = {opening[:n] for opening in openings for n in range(1, _OPENING_LETTERS + 1)}
-    beginnings = ", ".join(f"'{prefix}'" for prefix in ["", *sorted(prefixes)])
-    lengths = ", ".join(map(str, [0, *sorted(sizes)]))
-    run = "array_join(slice(paragraphs, i + 1, n), '')"
-    runs = f"""flatten(transform(paragraphs, (p, i) -> IF(
-        left(p, {_OPENING_LETTERS}) IN ({beginnings}),
-        transform(
-            filter(
-                sequence(1, least({most_paragraphs or 1}, size(paragraphs) - i)),
-                n -> octet_length({run}) IN ({lengths})),
-            n -> {run}),
-        array())))"""
-    units = f"posexplode(concat(array(array_join(lines, '')), lines, {runs})) AS (number, unit)"
+    sizes, openings = known.agg(F.collect_set("bytes"), F.collect_set("opening")).first()
+    runs = _runs(openings, sizes)
+    units = f"posexplode(concat(array(array_join(lines, '')), {runs})) AS (number, unit)"
     strictness = F.array_position(F.lit(list(CATEGORIES)), F.col("category"))
     hit = F.when(F.isnotnull("licence"), F.struct(strictness, "category", "licence"))
     return (
-        _with_parts(docs.select(document_key(), "text"))
+        _with_lines(docs.select(document_key(), "text"))
         .selectExpr("doc", units)
         .selectExpr(
             "doc",
             "number = 0 AS entire",
-            f"IF(octet_length(unit) <= {most_bytes or 0}, sha2(unit, 256), NULL) AS digest",
+            f"IF(octet_length(unit) <= {max(sizes, default=0)}, sha2(unit, 256), NULL) AS digest",
         )
         .join(broadcast_if_small(known.select("digest", "licence", "category")), "digest", "left")
         .where("entire OR licence IS NOT NULL")
