@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of standard tables, and
-works on all that the stage before it kept. All but the last return the columns of ``docs``.
+works on all that the stage before it kept. All but the last return the columns of ``docs``,
+whatever they are called. Every stage reads texts whole, and gives no rows for an empty table.
 """
 
 from __future__ import annotations
@@ -23,14 +24,20 @@ from veiljoin.queries.tables import load
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model fitted on ``labels`` rejects. Null and empty texts stay."""
+    """Drop the documents that a model fitted on ``labels`` rejects.
+
+    Null and empty texts stay. Repeated rows stay or go together, a long text is judged whole, and
+    extra columns are kept. An empty table stays empty.
+    """
     return drop_toxic(docs, fit_toxicity(docs, training_labels(spark, sf_dir)))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut lines that nearly repeat an earlier one, and recount ``n_chars`` where some went.
 
-    Every row stays. Those left without words form one group in the next stage.
+    Every row stays. Those left without words form one group in the next stage. Rows with a null id
+    or text are unchanged, repeated rows are cut alike, long texts are read whole, and extra columns
+    are kept. An empty table stays empty.
     """
     cut = dedup_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
     changes = {"text": F.col("text")}
@@ -41,17 +48,29 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each SimHash group. Texts without words are one such group."""
+    """Keep the first document of each SimHash group.
+
+    Null and other texts without words are one such group, and of repeated rows one stays. Long
+    texts are hashed whole, and extra columns are kept. An empty table stays empty.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of ``benchmark``. Null and empty texts stay."""
+    """Drop the documents that hold an item of ``benchmark``.
+
+    Null and empty texts stay. Repeated rows stay or go together, a long text is searched whole, and
+    extra columns are kept. An empty table stays empty.
+    """
     return drop_contaminated(docs, load(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each piece's token ``ids`` and its place in a sequence. A text without words is one token."""
+    """Each piece's token ``ids`` and its place in a sequence.
+
+    A null or other text without words is one token, and a long one is several pieces. Repeated rows
+    are each packed. Of the input's columns only ``doc_id`` is kept. An empty table gives no rows.
+    """
     pieces = cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER))
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")))
 

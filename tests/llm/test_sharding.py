@@ -1,6 +1,9 @@
 from collections import Counter
+from functools import reduce
+from struct import pack
 
 import numpy as np
+import xxhash
 
 from tests.llm.corpus import assert_extra_columns_kept, docs_of, odd_rows, with_clashing_columns
 from veiljoin.llm import sharding, tables
@@ -36,6 +39,28 @@ def test_the_order_is_random_and_depends_on_the_seed_but_not_on_partitioning(spa
     assert order("again", 5, 7) == ids != order("other", 5, 8)
 
 
+def test_the_order_is_that_of_both_passes_in_plain_python(spark, folder):
+    def hashed(*parts):
+        """Spark's hash of several values, each of which seeds the next."""
+        return reduce(lambda seed, part: xxhash.xxh64_intdigest(part, seed), parts, 42)
+
+    def draw(doc_id, text):
+        content = hashed(pack("<q", doc_id), text.encode(), bytes(4), bytes(4))
+        value = hashed(pack("<q", 7), pack("<q", doc_id), pack("<Q", content), bytes(8))
+        return value - (value >> 63 << 64)
+
+    rows = [(number, "x" * (number % 30)) for number in range(500)]
+    count, expected = sum(len(text) + 128 for _, text in rows) // 9000 + 1, []
+    for bucket in range(count):
+        held = sorted((draw(*row), row[0]) for row in rows if draw(*row) % count == bucket)
+        others = np.random.default_rng([7, bucket]).integers(range(len(held)), len(held))
+        for place, other in enumerate(others):
+            held[place], held[other] = held[other], held[place]
+        expected += [doc_id for _, doc_id in held]
+    table = write_shuffled_shards(docs_of(spark, rows), f"{folder}/out", 6, 7, bucket_bytes=9000)
+    assert [row.doc_id for row in table.orderBy("shard", "slot").collect()] == expected
+
+
 def test_odd_rows_survive_and_a_crowd_of_equal_rows_is_scattered(spark, folder, monkeypatch):
     monkeypatch.setattr(tables, "MAX_BROADCAST_BYTES", -1)
     monkeypatch.setattr(sharding, "_BUCKETS_PER_BLOCK", 4)

@@ -105,7 +105,8 @@ def cut_pieces(
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length``
     and ``ids`` (little-endian unsigned 32-bit integers). Every document ends with ``end_id``, so a
-    null or empty text is one piece of length 1. Each row is a document, whatever its id.
+    null or empty text is one piece of length 1. Each row is a document, whatever its id and however
+    often it repeats. Other columns are left out, and an empty table gives no rows.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
@@ -137,7 +138,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     Pieces of equal ``length`` are placed in order of ``doc_id`` (null first) and ``piece``, so the
     outcome does not depend on partitioning. Repeated rows each get a place of their own. A length
-    that is null or outside 1 to ``capacity`` is a ``ValueError``.
+    that is null or outside 1 to ``capacity`` is a ``ValueError``. An empty table gives no rows.
+    Other columns are kept, except that the two added ones replace any of the same name.
     """
     spark = pieces.sparkSession
     unique_id = F.monotonically_increasing_id().alias("id")

@@ -72,9 +72,10 @@ def write_shuffled_shards(
 ) -> DataFrame:
     """Write all rows in random order to new Parquet folders ``shard=N``, and return them as read.
 
-    Rows keep their columns and gain ``slot``, gapless from 0 within a ``shard``. Row counts differ
-    by one at most. Each row is placed on its own: null ids, null texts, equal texts and repeated
-    rows are scattered like any others. The order depends on the rows, ``seed`` and
+    Rows gain ``shard`` and ``slot``, gapless from 0 within a shard; these replace any columns of
+    those names, and all others are kept. Row counts differ by one at most, and an empty table gives
+    no shard. Each row is placed on its own: null ids, null or very long texts, equal texts and
+    repeated rows are scattered like any others. The order depends on the rows, ``seed`` and
     ``bucket_bytes`` (the text that a task shuffles at once), but not on partitioning.
     """
     if shards < 1 or bucket_bytes < 1 or seed < 0:

@@ -193,7 +193,8 @@ def near_duplicate_groups(
     Fingerprints are linked if they differ in ``max_distance`` bits at most, and ``component_id``
     is the smallest id that links reach. Texts without words have fingerprint zero and are linked
     like any other. Repeated rows and rows with a null id take part and get a row each;
-    ``component_id`` is null only if a whole group has no id.
+    ``component_id`` is null only if a whole group has no id. Texts of any length are hashed whole,
+    other columns are ignored, and an empty table gives no rows.
     """
     grouped = _grouped(docs, shingle_words, max_distance)
     shared = (
@@ -214,6 +215,7 @@ def drop_near_duplicates(
     """Keep exactly one row of each group: that with the smallest id, null ids last.
 
     A digest of the text decides between rows with one id, and of repeated rows any one stays.
+    Groups are those of `near_duplicate_groups`. Rows keep all their columns.
     """
     rank = F.struct(F.isnull("doc.doc_id").alias("unnamed"), "doc")
     grouped = _grouped(docs, shingle_words, max_distance)

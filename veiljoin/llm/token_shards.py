@@ -67,7 +67,8 @@ def write_token_shards(
 
     Every row is a document and ends with ``end_id``, so a null or empty text is one token. Null
     ids come last, and rows with one id are ordered by a digest of their text. A shard holds about
-    ``shard_bytes`` of text at most, but a longer document is never cut.
+    ``shard_bytes`` of text at most, but a longer document is never cut. Other columns are left
+    out, and an empty table gives a folder without shards.
     """
     spark = docs.sparkSession
     encoder, write = shared_encoder(spark, tokenizer), file_writer(spark, f"{folder}/shards")
