@@ -1,6 +1,6 @@
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import pairwise
 
 import pytest
@@ -13,8 +13,10 @@ from tests.llm.corpus import (
     python_steps,
     with_clashing_columns,
 )
+from tests.support import session_settings
 from veiljoin.llm import decontamination, tables
 from veiljoin.llm.decontamination import drop_contaminated, find_contamination
+from veiljoin.llm.window_hashes import fingerprinted, word_hashes
 from veiljoin.storage.tables import small_table
 
 
@@ -94,16 +96,65 @@ def test_no_copy_at_the_threshold_is_missed_wherever_it_was_edited(spark):
     assert found == pytest.approx(brute_force(texts, items))
 
 
-def test_a_fingerprint_is_the_majority_vote_of_long_words_and_of_pairs_for_short_ones(spark):
+def simhash(window):
+    voters = [word ^ last << 1 if word < 0 else word for last, word in pairwise([0, *window])]
+    votes = [sum(voter >> bit & 1 for voter in voters) for bit in range(64)]
+    return sum((2 * n > len(window)) << bit for bit, n in enumerate(votes))
+
+
+@pytest.mark.parametrize("sizes", [decontamination.WINDOW_SIZES, (41,), (5, 29)])
+def test_a_fingerprint_is_the_majority_vote_of_long_words_and_of_pairs_for_short_ones(spark, sizes):
     words = [Prose(n).random.getrandbits(64) - 2**63 for n in range(50)] + [-(2**62) - 1] * 41
-    windows = [(words, size, at) for size in decontamination.WINDOW_SIZES for at in (0, 7, 50)]
-    table = small_table(spark, windows, "words array<long>, size int, start int")
-    fingerprints = decontamination._fingerprinted(table, 41)
-    for size, start, actual in fingerprints.collect():
-        window = words[start : start + size]
-        voters = [word ^ last << 1 if word < 0 else word for last, word in pairwise([0, *window])]
-        votes = [sum(voter >> bit & 1 for voter in voters) for bit in range(64)]
-        assert actual % 2**64 == sum((2 * n > size) << bit for bit, n in enumerate(votes))
+    table = small_table(spark, [(words,)], "words array<long>")
+    found = fingerprinted(table, sizes, "sequence(0, 90)").collect()
+    assert sorted((start, size, value % 2**64) for start, size, value in found) == [
+        (start, size, simhash(words[start : start + size]))
+        for start in range(91)
+        for size in sizes
+        if start + size <= 91
+    ]
+
+
+def test_candidates_are_all_windows_within_the_radius_and_the_radius_matters(spark):
+    prose = Prose(5)
+    items = [prose.text(length) for length in (12, 20, 33, 60)]
+    texts = [f"{prose.text(n % 4)} {prose.edited(items[n % 4], 1 + n // 8)}" for n in range(64)]
+    docs = docs_of(spark, texts)
+    hashed = docs_of(spark, items).select("doc_id", word_hashes("text"))
+    described = hashed.selectExpr("doc_id AS item", "words", "size(words) AS length", "5 AS width")
+    wanted = tables.store(decontamination.item_windows(described), "wanted")
+    own = wanted.collect()
+    assert [max(row.size for row in own if row.item == n) for n in range(4)] == [11, 15, 29, 41]
+
+    distances = defaultdict(list)
+    for doc_id, words in docs.select("doc_id", word_hashes("text")).collect():
+        for size in {row.size for row in own}:
+            for value in (simhash(words[at : at + size]) for at in range(len(words) - size + 1)):
+                for row in (row for row in own if row.size == size):
+                    distances[doc_id, row.item] += [(value ^ row.fingerprint % 2**64).bit_count()]
+    found = {}
+    for radius in (0, 7):
+        pairs = decontamination.candidate_pairs(docs, wanted, radius).select("doc.doc_id", "item")
+        found[radius] = set(pairs.collect())
+        assert found[radius] == {pair for pair, bits in distances.items() if min(bits) <= radius}
+    assert set() < found[0] < found[7]
+
+
+def test_radius_zero_loses_an_edited_copy_that_the_default_finds(spark):
+    items = [Prose(n).words(21) for n in range(10, 20)]
+    docs = docs_of(spark, [" ".join([*words[:-1], "changed"]) for words in items])
+    benchmark = benchmark_of(spark, list(map(" ".join, items)))
+    assert find_contamination(docs, benchmark, radius=0).count() == 0
+    assert find_contamination(docs, benchmark).count() > 5
+
+
+def test_the_code_for_all_window_sizes_is_short_enough_for_the_jvm_to_compile(spark, capsys):
+    sizes = [(0, size, 0) for size in decontamination.WINDOW_SIZES]
+    wanted = tables.store(small_table(spark, sizes, "item long, size int, fingerprint long"), "own")
+    docs = tables.store(docs_of(spark, ["a text"]), "docs")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        decontamination.candidate_pairs(docs, wanted, 7).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
 
 
 def test_odd_rows_and_clashing_columns(spark):

@@ -1,17 +1,13 @@
 """Finding benchmark items inside documents, in DataFrame operations alone.
 
-Windows no longer than a shingle slide over every text word by word, and each gets a SimHash of its
-words, so every shingle that a text shares with an item gives a matching window. A fingerprint is
-cut into four blocks. By the pigeonhole principle, two fingerprints within the radius differ in at
-most a quarter of it in some block, so an index of the items' blocks and their near variants finds
-every such pair with an equi-join. A document with enough hits to reach the threshold is then
-verified on all its stretches.
+Items fall into classes by their length. A window of each class's size slides over every text word by
+word and gets a SimHash of its words. A document with a window within the radius of one of an item's
+own is a candidate (see `veiljoin.llm.window_hashes`), and is verified on all its stretches by their
+exact weighted-shingle similarity to the item.
 """
 
 from __future__ import annotations
 
-from itertools import combinations, pairwise
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,74 +19,18 @@ from veiljoin.llm.tables import (
     store_result,
     unboxed,
 )
+from veiljoin.llm.window_hashes import MAX_RADIUS, fingerprinted, near_windows, word_hashes
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 RADIUS = 7
 # Words by which a stretch exceeds its item on either side, to allow for insertions.
 MARGIN = 5
-# Window sizes in words. An item takes the largest one that fits in a shingle, since an edited copy
-# need not keep any longer run. The sizes are odd, so that no vote is tied.
-WINDOW_SIZES = (1, 3, 5, 11, 21, 41)
-_BLOCKS, _BLOCK_BITS = 4, 16
-_SHORT_WORD = 3
-# Votes are summed in the nibbles of a long for this many words, which cannot overflow its sign.
-_WORDS_PER_SUM = 6
-
-
-def _words(text: str) -> Column:
-    """Hashes of the case-folded runs of letters and digits, negative for the short ones."""
-    folded = F.replace(F.lower(text), F.lit("ß"), F.lit("ss"))
-    words = F.array_remove(F.split(folded, r"[^\p{L}\p{N}]+"), "")
-
-    def signed_hash(word: Column) -> Column:
-        positive = F.shiftrightunsigned(F.xxhash64(word), 1)
-        is_long = F.octet_length(word) > _SHORT_WORD
-        return F.when(is_long, positive).otherwise(F.bitwise_not(positive))
-
-    return F.transform(words, signed_hash).alias("words")
-
-
-def _simhash(largest: int) -> Column:
-    """The SimHash of a ``window`` of ``size`` words, as one plain expression.
-
-    Short words are everywhere and would make all windows alike, so each votes as a pair with the
-    word before it. The 64 vote counts are kept side by side in the bytes of eight longs, so that
-    the whole fingerprint compiles to straight-line integer code.
-    """
-    nibbles, low_nibbles, ones = (f"{int(digits * 8, 16)}L" for digits in ("11", "0f", "01"))
-    words = [f"coalesce(get(window, {i}), 0L)" for i in range(largest)]
-    words[1:] = [f"({word} ^ ({word} >> 63 & {before} << 1))" for before, word in pairwise(words)]
-    groups = [words[i : i + _WORDS_PER_SUM] for i in range(0, largest, _WORDS_PER_SUM)]
-    lanes = []
-    for lane in range(8):
-        half, bit = divmod(lane, 4)
-        sums = (" + ".join(f"({word} >> {bit} & {nibbles})" for word in some) for some in groups)
-        votes = " + ".join(f"(({part}) >> {4 * half} & {low_nibbles})" for part in sums)
-        # The bias lifts a count to 64 just when it is more than half.
-        lanes.append(f"((({votes} + (63 - (size >> 1)) * {ones}) >> 6 & {ones}) << {lane})")
-    return F.expr(" | ".join(lanes))
-
-
-def _fingerprinted(rows: DataFrame, largest: int) -> DataFrame:
-    """Swap ``words`` for the ``fingerprint`` of the ``size`` of them from ``start`` on."""
-    windows = rows.withColumn("window", F.expr("slice(words, start + 1, size)")).drop("words")
-    # A lambda keeps this step out of whole-stage code generation, which would make it one method so
-    # long that compiling it takes hundreds of megabytes. On its own it is split into small ones.
-    same_size = F.expr("coalesce(transform(array(size), n -> n)[0], 0)")
-    return windows.withColumns({"size": same_size, "fingerprint": _simhash(largest)}).drop("window")
-
-
-def _blocks() -> Column:
-    """A fingerprint's blocks as join keys, each marked with its number and the window's size."""
-    keys = [
-        F.expr(
-            f"(size * {_BLOCKS} + {number}) << {_BLOCK_BITS}"
-            f" | fingerprint >> {number * _BLOCK_BITS} & {(1 << _BLOCK_BITS) - 1}"
-        )
-        for number in range(_BLOCKS)
-    ]
-    return F.explode(F.array(keys)).alias("block")
+# Window sizes in words. An item takes the largest that fits in it.
+WINDOW_SIZES = (1, 3, 5, 7, 11, 15, 21, 29, 41)
+# From this size on, an item is also sought by the largest window that fits in its half. A copy that
+# was cut in two, or had words put in, still has one half whole.
+MIN_HALF_WINDOW = 11
 
 
 def _shingles() -> Column:
@@ -100,52 +40,36 @@ def _shingles() -> Column:
     return F.inline(F.expr(f"transform({places}, at -> {shingle})"))
 
 
-def _block_index(items: DataFrame, largest: int, radius: int) -> DataFrame:
-    """Every window of every item, under each block value that a match could have."""
-    chosen = (c for n in range(radius // _BLOCKS + 1) for c in combinations(range(_BLOCK_BITS), n))
-    flips = ", ".join(str(sum(1 << bit for bit in bits)) for bits in chosen)
-    windows = items.withColumn("start", F.expr("explode(sequence(0, length - size))"))
-    return (
-        _fingerprinted(windows, largest)
-        .select("item", "size", "fingerprint")
-        .distinct()
-        .select("*", _blocks())
-        .selectExpr("*", f"explode(array({flips})) AS flip")
-        .selectExpr("item", "fingerprint AS wanted", "block ^ flip AS block")
-    )
+def item_windows(items: DataFrame) -> DataFrame:
+    """A few windows that cover each ``item``: its first, its last, and others half a size apart.
 
+    An item that repeats itself has all its shingles in fewer words, and counts as that short.
+    """
 
-def _candidates(
-    docs: DataFrame, items: DataFrame, weights: DataFrame, threshold: float, radius: int
-) -> DataFrame:
-    """Per ``doc``, the ``items`` that could reach the threshold, and their shingles' ``widths``."""
-    sizes = sorted(size for (size,) in items.select("size").distinct().collect()) or [1]
-    # The other side is every window of the corpus, so a larger broadcast than usual pays.
-    index = store(_block_index(items, sizes[-1], radius), "block-index")
-    index = broadcast_if_small(index, allowance=16)
-    heaviest = weights.groupBy("item", "width", "total").agg(F.max("weight").alias("heaviest"))
-    starts = "IF(array_size(words) >= size, sequence(0, array_size(words) - size), NULL)"
-    windows = (
-        docs.select(document_key(), _words("text"))
-        .withColumn("size", F.explode(F.lit(sizes)))
-        .selectExpr("*", f"explode({starts}) AS start")
-    )
-    # A shared shingle hits in every block, so no stretch is more similar than this.
-    at_most = F.expr(f"hits * heaviest / ({_BLOCKS} * total)")
+    def fitting(words: str) -> str:
+        return f"array_max(filter(array{WINDOW_SIZES}, n -> n <= {words}))"
+
+    whole, half = fitting("extent"), fitting("extent DIV 2")
+    shingles = "transform(sequence(1, length - width + 1), at -> xxhash64(slice(words, at, width)))"
+    sized = items.selectExpr("*", f"size(array_distinct({shingles})) + width - 1 AS extent")
     return (
-        _fingerprinted(windows, sizes[-1])
-        .select("*", _blocks())
-        .join(index, "block")
-        .where(f"bit_count(fingerprint ^ wanted) <= {radius}")
-        .groupBy("doc", "item")
-        .agg(F.count("*").alias("hits"))
-        .join(broadcast_if_small(store(heaviest, "heaviest")), "item")
-        .where(at_most >= threshold)
-        .groupBy("doc")
-        .agg(F.collect_set("item").alias("items"), F.collect_set("width").alias("widths"))
+        fingerprinted(sized, WINDOW_SIZES, "sequence(0, length - 1)")
+        .where(f"size = {whole} OR size = {half} AND size >= {MIN_HALF_WINDOW}")
+        .where("start % (size DIV 2 + 1) = 0 OR start + size = length")
+        .select("item", "start", "size", "fingerprint")
     )
 
 
+def candidate_pairs(docs: DataFrame, wanted: DataFrame, radius: int) -> DataFrame:
+    """Each ``doc`` and ``item`` with windows within the radius, from stored `item_windows`."""
+    sizes = [size for (size,) in wanted.select("size").distinct().collect()] or [1]
+    starts = f"IF(size(words) >= {min(sizes)}, sequence(0, size(words) - {min(sizes)}), NULL)"
+    windows = fingerprinted(docs.select(document_key(), word_hashes("text")), sizes, starts)
+    hits = near_windows(windows, wanted, radius).select("doc", "size", "wanted").distinct()
+    owners = broadcast_if_small(wanted.selectExpr("item", "size", "fingerprint AS wanted"))
+    return hits.join(owners, ["size", "wanted"]).select("doc", "item").distinct()
+
+
 def _weights(items: DataFrame) -> DataFrame:
     """Each ``item``'s shingles with an integer ``weight`` that falls as more items share them."""
     placed = items.select("item", "length", "width", _shingles())
@@ -177,24 +101,28 @@ def _stretches(shared: DataFrame) -> DataFrame:
 def _matches(
     docs: DataFrame, benchmark: DataFrame, shingle_words: int, threshold: float, radius: int
 ) -> DataFrame:
-    if shingle_words < 1 or not 0 < threshold <= 1 or not 0 <= radius < 3 * _BLOCKS:
+    if shingle_words < 1 or not 0 < threshold <= 1 or not 0 <= radius <= MAX_RADIUS:
         raise ValueError("need shingle_words from 1, threshold in (0, 1] and radius from 0 to 11")
 
     def compute() -> DataFrame:
-        named = benchmark.select("item_id", _words("text")).where("array_size(words) > 0")
+        named = benchmark.select("item_id", word_hashes("text")).where("array_size(words) > 0")
         named = store(named.withColumn("item", F.xxhash64("words")), "benchmark")
-        fitting = (f"IF(width >= {n}, {n}, 0)" for n in WINDOW_SIZES)
         distinct = named.selectExpr("item", "words", "size(words) AS length").distinct()
-        distinct = distinct.selectExpr("*", f"least(length, {shingle_words}) AS width")
-        items = store(distinct.selectExpr("*", f"greatest({', '.join(fitting)}) AS size"), "items")
+        items = store(distinct.selectExpr("*", f"least(length, {shingle_words}) AS width"), "items")
 
         weights = store(_weights(items), "weights")
-        candidates = store(_candidates(docs, items, weights, threshold, radius), "candidates")
+        candidates = store(
+            candidate_pairs(docs, store(item_windows(items), "item-windows"), radius)
+            .join(broadcast_if_small(items.select("item", "width")), "item")
+            .groupBy("doc")
+            .agg(F.collect_set("item").alias("items"), F.collect_set("width").alias("widths")),
+            "candidates",
+        )
         shared = (
             docs.select(document_key(), "text")
             .join(broadcast_if_small(candidates, items=8, widths=4), "doc")
             .dropDuplicates(["doc"])
-            .select("doc", "items", "widths", _words("text"))
+            .select("doc", "items", "widths", word_hashes("text"))
             .selectExpr("doc", "items", "words", "explode(widths) AS width")
             .select("doc", "items", _shingles())
             .join(broadcast_if_small(weights), "shingle")
@@ -223,12 +151,16 @@ def find_contamination(
 
     ``benchmark`` has ``item_id`` and ``text``. Case, punctuation and spacing are ignored. The
     similarity is the share of an item's shingle weight that lies in a stretch of its length plus
-    two margins; shingles that many items have, such as a prompt template, weigh less. Every copy
-    that reaches ``threshold`` is found, however it was edited. ``radius`` only affects which
-    documents are verified, and never the result.
+    two margins; shingles that many items have, such as a prompt template, weigh less.
+
+    Every document with a window within ``radius`` bits of one of the item's is verified. That holds
+    for all verbatim copies, and for all that keep one half of an item of 22 words or more. A copy
+    with edits all over is found with a high probability, which rises with the radius.
 
     Of equally good places the first is given. Texts and items without words match nothing. Null
     ids are reported as they are, and rows that repeat both id and text count once, on either side.
+    Texts of any length are searched whole, other columns are ignored, and if either table is empty
+    there are no rows.
     """
     found = _matches(docs, benchmark, shingle_words, threshold, radius)
     return found.select("doc.doc_id", "item_id", "first_word", "similarity")
