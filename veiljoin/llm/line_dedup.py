@@ -47,7 +47,9 @@ def dedup_lines(docs: DataFrame, threshold: float = THRESHOLD, *, native: bool =
 
     Returns every row, even one left without lines, with its ``text`` cut and ``removed_lines``.
     Blank lines stay. Rows with a null id or text take no part and are unchanged. Different texts
-    under one id are ordered by their digests, and repeated rows are cut alike.
+    under one id are ordered by their digests, and repeated rows are cut alike. Texts and lines of
+    any length count whole, and an empty table gives no rows. Other columns are kept, except that
+    ``removed_lines`` replaces one of that name.
     """
 
     def kept_lines() -> DataFrame:

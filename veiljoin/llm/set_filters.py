@@ -3,22 +3,33 @@
 With tokens ordered rarest first, two similar sets must share a token among their first few: the
 prefix filter. Sets that do are compared by length, by how many tokens are left from that position
 on, and by parity bits. Any fixed order of tokens loses no pair; rarity only makes it cheap.
+
+In logs and tables, even a line's rarest tokens lead a crowd of other lines. But similar sets also
+share a second token, one place further at the latest, so there sets meet by pairs of tokens.
 """
 
 from __future__ import annotations
 
 import math
 from fractions import Fraction
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TOKEN_BITS = 56
+from veiljoin.llm.tables import store
+
+TOKEN_BITS = 55
 # All tokens are counted in hashed counters, which every task then gets at 8 bytes each at most.
 TOKENS_PER_COUNTER = 256
 MIN_COUNTERS, MAX_COUNTERS = 1 << 14, 1 << 22
 LEVELS_PER_DOUBLING, TOP_LEVEL = 3, 127
+# A token in more prefixes than this is crowded, as judged by one set in so many. A wrong judgement
+# costs time, never a match.
+MAX_CROWD, CROWD_SAMPLE_STEP = 1024, 64
+# Larger sets would have too many pairs, and meet by single tokens even in a crowd.
+MAX_PAIRED_SIZE = 40
 # The most sets with one prefix token that meet in a single task while they are screened.
 MAX_SCREENED = 1 << 16
 
@@ -43,7 +54,7 @@ class Bounds(NamedTuple):
 
 
 def token_id(word: Column) -> Column:
-    """A token's 56-bit hash, which leaves the top byte for its frequency."""
+    """A token's 55-bit hash, which leaves room above it for its rank."""
     return F.shiftrightunsigned(F.xxhash64(word), 64 - TOKEN_BITS)
 
 
@@ -73,59 +84,91 @@ def may_match(threshold: Fraction) -> Column:
     )
 
 
-def _frequencies(sets: DataFrame, counters: int) -> Column:
-    """An array of each counter's number and, in the low byte, its `level`."""
+def _levels(sets: DataFrame, counters: int) -> DataFrame:
+    """Every ``counter`` with the `level` of the tokens that hash to it."""
     seen = sets.selectExpr("explode(tokens) AS token").selectExpr(f"token & {counters - 1}", "1")
     its_level = f"least(bigint({LEVELS_PER_DOUBLING} * log2(sum(seen) + 1)), {TOP_LEVEL})"
-    table = (
-        sets.sparkSession.range(counters)
-        .selectExpr("id AS counter", "0 AS seen")
-        .union(seen)
-        .groupBy("counter")
-        .agg(F.expr(f"shiftleft(counter, 8) | {its_level} AS entry"))
-        .agg(F.sort_array(F.collect_list("entry")))
-    )
-    return table.scalar()
+    unseen = sets.sparkSession.range(counters).selectExpr("id AS counter", "0 AS seen")
+    return unseen.union(seen).groupBy("counter").agg(F.expr(f"{its_level} AS level"))
+
 
+def _prefixes(
+    sets: DataFrame, ranks: DataFrame, threshold: Fraction, tokens: int, counters: int
+) -> DataFrame:
+    """A row for each ``token`` and ``position`` in a set's prefix, which has ``length`` of them.
 
-def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    A token now has its counter's ``rank`` in its top bits: twice its level, plus one if it is
+    crowded. ``head`` is the prefix and one token more.
+    """
     p, q = threshold.as_integer_ratio()
-    tokens, counters, to_count = counting_plan(sets)
-    ranked = f"coalesce(shiftleft(frequencies[int(t & {counters - 1}L)], {TOKEN_BITS}) | t, 0)"
+    by_counter = "sort_array(collect_list(shiftleft(counter, 8) | rank))"
+    table = ranks.selectExpr(f"transform({by_counter}, n -> shiftleft(n & 255, {TOKEN_BITS}))")
+    ranked = f"coalesce(ranks[int(t & {counters - 1}L)] | t, 0)"
     # Sorted in among the tokens, this divides them into a rare and a common part for the parities.
-    divide = f"{level(32 * tokens / counters) << TOKEN_BITS}L"
+    divide = f"{2 * level(32 * tokens / counters) << TOKEN_BITS}L"
     parity = "coalesce(aggregate({}, 0L, (bits, t) -> bits ^ shiftleft(1L, int(t >> 32))), 0)"
-    length = f"int(bigint(size) * {q - p} div {q}) + 1"
-    prefix = f"slice(array_remove(slice(ordered, 1, {length} + 1), {divide}), 1, {length})"
     return (
-        sets.withColumn("frequencies", _frequencies(to_count, counters))
+        sets.withColumn("ranks", table.scalar())
         .selectExpr(
             "id",
             "coalesce(double(size), 0) AS size",
+            f"int(bigint(size) * {q - p} div {q}) + 1 AS length",
             f"sort_array(concat(transform(tokens, t -> {ranked}), array({divide}))) AS ordered",
             f"int(array_position(ordered, {divide})) AS rare",
         )
-        .withColumn("parity_0", F.expr(parity.format("slice(ordered, 1, rare)")))
-        .withColumn("parity_1", F.expr(parity.format("slice(ordered, rare + 1, int(size))")))
-        .selectExpr("*", f"posexplode({prefix}) AS (position, token)")
-        .selectExpr("id", "token", "size", "size - position AS rest", "parity_0", "parity_1")
+        .selectExpr(
+            *("id", "size", "length"),
+            parity.format("slice(ordered, 1, rare)") + " AS parity_0",
+            parity.format("slice(ordered, rare + 1, int(size))") + " AS parity_1",
+            f"array_remove(slice(ordered, 1, length + 2), {divide}) AS head",
+        )
+        .selectExpr("*", "posexplode(slice(head, 1, length)) AS (position, token)")
+    )
+
+
+def _keyed(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
+    """Swap a small set's crowded ``token`` for its pairs with each later one of the ``head``.
+
+    A set that could match one too large for pairs keeps the single token too. One so small that a
+    single shared token is enough has no last token in its head, and that gap is its partner.
+    """
+    keeps_single = f"int(size > {math.floor(MAX_PAIRED_SIZE * threshold)})"
+    is_paired = f"bit_get(token, {TOKEN_BITS}) = 1 AND size <= {MAX_PAIRED_SIZE}"
+    seconds = f"IF({is_paired}, sequence(position + 1 - {keeps_single}, length), NULL)"
+    pair = f"token ^ shiftrightunsigned(xxhash64(get(head, second)), {64 - TOKEN_BITS})"
+    return prefixes.withColumn("second", F.expr(f"explode_outer({seconds})")).selectExpr(
+        "id",
+        f"IF(second > position, {pair}, token) AS token",
+        "size",
+        "size - greatest(position, second - 1) AS rest",
+        *("parity_0", "parity_1"),
     )
 
 
 def screen(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The prefix rows that pass the filters with some other set, found without making pairs.
 
-    A row has its set's ``id``, ``size``, ``parity_0`` and ``parity_1``, one prefix ``token``, and
-    the ``rest`` of tokens from there on. Those of a very frequent token all pass.
+    A row has its set's ``id``, ``size``, ``parity_0`` and ``parity_1``, one prefix ``token`` or
+    pair, and the ``rest`` of tokens that can be shared. Those of a very frequent token all pass.
     """
+    tokens, counters, to_count = counting_plan(sets)
+    levels = store(_levels(to_count, counters), "levels").selectExpr("counter", "2 * level AS rank")
+    prefixes = partial(_prefixes, threshold=threshold, tokens=tokens, counters=counters)
+    crowded = (
+        prefixes(sets.where(f"id % {CROWD_SAMPLE_STEP} = 0"), levels)
+        .groupBy(F.expr(f"token & {counters - 1} AS counter"))
+        .agg(F.expr(f"bigint(count(*) * {CROWD_SAMPLE_STEP} > {MAX_CROWD}) AS rank"))
+    )
+    ranks = levels.union(crowded).groupBy("counter").agg(F.sum("rank").alias("rank"))
 
-    def is_crowded(token: str) -> Column:
-        return F.shiftright(token, TOKEN_BITS) >= level(MAX_SCREENED)
+    def is_hot(token: str) -> Column:
+        rank = F.shiftright(token, TOKEN_BITS)
+        return (rank > 2 * level(MAX_SCREENED)) & (rank % 2 == 1)
 
     token = F.col("token")
-    scattered = F.when(is_crowded("token"), token.bitwiseXOR(F.col("id"))).otherwise(token)
-    rows = _prefixes(sets, threshold).withColumn("token", scattered)
-    together = F.expr("a.token = b.token") & (F.expr("a.id <> b.id") | is_crowded("a.token"))
+    scattered = F.when(is_hot("token"), token.bitwiseXOR(F.col("id"))).otherwise(token)
+    rows = _keyed(prefixes(sets, ranks), threshold).withColumn("token", scattered)
+    together = F.expr("a.token = b.token") & (F.expr("a.id <> b.id") | is_hot("a.token"))
     passed = rows.alias("a").join(rows.alias("b"), may_match(threshold) & together, "left_semi")
     # Scattering twice restores the token.
     return passed.withColumn("token", scattered)

@@ -18,6 +18,7 @@ from veiljoin.llm.tables import broadcast_if_small, store
 
 # How many of a token's sets have been tried as partners after each pass, the last pass aside.
 PARTNERS_TRIED = (8, 512, 1 << 21)
+ROWS_PER_SLICE = 4096
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -35,10 +36,17 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
     )
 
 
+def _sliced(many: DataFrame, few: DataFrame, rows: str) -> tuple[DataFrame, DataFrame]:
+    """Deal one side of each crowd, of that many ``rows``, to slices, and copy the other to all."""
+    slices = f"ceil({rows} / {ROWS_PER_SLICE})"
+    dealt = many.withColumn("slice", F.expr(f"pmod(xxhash64(id), {slices})"))
+    return dealt, few.withColumn("slice", F.expr(f"explode(sequence(0L, {slices} - 1))"))
+
+
 def later_matches(sets: DataFrame, threshold: float, *, native: bool = True) -> DataFrame:
     """The ``id`` of each set with Jaccard similarity ``threshold`` or more to an earlier one.
 
-    ``sets`` is a stored table with a unique ``id`` below ``2 ** 56``, a unique ``place`` that
+    ``sets`` is a stored table with a unique ``id`` below ``2 ** 55``, a unique ``place`` that
     orders them, ``tokens`` (a non-empty array of distinct `token_id` values) and their ``size``.
     The result is the same whether the filters are ``native`` or run in NumPy.
     """
@@ -61,10 +69,14 @@ def later_matches(sets: DataFrame, threshold: float, *, native: bool = True) ->
     matched = sets.select("id").limit(0)
     for first, last in pairwise([0, *(n for n in PARTNERS_TRIED if n < largest), largest]):
         untried = entries.where(f"crowd > {first}")
-        unmatched = untried.join(broadcast_if_small(matched), "id", "left_anti").alias("a")
-        partners = untried.where(f"turn >= {first} AND turn < {last}").alias("b")
-        earlier = F.expr("a.token = b.token AND b.place < a.place")
-        pairs = unmatched.join(partners, set_filters.may_match(exact) & earlier)
+        unmatched = untried.join(broadcast_if_small(matched), "id", "left_anti")
+        partners = untried.where(f"turn >= {first} AND turn < {last}")
+        if last <= ROWS_PER_SLICE:
+            a, b = _sliced(unmatched, partners, "crowd")
+        else:
+            b, a = _sliced(partners, unmatched, f"least(crowd, {last})")
+        earlier = F.expr("a.token = b.token AND a.slice = b.slice AND b.place < a.place")
+        pairs = a.alias("a").join(b.alias("b"), set_filters.may_match(exact) & earlier)
         found = _verified(pairs.selectExpr("a.id", "b.id AS partner").distinct(), sets, exact)
         matched = matched.union(store(found, "matched"))
     return matched
