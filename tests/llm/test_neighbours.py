@@ -66,6 +66,25 @@ def test_recall_is_reached_with_windows_as_wide_as_the_data_needs(
     assert shares[0] <= most_searched
 
 
+def test_a_window_does_not_grow_with_the_table_or_depend_on_the_sample(spark, monkeypatch):
+    search, windows = neighbours._search, []
+
+    def watched(rows, probes, width, k, reach, cells, slices):
+        windows.append((2 * reach + 1) / cells * rows.count())
+        return search(rows, probes, width, k, reach, cells, slices)
+
+    monkeypatch.setattr(neighbours, "_search", watched)
+    random = np.random.default_rng(3)
+    matrix = random.normal(size=(40_000, 3)) @ random.normal(size=(3, 8))
+    matrix = (matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).astype(np.float32)
+    for size in (4000, 40_000):
+        vectors = vectors_of(spark, enumerate(matrix[:size].tolist()))
+        queries = vectors.where("vec_id < 500")
+        result = nearest_neighbours(vectors, queries, 10, sample_rows=500, trial_queries=50)
+        assert recall_of(by_query(result.collect()), matrix[:size], 10) >= 0.9
+    assert windows[1] < 2 * windows[0] < 400
+
+
 def test_uneven_lengths_and_a_crowd_of_equal_vectors(spark):
     random = np.random.default_rng(2)
     matrix = (random.normal(size=(1500, 8)) * random.lognormal(size=(1500, 1))).astype(np.float32)

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 
-AXES, BITS = 12, 4
-_TIE_BITS = 15
+AXES, BITS = 12, 5
 _SHIFT_SPREAD = 0.25
 
 
@@ -35,38 +34,22 @@ def hilbert_index(grid: np.ndarray, bits: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Curves:
-    """Maps points on the unit sphere to a cell on each curve. Cells hold about as many points."""
+    """Maps points on the unit sphere to a key on each curve."""
 
     projections: np.ndarray
     shifts: np.ndarray
-    tie_breaker: np.ndarray
-    boundaries: np.ndarray
 
     @classmethod
-    def fit(cls, sample: np.ndarray, curves: int, points_per_cell: int, seed: int) -> Curves:
+    def fit(cls, sample: np.ndarray, curves: int, seed: int) -> Curves:
         random = np.random.default_rng(seed)
         directions = random.standard_normal((AXES, curves, sample.shape[1]))
         projected = directions @ sample.T
         spread = np.maximum(projected.std(axis=2, keepdims=True), 1e-12)
         centre = projected.mean(axis=2, keepdims=True) / spread
-        shifts = random.normal(0, _SHIFT_SPREAD, centre.shape) - centre
-        tie_breaker = random.integers(1 << 62, size=sample.shape[1]) | 1
-        uncut = cls(directions / spread, shifts, tie_breaker, np.empty((curves, 0), np.int64))
-        ends = np.arange(1, len(sample) // points_per_cell) * points_per_cell
-        return replace(uncut, boundaries=np.sort(uncut.keys(sample))[:, ends])
+        return cls(directions / spread, random.normal(0, _SHIFT_SPREAD, centre.shape) - centre)
 
     def keys(self, points: np.ndarray) -> np.ndarray:
-        """A row of keys per curve. Low bits from a hash spread the points of one grid cell."""
+        """A row of keys per point, one for each curve."""
         unit = 0.5 + 0.5 * np.tanh(0.85 * (self.projections @ points.T + self.shifts))
         grid = np.minimum(unit * (1 << BITS), (1 << BITS) - 1).astype(np.uint8)
-        ties = points.view(np.int64) @ self.tie_breaker >> 64 - _TIE_BITS & (1 << _TIE_BITS) - 1
-        return hilbert_index(grid, BITS) << _TIE_BITS | ties
-
-    def cells(self, points: np.ndarray) -> np.ndarray:
-        """A row of cell numbers per point, one for each curve."""
-        per_curve = zip(self.boundaries, self.keys(points))
-        return np.stack([np.searchsorted(ends, keys, "right") for ends, keys in per_curve], axis=1)
-
-    @property
-    def cell_count(self) -> int:
-        return self.boundaries.shape[1] + 1
+        return hilbert_index(grid, BITS).T

@@ -1,8 +1,9 @@
 """Approximate maximum-inner-product search along shifted Hilbert curves.
 
 Vectors are lifted onto a sphere, where the largest inner product is the smallest distance, and are
-ordered along several curves. Each curve is range-partitioned. A query is scored exactly against a
-window of cells around its own on each curve, and the best of all windows are merged.
+ordered along several curves. Each curve is range-partitioned, and cut into cells of a fixed number of
+rows. A query is scored exactly against a window of cells around its own on each curve, and the best
+of all windows are merged.
 
 How wide a window must be depends on the data, so it is measured: the true neighbours of some
 queries are found by brute force, and the window is made wide enough to reach the wanted share.
@@ -12,7 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,7 @@ TRIAL_QUERIES = 256
 BLOCK_ROWS = 32_768
 _SCORES_PER_STEP = 1 << 21
 _PAIRS_PER_STEP = 1 << 14
+_KEYS = pa.list_(pa.int64())
 
 
 def _matrix(embeddings: pa.Array, width: int) -> np.ndarray:
@@ -83,13 +85,48 @@ def _ranked(scored: DataFrame, query: str, k: int) -> DataFrame:
     return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
-def _with_cells(vectors: DataFrame, curves: Curves, width: int, radius: float | None) -> DataFrame:
-    def locate(embeddings: pa.Array) -> pa.Array:
-        cells = curves.cells(_lifted(_matrix(embeddings, width), radius)).astype(np.int32)
-        per_row = pa.FixedSizeListArray.from_arrays(cells.ravel(), cells.shape[1])
-        return per_row.cast(pa.list_(pa.int32()))
+def _with_cells(
+    both: DataFrame, curves: Curves, width: int, radius: float, count: int, cell_rows: int
+) -> DataFrame:
+    """Add ``cells``, one per curve, to ``count`` indexed rows and to the rows that are probes.
+
+    A cell is ``cell_rows`` indexed rows in the curve's order, and takes in the probes among them.
+    """
+
+    def locate(embeddings: pa.Array, is_probe: pa.Array) -> pa.Array:
+        matrix, asks = _matrix(embeddings, width), is_probe.to_numpy(zero_copy_only=False)
+        points = np.empty((len(matrix), width + 1))
+        points[asks], points[~asks] = _lifted(matrix[asks], None), _lifted(matrix[~asks], radius)
+        keys = curves.keys(points)
+        return pa.FixedSizeListArray.from_arrays(keys.ravel(), keys.shape[1]).cast(_KEYS)
 
-    return vectors.withColumn("cells", F.arrow_udf(locate, "array<int>")("embedding"))
+    def count_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = 0
+        for batch in filter(len, batches):
+            running = seen + np.cumsum(~batch["is_probe"].to_numpy(zero_copy_only=False))
+            seen = running[-1]
+            yield batch.append_column("seen", pa.array(running))
+
+    order = ("curve", "key", "vec_id", "is_probe")
+    keys = F.posexplode(F.arrow_udf(locate, "array<long>")("embedding", "is_probe"))
+    counted = store(
+        store(both.select("vec_id", "is_probe", keys.alias("curve", "key")), "keys")
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .selectExpr("vec_id", "is_probe", "curve", "spark_partition_id() AS part")
+        .mapInArrow(count_rows, "vec_id long, is_probe boolean, curve int, part int, seen long"),
+        "ordered",
+    )
+    sizes = sorted(counted.groupBy("part").agg(F.max("seen")).collect())
+    starts = zip((part for part, _ in sizes), accumulate((n for _, n in sizes), initial=0))
+    offsets = small_table(both.sparkSession, list(starts), "part int, start long")
+    cell = F.expr(f"int(greatest(start + seen - 1 - curve * {count}L, 0) DIV {cell_rows}) AS cell")
+    cells = (
+        counted.join(F.broadcast(offsets), "part")
+        .groupBy("vec_id", "is_probe")
+        .agg(F.sort_array(F.collect_list(F.struct("curve", cell)))["cell"].alias("cells"))
+    )
+    return both.join(cells, ["vec_id", "is_probe"])
 
 
 def _sample(vectors: DataFrame, rows: int, seed: int) -> pa.RecordBatch:
@@ -200,6 +237,7 @@ def nearest_neighbours(
 
     Rows with a null id, and vectors that are null, empty, zero or not wholly finite, take no part.
     A repeated id counts once, with its greatest vector. Shorter vectors are padded with zeros.
+    Other columns are ignored, and if either table is empty there are no rows.
     """
     if min(k, curves, trial_queries, block_rows) < 1 or sample_rows <= k or not 0 < recall <= 1:
         raise ValueError("sizes must be positive, sample_rows above k, and recall in (0, 1]")
@@ -219,14 +257,16 @@ def nearest_neighbours(
 
         width = max(width, asked_width)
         sample = _lifted(_matrix(_sample(rows, sample_rows, seed)["embedding"], width), radius)
-        fitted = Curves.fit(sample, curves, 2 * wanted, seed)
-        rows = store(_with_cells(rows, fitted, width, radius), "index")
+        fitted, cell_rows = Curves.fit(sample, curves, seed), 2 * wanted
         probes = asked.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"))
-        probes = store(_with_cells(probes, fitted, width, None), "probes")
+        probes = probes.withColumn("is_probe", F.lit(True))
+        both = rows.withColumn("is_probe", F.lit(False)).unionByName(probes)
+        both = store(_with_cells(both, fitted, width, radius, count, cell_rows), "index")
+        rows, probes = both.where("NOT is_probe"), both.where("is_probe")
 
         reach = _reach(rows, _sample(probes, trial_queries, seed), width, wanted, recall)
-        slices = math.ceil(count * min((2 * reach + 1) / fitted.cell_count, 1) / block_rows)
-        found = _search(rows, probes, width, wanted, reach, fitted.cell_count, slices)
+        slices = math.ceil(min((2 * reach + 1) * cell_rows, count) / block_rows)
+        found = _search(rows, probes, width, wanted, reach, math.ceil(count / cell_rows), slices)
         answers = (
             asked.withColumnRenamed("vec_id", "query_id")
             .join(probes.selectExpr("embedding", "vec_id AS probe"), "embedding")
