@@ -89,14 +89,14 @@ def matching_rows(asked: DataFrame, index: Index) -> DataFrame:
 
     The result belongs to a session of its own, whose settings the bucketed joins need.
     """
-    session = bucketed.own_session(index.store)
-    index = replace(index, store=replace(index.store, spark=session))
-    asked = bucketed.hand_over(asked, session)
     counts = dict(asked.groupBy("bucket").count().collect())
     shards, key_count = _asked_shards(index, set(counts)), sum(counts.values())
-
     stays = {s: e.table_buckets * MAX_KEYS_PER_BUCKET >= key_count for _, s, e in extents(shards)}
     small = index.rows(only_segments(shards, {name for name in stays if not stays[name]}))
+
+    session = bucketed.own_session(index.store)
+    index = replace(index, store=replace(index.store, spark=session))
+    asked, small = bucketed.hand_over(asked, session), bucketed.hand_over(small, session)
     parts = [small.join(asked, "token", "left_semi")]
     parts += (_join_in_place(asked, index, name, shards) for name in sorted(stays) if stays[name])
     columns = ("token", "segment", *VALUE_COLUMNS)

@@ -12,6 +12,7 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
+from pyspark.sql.datasource import DataSource
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -87,5 +88,11 @@ def in_parallel(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
         return [future.result() for future in futures]
 
 
+def register_source(spark: SparkSession, source: type[DataSource]) -> None:
+    """Add a Python data source. Spark looks for it only in the calling thread's active session."""
+    spark.dataSource.register(source)
+    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

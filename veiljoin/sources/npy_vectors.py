@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from veiljoin.functions.batches import groups
 from veiljoin.operators.records import screen
-from veiljoin.session import tuned
+from veiljoin.session import register_source, tuned
 from veiljoin.sources.file_access import FileAccess
 from veiljoin.sources.npy import StoredMatrix, element_type
 from veiljoin.sources.spans import FileFormat, Span, read_format
@@ -132,7 +132,7 @@ def write_npy(
         def writer(self, schema: StructType, overwrite: bool) -> DataSourceArrowWriter:
             return writer
 
-    spark.dataSource.register(Sink)
+    register_source(spark, Sink)
     with tuned(spark):
         vectors.sortWithinPartitions("n").write.save(format=name, mode="append")
     paths.move(spark, pending, path)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StructType
 
+from veiljoin.session import register_source
 from veiljoin.sources.file_access import FileAccess, arrow_can_open
 from veiljoin.sources.files import Paths, path_list, read_files
 from veiljoin.storage import paths
@@ -98,7 +99,7 @@ def register_format(spark: SparkSession, name: str, file_format: FileFormat) ->
         def reader(self, schema: StructType) -> DataSourceReader:
             return _SpanReader(file_format, sizing, dict(self.options))
 
-    spark.dataSource.register(Source)
+    register_source(spark, Source)
 
 
 def read_format(
