@@ -226,8 +226,8 @@ def fit_toxicity(
 
     ``labels`` has ``doc_id`` and ``toxic``. Rows with a null in either are ignored, and of
     conflicting labels toxic wins. At most ``max_training_rows`` documents are learnt from, chosen
-    by a hash of their ids. Every cue that their words as written show to be telling is kept, and
-    the weights are fitted on their restored texts. Without any, every score is one half.
+    by a hash of their ids. Every cue that their words as written show to be telling gets a
+    weight, fitted on their restored texts. Without labelled documents, every score is one half.
     """
     language = Language.of(docs)
     with scratch_scope(docs.sparkSession):
@@ -245,7 +245,8 @@ def fit_toxicity(
     bounds = np.searchsorted(seen["code"].to_numpy(), np.arange(len(cues) + 1))
     strengths = seen["strength"].to_numpy()
     columns = [(rows[first:after], strengths[first:after]) for first, after in pairwise(bounds)]
-    return ToxicityModel(language, cues, *_fit_weights(toxic, columns))
+    weights, bias = _fit_weights(toxic, columns)
+    return ToxicityModel(language, cues.filter(weights > 0), weights[weights > 0], bias)
 
 
 def score_toxicity(
