@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veiljoin.functions.batches import groups, run_bounds
+from veiljoin.operators.skew import salted_join
 
 ID_BITS = 20
 ROW_BITS = 18
@@ -35,6 +36,7 @@ FAN_IN = 64
 RUN_SCHEMA = "block long, radix int, counts binary, records binary"
 _ID_MASK = (1 << ID_BITS) - 1
 _ENTRIES_PER_READ = 2048
+_COPIES_PER_TASK = 2048
 
 
 def occurrence_keys(a_ids: np.ndarray, b_ids: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -157,11 +159,11 @@ def contributions(runs: DataFrame, totals: DataFrame, blocks: int) -> DataFrame:
                 sums = {"n_best": n_best[met], "count_sum": count_sum[met]}
                 yield pa.record_batch({"place": run["block"] + met} | sums)
 
-    lanes = max(math.ceil(blocks / FAN_IN), 1)
-    copies = totals.withColumn("lane", F.expr(f"explode(sequence(0L, {lanes - 1}L))"))
+    laned = runs.withColumn("lane", _lane(max(math.ceil(blocks / FAN_IN), 1)))
+    lanes = laned.select("radix", "lane").distinct()
+    copies = salted_join(lanes, totals, ["radix"], "inner", rows_per_slice=_COPIES_PER_TASK)
     return (
-        runs.withColumn("lane", _lane(lanes))
-        .unionByName(copies, allowMissingColumns=True)
+        laned.unionByName(copies, allowMissingColumns=True)
         .withColumn("lane", F.shiftleft("lane", RADIX_BITS) + F.col("radix"))
         .repartition("lane")
         .sortWithinPartitions("lane", F.asc_nulls_first("block"))
