@@ -11,9 +11,9 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm import test_alignment
+from tests.llm import test_alignment, test_quality
 from tests.llm.corpus import Prose, assert_extra_columns_kept, odd_rows, with_clashing_columns
-from tests.support import assert_same_rows, run_selected_jobs
+from tests.support import assert_matches_sql, assert_same_rows, run_selected_jobs
 from veiljoin.llm import queries
 from veiljoin.llm.tables import store
 from veiljoin.llm.tokenizing import tokenizer_file
@@ -123,6 +123,13 @@ def test_groups_are_digested_unless_there_are_none(spark, planted_dir):
     assert_same_rows(queries.tokenizer_alignment(spark, planted_dir).collect(), expected)
 
 
+def test_quality_verdicts_are_those_of_their_sql(spark, tmp_path, standard_dir):
+    rows = [*ROWS, *enumerate(test_quality.JUNK.values())]
+    for folder in (write_tables(tmp_path, documents=rows), standard_dir):
+        result = queries.quality_rules(spark, folder).toArrow()
+        assert_matches_sql(result, queries.QUALITY_RULES_SQL, folder)
+
+
 def test_held_out_labels_are_never_learnt_from(spark, planted_dir):
     scored = queries.toxicity_scores(spark, planted_dir).drop("score").collect()
     expected = [(n, n is not None and is_held_out(n), int(n in TOXIC)) for n, _ in ROWS]

@@ -120,3 +120,37 @@ def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's word, symbol and repetition counts, and whether it passes all rules."""
     return assess_quality(_documents(spark, data_dir)).drop("text", "rejected_by")
+
+
+QUALITY_RULES_SQL = r"""
+WITH parts AS MATERIALIZED (
+    SELECT row_number() OVER () AS number, doc_id, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+           [line FOR line IN split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] lines
+    FROM documents
+), repeated_windows AS (
+    SELECT number, place FROM (
+        SELECT number, unnest(range(1, len(words) - 3)) AS place,
+               unnest([words[n : n + 4] FOR n IN range(1, len(words) - 3)]) AS content
+        FROM parts
+    ) QUALIFY count(*) OVER (PARTITION BY number, content) > 1
+), repeats AS (
+    SELECT number, count(DISTINCT place + step) AS covered
+    FROM repeated_windows, range(5) AS steps(step) GROUP BY number
+)
+SELECT doc_id, len(words) AS n_words, length(coalesce(array_to_string(words, ''), '')) word_chars,
+       len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
+       len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(covered, 0) n_repeat_words,
+       n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed,
+       NOT (base_failed OR n_symbols > 0.4 * n_words OR n_dup_lines > 0.3 * len(lines) + 1
+            OR word_chars NOT BETWEEN 2 * n_words AND 20 * n_words
+            OR len(regexp_extract_all(body, '[^\x20\x09-\x0D\pL\pM]')) > 0.4 * length(body)
+            OR len(regexp_extract_all(body, '\p{Lu}')) > 0.4 * length(body)
+            OR len(list_distinct(words)) < sqrt(n_words)
+            OR len([1 FOR line IN lines IF regexp_matches(line, '^[\x20\x09-\x0D]*[-*•‣◦]')])
+               > greatest(0.9 * len(lines), 4)
+            OR len([1 FOR line IN lines IF line LIKE '%...' OR line LIKE '%…'])
+               > 0.3 * len(lines) + 1
+            OR regexp_matches(body, 'orem [iI]psum')) AS kept
+FROM parts LEFT JOIN repeats USING (number)
+"""
