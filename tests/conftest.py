@@ -10,7 +10,13 @@ from veiljoin import Secret, build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("veiljoin-tests", "local[*]", {"spark.sql.shuffle.partitions": "8"})
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "3g",
+        # The tests' queries are too short to gain from the JVM's optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
+    session = build_session("veiljoin-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

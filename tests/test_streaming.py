@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.model import bucket, grouped
-from tests.support import column, files_under, labels_in, pairs, records_of
+from tests.support import column, files_under, labels_in, pairs, records_of, session_settings
 from veiljoin import Index, IndexSettings, Receiver, Secret, build_index, export_index, upsert
 from veiljoin.errors import ExchangeError, StaleVersionError
 from veiljoin.operators.export import describe_delta
@@ -189,6 +189,21 @@ def test_the_sender_lists_no_old_request_and_a_restart_answers_once(spark, folde
     assert names("archive/*/requests/*") == ["s1", "s2", "s3"]
 
 
+def test_a_watched_folder_with_an_archive_keeps_only_the_last_batch(spark, folder):
+    seen, inbox = [], f"{folder}/inbox"
+    rows = runner.watch_parquet(spark, inbox, "id long", archive=f"{folder}/archive")
+    at_once = {"spark.sql.streaming.fileSource.cleaner.numThreads": "0"}
+    with closing_streams(spark), session_settings(spark, at_once):
+        query = runner.for_each_batch(
+            rows, lambda batch, _: seen.extend(column(batch, "id")), f"{folder}/saved", once=False
+        )
+        for number in range(3):
+            spark.range(number, number + 1, 1, 1).write.mode("append").parquet(inbox)
+            query.processAllAvailable()
+    assert seen == [0, 1, 2] and len(list(Path(inbox).glob("*.parquet"))) == 1
+    assert len(list(Path(folder, "archive").rglob("*.parquet"))) == 2
+
+
 def test_a_silent_sender_is_a_timeout(spark, folder):
     probes = small_table(spark, [(7, "a")], "receiver_id long, item string")
     with pytest.raises(TimeoutError):

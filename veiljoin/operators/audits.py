@@ -99,9 +99,9 @@ def _shards_with_lost_files(index: Index, folders: list[str], recorded: DataFram
     counted = index.list_files(folders).groupBy(*_EXTENT).count()
     short = recorded.join(counted, _EXTENT, "left").where("count IS DISTINCT FROM files")
     return [
-        bucket
-        for bucket, segment, files in short.select(*_EXTENT, "files").collect()
-        if paths.count_files(index.store, index.extent_folder(bucket, segment), 0) != files
+        extent[0]
+        for *extent, files in short.select(*_EXTENT, "files").collect()
+        if files != paths.count_matching(index.store, f"{index.extent_folder(*extent)}/*/*.parquet")
     ]
 
 

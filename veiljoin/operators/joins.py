@@ -57,12 +57,11 @@ def with_stored(keys: DataFrame, index: Index, values: Sequence[str] = VALUE_COL
 def rows_near(positions: np.ndarray, index: Index) -> DataFrame:
     """A scan of just the files, and if they are few the pages, that sorted positions fall in."""
     shards = _asked_shards(index, ranges.shards_at(positions, index.settings))
-    folders = [
-        f"{index.extent_folder(bucket, segment)}/range={number}"
+    rows = index.range_rows(
+        (bucket, segment, number)
         for bucket, segment, extent in extents(shards)
         for number in ranges.ranges_at(positions, bucket, extent.range_bits) - {*extent.empty}
-    ]
-    rows = index.read_complete(folders, len(folders))
+    )
     page_bits = max((extent.page_bits for _, _, extent in extents(shards)), default=0)
     spans = ranges.token_spans(positions, index.settings, page_bits) if page_bits else []
     return rows.where(" OR ".join(spans)) if 0 < len(spans) <= MAX_TOKEN_SPANS else rows

@@ -256,19 +256,21 @@ class Index:
 
     def rows(self, shards: Mapping[str, Shard]) -> DataFrame:
         """Every stored row of the given shards. A lost file is an error, never a silent miss."""
-        return self.read_complete(self.folders(shards), count_files(shards))
+        self._require_files(self.folders(shards), "*/*.parquet", count_files(shards))
+        return self.read_rows(self.folders(shards))
 
     def bucketed_rows(self, segment: str, shards: Mapping[str, Shard]) -> DataFrame:
         """Like `rows` for shards of one large segment, as a scan that is bucketed by range."""
-        self._require_files(self.folders(shards), count_files(shards))
+        self._require_files(self.folders(shards), "*/*.parquet", count_files(shards))
         _, _, extent = next(extents(shards))
         schema = f"{_FILE_SCHEMA}, {RANGE_KEY} long, {_FOLDER_SCHEMA}"
         rows = self._bucketed(segment, extent.table_buckets).read(self.store, schema, **_STRICT)
         return rows.where(F.col("bucket").isin(*shards))
 
-    def read_complete(self, folders: list[str], file_count: int) -> DataFrame:
-        """Scan folders under this index, which must still have that many files."""
-        self._require_files(folders, file_count)
+    def range_rows(self, wanted: Iterable[tuple[str, str, int]]) -> DataFrame:
+        """Like `rows` for single ranges that are not empty, given as bucket, segment and number."""
+        folders = [f"{self.extent_folder(*extent)}/range={number}" for *extent, number in wanted]
+        self._require_files(folders, "*.parquet", len(folders))
         return self.read_rows(folders)
 
     def read_rows(self, folders: list[str], **options: str) -> DataFrame:
@@ -293,10 +295,14 @@ class Index:
                 raise FileNotFoundError(error.getMessageParameters()["path"]) from None
             raise
 
-    def _require_files(self, folders: list[str], file_count: int) -> None:
+    def _require_files(self, folders: list[str], pattern: str, file_count: int) -> None:
         """Spark's scans pass over a folder without a file and a file without a byte."""
+        if not folders:
+            return
         if file_count <= MAX_FILES_CHECKED_SINGLY:
-            present = sum(paths.count_files(self.store, folder) for folder in folders)
+            below = ",".join(folder.removeprefix(f"{self.path}/") for folder in folders)
+            sizes = paths.sizes_matching(self.store, f"{self.path}/{{{below}}}/{pattern}")
+            present = sum(size > 0 for size in sizes)
         else:
             present = self.list_files(folders).count()
         if present != file_count:

@@ -36,6 +36,11 @@ def count_matching(access: Access, pattern: str) -> int:
     return len(file_system.globStatus(located) or ())
 
 
+def sizes_matching(access: Access, pattern: str) -> list[int]:
+    file_system, located = hadoop_path(access, pattern)
+    return [status.getLen() for status in file_system.globStatus(located) or ()]
+
+
 def unique_name() -> str:
     return uuid.uuid4().hex[:16]
 
@@ -59,20 +64,6 @@ def list_names(access: Access, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def count_files(access: Access, folder: str, min_bytes: int = 1) -> int:
-    """The files under a folder that are not hidden and, by default, not empty."""
-    file_system, located = hadoop_path(access, folder)
-
-    def count_under(parent) -> int:
-        return sum(
-            count_under(status.getPath()) if status.isDirectory() else status.getLen() >= min_bytes
-            for status in file_system.listStatus(parent)
-            if not status.getPath().getName().startswith(("_", "."))
-        )
-
-    return count_under(located) if file_system.exists(located) else 0
-
-
 def read_text(access: Access, path: str) -> str:
     file_system, located = hadoop_path(access, path)
     if not file_system.exists(located):

@@ -32,10 +32,21 @@ PACKAGES_SCHEMA = (
 
 
 def watch_parquet(
-    spark: SparkSession, folder: str, schema: StructType | str, **options: str
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str,
+    *,
+    archive: str | None = None,
+    **options: str,
 ) -> DataFrame:
-    """The rows of Parquet files as they arrive anywhere under a folder."""
+    """The rows of Parquet files as they arrive anywhere under a folder.
+
+    Every micro-batch lists that folder. If this stream is its only reader, name an ``archive``
+    outside it, where Spark then moves each file that can no longer be replayed.
+    """
     paths.make_folder(spark, folder)
+    if archive is not None:
+        options |= {"cleanSource": "archive", "sourceArchiveDir": archive}
     reader = spark.readStream.schema(schema).options(recursiveFileLookup="true", **options)
     return reader.parquet(folder)
 
