@@ -88,7 +88,8 @@ def test_generated_documents_agree_with_trying_every_run_of_lines(spark):
 
     texts, known = [document() for _ in range(150)], [(n, "odd", t) for n, t in terms.items()]
     catalogue = small_table(spark, known, "licence string, category string, text string")
-    found = [row.licences for row in sorted(scan_licences(docs_of(spark, texts), catalogue).collect())]
+    rows = scan_licences(docs_of(spark, texts), catalogue).collect()
+    found = [row.licences for row in sorted(rows)]
     assert found == list(map(brute_force, texts)) and set().union(*found) == set(terms)
 
 

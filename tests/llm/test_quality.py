@@ -76,7 +76,7 @@ def test_measures_of_random_and_odd_rows_are_those_of_plain_python(spark):
 
 def test_a_fifth_of_repeated_words_is_just_allowed(spark):
     def text(others):
-        return " ".join(["one two three four five", *PROSE.words(others), "one two three four five"])
+        return f"one two three four five {PROSE.text(others)} one two three four five"
 
     assessed = assess_quality(docs_of(spark, [text(40), text(39)]))
     assert pairs(assessed, "doc_id", "rejected_by") == {0: None, 1: "base"}

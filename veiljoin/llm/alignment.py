@@ -104,7 +104,7 @@ def _align_and_spill(
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         id_count = max(len(a().spellings), len(b().spellings))
         numerals = pa.array([f"{n}{mark}" for n in range(id_count) for mark in _SEPARATORS])
-        short = (t.slice(n, _PORTION_ROWS) for t in batches for n in range(0, len(t), _PORTION_ROWS))
+        short = (part for batch in batches for part in pa.table(batch).to_batches(_PORTION_ROWS))
         block, buffer = 0, []
         for batch in portions(short, _PORTION_BYTES):
             first = batch["place"][0].as_py()
@@ -143,7 +143,7 @@ class Alignment:
         return joined.select("doc_id", *_COUNTS, "n_best", "count_sum", *kept)
 
     def pairs(self) -> DataFrame:
-        """``a_id``, ``b_id`` and ``count`` of every linked pair, and if it ``is_best`` for B's id."""
+        """``a_id``, ``b_id`` and ``count`` of each linked pair, and if it ``is_best`` for B."""
         return pair_runs.pair_table(self._totals)
 
 

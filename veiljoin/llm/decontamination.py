@@ -1,9 +1,9 @@
 """Finding benchmark items inside documents, in DataFrame operations alone.
 
-Items fall into classes by their length. A window of each class's size slides over every text word by
-word and gets a SimHash of its words. A document with a window within the radius of one of an item's
-own is a candidate (see `veiljoin.llm.window_hashes`), and is verified on all its stretches by their
-exact weighted-shingle similarity to the item.
+Items fall into classes by their length. A window of each class's size slides over every text word
+by word and gets a SimHash of its words. A document with a window within the radius of one of an
+item's own is a candidate (see `veiljoin.llm.window_hashes`), and is verified on all its stretches
+by their exact weighted-shingle similarity to the item.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from veiljoin.llm.tables import (
     boxed,
     broadcast_if_small,
     document_key,
+    join_on_hot_key,
     store,
     store_result,
     unboxed,
@@ -118,18 +119,17 @@ def _matches(
             .agg(F.collect_set("item").alias("items"), F.collect_set("width").alias("widths")),
             "candidates",
         )
-        shared = (
+        placed = (
             docs.select(document_key(), "text")
             .join(broadcast_if_small(candidates, items=8, widths=4), "doc")
             .dropDuplicates(["doc"])
             .select("doc", "items", "widths", word_hashes("text"))
             .selectExpr("doc", "items", "words", "explode(widths) AS width")
             .select("doc", "items", _shingles())
-            .join(broadcast_if_small(weights), "shingle")
-            .where("array_contains(items, item)")
         )
+        shared = join_on_hot_key(placed, weights, "shingle", "inner")
         return (
-            _stretches(shared)
+            _stretches(shared.where("array_contains(items, item)"))
             .where(F.col("similarity") >= threshold)
             .groupBy("doc", "item")
             .agg(F.expr("min(struct(-similarity, first_word, similarity)) AS best"))

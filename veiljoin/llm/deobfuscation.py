@@ -1,8 +1,8 @@
 """Restoring disguised words such as ``1d10t``, ``i d i o t``, ``id iot`` or ``idioot``.
 
 Each suspicious word becomes a lattice of the letters that its characters may stand for, with the
-cost that a noisy channel has for each way of disguising them. Viterbi decoding finds the reading that
-is most likely under a character language model of the corpus itself. Other words are left be.
+cost that a noisy channel has for each way of disguising them. Viterbi decoding finds the reading
+that is most likely under a character language model of the corpus itself. Other words are left be.
 
 The model's counts stay in a table. Each distinct word is decoded once, by a task to which only the
 n-grams that its lattices can reach are joined.

@@ -1,9 +1,9 @@
 """Approximate maximum-inner-product search along shifted Hilbert curves.
 
 Vectors are lifted onto a sphere, where the largest inner product is the smallest distance, and are
-ordered along several curves. Each curve is range-partitioned, and cut into cells of a fixed number of
-rows. A query is scored exactly against a window of cells around its own on each curve, and the best
-of all windows are merged.
+ordered along several curves. Each curve is range-partitioned, and cut into cells of a fixed number
+of rows. A query is scored exactly against a window of cells around its own on each curve, and the
+best of all windows are merged.
 
 How wide a window must be depends on the data, so it is measured: the true neighbours of some
 queries are found by brute force, and the window is made wide enough to reach the wanted share.

@@ -76,7 +76,7 @@ def _proposals(length: int, places: np.ndarray, steps: np.ndarray) -> np.ndarray
     return np.stack([places[is_new], steps[is_new]])
 
 
-def _extension(symbols: np.ndarray, places: np.ndarray, periods: np.ndarray, way: int) -> np.ndarray:
+def _extend(symbols: np.ndarray, places: np.ndarray, periods: np.ndarray, way: int) -> np.ndarray:
     """How many symbols from each place on, in direction ``way``, equal those one period later."""
     reached, pending, width = np.zeros(len(places), np.int64), np.arange(len(places)), 1
     while len(pending):
@@ -101,8 +101,8 @@ def runs_in(
     # A symbol that occurs nowhere else stands around each text, and ends every extension.
     symbols = np.insert(owners << 32 | codes, bounds, -1 - np.arange(len(bounds)))
     places, periods = np.hstack([_proposals(*level) for level in _basic_factors(symbols)])
-    starts = places - _extension(symbols, places - 1, periods, -1)
-    lengths = places + _extension(symbols, places, periods, 1) + periods - starts
+    starts = places - _extend(symbols, places - 1, periods, -1)
+    lengths = places + _extend(symbols, places, periods, 1) + periods - starts
     is_run = lengths >= np.maximum(min_words, min_repeats * periods)
     starts, periods, lengths = np.unique(np.stack([starts, periods, lengths])[:, is_run], axis=1)
     return starts - (symbols[starts] >> 32) - 1, lengths, periods

@@ -202,8 +202,8 @@ def assess_quality(
     ``base``; the others go through the cascade of ``rules``.
 
     A null text is an empty one: all its measures are zero and it fails. Texts of any length are
-    measured whole. Only the text counts, so null ids and repeated rows come back as they are, and an
-    empty table gives no rows. Other columns are kept, unless named like one that is added.
+    measured whole. Only the text counts, so null ids and repeated rows come back as they are, and
+    an empty table gives no rows. Other columns are kept, unless named like one that is added.
     """
     cascade = plan_cascade(docs, rules, sample_rows)
     names = [*MEASURES, "base_failed", "rejected_by"]

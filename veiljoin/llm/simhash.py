@@ -22,6 +22,7 @@ from veiljoin.llm.tables import (
     boxed,
     broadcast_if_small,
     document_key,
+    join_on_hot_key,
     store,
     store_result,
     unboxed,
@@ -180,8 +181,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     rows = docs.select(document_key(), F.col("text").cast("binary"))
     schema = "doc struct<doc_id: long, digest: long>, fingerprint long"
     signed = store(rows.mapInArrow(sign, schema), "fingerprints")
-    roots = broadcast_if_small(link_fingerprints(signed, max_distance))
-    joined = signed.join(roots, "fingerprint", "left")
+    joined = join_on_hot_key(signed, link_fingerprints(signed, max_distance), "fingerprint")
     return joined.select("doc", "fingerprint", F.coalesce("root", "fingerprint").alias("root"))
 
 
@@ -202,7 +202,7 @@ def near_duplicate_groups(
         .agg(F.min("doc.doc_id").alias("least_id"), F.count("*").alias("members"))
         .where("members > 1")
     )
-    return grouped.join(broadcast_if_small(store(shared, "groups")), "root", "left").selectExpr(
+    return join_on_hot_key(grouped, store(shared, "groups"), "root").selectExpr(
         "doc.doc_id",
         "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint",
         "coalesce(least_id, doc.doc_id) AS component_id",

@@ -19,14 +19,7 @@ from pyspark.sql import functions as F
 
 from veiljoin.functions.batches import run_bounds
 from veiljoin.llm.batches import hash_spans, portions
-from veiljoin.llm.tables import (
-    boxed,
-    broadcast_if_small,
-    document_key,
-    store,
-    store_result,
-    unboxed,
-)
+from veiljoin.llm.tables import boxed, broadcast_if_small, document_key, store_result, unboxed
 
 MIN_BYTES = 150
 WINDOW = 48

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from veiljoin.operators.skew import salted_join
 from veiljoin.storage.scratch import scratch_path, scratch_scope
 from veiljoin.storage.tables import write_table
 
@@ -56,16 +57,26 @@ def store_result(spark: SparkSession, name: str, compute: Callable[[], DataFrame
         return write_table(compute(), path, **_SCRATCH_FORMAT)
 
 
+def _is_small(stored: DataFrame, allowance: int = 1, **entry_bytes: int) -> bool:
+    arrays = (F.size(name).cast("long") * size for name, size in entry_bytes.items())
+    total = stored.agg(F.sum(sum(arrays, F.lit(_ROW_BYTES)))).first()[0] or 0
+    return total <= allowance * MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(stored: DataFrame, allowance: int = 1, **entry_bytes: int) -> DataFrame:
     """Mark a stored table of narrow rows for broadcast if it is small enough.
 
-    The limit is ``allowance`` times ``MAX_BROADCAST_BYTES``, and ``entry_bytes`` gives the size of one
-    entry of each array column. A larger table is left to a shuffle join, where adaptive execution
-    splits hot keys.
+    The limit is ``allowance`` times ``MAX_BROADCAST_BYTES``, and ``entry_bytes`` gives the size of
+    one entry of each array column. A larger table is left to a shuffle join.
     """
-    arrays = (F.size(name).cast("long") * size for name, size in entry_bytes.items())
-    total = stored.agg(F.sum(sum(arrays, F.lit(_ROW_BYTES)))).first()[0] or 0
-    return F.broadcast(stored) if total <= allowance * MAX_BROADCAST_BYTES else stored
+    return F.broadcast(stored) if _is_small(stored, allowance, **entry_bytes) else stored
+
+
+def join_on_hot_key(rows: DataFrame, stored: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join a stored table of narrow rows by broadcast if it is small, and otherwise salted."""
+    if _is_small(stored):
+        return rows.join(F.broadcast(stored), key, how)
+    return salted_join(rows, stored, [key], how)
 
 
 def with_start(parts: DataFrame, block: str, order: str, size: str) -> DataFrame:

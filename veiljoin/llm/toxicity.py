@@ -150,7 +150,7 @@ class ToxicityModel:
     bias: float
 
     def explain(self, docs: DataFrame) -> DataFrame:
-        """``doc_id``, and each ``word`` that counts towards its score with its ``restored`` form."""
+        """``doc_id``, each ``word`` that counts towards its score, and its ``restored`` form."""
         return self._found(docs).select("doc.doc_id", "word", "restored").distinct()
 
     def evidence(self, docs: DataFrame) -> DataFrame:
