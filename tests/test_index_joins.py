@@ -1,5 +1,6 @@
 """What Spark scans and shuffles when keys meet a stored index, by the scans' own metrics."""
 
+import re
 import shutil
 from dataclasses import replace
 from pathlib import Path
@@ -194,6 +195,6 @@ def test_a_few_keys_in_every_range_read_only_their_pages(many_pages):
 def test_an_edit_reads_no_stored_label(spark, many_pages):
     index, _ = many_pages
     plans = recorded_plans(spark, lambda: upsert(index, records_of(spark, LABELS), keep_newer=True))
-    scanned = [line for plan in plans for line in plan.splitlines() if line.startswith("ReadSchema")]
+    scanned = re.findall("ReadSchema: .*", "\n".join(plans))
     assert "ReadSchema: struct<token:binary,removed:boolean,seq:bigint,change_id:bigint>" in scanned
     assert not any("label_ct" in line for line in scanned)

@@ -14,7 +14,7 @@ from tests.support import column, items_of, pairs, physical_plan, records_of
 from veiljoin import IndexSettings, Secret, look_up, matches, misses, publish_index
 from veiljoin.errors import WrongSecretError
 from veiljoin.operators.records import latest_per_item
-from veiljoin.operators.tokens import token_table, tokenize
+from veiljoin.operators.tokens import tokenize
 from veiljoin.plans import lookups
 from veiljoin.plans.lookups import exchange_tokens, lookup_values, private_intersect, private_lookup
 from veiljoin.plans.shards import SHARD_SETTINGS

@@ -68,7 +68,7 @@ def test_the_copy_serves_and_takes_edits_through_its_options_alone(
         assert export_index(compact(edited), f"{folder}/export").key_count == 3
 
     logged = recorded_plans(spark, move_and_work)
-    shown = "".join([*logged, repr(Index.open(spark, uri, options=options)), str(spark.conf.getAll)])
+    shown = repr([logged, Index.open(spark, uri, options=options), spark.conf.getAll])
     for value in CREDENTIAL.values():
         assert value not in shown and value.encode() not in b"".join(files_under(folder).values())
     with pytest.raises(Exception, match="Empty Mount table"):

@@ -1,6 +1,6 @@
 """Tracking replies whose packages trickle in.
 
-The stored status of a query is a *tally*: its package counts, and its hits at each position. Tallies
+A query's stored status is a *tally*: its package counts, and its hits at each position. Tallies
 only ever add up, so a micro-batch sums its own packages with built-in aggregates and needs nothing
 of the past. Each task sums first, so a query with very many packages is not one task's burden.
 """
