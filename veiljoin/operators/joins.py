@@ -8,6 +8,7 @@ Either way only the matching rows go on, and each token's newest one is picked a
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import reduce
@@ -24,7 +25,9 @@ from veiljoin.storage.tables import materialize, read_table, write_table
 
 # As a hash table, that many tokens take some 50 MB.
 MAX_BROADCAST_KEYS = 500_000
-# Every row on a page that is read is compared with all of these.
+# Each span costs a page, whose rows are then compared with all spans. So many comparisons take as
+# long as reading a row, so with more spans than pay off, the files are simply read whole.
+_SPANS_PER_ROW_READ = 16
 MAX_TOKEN_SPANS = 256
 # With more keys than this for each of its buckets, a segment is the smaller side and is shuffled.
 MAX_KEYS_PER_BUCKET = 4_000_000
@@ -57,14 +60,18 @@ def with_stored(keys: DataFrame, index: Index, values: Sequence[str] = VALUE_COL
 def rows_near(positions: np.ndarray, index: Index) -> DataFrame:
     """A scan of just the files, and if they are few the pages, that sorted positions fall in."""
     shards = _asked_shards(index, ranges.shards_at(positions, index.settings))
-    rows = index.range_rows(
-        (bucket, segment, number)
+    files = {
+        (bucket, segment, number): extent
         for bucket, segment, extent in extents(shards)
         for number in ranges.ranges_at(positions, bucket, extent.range_bits) - {*extent.empty}
-    )
-    page_bits = max((extent.page_bits for _, _, extent in extents(shards)), default=0)
-    spans = ranges.token_spans(positions, index.settings, page_bits) if page_bits else []
-    return rows.where(" OR ".join(spans)) if 0 < len(spans) <= MAX_TOKEN_SPANS else rows
+    }
+    rows = index.range_rows(files)
+    if page_bits := max((extent.page_bits for extent in files.values()), default=0):
+        spans = ranges.token_spans(positions, index.settings, page_bits)
+        pages = sum(extent.pages / extent.files for extent in files.values())
+        if len(spans) <= min(MAX_TOKEN_SPANS, math.sqrt(_SPANS_PER_ROW_READ * pages)):
+            return rows.where(ranges.in_spans(spans, index.settings, page_bits))
+    return rows
 
 
 def _asked_shards(index: Index, buckets: set[str]) -> dict[str, Shard]:

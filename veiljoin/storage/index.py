@@ -77,10 +77,14 @@ class Extent(NamedTuple):
     def files(self) -> int:
         return (1 << self.range_bits) - len(self.empty)
 
+    @property
+    def pages(self) -> float:
+        return self.rows / ROWS_PER_PAGE
+
     @property
     def page_bits(self) -> int:
         """Like ``range_bits`` for ranges of about a page, or 0 if a file is no more than that."""
-        bits = min(ranges.bits_for(self.rows / ROWS_PER_PAGE), ranges.PLACE_BITS)
+        bits = min(ranges.bits_for(self.pages), ranges.PLACE_BITS)
         return bits if bits > self.range_bits else 0
 
 

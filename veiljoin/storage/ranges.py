@@ -61,14 +61,22 @@ def ranges_at(positions: np.ndarray, bucket: str, bits: int) -> set[int]:
     return set((positions[first:after] >> PLACE_BITS - bits).tolist())
 
 
-def token_spans(positions: np.ndarray, settings: IndexSettings, bits: int) -> list[str]:
-    """SQL conditions on ``token``, one for each range of ``bits`` bits that has a position.
+def token_spans(positions: np.ndarray, settings: IndexSettings, bits: int) -> np.ndarray:
+    """The distinct leading token bits of the positions, as far as ranges of ``bits`` bits need."""
+    known_bits = 4 * _naming_digits(settings) + bits
+    return np.unique(positions >> PLACE_BITS - bits & (1 << known_bits) - 1)
+
+
+def in_spans(spans: np.ndarray, settings: IndexSettings, bits: int) -> Column:
+    """Whether ``token`` begins like one of the `token_spans`.
 
-    Parquet checks them against the least and greatest token of every page. They show no more of a
+    Parquet checks this against the least and greatest token of every page. It shows no more of a
     token than the choice of pages does.
     """
-    known_bits = 4 * _naming_digits(settings) + bits
-    rest, digits = MAX_TOKEN_BITS - known_bits, settings.token_bits // 4
-    heads = np.unique(positions >> PLACE_BITS - bits & (1 << known_bits) - 1).tolist()
-    bounds = ((f"{head << rest:032x}", f"{(head + 1 << rest) - 1:032x}") for head in heads)
-    return [f"token >= X'{low[:digits]}' AND token <= X'{high[:digits]}'" for low, high in bounds]
+    rest, digits = MAX_TOKEN_BITS - 4 * _naming_digits(settings) - bits, settings.token_bits // 4
+
+    def literal(value: int) -> str:
+        return f"X'{format(value, '032x')[:digits]}'"
+
+    bounds = ((literal(head << rest), literal((head + 1 << rest) - 1)) for head in spans.tolist())
+    return F.expr(" OR ".join(f"token >= {low} AND token <= {high}" for low, high in bounds))
