@@ -109,6 +109,15 @@ def test_a_lookup_in_all_ranges_shuffles_only_keys_and_hits_and_shows_no_token(s
     assert pairs(found) == EDITED
 
 
+def test_reading_a_lightly_edited_index_shuffles_only_its_patches(spark, built, monkeypatch):
+    with session_settings(spark, NO_AUTOMATIC_BROADCAST):
+        scans = scans_of(built.entries(), "label_ct")
+    assert {scan.rows: "Exchange" in scan.later for scan in scans} == {2: True, 400: False}
+    entries = sorted(built.entries().collect())
+    monkeypatch.setattr(index_module, "MAX_BROADCAST_KEYS", 1)
+    assert sorted(built.entries().collect()) == entries and len(entries) == len(EDITED)
+
+
 def test_too_many_keys_to_broadcast_go_to_the_buckets_of_the_probed_ranges(spark, index):
     tokens = tokens_for(index, [f"item{number}" for number in range(20)])
     asked = materialize(index.addressed(tokens).select("bucket", "token"))

@@ -19,12 +19,18 @@ from pyspark.sql import functions as F
 
 from veiljoin.operators.skew import salted_join
 from veiljoin.storage import bucketed, ranges
-from veiljoin.storage.index import RANGE_KEY, VALUE_COLUMNS, Index, Shard, extents, only_segments
+from veiljoin.storage.index import (
+    MAX_BROADCAST_KEYS,
+    RANGE_KEY,
+    VALUE_COLUMNS,
+    Index,
+    Shard,
+    extents,
+    only_segments,
+)
 from veiljoin.storage.scratch import scratch_path, scratch_scope
 from veiljoin.storage.tables import materialize, read_table, write_table
 
-# As a hash table, that many tokens take some 50 MB.
-MAX_BROADCAST_KEYS = 500_000
 # Each span costs a page, whose rows are then compared with all spans. So many comparisons take as
 # long as reading a row, so with more spans than pay off, the files are simply read whole.
 _SPANS_PER_ROW_READ = 16

@@ -18,14 +18,7 @@ from veiljoin.operators.build import accept_records, check_mode, encrypt_writes,
 from veiljoin.operators.joins import with_stored
 from veiljoin.operators.records import REMOVE, change_reject_reason, screen, with_items
 from veiljoin.storage import paths
-from veiljoin.storage.index import (
-    PRIVATE_COLUMNS,
-    Index,
-    Shard,
-    count_rows,
-    deciding_rows,
-    live_count,
-)
+from veiljoin.storage.index import PRIVATE_COLUMNS, Index, Shard, count_rows, live_count
 
 # A shard with more segments than this is compacted. Its oldest, largest segment is rewritten
 # only once the newer ones have grown to this share of it.
@@ -177,10 +170,8 @@ def compact_overdue(index: Index) -> Index:
     overdue = {}
     for bucket, shard in index.shards.items():
         if len(shard.segments) > MAX_SEGMENTS:
-            patches = Shard(segments=dict(sorted(shard.segments.items())[1:]))
-            base_rows = shard.row_count - patches.row_count
-            is_small = patches.row_count < FULL_REWRITE_SHARE * base_rows
-            overdue[bucket] = patches if is_small else shard
+            is_small = shard.patches.row_count < FULL_REWRITE_SHARE * shard.base.row_count
+            overdue[bucket] = shard.patches if is_small else shard
     return _merge_segments(index, overdue)
 
 
@@ -189,7 +180,7 @@ def _merge_segments(
 ) -> Index:
     if not chosen:
         return index
-    rows = deciding_rows(index.rows(chosen), chosen.values())
+    rows = index.deciding_rows(chosen)
     if forget_removals:
         rows = rows.where("NOT removed")
     as_if_all = count_rows(chosen) * 16**index.settings.prefix_len // len(chosen)

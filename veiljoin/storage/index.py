@@ -33,6 +33,7 @@ from veiljoin.storage.tables import save_table, small_table
 
 VALUE_COLUMNS = ("label_ct", "removed", "seq", "change_id")
 PRIVATE_COLUMNS = ("seq", "change_id")
+_ROW_COLUMNS = ("bucket", "token", *VALUE_COLUMNS)
 # A copy of ``range`` inside the files of a large segment, since Spark buckets by no folder name.
 RANGE_KEY = "range_key"
 _FILE_SCHEMA = (
@@ -48,6 +49,8 @@ ROWS_PER_PAGE = 4096
 ROW_GROUP_BYTES = 16 << 20
 # Up to this many files are looked for one by one, and more by a Spark job.
 MAX_FILES_CHECKED_SINGLY = 64
+# As a hash table, that many tokens take some 50 MB.
+MAX_BROADCAST_KEYS = 500_000
 
 _KIND = "index"
 _LAYOUT = 2
@@ -103,6 +106,16 @@ class Shard:
     def row_count(self) -> int:
         return sum(extent.rows for extent in self.segments.values())
 
+    @property
+    def base(self) -> Shard:
+        """The oldest segment alone."""
+        return Shard(segments=dict(sorted(self.segments.items())[:1]))
+
+    @property
+    def patches(self) -> Shard:
+        """All segments but the oldest."""
+        return Shard(segments=dict(sorted(self.segments.items())[1:]))
+
     def __add__(self, newer: Shard) -> Shard:
         return Shard(self.key_count + newer.key_count, {**self.segments, **newer.segments})
 
@@ -247,7 +260,21 @@ class Index:
 
     def latest(self) -> DataFrame:
         """The deciding row of each token, removals included."""
-        return deciding_rows(self.rows(self.shards), self.shards.values())
+        return self.deciding_rows(self.shards)
+
+    def deciding_rows(self, shards: Mapping[str, Shard]) -> DataFrame:
+        """Each token's newest row in the given shards.
+
+        While their patches are few enough to broadcast, their oldest segments are not shuffled.
+        """
+        patches = {bucket: shard.patches for bucket, shard in shards.items()}
+        if not (patch_rows := count_rows(patches)):
+            return self.rows(shards).select(*_ROW_COLUMNS)
+        if patch_rows > MAX_BROADCAST_KEYS:
+            return _newest_rows(self.rows(shards))
+        newer, oldest = self.rows(patches), self.rows({b: s.base for b, s in shards.items()})
+        unchanged = oldest.join(F.broadcast(newer.select("token")), "token", "left_anti")
+        return unchanged.select(*_ROW_COLUMNS).union(_newest_rows(newer))
 
     def segment_folder(self, segment: str) -> str:
         return f"{self.path}/data/segment={segment}"
@@ -421,9 +448,6 @@ def live_count() -> Column:
     return F.expr("CAST(NOT removed AS INT)")
 
 
-def deciding_rows(rows: DataFrame, shards: Iterable[Shard]) -> DataFrame:
-    """Keep each token's newest row. Shards of a single segment need no shuffle for that."""
-    if any(len(shard.segments) > 1 for shard in shards):
-        newest = [F.max_by(column, "segment").alias(column) for column in VALUE_COLUMNS]
-        rows = rows.groupBy("token").agg(F.max("bucket").alias("bucket"), *newest)
-    return rows.select("bucket", "token", *VALUE_COLUMNS)
+def _newest_rows(rows: DataFrame) -> DataFrame:
+    newest = [F.max_by(column, "segment").alias(column) for column in VALUE_COLUMNS]
+    return rows.groupBy("token").agg(F.max("bucket").alias("bucket"), *newest).select(*_ROW_COLUMNS)
