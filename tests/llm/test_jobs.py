@@ -12,7 +12,13 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm import test_alignment, test_quality
-from tests.llm.corpus import Prose, assert_extra_columns_kept, odd_rows, with_clashing_columns
+from tests.llm.corpus import (
+    Prose,
+    assert_extra_columns_kept,
+    docs_of,
+    odd_rows,
+    with_clashing_columns,
+)
 from tests.support import assert_matches_sql, assert_same_rows, run_selected_jobs
 from veiljoin.llm import queries
 from veiljoin.llm.tables import store
@@ -137,17 +143,21 @@ def test_held_out_labels_are_never_learnt_from(spark, planted_dir):
 
 
 def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, planted_dir):
-    docs = with_clashing_columns(spark.read.parquet(f"{planted_dir}/documents.parquet"))
-    docs = docs.selectExpr("*", "'mine' AS removed_lines")
-    expected = Counter(ROWS)
-    footed = [row for row in ROWS if row[0] in WITH_FOOTER[1:]]
+    # One more text has four megabytes, and its leak and footer at the very end.
+    prose = Prose(4)
+    huge = "\n".join([*(prose.text(50) for _ in range(12_000)), f"{prose.text(40)} {ITEM}"])
+    extra = docs_of(spark, [(400, f"{huge}\n{FOOTER}")]).selectExpr("*", "length(text) AS n_chars")
+    docs = spark.read.parquet(f"{planted_dir}/documents.parquet").union(extra)
+    docs = store(with_clashing_columns(docs).selectExpr("*", "'mine' AS removed_lines"), "docs")
+    expected = Counter([*ROWS, (400, f"{huge}\n{FOOTER}")])
+    footed = [row for row in expected if row[0] in [*WITH_FOOTER[1:], 400]]
     wordless = [row for row in ROWS if not (row[1] or "").split()]
     repeated = [row for row, times in expected.items() if times > 1]
     changes = {
         "toxicity": ([row for row in ROWS if row[0] in TOXIC], []),
         "line_dedup": (footed, [(n, text.rpartition("\n")[0]) for n, text in footed]),
         "simhash_near_dedup": ([ROWS[200], *wordless[1:], *repeated], []),
-        "benchmark_decontamination": ([ROWS[201]], []),
+        "benchmark_decontamination": ([ROWS[201], (400, huge)], []),
     }
     *filters, (_, pack) = corpus_pipeline.STAGES
     assert [name for name, _ in filters] == list(changes)
