@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veiljoin.llm.set_filters import token_id
@@ -17,16 +17,19 @@ from veiljoin.llm.tables import (
 )
 
 THRESHOLD = 0.8
-_HAS_WORD = r"[^ \t\r]"
+
+
+def _has_word(line: Column) -> Column:
+    return F.ltrim(line, F.lit(" \t\r")) != ""
 
 
 def _distinct_lines(docs: DataFrame) -> DataFrame:
     """Each distinct line with words as a set of ``tokens``, at the ``place`` of its first copy."""
-    lines = docs.where("doc_id IS NOT NULL").select(
-        document_key(), F.posexplode(F.split("text", "\n")).alias("number", "line")
-    )
+    # Beside the generator, the whole text would be hashed again for each of its lines.
+    keyed = docs.where("doc_id IS NOT NULL").select(document_key(), "text")
+    lines = keyed.select("doc", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     firsts = (
-        lines.where(F.col("line").rlike(_HAS_WORD))
+        lines.where(_has_word(F.col("line")))
         .groupBy("line")
         .agg(F.min(F.struct("doc", "number")).alias("place"))
     )
@@ -65,8 +68,10 @@ def dedup_lines(docs: DataFrame, threshold: float = THRESHOLD, *, native: bool =
         )
 
     kept = broadcast_if_small(store_result(docs.sparkSession, "kept", kept_lines), kept=4)
-    lines = F.split(F.when(F.isnotnull("doc.doc_id"), F.col("row.text")), "\n")
-    blank = F.array_compact(F.transform("lines", lambda line, i: F.when(~line.rlike(_HAS_WORD), i)))
+    line_count = r"octet_length(row.text) - octet_length(replace(row.text, '\n')) + 1"
+    may_change = F.expr(f"doc.doc_id IS NOT NULL AND NOT array_size(kept) <=> {line_count}")
+    lines = F.split(F.when(may_change, F.col("row.text")), "\n")
+    blank = F.array_compact(F.transform("lines", lambda line, i: F.when(~_has_word(line), i)))
     staying = F.sort_array(F.concat(blank, F.coalesce("kept", F.array())))
     rows = boxed(docs).join(kept, "doc", "left").withColumn("lines", lines)
     return unboxed(

@@ -24,6 +24,7 @@ TOKEN_BITS = 55
 # All tokens are counted in hashed counters, which every task then gets at 8 bytes each at most.
 TOKENS_PER_COUNTER = 256
 MIN_COUNTERS, MAX_COUNTERS = 1 << 14, 1 << 22
+_LANE_BITS, _LANES = 3, 8
 LEVELS_PER_DOUBLING, TOP_LEVEL = 3, 127
 # A token in more prefixes than this is crowded, as judged by one set in so many. A wrong judgement
 # costs time, never a match.
@@ -85,11 +86,23 @@ def may_match(threshold: Fraction) -> Column:
 
 
 def _levels(sets: DataFrame, counters: int) -> DataFrame:
-    """Every ``counter`` with the `level` of the tokens that hash to it."""
-    seen = sets.selectExpr("explode(tokens) AS token").selectExpr(f"token & {counters - 1}", "1")
-    its_level = f"least(bigint({LEVELS_PER_DOUBLING} * log2(sum(seen) + 1)), {TOP_LEVEL})"
-    unseen = sets.sparkSession.range(counters).selectExpr("id AS counter", "0 AS seen")
-    return unseen.union(seen).groupBy("counter").agg(F.expr(f"{its_level} AS level"))
+    """Every ``counter`` with the `level` of the tokens that hash to it.
+
+    Neighbouring counters are summed in one row, which keeps the aggregate's hash table small.
+    """
+    counter = F.col("token").bitwiseAND(counters - 1)
+    # Each counter is also seen once by itself, so that none is missing.
+    seen = sets.selectExpr("explode(tokens) AS token").union(sets.sparkSession.range(counters))
+    lanes = (F.count_if(counter.bitwiseAND(_LANES - 1) == lane) for lane in range(_LANES))
+    return (
+        seen.groupBy(F.shiftright(counter, _LANE_BITS).alias("row"))
+        .agg(F.array(*lanes).alias("lanes"))
+        .selectExpr("row", "posexplode(lanes) AS (lane, seen)")
+        .selectExpr(
+            f"row * {_LANES} + lane AS counter",
+            f"least(bigint({LEVELS_PER_DOUBLING} * log2(seen)), {TOP_LEVEL}) AS level",
+        )
+    )
 
 
 def _prefixes(
@@ -154,10 +167,14 @@ def screen(sets: DataFrame, threshold: Fraction) -> DataFrame:
     tokens, counters, to_count = counting_plan(sets)
     levels = store(_levels(to_count, counters), "levels").selectExpr("counter", "2 * level AS rank")
     prefixes = partial(_prefixes, threshold=threshold, tokens=tokens, counters=counters)
+    # The lowest ids lie in files of their own, so this sample takes no pass over all sets.
+    set_count, last_id = sets.agg(F.count("*"), F.max("id")).first()
+    sample = sets.where(F.col("id") <= (last_id or 0) // CROWD_SAMPLE_STEP)
+    most_sampled = MAX_CROWD * sample.count() / max(set_count, 1)
     crowded = (
-        prefixes(sets.where(f"id % {CROWD_SAMPLE_STEP} = 0"), levels)
+        prefixes(sample, levels)
         .groupBy(F.expr(f"token & {counters - 1} AS counter"))
-        .agg(F.expr(f"bigint(count(*) * {CROWD_SAMPLE_STEP} > {MAX_CROWD}) AS rank"))
+        .agg(F.expr(f"bigint(count(*) > {most_sampled}) AS rank"))
     )
     ranks = levels.union(crowded).groupBy("counter").agg(F.sum("rank").alias("rank"))
 
