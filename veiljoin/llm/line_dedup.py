@@ -40,13 +40,12 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
     return sets.selectExpr("monotonically_increasing_id() AS id", "*", "size(tokens) AS size")
 
 
-def dedup_lines(docs: DataFrame, threshold: float = THRESHOLD, *, native: bool = True) -> DataFrame:
+def dedup_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Remove each line whose words have Jaccard similarity ``threshold`` with an earlier line's.
 
     Lines end at line feeds, and words at spaces, tabs and carriage returns. Earlier means a smaller
     ``doc_id``, or further up in the same text; the earlier line need not itself stay. No match is
-    missed. If ``native``, no Python runs in tasks; otherwise NumPy does the filtering, which gives
-    the same result for less processor time.
+    missed, and no Python runs in tasks.
 
     Returns every row, even one left without lines, with its ``text`` cut and ``removed_lines``.
     Blank lines stay. Rows with a null id or text take no part and are unchanged. Different texts
@@ -57,7 +56,7 @@ def dedup_lines(docs: DataFrame, threshold: float = THRESHOLD, *, native: bool =
 
     def kept_lines() -> DataFrame:
         lines = store(_distinct_lines(docs), "lines")
-        matched = later_matches(lines, threshold, native=native)
+        matched = later_matches(lines, threshold)
         return (
             lines.join(broadcast_if_small(matched), "id", "left_anti")
             .select("place.doc.*", "place.number")

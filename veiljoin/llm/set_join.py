@@ -13,7 +13,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from veiljoin.llm import set_filters, set_filters_arrow
+from veiljoin.llm import set_filters
 from veiljoin.llm.tables import broadcast_if_small, store
 
 # How many of a token's sets have been tried as partners after each pass, the last pass aside.
@@ -43,18 +43,16 @@ def _sliced(many: DataFrame, few: DataFrame, rows: str) -> tuple[DataFrame, Data
     return dealt, few.withColumn("slice", F.expr(f"explode(sequence(0L, {slices} - 1))"))
 
 
-def later_matches(sets: DataFrame, threshold: float, *, native: bool = True) -> DataFrame:
+def later_matches(sets: DataFrame, threshold: float) -> DataFrame:
     """The ``id`` of each set with Jaccard similarity ``threshold`` or more to an earlier one.
 
     ``sets`` is a stored table with a unique ``id`` below ``2 ** 55``, a unique ``place`` that
     orders them, ``tokens`` (a non-empty array of distinct `token_id` values) and their ``size``.
-    The result is the same whether the filters are ``native`` or run in NumPy.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     exact = Fraction(threshold).limit_denominator(1_000_000)
-    filters = set_filters if native else set_filters_arrow
-    screened = store(filters.screen(sets, exact), "screened")
+    screened = store(set_filters.screen(sets, exact), "screened")
     involved = broadcast_if_small(store(screened.select("id").distinct(), "involved"))
     sets = store(sets.join(involved, "id", "left_semi"), "sets")
 
