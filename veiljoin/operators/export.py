@@ -17,7 +17,7 @@ from veiljoin.operators.joins import with_stored
 from veiljoin.operators.maintenance import compact_overdue
 from veiljoin.session import in_parallel
 from veiljoin.storage import manifests
-from veiljoin.storage.index import VALUE_COLUMNS, Index, Shard, live_count
+from veiljoin.storage.index import VALUE_COLUMNS, Index, Shard, count_rows, live_count
 from veiljoin.storage.stores import Options, Store
 from veiljoin.storage.tables import materialize, read_table, write_table
 
@@ -146,32 +146,32 @@ def needed_buckets(tokens: DataFrame, index: Index) -> list[str]:
     )
 
 
-def _unshared_rows(index: Index, other: Index) -> DataFrame:
-    """The keys in those segments of ``index`` that ``other`` does not read."""
+def _unshared(index: Index, other: Index) -> dict[str, Shard]:
+    """The segments of each of the index's shards that ``other`` does not read."""
     unshared = {}
     for bucket, shard in index.shards.items():
         shared = other.shards.get(bucket, Shard()).segments
         own = {name: extent for name, extent in shard.segments.items() if name not in shared}
         unshared[bucket] = Shard(segments=own)
-    return index.rows(unshared).select("bucket", "token")
+    return unshared
 
 
 def _side_by_side(old: Index, new: Index) -> DataFrame:
     """Each ``token`` that may differ, with its row ``before`` and ``after``, or null for none."""
-    sides = (old, "before"), (new, "after")
-    if old.path == new.path and old.settings == new.settings:
-        touched = _unshared_rows(new, old).union(_unshared_rows(old, new)).distinct()
-        touched = materialize(touched, "touched")
-        before, after = (
-            with_stored(touched, index, ["label_ct", "removed"]).withColumnRenamed("stored", name)
-            for index, name in sides
-        )
-        return before.join(after, "token")
-    before, after = (
-        index.latest().selectExpr("token", f"struct(label_ct, removed) AS {name}")
-        for index, name in sides
-    )
-    return before.join(after, "token", "full_outer")
+    values = ["label_ct", "removed"]
+    if old.path != new.path or old.settings != new.settings:
+        before = old.latest().select("token", F.struct(values).alias("before"))
+        after = new.latest().select("token", F.struct(values).alias("after"))
+        return before.join(after, "token", "full_outer")
+
+    added, dropped = _unshared(new, old), _unshared(old, new)
+    if count_rows(dropped):
+        keys = new.rows(added).union(old.rows(dropped)).select("bucket", "token").distinct()
+        touched = with_stored(materialize(keys, "touched"), new, values)
+        touched = materialize(touched.withColumnRenamed("stored", "after"), "after")
+    else:
+        touched = new.deciding_rows(added).withColumn("after", F.struct(values)).drop(*values)
+    return with_stored(touched, old, values).withColumnRenamed("stored", "before")
 
 
 def changes_between(old: Index, new: Index) -> DataFrame:
