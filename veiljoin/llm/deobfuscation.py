@@ -245,4 +245,5 @@ class Language:
         asked = blocks.groupBy("block").applyInArrow(ask, "block long, ngram string")
         known = asked.join(self.ngrams, "ngram").groupBy("block")
         both = blocks.groupBy("block").cogroup(known)
-        return both.applyInArrow(decode, "word string, restored string")
+        # Stored, so that a Python step that follows needs no second worker beside this one.
+        return store(both.applyInArrow(decode, "word string, restored string"), "restored")
