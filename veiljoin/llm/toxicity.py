@@ -264,5 +264,7 @@ def score_toxicity(
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that `score_toxicity` puts below ``threshold``, with all columns and repeats."""
-    rows = boxed(docs).join(broadcast_if_small(model.evidence(docs)), "doc", "left")
+    # No weight is negative, so evidence that stays below the threshold is as good as none.
+    rejected = model.evidence(docs).where(model.score() >= threshold)
+    rows = boxed(docs).join(broadcast_if_small(rejected), "doc", "left")
     return unboxed(rows.where(model.score() < threshold))
