@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 
 from veiljoin.llm.tables import store
 
-TOKEN_BITS = 56
-_HASH_MASK = (1 << TOKEN_BITS) - 2
+TOKEN_BITS = 55
 # All tokens are counted in hashed counters, which every task then gets at 8 bytes each at most.
 TOKENS_PER_COUNTER = 256
 MIN_COUNTERS, MAX_COUNTERS = 1 << 14, 1 << 22
@@ -56,13 +55,8 @@ class Bounds(NamedTuple):
 
 
 def token_id(word: Column) -> Column:
-    """A token's 55-bit hash. The top byte is left for its level, and the lowest bit for a flag."""
-    return F.xxhash64(word).bitwiseAND(_HASH_MASK)
-
-
-def _counter(token: str, counters: int) -> str:
-    """SQL for which of so many counters a `token_id` has."""
-    return f"shiftright({token}, {TOKEN_BITS - (counters - 1).bit_length()})"
+    """A token's 55-bit hash, which leaves room above it for its rank."""
+    return F.shiftrightunsigned(F.xxhash64(word), 64 - TOKEN_BITS)
 
 
 def level(count: float) -> int:
@@ -96,9 +90,9 @@ def _levels(sets: DataFrame, counters: int) -> DataFrame:
 
     Neighbouring counters are summed in one row, which keeps the aggregate's hash table small.
     """
-    counter, tokens = F.col("id"), sets.selectExpr("explode(tokens) AS token")
+    counter = F.col("token").bitwiseAND(counters - 1)
     # Each counter is also seen once by itself, so that none is missing.
-    seen = sets.sparkSession.range(counters).union(tokens.selectExpr(_counter("token", counters)))
+    seen = sets.selectExpr("explode(tokens) AS token").union(sets.sparkSession.range(counters))
     lanes = (F.count_if(counter.bitwiseAND(_LANES - 1) == lane) for lane in range(_LANES))
     return (
         seen.groupBy(F.shiftright(counter, _LANE_BITS).alias("row"))
@@ -116,15 +110,13 @@ def _prefixes(
 ) -> DataFrame:
     """A row for each ``token`` and ``position`` in a set's prefix, which has ``length`` of them.
 
-    A counter's ``rank`` is twice its level, plus one if it is crowded. Tokens get the level in
-    their top byte, and that flag in their lowest bit, where it leaves their order alone. ``head``
-    is the prefix and one token more.
+    A token now has its counter's ``rank`` in its top bits: twice its level, plus one if it is
+    crowded. ``head`` is the prefix and one token more.
     """
     p, q = threshold.as_integer_ratio()
     by_counter = "sort_array(collect_list(shiftleft(counter, 8) | rank))"
-    placed = f"shiftleft(n & 254, {TOKEN_BITS - 1}) | (n & 1)"
-    table = ranks.selectExpr(f"transform({by_counter}, n -> {placed})")
-    ranked = f"coalesce(ranks[int({_counter('t', counters)})] | t, 0)"
+    table = ranks.selectExpr(f"transform({by_counter}, n -> shiftleft(n & 255, {TOKEN_BITS}))")
+    ranked = f"coalesce(ranks[int(t & {counters - 1}L)] | t, 0)"
     # Sorted in among the tokens, this divides them into a rare and a common part for the parities.
     divide = f"{2 * level(32 * tokens / counters) << TOKEN_BITS}L"
     parity = "coalesce(aggregate({}, 0L, (bits, t) -> bits ^ shiftleft(1L, int(t >> 32))), 0)"
@@ -154,9 +146,9 @@ def _keyed(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
     single shared token is enough has no last token in its head, and that gap is its partner.
     """
     keeps_single = f"int(size > {math.floor(MAX_PAIRED_SIZE * threshold)})"
-    is_paired = f"token % 2 = 1 AND size <= {MAX_PAIRED_SIZE}"
+    is_paired = f"bit_get(token, {TOKEN_BITS}) = 1 AND size <= {MAX_PAIRED_SIZE}"
     seconds = f"IF({is_paired}, sequence(position + 1 - {keeps_single}, length), NULL)"
-    pair = f"token ^ (xxhash64(get(head, second)) & {_HASH_MASK})"
+    pair = f"token ^ shiftrightunsigned(xxhash64(get(head, second)), {64 - TOKEN_BITS})"
     return prefixes.withColumn("second", F.expr(f"explode_outer({seconds})")).selectExpr(
         "id",
         f"IF(second > position, {pair}, token) AS token",
@@ -179,18 +171,26 @@ def screen(sets: DataFrame, threshold: Fraction) -> DataFrame:
     set_count, last_id = sets.agg(F.count("*"), F.max("id")).first()
     sample = sets.where(F.col("id") <= (last_id or 0) // CROWD_SAMPLE_STEP)
     most_sampled = MAX_CROWD * sample.count() / max(set_count, 1)
-    crowded = (
-        prefixes(sample, levels)
-        .groupBy(F.expr(_counter(f"token & {_HASH_MASK}", counters)))
-        .agg(F.expr(f"bigint(count(*) > {most_sampled}) AS rank"))
+    crowds = prefixes(sample, levels).selectExpr(f"token & {counters - 1}", "0", "1")
+    counted = (
+        levels.withColumn("crowd", F.lit(0))
+        .union(crowds)
+        .groupBy("counter")
+        .agg(F.sum("rank").alias("rank"), F.sum("crowd").alias("crowd"))
+    )
+    # A crowded token moves behind the others of its level. If those would then be crowded in turn,
+    # the whole level is marked.
+    per_level = F.broadcast(counted.groupBy("rank").agg(F.avg("crowd").alias("usual")))
+    ranks = counted.join(per_level, "rank").selectExpr(
+        "counter", f"rank + bigint(greatest(crowd, usual) > {most_sampled}) AS rank"
     )
-    ranks = levels.union(crowded).groupBy("counter").agg(F.sum("rank").alias("rank"))
 
     def is_hot(token: str) -> Column:
-        return (F.shiftright(token, TOKEN_BITS) >= level(MAX_SCREENED)) & (F.col(token) % 2 == 1)
+        rank = F.shiftright(token, TOKEN_BITS)
+        return (rank > 2 * level(MAX_SCREENED)) & (rank % 2 == 1)
 
     token = F.col("token")
-    scattered = F.when(is_hot("token"), token.bitwiseXOR(F.shiftleft("id", 1))).otherwise(token)
+    scattered = F.when(is_hot("token"), token.bitwiseXOR(F.col("id"))).otherwise(token)
     rows = _keyed(prefixes(sets, ranks), threshold).withColumn("token", scattered)
     together = F.expr("a.token = b.token") & (F.expr("a.id <> b.id") | is_hot("a.token"))
     passed = rows.alias("a").join(rows.alias("b"), may_match(threshold) & together, "left_semi")
