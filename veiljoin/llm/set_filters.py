@@ -91,8 +91,10 @@ def _levels(sets: DataFrame, counters: int) -> DataFrame:
     Neighbouring counters are summed in one row, which keeps the aggregate's hash table small.
     """
     counter = F.col("token").bitwiseAND(counters - 1)
-    # Each counter is also seen once by itself, so that none is missing.
-    seen = sets.selectExpr("explode(tokens) AS token").union(sets.sparkSession.range(counters))
+    # Each counter is also seen once by itself, so that none is missing. Exploding after the union
+    # lets one generated loop do the counting, without a buffered row for each token.
+    once_each = sets.sparkSession.range(counters, numPartitions=1).selectExpr("array(id)")
+    seen = sets.union(once_each).selectExpr("explode(tokens) AS token")
     lanes = (F.count_if(counter.bitwiseAND(_LANES - 1) == lane) for lane in range(_LANES))
     return (
         seen.groupBy(F.shiftright(counter, _LANE_BITS).alias("row"))
