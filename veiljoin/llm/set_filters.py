@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 from veiljoin.llm.tables import store
 
 TOKEN_BITS = 55
-# All tokens are counted in hashed counters, which every task then gets at 8 bytes each at most.
+# All tokens are counted in hashed counters, which every task then gets at one byte each.
 TOKENS_PER_COUNTER = 256
 MIN_COUNTERS, MAX_COUNTERS = 1 << 14, 1 << 22
 _LANE_BITS, _LANES = 3, 8
 LEVELS_PER_DOUBLING, TOP_LEVEL = 3, 127
+_LOWEST_RANK = -128
 # A token in more prefixes than this is crowded, as judged by one set in so many. A wrong judgement
 # costs time, never a match.
 MAX_CROWD, CROWD_SAMPLE_STEP = 1024, 64
@@ -59,9 +60,9 @@ def token_id(word: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(word), 64 - TOKEN_BITS)
 
 
-def level(count: float) -> int:
-    """A count on the logarithmic scale by which tokens are ordered."""
-    return min(int(LEVELS_PER_DOUBLING * math.log2(count + 1)), TOP_LEVEL)
+def rank_of(count: float) -> int:
+    """A count's logarithmic level as a signed byte, with the lowest bit free to mark crowds."""
+    return 2 * min(int(LEVELS_PER_DOUBLING * math.log2(count + 1)), TOP_LEVEL) + _LOWEST_RANK
 
 
 def counting_plan(sets: DataFrame) -> tuple[int, int, DataFrame]:
@@ -85,8 +86,8 @@ def may_match(threshold: Fraction) -> Column:
     )
 
 
-def _levels(sets: DataFrame, counters: int) -> DataFrame:
-    """Every ``counter`` with the `level` of the tokens that hash to it.
+def _rarities(sets: DataFrame, counters: int) -> DataFrame:
+    """Every ``counter`` with the ``rank`` that `rank_of` gives the tokens that hash to it.
 
     Neighbouring counters are summed in one row, which keeps the aggregate's hash table small.
     """
@@ -95,15 +96,13 @@ def _levels(sets: DataFrame, counters: int) -> DataFrame:
     # lets one generated loop do the counting, without a buffered row for each token.
     once_each = sets.sparkSession.range(counters, numPartitions=1).selectExpr("array(id)")
     seen = sets.union(once_each).selectExpr("explode(tokens) AS token")
+    level = f"least(bigint({LEVELS_PER_DOUBLING} * log2(seen)), {TOP_LEVEL})"
     lanes = (F.count_if(counter.bitwiseAND(_LANES - 1) == lane) for lane in range(_LANES))
     return (
         seen.groupBy(F.shiftright(counter, _LANE_BITS).alias("row"))
         .agg(F.array(*lanes).alias("lanes"))
         .selectExpr("row", "posexplode(lanes) AS (lane, seen)")
-        .selectExpr(
-            f"row * {_LANES} + lane AS counter",
-            f"least(bigint({LEVELS_PER_DOUBLING} * log2(seen)), {TOP_LEVEL}) AS level",
-        )
+        .selectExpr(f"row * {_LANES} + lane AS counter", f"2 * {level} + {_LOWEST_RANK} AS rank")
     )
 
 
@@ -112,15 +111,16 @@ def _prefixes(
 ) -> DataFrame:
     """A row for each ``token`` and ``position`` in a set's prefix, which has ``length`` of them.
 
-    A token now has its counter's ``rank`` in its top bits: twice its level, plus one if it is
-    crowded. ``head`` is the prefix and one token more.
+    A token now has its counter's ``rank`` in its top bits, which is odd if the token is crowded.
+    ``head`` is the prefix and one token more.
     """
     p, q = threshold.as_integer_ratio()
-    by_counter = "sort_array(collect_list(shiftleft(counter, 8) | rank))"
-    table = ranks.selectExpr(f"transform({by_counter}, n -> shiftleft(n & 255, {TOKEN_BITS}))")
-    ranked = f"coalesce(ranks[int(t & {counters - 1}L)] | t, 0)"
+    by_counter = "sort_array(collect_list(shiftleft(counter, 8) | (rank & 255)))"
+    # Every token looks into this table, which as bytes stays in the processor's cache.
+    table = ranks.selectExpr(f"transform({by_counter}, n -> tinyint(n << 56 >> 56))")
+    ranked = f"coalesce((bigint(ranks[t & {counters - 1}L]) << {TOKEN_BITS}) | t, 0)"
     # Sorted in among the tokens, this divides them into a rare and a common part for the parities.
-    divide = f"{2 * level(32 * tokens / counters) << TOKEN_BITS}L"
+    divide = f"{rank_of(32 * tokens / counters) << TOKEN_BITS}L"
     parity = "coalesce(aggregate({}, 0L, (bits, t) -> bits ^ shiftleft(1L, int(t >> 32))), 0)"
     return (
         sets.withColumn("ranks", table.scalar())
@@ -167,7 +167,7 @@ def screen(sets: DataFrame, threshold: Fraction) -> DataFrame:
     pair, and the ``rest`` of tokens that can be shared. Those of a very frequent token all pass.
     """
     tokens, counters, to_count = counting_plan(sets)
-    levels = store(_levels(to_count, counters), "levels").selectExpr("counter", "2 * level AS rank")
+    levels = store(_rarities(to_count, counters), "levels")
     prefixes = partial(_prefixes, threshold=threshold, tokens=tokens, counters=counters)
     # The lowest ids lie in files of their own, so this sample takes no pass over all sets.
     set_count, last_id = sets.agg(F.count("*"), F.max("id")).first()
@@ -189,7 +189,7 @@ def screen(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
     def is_hot(token: str) -> Column:
         rank = F.shiftright(token, TOKEN_BITS)
-        return (rank > 2 * level(MAX_SCREENED)) & (rank % 2 == 1)
+        return (rank > rank_of(MAX_SCREENED)) & (rank.bitwiseAND(1) == 1)
 
     token = F.col("token")
     scattered = F.when(is_hot("token"), token.bitwiseXOR(F.col("id"))).otherwise(token)
