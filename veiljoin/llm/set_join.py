@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from veiljoin.llm import set_filters
-from veiljoin.llm.tables import broadcast_if_small, store
+from veiljoin.llm.tables import broadcast_if_small, is_small, store
 
 # How many of a token's sets have been tried as partners after each pass, the last pass aside.
 PARTNERS_TRIED = (8, 512, 1 << 21)
@@ -22,11 +22,18 @@ ROWS_PER_SLICE = 4096
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The distinct ``id`` of the pairs whose sets are truly similar."""
+    """The distinct ``id`` of the stored pairs whose sets are truly similar.
+
+    While the pairs are few, only the sets that they name are shuffled.
+    """
     p, q = threshold.as_integer_ratio()
+    others = sets.selectExpr("id AS partner", "tokens AS others")
+    if is_small(pairs):
+        others = others.join(F.broadcast(pairs.select("partner")), "partner", "left_semi")
+        pairs = F.broadcast(pairs)
     return (
         pairs.join(sets.select("id", "tokens"), "id")
-        .join(sets.selectExpr("id AS partner", "tokens AS others"), "partner")
+        .join(others.hint("merge"), "partner")
         .where(
             f"size(array_intersect(tokens, others)) * {p + q}L"
             f" >= (size(tokens) + size(others)) * {p}L"
@@ -75,6 +82,7 @@ def later_matches(sets: DataFrame, threshold: float) -> DataFrame:
             b, a = _sliced(partners, unmatched, f"least(crowd, {last})")
         earlier = F.expr("a.token = b.token AND a.slice = b.slice AND b.place < a.place")
         pairs = a.alias("a").join(b.alias("b"), set_filters.may_match(exact) & earlier)
-        found = _verified(pairs.selectExpr("a.id", "b.id AS partner").distinct(), sets, exact)
-        matched = matched.union(store(found, "matched"))
+        pairs = store(pairs.selectExpr("a.id", "b.id AS partner").distinct(), "pairs")
+        if not pairs.isEmpty():
+            matched = matched.union(store(_verified(pairs, sets, exact), "matched"))
     return matched

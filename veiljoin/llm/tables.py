@@ -57,7 +57,8 @@ def store_result(spark: SparkSession, name: str, compute: Callable[[], DataFrame
         return write_table(compute(), path, **_SCRATCH_FORMAT)
 
 
-def _is_small(stored: DataFrame, allowance: int = 1, **entry_bytes: int) -> bool:
+def is_small(stored: DataFrame, allowance: int = 1, **entry_bytes: int) -> bool:
+    """Whether a stored table is within the limit of `broadcast_if_small`."""
     arrays = (F.size(name).cast("long") * size for name, size in entry_bytes.items())
     total = stored.agg(F.sum(sum(arrays, F.lit(_ROW_BYTES)))).first()[0] or 0
     return total <= allowance * MAX_BROADCAST_BYTES
@@ -69,12 +70,12 @@ def broadcast_if_small(stored: DataFrame, allowance: int = 1, **entry_bytes: int
     The limit is ``allowance`` times ``MAX_BROADCAST_BYTES``, and ``entry_bytes`` gives the size of
     one entry of each array column. A larger table is left to a shuffle join.
     """
-    return F.broadcast(stored) if _is_small(stored, allowance, **entry_bytes) else stored
+    return F.broadcast(stored) if is_small(stored, allowance, **entry_bytes) else stored
 
 
 def join_on_hot_key(rows: DataFrame, stored: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join a stored table of narrow rows by broadcast if it is small, and otherwise salted."""
-    if _is_small(stored):
+    if is_small(stored):
         return rows.join(F.broadcast(stored), key, how)
     return salted_join(rows, stored, [key], how)
 
