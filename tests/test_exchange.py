@@ -1,5 +1,6 @@
 """The blinded exchange between parties that share only stored messages."""
 
+import random
 from hashlib import sha256
 from pathlib import Path
 
@@ -7,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.model import digest
-from tests.support import column, files_under, items_of, pairs
+from tests.support import column, files_under, items_of, pairs, session_settings
 from veiljoin import Receiver, Secret, answer_request
 from veiljoin.errors import ExchangeError, WrongSecretError
 from veiljoin.operators.exchange import answer_within_limits, audit_response, evaluate_request
@@ -132,3 +133,20 @@ def test_receivers_in_one_job_cannot_be_linked_and_fetch_only_their_own(spark, f
         alone.read_response(f"{folder}/out/receiver_id=1")
     tokens = alone.read_response(f"{folder}/out/receiver_id=2")
     assert tokens.collect() == token_table(probes, secret).collect()
+
+
+def test_curve_work_is_cut_into_short_tasks_however_few_the_cores(spark, folder, secret):
+    # Sixteen of these items make a megabyte, and each task writes one file.
+    items = items_of(spark, [random.Random(n).randbytes(32_768).hex() for n in range(600)])
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "64"}):
+        before = spark.conf.getAll
+        session = Receiver(spark, f"{folder}/receiver", Secret.generate())
+        blinded = session.blind(items)
+        session.write_request(f"{folder}/request")
+        response = answer_request(spark, f"{folder}/request", f"{folder}/response", secret)
+        exchanged, direct = session.read_response(response), token_table(items, secret)
+        assert spark.conf.getAll == before
+    for table in (blinded, exchanged, direct):
+        assert max(column(table.groupBy("_metadata.file_name").count(), "count")) <= 32
+    assert set(column(exchanged, "token")) == set(column(direct, "token"))
+    assert exchanged.count() == 600

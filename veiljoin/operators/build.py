@@ -17,6 +17,7 @@ from veiljoin.functions.labels import decrypt_label, encrypt_label
 from veiljoin.operators.records import latest_per_item, reject_reason, screen
 from veiljoin.operators.tokens import attach_tokens, recall_tokens, token_table
 from veiljoin.secret import Secret
+from veiljoin.session import short_tasks
 from veiljoin.settings import IndexSettings
 from veiljoin.storage.index import VALUE_COLUMNS, Index, Shard, count_rows, live_count
 from veiljoin.storage.ledger import add_keys, has_keys, read_keys
@@ -142,7 +143,8 @@ def _keyed(index: Index, writes: DataFrame, recall: bool) -> DataFrame:
 
 
 def _stored_and_noted(index: Index, keyed: DataFrame) -> tuple[DataFrame, int]:
-    stored, count = materialize_counted(keyed.drop("fingerprint"), "writes")
+    with short_tasks(keyed.sparkSession):
+        stored, count = materialize_counted(keyed.drop("fingerprint"), "writes")
     if index.ledger is not None:
         add_keys(index, stored.where("is_new"))
     return stored.drop("is_new"), count
@@ -179,4 +181,5 @@ def _write_keyed(index: Index, keyed: DataFrame, expected_rows: int) -> dict[str
     if index.ledger is not None:
         keyed, _ = _stored_and_noted(index, keyed)
     entries = encrypt_writes(index, index.addressed(keyed))
-    return index.write_segment(entries.withColumn("key_delta", live_count()), expected_rows)
+    with short_tasks(entries.sparkSession):
+        return index.write_segment(entries.withColumn("key_delta", live_count()), expected_rows)

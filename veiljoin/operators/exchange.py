@@ -26,6 +26,7 @@ from veiljoin.operators.records import latest_per_item, with_items
 from veiljoin.operators.skew import salted_join
 from veiljoin.operators.tokens import mark_secret, marked_secret, split_output
 from veiljoin.secret import Secret
+from veiljoin.session import short_scans, short_tasks
 from veiljoin.sources import formats
 from veiljoin.storage import paths
 from veiljoin.storage.tables import materialize, publish_table
@@ -65,7 +66,8 @@ class Receiver:
         blinded = items.withColumn("point", oprf.blind("fingerprint", self.secret, self._party))
         handle = F.substring(fingerprint("point"), 1, HANDLE_BYTES).alias("handle")
         pending = blinded.select(*self.by, "item", handle, "point")
-        self._pending = publish_table(pending, self._pending_path)
+        with short_tasks(pending.sparkSession):
+            self._pending = publish_table(pending, self._pending_path)
         return self._pending
 
     def pending(self) -> DataFrame:
@@ -86,7 +88,9 @@ class Receiver:
         follow the items' public hashes and so give some of their bits away.
         """
         request = self.pending().drop("item").repartition("handle").sortWithinPartitions("handle")
-        return publish_table(request, path)
+        # Small files let the sender share its curve work evenly without a shuffle.
+        with short_tasks(request.sparkSession):
+            return publish_table(request, path)
 
     def read_response(self, response: DataFrame | str, name: str = "tokens") -> DataFrame:
         """Unblind the sender's answer and store the tokens, under ``name``, for later lookups.
@@ -108,7 +112,8 @@ class Receiver:
         tokens = mark_secret(tokens, "token", marked_secret(response, "point"))
         try:
             columns = [*self.by, "item", "token", "label_key"]
-            return publish_table(tokens.select(*columns), f"{self.folder}/{name}")
+            with short_tasks(tokens.sparkSession):
+                return publish_table(tokens.select(*columns), f"{self.folder}/{name}")
         except SparkRuntimeException as error:
             message = (error.getMessageParameters() or {}).get("errorMessage", "")
             if message.startswith(_REFUSAL):
@@ -164,9 +169,10 @@ def evaluate_request(request: DataFrame, secret: Secret, party: oprf.Party = Non
 
 def write_response(response: DataFrame, path: str, folder_per: str | None = None) -> DataFrame:
     """Store a response, optionally in one folder per receiver so each can fetch only its own."""
-    if folder_per is None:
-        return publish_table(response, path)
-    return publish_table(response.hint("rebalance", folder_per), path, [folder_per])
+    with short_scans(response.sparkSession):
+        if folder_per is None:
+            return publish_table(response, path)
+        return publish_table(response.hint("rebalance", folder_per), path, [folder_per])
 
 
 def answer_request(
@@ -208,7 +214,8 @@ def answer_within_limits(
 
     refused = decisions.where("status = 'refused'").select(*envelope)
     admitted = salted_join(requests, refused, envelope, "left_anti").hint("rebalance", "handle")
-    response = write_response(evaluate_request(admitted, secret), response_path)
+    with short_tasks(spark):
+        response = write_response(evaluate_request(admitted, secret), response_path)
 
     answered = response.groupBy(*envelope).agg(F.count("point").alias("response_count"))
     return decisions.join(answered, envelope, "left").fillna({"response_count": 0})

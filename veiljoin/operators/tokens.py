@@ -11,6 +11,7 @@ from veiljoin.functions.digests import fingerprint
 from veiljoin.functions.labels import encrypt_label
 from veiljoin.operators.records import latest_per_item, with_items
 from veiljoin.secret import Secret
+from veiljoin.session import short_tasks
 from veiljoin.storage.tables import materialize
 
 
@@ -66,7 +67,8 @@ def token_table(rows: DataFrame, secret: Secret) -> DataFrame:
     """``item``, ``token`` and ``label_key`` of the distinct items, computed once and stored."""
     items = latest_per_item(with_items(rows).select("item"))
     tokens = attach_tokens(items, secret).drop("fingerprint")
-    return materialize(mark_secret(tokens, "token", secret.key_id), "tokens")
+    with short_tasks(rows.sparkSession):
+        return materialize(mark_secret(tokens, "token", secret.key_id), "tokens")
 
 
 def encrypt_records(records: DataFrame, secret: Secret, label_width: int) -> DataFrame:

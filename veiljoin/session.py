@@ -7,7 +7,7 @@ import threading
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -21,10 +21,13 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 MAX_PARALLEL_JOBS = 4
+# Some 10,000 to 30,000 items, or a few seconds of curve work.
+SHORT_TASK_BYTES = 1 << 20
+SHORT_SCANS_PER_CORE = 16
 
 _tuning_lock = threading.Lock()
-_tuning_depth: Counter[int] = Counter()
-_tuned_keys: dict[int, list[str]] = {}
+# How many open blocks rely on each setting that the library made, by session and key.
+_tuning_depth: Counter[tuple[int, str]] = Counter()
 
 
 def build_session(
@@ -57,27 +60,48 @@ def _tuning(spark: SparkSession) -> dict[str, str]:
 
 
 @contextmanager
-def tuned(spark: SparkSession) -> Iterator[None]:
-    """Apply the library's performance settings for the block, unless the user chose their own."""
-    session = id(spark)
-    with _tuning_lock:
-        if not _tuning_depth[session]:
-            unset = {k: v for k, v in _tuning(spark).items() if spark.conf.get(k, None) is None}
-            for key, value in unset.items():
-                spark.conf.set(key, value)
-            _tuned_keys[session] = list(unset)
-        _tuning_depth[session] += 1
+def _unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    session, held = id(spark), []
     try:
+        with _tuning_lock:
+            for key, value in settings.items():
+                if not _tuning_depth[session, key]:
+                    if spark.conf.get(key, None) is not None:
+                        continue
+                    spark.conf.set(key, value)
+                _tuning_depth[session, key] += 1
+                held.append(key)
         yield
     finally:
         with _tuning_lock:
-            _tuning_depth[session] -= 1
-            if not _tuning_depth[session]:
-                del _tuning_depth[session]
-                for key in _tuned_keys.pop(session):
+            for key in held:
+                _tuning_depth[session, key] -= 1
+                if not _tuning_depth[session, key]:
+                    del _tuning_depth[session, key]
                     spark.conf.unset(key)
 
 
+def tuned(spark: SparkSession) -> AbstractContextManager[None]:
+    """Apply the library's performance settings for the block, unless the user chose their own."""
+    return _unless_chosen(spark, _tuning(spark))
+
+
+def short_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Like `tuned`, for curve work that follows a shuffle.
+
+    Spark would merge such a shuffle into one long task per core and a remainder, for which all
+    other cores then wait. With many short tasks they finish together.
+    """
+    size = str(SHORT_TASK_BYTES)
+    return _unless_chosen(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": size})
+
+
+def short_scans(spark: SparkSession) -> AbstractContextManager[None]:
+    """Like `short_tasks`, for curve work on rows as they are read from files."""
+    tasks = str(SHORT_SCANS_PER_CORE * spark.sparkContext.defaultParallelism)
+    return _unless_chosen(spark, {"spark.sql.files.minPartitionNum": tasks})
+
+
 def in_parallel(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark jobs side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_PARALLEL_JOBS) as pool:
