@@ -5,7 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import changes_of, column, items_of, labels_in, pairs, records_of
+from tests.support import changes_of, column, items_of, labels_in, pairs, records_of, scans_of
 from veiljoin import (
     IndexSettings,
     Secret,
@@ -20,6 +20,7 @@ from veiljoin import (
 )
 from veiljoin.errors import StaleVersionError, WrongSecretError
 from veiljoin.operators.export import changes_between, needed_buckets, offer_delta, save_copy
+from veiljoin.operators.lookup import trace_states
 from veiljoin.operators.tokens import token_table
 
 LABELS = {f"item{number}": f"label{number}" for number in range(40)}
@@ -67,6 +68,26 @@ def test_the_old_export_plus_the_delta_equals_the_new_export(spark, folder, inde
     assert apply_delta(patched, f"{folder}/delta") == patched
 
 
+def test_tracing_two_versions_of_a_copy_reads_each_stored_row_once(spark, folder, secret):
+    records, ledger = records_of(spark, LABELS), f"{folder}/ledger"
+    first = build_index(records, f"{folder}/index", secret, IndexSettings(8), ledger=ledger)
+    second = apply_changes(first, changes_of(spark, [*CHANGES, (5, "upsert", "brief", "x")])).index
+    third = apply_changes(second, changes_of(spark, [(6, "remove", "brief", None)])).index
+    initial = final = export_index(first, f"{folder}/copy")
+    for number, step in enumerate([(first, second), (second, third)], start=1):
+        write_delta(*step, f"{folder}/deltas", number)
+        final = apply_delta(final, f"{folder}/deltas", number)
+
+    expected = {item: ("kept", label) for item, label in LABELS.items()}
+    expected |= {"item1": ("removed", None), "item2": ("rewritten", "label2")}
+    expected |= {"new": ("added", "fresh")}
+    for copy in (final, compact(final), export_index(third, f"{folder}/fresh")):
+        traced = trace_states(third, initial, copy).collect()
+        assert sorted(traced) == sorted((item, *values) for item, values in expected.items())
+    scans = scans_of(trace_states(third, initial, final), "label_ct")
+    assert sum(scan.rows for scan in scans) == final.row_count
+
+
 def test_a_delta_covers_a_replacement_and_applies_only_in_sequence(spark, folder, secret, index):
     export = export_index(index, f"{folder}/export", token_bits=80)
     second = replace_contents(index, records_of(spark, {"only": "one"}))

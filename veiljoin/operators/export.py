@@ -5,8 +5,9 @@ None of these needs the secret or any curve work, since entries are copied as th
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import replace
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from veiljoin.storage.tables import materialize, read_table, write_table
 
 DELTA_SCHEMA = "action string, token binary, label_ct binary"
 _DELTA_KIND = "delta"
+_COMPARED = ["label_ct", "removed"]
 
 
 def _empty_copy(index: Index, path: str, options: Options = None, **changes) -> Index:
@@ -146,39 +148,64 @@ def needed_buckets(tokens: DataFrame, index: Index) -> list[str]:
     )
 
 
-def _unshared(index: Index, other: Index) -> dict[str, Shard]:
-    """The segments of each of the index's shards that ``other`` does not read."""
+def _without(shards: Mapping[str, Shard], others: Mapping[str, Shard]) -> dict[str, Shard]:
+    """The segments of each shard that its namesake among ``others`` does not have."""
     unshared = {}
-    for bucket, shard in index.shards.items():
-        shared = other.shards.get(bucket, Shard()).segments
+    for bucket, shard in shards.items():
+        shared = others.get(bucket, Shard()).segments
         own = {name: extent for name, extent in shard.segments.items() if name not in shared}
         unshared[bucket] = Shard(segments=own)
     return unshared
 
 
+def _may_share_segments(old: Index, new: Index) -> bool:
+    return old.path == new.path and old.settings == new.settings
+
+
+def _all_side_by_side(old: Index, new: Index) -> DataFrame:
+    """Every ``token`` with its row ``before`` and ``after``, or null for none.
+
+    Each stored row is read and shuffled once, even if both indexes have it.
+    """
+    dropped, added = old.shards, new.shards
+    if _may_share_segments(old, new):
+        dropped, added = _without(old.shards, new.shards), _without(new.shards, old.shards)
+    sides = {
+        "old": old.rows(dropped),
+        "both": old.rows(_without(old.shards, dropped)),
+        "new": new.rows(added),
+    }
+    rows = reduce(DataFrame.union, (part.withColumn("side", F.lit(n)) for n, part in sides.items()))
+    before, after = (
+        F.max_by(F.struct(_COMPARED), F.when(F.col("side").isin(side, "both"), F.col("segment")))
+        for side in ("old", "new")
+    )
+    # A token has one row per segment, so reducing before the shuffle would only add a sort.
+    by_token = rows.repartition("token").groupBy("token")
+    return by_token.agg(before.alias("before"), after.alias("after"))
+
+
 def _side_by_side(old: Index, new: Index) -> DataFrame:
-    """Each ``token`` that may differ, with its row ``before`` and ``after``, or null for none."""
-    values = ["label_ct", "removed"]
-    if old.path != new.path or old.settings != new.settings:
-        before = old.latest().select("token", F.struct(values).alias("before"))
-        after = new.latest().select("token", F.struct(values).alias("after"))
-        return before.join(after, "token", "full_outer")
-
-    added, dropped = _unshared(new, old), _unshared(old, new)
+    """Like `_all_side_by_side`, for just the tokens that may differ."""
+    if not _may_share_segments(old, new):
+        return _all_side_by_side(old, new)
+
+    dropped, added = _without(old.shards, new.shards), _without(new.shards, old.shards)
     if count_rows(dropped):
         keys = new.rows(added).union(old.rows(dropped)).select("bucket", "token").distinct()
-        touched = with_stored(materialize(keys, "touched"), new, values)
+        touched = with_stored(materialize(keys, "touched"), new, _COMPARED)
         touched = materialize(touched.withColumnRenamed("stored", "after"), "after")
     else:
-        touched = new.deciding_rows(added).withColumn("after", F.struct(values)).drop(*values)
-    return with_stored(touched, old, values).withColumnRenamed("stored", "before")
+        touched = new.deciding_rows(added).withColumn("after", F.struct(_COMPARED)).drop(*_COMPARED)
+    return with_stored(touched, old, _COMPARED).withColumnRenamed("stored", "before")
 
 
-def changes_between(old: Index, new: Index) -> DataFrame:
+def changes_between(old: Index, new: Index, *, with_kept: bool = False) -> DataFrame:
     """``action``, ``token``, ``old_ct`` and ``label_ct`` of each entry that differs.
 
     The action is ``added``, ``removed`` or ``rewritten``. Between two versions in one folder,
-    only the tokens written in between are compared.
+    only the tokens written in between are compared, unless ``with_kept`` asks for all other
+    entries too, as ``kept``.
     """
     if old.key_id != new.key_id:
         raise WrongSecretError("indexes under different secrets share no entries")
@@ -187,8 +214,9 @@ def changes_between(old: Index, new: Index) -> DataFrame:
     was_held, is_held = (f"{side}.removed <=> false" for side in ("before", "after"))
     action = f"""CASE WHEN {is_held} AND NOT {was_held} THEN 'added'
                       WHEN {was_held} AND NOT {is_held} THEN 'removed'
-                      WHEN before.label_ct != after.label_ct THEN 'rewritten' END AS action"""
-    compared = _side_by_side(old, new)
+                      WHEN before.label_ct != after.label_ct THEN 'rewritten'
+                      WHEN {with_kept} AND {is_held} THEN 'kept' END AS action"""
+    compared = _all_side_by_side(old, new) if with_kept else _side_by_side(old, new)
     changes = compared.selectExpr(action, "token", "before.label_ct AS old_ct", "after.label_ct")
     return changes.where("action IS NOT NULL")
 

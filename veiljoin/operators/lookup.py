@@ -135,7 +135,7 @@ def trace_states(index: Index, old: Index, new: Index) -> DataFrame:
 
     The state is ``added``, ``removed``, ``rewritten`` or ``kept``. Items come from the ledger.
     """
-    states = changes_between(old, new).selectExpr("token", "action AS state")
-    entries = states.join(new.entries().select("token", "label_ct"), "token", "full_outer")
-    opened = _opened(trace_items(index, entries.fillna({"state": "kept"})), index, binary=False)
+    compared = changes_between(old, new, with_kept=True)
+    entries = compared.selectExpr("token", "action AS state", "label_ct")
+    opened = _opened(trace_items(index, entries), index, binary=False)
     return opened.select("item", *opened.drop("item").columns)

@@ -38,4 +38,5 @@ def read_keys(index: Index) -> DataFrame:
         return small_table(index.spark, [], "item string, token binary, label_key binary")
     with tuned(index.spark):
         noted = index.spark.read.option("recursiveFileLookup", True).parquet(_folder(index))
-    return noted.dropDuplicates(["token"])
+    # A write notes a token once, so reducing before the shuffle would only add a sort.
+    return noted.repartition("token").dropDuplicates(["token"])
