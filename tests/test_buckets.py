@@ -17,6 +17,7 @@ from tests.support import (
     items_of,
     pairs,
     physical_plan,
+    plan_steps,
     records_of,
     session_settings,
 )
@@ -124,6 +125,15 @@ def test_collisions_at_narrow_widths_match_brute_force(spark, records):
         assert sum(row.false_matches for row in report) > 0
 
 
+def test_no_step_of_a_collision_report_holds_a_row_per_item_and_width(spark):
+    held, asked = ({f"item{n}" for n in range(*span)} for span in [(300_000,), (295_000, 310_000)])
+    widths = (12, 16, 24, 24, 128)
+    report = collision_report(items_of(spark, held), items_of(spark, asked), widths)
+    counters = [step.metrics().get("numOutputRows") for step, _ in plan_steps(report)]
+    assert max(rows.get().value() for rows in counters if rows.isDefined()) <= 315_000
+    assert_same_rows(report.collect(), [model.collisions(held, asked, bits) for bits in widths])
+
+
 def test_equal_values_all_fall_in_the_first_equal_width_bin(spark):
     values = small_table(spark, [(5.0,), (5.0,), (None,)], "x double")
     counts = pairs(binning.equal_width_bins(values, "x", 3), "bin", "row_count")

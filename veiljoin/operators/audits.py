@@ -17,6 +17,8 @@ from veiljoin.storage.tables import materialize, small_table
 # A run is called safe if its chance of any false match is below 2 to this power.
 SAFE_LOG2_RISK = -40
 _EXTENT = ["bucket", "segment"]
+# Digests are sorted within 65,536 groups, named by this many of their first bits.
+_STEM_BITS = 16
 
 
 def stated_settings(index: Index) -> dict:
@@ -179,20 +181,16 @@ def collision_report(records: DataFrame, probes: DataFrame, widths: Sequence[int
         .groupBy("hash_item")
         .agg(F.expr("bool_or(held) AS held"), F.expr("bool_or(NOT held) AS asked"))
     )
-    # Digests that collide at any width share their first 16 bits, so one shuffle serves them all.
-    stem_digits = min(*widths, 32) // 4
-    stemmed = items.selectExpr("*", f"left(hash_item, {stem_digits}) AS stem")
-    cut = (stemmed.repartition("stem") if stem_digits >= 4 else stemmed).selectExpr(
-        "*", f"explode(array({', '.join(map(str, set(widths)))})) AS bits"
-    )
-    groups = cut.groupBy("stem", "bits", F.expr("left(hash_item, bits DIV 4)")).agg(
-        F.expr("count_if(held) AS keys"),
-        F.expr("count_if(asked) AS asked"),
-        F.expr("count_if(NOT held) AS strangers"),
+    # A cut shorter than a stem joins whole stems, so their counts alone decide it.
+    is_short = f"bits < {_STEM_BITS}"
+    groups = (
+        _collisions_per_stem(items, widths)
+        .groupBy("bits", F.expr(f"if({is_short}, left(stem, bits DIV 4), '')"))
+        .agg(*(F.sum(n).alias(n) for n in ("keys", "asked", "strangers", "colliding", "mistaken")))
     )
     observed = groups.groupBy("bits").agg(
-        F.expr("sum(if(keys > 1, keys, 0)) AS colliding_keys"),
-        F.expr("sum(if(keys > 0, strangers, 0)) AS false_matches"),
+        F.expr(f"sum(if({is_short} AND keys > 1, keys, colliding)) AS colliding_keys"),
+        F.expr(f"sum(if({is_short} AND keys > 0, strangers, mistaken)) AS false_matches"),
         F.expr("log2(greatest(sum(keys), 1)) AS log2_keys"),
         F.expr("log2(greatest(sum(asked), 1)) AS log2_asked"),
     )
@@ -211,6 +209,31 @@ def collision_report(records: DataFrame, probes: DataFrame, widths: Sequence[int
     )
 
 
+def _collisions_per_stem(items: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """Per ``stem`` and ``bits``: its distinct digests by side, and those that collide within it.
+
+    Of all held digests, the next one above or below shares the longest prefix with a digest. One
+    sort thus serves every width, and no task keeps a table of cut digests.
+    """
+    nearest = "(if(held, hash_item, NULL)) IGNORE NULLS OVER (PARTITION BY stem ORDER BY hash_item)"
+    stemmed = items.selectExpr("*", f"left(hash_item, {_STEM_BITS // 4}) AS stem")
+    flanked = stemmed.selectExpr("*", f"lag{nearest} AS below", f"lead{nearest} AS above")
+
+    def counts_at(bits: int) -> str:
+        own, below, above = (f"left({n}, {bits // 4})" for n in ("hash_item", "below", "above"))
+        shared = f"({own} = {below} OR {own} = {above})"
+        return f"""struct({bits} AS bits, count_if(held AND {shared}) AS colliding,
+                          count_if(NOT held AND {shared}) AS mistaken)"""
+
+    stems = flanked.groupBy("stem").agg(
+        F.expr("count_if(held) AS keys"),
+        F.expr("count_if(asked) AS asked"),
+        F.expr("count_if(NOT held) AS strangers"),
+        F.expr(f"array({', '.join(map(counts_at, set(widths)))}) AS widths"),
+    )
+    return stems.selectExpr("stem", "keys", "asked", "strangers", "inline(widths)")
+
+
 def label_rewrites(records: DataFrame, changes: DataFrame, label_width: int) -> DataFrame:
     """Items written with several labels under one secret: ``write_count`` and ``label_count``.
 
