@@ -31,11 +31,13 @@ from veiljoin.errors import (
     WrongModeError,
     WrongSecretError,
 )
+from veiljoin.functions import oprf
 from veiljoin.operators import maintenance
 from veiljoin.operators.audits import verify_shards
 from veiljoin.operators.lookup import contents
 from veiljoin.operators.sync import sync_to_snapshot
 from veiljoin.operators.tokens import token_table
+from veiljoin.queries import indexes
 from veiljoin.storage import index as index_module
 from veiljoin.storage import manifests
 
@@ -254,6 +256,21 @@ def test_rotation_keeps_edits_and_removals_and_refuses_to_lose_an_entry(spark, f
     assert apply_changes(rotated, changes_of(spark, [(4, "upsert", "b", "late")])).index == rotated
 
 
+def test_the_rotation_job_tokenizes_the_records_once_per_secret(spark, folder, monkeypatch):
+    records_of(spark, FIRST).write.parquet(f"{folder}/sender_records.parquet")
+    items_of(spark, KNOWN).write.parquet(f"{folder}/probes.parquet")
+    keyed_output, used = oprf.keyed_output, []
+
+    def noting_the_secret(fingerprint, secret, party=None):
+        used.append(secret.key_id)
+        return keyed_output(fingerprint, secret, party)
+
+    monkeypatch.setattr(oprf, "keyed_output", noting_the_secret)
+    expected = [(item, item in FIRST, False, item in FIRST, FIRST.get(item)) for item in KNOWN]
+    assert sorted(indexes.rotate_secret(spark, folder).collect()) == sorted(expected)
+    assert len(used) == len(set(used)) == 2
+
+
 def test_a_sync_makes_the_fewest_edits_and_a_second_one_none(spark, folder, secret, index):
     wanted = {"first-item": "first-label", "b": "new", "d": "4"}
     synced, edits = sync_to_snapshot(index, records_of(spark, wanted), f"{folder}/edits")

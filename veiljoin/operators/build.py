@@ -95,7 +95,8 @@ def rotate_secret(index: Index, new_secret: Secret, items: DataFrame | None = No
 
     Labels, their order and the marks of removed items all come from the index, so no edit is lost.
     A token cannot be turned back into its item, though: ``items``, or else the ledger, must name
-    every stored one, removed ones included, or the call fails. Further items do no harm. The old
+    every stored one, removed ones included, or the call fails. Further items do no harm, but
+    ``items`` take twice the ledger's curve work, since their old tokens are computed too. The old
     version serves until the new one is committed.
     """
     if new_secret == index.secret:

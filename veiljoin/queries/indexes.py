@@ -518,8 +518,9 @@ def rotate_secret(spark: SparkSession, data_dir: str) -> DataFrame:
     old_secret, new_secret = Secret.generate(), Secret.generate()
 
     def build_then_rotate() -> tuple[Index, Index]:
-        index = sender_index(records, LABELED, old_secret)
-        return index, build.rotate_secret(index, new_secret, records).reopen()
+        # The ledger names each entry's item, so no old token has to be computed a second time.
+        index = sender_index(records, LABELED, old_secret, with_ledger=True)
+        return index, build.rotate_secret(index, new_secret).reopen()
 
     def ask_under_both() -> list[DataFrame]:
         folder = scratch_path(spark, "exchange")
