@@ -2,6 +2,7 @@
 
 import re
 import shutil
+from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 
@@ -14,6 +15,7 @@ from tests.support import (
     items_of,
     pairs,
     physical_plan,
+    plan_steps,
     recorded_plans,
     records_of,
     scans_of,
@@ -32,6 +34,7 @@ from veiljoin import (
     upsert,
 )
 from veiljoin.operators import joins, maintenance
+from veiljoin.operators.skew import ROWS_PER_SLICE
 from veiljoin.operators.tokens import token_table
 from veiljoin.storage import index as index_module
 from veiljoin.storage.tables import materialize
@@ -148,6 +151,21 @@ def test_lookups_and_edits_give_the_same_without_any_broadcast(spark, index, mon
     assert changed.key_count == 399
 
 
+def test_many_keys_meet_their_hits_in_one_shuffle_unless_one_is_hot(spark, built, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 2)
+    tokens = tokens_for(built, [*LABELS, "x"])
+    expected = EDITED | {"item300": None, "x": None}
+    copies = f"explode(sequence(0, if(item = 'item2', {ROWS_PER_SLICE}, 0)))"
+    with session_settings(spark, NO_AUTOMATIC_BROADCAST):
+        even = look_up(tokens, built)
+        assert [step.nodeName() for step, _ in plan_steps(even)].count("Exchange") == 1
+        skewed = look_up(tokens.selectExpr("*", copies), built).select("item", "label")
+        assert "_slice" in physical_plan(skewed)
+    assert pairs(even) == expected
+    repeated = [("item2", "new")] * ROWS_PER_SLICE
+    assert Counter(skewed.collect()) == Counter([*expected.items(), *repeated])
+
+
 @pytest.mark.parametrize("most_keys", [0, 10])
 def test_a_lost_or_damaged_file_is_an_error_whatever_the_session_tolerates(
     spark, index, monkeypatch, most_keys

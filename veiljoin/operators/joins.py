@@ -14,10 +14,10 @@ from dataclasses import replace
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from veiljoin.operators.skew import salted_join
+from veiljoin.operators.skew import ROWS_PER_SLICE, salted_join
 from veiljoin.storage import bucketed, ranges
 from veiljoin.storage.index import (
     MAX_BROADCAST_KEYS,
@@ -29,7 +29,7 @@ from veiljoin.storage.index import (
     only_segments,
 )
 from veiljoin.storage.scratch import scratch_path, scratch_scope
-from veiljoin.storage.tables import materialize, read_table, write_table
+from veiljoin.storage.tables import materialize, read_table, save_table
 
 # Each span costs a page, whose rows are then compared with all spans. So many comparisons take as
 # long as reading a row, so with more spans than pay off, the files are simply read whole.
@@ -53,10 +53,14 @@ def with_stored(keys: DataFrame, index: Index, values: Sequence[str] = VALUE_COL
 
     rows = rows_near(np.unique(positions.drop_null()), index)
     hits = rows.join(F.broadcast(keys.select("token")), "token", "left_semi")
+    return _with_newest(keys, hits.select("token", "segment", F.struct(*values).alias("stored")))
+
+
+def _with_newest(keys: DataFrame, hits: DataFrame) -> DataFrame:
+    """Add to each key the ``stored`` of its token's hit in the newest ``segment``."""
     # Spark cannot broadcast the side that an outer join keeps, so hits and keys meet in a shuffle.
     return (
-        hits.select("token", "segment", F.struct(*values).alias("stored"))
-        .unionByName(keys.select("token", F.struct("*").alias("key")), allowMissingColumns=True)
+        hits.unionByName(keys.select("token", F.struct("*").alias("key")), allowMissingColumns=True)
         .withColumn("stored", F.max_by("stored", "segment").over(Window.partitionBy("token")))
         .where("key IS NOT NULL")
         .select("key.*", "stored")
@@ -87,12 +91,22 @@ def _asked_shards(index: Index, buckets: set[str]) -> dict[str, Shard]:
 
 
 def _join_many(keys: DataFrame, index: Index, values: Sequence[str]) -> DataFrame:
-    spark, path = index.spark, scratch_path(index.spark, "hits")
+    """Store the keys' hits and join them back, with salt only if some token is hot."""
+    spark, path, repeats = index.spark, scratch_path(index.spark, "hits"), Observation()
     with scratch_scope(spark):
-        asked = materialize(keys.select("bucket", "token").dropna().distinct(), "asked")
-        newest = F.max_by(F.struct(*values), "segment").alias("stored")
-        hits = write_table(matching_rows(asked, index).groupBy("token").agg(newest), path)
-    joined = salted_join(keys, read_table(spark, path, hits.schema), ["token"])
+        counted = keys.groupBy("bucket", "token").count()
+        counted = counted.observe(repeats, F.max("count").alias("most"))
+        asked = materialize(counted.drop("count"), "asked").dropna()
+        has_hot_token = repeats.get["most"] > ROWS_PER_SLICE
+        stored = F.struct(*values).alias("stored")
+        hits = matching_rows(asked, index).select("token", "segment", stored)
+        if has_hot_token:
+            hits = hits.groupBy("token").agg(F.max_by("stored", "segment").alias("stored"))
+        save_table(hits, path, ())
+    hits = read_table(spark, path, hits.schema)
+    if not has_hot_token:
+        return _with_newest(keys, hits)
+    joined = salted_join(keys, hits, ["token"])
     return joined.select(*(f"`{name}`" for name in keys.columns), "stored")
 
 
@@ -128,4 +142,5 @@ def _join_in_place(
     dealt = keys.select(its_range.alias(RANGE_KEY), "token")
     dealt = dealt.repartition(extent.table_buckets, RANGE_KEY).hint("merge")
     rows = index.bucketed_rows(segment, shards).join(probed, "range", "left_semi")
-    return rows.join(dealt, [RANGE_KEY, "token"], "left_semi").withColumn("segment", F.lit(segment))
+    # Spark sorts fastest when the first key tells rows apart, and a task has only a few ranges.
+    return rows.join(dealt, ["token", RANGE_KEY], "left_semi").withColumn("segment", F.lit(segment))

@@ -470,7 +470,7 @@ def apply_export_delta(spark: SparkSession, data_dir: str) -> DataFrame:
         copy, refusal = offer_delta(copy, f"{deltas}/{number}")
         offers.append((offer_no, number, refusal, copy.version))
         copies[copy.version] = copy
-    if not changes_between(copy, fresh).isEmpty():
+    if changes_between(copy, fresh).count():
         raise RuntimeError(f"{copy.path} differs from a fresh export after all deltas")
 
     log = small_table(spark, offers, "offer_no int, batch_no int, refusal string, version int")
